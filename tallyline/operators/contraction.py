@@ -1,0 +1,41 @@
+"""The task-side step of connected components: merging the edges that one task sees."""
+
+from collections.abc import Iterable, Iterator
+from itertools import islice
+
+import numpy as np
+import pyarrow as pa
+
+_BATCHES_PER_CHUNK = 100
+
+
+def local_roots(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Give each `node` in a bounded chunk of edges the lowest-ranked `root` it connects to.
+
+    `is_home` marks the nodes whose own outgoing edges were in the chunk.
+    """
+    pending = iter(batches)
+    while chunk := list(islice(pending, _BATCHES_PER_CHUNK)):
+        edges = pa.Table.from_batches(chunk)
+        ends = pa.concat_arrays(edges["node"].chunks + edges["other"].chunks).dictionary_encode()
+        ids = ends.indices.to_numpy()
+        ranks = np.empty(len(ends.dictionary), np.int64)
+        ranks[ids] = np.concatenate([edges["node_rank"], edges["other_rank"]])
+        by_rank = np.argsort(ranks)
+        sources, targets = np.split(np.argsort(by_rank)[ids], 2)
+        is_home = np.zeros(len(ranks), bool)
+        is_home[sources] = True
+        nodes = ends.dictionary.take(by_rank)
+        roots = nodes.take(_lowest_connected(sources, targets, len(ranks)))
+        yield pa.record_batch({"node": nodes, "root": roots, "is_home": is_home})
+
+
+def _lowest_connected(sources: np.ndarray, targets: np.ndarray, size: int) -> np.ndarray:
+    """Union-find on arrays: hook the higher root of each edge under the lower, then flatten."""
+    parent = np.arange(size)
+    while (parent[sources] != parent[targets]).any():
+        left, right = parent[sources], parent[targets]
+        np.minimum.at(parent, np.maximum(left, right), np.minimum(left, right))
+        while (parent[parent] != parent).any():
+            parent = parent[parent]
+    return parent

@@ -1,0 +1,105 @@
+"""Packing rows that Spark has rendered as XML into an xlsx file (ECMA-376). Runs inside tasks."""
+
+import zipfile
+from collections.abc import Iterator, Sequence
+from itertools import chain
+from xml.sax.saxutils import escape, quoteattr
+
+import pyarrow as pa
+
+# The numbers of the cell formats in `_STYLES`.
+PLAIN_STYLE, HEADER_STYLE, BOLD_STYLE, DATE_STYLE = range(4)
+
+_DECLARATION = '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>\n'
+_MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
+_PACKAGE = "http://schemas.openxmlformats.org/package/2006"
+_LINKS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
+_MEDIA = "application/vnd.openxmlformats-officedocument.spreadsheetml"
+
+_CONTENT_TYPES = f"""<Types xmlns="{_PACKAGE}/content-types">
+<Default Extension="rels" ContentType="application/vnd.openxmlformats-package.relationships+xml"/>
+<Default Extension="xml" ContentType="application/xml"/>
+<Override PartName="/xl/workbook.xml" ContentType="{_MEDIA}.sheet.main+xml"/>
+<Override PartName="/xl/worksheets/sheet1.xml" ContentType="{_MEDIA}.worksheet+xml"/>
+<Override PartName="/xl/styles.xml" ContentType="{_MEDIA}.styles+xml"/>
+</Types>"""
+
+_PACKAGE_LINKS = f"""<Relationships xmlns="{_PACKAGE}/relationships">
+<Relationship Id="rId1" Type="{_LINKS}/officeDocument" Target="xl/workbook.xml"/>
+</Relationships>"""
+
+_WORKBOOK_LINKS = f"""<Relationships xmlns="{_PACKAGE}/relationships">
+<Relationship Id="rId1" Type="{_LINKS}/worksheet" Target="worksheets/sheet1.xml"/>
+<Relationship Id="rId2" Type="{_LINKS}/styles" Target="styles.xml"/>
+</Relationships>"""
+
+_WORKBOOK = f"""<workbook xmlns="{_MAIN}" xmlns:r="{_LINKS}">
+<sheets><sheet name={{sheet_name}} sheetId="1" r:id="rId1"/></sheets>
+</workbook>"""
+
+_STYLES = f"""<styleSheet xmlns="{_MAIN}">
+<numFmts count="1"><numFmt numFmtId="164" formatCode="dd/mm/yyyy"/></numFmts>
+<fonts count="2">
+<font><sz val="10"/><name val="Arial"/></font>
+<font><b/><sz val="10"/><name val="Arial"/></font>
+</fonts>
+<fills count="3">
+<fill><patternFill patternType="none"/></fill>
+<fill><patternFill patternType="gray125"/></fill>
+<fill><patternFill patternType="solid"><fgColor rgb="FFD3D3D3"/></patternFill></fill>
+</fills>
+<borders count="1"><border/></borders>
+<cellStyleXfs count="1"><xf/></cellStyleXfs>
+<cellXfs count="4">
+<xf numFmtId="0" fontId="0" fillId="0" borderId="0"/>
+<xf numFmtId="0" fontId="1" fillId="2" borderId="0" applyFont="1" applyFill="1" applyAlignment="1">
+<alignment horizontal="center" vertical="center" wrapText="1"/>
+</xf>
+<xf numFmtId="0" fontId="1" fillId="0" borderId="0" applyFont="1"/>
+<xf numFmtId="164" fontId="0" fillId="0" borderId="0" applyNumberFormat="1"/>
+</cellXfs>
+</styleSheet>"""
+
+
+def column_letters(col_no: int) -> str:
+    """The letters of a column counted from 1: A, B, ..., Z, AA."""
+    higher, last = divmod(col_no - 1, 26)
+    return (column_letters(higher) if higher else "") + chr(ord("A") + last)
+
+
+def encode_xlsx(
+    stream: pa.NativeFile,
+    first: pa.RecordBatch,
+    rest: Iterator[pa.RecordBatch],
+    *,
+    sheet_name: str,
+    headers: Sequence[str],
+    header_row: int,
+) -> None:
+    """Stream batches of `row_xml` into a one-sheet workbook. The first row has the `widths`."""
+    columns = "".join(
+        f'<col min="{col_no}" max="{col_no}" width="{width}" customWidth="1"/>'
+        for col_no, width in enumerate(first["widths"][0].as_py(), 1)
+    )
+    header_cells = "".join(
+        f'<c r="{column_letters(col_no)}{header_row}" s="{HEADER_STYLE}" t="inlineStr">'
+        f"<is><t>{escape(header)}</t></is></c>"
+        for col_no, header in enumerate(headers, 1)
+    )
+    fixed_parts = {
+        "[Content_Types].xml": _CONTENT_TYPES,
+        "_rels/.rels": _PACKAGE_LINKS,
+        "xl/workbook.xml": _WORKBOOK.format(sheet_name=quoteattr(sheet_name)),
+        "xl/_rels/workbook.xml.rels": _WORKBOOK_LINKS,
+        "xl/styles.xml": _STYLES,
+    }
+    with zipfile.ZipFile(stream, "w", zipfile.ZIP_DEFLATED, compresslevel=1) as package:
+        for name, content in fixed_parts.items():
+            package.writestr(name, _DECLARATION + content)
+        # A full sheet can exceed the 2 GiB of a plain zip entry.
+        with package.open("xl/worksheets/sheet1.xml", "w", force_zip64=True) as sheet:
+            opening = f'{_DECLARATION}<worksheet xmlns="{_MAIN}"><cols>{columns}</cols><sheetData>'
+            sheet.write(f'{opening}<row r="{header_row}">{header_cells}</row>'.encode())
+            for batch in chain([first], rest):
+                sheet.write("".join(batch["row_xml"].to_pylist()).encode())
+            sheet.write(b"</sheetData></worksheet>")

@@ -1,0 +1,99 @@
+"""A Parquet table whose rows can be replaced by key without rewriting the rest."""
+
+import json
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from tallyline.errors import MissingInputError
+from tallyline.functions.sql import exprs
+from tallyline.storage import Location, write_table
+
+_MARKER = "_COMPLETE"
+_SNAPSHOT, _CHANGE = "snapshot", "change"
+
+
+class KeyedTable:
+    """A snapshot and the numbered changes since, each in a folder of its own.
+
+    Writing a change costs as much as the change is large. A folder only counts once its marker
+    exists, so a writer that stops half way leaves the previous version readable. Every
+    `compact_every` changes a new snapshot keeps reads short; older folders are never touched.
+    Keys must not be null, and a table has one writer at a time.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], compact_every: int = 16):
+        self._spark = spark
+        self._path = path
+        self._keys = list(keys)
+        self._compact_every = compact_every
+        self._versions: dict[str, set[int]] = {_SNAPSHOT: set(), _CHANGE: set()}
+        self._schema: StructType | None = None
+        markers = Location(spark, f"{path}/*/{_MARKER}").glob()
+        for marker in markers:
+            kind, _, version = marker.split("/")[-2].partition("-")
+            self._versions[kind].add(int(version))
+        if markers:
+            self._schema = StructType.fromJson(json.loads(Location(spark, markers[0]).read_text()))
+
+    @property
+    def version(self) -> int:
+        """The latest complete version: 0 for the first rows, -1 before there are any."""
+        return max(self._versions[_SNAPSHOT] | self._versions[_CHANGE], default=-1)
+
+    def exists(self) -> bool:
+        """Whether the table has been written yet."""
+        return self.version >= 0
+
+    def read(self, version: int | None = None) -> DataFrame:
+        """The rows as of a version, by default the latest."""
+        if not self.exists():
+            raise MissingInputError([self._path])
+        version = self.version if version is None else version
+        base = max(number for number in self._versions[_SNAPSHOT] if number <= version)
+        snapshot = self._read_folder(_SNAPSHOT, base, self._schema)
+        if base == version:
+            return snapshot
+        numbered = [
+            self.changes(number).selectExpr("*", f"{number} AS _version")
+            for number in range(base + 1, version + 1)
+        ]
+        changes = reduce(DataFrame.unionByName, numbered)
+        newest = changes.groupBy(*self._keys).agg(*exprs("max(_version) AS _version"))
+        if len(numbered) > 1:
+            changes = changes.join(newest, [*self._keys, "_version"], "left_semi")
+        untouched = snapshot.join(newest, self._keys, "left_anti")
+        return changes.where("NOT _is_stale").drop("_is_stale", "_version").unionByName(untouched)
+
+    def changes(self, version: int) -> DataFrame:
+        """What a version after the first wrote: its rows, and `_is_stale` rows with keys only."""
+        schema = StructType(list(self._schema)).add("_is_stale", "boolean")
+        return self._read_folder(_CHANGE, version, schema)
+
+    def replace(self, rows: DataFrame, stale: DataFrame | None = None) -> None:
+        """Make `rows` the only rows of their keys, and drop all other rows of the `stale` keys."""
+        if not self.exists():
+            self._schema = rows.schema
+            self._write_folder(_SNAPSHOT, 0, rows)
+            return
+        change = rows.selectExpr(*self._schema.names, "false AS _is_stale")
+        if stale is not None:
+            dropped = stale.selectExpr(*self._keys, "true AS _is_stale")
+            change = change.unionByName(dropped, allowMissingColumns=True)
+        self._write_folder(_CHANGE, self.version + 1, change)
+        if self.version - max(self._versions[_SNAPSHOT]) >= self._compact_every:
+            self._write_folder(_SNAPSHOT, self.version, self.read())
+
+    def _read_folder(self, kind: str, version: int, schema: StructType) -> DataFrame:
+        return self._spark.read.schema(schema).parquet(f"{self._path}/{kind}-{version:08d}")
+
+    def _write_folder(self, kind: str, version: int, rows: DataFrame) -> None:
+        name = f"{kind}-{version:08d}"
+        write_table(rows, self._path, name)
+        marker = f"{self._path}/{name}/{_MARKER}"
+        draft = Location(self._spark, f"{marker}.draft")
+        draft.write_text(self._schema.json())
+        draft.move_to(marker)
+        self._versions[kind].add(version)
