@@ -23,6 +23,10 @@ class MissingInputError(JobError):
         super().__init__(f"missing input: {', '.join(self.inputs)}")
 
 
+class NoUsableRulesError(JobError):
+    """None of the rule workbooks holds a decision table."""
+
+
 class StageFailedError(JobError):
     """A stage of a longer run failed, so the later stages were not started."""
 

@@ -1,15 +1,14 @@
 """Reading dates and times from text, independent of time zone and locale."""
 
 from tallyline.functions.sql import literal
-from tallyline.functions.text import strip
+from tallyline.functions.text import byte_at
 
 YEAR = r"(?!0000)\d{4}"
 DAY = rf"{YEAR}-\d\d-\d\d"
 TIME_OF_DAY = r"(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d"
 
 _PADDING = r"\p{IsWhite_Space}*"
-_YEAR_FIRST = literal(rf"^{DAY}(?: {TIME_OF_DAY})?\z")
-_PADDED_YEAR_FIRST = literal(rf"^{_PADDING}{DAY}(?: {TIME_OF_DAY})?{_PADDING}\z")
+_YEAR_FIRST = literal(rf"^{_PADDING}({DAY})(?: {TIME_OF_DAY})?{_PADDING}\z")
 _MONTH_FIRST = literal(rf"^{_PADDING}(\d\d)/(\d\d)/({YEAR}){_PADDING}\z")
 
 
@@ -19,12 +18,20 @@ def read_date(text: str) -> str:
     Padding is ignored. Nothing is guessed: other shapes and impossible values give null.
     """
     return f"""try_cast(CASE
-        WHEN {text} RLIKE {_YEAR_FIRST} THEN {text}
+        WHEN {_is_plain_day(text)} THEN {text}
+        WHEN {text} RLIKE {_YEAR_FIRST} THEN regexp_extract({text}, {_YEAR_FIRST}, 1)
         WHEN {text} RLIKE {_MONTH_FIRST} THEN regexp_replace({text}, {_MONTH_FIRST}, '$3-$1-$2')
-        WHEN {text} RLIKE {_PADDED_YEAR_FIRST} THEN {strip(text)}
     END AS DATE)"""
 
 
+def _is_plain_day(text: str) -> str:
+    """Recognises the usual shape without a regular expression; the cast checks the other digits."""
+    return f"""startswith({text}, '20')
+        AND octet_length({text}) = IF(endswith({text}, ' 00:00:00'), 19, 10)
+        AND {byte_at(text, 5)} = binary('-') AND {byte_at(text, 8)} = binary('-')
+        AND contains(binary('0123456789'), {byte_at(text, 10)})"""
+
+
 def month_start(day: str) -> str:
     """The first day of the calendar month."""
     return f"trunc({day}, 'month')"

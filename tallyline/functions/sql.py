@@ -36,6 +36,12 @@ def first_known(value: str, order: str = "row_seq") -> str:
     return f"min_by({value}, IF({value} IS NULL, NULL, {order}))"
 
 
+def joined_in_order(text: str, order: str, separator: str = "; ") -> str:
+    """Aggregate: the non-null texts of a group, sorted by `order` and joined into one."""
+    pieces = f"sort_array(collect_list(struct({order}, {text} AS piece))).piece"
+    return f"array_join({pieces}, {literal(separator)})"
+
+
 def exprs(*texts: str) -> list[Column]:
     """Expression texts as columns, for ``agg``."""
     return [F.expr(text) for text in texts]

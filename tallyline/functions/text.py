@@ -17,24 +17,41 @@ PLACEHOLDERS = ("", "0", "0.0")
 MARKUP_ESCAPES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", '"': "&quot;", "'": "&#x27;"}
 
 
+def byte_at(text: str, place: int) -> str:
+    """One byte of the UTF-8 text, counted from 1 or, if negative, from the end."""
+    return f"substr(binary({text}), {place}, 1)"
+
+
+def _starts_visibly(text: str) -> str:
+    return f"{text} >= '!' AND {text} < '~'"
+
+
 def strip(text: str) -> str:
-    """The text without outer white space. Spark's ``trim`` would only remove plain spaces."""
-    return f"btrim({text}, {literal(WHITE_SPACE)})"
+    """The text without outer white space; Spark's ``trim`` would only remove plain spaces.
+
+    Trimming by a list of characters is slow, so text that starts and ends with a visible ASCII
+    character, as nearly all does, skips it.
+    """
+    ends_visibly = f"{byte_at(text, -1)} > X'20' AND {byte_at(text, -1)} < X'7F'"
+    trimmed = f"btrim({text}, {literal(WHITE_SPACE)})"
+    return f"IF({_starts_visibly(text)} AND {ends_visibly}, {text}, {trimmed})"
 
 
 def strip_to_null(text: str) -> str:
     """The stripped text, or null if nothing is left."""
-    return f"nullif({strip(text)}, '')"
+    return f"IF({is_blank(text)}, NULL, {strip(text)})"
 
 
 def is_blank(text: str) -> str:
     """Whether the text is null, empty or only white space."""
-    return f"({text} IS NULL OR {strip(text)} = '')"
+    only_space = f"btrim({text}, {literal(WHITE_SPACE)}) = ''"
+    return f"({text} IS NULL OR NOT ({_starts_visibly(text)}) AND {only_space})"
 
 
 def is_usable(text: str) -> str:
     """Whether an address or code is a real value: not null, blank or a placeholder."""
-    return f"({text} IS NOT NULL AND {strip(text)} NOT IN ({literals(PLACEHOLDERS)}))"
+    no_placeholder = f"btrim({text}, {literal(WHITE_SPACE)}) NOT IN ({literals(PLACEHOLDERS)})"
+    return f"({text} IS NOT NULL AND ({text} >= '1' AND {text} < '~' OR {no_placeholder}))"
 
 
 def usable(text: str) -> str:
@@ -49,8 +66,7 @@ def fold_case(text: str) -> str:
     and the dotless i, which folding keeps, waits in a noncharacter meanwhile.
     """
     expanded = f"lower(upper(replace(lower({text}), 'ı', '\\uFDD0')))"
-    is_ascii = f"octet_length({text}) = length({text})"
-    return f"IF({is_ascii}, lower({text}), translate({expanded}, 'ς\\uFDD0', 'σı'))"
+    return f"replace(replace({expanded}, 'ς', 'σ'), '\\uFDD0', 'ı')"
 
 
 def without_accents(text: str) -> str:

@@ -1,15 +1,15 @@
-"""Drafting one message per owner from the newest archived reports."""
+"""Drafting one message per owner from the newest archived reports. Nothing is ever sent."""
 
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from tallyline.errors import MissingInputError
+from tallyline.errors import JobError, MissingInputError
 from tallyline.functions.naming import REPORT_KINDS, SUMMARY
 from tallyline.functions.sql import literal, named
+from tallyline.jobs.publishing import count_files
 from tallyline.jobs.result import JobResult, tally
 from tallyline.operators.addresses import division_addresses, zone_addresses, zone_cc_lists
 from tallyline.operators.archive import latest_report_files, latest_runs, report_manifest
@@ -26,6 +26,9 @@ from tallyline.operators.messages import (
     skipped_owners,
 )
 from tallyline.schema import AXES, DIVISION, ZONE, Axis
+from tallyline.session import side_by_side
+from tallyline.sinks.owner_files import draft_files, start_run_folder
+from tallyline.sources.archive import Archive
 from tallyline.storage import materialize, write_table
 from tallyline.stores.outbox import Outbox
 
@@ -34,28 +37,6 @@ logger = logging.getLogger(__name__)
 RECIPIENT_COLUMNS = ("affiliate", "division_code", "division_name", "email")
 
 
-@dataclass(frozen=True)
-class Archive:
-    """Earlier runs: the listing of their `files`, and the stored `cells` of their summaries."""
-
-    files: DataFrame
-    cells: DataFrame
-
-    def newest(self, axes: Sequence[Axis]) -> tuple[DataFrame, DataFrame]:
-        """Each owner's newest paths, and the newest summaries as HTML tables.
-
-        Raises `MissingInputError` if an axis has no summary run or no extract run at all.
-        """
-        manifest = report_manifest(self.files)
-        runs = {(r.axis, r.report_kind): r.run_folder for r in latest_runs(manifest).collect()}
-        needed = [(axis.name, kind.name) for axis in axes for kind in REPORT_KINDS]
-        if missing := [run for run in needed if run not in runs]:
-            raise MissingInputError(f"a {axis} {kind} run in the archive" for axis, kind in missing)
-        folders = (runs[axis.name, SUMMARY.name] for axis in axes)
-        is_newest = " OR ".join(f"contains(file_path, {literal(folder)})" for folder in folders)
-        return latest_report_files(manifest), sheet_tables(self.cells.where(is_newest))
-
-
 def run_zone_mail(
     lines: DataFrame,
     archive: Archive,
@@ -64,11 +45,12 @@ def run_zone_mail(
     copy_areas: bool = False,
     template: MessageTemplate = ZONE_TEMPLATE,
 ) -> JobResult:
-    """Draft and log a message per zone. `copy_areas` copies in the zone's area managers.
+    """Draft and log a message per zone, with its summary in the body and its extract attached.
 
-    The result's table `skipped` lists the zones without a message, with the reason.
+    `copy_areas` copies in the zone's area managers. The result's table `skipped` lists the zones
+    without a message, with the reason.
     """
-    screened = screen_owners(_zones(lines, copy_areas), ZONE, *archive.newest([ZONE]))
+    screened = screen_owners(_zones(lines, copy_areas), ZONE, *_newest(archive, [ZONE]))
     return _post(screened, ZONE, template, output, run_at)
 
 
@@ -81,12 +63,12 @@ def run_division_mail(
     run_at: datetime,
     template: MessageTemplate = DIVISION_TEMPLATE,
 ) -> JobResult:
-    """Draft and log a message per division, to all its recipients.
+    """Draft and log a message per division, to all its recipients and with copies by affiliate.
 
     The result's table `skipped` lists the divisions without a message, with the reason.
     """
     divisions = _divisions(lines, recipients, routes)
-    screened = screen_owners(divisions, DIVISION, *archive.newest([DIVISION]))
+    screened = screen_owners(divisions, DIVISION, *_newest(archive, [DIVISION]))
     return _post(screened, DIVISION, template, output, run_at)
 
 
@@ -98,38 +80,73 @@ def run_mail_resume(
     text_log: DataFrame,
     output: str,
     run_at: datetime,
+    templates: tuple[MessageTemplate, MessageTemplate] = (ZONE_TEMPLATE, DIVISION_TEMPLATE),
 ) -> JobResult:
-    """Finish a run that stopped half way: draft only for owners not yet logged that day.
+    """Finish a message run that stopped half way: draft only for owners not yet logged that day.
 
     The entries of `text_log` are taken over into the stored log first, so a second restart
     finds everything there and adds nothing.
     """
-    latest, tables = archive.newest(AXES)
-    tables = materialize(tables)
+    spark, day = lines.sparkSession, run_at.date()
+    addressed = (_zones(lines, copy_areas=False), _divisions(lines, recipients, routes))
+    latest, html = _newest(archive, AXES)
+    outbox = Outbox(spark, output)
+    tables, _ = side_by_side(
+        spark, lambda: materialize(html), lambda: outbox.take_over(log_entries(text_log))
+    )
     zones, divisions = (
-        compose(screen_owners(owners, axis, latest, tables), axis, template, run_at.date())
+        compose(screen_owners(owners, axis, latest, tables), axis, template, day)
         .where("reason IS NULL")
         .selectExpr(*MESSAGE_COLUMNS)
-        for owners, axis, template in [
-            (_zones(lines, copy_areas=False), ZONE, ZONE_TEMPLATE),
-            (_divisions(lines, recipients, routes), DIVISION, DIVISION_TEMPLATE),
-        ]
+        for owners, axis, template in zip(addressed, AXES, templates)
     )
-    outbox = Outbox(lines.sparkSession, output)
-    outbox.take_over(log_entries(text_log))
-    due = materialize(outbox.not_logged(zones.unionByName(divisions), run_at.date()))
+    due = materialize(outbox.not_logged(zones.unionByName(divisions), day))
     outbox.add(due, run_at)
     return JobResult(due, tally(due, messages="count(*)"), {"log": outbox.log()})
 
 
+def run_draft_export(spark: SparkSession, output: str, run_at: datetime) -> JobResult:
+    """Write the day's outbox as .eml files, attachments included, for a person to review and send.
+
+    Raises `JobError` while the outbox is on hold. The rows are the manifest of the files.
+    """
+    drafts = Outbox(spark, output).messages(run_at.date())
+    if not drafts.where("on_hold").isEmpty():
+        raise JobError(f"the outbox of {run_at.date()} is on hold")
+    name = f"Drafts_{run_at:%Y%m%d}"
+    manifest = draft_files(drafts, start_run_folder(spark, output, name))
+    files = write_table(manifest, f"{output}/_tables/{name}", "files")
+    return JobResult(files, count_files(files, name))
+
+
 def run_log_import(text_log: DataFrame, output: str) -> JobResult:
-    """Parse text logs into entries, and set the lines that belong to none aside as `strays`."""
-    strays = write_table(stray_lines(text_log), output, "stray_log_lines")
-    return JobResult(write_table(log_entries(text_log), output, "log_entries"), {}, {"strays": strays})
+    """Parse text logs into entries, and set the lines that belong to none aside."""
+    entries, strays = side_by_side(
+        text_log.sparkSession,
+        lambda: write_table(log_entries(text_log), output, "log_entries"),
+        lambda: write_table(stray_lines(text_log), output, "stray_log_lines"),
+    )
+    return JobResult(entries, tables={"strays": strays})
+
+
+def _newest(archive: Archive, axes: Sequence[Axis]) -> tuple[DataFrame, DataFrame]:
+    """Each owner's newest paths, and the newest summaries as HTML tables.
+
+    Raises `MissingInputError` if an axis has no summary run or no extract run at all.
+    """
+    manifest = report_manifest(archive.files)
+    runs = {(run.axis, run.report_kind): run.run_folder for run in latest_runs(manifest).collect()}
+    needed = [(axis.name, kind.name) for axis in axes for kind in REPORT_KINDS]
+    if missing := [run for run in needed if run not in runs]:
+        raise MissingInputError(f"a {axis} {kind} run in the archive" for axis, kind in missing)
+    folders = (runs[axis.name, SUMMARY.name] for axis in axes)
+    is_newest = " OR ".join(f"contains(file_path, {literal(folder)})" for folder in folders)
+    return latest_report_files(manifest), sheet_tables(archive.cells_where(is_newest))
 
 
 def _zones(lines: DataFrame, copy_areas: bool) -> DataFrame:
-    lines = conform_tracker(lines, ("zone_code", "zone_name", "zone_email"), optional=["area_email"])
+    required = ("zone_code", "zone_name", "zone_email")
+    lines = conform_tracker(lines, required, optional=["area_email"])
     zones = zone_addresses(lines)
     return zones.join(zone_cc_lists(lines), "zone_code") if copy_areas else zones
 

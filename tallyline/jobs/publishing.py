@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from tallyline.errors import JobError
 from tallyline.functions.naming import ReportKind
-from tallyline.jobs.result import tally
+from tallyline.jobs.result import JobResult, tally
 from tallyline.schema import Axis
 from tallyline.sinks.owner_files import FileFormat, owner_files, start_run_folder
 from tallyline.sinks.sheets import SheetLayout
@@ -16,13 +16,16 @@ from tallyline.storage import write_table
 
 logger = logging.getLogger(__name__)
 
+ROWS_PER_DATA_FILE = 200_000
+
 
 @dataclass(frozen=True)
 class Delivery:
     """Where and how a run's reports are written.
 
     Files go to ``<output>/<run folder>``, and the run's tables to
-    ``<output>/_tables/<run folder>``. `rows_per_file` defaults to what a sheet can hold.
+    ``<output>/_tables/<run folder>``. Unless `rows_per_file` says otherwise, a workbook is
+    filled to the last row of its sheet, and other files to `ROWS_PER_DATA_FILE`.
     """
 
     output: str
@@ -32,7 +35,9 @@ class Delivery:
 
     def capacity(self, layout: SheetLayout) -> int:
         """How many rows a file gets before the owner's next one begins."""
-        return min(self.rows_per_file or layout.capacity, layout.capacity)
+        if self.file_format == FileFormat.XLSX:
+            return min(self.rows_per_file or layout.capacity, layout.capacity)
+        return self.rows_per_file or ROWS_PER_DATA_FILE
 
 
 class RunFolder:
@@ -48,24 +53,27 @@ class RunFolder:
         """Store one of the run's tables and return it."""
         return write_table(rows, self.tables_path, name)
 
-    def publish(self, rows: DataFrame, layout: SheetLayout) -> tuple[DataFrame, dict[str, int]]:
-        """Write every owner's file; return the manifest and the counts of written and failed.
+    def publish(self, rows: DataFrame, layout: SheetLayout) -> JobResult:
+        """Store the rows and write every owner's file. The table `files` is the manifest.
 
         A failed file is reported and does not stop the others, unless none could be written.
         """
         delivery = self._delivery
+        stored = self.store(rows, "rows")
         folder = start_run_folder(rows.sparkSession, delivery.output, self.name)
         owner, capacity = self._axis.code_column, delivery.capacity(layout)
-        files = self.store(
-            owner_files(rows, owner, layout, folder, delivery.file_format, capacity), "files"
-        )
-        counts = tally(
-            files, files_written="count(file_path)", files_failed="count(error)", error="min(error)"
-        )
-        error = counts.pop("error")
-        if error and not counts["files_written"]:
-            raise JobError(f"no file of {self.name} could be written: {error}")
-        if error:
-            logger.error("%s: %d files failed, such as: %s", self.name, counts["files_failed"], error)
-        logger.info("%s: wrote %d files", self.name, counts["files_written"])
-        return files, counts
+        manifest = owner_files(stored, owner, layout, folder, delivery.file_format, capacity)
+        files = self.store(manifest, "files")
+        return JobResult(stored, count_files(files, self.name), {"files": files})
+
+
+def count_files(files: DataFrame, run_folder: str) -> dict[str, int]:
+    """Count and log a manifest's written and failed files. It is an error if all failed."""
+    counts = tally(files, files_written="count(file_path)", files_failed="count(error)")
+    if counts["files_failed"]:
+        (error,) = files.selectExpr("min(concat(file_name, ': ', error))").first()
+        if not counts["files_written"]:
+            raise JobError(f"no file of {run_folder} could be written; {error}")
+        logger.error("%d files of %s failed, such as %s", counts["files_failed"], run_folder, error)
+    logger.info("%s: %s", run_folder, counts)
+    return counts

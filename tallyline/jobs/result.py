@@ -14,6 +14,11 @@ class JobResult:
     figures: Mapping[str, float | None] = field(default_factory=dict)
     tables: Mapping[str, DataFrame] = field(default_factory=dict)
 
+    def including(self, name: str, side_result: "JobResult") -> "JobResult":
+        """This result with another's figures, and with the other's rows as the table `name`."""
+        figures = {**self.figures, **side_result.figures}
+        return JobResult(self.rows, figures, {**self.tables, name: side_result.rows})
+
     @property
     def needs_attention(self) -> bool:
         """Whether the job finished, but some owner's file failed or the release is on hold."""
@@ -22,4 +27,5 @@ class JobResult:
 
 def tally(rows: DataFrame, /, **aggregates: str) -> dict[str, float | None]:
     """Named aggregates over a table, as plain numbers."""
-    return rows.selectExpr(*(f"{sql} AS {name}" for name, sql in aggregates.items())).first().asDict()
+    columns = (f"{aggregate} AS {name}" for name, aggregate in aggregates.items())
+    return rows.selectExpr(*columns).first().asDict()

@@ -6,44 +6,29 @@ Subtracting a text's own counts gives the exact model that never saw it, so ever
 is predicted held-out in a single pass, with no folds to refit.
 """
 
-import logging
-
 from pyspark.sql import DataFrame
 
 from tallyline.functions.funnel import REASON_PHRASES, known_phrase
 from tallyline.functions.sql import exprs, literal, literals
-from tallyline.functions.text import strip
-from tallyline.jobs.result import JobResult, tally
+from tallyline.functions.text import is_blank, strip
 from tallyline.operators.groups import Groups
-from tallyline.storage import materialize, write_table
-
-logger = logging.getLogger(__name__)
 
 CLASSES = tuple(REASON_PHRASES.values())
 SMOOTHING = 0.1
 
 _COUNTS = {f"texts_{place}": phrase for place, phrase in enumerate(CLASSES)}
 _NOT_A_WORD = literal(r"[^\p{L}\p{M}]+")
+_TEXT_ID = "unhex(sha2(reason_text, 256)) AS text_id"
 
 
 def reason_texts(lines: DataFrame) -> DataFrame:
     """Each distinct reason, stripped and lower-cased, with its `line_count` and `rule_class`."""
-    texts = lines.selectExpr(f"lower({strip('rto_reason')}) AS reason_text").where("reason_text <> ''")
+    given = lines.where(f"NOT {is_blank('rto_reason')}")
+    texts = given.selectExpr(f"lower({strip('rto_reason')}) AS reason_text")
     counted = texts.groupBy("reason_text").agg(*exprs("count(*) AS line_count"))
     return counted.selectExpr("*", f"{known_phrase('reason_text')} AS rule_class")
 
 
-def _terms(texts: DataFrame) -> DataFrame:
-    """Each text's distinct words and word pairs. The empty term is in every text: the prior."""
-    masked = f"regexp_replace(reason_text, {literal('|'.join(CLASSES))}, ' ')"
-    words = f"array_remove(split({masked}, {_NOT_A_WORD}), '')"
-    pairs = "transform(words, (word, place) -> concat_ws(' ', word, get(words, place + 1)))"
-    worded = texts.selectExpr("unhex(sha2(reason_text, 256)) AS text_id", "rule_class", f"{words} AS words")
-    return worded.selectExpr(
-        "text_id", "rule_class", f"explode(array_distinct(concat(array(''), words, {pairs}))) AS term"
-    )
-
-
 def fit_reasons(texts: DataFrame) -> DataFrame:
     """The model: for each `term`, how many labelled texts of each class hold it."""
     counts = (f"count_if(rule_class = '{phrase}') AS {name}" for name, phrase in _COUNTS.items())
@@ -56,33 +41,41 @@ def classify_reasons(texts: DataFrame, model: DataFrame, trained_on: bool = Fals
     If the model was `trained_on` these very texts, each one's own counts are left out.
     """
     terms = _terms(texts)
-    own = {name: f"int({trained_on} AND rule_class <=> '{phrase}')" for name, phrase in _COUNTS.items()}
-    counted = Groups(terms, ["term"], ["text_id"]).join(terms, model)
-    known = counted.selectExpr(
-        "text_id", "term", *(f"coalesce({name}, 0) - {own[name]} AS {name}" for name in _COUNTS)
-    ).where(f"term = '' OR {' + '.join(_COUNTS)} > 0")
-    # No term is in more texts than the empty one, so the maximum is the size of the class.
-    scores = (
-        f"sum(ln({name} + {SMOOTHING})) - (count(*) - 1) * ln(max({name}) + 1)"
-        f" - IF(max({name}) = 0, 1E6, 0)"
-        for name in _COUNTS
+    of_others = (
+        f"coalesce({name}, 0) - int({trained_on} AND rule_class <=> '{phrase}') AS {name}"
+        for name, phrase in _COUNTS.items()
     )
-    scored = known.groupBy("text_id").agg(*exprs(f"array({', '.join(scores)}) AS scores"))
+    known = (
+        Groups(terms, ["term"], ["text_id"])
+        .join(terms, model)
+        .selectExpr("text_id", "term", *of_others)
+        .where(f"term = '' OR {' + '.join(_COUNTS)} > 0")
+    )
+    scores = f"array({', '.join(map(_log_likelihood, _COUNTS))}) AS scores"
+    scored = known.groupBy("text_id").agg(*exprs(scores))
     best = "int(array_position(scores, array_max(scores)))"
     odds = "aggregate(scores, 0D, (total, score) -> total + exp(score - array_max(scores)))"
-    identified = texts.selectExpr("*", "unhex(sha2(reason_text, 256)) AS text_id")
-    return identified.join(scored, "text_id").selectExpr(
+    return scored.join(texts.selectExpr("*", _TEXT_ID), "text_id").selectExpr(
         *texts.columns,
         f"elt({best}, {literals(CLASSES)}) AS predicted_class",
         f"round(1 / {odds}, 6) AS confidence",
     )
 
 
-def run_reason_classifier(lines: DataFrame, output: str) -> JobResult:
-    """Learn and save the model, classify every reason, and report the held-out accuracy."""
-    texts = materialize(reason_texts(lines))
-    model = write_table(fit_reasons(texts), output, "reason_model")
-    rows = write_table(classify_reasons(texts, model, trained_on=True), output, "reason_classes")
-    quality = tally(rows, labelled="count(rule_class)", accuracy="avg(int(predicted_class = rule_class))")
-    logger.info("reason classes on held-out texts: %s", quality)
-    return JobResult(rows, quality, {"model": model})
+def _terms(texts: DataFrame) -> DataFrame:
+    """Each text's distinct words and word pairs. The empty term is in every text: the prior."""
+    masked = f"regexp_replace(reason_text, {literal('|'.join(CLASSES))}, ' ')"
+    words = f"array_remove(split({masked}, {_NOT_A_WORD}), '') AS words"
+    pairs = "transform(words, (word, place) -> concat_ws(' ', word, get(words, place + 1)))"
+    terms = f"explode(array_distinct(concat(array(''), words, {pairs}))) AS term"
+    worded = texts.selectExpr(_TEXT_ID, "rule_class", words)
+    return worded.selectExpr("text_id", "rule_class", terms)
+
+
+def _log_likelihood(count: str) -> str:
+    """Aggregate over a text's terms: its score for the class that the column `count` counts.
+
+    No term is in more texts than the empty one, so the greatest count is the size of the class.
+    """
+    score = f"sum(ln({count} + {SMOOTHING})) - (count(*) - 1) * ln(max({count}) + 1)"
+    return f"IF(max({count}) > 0, {score}, -1E30)"

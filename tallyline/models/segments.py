@@ -8,11 +8,8 @@ from pyspark.sql import functions as F
 from tallyline.errors import JobError
 from tallyline.functions.funnel import STAGES
 from tallyline.functions.sql import exprs
-from tallyline.jobs.result import JobResult
-from tallyline.operators.facts import AREA_KEYS, resolved_facts
-from tallyline.operators.rules import DecisionTable
-from tallyline.operators.summaries import FUNNEL_VALUES, area_funnel
-from tallyline.storage import materialize, write_table
+from tallyline.operators.facts import AREA_KEYS
+from tallyline.storage import materialize
 
 SEGMENTS = 5
 
@@ -21,32 +18,36 @@ _GOOD_ENOUGH = 0.55
 _MAX_STARTS = 8
 
 
-def segment_areas(funnel: DataFrame, segments: int = SEGMENTS) -> tuple[DataFrame, DataFrame]:
-    """Each area with its `segment` and `distance`, and each segment's size and mean profile.
+def segment_areas(funnel: DataFrame, segments: int = SEGMENTS) -> DataFrame:
+    """Each area's profile and `segment`. Fewer distinct profiles give fewer segments.
 
-    An area's profile is the share of its requests in each stage, so size plays no role.
+    A profile is the share of the area's requests in each stage, so size plays no role.
     """
     shares = (f"{stage} / requests_raised AS {stage}" for stage in STAGES)
     areas = materialize(funnel.selectExpr(*AREA_KEYS, "requests_raised", *shares))
-    profiles = VectorAssembler(inputCols=STAGES, outputCol="features").transform(areas)
-    distinct = areas.groupBy(*STAGES).agg(*exprs("count(*) AS weight"))
-    count = min(segments, distinct.limit(segments).count())
-    if count > 1:
-        (spread,) = areas.selectExpr(" + ".join(f"var_pop({s}) * count(*)" for s in STAGES)).first()
-        weighted = VectorAssembler(inputCols=STAGES, outputCol="features").transform(distinct)
-        labelled = _best_clustering(materialize(weighted), count, spread).transform(profiles)
-    else:
-        labelled = areas.selectExpr("*", "0 AS prediction")
+    weighted = materialize(areas.groupBy(*STAGES).agg(*exprs("count(*) AS weight")))
+    squares = (f"sum(weight * {s} * {s}) - pow(sum(weight * {s}), 2) / sum(weight)" for s in STAGES)
+    distinct, spread = weighted.selectExpr("count(*)", " + ".join(squares)).first()
+    if min(distinct, segments) < 2:
+        return areas.selectExpr("*", "1 AS segment")
+    vectors = VectorAssembler(inputCols=STAGES, outputCol="features")
+    model = _best_clustering(vectors.transform(weighted), min(distinct, segments), spread)
+    labelled = model.transform(vectors.transform(areas))
+    return labelled.selectExpr(*areas.columns, "prediction + 1 AS segment")
 
-    members = labelled.selectExpr(*areas.columns, "prediction + 1 AS segment")
-    means = members.groupBy("segment").agg(
-        *exprs("count(*) AS areas", *(f"avg({stage}) AS mean_{stage}" for stage in STAGES))
-    )
+
+def segment_profiles(segmented: DataFrame) -> DataFrame:
+    """One row per segment with its number of `areas` and its mean share of each stage."""
+    means = (f"avg({stage}) AS mean_{stage}" for stage in STAGES)
+    return segmented.groupBy("segment").agg(*exprs("count(*) AS areas", *means))
+
+
+def with_distances(segmented: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Each area's Euclidean `distance` from the mean of its segment, one of a handful."""
     squares = " + ".join(f"pow({stage} - mean_{stage}, 2)" for stage in STAGES)
-    placed = members.join(F.broadcast(means), "segment").selectExpr(
+    return segmented.join(F.broadcast(profiles), "segment").selectExpr(
         *AREA_KEYS, "requests_raised", "segment", f"sqrt({squares}) AS distance"
     )
-    return placed, means
 
 
 def _best_clustering(profiles: DataFrame, count: int, spread: float) -> KMeansModel:
@@ -63,9 +64,3 @@ def _best_clustering(profiles: DataFrame, count: int, spread: float) -> KMeansMo
     if best is None:
         raise JobError(f"k-means found no {count} non-empty segments")
     return best
-
-
-def run_area_segments(lines: DataFrame, rules: DecisionTable, output: str) -> JobResult:
-    """Segment all areas, and store the size and mean profile of each as `segment_profiles`."""
-    areas, means = segment_areas(area_funnel(resolved_facts(lines, rules, FUNNEL_VALUES)))
-    return JobResult(areas, {}, {"segments": write_table(means, output, "segment_profiles")})

@@ -1,27 +1,18 @@
 """Predicting, for a newly dispatched request, whether it will come back and how long it takes.
 
-Both models see only what is known at dispatch. They learn from requests dispatched before a
-cut-off day and score the later ones, so their reported quality is that on unseen requests.
+Both models see only what is known at dispatch: the carrier and where the parcel goes.
 """
 
-import logging
 from datetime import date
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 
 from tallyline.functions.sql import exprs
-from tallyline.jobs.result import JobResult, tally
-from tallyline.operators.rules import DecisionTable
-from tallyline.operators.timeline import request_timeline
-from tallyline.storage import materialize, write_table
-
-logger = logging.getLogger(__name__)
 
 FEATURES = ("transporter", "division_code", "zone_code", "area_code")
 
@@ -32,37 +23,20 @@ HASHED_FEATURES = 2**16
 _DIGITS = 6
 
 
-def _shipments(lines: DataFrame, rules: DecisionTable, cut_off: date) -> tuple[DataFrame, DataFrame]:
-    """The requests dispatched before the cut-off, and those dispatched from then on."""
-    shipments = materialize(
-        request_timeline(lines, rules)
-        .where("dispatched_on IS NOT NULL")
-        .selectExpr(
-            "request_id",
-            *FEATURES,
-            f"dispatched_on < DATE '{cut_off}' AS is_past",
-            "CASE stage WHEN 'rto' THEN true WHEN 'delivered' THEN false END AS returned",
-            "transit_days",
-        )
-    )
-    return shipments.where("is_past"), shipments.where("NOT is_past")
-
-
-def _hasher() -> FeatureHasher:
-    return FeatureHasher(inputCols=FEATURES, outputCol="features", numFeatures=HASHED_FEATURES)
-
-
-def _with_prior(examples: DataFrame, *labels: float) -> DataFrame:
-    """Add a featureless example per label, so that a model exists however little was seen."""
-    prior = examples.sparkSession.sql(
-        f"SELECT explode(array({', '.join(f'{label}D' for label in labels)})) AS label, 1L AS weight"
+def shipments(timeline: DataFrame, cut_off: date) -> DataFrame:
+    """The dispatched requests with features and outcomes; `is_past` if sent before the cut-off."""
+    return timeline.where("dispatched_on IS NOT NULL").selectExpr(
+        "request_id",
+        *FEATURES,
+        f"dispatched_on < DATE '{cut_off}' AS is_past",
+        "CASE stage WHEN 'rto' THEN true WHEN 'delivered' THEN false END AS returned",
+        "transit_days",
     )
-    return examples.unionByName(prior, allowMissingColumns=True)
 
 
-def fit_return_risk(shipments: DataFrame, shrinkage: float = 10.0) -> PipelineModel:
+def fit_return_risk(past: DataFrame, shrinkage: float = 10.0) -> PipelineModel:
     """A logistic regression for `returned`. `shrinkage` pulls thinly seen codes to the average."""
-    closed = shipments.where("returned IS NOT NULL").selectExpr(*FEATURES, "double(returned) AS label")
+    closed = past.where("returned IS NOT NULL").selectExpr(*FEATURES, "double(returned) AS label")
     examples = closed.groupBy(*closed.columns).agg(*exprs("count(*) AS weight"))
     regression = LogisticRegression(
         weightCol="weight",
@@ -74,44 +48,28 @@ def fit_return_risk(shipments: DataFrame, shrinkage: float = 10.0) -> PipelineMo
     return Pipeline(stages=[_hasher(), regression]).fit(_with_prior(examples, 0, 1))
 
 
-def score_return_risk(model: PipelineModel, shipments: DataFrame) -> DataFrame:
+def score_return_risk(model: PipelineModel, requests: DataFrame) -> DataFrame:
     """Add `return_risk`, the predicted chance of a return."""
-    scored = model.transform(shipments).withColumn("chances", vector_to_array("probability"))
-    return scored.selectExpr(*shipments.columns, f"round(chances[1], {_DIGITS}) AS return_risk")
-
+    scored = model.transform(requests).withColumn("chances", vector_to_array("probability"))
+    return scored.selectExpr(*requests.columns, f"round(chances[1], {_DIGITS}) AS return_risk")
 
-def run_return_risk(lines: DataFrame, rules: DecisionTable, output: str, cut_off: date) -> JobResult:
-    """Learn, save and apply the return model, and report how well it ranks and is calibrated."""
-    past, recent = _shipments(lines, rules, cut_off)
-    model = fit_return_risk(past)
-    model.write().overwrite().save(f"{output}/return_risk_model")
-    scored = score_return_risk(model, recent).select("request_id", "returned", "return_risk")
-    rows = write_table(scored, output, "return_risk")
 
-    closed = rows.where("returned IS NOT NULL").selectExpr("return_risk", "double(returned) AS label")
-    quality = tally(closed, closed="count(*)", return_rate="avg(label)", mean_risk="avg(return_risk)")
-    if quality["return_rate"] not in (None, 0, 1):
-        evaluator = BinaryClassificationEvaluator(rawPredictionCol="return_risk")
-        quality["area_under_roc"] = evaluator.evaluate(closed)
-    logger.info("return risk on the scored requests: %s", quality)
-    return JobResult(rows, quality)
-
-
-def fit_transit_days(shipments: DataFrame, shrinkage: float = 2.0) -> PipelineModel:
+def fit_transit_days(past: DataFrame, shrinkage: float = 2.0) -> PipelineModel:
     """A ridge regression for `transit_days`.
 
     Mistyped dates give absurd durations, so durations count only up to Tukey's outer fence.
     """
-    timed = shipments.where("transit_days IS NOT NULL")
-    sizes = tally(timed, rows="count(*)", quartiles="percentile(transit_days, array(0.25, 0.5, 0.75))")
-    lower, median, upper = sizes["quartiles"] or (0, 0, 0)
+    timed = past.where("transit_days IS NOT NULL")
+    spread = timed.selectExpr("count(*)", "percentile(transit_days, array(0.25, 0.5, 0.75))")
+    count, quartiles = spread.first()
+    lower, median, upper = quartiles or (0, 0, 0)
     fence = upper + 3 * max(upper - lower, 1)
     examples = timed.groupBy(*FEATURES).agg(
         *exprs(f"avg(least(transit_days, {fence}D)) AS label", "count(*) AS weight")
     )
     regression = LinearRegression(
         weightCol="weight",
-        regParam=shrinkage / (sizes["rows"] + 1),
+        regParam=shrinkage / (count + 1),
         standardization=False,
         solver="l-bfgs",
         maxIter=20,
@@ -120,21 +78,18 @@ def fit_transit_days(shipments: DataFrame, shrinkage: float = 2.0) -> PipelineMo
     return Pipeline(stages=[_hasher(), regression]).fit(_with_prior(examples, median))
 
 
-def score_transit_days(model: PipelineModel, shipments: DataFrame) -> DataFrame:
+def score_transit_days(model: PipelineModel, requests: DataFrame) -> DataFrame:
     """Add `predicted_days`, the expected days in transit."""
     predicted = f"round(greatest(prediction, 0), {_DIGITS}) AS predicted_days"
-    return model.transform(shipments).selectExpr(*shipments.columns, predicted)
-
-
-def run_transit_days(lines: DataFrame, rules: DecisionTable, output: str, cut_off: date) -> JobResult:
-    """Learn, save and apply the transit model, and report its mean absolute error."""
-    past, recent = _shipments(lines, rules, cut_off)
-    model = fit_transit_days(past)
-    model.write().overwrite().save(f"{output}/transit_days_model")
-    scored = score_transit_days(model, recent).select("request_id", "transit_days", "predicted_days")
-    rows = write_table(scored, output, "transit_days")
-    quality = tally(
-        rows, timed="count(transit_days)", mean_error="avg(abs(predicted_days - transit_days))"
-    )
-    logger.info("transit days on the scored requests: %s", quality)
-    return JobResult(rows, quality)
+    return model.transform(requests).selectExpr(*requests.columns, predicted)
+
+
+def _hasher() -> FeatureHasher:
+    return FeatureHasher(inputCols=FEATURES, outputCol="features", numFeatures=HASHED_FEATURES)
+
+
+def _with_prior(examples: DataFrame, *labels: float) -> DataFrame:
+    """Add a featureless example per label, so that a model exists however little was seen."""
+    values = ", ".join(f"({label}D, 1L)" for label in labels)
+    prior = examples.sparkSession.sql(f"VALUES {values} AS prior(label, weight)")
+    return examples.unionByName(prior, allowMissingColumns=True)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyline.functions.sql import exprs, first_known, literal
+from tallyline.functions.sql import exprs, first_known, joined_in_order, literal
 from tallyline.functions.text import is_usable, usable
 from tallyline.operators.directories import division_names, variants
 from tallyline.operators.groups import Groups, whole_group
@@ -14,11 +14,6 @@ MAILED_ZONE_PREFIX = "ZN"
 _CONTACT = ["zone_code", "zone_name", "zone_email"]
 
 
-def _address_list(order: str) -> str:
-    """Aggregate: the group's non-null `address` values in the given order, as one text."""
-    return f"array_join(sort_array(collect_list(struct({order}, address))).address, '; ')"
-
-
 def mailed_lines(lines: DataFrame, prefix: str = MAILED_ZONE_PREFIX) -> DataFrame:
     """The lines of zones that get messages. Codes are taken as written."""
     return lines.where(f"startswith(zone_code, {literal(prefix)})")
@@ -52,9 +47,8 @@ def zone_cc_lists(lines: DataFrame) -> DataFrame:
     """Each mailed zone's distinct area manager addresses, in order of first appearance."""
     found = mailed_lines(lines).selectExpr("*", f"{usable('area_email')} AS address")
     zones = variants(found, ["zone_code", "address"]).groupBy("zone_code")
-    return zones.agg(
-        *exprs(f"{_address_list('first_row_seq')} AS cc_list", "count(address) AS cc_count")
-    )
+    cc_list = joined_in_order("address", "first_row_seq")
+    return zones.agg(*exprs(f"{cc_list} AS cc_list", "count(address) AS cc_count"))
 
 
 def division_addresses(lines: DataFrame, recipients: DataFrame, routes: DataFrame) -> DataFrame:
@@ -64,10 +58,12 @@ def division_addresses(lines: DataFrame, recipients: DataFrame, routes: DataFram
     default route if that affiliate has none.
     """
     entries = recipients.selectExpr("division_code", "entry_seq", f"{usable('email')} AS address")
+    to_list = joined_in_order("address", "entry_seq")
     to_lists = entries.groupBy("division_code").agg(
-        *exprs(f"{_address_list('entry_seq')} AS to_list", "count(address) AS to_count")
+        *exprs(f"{to_list} AS to_list", "count(address) AS to_count")
     )
-    merged = F.expr("array_join(array_sort(array_distinct(flatten(collect_list(addresses)))), '; ')")
+    members = "array_sort(array_distinct(flatten(collect_list(addresses))))"
+    merged = F.expr(f"array_join({members}, '; ')")
     cc_lists = routes.where("list_kind = 'cc'").groupBy("affiliate").agg(merged.alias("cc_list"))
     shared_lists = {
         kind: routes.where(f"list_kind = '{kind}'").agg(merged).scalar()

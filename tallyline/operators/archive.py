@@ -63,9 +63,9 @@ def latest_report_files(manifest: DataFrame) -> DataFrame:
 def report_file_parity(lines: DataFrame, latest: DataFrame) -> DataFrame:
     """Known owners without exactly one file of each kind, and strangers who have any."""
     codes = ", ".join(f"'{axis.name}', {strip(axis.code_column)}" for axis in AXES)
-    owners = lines.selectExpr(f"stack({len(AXES)}, {codes}) AS (axis, owner_code)", "true AS known")
-    compared = owners.where("owner_code <> ''").distinct().join(latest, ["axis", "owner_code"], "full")
-    return compared.selectExpr(
+    owners = lines.selectExpr(f"stack({len(AXES)}, {codes}) AS (axis, owner_code)")
+    known = owners.where("owner_code <> ''").distinct().selectExpr("*", "true AS known")
+    return known.join(latest, ["axis", "owner_code"], "full").selectExpr(
         "axis",
         "owner_code",
         "known IS NOT NULL AS in_tracker",
@@ -74,6 +74,24 @@ def report_file_parity(lines: DataFrame, latest: DataFrame) -> DataFrame:
     ).where("NOT (in_tracker AND summary_files = 1 AND detail_files = 1)")
 
 
+def run_totals(manifest: DataFrame, entries: DataFrame) -> DataFrame:
+    """Per day and axis: the files that were archived, and the messages that were logged."""
+    day = ["run_date", "axis"]
+    reports = manifest.where("run_at IS NOT NULL").selectExpr("*", "date(run_at) AS run_date")
+    per_kind = (f"count_if(report_kind = '{k.name}') AS {k.name}_files" for k in REPORT_KINDS)
+    files = reports.groupBy(*day).agg(*exprs(*per_kind, "sum(size_bytes) AS size_bytes"))
+    addressees = "coalesce(regexp_count(to_list, '[^; ][^;]*'), 0)"
+    logged = entries.selectExpr("*", "date(logged_at) AS run_date").groupBy(*day)
+    messages = logged.agg(
+        *exprs(
+            "count(*) AS messages",
+            "count(DISTINCT owner_code) AS owners_mailed",
+            f"sum({addressees}) AS recipients",
+        )
+    )
+    return files.join(messages, day, "full").fillna(0)
+
+
 def summary_figures(manifest: DataFrame, cells: DataFrame, header_tests: DataFrame) -> DataFrame:
     """The figures of all archived summaries, by run, owner, row and field."""
     summaries = manifest.where(f"report_kind = '{SUMMARY.name}'").selectExpr(

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from tallyline.functions.sql import exprs, literal, literals
+from tallyline.functions.sql import exprs, literals
 from tallyline.functions.text import strip
 from tallyline.operators.groups import (
     Groups,
@@ -26,9 +26,6 @@ TOTAL_SEARCH_ROWS = 19
 DEFAULT_TOTAL_OFFSET = 6
 
 _ANCHOR = f"decode(sheet_name, {literals(text for pair in ANCHORS.items() for text in pair)})"
-_DEFAULT_ROW = (
-    f"decode(sheet_name, {', '.join(f'{literal(s)}, {n}L' for s, n in DEFAULT_HEADER_ROWS.items())})"
-)
 _LAST_ROW = "row_no + greatest(row_span, 1) - 1"
 _LAST_COL = "col_no + greatest(col_span, 1) - 1"
 
@@ -78,12 +75,15 @@ def header_anchors(cells: DataFrame) -> DataFrame:
 
     def first_anchor(last_col: int) -> str:
         in_reach = f"row_no BETWEEN 1 AND {LAST_HEADER_ROW} AND col_no BETWEEN 1 AND {last_col}"
-        return f"min(100 * row_no + col_no) FILTER (WHERE {in_reach} AND contains(cell_text, {_ANCHOR}))"
+        is_anchor = f"{in_reach} AND contains(cell_text, {_ANCHOR})"
+        return f"min(IF({is_anchor}, 100 * row_no + col_no, NULL))"
 
+    usual_rows = (f"WHEN '{name}' THEN {row_no}" for name, row_no in DEFAULT_HEADER_ROWS.items())
+    usual_row = f"CASE sheet_name {' '.join(usual_rows)} END"
     anchors = exprs(
         f"{first_anchor(LAST_START_COL)} DIV 100 AS header_row",
         f"{first_anchor(LAST_START_COL)} % 100 AS start_col",
-        f"coalesce({first_anchor(LAST_HEADER_COL)} DIV 100, {_DEFAULT_ROW}) AS template_row",
+        f"coalesce({first_anchor(LAST_HEADER_COL)} DIV 100, {usual_row}) AS template_row",
     )
     return _summary_cells(cells).groupBy(*SHEET).agg(*anchors)
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.functions.sql import exprs, literal, named
+from tallyline.session import shuffle_partitions
 
 MIN_HOT_ROWS_SETTING = "spark.tallyline.minHotRows"
 DEFAULT_MIN_HOT_ROWS = 20_000
@@ -108,22 +109,25 @@ class Groups:
         self._position = f"struct({', '.join(fields)})"
         self._hot_rows, self._slice_counts = self._find_hot_keys()
 
-    def join(self, rows: DataFrame, lookup: DataFrame, how: str = "left") -> DataFrame:
+    def join(
+        self, rows: DataFrame, lookup: DataFrame, how: str = "left", spread_by: Sequence[str] = ()
+    ) -> DataFrame:
         """Join `rows` to a `lookup` that has at most one row per key.
 
-        Rows of a hot key are salted, and only that key's lookup row is repeated for each salt.
-        `how` may be any join that keeps no unmatched lookup rows.
+        Rows of a hot key are salted by `spread_by`, by default their order, and only that key's
+        lookup row is repeated for each salt. `how` must not keep unmatched lookup rows.
         """
         if not self._slice_counts:
             return rows.join(lookup, self._keys, how)
         branches = (f"WHEN {key}L THEN {count}" for key, count in self._slice_counts.items())
         salts = f"CASE {self._key_hash} {' '.join(branches)} ELSE 1 END"
-        salted = rows.selectExpr("*", f"pmod(hash({self._order}), {salts}) AS _salt")
+        spread = ", ".join(spread_by) or self._order
+        salted = rows.selectExpr("*", f"pmod(hash({spread}), {salts}) AS _salt")
         repeated = lookup.selectExpr("*", f"explode(sequence(0, {salts} - 1)) AS _salt")
         return salted.join(repeated, [*self._keys, "_salt"], how).drop("_salt")
 
     def with_columns(self, rows: DataFrame, **functions: GroupFunction) -> DataFrame:
-        """Add window functions over the ordered rows of each group. Keys must not be null.
+        """Add window functions over each group's ordered rows as new columns. No key may be null.
 
         A hot group is cut into consecutive slices, each evaluated by its own task.
         """
@@ -156,16 +160,16 @@ class Groups:
         carried = hot_slices.agg(*exprs(*summaries)).withColumns(named(**carries))
         # One row per slice: their number follows the shuffle partitions, not the data.
         joined = sliced.join(F.broadcast(carried), [*self._keys, "_slice"], "left")
-        return joined.withColumns(named(**columns)).drop("_slice", *carries)
+        return joined.withColumns(named(**columns)).selectExpr(*rows.columns, *columns)
 
     def _find_hot_keys(self) -> tuple[float, dict[int, int]]:
         """Estimate the rows under hot keys, and the number of slices for each hot key's hash.
 
         A key is hot if it would fill more than half an average shuffle partition.
         """
-        settings = self._source.sparkSession.conf
-        shares = 2 * max(int(settings.get("spark.sql.shuffle.partitions")), 8)
-        min_rows = int(settings.get(MIN_HOT_ROWS_SETTING, str(DEFAULT_MIN_HOT_ROWS)))
+        spark = self._source.sparkSession
+        shares = 2 * max(shuffle_partitions(spark), 8)
+        min_rows = int(spark.conf.get(MIN_HOT_ROWS_SETTING, str(DEFAULT_MIN_HOT_ROWS)))
         rate = min(1.0, _SAMPLED_PER_HOT_KEY / min_rows)
         sample = self._source.sample(rate, _SEED).selectExpr(f"{self._key_hash} AS key_hash")
         large = sample.rollup("key_hash").count().where(f"count >= {min_rows * rate}")
@@ -188,7 +192,8 @@ class Groups:
         wanted = _SAMPLED_PER_SLICE * sum(self._slice_counts.values())
         sample = self._source.where(self._is_hot).sample(min(1.0, wanted / self._hot_rows), _SEED)
         positions = sample.selectExpr(f"{self._position} AS position").limit(2 * wanted)
-        thinned = f"filter(sort_array(collect_list(position)), (p, i) -> i % {_SAMPLED_PER_SLICE} = 0)"
+        in_order = "sort_array(collect_list(position))"
+        thinned = f"filter({in_order}, (cut, place) -> place % {_SAMPLED_PER_SLICE} = 0)"
         cut_json, count = positions.selectExpr(f"to_json({thinned})", f"size({thinned})").first()
         position_type = positions.schema["position"].dataType.simpleString()
         cuts = f"from_json({literal(cut_json)}, 'array<{position_type}>')"

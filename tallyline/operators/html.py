@@ -5,7 +5,7 @@ import html
 from pyspark.sql import DataFrame
 
 from tallyline.functions.headers import summary_headers
-from tallyline.functions.sql import exprs, literal
+from tallyline.functions.sql import exprs, joined_in_order, literal
 from tallyline.functions.text import escape_markup, strip
 from tallyline.operators import grids
 from tallyline.schema import ZONE
@@ -16,7 +16,7 @@ _TABLE = literal(
 )
 _TOTAL_STYLE = literal(' style="font-weight:bold;background-color:#E6E6E6"')
 _HEADER_STYLE = literal(' style="background-color:#%s"')
-_BODY = "array_join(sort_array(collect_list(struct(row_no, row_html))).row_html, '')"
+_BODY = joined_in_order("row_html", "row_no", separator="")
 
 
 def _cell(text: str, attributes: str = "''") -> str:
@@ -41,7 +41,8 @@ def sheet_tables(cells: DataFrame) -> DataFrame:
         AND start_col + place BETWEEN r.first_col AND r.last_col
         AND NOT (r.top = row_no AND r.first_col = start_col + place))"""
     spans = f"{_span('rowspan', 'cell.row_span')}, {_span('colspan', 'cell.col_span')}"
-    shown = f"transform(cells, (cell, place) -> IF({is_covered}, NULL, {_cell('cell.text', spans)}))"
+    cell = _cell("cell.text", spans)
+    shown = f"transform(cells, (cell, place) -> IF({is_covered}, NULL, {cell}))"
     rendered = rows.selectExpr("*", f"array_compact({shown}) AS shown").selectExpr(
         *grids.SHEET, "row_no", "is_total", "size(shown) AS width", f"{_row('shown')} AS row_html"
     )
@@ -55,20 +56,22 @@ def sheet_tables(cells: DataFrame) -> DataFrame:
     )
     colour = f"format_string({_HEADER_STYLE}, {escape_markup('right(h.fill_argb, 6)')})"
     style = f"IF(startswith(h.fill_argb, 'FF'), {colour}, '')"
-    head = f"transform(headers, h -> concat('<th', {style}, '>', {escape_markup('h.text')}, '</th>'))"
+    header = f"concat('<th', {style}, '>', {escape_markup('h.text')}, '</th>')"
+    head = f"array_join(transform(headers, h -> {header}), '')"
     return layouts.join(bodies, grids.SHEET, "left").selectExpr(
         *grids.SHEET,
         "size(headers) AS column_count",
         *(f"int(coalesce({c}, 0)) AS {c}" for c in ("row_count", "total_rows", "cell_count")),
-        f"format_string({_TABLE}, array_join({head}, ''), coalesce(body, '')) AS html",
+        f"format_string({_TABLE}, {head}, coalesce(body, '')) AS html",
     )
 
 
 def zone_tables(summary: DataFrame) -> DataFrame:
     """Each zone's rows of a fresh summary as `html`, without a detour through files."""
     headers = summary_headers(ZONE)
-    cells = ", ".join(_cell(strip(f"string({name})")) for name in headers)
+    texts = f"array({', '.join(f'string({name})' for name in headers)})"
+    cells = f"transform({texts}, text -> {_cell(strip('text'))})"
     head = "".join(f"<th>{html.escape(header)}</th>" for header in headers.values())
-    rows = summary.selectExpr("zone_code", "row_no", f"{_row(f'array({cells})')} AS row_html")
+    rows = summary.selectExpr("zone_code", "row_no", f"{_row(cells)} AS row_html")
     table = f"format_string({_TABLE}, {literal(head)}, {_BODY}) AS html"
     return rows.groupBy("zone_code").agg(*exprs(table))

@@ -60,17 +60,9 @@ def customer_name_matches(lines: DataFrame, territory: str = "zone_code") -> Dat
     suggestion, so a name shared by thousands gives thousands of rows rather than all pairs.
     """
     records = materialize(_named_records(lines, territory))
-    patterns = records.selectExpr(
-        "territory",
-        "struct(identity_code, customer_code, customer_name, person) AS record",
-        f"explode({_edit_patterns('spelling')}) AS pattern",
-    )
-    blocks = patterns.groupBy("pattern").agg(*exprs("min(record) AS low", "max(record) AS high"))
-    mixed = blocks.where("low.identity_code <> high.identity_code")
-    paired = Groups(patterns, ["pattern"], ["record"]).join(patterns, mixed, "inner")
-    suggestions = paired.selectExpr(
-        "territory", "record", "IF(record.identity_code = low.identity_code, high, low) AS match"
-    ).selectExpr(
+    offered = Groups(records, ["name_id"], ["record"]).join(records, _namesakes(records), "inner")
+    match = "IF(record.identity_code = low.identity_code, high, low) AS match"
+    suggestions = offered.selectExpr("territory", "record", match).selectExpr(
         f"territory AS {territory}",
         "record.customer_code",
         "record.customer_name",
@@ -82,12 +74,31 @@ def customer_name_matches(lines: DataFrame, territory: str = "zone_code") -> Dat
     return top_rows(suggestions, [territory, "customer_code"], order, 1).drop("rank_no")
 
 
+def _namesakes(records: DataFrame) -> DataFrame:
+    """Per name that several identities bear or nearly bear, two of them as `low` and `high`.
+
+    Bearers of the very same name are preferred. Names that share a pattern differ in one letter
+    only, so the alphabet bounds every window here.
+    """
+    names = records.groupBy("name_id").agg(*exprs("min(record) AS low", "max(record) AS high"))
+    spellings = records.select("name_id", "territory", "spelling").distinct()
+    patterns = spellings.selectExpr("*", f"explode({_edit_patterns('spelling')}) AS pattern")
+    block = "OVER (PARTITION BY pattern, territory)"
+    shared = patterns.selectExpr("*", f"count(*) {block} AS names").where("names > 1")
+    near = shared.join(names, "name_id").selectExpr(
+        "name_id", f"struct(1 AS edits, min(low) {block} AS low, max(high) {block} AS high) AS pair"
+    )
+    pairs = near.unionByName(names.selectExpr("name_id", "struct(0 AS edits, low, high) AS pair"))
+    mixed = pairs.where("pair.low.identity_code <> pair.high.identity_code")
+    return mixed.groupBy("name_id").agg(*exprs("min(pair).low AS low", "min(pair).high AS high"))
+
+
 def _sorted_words(name: str) -> str:
     return f"array_join(array_sort(split({name}, ' ')), ' ')"
 
 
 def _named_records(lines: DataFrame, territory: str) -> DataFrame:
-    """Each customer's names per territory, once per `spelling`, with the customer's identity."""
+    """Each customer's names per territory, once per `spelling`, with the customer's `record`."""
     known = lines.where(f"{is_usable('customer_code')} AND NOT {is_blank(territory)}").selectExpr(
         f"{strip(territory)} AS territory",
         f"{strip('customer_code')} AS customer_code",
@@ -103,18 +114,26 @@ def _named_records(lines: DataFrame, territory: str) -> DataFrame:
         people, customer_identity_groups(lines).selectExpr("customer_code", "identity_code")
     )
     spellings = f"array_except(array(person, {_sorted_words('person')}), array('', NULL))"
-    return identified.selectExpr("*", f"explode({spellings}) AS spelling")
+    return identified.selectExpr("*", f"explode({spellings}) AS spelling").selectExpr(
+        "unhex(md5(to_json(struct(territory, spelling)))) AS name_id",
+        "territory",
+        "spelling",
+        "struct(identity_code, customer_code, customer_name, person) AS record",
+    )
 
 
 def _edit_patterns(name: str) -> str:
-    """SQL for keys that two names of a territory share exactly if they are at most one edit apart.
+    """SQL for keys that two names share exactly if they are at most one edit apart.
 
     Each key is the name with a wildcard in place of one letter, or between two letters.
     """
-    replaced = f"xxhash64(territory, overlay({name} PLACING '*' FROM place FOR 1))"
-    inserted = f"xxhash64(territory, overlay({name} PLACING '*' FROM place FOR 0))"
-    places = f"sequence(1, length({name}) + 1)"
-    return f"flatten(transform({places}, place -> array({replaced}, {inserted})))"
+
+    def wildcards(covered: int) -> str:
+        pattern = f"overlay({name} PLACING '*' FROM place FOR {covered})"
+        places = f"sequence(1, length({name}) + {1 - covered})"
+        return f"transform({places}, place -> xxhash64({pattern}))"
+
+    return f"concat({wildcards(1)}, {wildcards(0)})"
 
 
 def _similarity(name: str, other: str) -> str:

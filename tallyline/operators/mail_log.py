@@ -48,6 +48,7 @@ def _blocks(log: DataFrame) -> DataFrame:
 def log_entries(log: DataFrame) -> DataFrame:
     """One row per logged message, with its time, owner and address lists."""
     listed = {name: f"substr({name}, {len(prefix) + 1})" for name, prefix in LIST_PREFIXES.items()}
+    address = f"regexp_extract(head, {_ZONE_ENTRY}, 4)"
     entries = _blocks(log).where("logged_at IS NOT NULL")
     return entries.selectExpr(
         "log_path",
@@ -56,7 +57,7 @@ def log_entries(log: DataFrame) -> DataFrame:
         "logged_at",
         f"{_part(2)} AS owner_code",
         f"{_part(3)} AS owner_name",
-        f"IF(axis = 'Zone', regexp_extract(head, {_ZONE_ENTRY}, 4), {listed['to_list']}) AS to_list",
+        f"IF(axis = 'Zone', {address}, {listed['to_list']}) AS to_list",
         f"IF(axis = 'Zone', NULL, {listed['cc_list']}) AS cc_list",
         f"IF(axis = 'Zone', NULL, {listed['bcc_list']}) AS bcc_list",
     )

@@ -40,9 +40,8 @@ def owner_overview(lines: DataFrame) -> DataFrame:
     """The rows, pairs of area and manager, and requests that each owner's reports will hold."""
 
     def owned(basis: str, rows: DataFrame, code: str) -> DataFrame:
-        return rows.selectExpr(
-            f"'{basis}' AS basis", f"{code} AS owner_code", "area_code", "area_manager", "request_id"
-        )
+        owner = (f"'{basis}' AS basis", f"{code} AS owner_code")
+        return rows.selectExpr(*owner, "area_code", "area_manager", "request_id")
 
     bases = [
         owned("zone_summary", request_facts(lines, ["area_manager"]), "zone_code"),

@@ -20,9 +20,9 @@ def reach_sketches(lines: DataFrame) -> DataFrame:
         f"{month_start(read_date('request_date'))} AS month_start",
         *(f"{strip(code)} AS {code}" for code in ("customer_code", "zone_code", "division_code")),
     ).where("month_start IS NOT NULL AND customer_code NOT IN ('', '0')")
-    owned = served.selectExpr(
-        "*", "stack(3, 'Zone', zone_code, 'Division', division_code, 'All', '') AS (axis, owner_code)"
-    ).where("axis = 'All' OR owner_code <> ''")
+    owners = "stack(3, 'Zone', zone_code, 'Division', division_code, 'All', '')"
+    per_axis = served.selectExpr("*", f"{owners} AS (axis, owner_code)")
+    owned = per_axis.where("axis = 'All' OR owner_code <> ''")
     sketch = f"hll_sketch_agg(customer_code, {SKETCH_PRECISION}) AS sketch"
     return owned.groupBy(*_OWNER, "month_start").agg(*exprs("count(*) AS line_count", sketch))
 

@@ -31,10 +31,13 @@ from tallyline.operators.facts import (
 from tallyline.operators.groups import Groups, row_number, whole_group
 from tallyline.operators.rules import DecisionTable
 from tallyline.schema import DIVISION, ZONE
-from tallyline.storage import materialize
 
 TOTAL_LABEL = "Total"
 FUNNEL_VALUES = ("area_manager", "rep_email", "customer_code")
+ZONE_SUMMARY_SCHEMA = (
+    "zone_code string, row_no bigint, is_total boolean, area_code string, area_label string,"
+    f" area_manager string, {' bigint, '.join(SUMMARY_COUNTS)} bigint, file_name string"
+)
 
 _SUMMARY_VALUES = ("zone_name", "area_manager", "area_hq", "rep_hq", "customer_code")
 _TIERS = ("rep", "area", "zone", "company")
@@ -66,20 +69,22 @@ def area_return_reasons(facts: DataFrame) -> DataFrame:
 
 
 def area_summary(facts: DataFrame, policy: ReasonPolicy = ReasonPolicy.GATED) -> DataFrame:
-    """The labelled area rows of all zone summaries, from `summary_facts`."""
+    """The labelled area rows of all zone summaries, from stored `summary_facts`.
+
+    Labels are aggregated apart: their texts would turn the hashed distinct counts into a sort.
+    """
+    areas = managed(facts).groupBy(*AREA_KEYS)
     label = area_label(first_known("area_hq", "request_id"), first_known("rep_hq", "request_id"))
-    columns = exprs(f"{label} AS area_label", *funnel_counts("rep_key"), *reason_counts(policy))
-    return managed(facts).groupBy(*AREA_KEYS).agg(*columns)
+    counts = areas.agg(*exprs(*funnel_counts("rep_key"), *reason_counts(policy)))
+    return areas.agg(*exprs(f"{label} AS area_label")).join(counts, AREA_KEYS)
 
 
-def zone_summary(
-    facts: DataFrame, run_at: datetime, policy: ReasonPolicy = ReasonPolicy.GATED
-) -> DataFrame:
-    """Every zone's report: its numbered area rows, then a total row, and its file name.
+def zone_summary(areas: DataFrame, facts: DataFrame, run_at: datetime) -> DataFrame:
+    """Every zone's report: its numbered `area_summary` rows, a total row, and its file name.
 
     The total adds up the rows above it, so a customer served by two areas counts twice.
     """
-    areas = materialize(area_summary(facts, policy)).selectExpr("*", "false AS is_total")
+    areas = areas.selectExpr("*", "false AS is_total")
     sums = areas.groupBy("zone_code").agg(*exprs(*(f"sum({c}) AS {c}" for c in SUMMARY_COUNTS)))
     totals = sums.join(most_frequent(facts, ["zone_code"], ["zone_name"]), "zone_code").selectExpr(
         "* EXCEPT (zone_name)",

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from tallyline.functions.dates import month_start, read_date
 from tallyline.functions.funnel import normal_status
-from tallyline.functions.sql import exprs
+from tallyline.functions.sql import exprs, named
 from tallyline.functions.text import is_blank, strip
 from tallyline.operators.cleaning import with_dates
 from tallyline.operators.rankings import day_quantiles, top_rows
@@ -49,10 +49,11 @@ def item_shortage_ranking(lines: DataFrame, k: int = 5) -> DataFrame:
 
 def lead_times(lines: DataFrame) -> DataFrame:
     """Typical and worst-case days of each leg per division. Negative durations are typos."""
-    durations = ", ".join(f"'{leg}', datediff({end}, {start})" for leg, (start, end) in LEGS.items())
+    durations = (f"'{leg}', datediff({end}, {start})" for leg, (start, end) in LEGS.items())
     dated = with_dates(lines.where(f"NOT {is_blank('division_code')}"))
-    legs = dated.selectExpr("* EXCEPT (division_code)", f"{strip('division_code')} AS division_code")
-    timed = legs.selectExpr("division_code", f"stack({len(LEGS)}, {durations}) AS (leg, days)")
+    timed = dated.withColumns(named(division_code=strip("division_code"))).selectExpr(
+        "division_code", f"stack({len(LEGS)}, {', '.join(durations)}) AS (leg, days)"
+    )
     keys = ["division_code", "leg"]
     quantiles = day_quantiles(timed.where("days >= 0"), keys, "days", LEAD_TIME_PERCENTS)
     return quantiles.selectExpr(*keys, "timed AS line_count", *LEAD_TIME_PERCENTS)

@@ -18,6 +18,7 @@ from tallyline.operators.cleaning import with_dates
 from tallyline.operators.groups import Groups, running_sum
 from tallyline.operators.rankings import day_quantiles
 from tallyline.operators.rules import DecisionTable
+from tallyline.schema import DATE_COLUMNS
 from tallyline.storage import materialize
 
 # The bands, in days, into which open requests are sorted by age.
@@ -30,6 +31,7 @@ AGE_BANDS = {
 }
 
 _OWNERS = ("division_code", "zone_code", "area_code", "customer_code")
+TIMELINE_COLUMNS = ("request_id", "request_status", *_OWNERS, "transporter", *DATE_COLUMNS)
 
 
 def request_timeline(lines: DataFrame, table: DecisionTable) -> DataFrame:
@@ -70,9 +72,8 @@ def monthly_division_funnel(timeline: DataFrame) -> DataFrame:
 
 def transporter_scorecard(timeline: DataFrame) -> DataFrame:
     """Each carrier's volume, return rate and days in transit."""
-    shipped = timeline.where(f"transporter IS NOT NULL AND stage IN ({literals(DISPATCHED_STAGES)})")
     carriers = day_quantiles(
-        shipped,
+        timeline.where(f"transporter IS NOT NULL AND stage IN ({literals(DISPATCHED_STAGES)})"),
         ["transporter"],
         "transit_days",
         percents={"median_days": 50, "p90_days": 90},

@@ -126,9 +126,11 @@ WITH served AS (
         {_MONTH} AS month_start, {stripped("customer_code")} AS customer
     FROM tracker_lines
 ), counted AS (
-    SELECT *, month_start = min(month_start) OVER (PARTITION BY axis, owner_code, customer) AS is_new
+    SELECT *,
+        month_start = min(month_start) OVER (PARTITION BY axis, owner_code, customer) AS is_new
     FROM served
-    WHERE month_start IS NOT NULL AND customer NOT IN ('', '0') AND (axis = 'All' OR owner_code <> '')
+    WHERE month_start IS NOT NULL AND customer NOT IN ('', '0')
+        AND (axis = 'All' OR owner_code <> '')
 )
 SELECT axis, owner_code, month_start, count(*) AS line_count, count(DISTINCT customer) AS customers,
     (sum(count(DISTINCT customer) FILTER (is_new))

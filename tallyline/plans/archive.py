@@ -6,6 +6,7 @@ from tallyline.jobs.refresh import run_figure_history
 from tallyline.operators import archive, grids, html
 from tallyline.plans import inputs
 from tallyline.sources.tables import read_table
+from tallyline.storage import materialize
 
 
 def _cells(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,4 +71,6 @@ def archived_summary_figures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archived_total_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archived zone summaries whose total row is not the sum of their area rows."""
-    return archive.total_audit(archived_summary_figures(spark, data_dir))
+    sheets = _cells(spark, data_dir).where("sheet_name = 'Zone'")
+    manifest, tests = report_manifest(spark, data_dir), _header_tests(spark, data_dir)
+    return archive.total_audit(materialize(archive.summary_figures(manifest, sheets, tests)))

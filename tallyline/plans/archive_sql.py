@@ -115,7 +115,8 @@ WITH table_columns AS {_TABLE_COLUMNS}, filled AS (
     FROM table_columns JOIN report_cells USING ({_SHEET}, col_no)
     WHERE row_no > header_row AND {stripped("cell_text")} <> ''
 ), spaced AS (
-    SELECT *, row_no - lag(row_no, 1, header_row) OVER (PARTITION BY {_SHEET} ORDER BY row_no) AS step
+    SELECT *,
+        row_no - lag(row_no, 1, header_row) OVER (PARTITION BY {_SHEET} ORDER BY row_no) AS step
     FROM filled
 ), data_rows AS (
     SELECT {_SHEET}, row_no, row_number() OVER downwards AS data_row_no FROM spaced

@@ -6,7 +6,7 @@ from tallyline.functions.funnel import ReasonPolicy
 from tallyline.jobs.daily import run_release_check
 from tallyline.operators import conflicts, reconciliation
 from tallyline.operators.facts import request_facts, resolved_facts
-from tallyline.operators.summaries import area_summary, summary_facts
+from tallyline.operators.summaries import area_return_reasons, summary_facts
 from tallyline.plans import inputs
 from tallyline.plans.summaries import area_funnel
 from tallyline.sources.tables import read_table
@@ -28,7 +28,8 @@ def reason_mismatches(
 ) -> DataFrame:
     """The areas whose return reasons do not add up to their returns under a policy."""
     facts = summary_facts(*inputs.tracker_and_rules(spark, data_dir))
-    return reconciliation.reason_mismatches(area_summary(facts, policy))
+    areas = area_return_reasons(facts).where(f"policy = '{policy}'")
+    return reconciliation.reason_mismatches(areas)
 
 
 def zone_total_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:

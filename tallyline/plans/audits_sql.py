@@ -87,7 +87,8 @@ WITH filed AS (
     FROM (SELECT *, string_split(string_split(file_path, '/')[-1], '_') AS parts FROM filed_lines)
     GROUP BY ALL
 ), compared AS (
-    SELECT filed.*, count(*) FILTER ({stripped("line.zone_code")} = filed.zone_code) AS source_count,
+    SELECT filed.*,
+        count(*) FILTER ({stripped("line.zone_code")} = filed.zone_code) AS source_count,
         count(line.row_seq) AS anywhere
     FROM filed LEFT JOIN tracker_lines line
         ON filed.request_id IS NOT DISTINCT FROM line.request_id

@@ -4,11 +4,11 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyline.jobs.mail import Archive
 from tallyline.jobs.publishing import Delivery
 from tallyline.operators.rules import DecisionTable
 from tallyline.sinks.owner_files import FileFormat
-from tallyline.sources.tables import read_table
+from tallyline.sources.archive import Archive
+from tallyline.sources.tables import read_table, read_tables
 from tallyline.storage import fresh_folder
 
 # The moment as of which the plans report.
@@ -36,15 +36,14 @@ def rules(spark: SparkSession, data_dir: str, name: str = "status_rules") -> Dec
 
 
 def tracker_and_rules(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DecisionTable]:
-    """The two inputs that most results need."""
-    return tracker(spark, data_dir), rules(spark, data_dir)
+    """The two inputs that most results need. If both are missing, both are named."""
+    lines, table = read_tables(spark, data_dir, "tracker_lines", "status_rules")
+    return lines, DecisionTable.from_rules(table)
 
 
 def archive(spark: SparkSession, data_dir: str) -> Archive:
     """The files and summary cells of earlier runs."""
-    return Archive(
-        read_table(spark, data_dir, "report_files"), read_table(spark, data_dir, "report_cells")
-    )
+    return Archive.from_tables(*read_tables(spark, data_dir, "report_files", "report_cells"))
 
 
 def output(spark: SparkSession) -> str:

@@ -3,23 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyline.jobs import daily, mail
-from tallyline.operators import addresses, grids, mail_log, messages
-from tallyline.operators.archive import latest_report_files, report_manifest
+from tallyline.operators import addresses, archive, grids, mail_log, messages
 from tallyline.plans import inputs
 from tallyline.schema import DIVISION, ZONE
 from tallyline.sinks.owner_files import FileFormat
-from tallyline.sources.tables import read_table
+from tallyline.sources.tables import read_table, read_tables
 
 _ENVELOPE = ("sender", "subject", "summary_path", "attachment_path", "html_body")
 
 
-def _address_book(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The tracker, the recipients of divisions, and the copy routes."""
-    return (
-        inputs.tracker(spark, data_dir),
-        read_table(spark, data_dir, "division_recipients"),
-        read_table(spark, data_dir, "copy_routes"),
-    )
+def _address_book(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    return read_tables(spark, data_dir, "tracker_lines", "division_recipients", "copy_routes")
 
 
 def _text_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,9 +38,9 @@ def division_address_lists(spark: SparkSession, data_dir: str) -> DataFrame:
 def skipped_owners(spark: SparkSession, data_dir: str) -> DataFrame:
     """The zones and divisions that get no message, with the first reason that stops them."""
     lines, recipients, routes = _address_book(spark, data_dir)
-    archive = inputs.archive(spark, data_dir)
-    latest = latest_report_files(report_manifest(archive.files))
-    tables = grids.header_anchors(archive.cells).where("header_row IS NOT NULL")
+    files, cells = read_tables(spark, data_dir, "report_files", "report_cells")
+    latest = archive.latest_report_files(archive.report_manifest(files))
+    tables = grids.header_anchors(cells).where("header_row IS NOT NULL")
     zones, divisions = (
         messages.skipped_owners(messages.screen_owners(owners, axis, latest, tables), axis)
         for owners, axis in [
@@ -59,8 +53,8 @@ def skipped_owners(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def zone_mail_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draft one message per zone from the newest archived reports and return the messages."""
-    lines, archive = inputs.tracker(spark, data_dir), inputs.archive(spark, data_dir)
-    drafts = mail.run_zone_mail(lines, archive, inputs.output(spark), inputs.RUN_AT).rows
+    sources = (inputs.tracker(spark, data_dir), inputs.archive(spark, data_dir))
+    drafts = mail.run_zone_mail(*sources, inputs.output(spark), inputs.RUN_AT).rows
     return drafts.selectExpr("zone_code", "zone_name", "to_list", "cc_list", *_ENVELOPE)
 
 
@@ -97,10 +91,16 @@ def mail_log_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return mail_log.log_audit(entries, inputs.tracker(spark, data_dir))
 
 
+def run_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The files written, messages logged and recipients reached on each day, per axis."""
+    manifest = archive.report_manifest(read_table(spark, data_dir, "report_files"))
+    return archive.run_totals(manifest, mail_log.log_entries(_text_log(spark, data_dir)))
+
+
 def zone_report_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every zone's summary and extract, and return the list of reports."""
-    bundle = daily.run_zone_bundle(*inputs.tracker_and_rules(spark, data_dir), inputs.delivery(spark))
-    return bundle.rows.drop("file_path")
+    lines, rules = inputs.tracker_and_rules(spark, data_dir)
+    return daily.run_zone_bundle(lines, rules, inputs.delivery(spark)).rows.drop("file_path")
 
 
 def daily_zone_run(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """DuckDB SQL for the results of `tallyline.plans.mail`, leaving out the wording of bodies."""
 
-from tallyline.plans.archive_sql import LATEST_REPORT_FILES, REPORT_ANCHORS
+from tallyline.plans.archive_sql import LATEST_REPORT_FILES, REPORT_ANCHORS, REPORT_MANIFEST
 from tallyline.plans.extracts_sql import ZONE_DETAIL
 from tallyline.plans.shared_sql import first, real_value, stripped
 from tallyline.plans.summaries_sql import ZONE_SUMMARY
@@ -122,7 +122,8 @@ FROM entry WHERE logged_at IS NOT NULL AND division.time = ''
 MAIL_LOG_STRAYS = f"""
 SELECT * FROM mail_log ANTI JOIN (
     SELECT log_path, line_no + unnest([
-        0, if(to_list IS NULL, 0, 1), if(cc_list IS NULL, 0, 2), if(bcc_list IS NULL, 0, 3)
+        0, if(axis = 'Zone' OR to_list IS NULL, 0, 1),
+        if(cc_list IS NULL, 0, 2), if(bcc_list IS NULL, 0, 3)
     ]) AS line_no
     FROM ({MAIL_LOG_ENTRIES})
 ) USING (log_path, line_no)
@@ -140,6 +141,18 @@ SELECT axis, owner_code, logged_at::DATE AS log_date, count(*) AS messages,
 FROM ({MAIL_LOG_ENTRIES}) GROUP BY 1, 2, 3 HAVING messages > 1 OR misaddressed > 0
 """
 
+RUN_TOTALS = f"""
+SELECT coalesce(run_at, logged_at)::DATE AS run_date, axis,
+    count(*) FILTER (report_kind = 'summary') AS summary_files,
+    count(*) FILTER (report_kind = 'detail') AS detail_files,
+    coalesce(sum(size_bytes), 0)::BIGINT AS size_bytes, count(logged_at) AS messages,
+    count(DISTINCT owner_code) FILTER (logged_at IS NOT NULL) AS owners_mailed,
+    coalesce(sum(len([part FOR part IN string_split(to_list, ';') IF trim(part, ' ') <> ''])), 0)
+        ::BIGINT AS recipients
+FROM (FROM ({REPORT_MANIFEST}) UNION ALL BY NAME FROM ({MAIL_LOG_ENTRIES}))
+WHERE axis IS NOT NULL GROUP BY 1, 2
+"""
+
 MESSAGES_STILL_DUE = f"""
 SELECT axis, owner_code, to_list, cc_list, bcc_list, subject, attachment_path
 FROM {_SCREENED}

@@ -4,9 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyline.models.reasons import run_reason_classifier
-from tallyline.models.segments import run_area_segments
-from tallyline.models.shipments import run_return_risk, run_transit_days
+from tallyline.jobs import learning
 from tallyline.plans import inputs
 
 # Requests dispatched before this day are learnt from; the later ones are scored.
@@ -16,20 +14,22 @@ CUT_OFF = date(2026, 5, 15)
 def return_risk_model(spark: SparkSession, data_dir: str, cut_off: date = CUT_OFF) -> DataFrame:
     """The chance that each recently dispatched request comes back undelivered."""
     lines, rules = inputs.tracker_and_rules(spark, data_dir)
-    return run_return_risk(lines, rules, inputs.output(spark), cut_off).rows
+    return learning.run_return_risk(lines, rules, inputs.output(spark), cut_off).rows
 
 
 def transit_days_model(spark: SparkSession, data_dir: str, cut_off: date = CUT_OFF) -> DataFrame:
     """The predicted days in transit of each recently dispatched request."""
     lines, rules = inputs.tracker_and_rules(spark, data_dir)
-    return run_transit_days(lines, rules, inputs.output(spark), cut_off).rows
+    return learning.run_transit_days(lines, rules, inputs.output(spark), cut_off).rows
 
 
 def return_reason_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most likely class of every free-text return reason."""
-    return run_reason_classifier(inputs.tracker(spark, data_dir), inputs.output(spark)).rows
+    lines = inputs.tracker(spark, data_dir)
+    return learning.run_reason_classifier(lines, inputs.output(spark)).rows
 
 
 def area_funnel_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Areas clustered by the shape of their funnel."""
-    return run_area_segments(*inputs.tracker_and_rules(spark, data_dir), inputs.output(spark)).rows
+    lines, rules = inputs.tracker_and_rules(spark, data_dir)
+    return learning.run_area_segments(lines, rules, inputs.output(spark)).rows

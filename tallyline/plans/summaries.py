@@ -8,8 +8,10 @@ from tallyline.operators import summaries
 from tallyline.operators.facts import resolved_facts
 from tallyline.plans import inputs
 from tallyline.schema import DIVISION, ZONE, Axis
+from tallyline.session import side_by_side
 from tallyline.sinks.owner_files import FileFormat
 from tallyline.sinks.sheets import summary_layout
+from tallyline.storage import materialize
 
 
 def area_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,8 +27,9 @@ def area_return_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def area_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The labelled area rows of all zone summaries as one table, without writing anything."""
-    return summaries.area_summary(summaries.summary_facts(*inputs.tracker_and_rules(spark, data_dir)))
+    """The labelled area rows of all zone summaries as one table, without publishing them."""
+    facts = summaries.summary_facts(*inputs.tracker_and_rules(spark, data_dir))
+    return summaries.area_summary(materialize(facts))
 
 
 def hierarchy_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,8 +90,11 @@ def summary_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
 
     lines, rules = inputs.tracker_and_rules(spark, data_dir)
     delivery = inputs.delivery(spark, FileFormat.XLSX)
-    zones = run_zone_summary(lines, rules, delivery)
-    divisions = run_division_summary(lines, rules, delivery)
+    zones, divisions = side_by_side(
+        spark,
+        lambda: run_zone_summary(lines, rules, delivery),
+        lambda: run_division_summary(lines, rules, delivery),
+    )
     return listing(ZONE, zones.tables["files"], zones.rows.where("is_total")).unionByName(
         listing(DIVISION, divisions.tables["files"], divisions.rows)
     )

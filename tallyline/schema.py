@@ -47,6 +47,9 @@ FINAL_STATUS_HEADER = "Final Status"
 # The milestones of a line, in the order in which they should happen.
 DATE_COLUMNS = ("request_date", "invoice_date", "dispatch_date", "delivery_date")
 
+# The columns by which a row of a delivered extract is traced back to the tracker.
+AUDITED_COLUMNS = ("request_id", "item_code", "quantity", "area_code")
+
 # A column whose lower-cased name holds one of these says who entered the request.
 CREATOR_MARKS = ("created by", "created_by")
 

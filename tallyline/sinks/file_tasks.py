@@ -53,13 +53,13 @@ def stored_name(file_name: str, owner_code: str, extension: str) -> str:
     code, where they would blur its end. Parquet files are for programs, and not every JVM can
     list non-ASCII names, so theirs are plain ASCII. Overlong names end in a digest.
     """
+    troublesome = re.compile(r"[^\w .,()&'+-]", re.ASCII if extension == "parquet" else re.UNICODE)
 
-    def encoded(text: str, troublesome: str = r"[^\w .,()&'+-]") -> str:
-        flags = re.ASCII if extension == "parquet" else re.UNICODE
-        return re.sub(troublesome, lambda c: "%" + c[0].encode().hex("%").upper(), text, flags=flags)
+    def encoded(text: str) -> str:
+        return troublesome.sub(lambda found: "%" + found[0].encode().hex("%").upper(), text)
 
-    before, found, after = file_name.removesuffix(".xlsx").partition(f"_{owner_code}_")
-    code = f"_{encoded(encoded(owner_code), '_')}_" if found else ""
+    before, has_code, after = file_name.removesuffix(".xlsx").partition(f"_{owner_code}_")
+    code = f"_{encoded(owner_code).replace('_', '%5F')}_" if has_code else ""
     stem = (encoded(before) + code + encoded(after)).encode()
     if len(stem) > _MAX_STEM_BYTES:
         stem = stem[:_MAX_STEM_BYTES] + b"~" + hashlib.sha256(stem).hexdigest()[:32].encode()
@@ -67,30 +67,38 @@ def stored_name(file_name: str, owner_code: str, extension: str) -> str:
 
 
 def write_files(
-    batches: Iterable[pa.RecordBatch], folder_uri: str, extension: str, encode: Encoder
+    batches: Iterable[pa.RecordBatch],
+    folder_uri: str,
+    extension: str,
+    encode: Encoder,
+    render: Callable[[pa.RecordBatch], pa.RecordBatch] | None = None,
 ) -> Iterator[pa.RecordBatch]:
-    """Write rows sorted by `FILE_KEY` and yield their manifest. A failed file gets an `error`."""
-    files, folder = _open_folder(folder_uri)
+    """Write rows sorted by `FILE_KEY` and yield their manifest. A failed file gets an `error`.
 
-    def write(key: tuple[str, int, str], pieces: Iterable[pa.RecordBatch]) -> dict:
-        owner_code, file_no, file_name = key
+    `render` prepares whole batches for `encode` before they are divided among the files.
+    """
+    files, folder = open_location(folder_uri)
+
+    def write(key: tuple[str, int, str], pieces: Iterable[pa.RecordBatch]) -> tuple:
+        owner_code, _, file_name = key
         name = stored_name(file_name, owner_code, extension)
-        entry = {"owner_code": owner_code, "file_no": file_no, "file_name": file_name, "data_rows": 0}
+        sizes = []
 
-        def counted() -> Iterator[pa.RecordBatch]:
+        def content() -> Iterator[pa.RecordBatch]:
             for piece in pieces:
-                entry["data_rows"] += piece.num_rows
+                sizes.append(piece.num_rows)
                 yield piece.drop_columns(FILE_KEY)
 
         try:
-            size = _publish(files, folder, name, encode, counted())
+            size_bytes = _publish(files, folder, name, encode, content())
         except (OSError, ValueError) as error:
-            return entry | {"data_rows": None, "error": f"{type(error).__name__}: {error}"}
-        return entry | {"file_path": f"{folder_uri}/{name}", "size_bytes": size}
+            return *key, None, None, None, f"{type(error).__name__}: {error}"
+        return *key, f"{folder_uri}/{name}", sum(sizes), size_bytes, None
 
-    entries = (write(*file) for file in groupby(_split_by_file(batches), _file_key))
+    pieces = _split_by_file(map(render, batches) if render else batches)
+    entries = (write(*file) for file in groupby(pieces, _file_key))
     while chunk := list(islice(entries, _MANIFEST_BATCH_ROWS)):
-        yield pa.RecordBatch.from_pylist(chunk, MANIFEST_SCHEMA)
+        yield pa.record_batch(list(zip(*chunk)), schema=MANIFEST_SCHEMA)
 
 
 def _publish(
@@ -116,15 +124,19 @@ def _file_key(piece: pa.RecordBatch) -> tuple:
 
 def _split_by_file(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Cut batches wherever the rows of the next file begin."""
-    for batch in filter(len, batches):
-        differs = [compute.not_equal(batch[column][1:], batch[column][:-1]) for column in FILE_KEY]
-        starts = np.flatnonzero(np.any(differs, axis=0)) + 1
-        for start, end in pairwise([0, *starts, batch.num_rows]):
-            yield batch.slice(start, end - start)
-
-
-def _open_folder(uri: str) -> tuple[fs.FileSystem, str]:
-    """The file system and path for a folder URI as Hadoop writes it."""
+    try:
+        for batch in filter(len, batches):
+            differs = [compute.not_equal(batch[name][1:], batch[name][:-1]) for name in FILE_KEY]
+            starts = np.flatnonzero(np.any(differs, axis=0)) + 1
+            for start, end in pairwise([0, *starts, batch.num_rows]):
+                yield batch.slice(start, end - start)
+    except (OSError, ValueError) as error:
+        # Broken input is not one owner's failure: the task has to fail, so that Spark retries it.
+        raise RuntimeError("the task's rows could not be read") from error
+
+
+def open_location(uri: str) -> tuple[fs.FileSystem, str]:
+    """The file system and path for a URI as Hadoop writes it."""
     scheme, _, rest = uri.partition(":")
     if scheme == "file":
         return fs.LocalFileSystem(), rest

@@ -1,8 +1,8 @@
 """Bursting a table into named, sorted files, one per owner.
 
 Spark's own partitioned writer cannot name a file, produce xlsx, or carry on when one owner's
-file fails. So Spark shuffles, sorts and renders the rows, and each task streams its owners' rows
-into their files.
+file fails. So Spark shuffles and sorts the rows, and each task streams its owners' rows into
+their files.
 """
 
 import uuid
@@ -14,9 +14,10 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallyline.functions.sql import exprs, named, quoted
 from tallyline.operators.extracts import fitted_widths
-from tallyline.sinks import file_tasks, xlsx_package
+from tallyline.session import shuffle_partitions
+from tallyline.sinks import eml_writer, file_tasks, xlsx_writer
 from tallyline.sinks.file_tasks import FILE_KEY
-from tallyline.sinks.sheets import SheetLayout, sheet_content
+from tallyline.sinks.sheets import SheetLayout
 from tallyline.storage import Location
 from tallyline.workers import ship_with_tasks
 
@@ -61,40 +62,58 @@ def owner_files(
 ) -> DataFrame:
     """The manifest of the owners' files. Evaluating it writes them, so store it exactly once.
 
-    `rows` need a `file_name` and a `row_no` that counts from 1 within each `owner`. An owner
-    with more than `rows_per_file` rows gets several files, which different tasks write.
+    `rows` need a `file_name` and, unless each `owner` has a single row, a `row_no` that counts
+    from 1. An owner with more than `rows_per_file` rows gets several files, which different
+    tasks write.
     """
-    numbered_name = "concat(left(file_name, length(file_name) - 5), '_', _file_no, '.xlsx')"
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    if "row_no" not in rows.columns:
+        rows = rows.selectExpr("*", "1L AS row_no")
     filed = rows.withColumns(named(_owner_code=owner, _file_no=file_number(rows_per_file)))
-    by_file = filed.repartition(tasks, *_FILE)
+    by_file = filed.repartition(shuffle_partitions(rows.sparkSession), *_FILE)
     if layout.fit_widths and file_format == FileFormat.XLSX:
         by_file = by_file.join(_widths_by_file(filed, layout), _FILE)
-    ordered = by_file.sortWithinPartitions(*_FILE, "row_no").withColumns(
-        named(_file_name=f"IF(_file_no = 1, file_name, {numbered_name})")
+    numbered_name = "concat(left(file_name, length(file_name) - 5), '_', _file_no, '.xlsx')"
+    ordered = by_file.sortWithinPartitions(*_FILE, "row_no").selectExpr(
+        "* EXCEPT (file_name)", f"IF(_file_no = 1, file_name, {numbered_name}) AS _file_name"
     )
-    match file_format:
+
+    ship_with_tasks(file_tasks, xlsx_writer)
+    write = partial(file_tasks.write_files, folder_uri=folder_uri, extension=str(file_format))
+    match FileFormat(file_format):
         case FileFormat.XLSX:
-            content = sheet_content(ordered, layout, f"(row_no - 1) % {rows_per_file} + 1", FILE_KEY)
+            sheet_row = f"(row_no - 1) % {rows_per_file} + {layout.header_row + 1}"
+            content = ordered.withColumns(named(_sheet_row=sheet_row))
+            render = partial(xlsx_writer.render_rows, columns=list(layout.headers))
             encode = partial(
-                xlsx_package.encode_xlsx,
+                xlsx_writer.encode_xlsx,
                 sheet_name=layout.sheet_name,
                 headers=list(layout.headers.values()),
                 header_row=layout.header_row,
             )
+            task = partial(write, encode=encode, render=render)
         case FileFormat.CSV:
             headed = (f"{name} AS {quoted(header)}" for name, header in layout.headers.items())
-            content, encode = ordered.selectExpr(*FILE_KEY, *headed), file_tasks.encode_csv
+            content = ordered.selectExpr(*FILE_KEY, *headed)
+            task = partial(write, encode=file_tasks.encode_csv)
         case FileFormat.PARQUET:
-            content, encode = ordered.drop("file_name"), file_tasks.encode_parquet
-        case _:
-            raise ValueError(f"unknown file format {file_format!r}")
+            content, task = ordered, partial(write, encode=file_tasks.encode_parquet)
+    return content.mapInArrow(task, from_arrow_schema(file_tasks.MANIFEST_SCHEMA))
 
-    ship_with_tasks(file_tasks, xlsx_package)
+
+def draft_files(drafts: DataFrame, folder_uri: str) -> DataFrame:
+    """Like `owner_files`, for rows of the outbox: one .eml file per message."""
+    named_drafts = drafts.selectExpr(
+        "*",
+        "owner_code AS _owner_code",
+        "1 AS _file_no",
+        "concat(axis, '_', owner_code, '_', run_date) AS _file_name",
+    )
+    ship_with_tasks(file_tasks, eml_writer)
     task = partial(
-        file_tasks.write_files, folder_uri=folder_uri, extension=str(file_format), encode=encode
+        file_tasks.write_files, folder_uri=folder_uri, extension="eml", encode=eml_writer.encode_eml
     )
-    return content.mapInArrow(task, from_arrow_schema(file_tasks.MANIFEST_SCHEMA))
+    spread = named_drafts.repartition(shuffle_partitions(drafts.sparkSession), "_file_name")
+    return spread.mapInArrow(task, from_arrow_schema(file_tasks.MANIFEST_SCHEMA))
 
 
 def _widths_by_file(filed: DataFrame, layout: SheetLayout) -> DataFrame:

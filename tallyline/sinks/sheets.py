@@ -1,24 +1,13 @@
-"""Sheet layouts, and rendering rows as spreadsheet XML with column expressions."""
+"""What the files of summaries and extracts show."""
 
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
-
 from tallyline.functions.headers import summary_headers
-from tallyline.functions.sql import literal
-from tallyline.functions.text import escape_markup
 from tallyline.operators.grids import DEFAULT_HEADER_ROWS
 from tallyline.schema import Axis
-from tallyline.sinks.xlsx_package import BOLD_STYLE, DATE_STYLE, PLAIN_STYLE, column_letters
 
 MAX_SHEET_ROWS = 1_048_576
-DEFAULT_WIDTH = 22
-
-# Characters that XML cannot hold. A sheet spells them _xHHHH_.
-_UNWRITABLE = [code for code in (*range(32), 0xFFFE, 0xFFFF) if chr(code) not in "\t\n\r"]
-_NEEDS_SPELLING = literal(r"[\x00-\x08\x0B-\x1F\x{FFFE}\x{FFFF}]")
-_LOOKS_SPELT = literal(r"_(?=x\p{XDigit}{4})")
 
 
 @dataclass(frozen=True)
@@ -44,48 +33,3 @@ def summary_layout(axis: Axis) -> SheetLayout:
 def extract_layout(axis: Axis) -> SheetLayout:
     """The layout of an extract."""
     return SheetLayout("Consolidated Data", axis.extract_headers, fit_widths=True)
-
-
-def sheet_content(rows: DataFrame, layout: SheetLayout, place: str, keep: list[str]) -> DataFrame:
-    """The columns `keep`, then `row_xml` and `widths`. `place` numbers a file's rows from 1.
-
-    Rows with a true `is_total` are bold, and a `widths` column overrides the default width.
-    """
-    types = dict(rows.dtypes)
-    style = f"IF(is_total, {BOLD_STYLE}, {PLAIN_STYLE})" if "is_total" in types else PLAIN_STYLE
-    widths = "widths" if "widths" in types else f"array_repeat({DEFAULT_WIDTH}, {len(layout.headers)})"
-    cells = (
-        _cell_xml(name, types[name], column_letters(col_no))
-        for col_no, name in enumerate(layout.headers, 1)
-    )
-    placed = rows.selectExpr(
-        "*", f"string({place} + {layout.header_row}) AS _row", f"string({style}) AS _style"
-    )
-    rendered = placed.selectExpr(
-        *keep,
-        f"""concat_ws('', '<row r="', _row, '">', {", ".join(cells)}, '</row>') AS row_xml""",
-        f"IF({place} = 1, {widths}, NULL) AS widths",
-    )
-    return rendered.selectExpr(*keep, f"{_spell_out('row_xml')} AS row_xml", "widths")
-
-
-def _cell_xml(name: str, data_type: str, letters: str) -> str:
-    """SQL for one cell. A null value makes it null, which leaves the cell out."""
-    start = f"""'<c r="{letters}', _row, '" s="'"""
-    if data_type == "date":
-        serial = f"string(datediff({name}, DATE '1899-12-30'))"
-        return f"""concat({start}, '{DATE_STYLE}"><v>', {serial}, '</v></c>')"""
-    if data_type in ("int", "bigint"):
-        return f"""concat({start}, _style, '"><v>', string({name}), '</v></c>')"""
-    opening = literal('" t="inlineStr"><is><t xml:space="preserve">')
-    text = escape_markup(f"string({name})", quotes=False)
-    return f"concat({start}, _style, {opening}, {text}, '</t></is></c>')"
-
-
-def _spell_out(xml: str) -> str:
-    """SQL that protects carriage returns and control characters, so texts read back unchanged."""
-    guarded = f"IF(contains({xml}, '_x'), regexp_replace({xml}, {_LOOKS_SPELT}, '_x005F_'), {xml})"
-    spelt = f"replace({guarded}, char(13), '&#13;')"
-    for code in _UNWRITABLE:
-        spelt = f"replace({spelt}, '\\u{code:04X}', '_x{code:04X}_')"
-    return f"IF({xml} RLIKE {_NEEDS_SPELLING}, {spelt}, {guarded})"

@@ -1,24 +1,52 @@
-"""Listing a report archive and reading raw message logs."""
+"""An archive of earlier reports, and the raw logs of earlier message runs."""
+
+from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyline.sources.workbooks import decode_cells, scan_uploads
+from tallyline.storage import materialize
 
-def _files(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.format("binaryFile").load(root, recursiveFileLookup=True)
 
+@dataclass(frozen=True)
+class Archive:
+    """The listing of an archive's `files`, and a way to get at their cells.
 
-def scan_archive(spark: SparkSession, root: str) -> DataFrame:
-    """The path, size and modification time of every file below `root`. No content is read."""
-    return _files(spark, root).selectExpr(
-        "path AS file_path",
-        "length AS size_bytes",
-        "CAST(modificationTime AS timestamp_ntz) AS modified_at",
-    )
+    `cells_where` takes a SQL condition on `file_path`. Only the files that meet it are opened.
+    """
+
+    files: DataFrame
+    cells_where: Callable[[str], DataFrame]
+
+    @classmethod
+    def from_tables(cls, files: DataFrame, cells: DataFrame) -> "Archive":
+        """An archive whose listing and cells are already stored as tables."""
+        return cls(files, cells.where)
+
+    @classmethod
+    def from_folder(cls, spark: SparkSession, root: str) -> "Archive":
+        """An archive of run folders with xlsx files, such as the output folder of the jobs."""
+
+        def cells_where(condition: str) -> DataFrame:
+            decoded = decode_cells(scan_uploads(spark, root, "report").where(condition))
+            return materialize(decoded.where("error IS NULL").drop("error", "sheet_no"))
+
+        listing = _files(spark, root).selectExpr(
+            "path AS file_path",
+            "length AS size_bytes",
+            "CAST(modificationTime AS timestamp_ntz) AS modified_at",
+        )
+        return cls(listing, cells_where)
 
 
 def scan_text_logs(spark: SparkSession, root: str) -> DataFrame:
-    """The numbered lines of every UTF-8 log file below `root`."""
+    """The numbered lines of every UTF-8 log file at or below `root`."""
     lines = _files(spark, root).selectExpr(
         "path", r"posexplode(split(string(content), '\r?\n')) AS (place, line_text)"
     )
     return lines.selectExpr("path AS log_path", "place + 1L AS line_no", "line_text")
+
+
+def _files(spark: SparkSession, root: str) -> DataFrame:
+    return spark.read.format("binaryFile").load(root, recursiveFileLookup=True)

@@ -1,22 +1,41 @@
 """Parquet tables, read in one go or as a stream."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyline.errors import MissingInputError
+from tallyline.storage import Location
+
+
+def require_paths(spark: SparkSession, paths: Iterable[str]) -> None:
+    """Raise `MissingInputError`, naming them all, if any path or pattern matches nothing."""
+    if missing := [path for path in paths if not Location(spark, path).has_match()]:
+        raise MissingInputError(missing)
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a table lies in a data folder. It may be a single file or a folder of files."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+    """Tables that must all exist, with the columns they really have so that gaps are noticed."""
+    paths = [table_path(data_dir, name) for name in names]
+    require_paths(spark, paths)
+    return [spark.read.parquet(path) for path in paths]
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table with the columns that it really has, so that missing ones are noticed."""
-    return spark.read.parquet(table_path(data_dir, name))
+    """One table of a data folder."""
+    return read_tables(spark, data_dir, name)[0]
 
 
 def stream_table(
     spark: SparkSession, path: str, schema: str, max_bytes_per_batch: int = 64 * 2**30
 ) -> DataFrame:
     """A Parquet file, or a folder that files keep arriving in, as a stream of bounded batches."""
+    require_paths(spark, [path])
     folder, slash, name = path.rstrip("/").rpartition("/")
     reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", max_bytes_per_batch)
     # A file stream insists on a folder unless it is given a pattern.

@@ -8,6 +8,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallyline.functions.sql import literal
+from tallyline.session import shuffle_partitions
 from tallyline.sources import workbook_tasks, xlsx_reader
 from tallyline.workers import ship_with_tasks
 
@@ -41,14 +42,16 @@ def decode_rows(uploads: DataFrame, sheet_name: str | None = None) -> DataFrame:
     Every file also has exactly one row without `texts` that stands for the file itself. It
     holds the `error` of an unreadable file, and null `headers` if the sheet does not exist.
     """
-    return _decode(uploads, partial(workbook_tasks.row_records, sheet_name=sheet_name), _ROW_COLUMNS)
+    records_of = partial(workbook_tasks.row_records, sheet_name=sheet_name)
+    return _decode(uploads, records_of, _ROW_COLUMNS)
 
 
 def _decode(uploads: DataFrame, records_of: Callable, columns: str) -> DataFrame:
     ship_with_tasks(workbook_tasks, xlsx_reader)
     schema = StructType.fromDDL(f"file_path string, error string, {columns}")
-    task = partial(workbook_tasks.decode_files, records_of=records_of, schema=to_arrow_schema(schema))
+    arrow_schema = to_arrow_schema(schema)
+    task = partial(workbook_tasks.decode_files, records_of=records_of, schema=arrow_schema)
     # Decoding costs far more than moving the compressed bytes, so it pays to spread them evenly.
-    tasks = int(uploads.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_partitions(uploads.sparkSession)
     files = uploads.selectExpr("file_path", "file_bytes").repartition(tasks, "file_path")
     return files.mapInArrow(task, schema)

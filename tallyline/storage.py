@@ -30,6 +30,10 @@ class Location:
         """Whether there is a file or folder at this path."""
         return self._files.exists(self._path)
 
+    def has_match(self) -> bool:
+        """Whether anything matches this path, read as a pattern."""
+        return len(self._files.globStatus(self._path) or ()) > 0
+
     def make_folder(self) -> None:
         """Create this folder and its parents if they are missing."""
         self._files.mkdirs(self._path)
@@ -61,10 +65,6 @@ class Location:
         finally:
             stream.close()
 
-    def discard_at_exit(self) -> None:
-        """Remove this path when the application ends. Only for folders that it made itself."""
-        self._files.deleteOnExit(self._path)
-
 
 def fresh_folder(spark: SparkSession, label: str) -> str:
     """An unused path inside the shared folder named by ``spark.checkpoint.dir``.
@@ -91,28 +91,42 @@ def write_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
 def replace_partitions(rows: DataFrame, folder: str, name: str, by: list[str]) -> DataFrame:
     """Replace the partitions of a table that `rows` has data for, and return the whole table."""
     path = f"{folder}/{name}"
-    writer = rows.hint("rebalance", *by).write.option("partitionOverwriteMode", "dynamic")
+    writer = rows.write.option("partitionOverwriteMode", "dynamic")
     writer.parquet(path, mode="overwrite", partitionBy=by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).selectExpr(*rows.columns)
 
 
+class _ScratchFolder(Location):
+    """A folder made here under a random name. These are the only ones ever removed."""
+
+    def __init__(self, spark: SparkSession):
+        self.path = fresh_folder(spark, "scratch")
+        super().__init__(spark, self.path)
+        self.make_folder()
+
+    def remove_at_exit(self) -> None:
+        self._files.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        self._files.delete(self._path, True)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder, for plans that read them several times.
 
     Unlike a cache, the copy survives lost executors, lets each reader prune columns and tells
     the optimizer its real size. It lasts until the application ends.
     """
-    folder = fresh_folder(rows.sparkSession, "scratch")
-    stored = write_table(rows, folder, "rows")
-    Location(rows.sparkSession, folder).discard_at_exit()
-    return stored
+    scratch = _ScratchFolder(rows.sparkSession)
+    scratch.remove_at_exit()
+    return write_table(rows, scratch.path, "rows")
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache `rows` for a block. Suits steps that a stream repeats, as it leaves no files."""
-    rows.persist()
+def temporary_table(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like `materialize`, but only for a block. For steps that a stream repeats without end."""
+    scratch = _ScratchFolder(rows.sparkSession)
     try:
-        yield rows
+        yield write_table(rows, scratch.path, "rows")
     finally:
-        rows.unpersist()
+        scratch.remove()

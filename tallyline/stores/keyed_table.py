@@ -24,7 +24,9 @@ class KeyedTable:
     Keys must not be null, and a table has one writer at a time.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], compact_every: int = 16):
+    def __init__(
+        self, spark: SparkSession, path: str, keys: Sequence[str], compact_every: int = 16
+    ):
         self._spark = spark
         self._path = path
         self._keys = list(keys)

@@ -46,18 +46,21 @@ class Outbox:
         logged = self.log().where(f"log_date = DATE '{day}'").select(*_OWNER).distinct()
         return messages.join(logged, _OWNER, "left_anti")
 
-    def replace(self, messages: DataFrame, axis: Axis, run_at: datetime, hold: bool = False) -> None:
+    def replace(
+        self, messages: DataFrame, axis: Axis, run_at: datetime, hold: bool = False
+    ) -> None:
         """Make these the day's drafts of an axis, and log those that are not logged yet."""
         drafts = messages.selectExpr(*MESSAGE_COLUMNS, f"{hold} AS on_hold").drop("axis")
-        write_table(drafts, self._outbox, f"run_date={run_at.date()}/axis={axis.name}")
-        self._append_to_log(messages, run_at)
+        stored = write_table(drafts, self._outbox, f"run_date={run_at.date()}/axis={axis.name}")
+        self._append_to_log(stored.selectExpr("*", f"'{axis.name}' AS axis"), run_at)
 
     def add(self, messages: DataFrame, run_at: datetime) -> None:
         """Add and log drafts for owners who have none that day. A hold on the day covers them."""
-        stored = self.messages(run_at.date())
+        day = run_at.date()
+        stored = self.messages(day)
         on_hold = stored.selectExpr("count_if(on_hold) > 0").scalar()
         drafts = messages.join(stored, _OWNER, "left_anti").withColumn("on_hold", on_hold)
-        dated = drafts.selectExpr(*MESSAGE_COLUMNS, "on_hold", f"DATE '{run_at.date()}' AS run_date")
+        dated = drafts.selectExpr(*MESSAGE_COLUMNS, "on_hold", f"DATE '{day}' AS run_date")
         dated.write.parquet(self._outbox, mode="append", partitionBy=["run_date", "axis"])
         self._append_to_log(messages, run_at)
 
@@ -77,5 +80,5 @@ class Outbox:
         )
 
     def _append(self, entries: DataFrame) -> None:
-        dated = entries.selectExpr("*", "date(logged_at) AS log_date").hint("rebalance", "log_date")
+        dated = entries.selectExpr("*", "date(logged_at) AS log_date")
         dated.write.parquet(self._log, mode="append", partitionBy=["log_date"])

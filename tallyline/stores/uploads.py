@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyline.functions.sql import exprs
 from tallyline.operators.uploads import tracker_file_outcomes, tracker_lines
 from tallyline.sources.workbooks import decode_rows
-from tallyline.storage import cached
+from tallyline.storage import temporary_table
 from tallyline.stores.keyed_table import KeyedTable
 
 
@@ -21,7 +21,7 @@ class UploadStore:
 
         The ledger is written last, so a file only counts as seen when its lines are stored.
         """
-        with cached(decode_rows(uploads.where("file_kind = 'tracker'"))) as rows:
+        with temporary_table(decode_rows(uploads.where("file_kind = 'tracker'"))) as rows:
             self.lines.replace(tracker_lines(rows), stale=uploads)
             sizes = exprs("count(*) AS lines_loaded", "count(DISTINCT request_id) AS requests")
             ledger = (

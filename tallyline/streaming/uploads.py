@@ -12,4 +12,4 @@ def follow_uploads(upload_stream: DataFrame, output: str, every: str | None = No
     store = UploadStore(upload_stream.sparkSession, output)
     run_batches(upload_stream, store.load_new, f"{output}/upload_stream", every)
     tables = {"lines": store.lines.read(), "quarantine": store.quarantine()}
-    return JobResult(store.ledger.read(), {}, tables)
+    return JobResult(store.ledger.read(), tables=tables)
