@@ -12,6 +12,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import date, datetime
 from functools import partial
+from pathlib import Path
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +22,7 @@ from tallyline.functions.funnel import ReasonPolicy
 from tallyline.jobs import daily, extracts, learning, mail, refresh, summaries, workbooks
 from tallyline.jobs.publishing import Delivery
 from tallyline.jobs.result import JobResult, tally
-from tallyline.operators.messages import ZONE_TEMPLATE
+from tallyline.operators.messages import ZONE_TEMPLATE, MessageTemplate
 from tallyline.operators.release import DRIFT_TOLERANCE
 from tallyline.plans.catalog import all_plans
 from tallyline.schema import DIVISION, UPDATE_SCHEMA, UPLOAD_SCHEMA, ZONE
@@ -86,13 +87,18 @@ def _parquet(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def _template(given: argparse.Namespace, default: MessageTemplate) -> MessageTemplate:
+    body = given.body.read_text(encoding="utf-8") if given.body else default.body
+    return MessageTemplate(default.subject, body, given.sender)
+
+
 # Parameter: its option, how the path is opened, and what it holds.
 _INPUTS: dict[str, tuple[str, Callable[[SparkSession, str], Any], str]] = {
     "lines": ("--tracker", paths.open_tracker, "tracker lines: Parquet, *.csv or *.xlsx"),
     "rules": ("--rules", paths.open_rules, "decision table: Parquet or *.xlsx"),
     "recipients": ("--recipients", paths.open_recipients, "recipient map: Parquet or *.xlsx"),
     "filed": ("--filed", paths.open_filed_lines, "delivered extracts: Parquet or *.xlsx"),
-    "routes": ("--routes", _parquet, "Parquet table of copy routes"),
+    "routes": ("--routes", paths.open_routes, "copy routes: Parquet or *.json"),
     "updates": ("--updates", _parquet, "Parquet table of tracker updates"),
     "uploads": ("--uploads", _parquet, "Parquet table of uploaded workbooks"),
     "header_tests": ("--header-tests", _parquet, "Parquet table of header tests"),
@@ -120,6 +126,7 @@ _SETTINGS: dict[str, dict[str, Any]] = {
     "by_creator": {"action": "store_true", "help": "count reps by who entered the request"},
     "copy_areas": {"action": "store_true", "help": "copy in each zone's area managers"},
     "sender": {"default": ZONE_TEMPLATE.sender, "help": "address that messages come from"},
+    "body": {"type": Path, "help": "HTML file with the wording of the body and {{ placeholders }}"},
     "tolerance": {"type": float, "default": DRIFT_TOLERANCE, "help": "allowed drift, as a share"},
     "every": {"help": "keep running with a batch this often, such as '5 minutes'"},
     "cut_off": {"type": date.fromisoformat, "required": True, "help": "first day to be scored"},
@@ -134,7 +141,7 @@ _COMPOSED: dict[str, tuple[list[str], Callable[[argparse.Namespace, Any], Any]]]
         lambda given, _: Delivery(given.output, given.run_at, given.format, given.rows_per_file),
     ),
     "axis": (["by"], lambda given, _: ZONE if given.by == "zone" else DIVISION),
-    "template": (["sender"], lambda given, default: replace(default, sender=given.sender)),
+    "template": (["sender", "body"], _template),
     "templates": (
         ["sender"],
         lambda given, defaults: [replace(default, sender=given.sender) for default in defaults],

@@ -1,5 +1,7 @@
 """Scalar and aggregate expressions.
 
 Each function takes and returns Spark SQL text, ready for ``selectExpr``, ``where`` or ``expr``.
-All of them evaluate inside the JVM.
+All of them evaluate inside the JVM. Text reaches it in one call, whereas a tree of Column objects
+takes several per node, which on plans this wide costs seconds. Values enter the text only through
+`sql.literal`, and column names from outside only through `sql.quoted`.
 """

@@ -1,7 +1,7 @@
 """Reading dates and times from text, independent of time zone and locale."""
 
 from tallyline.functions.sql import literal
-from tallyline.functions.text import byte_at
+from tallyline.functions.text import byte_at, or_empty
 
 YEAR = r"(?!0000)\d{4}"
 DAY = rf"{YEAR}-\d\d-\d\d"
@@ -26,8 +26,9 @@ def read_date(text: str) -> str:
 
 def _is_plain_day(text: str) -> str:
     """Recognises the usual shape without a regular expression; the cast checks the other digits."""
-    return f"""startswith({text}, '20')
-        AND octet_length({text}) = IF(endswith({text}, ' 00:00:00'), 19, 10)
+    given = or_empty(text)
+    return f"""startswith({given}, '20')
+        AND octet_length({given}) = IF(endswith({given}, ' 00:00:00'), 19, 10)
         AND {byte_at(text, 5)} = binary('-') AND {byte_at(text, 8)} = binary('-')
         AND contains(binary('0123456789'), {byte_at(text, 10)})"""
 

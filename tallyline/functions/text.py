@@ -17,13 +17,18 @@ PLACEHOLDERS = ("", "0", "0.0")
 MARKUP_ESCAPES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", '"': "&quot;", "'": "&#x27;"}
 
 
+def or_empty(text: str) -> str:
+    """The text, or '' for null. Tests on it compile to far less code than null-aware ones."""
+    return f"coalesce({text}, '')"
+
+
 def byte_at(text: str, place: int) -> str:
     """One byte of the UTF-8 text, counted from 1 or, if negative, from the end."""
-    return f"substr(binary({text}), {place}, 1)"
+    return f"substr(binary({or_empty(text)}), {place}, 1)"
 
 
-def _starts_visibly(text: str) -> str:
-    return f"{text} >= '!' AND {text} < '~'"
+def _starts_visibly(text: str, lowest: str = "!") -> str:
+    return f"{or_empty(text)} >= '{lowest}' AND {or_empty(text)} < '~'"
 
 
 def strip(text: str) -> str:
@@ -33,25 +38,22 @@ def strip(text: str) -> str:
     character, as nearly all does, skips it.
     """
     ends_visibly = f"{byte_at(text, -1)} > X'20' AND {byte_at(text, -1)} < X'7F'"
-    trimmed = f"btrim({text}, {literal(WHITE_SPACE)})"
-    return f"IF({_starts_visibly(text)} AND {ends_visibly}, {text}, {trimmed})"
+    return f"IF({_starts_visibly(text)} AND {ends_visibly}, {text}, {_trimmed(text)})"
 
 
-def strip_to_null(text: str) -> str:
-    """The stripped text, or null if nothing is left."""
-    return f"IF({is_blank(text)}, NULL, {strip(text)})"
+def _trimmed(text: str) -> str:
+    return f"btrim({text}, {literal(WHITE_SPACE)})"
 
 
 def is_blank(text: str) -> str:
     """Whether the text is null, empty or only white space."""
-    only_space = f"btrim({text}, {literal(WHITE_SPACE)}) = ''"
-    return f"({text} IS NULL OR NOT ({_starts_visibly(text)}) AND {only_space})"
+    return f"({text} IS NULL OR NOT ({_starts_visibly(text)}) AND {_trimmed(text)} = '')"
 
 
 def is_usable(text: str) -> str:
     """Whether an address or code is a real value: not null, blank or a placeholder."""
-    no_placeholder = f"btrim({text}, {literal(WHITE_SPACE)}) NOT IN ({literals(PLACEHOLDERS)})"
-    return f"({text} IS NOT NULL AND ({text} >= '1' AND {text} < '~' OR {no_placeholder}))"
+    no_placeholder = f"{_trimmed(or_empty(text))} NOT IN ({literals(PLACEHOLDERS)})"
+    return f"({_starts_visibly(text, lowest='1')} OR {no_placeholder})"
 
 
 def usable(text: str) -> str:

@@ -108,11 +108,13 @@ def run_mail_resume(
 def run_draft_export(spark: SparkSession, output: str, run_at: datetime) -> JobResult:
     """Write the day's outbox as .eml files, attachments included, for a person to review and send.
 
-    Raises `JobError` while the outbox is on hold. The rows are the manifest of the files.
+    Raises `JobError` if the outbox is empty or on hold. The rows are the manifest of the files.
     """
     drafts = Outbox(spark, output).messages(run_at.date())
-    if not drafts.where("on_hold").isEmpty():
-        raise JobError(f"the outbox of {run_at.date()} is on hold")
+    counts = tally(drafts, drafts="count(*)", held="count_if(on_hold)")
+    if counts["held"] or not counts["drafts"]:
+        state = "on hold" if counts["held"] else "empty"
+        raise JobError(f"the outbox of {run_at.date()} is {state}")
     name = f"Drafts_{run_at:%Y%m%d}"
     manifest = draft_files(drafts, start_run_folder(spark, output, name))
     files = write_table(manifest, f"{output}/_tables/{name}", "files")

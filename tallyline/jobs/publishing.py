@@ -16,7 +16,7 @@ from tallyline.storage import write_table
 
 logger = logging.getLogger(__name__)
 
-ROWS_PER_DATA_FILE = 200_000
+ROWS_PER_DATA_FILE = 100_000
 
 
 @dataclass(frozen=True)

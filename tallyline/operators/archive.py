@@ -103,10 +103,10 @@ def summary_figures(manifest: DataFrame, cells: DataFrame, header_tests: DataFra
         .groupBy(*grids.SHEET)
         .agg(*exprs("collect_list(struct(field_name, col_no)) AS fields"))
     )
-    layouts = grids.table_layouts(cells).join(summaries, grids.SHEET).join(fields, grids.SHEET)
     text = "get(cells, int(col_no - start_col)).text"
     return (
-        grids.table_rows(cells, layouts)
+        grids.table_rows(cells, per_sheet=summaries.join(fields, grids.SHEET))
+        .where("data_row_no > 0")
         .selectExpr("*", "inline(fields)")
         .where("col_no - start_col BETWEEN 0 AND size(headers) - 1")
         .selectExpr(

@@ -67,10 +67,14 @@ def is_kept(axis: Axis) -> str:
     return f"NOT ({' OR '.join(_faults(axis).values())})"
 
 
+def with_stripped_keys(lines: DataFrame, axis: Axis) -> DataFrame:
+    """The lines with those keys stripped that the axis's extracts strip."""
+    return lines.withColumns(named(**{name: strip(name) for name in axis.stripped_columns}))
+
+
 def kept_lines(lines: DataFrame, axis: Axis) -> DataFrame:
     """The lines that can be filed under an owner of the axis, with their keys stripped."""
-    stripped = {name: strip(name) for name in axis.stripped_columns}
-    return lines.where(is_kept(axis)).withColumns(named(**stripped))
+    return with_stripped_keys(lines.where(is_kept(axis)), axis)
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:

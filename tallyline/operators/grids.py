@@ -8,9 +8,10 @@ from tallyline.operators.groups import (
     Groups,
     broadcast_if_small,
     previous,
-    row_number,
     running_sum,
+    whole_group,
 )
+from tallyline.storage import materialize
 
 SHEET = ["file_path", "sheet_name"]
 
@@ -36,6 +37,11 @@ def _summary_cells(cells: DataFrame) -> DataFrame:
     return cells.where(f"sheet_name IN ({literals(ANCHORS)})")
 
 
+def _is_anchor(last_col: int) -> str:
+    in_reach = f"row_no BETWEEN 1 AND {LAST_HEADER_ROW} AND col_no BETWEEN 1 AND {last_col}"
+    return f"{in_reach} AND contains(cell_text, {_ANCHOR})"
+
+
 def fill_merged_cells(
     cells: DataFrame, rows: Bounds = ("row_no", _LAST_ROW), cols: Bounds = ("col_no", _LAST_COL)
 ) -> DataFrame:
@@ -74,9 +80,7 @@ def header_anchors(cells: DataFrame) -> DataFrame:
     """
 
     def first_anchor(last_col: int) -> str:
-        in_reach = f"row_no BETWEEN 1 AND {LAST_HEADER_ROW} AND col_no BETWEEN 1 AND {last_col}"
-        is_anchor = f"{in_reach} AND contains(cell_text, {_ANCHOR})"
-        return f"min(IF({is_anchor}, 100 * row_no + col_no, NULL))"
+        return f"min(IF({_is_anchor(last_col)}, 100 * row_no + col_no, NULL))"
 
     usual_rows = (f"WHEN '{name}' THEN {row_no}" for name, row_no in DEFAULT_HEADER_ROWS.items())
     usual_row = f"CASE sheet_name {' '.join(usual_rows)} END"
@@ -112,7 +116,7 @@ def header_map(cells: DataFrame, header_tests: DataFrame) -> DataFrame:
     """
     corner = cells.where(f"row_no <= {LAST_HEADER_ROW} AND col_no <= {LAST_HEADER_COL}")
     header_row = fill_merged_cells(
-        corner.join(header_anchors(corner), SHEET),
+        corner.join(header_anchors(corner), SHEET, "left"),
         rows=("template_row", "template_row"),
         cols=(1, LAST_HEADER_COL),
     )
@@ -124,7 +128,9 @@ def header_map(cells: DataFrame, header_tests: DataFrame) -> DataFrame:
         AND (also_has IS NULL OR contains(header_text, also_has))
         AND (lacks_text IS NULL OR NOT contains(header_text, lacks_text))"""
     )
-    taken = passed.groupBy(*SHEET, "col_no", "header_text").agg(
+    # A sheet has a bounded number of headers, so one shuffle by sheet serves both aggregations.
+    by_header = passed.repartition(*SHEET).groupBy(*SHEET, "col_no", "header_text")
+    taken = by_header.agg(
         *exprs("min(test_seq) AS test_seq", "min_by(field_name, test_seq) AS field_name")
     )
     rightmost = taken.groupBy(*SHEET, "field_name").agg(
@@ -133,59 +139,72 @@ def header_map(cells: DataFrame, header_tests: DataFrame) -> DataFrame:
     return rightmost.selectExpr(*SHEET, "field_name", "header.*")
 
 
-def _sheet_rows(cells: DataFrame) -> DataFrame:
-    """One row per sheet row, with its stripped cells in the map `by_col`."""
-    cell = f"struct({strip('cell_text')} AS text, fill_argb, row_span, col_span)"
-    by_col = f"map_from_entries(collect_set(struct(col_no, {cell}))) AS by_col"
-    return _summary_cells(cells).groupBy(*SHEET, "row_no").agg(*exprs(by_col))
-
-
-def table_layouts(cells: DataFrame) -> DataFrame:
-    """Per sheet with a table: `header_row`, `start_col`, and its `headers` up to the first gap."""
-    is_anchor = f"col BETWEEN 1 AND {LAST_START_COL} AND contains(cell.text, {_ANCHOR})"
-    start_col = f"array_min(map_keys(map_filter(by_col, (col, cell) -> {is_anchor})))"
-    top = _sheet_rows(cells.where(f"row_no BETWEEN 1 AND {LAST_HEADER_ROW}"))
-    anchored = top.selectExpr("*", f"{start_col} AS start_col").where("start_col IS NOT NULL")
-    onwards = "transform(sequence(start_col, start_col + size(by_col)), col -> by_col[col])"
-    width = "int(array_position(transform(onwards, c -> coalesce(c.text, '')), '')) - 1"
-    layout = f"struct(row_no AS header_row, start_col, slice(onwards, 1, {width}) AS headers)"
-    sheets = anchored.selectExpr("*", f"{onwards} AS onwards").groupBy(*SHEET)
-    return sheets.agg(*exprs(f"min_by({layout}, row_no) AS layout")).selectExpr(*SHEET, "layout.*")
-
-
-def table_rows(cells: DataFrame, layouts: DataFrame) -> DataFrame:
-    """The data rows of the tables in `layouts`, each with its `cells` and its layout's columns.
+def table_rows(cells: DataFrame, per_sheet: DataFrame | None = None) -> DataFrame:
+    """The rows of every sheet's table, with `data_row_no` 0 for the header row.
 
-    One blank row is skipped; two in a row end the table, which leaves footnotes behind.
+    Each has its `cells`, and its table's `header_row`, `start_col` and `headers`. One blank row
+    is skipped; two in a row end the table, which leaves footnotes behind. `per_sheet` limits
+    the sheets to those it lists, and adds its columns.
     """
     sheets = Groups(cells, SHEET, ["row_no"])
+    rows = _sheet_rows(cells)
+    if per_sheet is not None:
+        rows = sheets.join(rows, per_sheet, "inner")
+    if sheets.has_hot_keys:
+        # Each of the three window passes below reads a hot sheet's rows twice.
+        rows = materialize(rows)
     in_table = "transform(headers, (header, place) -> by_col[start_col + place])"
     filled = (
-        sheets.join(_sheet_rows(cells), layouts, "inner")
+        sheets.with_columns(rows, layout=whole_group("min", "own_layout"))
+        .selectExpr("* EXCEPT (own_layout, layout)", "layout.*")
         .selectExpr("* EXCEPT (by_col)", f"{in_table} AS cells")
-        .where("row_no > header_row AND exists(cells, cell -> cell.text <> '')")
+        .where("row_no >= header_row AND array_max(cells.text) <> ''")
     )
-    spaced = sheets.with_columns(filled, row_above=previous("row_no"))
     numbered = sheets.with_columns(
-        spaced,
-        data_row_no=row_number(),
-        gaps=running_sum("int(row_no - coalesce(row_above, header_row) > 2)"),
+        sheets.with_columns(filled, row_above=previous("row_no")),
+        data_row_no=running_sum("int(row_no > header_row)"),
+        gaps=running_sum("int(row_no - coalesce(row_above, row_no) > 2)"),
     )
-    is_total = "exists(slice(cells, 1, 2), cell -> lower(cell.text) <=> 'total')"
+    says_total = "exists(slice(cells.text, 1, 2), text -> lower(text) <=> 'total')"
     return numbered.where("gaps = 0").selectExpr(
-        "* EXCEPT (row_above, gaps)", f"{is_total} AS is_total"
+        "* EXCEPT (row_above, gaps)", f"data_row_no > 0 AND {says_total} AS is_total"
+    )
+
+
+def _sheet_rows(cells: DataFrame) -> DataFrame:
+    """One row per sheet row, with its stripped cells in the map `by_col`.
+
+    A row with an anchor in reach also has the `own_layout` that it would give the table: the
+    columns from the anchor up to the first empty header.
+    """
+    cell = f"struct({strip('cell_text')} AS text, fill_argb, row_span, col_span)"
+    rows = (
+        _summary_cells(cells)
+        .groupBy(*SHEET, "row_no")
+        .agg(
+            *exprs(
+                f"map_from_entries(collect_set(struct(col_no, {cell}))) AS by_col",
+                f"min(col_no) FILTER (WHERE {_is_anchor(LAST_START_COL)}) AS start_col",
+            )
+        )
+    )
+    onwards = "transform(sequence(0, size(by_col)), n -> coalesce(by_col[start_col + n].text, ''))"
+    headers = f"slice({onwards}, 1, int(array_position({onwards}, '')) - 1)"
+    layout = f"struct(row_no AS header_row, start_col, {headers} AS headers)"
+    return rows.selectExpr(
+        "* EXCEPT (start_col)", f"IF(start_col IS NULL, NULL, {layout}) AS own_layout"
     )
 
 
 def table_cells(cells: DataFrame) -> DataFrame:
     """One row per data row and column of every sheet's table."""
-    rows = table_rows(cells, table_layouts(cells))
+    rows = table_rows(cells).where("data_row_no > 0")
     return rows.selectExpr("*", "posexplode(cells.text) AS (place, cell_text)").selectExpr(
         *SHEET,
         "row_no",
         "start_col + place AS col_no",
         "data_row_no",
-        "headers[place].text AS header_text",
+        "headers[place] AS header_text",
         "cell_text",
         "is_total",
     )

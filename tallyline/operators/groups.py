@@ -109,6 +109,11 @@ class Groups:
         self._position = f"struct({', '.join(fields)})"
         self._hot_rows, self._slice_counts = self._find_hot_keys()
 
+    @property
+    def has_hot_keys(self) -> bool:
+        """Whether any group is large enough to be spread."""
+        return bool(self._slice_counts)
+
     def join(
         self, rows: DataFrame, lookup: DataFrame, how: str = "left", spread_by: Sequence[str] = ()
     ) -> DataFrame:
@@ -117,7 +122,7 @@ class Groups:
         Rows of a hot key are salted by `spread_by`, by default their order, and only that key's
         lookup row is repeated for each salt. `how` must not keep unmatched lookup rows.
         """
-        if not self._slice_counts:
+        if not self.has_hot_keys:
             return rows.join(lookup, self._keys, how)
         branches = (f"WHEN {key}L THEN {count}" for key, count in self._slice_counts.items())
         salts = f"CASE {self._key_hash} {' '.join(branches)} ELSE 1 END"
@@ -131,7 +136,7 @@ class Groups:
 
         A hot group is cut into consecutive slices, each evaluated by its own task.
         """
-        if self._slice_counts:
+        if self.has_hot_keys:
             return self._with_columns_by_slice(rows, functions)
         window = f"PARTITION BY {', '.join(self._keys)} ORDER BY {self._order}"
         columns = {

@@ -5,73 +5,67 @@ import html
 from pyspark.sql import DataFrame
 
 from tallyline.functions.headers import summary_headers
-from tallyline.functions.sql import exprs, joined_in_order, literal
+from tallyline.functions.sql import exprs, joined_in_order, literal, named
 from tallyline.functions.text import escape_markup, strip
 from tallyline.operators import grids
 from tallyline.schema import ZONE
 
-_TABLE = literal(
-    '<table border="1" cellpadding="6" style="border-collapse:collapse;text-align:center">'
-    "<thead><tr>%s</tr></thead><tbody>%s</tbody></table>"
-)
+_OPENING = '<table border="1" cellpadding="6" style="border-collapse:collapse;text-align:center">'
+_HEAD = literal(_OPENING + "<thead><tr>%s</tr></thead><tbody>")
+_ROWS = joined_in_order("row_html", "row_no", separator="")
+_END = literal("</tbody></table>")
 _TOTAL_STYLE = literal(' style="font-weight:bold;background-color:#E6E6E6"')
-_HEADER_STYLE = literal(' style="background-color:#%s"')
-_BODY = joined_in_order("row_html", "row_no", separator="")
-
-
-def _cell(text: str, attributes: str = "''") -> str:
-    return f"concat('<td', {attributes}, '>', coalesce({escape_markup(text)}, '-'), '</td>')"
-
-
-def _row(cells: str) -> str:
-    return f"concat('<tr', IF(is_total, {_TOTAL_STYLE}, ''), '>', array_join({cells}, ''), '</tr>')"
-
-
-def _span(attribute: str, size: str) -> str:
-    return f"""IF({size} > 1, concat(' {attribute}="', {size}, '"'), '')"""
+_HEADER_STYLE = literal(' style="background-color:#')
 
 
 def sheet_tables(cells: DataFrame) -> DataFrame:
     """Each stored sheet's table as `html`, with header colours, merged cells and bold totals."""
-    layouts = grids.table_layouts(cells)
-    rows = grids.table_rows(cells, layouts).join(
+    rows = grids.table_rows(cells).join(
         grids.merged_ranges_by_row(cells), [*grids.SHEET, "row_no"], "left"
     )
+    colour = f"""concat({_HEADER_STYLE}, {escape_markup("right(cell.fill_argb, 6)")}, '"')"""
+    header = _cell("th", "cell.text", f"IF(startswith(cell.fill_argb, 'FF'), {colour}, '')")
+    spans = (_span("rowspan", "cell.row_span"), _span("colspan", "cell.col_span"))
     is_covered = """exists(ranges, r -> r.top >= header_row
         AND start_col + place BETWEEN r.first_col AND r.last_col
         AND NOT (r.top = row_no AND r.first_col = start_col + place))"""
-    spans = f"{_span('rowspan', 'cell.row_span')}, {_span('colspan', 'cell.col_span')}"
-    cell = _cell("cell.text", spans)
-    shown = f"transform(cells, (cell, place) -> IF({is_covered}, NULL, {cell}))"
+    data = f"IF({is_covered}, NULL, {_cell('td', 'cell.text', *spans)})"
+    shown = f"transform(cells, (cell, place) -> IF(data_row_no = 0, {header}, {data}))"
+    head = f"format_string({_HEAD}, array_join(shown, ''))"
+    row_html = f"IF(data_row_no = 0, {head}, {_row('shown')})"
     rendered = rows.selectExpr("*", f"array_compact({shown}) AS shown").selectExpr(
-        *grids.SHEET, "row_no", "is_total", "size(shown) AS width", f"{_row('shown')} AS row_html"
+        "*", "IF(data_row_no = 0, 0, size(shown)) AS data_cells", f"{row_html} AS row_html"
     )
-    bodies = rendered.groupBy(*grids.SHEET).agg(
+    sheets = rendered.withColumns(named(column_count="size(headers)"))
+    return sheets.groupBy(*grids.SHEET, "column_count").agg(
         *exprs(
-            "count(*) AS row_count",
-            "count_if(is_total) AS total_rows",
-            "sum(width) AS cell_count",
-            f"{_BODY} AS body",
+            "int(max(data_row_no)) AS row_count",
+            "int(count_if(is_total)) AS total_rows",
+            "int(sum(data_cells)) AS cell_count",
+            f"concat({_ROWS}, {_END}) AS html",
         )
     )
-    colour = f"format_string({_HEADER_STYLE}, {escape_markup('right(h.fill_argb, 6)')})"
-    style = f"IF(startswith(h.fill_argb, 'FF'), {colour}, '')"
-    header = f"concat('<th', {style}, '>', {escape_markup('h.text')}, '</th>')"
-    head = f"array_join(transform(headers, h -> {header}), '')"
-    return layouts.join(bodies, grids.SHEET, "left").selectExpr(
-        *grids.SHEET,
-        "size(headers) AS column_count",
-        *(f"int(coalesce({c}, 0)) AS {c}" for c in ("row_count", "total_rows", "cell_count")),
-        f"format_string({_TABLE}, {head}, coalesce(body, '')) AS html",
-    )
 
 
 def zone_tables(summary: DataFrame) -> DataFrame:
     """Each zone's rows of a fresh summary as `html`, without a detour through files."""
     headers = summary_headers(ZONE)
     texts = f"array({', '.join(f'string({name})' for name in headers)})"
-    cells = f"transform({texts}, text -> {_cell(strip('text'))})"
-    head = "".join(f"<th>{html.escape(header)}</th>" for header in headers.values())
+    cells = f"transform({texts}, text -> {_cell('td', strip('text'))})"
+    head = literal("".join(f"<th>{html.escape(header)}</th>" for header in headers.values()))
     rows = summary.selectExpr("zone_code", "row_no", f"{_row(cells)} AS row_html")
-    table = f"format_string({_TABLE}, {literal(head)}, {_BODY}) AS html"
+    table = f"concat(format_string({_HEAD}, {head}), {_ROWS}, {_END}) AS html"
     return rows.groupBy("zone_code").agg(*exprs(table))
+
+
+def _cell(tag: str, text: str, *attributes: str) -> str:
+    opening = ", ".join((f"'<{tag}'", *attributes, "'>'"))
+    return f"concat({opening}, coalesce({escape_markup(text)}, '-'), '</{tag}>')"
+
+
+def _row(cells: str) -> str:
+    return f"concat('<tr', IF(is_total, {_TOTAL_STYLE}, ''), '>', array_join({cells}, ''), '</tr>')"
+
+
+def _span(attribute: str, size: str) -> str:
+    return f"""IF({size} > 1, concat(' {attribute}="', {size}, '"'), '')"""

@@ -80,12 +80,14 @@ def _namesakes(records: DataFrame) -> DataFrame:
     Bearers of the very same name are preferred. Names that share a pattern differ in one letter
     only, so the alphabet bounds every window here.
     """
-    names = records.groupBy("name_id").agg(*exprs("min(record) AS low", "max(record) AS high"))
+    bearers = exprs("min(record) AS low", "max(record) AS high")
+    names = records.groupBy("name_id", "territory").agg(*bearers)
     spellings = records.select("name_id", "territory", "spelling").distinct()
-    patterns = spellings.selectExpr("*", f"explode({_edit_patterns('spelling')}) AS pattern")
+    patterns = spellings.selectExpr("name_id", f"explode({_edit_patterns('spelling')}) AS pattern")
+    counted = patterns.selectExpr("*", "count(*) OVER (PARTITION BY pattern) AS names")
+    shared = counted.where("names > 1").join(names, "name_id")
     block = "OVER (PARTITION BY pattern, territory)"
-    shared = patterns.selectExpr("*", f"count(*) {block} AS names").where("names > 1")
-    near = shared.join(names, "name_id").selectExpr(
+    near = shared.selectExpr(
         "name_id", f"struct(1 AS edits, min(low) {block} AS low, max(high) {block} AS high) AS pair"
     )
     pairs = near.unionByName(names.selectExpr("name_id", "struct(0 AS edits, low, high) AS pair"))
@@ -105,10 +107,11 @@ def _named_records(lines: DataFrame, territory: str) -> DataFrame:
         "customer_name",
     )
     people = (
-        known.distinct()
+        known.groupBy(*known.columns)
+        .count()
         .selectExpr("*", f"{person_name('customer_name')} AS person")
         .groupBy("territory", "customer_code", "person")
-        .agg(*exprs("min(customer_name) AS customer_name"))
+        .agg(*exprs("max_by(customer_name, struct(count, customer_name)) AS customer_name"))
     )
     identified = Groups(known, ["customer_code"], ["territory", "customer_name"]).join(
         people, customer_identity_groups(lines).selectExpr("customer_code", "identity_code")
@@ -123,15 +126,15 @@ def _named_records(lines: DataFrame, territory: str) -> DataFrame:
 
 
 def _edit_patterns(name: str) -> str:
-    """SQL for keys that two names share exactly if they are at most one edit apart.
+    """SQL for keys that two names in a territory share if they are at most one edit apart.
 
-    Each key is the name with a wildcard in place of one letter, or between two letters.
+    Each key hashes the name with a wildcard in place of one letter, or between two letters.
     """
 
     def wildcards(covered: int) -> str:
         pattern = f"overlay({name} PLACING '*' FROM place FOR {covered})"
         places = f"sequence(1, length({name}) + {1 - covered})"
-        return f"transform({places}, place -> xxhash64({pattern}))"
+        return f"transform({places}, place -> xxhash64(territory, {pattern}))"
 
     return f"concat({wildcards(1)}, {wildcards(0)})"
 

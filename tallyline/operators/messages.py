@@ -1,12 +1,12 @@
 """Deciding which owners get a message, and composing the messages."""
 
+import re
 from dataclasses import dataclass
 from datetime import date
-from string import Formatter
 
 from pyspark.sql import DataFrame
 
-from tallyline.functions.sql import first_that_applies, literal, named, quoted
+from tallyline.functions.sql import first_that_applies, literal, named
 from tallyline.functions.text import escape_markup
 from tallyline.operators.grids import SHEET
 from tallyline.schema import Axis
@@ -25,13 +25,15 @@ MESSAGE_COLUMNS = (
     "html_body",
 )
 
+_PLACEHOLDER = re.compile(r"\{\{\s*(\w+)\s*\}\}")
+
 
 @dataclass(frozen=True)
 class MessageTemplate:
     """The sender and wording of a message.
 
-    ``{date}`` stands for the run date, ``{table}`` for the summary and any other ``{name}``
-    for the owner's column of that name. In the body, such columns are HTML-escaped.
+    ``{{ date }}`` stands for the run date, ``{{ table }}`` for the summary, and any other
+    ``{{ name }}`` for the owner's column of that name, which is HTML-escaped in the body.
     """
 
     subject: str
@@ -40,20 +42,20 @@ class MessageTemplate:
 
 
 ZONE_TEMPLATE = MessageTemplate(
-    subject="Zone Summary Report as of {date}",
+    subject="Zone Summary Report as of {{ date }}",
     body=(
-        "<html><body><p>Dear {zone_name},</p>"
-        "<p>This is where the requests of zone {zone_code} stand as of {date}.</p>"
-        "{table}<p>The attached extract lists every line.</p></body></html>"
+        "<html><body><p>Dear {{ zone_name }},</p>"
+        "<p>This is where the requests of zone {{ zone_code }} stand as of {{ date }}.</p>"
+        "{{ table }}<p>The attached extract lists every line.</p></body></html>"
     ),
 )
 DIVISION_TEMPLATE = MessageTemplate(
-    subject="{division_name}: Request Status as of {date}",
+    subject="{{ division_name }}: Request Status as of {{ date }}",
     body=(
         "<html><body><p>Dear team,</p>"
-        "<p>This is where the requests of {division_name} (division {division_code},"
-        " {affiliate}) stand as of {date}.</p>"
-        "{table}<p>The attached extract lists every line.</p></body></html>"
+        "<p>This is where the requests of {{ division_name }} (division {{ division_code }},"
+        " {{ affiliate }}) stand as of {{ date }}.</p>"
+        "{{ table }}<p>The attached extract lists every line.</p></body></html>"
     ),
 )
 
@@ -107,11 +109,7 @@ def compose(owners: DataFrame, axis: Axis, template: MessageTemplate, day: date)
 def _fill(wording: str, day: date, escape: bool) -> str:
     """SQL for the wording with its placeholders filled; null columns become empty text."""
     fixed = {"date": literal(day.isoformat()), "table": "html"}
-    pieces = []
-    for text, placeholder, _, _ in Formatter().parse(wording):
-        pieces.append(literal(text))
-        if placeholder in fixed:
-            pieces.append(fixed[placeholder])
-        elif placeholder:
-            pieces.append(escape_markup(quoted(placeholder)) if escape else quoted(placeholder))
-    return f"concat_ws('', array({', '.join(pieces)}))"
+    parts = _PLACEHOLDER.split(wording)
+    parts[::2] = map(literal, parts[::2])
+    parts[1::2] = (fixed.get(name, escape_markup(name) if escape else name) for name in parts[1::2])
+    return f"concat_ws('', {', '.join(parts)})"

@@ -50,9 +50,9 @@ class DecisionTable:
         lines = lines.where("request_id IS NOT NULL").withColumns(named(status=normal_status()))
         return lines.withColumns(named(**self._masks("status")))
 
-    def merged_masks(self) -> list[str]:
-        """Aggregates: the mask of all statuses in a group of rows from `with_masks`."""
-        return [f"bit_or({name}) AS {name}" for name in self.mask_columns]
+    def merged_masks(self, where: str = "true") -> list[str]:
+        """Aggregates: the mask of a group's rows from `with_masks` that meet a condition."""
+        return [f"bit_or({name}) FILTER (WHERE {where}) AS {name}" for name in self.mask_columns]
 
     def decide(self, rows: DataFrame) -> DataFrame:
         """Replace the mask of each row by its `final_status` and the winning `rule_seq`."""

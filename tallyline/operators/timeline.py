@@ -12,8 +12,8 @@ from tallyline.functions.funnel import (
     count_by_stage,
     stage_of,
 )
-from tallyline.functions.sql import exprs, first_known, literals, named
-from tallyline.functions.text import strip_to_null
+from tallyline.functions.sql import exprs, literals, named
+from tallyline.functions.text import is_blank, strip
 from tallyline.operators.cleaning import with_dates
 from tallyline.operators.groups import Groups, running_sum
 from tallyline.operators.rankings import day_quantiles
@@ -36,18 +36,19 @@ TIMELINE_COLUMNS = ("request_id", "request_status", *_OWNERS, "transporter", *DA
 
 def request_timeline(lines: DataFrame, table: DecisionTable) -> DataFrame:
     """Each request's owners, carrier, milestone dates, stage and days in transit."""
-    cleaned = {name: strip_to_null(name) for name in (*_OWNERS, "transporter")}
+    texts = (*_OWNERS, "transporter")
     requests = table.resolve(
-        with_dates(lines).withColumns(named(**cleaned)),
-        *(f"{first_known(name)} AS {name}" for name in _OWNERS),
-        f"lower({first_known('transporter')}) AS transporter",
+        with_dates(lines),
+        *(f"min_by({name}, IF({is_blank(name)}, NULL, row_seq)) AS {name}" for name in texts),
         "min(request_date) AS raised_on",
         "max(invoice_date) AS invoiced_on",
         "max(dispatch_date) AS dispatched_on",
         "max(delivery_date) AS delivered_on",
     )
     is_timed = "stage = 'delivered' AND delivered_on >= dispatched_on"
-    return requests.selectExpr("*", f"{stage_of()} AS stage").selectExpr(
+    cleaned = {name: strip(name) for name in _OWNERS}
+    carrier = f"lower({strip('transporter')})"
+    return requests.withColumns(named(**cleaned, transporter=carrier, stage=stage_of())).selectExpr(
         "*", f"IF({is_timed}, datediff(delivered_on, dispatched_on), NULL) AS transit_days"
     )
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyline.functions.funnel import ReasonPolicy
 from tallyline.jobs.summaries import run_division_summary, run_zone_summary
-from tallyline.operators import summaries
+from tallyline.operators import rollup, summaries
 from tallyline.operators.facts import resolved_facts
 from tallyline.plans import inputs
 from tallyline.schema import DIVISION, ZONE, Axis
@@ -34,8 +34,7 @@ def area_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hierarchy_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The funnel of every rep, area and zone and of the whole company."""
-    facts = resolved_facts(*inputs.tracker_and_rules(spark, data_dir), summaries.FUNNEL_VALUES)
-    return summaries.hierarchy_rollup(facts)
+    return rollup.hierarchy_rollup(*inputs.tracker_and_rules(spark, data_dir))
 
 
 def zone_summary_job(

@@ -1,7 +1,7 @@
 """Opening the inputs of a job by path, in whichever format the path's ending says.
 
-A path may be a file, a folder or a pattern such as ``uploads/*.xlsx``. Whatever ends in neither
-``.xlsx`` nor ``.csv`` is read as Parquet.
+A path may be a file, a folder or a pattern such as ``uploads/*.xlsx``. Whatever has no ending
+that the input's reader knows is read as Parquet.
 """
 
 from collections.abc import Mapping
@@ -12,7 +12,7 @@ from tallyline.errors import JobError
 from tallyline.functions.sql import literal
 from tallyline.operators import uploads
 from tallyline.operators.rules import DecisionTable
-from tallyline.schema import TRACKER_HEADERS
+from tallyline.schema import ROUTE_SCHEMA, TRACKER_HEADERS
 from tallyline.sources.tracker_csv import read_csv_texts
 from tallyline.sources.workbooks import decode_rows, scan_uploads
 from tallyline.storage import materialize
@@ -53,6 +53,13 @@ def open_recipients(spark: SparkSession, path: str) -> DataFrame:
     return uploads.in_upload_order(entries, "entry_seq")
 
 
+def open_routes(spark: SparkSession, path: str) -> DataFrame:
+    """The copy lists of division messages, from Parquet or from a JSON array of routes."""
+    if not path.endswith(".json"):
+        return spark.read.parquet(path)
+    return spark.read.json(path, ROUTE_SCHEMA, multiLine=True, mode="FAILFAST")
+
+
 def open_filed_lines(spark: SparkSession, path: str) -> DataFrame:
     """The rows of delivered extracts, from Parquet or from the workbooks themselves."""
     if not path.endswith(".xlsx"):

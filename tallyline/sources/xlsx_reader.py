@@ -9,6 +9,9 @@ from collections.abc import Iterator
 from dataclasses import dataclass, field
 from datetime import datetime, timedelta
 from decimal import Decimal
+from functools import cache
+from itertools import chain
+from string import digits
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
 
@@ -28,6 +31,7 @@ DECODE_ERRORS = (
 # The built-in number formats that show a date or a time.
 _DATE_FORMAT_IDS = {*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59)}
 
+_MAX_UNSTREAMED_BYTES = 4 * 2**20
 _FORMAT_DECORATION = re.compile(r'"[^"]*"|\[[^\]]*\]|[\\_*].')
 _ESCAPED_CHARACTER = re.compile(r"_x(?![Dd][89A-Fa-f])([0-9A-Fa-f]{4})_")
 
@@ -53,6 +57,7 @@ def read_sheets(content: bytes) -> list[Sheet]:
 class _Workbook:
     def __init__(self, package: zipfile.ZipFile):
         self._package = package
+        self._column_number = cache(_column_number)
         main_part = self._related_parts("")["officeDocument"]
         self._parts = self._related_parts(main_part)
         self._book = ElementTree.fromstring(package.read(main_part))
@@ -89,8 +94,12 @@ class _Workbook:
         return parts
 
     def _elements(self, part: str, *names: str) -> Iterator[Element]:
-        """Stream the named elements of a part, freeing each one after use."""
-        tags = {self._ns + name for name in names}
+        """The named elements of a part. A large part is streamed and freed as it goes."""
+        tags = [self._ns + name for name in names]
+        if self._package.getinfo(part).file_size <= _MAX_UNSTREAMED_BYTES:
+            root = ElementTree.fromstring(self._package.read(part))
+            yield from chain.from_iterable(map(root.iter, tags))
+            return
         with self._package.open(part) as stream:
             for _, element in ElementTree.iterparse(stream):
                 if element.tag in tags:
@@ -128,8 +137,8 @@ class _Workbook:
         texts = {}
         col_no = 0
         for cell in row:
-            reference, style = cell.get("r"), cell.get("s", "0")
-            col_no = _position(reference)[1] if reference else col_no + 1
+            cell_name, style = cell.get("r"), cell.get("s", "0")
+            col_no = self._column_number(cell_name.rstrip(digits)) if cell_name else col_no + 1
             if (text := self._cell_text(cell, style)) is not None:
                 texts[col_no] = text
             if style in self._style_fills:
@@ -181,12 +190,13 @@ def _number_text(stored: str) -> str:
     return stored
 
 
-def _position(reference: str) -> Position:
-    """The row and column of a reference such as 'AB12'."""
-    letters = reference.rstrip("0123456789")
-    if not 0 < len(letters) <= 3:
-        raise ValueError(f"bad cell reference {reference!r}")
-    col_no = 0
-    for letter in letters:
-        col_no = col_no * 26 + int(letter, 36) - 9
-    return int(reference[len(letters) :]), col_no
+def _position(cell_name: str) -> Position:
+    """The row and column of a cell name such as 'AB12'."""
+    letters = cell_name.rstrip(digits)
+    return int(cell_name[len(letters) :]), _column_number(letters)
+
+
+def _column_number(letters: str) -> int:
+    if not (letters.isalpha() and len(letters) <= 3):
+        raise ValueError(f"bad column {letters!r}")
+    return sum((int(letter, 36) - 9) * 26**place for place, letter in enumerate(reversed(letters)))

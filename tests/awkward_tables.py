@@ -11,7 +11,7 @@ from pathlib import Path
 
 from pyarrow import parquet
 
-from tallyline.schema import TRACKER_COLUMNS, TRACKER_SCHEMA, UPDATE_SCHEMA
+from tallyline.schema import ROUTE_SCHEMA, TRACKER_COLUMNS, TRACKER_SCHEMA, UPDATE_SCHEMA
 from tests import builders
 
 _ADDRESSES = ["a@example.com", " a@example.com\t", "A@example.com", "b@example.com", "0", " 0.0"]
@@ -191,7 +191,7 @@ def write_awkward_tables(folder: Path, seed: int = 1) -> None:
         "status_rules": (make.rules(), _RULE_SCHEMA),
         "draft_rules": (make.rules(), _RULE_SCHEMA),
         "division_recipients": (recipients, builders.RECIPIENT_SCHEMA),
-        "copy_routes": (routes, builders.ROUTE_SCHEMA),
+        "copy_routes": (routes, ROUTE_SCHEMA),
         "header_tests": (header_tests, _TEST_SCHEMA),
         "report_files": ([(p, len(p), builders.RUN_AT) for p in paths], builders.FILE_SCHEMA),
         "report_cells": (make.cells(paths), builders.CELL_SCHEMA),

@@ -24,7 +24,6 @@ RECIPIENT_SCHEMA = (
     "entry_seq bigint, affiliate string, division_code string, division_name string,"
     " email string, team string"
 )
-ROUTE_SCHEMA = "route_seq bigint, list_kind string, affiliate string, addresses array<string>"
 
 ORDINARY_LINE = {
     "request_id": "R1",

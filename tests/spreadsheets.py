@@ -62,10 +62,10 @@ def workbook(sheets: Mapping[str, str], shared: Sequence[str] = ()) -> bytes:
 def sheet(grid: Sequence[Sequence]) -> str:
     """The inner XML of a sheet of texts, numbers and Nones."""
 
-    def cell(reference: str, value) -> str:
+    def cell(cell_name: str, value) -> str:
         if isinstance(value, str):
-            return f'<c r="{reference}" t="inlineStr"><is><t>{escape(value)}</t></is></c>'
-        return "" if value is None else f'<c r="{reference}"><v>{value}</v></c>'
+            return f'<c r="{cell_name}" t="inlineStr"><is><t>{escape(value)}</t></is></c>'
+        return "" if value is None else f'<c r="{cell_name}"><v>{value}</v></c>'
 
     rows = (
         f'<row r="{n}">{"".join(cell(f"{c}{n}", value) for c, value in zip(COLUMNS, row))}</row>'
@@ -123,10 +123,10 @@ def read_texts(content: bytes) -> dict[str, dict[tuple[int, int], str]]:
     return sheets
 
 
-def cell_look(content: bytes, reference: str) -> tuple[bool, str | None]:
+def cell_look(content: bytes, cell_name: str) -> tuple[bool, str | None]:
     """Whether a cell of a one-sheet workbook is bold, and the colour of its fill."""
     cells = part(content, "xl/worksheets/sheet1.xml").getElementsByTagName("c")
-    (cell,) = (found for found in cells if found.getAttribute("r") == reference)
+    (cell,) = (found for found in cells if found.getAttribute("r") == cell_name)
     styles = part(content, "xl/styles.xml")
     formats = styles.getElementsByTagName("cellXfs")[0].getElementsByTagName("xf")
     style = formats[int(cell.getAttribute("s") or 0)]

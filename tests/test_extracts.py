@@ -2,11 +2,13 @@
 
 import csv
 import logging
+import os
 from pathlib import Path
 
 import pyarrow as pa
 import pytest
 from pyarrow import parquet
+from pyspark import TaskContext
 
 from tallyline.errors import JobError, MissingColumnsError
 from tallyline.jobs import publishing
@@ -146,6 +148,23 @@ def test_a_run_in_which_every_file_fails_is_an_error(spark, output, blocked_firs
         run_extracts(tracker(spark, {}), None, Delivery(output, RUN_AT))
 
 
+def test_a_task_that_dies_in_mid_file_is_retried_and_exposes_no_part(spark, output, monkeypatch):
+    def die_once(stream, first, rest):
+        if TaskContext.get().attemptNumber() == 0:
+            stream.write(b"half a file")
+            stream.flush()
+            os._exit(1)
+        parquet.write_table(pa.Table.from_batches([first, *rest]), stream)
+
+    monkeypatch.setattr(file_tasks, "encode_parquet", die_once)
+    lines = tracker(spark, *({"zone_code": f"ZN{number % 3}"} for number in range(9)))
+
+    result = run_extracts(lines, None, Delivery(output, RUN_AT, FileFormat.PARQUET))
+
+    assert result.figures["files_written"] == 3
+    assert values(spark.read.parquet(f"{output}/{ZONE_FOLDER}"), "row_seq") == list(range(1, 10))
+
+
 def test_broken_input_fails_the_task_rather_than_one_owner(tmp_path):
     def batches():
         yield pa.record_batch([["Z"], [1], ["a.xlsx"], [0]], [*file_tasks.FILE_KEY, "value"])

@@ -73,6 +73,12 @@ def test_salted_joins_are_balanced_even_if_the_hot_key_is_null(rows, key):
     assert largest_share(joined) < 0.15
 
 
+def test_cut_points_are_parsed_once_rather_than_per_row(rows, capsys):
+    Groups(rows, ["key"], ORDER).with_columns(rows, place=groups.row_number()).explain()
+    plan = capsys.readouterr().out
+    assert "_slice" in plan and "from_json" not in plan
+
+
 def test_results_do_not_depend_on_what_the_sample_saw(rows):
     misleading = rows.selectExpr("id", "'7' AS key", "'zzz' AS label")
     few = rows.where("id < 9000")

@@ -9,12 +9,15 @@ import pytest
 from tallyline.errors import MissingInputError
 from tallyline.jobs import mail
 from tallyline.operators.addresses import division_addresses
+from tallyline.operators.messages import MessageTemplate, compose
+from tallyline.schema import ROUTE_SCHEMA, ZONE
 from tallyline.sources.archive import Archive
 from tallyline.stores.outbox import Outbox
 from tests import builders
 from tests.builders import RUN_AT, frame, tracker, values
 
 DAY = RUN_AT.date()
+OWNER_SCHEMA = "zone_code string, zone_name string, html string"
 
 
 def archive_of(spark, *owners: tuple[str, str], extracts: bool = True) -> Archive:
@@ -45,7 +48,7 @@ def routes(spark):
         (3, "default_cc", None, ["desk@example.com"]),
         (4, "bcc", None, ["file@example.com"]),
     ]
-    return frame(spark, rows, builders.ROUTE_SCHEMA)
+    return frame(spark, rows, ROUTE_SCHEMA)
 
 
 def test_recipients_keep_order_and_repeats_and_copies_follow_the_tracker(spark, recipients, routes):
@@ -56,6 +59,14 @@ def test_recipients_keep_order_and_repeats_and_copies_follow_the_tracker(spark,
     ]
 
 
+def test_a_template_fills_its_placeholders_once_and_leaves_other_braces(spark):
+    template = MessageTemplate("{{zone_name}}", "p {color: red} {{ zone_name }} {{ table }}")
+    owner = frame(spark, [("Z", "<{{ date }}>", "<table/>")], OWNER_SCHEMA)
+    assert values(compose(owner, ZONE, template, DAY), "subject", "html_body") == [
+        ("<{{ date }}>", "p {color: red} &lt;{{ date }}&gt; <table/>")
+    ]
+
+
 def test_each_zone_gets_one_message_with_only_its_own_table(spark, output):
     lines = tracker(
         spark,

@@ -23,10 +23,11 @@ def explain(spark, data_root, capsys):
     """The formatted plan of a result when no table is small enough to be broadcast by itself."""
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
 
-    def formatted(plan) -> str:
+    def formatted(plan, mode: str = "formatted") -> str:
         plan = all_plans().get(plan, plan)
-        plan(session, str(data_root / "sf0.001")).explain("formatted")
+        plan(session, str(data_root / "sf0.001")).explain(mode)
         return capsys.readouterr().out
 
     return formatted
@@ -65,9 +66,16 @@ def test_top_rows_are_cut_before_the_shuffle(explain, name):
     assert re.search(r"row_number\(\), \d+, Partial", explain(name))
 
 
-def test_numbering_and_naming_an_extract_share_one_shuffle(explain):
-    def extract(spark, folder):
-        return owner_extracts(inputs.tracker(spark, folder), None, ZONE, inputs.RUN_AT)
+def zone_extract(spark, folder):
+    return owner_extracts(inputs.tracker(spark, folder), None, ZONE, inputs.RUN_AT)
+
 
-    used = operators(explain(extract))
+def test_numbering_and_naming_an_extract_share_one_shuffle(explain):
+    used = operators(explain(zone_extract))
     assert (used.count("Exchange"), used.count("Window")) == (1, 1)
+
+
+@pytest.mark.parametrize("plan", [zone_extract, "request_timeline", "line_date_checks"])
+def test_generated_methods_stay_small_enough_for_the_jvm_to_compile(explain, plan):
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", explain(plan, "codegen"))
+    assert max(map(int, sizes)) < 8000

@@ -1,5 +1,7 @@
 """Opening inputs from CSV, workbooks and text logs."""
 
+import json
+
 import pytest
 
 from tallyline.errors import JobError, MissingColumnsError, MissingInputError
@@ -70,6 +72,13 @@ def test_a_recipient_workbook_keeps_its_order(spark, tmp_path):
     assert [entry.email for entry in entries.collect()] == ["z@example.com", "a@example.com"]
 
 
+def test_copy_routes_can_be_written_as_json(spark, tmp_path):
+    routes = [{"list_kind": "bcc", "addresses": ["file@example.com"]}]
+    (tmp_path / "routes.json").write_text(json.dumps(routes, indent=2))
+    found = values(paths.open_routes(spark, str(tmp_path / "routes.json")))
+    assert found == [(None, "bcc", None, ["file@example.com"])]
+
+
 def test_text_logs_are_numbered_by_line(spark, tmp_path):
     (tmp_path / "log.txt").write_bytes("first é\r\n\nthird".encode())
     found = values(scan_text_logs(spark, str(tmp_path)), "line_no", "line_text")
