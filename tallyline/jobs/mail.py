@@ -106,7 +106,7 @@ def run_mail_resume(
 
 
 def run_draft_export(spark: SparkSession, output: str, run_at: datetime) -> JobResult:
-    """Write the day's outbox as .eml files, attachments included, for a person to review and send.
+    """Write the day's outbox as .eml files, attachments included, for a person to check and send.
 
     Raises `JobError` if the outbox is empty or on hold. The rows are the manifest of the files.
     """

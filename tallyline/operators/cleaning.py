@@ -26,18 +26,16 @@ def conform_tracker(
 ) -> DataFrame:
     """Give tracker columns their names and types, and stop if required ones are missing.
 
-    Columns may arrive under their sheet headers. Absent `optional` columns become null, and
-    columns that the tracker does not define are kept.
+    Columns may arrive under their sheet headers. Absent `optional` columns become null. Columns
+    that the tracker does not define are dropped, except one that names a request's creator.
     """
     lines = lines.toDF(*(_COLUMN_OF_HEADER.get(name, name) for name in lines.columns))
     require_columns(lines, ["row_seq", *required], "the tracker")
-    types = dict(lines.dtypes)
-    casts = {
-        name: f"CAST({name if name in types else 'NULL'} AS {wanted})"
-        for name, wanted in TRACKER_TYPES.items()
-        if types.get(name) != wanted and (name in types or name in optional)
-    }
-    return lines.withColumns(named(**casts)) if casts else lines
+    types = {creator_column(lines.columns): "string", **TRACKER_TYPES}
+    sources = {name: quoted(name) for name in lines.columns if name in types}
+    sources |= {name: "NULL" for name in optional if name not in sources}
+    casts = (f"CAST({sources[name]} AS {types[name]}) AS {quoted(name)}" for name in sources)
+    return lines.selectExpr("row_seq", *casts)
 
 
 def creator_column(columns: Sequence[str]) -> str:

@@ -16,12 +16,13 @@ from pyspark.sql import functions as F
 from tallyline.functions.sql import exprs, literal, named
 from tallyline.session import shuffle_partitions
 
+# A session setting: groups with fewer rows than this are never worth splitting.
 MIN_HOT_ROWS_SETTING = "spark.tallyline.minHotRows"
-DEFAULT_MIN_HOT_ROWS = 20_000
+DEFAULT_MIN_HOT_ROWS = 5_000
 
-_SAMPLED_PER_HOT_KEY = 100
+_SAMPLED_PER_HOT_KEY = 50
 _SAMPLED_PER_SLICE = 20
-_SLICES_PER_SHARE = 4
+_SLICES_PER_SHARE = 8
 _SEED = 17
 
 
@@ -170,10 +171,10 @@ class Groups:
     def _find_hot_keys(self) -> tuple[float, dict[int, int]]:
         """Estimate the rows under hot keys, and the number of slices for each hot key's hash.
 
-        A key is hot if it would fill more than half an average shuffle partition.
+        A key is hot if it would fill more than an average shuffle partition.
         """
         spark = self._source.sparkSession
-        shares = 2 * max(shuffle_partitions(spark), 8)
+        shares = max(shuffle_partitions(spark), 8)
         min_rows = int(spark.conf.get(MIN_HOT_ROWS_SETTING, str(DEFAULT_MIN_HOT_ROWS)))
         rate = min(1.0, _SAMPLED_PER_HOT_KEY / min_rows)
         sample = self._source.sample(rate, _SEED).selectExpr(f"{self._key_hash} AS key_hash")

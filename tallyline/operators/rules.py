@@ -45,6 +45,11 @@ class DecisionTable:
         statuses = status_set(f"CAST(array({', '.join(cells)}) AS ARRAY<STRING>)")
         return cls(rules.selectExpr("rule_seq", f"{statuses} AS statuses", "final_answer"))
 
+    def fingerprint(self) -> str:
+        """A short text that differs between tables whose rules differ."""
+        combined = "hex(coalesce(bit_xor(xxhash64(to_json(struct(*)))), 0))"
+        return self.rule_sets.selectExpr(combined).first()[0]
+
     def with_masks(self, lines: DataFrame) -> DataFrame:
         """The lines that belong to a request, each with its normal `status` and that one's mask."""
         lines = lines.where("request_id IS NOT NULL").withColumns(named(status=normal_status()))

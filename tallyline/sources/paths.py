@@ -9,31 +9,36 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyline.errors import JobError
-from tallyline.functions.sql import literal
+from tallyline.functions.sql import literal, named
 from tallyline.operators import uploads
 from tallyline.operators.rules import DecisionTable
 from tallyline.schema import ROUTE_SCHEMA, TRACKER_HEADERS
 from tallyline.sources.tracker_csv import read_csv_texts
 from tallyline.sources.workbooks import decode_rows, scan_uploads
 from tallyline.storage import materialize
+from tallyline.stores.tracker import StoredTracker
+from tallyline.stores.uploads import UploadStore
 
 
 def open_tracker(spark: SparkSession, path: str) -> DataFrame:
     """A tracker with the columns that it has; the job that uses it checks for those it needs.
 
-    Workbooks, and CSV files without a `row_seq`, are ordered by path and then by row.
+    Workbooks, and CSV files without a `row_seq`, are ordered by path and then by row. The path
+    may also be the output folder of a job that merges updates or imports tracker workbooks.
     """
     if path.endswith(".xlsx"):
         rows, absent = _open_sheets(spark, path, TRACKER_HEADERS)
         creator = f"{uploads.creator_text()} AS sheet_created_by"
-        return uploads.in_upload_order(uploads.tracker_lines(rows, creator).drop(*absent))
-    if not path.endswith(".csv"):
-        return spark.read.parquet(path)
-    texts = read_csv_texts(spark, path)
-    if "row_seq" in texts.columns:
-        return texts.selectExpr("bigint(row_seq) AS row_seq", "* EXCEPT (row_seq)")
-    position = "struct(input_file_name() AS file_path, monotonically_increasing_id() AS row_no)"
-    return materialize(texts.selectExpr(f"{position} AS row_seq", "*"))
+        lines = uploads.sheet_table(rows, TRACKER_HEADERS, creator)
+        return materialize(uploads.in_upload_order(lines.drop(*absent)))
+    if path.endswith(".csv"):
+        return _in_file_order(read_csv_texts(spark, path))
+    merged, imported = StoredTracker(spark, path), UploadStore(spark, path).lines
+    if merged.version >= 0:
+        return merged.lines()
+    if imported.exists():
+        return uploads.in_upload_order(imported.read())
+    return spark.read.parquet(path)
 
 
 def open_rules(spark: SparkSession, path: str) -> DecisionTable:
@@ -67,6 +72,14 @@ def open_filed_lines(spark: SparkSession, path: str) -> DataFrame:
     return uploads.filed_lines(_open_sheets(spark, path, {})[0])
 
 
+def _in_file_order(texts: DataFrame) -> DataFrame:
+    """CSV rows with a `row_seq`, parsed once rather than by every step that reads them."""
+    if "row_seq" in texts.columns:
+        return materialize(texts.withColumns(named(row_seq="bigint(row_seq)")))
+    position = "struct(input_file_name() AS file_path, monotonically_increasing_id() AS row_no)"
+    return materialize(texts.withColumns(named(row_seq=position)))
+
+
 def _open_sheets(
     spark: SparkSession, path: str, headers: Mapping[str, str]
 ) -> tuple[DataFrame, list[str]]:

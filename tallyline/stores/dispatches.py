@@ -16,7 +16,7 @@ class DispatchWatch:
         self.outcomes = KeyedTable(spark, f"{folder}/outcomes", ["row_seq"])
 
     def apply(self, updates: DataFrame) -> None:
-        """Judge anew the lines that the updates touch, and those whose deadline they pass."""
+        """Recompute the lines that the updates touch, and those whose deadline they pass."""
         self._events.replace(status_events(updates))
         for version in range(self.outcomes.version + 1, self._events.version + 1):
             events = self._events.read(version)

@@ -23,7 +23,7 @@ _STATUSES = [
 _DATES = [
     *("2026-05-03", "2026-05-14 23:59:59", "06/02/2026", "\t2026-06-28\u2003", "2026-03-31"),
     *("2026-05-20 00:00:00", "2026-07-09", "2026-02-30", "31/03/2026", "2026-05-03 24:00:00"),
-    *("2026-5-3", "2026-05-3 ", "46100", "0000-00-00", "2026-05-03T10:00:00", "1999-12-31"),
+    *("2026-5-3", "2026-05-3 ", "46100", "0000-00-00", "2026-05-03T10:00:00", "0026-12-31"),
 ]
 _POOLS = {
     "request_id": ["R0", *(f"R{n}" for n in range(1, 260)), "r1", "R1 "],

@@ -1,4 +1,4 @@
-"""The models, judged on data that they did not learn from."""
+"""The models, measured on data that they did not learn from."""
 
 from datetime import date
 

@@ -9,9 +9,11 @@ from pyspark.errors import PySparkException
 
 from tallyline.errors import JobError
 from tallyline.jobs import refresh
+from tallyline.sources.paths import open_tracker
 from tallyline.storage import CHECKPOINT_SETTING, fresh_folder, materialize, temporary_table
 from tallyline.stores.keyed_table import KeyedTable
-from tests.builders import frame, tracker, update, updates, values
+from tallyline.stores.live import LiveFunnel
+from tests.builders import RULES, decision_table, frame, tracker, update, updates, values
 
 
 def pairs(spark, *rows):
@@ -56,6 +58,13 @@ def test_old_and_repeated_updates_change_nothing_in_a_later_merge(spark, output)
 
     found = values(merged, "row_seq", "sku", "update_id")
     assert found == [(1, "new", 5), (3, None, None), (4, "more", 9)]
+    assert values(open_tracker(spark, output), "row_seq") == [1, 3, 4]
+
+
+def test_a_live_table_refuses_other_rules(spark, rules, output):
+    LiveFunnel(spark, output, rules)
+    with pytest.raises(JobError, match="other rules"):
+        LiveFunnel(spark, output, decision_table(spark, RULES[:-1]))
 
 
 def test_a_refresh_rewrites_only_changed_zones_and_repeating_it_none(spark, rules, output):
