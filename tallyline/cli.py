@@ -41,9 +41,14 @@ EXIT_FAILED = 1
 EXIT_NEEDS_ATTENTION = 3
 
 
-def run_query(spark: SparkSession, name: str, data: str, output: str) -> JobResult:
+def run_query(
+    spark: SparkSession, name: str, data: str, output: str, run_at: datetime
+) -> JobResult:
     """Compute any result by name from a folder of tables, and store it as Parquet."""
-    rows = write_table(all_plans()[name](spark, data), output, name)
+    plan = all_plans()[name]
+    if "run_at" in inspect.signature(plan).parameters:
+        plan = partial(plan, run_at=run_at)
+    rows = write_table(plan(spark, data), output, name)
     return JobResult(rows, tally(rows, rows="count(*)"))
 
 
@@ -54,6 +59,7 @@ COMMANDS: dict[str, Callable[..., JobResult]] = {
     "zone-bundle": daily.run_zone_bundle,
     "daily": daily.run_daily,
     "release-check": daily.run_release_check,
+    "slice": extracts.run_slice,
     "quarantine": extracts.run_quarantine,
     "audit-extracts": extracts.run_extract_audit,
     "zone-mail": mail.run_zone_mail,
@@ -122,12 +128,16 @@ _SETTINGS: dict[str, dict[str, Any]] = {
     "format": {"type": FileFormat, "choices": list(FileFormat), "default": FileFormat.XLSX},
     "rows_per_file": {"type": int, "help": "start another file for an owner after so many rows"},
     "by": {"choices": ["zone", "division"], "default": "zone"},
+    "zones": {"nargs": "+", "default": (), "metavar": "CODE"},
+    "areas": {"nargs": "+", "default": (), "metavar": "CODE"},
+    "divisions": {"nargs": "+", "default": (), "metavar": "CODE"},
     "policy": {"type": ReasonPolicy, "choices": list(ReasonPolicy), "default": ReasonPolicy.GATED},
     "by_creator": {"action": "store_true", "help": "count reps by who entered the request"},
     "copy_areas": {"action": "store_true", "help": "copy in each zone's area managers"},
     "sender": {"default": ZONE_TEMPLATE.sender, "help": "address that messages come from"},
     "body": {"type": Path, "help": "HTML file with the wording of the body and {{ placeholders }}"},
     "tolerance": {"type": float, "default": DRIFT_TOLERANCE, "help": "allowed drift, as a share"},
+    "trial": {"type": int, "metavar": "N", "help": "only the first N owners, to check them first"},
     "every": {"help": "keep running with a batch this often, such as '5 minutes'"},
     "cut_off": {"type": date.fromisoformat, "required": True, "help": "first day to be scored"},
     "name": {"choices": sorted(all_plans()), "required": True, "metavar": "NAME"},

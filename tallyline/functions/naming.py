@@ -32,13 +32,6 @@ class ReportKind:
             f"'_{run_at.strftime(self.stamp_format)}.xlsx')"
         )
 
-    @property
-    def path_pattern(self) -> str:
-        """A regular expression for the folder and file name of any report of this kind."""
-        any_axis = "|".join(axis.name for axis in AXES)
-        folder = f"({any_axis})_{self.folder_word}_{self.stamp_pattern}"
-        return rf"^{folder}/\1_{self.file_word}_[^_/]+_[^/]*\.xlsx\z"
-
 
 SUMMARY = ReportKind(
     name="summary",
@@ -55,3 +48,10 @@ DETAIL = ReportKind(
     stamp_pattern=YEAR + r"\d{4}_\d{6}",
 )
 REPORT_KINDS = (SUMMARY, DETAIL)
+
+
+def report_path_pattern() -> str:
+    """A regular expression for the last two path segments of a report in its run folder."""
+    axes = "|".join(axis.name for axis in AXES)
+    kinds = "|".join(rf"{k.folder_word}_{k.stamp_pattern}/\1_{k.file_word}" for k in REPORT_KINDS)
+    return rf"(?<![^/])({axes})_(?:{kinds})_[^_/]+_[^/]*\.xlsx\z"

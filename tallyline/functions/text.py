@@ -13,7 +13,7 @@ WHITE_SPACE = (
 # What spreadsheets leave in an address or code column when the value is unknown.
 PLACEHOLDERS = ("", "0", "0.0")
 
-# Characters with a meaning in HTML and XML. The ampersand has to be replaced first.
+# Characters with a meaning in HTML. The ampersand has to be replaced first.
 MARKUP_ESCAPES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", '"': "&quot;", "'": "&#x27;"}
 
 
@@ -61,6 +61,12 @@ def usable(text: str) -> str:
     return f"IF({is_usable(text)}, {strip(text)}, NULL)"
 
 
+def field(text: str, separator: str, place: int) -> str:
+    """One field, from 1, of a text known to have it. Much cheaper than ``split_part``."""
+    mark = literal(separator)
+    return f"substring_index(substring_index({text}, {mark}, {place}), {mark}, -1)"
+
+
 def fold_case(text: str) -> str:
     """Unicode case folding, under which 'Straße' equals 'STRASSE'.
 
@@ -79,9 +85,8 @@ def without_accents(text: str) -> str:
     return f"translate({text}, '{''.join(plain)}', '{''.join(plain.values())}')"
 
 
-def escape_markup(text: str, quotes: bool = True) -> str:
-    """The text made safe for HTML or XML. Element content does not need its `quotes` escaped."""
+def escape_markup(text: str) -> str:
+    """The text made safe for HTML."""
     for character, escape in MARKUP_ESCAPES.items():
-        if quotes or character not in "\"'":
-            text = f"replace({text}, {literal(character)}, '{escape}')"
+        text = f"replace({text}, {literal(character)}, '{escape}')"
     return text

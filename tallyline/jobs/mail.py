@@ -105,16 +105,21 @@ def run_mail_resume(
     return JobResult(due, tally(due, messages="count(*)"), {"log": outbox.log()})
 
 
-def run_draft_export(spark: SparkSession, output: str, run_at: datetime) -> JobResult:
+def run_draft_export(
+    spark: SparkSession, output: str, run_at: datetime, trial: int | None = None
+) -> JobResult:
     """Write the day's outbox as .eml files, attachments included, for a person to check and send.
 
-    Raises `JobError` if the outbox is empty or on hold. The rows are the manifest of the files.
+    A `trial` exports only that many owners, the first by code. Raises `JobError` if the outbox
+    is empty or on hold. The rows are the manifest of the files.
     """
     drafts = Outbox(spark, output).messages(run_at.date())
     counts = tally(drafts, drafts="count(*)", held="count_if(on_hold)")
     if counts["held"] or not counts["drafts"]:
         state = "on hold" if counts["held"] else "empty"
         raise JobError(f"the outbox of {run_at.date()} is {state}")
+    if trial:
+        drafts = drafts.orderBy("owner_code", "axis").limit(trial)
     name = f"Drafts_{run_at:%Y%m%d}"
     manifest = draft_files(drafts, start_run_folder(spark, output, name))
     files = write_table(manifest, f"{output}/_tables/{name}", "files")

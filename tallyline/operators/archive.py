@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyline.functions.naming import DETAIL, REPORT_KINDS, SUMMARY
-from tallyline.functions.sql import exprs, first_that_applies, literal, literals
-from tallyline.functions.text import strip
+from tallyline.functions.naming import DETAIL, REPORT_KINDS, SUMMARY, report_path_pattern
+from tallyline.functions.sql import exprs, literal, literals
+from tallyline.functions.text import field, strip
 from tallyline.operators import grids
 from tallyline.operators.groups import Groups
 from tallyline.schema import AXES
@@ -13,24 +13,25 @@ from tallyline.schema import AXES
 # The fields of a summary sheet that hold labels rather than figures.
 LABEL_FIELDS = ("area_label", "area_manager", "affiliate", "division_code", "division_name")
 
+_STAMP = literal(r"\D+(\d{4})(\d\d)(\d\d)_(\d\d)(\d\d)(\d\d).*")
 _FIGURE = literal(r"^-?\d{1,15}(?:\.0)?\z")
 
 
 def report_manifest(files: DataFrame) -> DataFrame:
     """Each file's kind, axis, owner and run, taken from its path. Strays are of kind 'other'."""
-    kinds = {kind.name: f"tail RLIKE {literal(kind.path_pattern)}" for kind in REPORT_KINDS}
-    digits = "rpad(regexp_replace(run_folder, '[^0-9]', ''), 14, '0')"
-    stamp = f"regexp_replace({digits}, '(....)(..)(..)(..)(..)(..)', '$1-$2-$3 $4:$5:$6')"
-    paths = files.selectExpr("*", "substring_index(file_path, '/', -2) AS tail").selectExpr(
-        "file_path",
-        "size_bytes",
-        f"{first_that_applies(kinds)} AS kind",
-        "substring_index(tail, '_', 1) AS axis",
-        "split_part(substring_index(tail, '/', -1), '_', 3) AS owner_code",
-        "substring_index(tail, '/', 1) AS run_folder",
+    # Exploding the one match keeps later filters from being rewritten into repeats of the search.
+    matches = f"regexp_extract_all(file_path, {literal(report_path_pattern())}, 0)"
+    kinds = literals(text for kind in REPORT_KINDS for text in (kind.file_word, kind.name))
+    stamp = f"regexp_replace(run_folder || '_000000', {_STAMP}, '$1-$2-$3 $4:$5:$6')"
+    segments = files.selectExpr("*", f"explode_outer({matches}) AS tail").selectExpr(
+        "*", f"{field('tail', '/', 1)} AS run_folder", f"{field('tail', '/', 2)} AS name"
     )
-    stamped = paths.selectExpr(
-        "*", f"IF(kind IS NULL, NULL, try_cast({stamp} AS timestamp_ntz)) AS run_at"
+    stamped = segments.selectExpr(
+        "*",
+        f"{field('name', '_', 1)} AS axis",
+        f"decode({field('name', '_', 2)}, {kinds}) AS kind",
+        f"{field('name', '_', 3)} AS owner_code",
+        f"try_cast({stamp} AS timestamp_ntz) AS run_at",
     )
     return stamped.selectExpr(
         "file_path",
@@ -43,14 +44,13 @@ def report_manifest(files: DataFrame) -> DataFrame:
 
 def latest_runs(manifest: DataFrame) -> DataFrame:
     """The newest run of each axis and kind of report, which makes four rows at most."""
-    reports = manifest.where("run_at IS NOT NULL").groupBy("axis", "report_kind")
-    return reports.agg(*exprs("max_by(run_folder, run_at) AS run_folder", "max(run_at) AS run_at"))
+    newest = exprs("max_by(run_folder, run_at) AS run_folder", "max(run_at) AS run_at")
+    return manifest.groupBy("axis", "report_kind").agg(*newest).where("run_at IS NOT NULL")
 
 
 def latest_report_files(manifest: DataFrame) -> DataFrame:
     """Each owner's summary and extract in the newest runs. Older runs are never a fallback."""
-    run = ["axis", "report_kind", "run_at"]
-    newest = manifest.join(F.broadcast(latest_runs(manifest)), run, "left_semi")
+    newest = manifest.join(F.broadcast(latest_runs(manifest)), "run_folder", "left_semi")
     kinds = (SUMMARY.name, DETAIL.name)
     return newest.groupBy("axis", "owner_code").agg(
         *exprs(
@@ -127,14 +127,17 @@ def total_audit(figures: DataFrame) -> DataFrame:
     """The fields of archived zone summaries whose first total is not the sum of the rows above."""
     zones = figures.where("axis = 'Zone'")
     totals = zones.where("is_total").groupBy("file_path").agg(*exprs("min(row_no) AS total_row"))
-    placed = Groups(zones, ["file_path"], ["row_no"]).join(zones, totals, "inner")
+    placed = Groups(zones, ["file_path"], ["row_no"]).join(zones, totals)
     sums = placed.groupBy("file_path", "field_name", "owner_code", "run_at").agg(
         *exprs(
             "max(figure) FILTER (WHERE row_no = total_row) AS stated_total",
             "coalesce(sum(figure) FILTER (WHERE row_no < total_row), 0) AS row_sum",
             "count_if(row_no < total_row AND figure IS NULL) AS unreadable_cells",
+            "count(total_row) > 0 AS has_total",
         )
     )
-    return sums.where("stated_total IS DISTINCT FROM row_sum").selectExpr(
-        "* EXCEPT (unreadable_cells)", "stated_total - row_sum AS difference", "unreadable_cells"
+    return sums.where("has_total AND stated_total IS DISTINCT FROM row_sum").selectExpr(
+        "* EXCEPT (unreadable_cells, has_total)",
+        "stated_total - row_sum AS difference",
+        "unreadable_cells",
     )

@@ -26,6 +26,7 @@ LAST_HEADER_COL = 29
 TOTAL_SEARCH_ROWS = 19
 DEFAULT_TOTAL_OFFSET = 6
 
+_ROW = [*SHEET, "row_no"]
 _ANCHOR = f"decode(sheet_name, {literals(text for pair in ANCHORS.items() for text in pair)})"
 _LAST_ROW = "row_no + greatest(row_span, 1) - 1"
 _LAST_COL = "col_no + greatest(col_span, 1) - 1"
@@ -63,7 +64,9 @@ def fill_merged_cells(
         .selectExpr("*", "explode(sequence(top, bottom)) AS row_no")
         .selectExpr("*", "explode(sequence(first_col, last_col)) AS col_no")
     )
-    positions = covered.groupBy(*SHEET, "row_no", "col_no").agg(*exprs("min(source) AS source"))
+    # Overlaps are rare, so combining before the shuffle would only add a second sort.
+    by_row = covered.repartition(*_ROW)
+    positions = by_row.groupBy(*_ROW, "col_no").agg(*exprs("min(source) AS source"))
     return positions.selectExpr(
         "* EXCEPT (source)",
         "source.cell_text",
@@ -120,7 +123,7 @@ def header_map(cells: DataFrame, header_tests: DataFrame) -> DataFrame:
         rows=("template_row", "template_row"),
         cols=(1, LAST_HEADER_COL),
     )
-    headers = header_row.selectExpr(*SHEET, "col_no", f"{strip('cell_text')} AS header_text")
+    headers = header_row.selectExpr(*_ROW, "col_no", f"{strip('cell_text')} AS header_text")
     passed = headers.join(broadcast_if_small(header_tests), "sheet_name").where(
         """header_text <> ''
         AND (equal_to IS NULL OR header_text = equal_to)
@@ -128,12 +131,10 @@ def header_map(cells: DataFrame, header_tests: DataFrame) -> DataFrame:
         AND (also_has IS NULL OR contains(header_text, also_has))
         AND (lacks_text IS NULL OR NOT contains(header_text, lacks_text))"""
     )
-    # A sheet has a bounded number of headers, so one shuffle by sheet serves both aggregations.
-    by_header = passed.repartition(*SHEET).groupBy(*SHEET, "col_no", "header_text")
-    taken = by_header.agg(
+    taken = passed.groupBy(*_ROW, "col_no", "header_text").agg(
         *exprs("min(test_seq) AS test_seq", "min_by(field_name, test_seq) AS field_name")
     )
-    rightmost = taken.groupBy(*SHEET, "field_name").agg(
+    rightmost = taken.groupBy(*_ROW, "field_name").agg(
         *exprs("max(struct(col_no, header_text, test_seq)) AS header")
     )
     return rightmost.selectExpr(*SHEET, "field_name", "header.*")
@@ -147,7 +148,8 @@ def table_rows(cells: DataFrame, per_sheet: DataFrame | None = None) -> DataFram
     the sheets to those it lists, and adds its columns.
     """
     sheets = Groups(cells, SHEET, ["row_no"])
-    rows = _sheet_rows(cells)
+    # Without hot sheets, one shuffle by sheet serves both the rows and the windows over them.
+    rows = _sheet_rows(cells if sheets.has_hot_keys else cells.repartition(*SHEET))
     if per_sheet is not None:
         rows = sheets.join(rows, per_sheet, "inner")
     if sheets.has_hot_keys:
@@ -180,7 +182,7 @@ def _sheet_rows(cells: DataFrame) -> DataFrame:
     cell = f"struct({strip('cell_text')} AS text, fill_argb, row_span, col_span)"
     rows = (
         _summary_cells(cells)
-        .groupBy(*SHEET, "row_no")
+        .groupBy(*_ROW)
         .agg(
             *exprs(
                 f"map_from_entries(collect_set(struct(col_no, {cell}))) AS by_col",
@@ -218,4 +220,4 @@ def merged_ranges_by_row(cells: DataFrame) -> DataFrame:
         f"struct(row_no AS top, col_no AS first_col, {_LAST_COL} AS last_col) AS range",
         f"explode(sequence(row_no, {_LAST_ROW})) AS row_no",
     )
-    return reached.groupBy(*SHEET, "row_no").agg(*exprs("collect_list(range) AS ranges"))
+    return reached.groupBy(*_ROW).agg(*exprs("collect_list(range) AS ranges"))

@@ -4,20 +4,15 @@ from pyspark.sql import DataFrame
 
 from tallyline.functions.dates import DAY, TIME_OF_DAY
 from tallyline.functions.sql import exprs, first_that_applies, literal
-from tallyline.functions.text import strip, usable
+from tallyline.functions.text import field, strip, usable
 
 # How the three lines below a division's entry start, in order.
 LIST_PREFIXES = {"to_list": "   TO: ", "cc_list": "   CC: ", "bcc_list": "   BCC: "}
 
-# Entry lines. The groups are the time, the owner's code and name, and a zone's address.
-_OPENING = rf"(?s)^({DAY} {TIME_OF_DAY}(?:\.\d{{6}})?) - Displayed email for "
-_DIVISION_ENTRY = literal(_OPENING + r"Division ([^ ]+) \((.*)\)\z")
-_ZONE_ENTRY = literal(_OPENING + r"([^ ]+) \((.*)\) - (.*)\z")
-
-
-def _part(group: int) -> str:
-    division, zone = (f"regexp_extract(head, {p}, {group})" for p in (_DIVISION_ENTRY, _ZONE_ENTRY))
-    return f"CASE axis WHEN 'Division' THEN {division} WHEN 'Zone' THEN {zone} END"
+# Entry lines. The groups are the owner's name and a zone's address.
+_OPENING = rf"(?s)^{DAY} {TIME_OF_DAY}(?:\.\d{{6}})? - Displayed email for "
+_DIVISION_ENTRY = literal(_OPENING + r"Division [^ ]+ \((.*)\)\z")
+_ZONE_ENTRY = literal(_OPENING + r"[^ ]+ \((.*)\) - (.*)\z")
 
 
 def _blocks(log: DataFrame) -> DataFrame:
@@ -37,30 +32,31 @@ def _blocks(log: DataFrame) -> DataFrame:
         for distance, name in enumerate(["head", *LIST_PREFIXES])
     )
     shapes = {"Division": f"head RLIKE {_DIVISION_ENTRY}", "Zone": f"head RLIKE {_ZONE_ENTRY}"}
+    time = "try_cast(substring_index(head, ' - ', 1) AS timestamp_ntz)"
     return (
         placed.groupBy("log_path", "line_no")
         .agg(*exprs(*members))
         .selectExpr("*", f"{first_that_applies(shapes)} AS axis")
-        .selectExpr("*", f"try_cast({_part(1)} AS timestamp_ntz) AS logged_at")
+        .selectExpr("*", f"IF(axis IS NULL, NULL, {time}) AS logged_at")
     )
 
 
 def log_entries(log: DataFrame) -> DataFrame:
     """One row per logged message, with its time, owner and address lists."""
     listed = {name: f"substr({name}, {len(prefix) + 1})" for name, prefix in LIST_PREFIXES.items()}
-    address = f"regexp_extract(head, {_ZONE_ENTRY}, 4)"
-    entries = _blocks(log).where("logged_at IS NOT NULL")
-    return entries.selectExpr(
-        "log_path",
-        "line_no",
-        "axis",
-        "logged_at",
-        f"{_part(2)} AS owner_code",
-        f"{_part(3)} AS owner_name",
-        f"IF(axis = 'Zone', {address}, {listed['to_list']}) AS to_list",
-        f"IF(axis = 'Zone', NULL, {listed['cc_list']}) AS cc_list",
-        f"IF(axis = 'Zone', NULL, {listed['bcc_list']}) AS bcc_list",
+    of_zone_and_division = {
+        "owner_code": (field("head", " ", 7), field("head", " ", 8)),
+        "owner_name": [f"regexp_extract(head, {e}, 1)" for e in (_ZONE_ENTRY, _DIVISION_ENTRY)],
+        "to_list": (f"regexp_extract(head, {_ZONE_ENTRY}, 2)", listed["to_list"]),
+        "cc_list": ("NULL", listed["cc_list"]),
+        "bcc_list": ("NULL", listed["bcc_list"]),
+    }
+    parts = (
+        f"IF(axis = 'Zone', {zone}, {division}) AS {name}"
+        for name, (zone, division) in of_zone_and_division.items()
     )
+    entries = _blocks(log).where("logged_at IS NOT NULL")
+    return entries.selectExpr("log_path", "line_no", "axis", "logged_at", *parts)
 
 
 def stray_lines(log: DataFrame) -> DataFrame:

@@ -1,10 +1,13 @@
 """Analyses of service quality, reach and identity."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyline.jobs.refresh import run_reach
-from tallyline.operators import identities, supply, timeline
+from tallyline.operators import identities, namesakes, supply, timeline
 from tallyline.plans import inputs
+from tallyline.plans.inputs import RUN_AT
 
 
 def request_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,9 +25,9 @@ def transporter_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     return timeline.transporter_scorecard(request_timeline(spark, data_dir))
 
 
-def open_request_aging(spark: SparkSession, data_dir: str) -> DataFrame:
+def open_request_aging(spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT) -> DataFrame:
     """How long each zone's unfinished requests have been waiting."""
-    return timeline.open_request_aging(request_timeline(spark, data_dir), inputs.RUN_AT.date())
+    return timeline.open_request_aging(request_timeline(spark, data_dir), run_at.date())
 
 
 def repeat_return_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,4 +62,4 @@ def linked_area_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_name_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer records that are probably one person under unrelated codes."""
-    return identities.customer_name_matches(inputs.tracker(spark, data_dir))
+    return namesakes.customer_name_matches(inputs.tracker(spark, data_dir))

@@ -11,7 +11,7 @@ from tallyline.sources.archive import Archive
 from tallyline.sources.tables import read_table, read_tables
 from tallyline.storage import fresh_folder
 
-# The moment as of which the plans report.
+# The moment as of which plans report unless they are given a `run_at`.
 RUN_AT = datetime(2026, 7, 1, 6)
 
 
@@ -51,6 +51,8 @@ def output(spark: SparkSession) -> str:
     return fresh_folder(spark, "output")
 
 
-def delivery(spark: SparkSession, file_format: FileFormat = FileFormat.PARQUET) -> Delivery:
+def delivery(
+    spark: SparkSession, run_at: datetime, file_format: FileFormat = FileFormat.PARQUET
+) -> Delivery:
     """Settings for writing reports into a fresh folder."""
-    return Delivery(output(spark), RUN_AT, file_format)
+    return Delivery(output(spark), run_at, file_format)

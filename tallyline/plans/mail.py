@@ -1,10 +1,13 @@
 """Addresses, messages, their logs, and the daily routine that ends in them."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyline.jobs import daily, mail
 from tallyline.operators import addresses, archive, grids, mail_log, messages
 from tallyline.plans import inputs
+from tallyline.plans.inputs import RUN_AT
 from tallyline.schema import DIVISION, ZONE
 from tallyline.sinks.owner_files import FileFormat
 from tallyline.sources.tables import read_table, read_tables
@@ -51,26 +54,26 @@ def skipped_owners(spark: SparkSession, data_dir: str) -> DataFrame:
     return zones.unionByName(divisions)
 
 
-def zone_mail_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def zone_mail_job(spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT) -> DataFrame:
     """Draft one message per zone from the newest archived reports and return the messages."""
     sources = (inputs.tracker(spark, data_dir), inputs.archive(spark, data_dir))
-    drafts = mail.run_zone_mail(*sources, inputs.output(spark), inputs.RUN_AT).rows
+    drafts = mail.run_zone_mail(*sources, inputs.output(spark), run_at).rows
     return drafts.selectExpr("zone_code", "zone_name", "to_list", "cc_list", *_ENVELOPE)
 
 
-def division_mail_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def division_mail_job(spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT) -> DataFrame:
     """Draft one message per division from the newest archived reports and return the messages."""
     sources = (*_address_book(spark, data_dir), inputs.archive(spark, data_dir))
-    drafts = mail.run_division_mail(*sources, inputs.output(spark), inputs.RUN_AT).rows
+    drafts = mail.run_division_mail(*sources, inputs.output(spark), run_at).rows
     lists = ("to_list", "to_count", "cc_list", "bcc_list")
     return drafts.selectExpr("division_code", "affiliate", "division_name", *lists, *_ENVELOPE)
 
 
-def mail_resume(spark: SparkSession, data_dir: str) -> DataFrame:
+def mail_resume(spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT) -> DataFrame:
     """Finish the day's interrupted message run and return the messages that were still due."""
     sources = (*_address_book(spark, data_dir), inputs.archive(spark, data_dir))
     log = _text_log(spark, data_dir)
-    due = mail.run_mail_resume(*sources, log, inputs.output(spark), inputs.RUN_AT).rows
+    due = mail.run_mail_resume(*sources, log, inputs.output(spark), run_at).rows
     lists = ("to_list", "cc_list", "bcc_list")
     return due.selectExpr("axis", "owner_code", *lists, "subject", "attachment_path")
 
@@ -97,15 +100,16 @@ def run_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return archive.run_totals(manifest, mail_log.log_entries(_text_log(spark, data_dir)))
 
 
-def zone_report_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
+def zone_report_bundle(spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT) -> DataFrame:
     """Write every zone's summary and extract, and return the list of reports."""
     lines, rules = inputs.tracker_and_rules(spark, data_dir)
-    return daily.run_zone_bundle(lines, rules, inputs.delivery(spark)).rows.drop("file_path")
+    bundle = daily.run_zone_bundle(lines, rules, inputs.delivery(spark, run_at))
+    return bundle.rows.drop("file_path")
 
 
-def daily_zone_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_zone_run(spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT) -> DataFrame:
     """Run the whole daily routine for zones and return each zone's outcome."""
     lines, rules = inputs.tracker_and_rules(spark, data_dir)
-    zones = daily.run_daily(lines, rules, inputs.delivery(spark, FileFormat.XLSX)).rows
+    zones = daily.run_daily(lines, rules, inputs.delivery(spark, run_at, FileFormat.XLSX)).rows
     reports = ("summary_file", "detail_file", "requests_raised", "detail_requests")
     return zones.selectExpr("zone_code", "outcome", "to_list", *reports)

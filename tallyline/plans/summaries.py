@@ -1,5 +1,7 @@
 """Funnels and summaries."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyline.functions.funnel import ReasonPolicy
@@ -7,6 +9,7 @@ from tallyline.jobs.summaries import run_division_summary, run_zone_summary
 from tallyline.operators import rollup, summaries
 from tallyline.operators.facts import resolved_facts
 from tallyline.plans import inputs
+from tallyline.plans.inputs import RUN_AT
 from tallyline.schema import DIVISION, ZONE, Axis
 from tallyline.session import side_by_side
 from tallyline.sinks.owner_files import FileFormat
@@ -40,36 +43,45 @@ def hierarchy_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def zone_summary_job(
     spark: SparkSession,
     data_dir: str,
+    run_at: datetime = RUN_AT,
     policy: ReasonPolicy = ReasonPolicy.GATED,
     by_creator: bool = False,
 ) -> DataFrame:
     """Write one summary per zone, with a row per area and a total, and return the rows."""
     lines, rules = inputs.tracker_and_rules(spark, data_dir)
-    return run_zone_summary(lines, rules, inputs.delivery(spark), policy, by_creator).rows
+    return run_zone_summary(lines, rules, inputs.delivery(spark, run_at), policy, by_creator).rows
 
 
-def zone_summary_any_status_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def zone_summary_any_status_job(
+    spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT
+) -> DataFrame:
     """Zone summaries that count return reasons whatever a request's status is."""
-    return zone_summary_job(spark, data_dir, ReasonPolicy.INDEPENDENT)
+    return zone_summary_job(spark, data_dir, run_at, ReasonPolicy.INDEPENDENT)
 
 
-def zone_summary_creator_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def zone_summary_creator_job(
+    spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT
+) -> DataFrame:
     """Zone summaries that count reasons whatever the status, and reps by who made the request."""
-    return zone_summary_job(spark, data_dir, ReasonPolicy.INDEPENDENT, by_creator=True)
+    return zone_summary_job(spark, data_dir, run_at, ReasonPolicy.INDEPENDENT, by_creator=True)
 
 
-def zone_summary_hold_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def zone_summary_hold_job(
+    spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT
+) -> DataFrame:
     """Like `zone_summary_creator_job`, with held deliveries as a fourth reason."""
-    return zone_summary_job(spark, data_dir, ReasonPolicy.WITH_HOLD, by_creator=True)
+    return zone_summary_job(spark, data_dir, run_at, ReasonPolicy.WITH_HOLD, by_creator=True)
 
 
-def division_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def division_summary_job(
+    spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT
+) -> DataFrame:
     """Write one summary per division and return the rows."""
     lines, rules = inputs.tracker_and_rules(spark, data_dir)
-    return run_division_summary(lines, rules, inputs.delivery(spark)).rows
+    return run_division_summary(lines, rules, inputs.delivery(spark, run_at)).rows
 
 
-def summary_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+def summary_workbooks(spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT) -> DataFrame:
     """Write all zone and division summaries as xlsx reports, and list the files."""
 
     def listing(axis: Axis, files: DataFrame, totals: DataFrame) -> DataFrame:
@@ -88,7 +100,7 @@ def summary_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
         )
 
     lines, rules = inputs.tracker_and_rules(spark, data_dir)
-    delivery = inputs.delivery(spark, FileFormat.XLSX)
+    delivery = inputs.delivery(spark, run_at, FileFormat.XLSX)
     zones, divisions = side_by_side(
         spark,
         lambda: run_zone_summary(lines, rules, delivery),

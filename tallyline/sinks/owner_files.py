@@ -71,7 +71,8 @@ def owner_files(
     filed = rows.withColumns(named(_owner_code=owner, _file_no=file_number(rows_per_file)))
     by_file = filed.repartition(shuffle_partitions(rows.sparkSession), *_FILE)
     if layout.fit_widths and file_format == FileFormat.XLSX:
-        by_file = by_file.join(_widths_by_file(filed, layout), _FILE)
+        # Joining on the partitioning keys leaves every file's rows in their task.
+        by_file = by_file.join(_widths_by_file(filed, layout), _FILE, "left")
     numbered_name = "concat(left(file_name, length(file_name) - 5), '_', _file_no, '.xlsx')"
     ordered = by_file.sortWithinPartitions(*_FILE, "row_no").selectExpr(
         "* EXCEPT (file_name)", f"IF(_file_no = 1, file_name, {numbered_name}) AS _file_name"

@@ -51,6 +51,7 @@ def test_a_held_day_is_released_by_a_corrected_rerun(spark, tmp_path, output, ca
     assert drafts == [("ZN1", False), ("ZN2", False)]
     assert values(outbox.log(), "owner_code") == ["ZN1", "ZN2"]
 
+    assert command("export-drafts", *on_day, "--trial", "1")[1]["files_written"] == 1
     assert command("export-drafts", *on_day) == (0, {"files_written": 2, "files_failed": 0})
     content = Path(output, "Drafts_20260701", "Zone_ZN2_2026-07-01.eml").read_bytes()
     message = email.message_from_bytes(content, policy=email.policy.default)
@@ -101,7 +102,16 @@ def test_the_command_line_names_all_missing_inputs(spark, output, caplog):
     assert "/no/a.xlsx, /no/*" in caplog.text and not Path(output).exists()
 
 
-def test_any_result_can_be_stored_by_name(spark, data_root, output):
-    data = str(data_root / "sf0.001")
-    assert cli.main(["query", "--name", "tracker_profile", "--data", data, "--output", output]) == 0
-    assert spark.read.parquet(f"{output}/tracker_profile").count() == 4
+def test_any_result_can_be_stored_by_name_and_as_of_any_day(spark, data_root, output):
+    options = ["--data", str(data_root / "sf0.001"), "--output", output, "--run-at", "2030-01-01"]
+    assert cli.main(["query", "--name", "open_request_aging", *options]) == 0
+    (youngest,) = values(spark.read.parquet(f"{output}/open_request_aging"), "min(oldest_days)")
+    assert youngest > 1000
+
+
+def test_a_slice_holds_the_chosen_owners(spark, data_root, output):
+    folder = data_root / "sf0.001"
+    tables = [f"--tracker={folder}/tracker_lines.parquet", f"--rules={folder}/status_rules.parquet"]
+    assert cli.main(["slice", *tables, "--output", output]) == cli.EXIT_FAILED
+    assert cli.main(["slice", *tables, "--output", output, "--divisions", "010", "024"]) == 0
+    assert set(values(spark.read.parquet(f"{output}/owner_slice"), "owner_code")) == {"010", "024"}

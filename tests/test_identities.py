@@ -8,7 +8,8 @@ import duckdb
 
 from tallyline.jobs.refresh import run_reach
 from tallyline.operators.components import connected_components
-from tallyline.operators.identities import customer_identity_groups, customer_name_matches
+from tallyline.operators.identities import customer_identity_groups
+from tallyline.operators.namesakes import customer_name_matches
 from tallyline.operators.reach import reach_between
 from tallyline.plans import analysis, analysis_sql
 from tests.builders import frame, tracker, values

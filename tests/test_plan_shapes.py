@@ -62,7 +62,9 @@ def test_a_slice_pushes_its_codes_into_the_scan(explain):
 @pytest.mark.parametrize(
     "name", ["top_reasons_per_owner", "trial_preview", "request_status_changes"]
 )
-def test_top_rows_are_cut_before_the_shuffle(explain, name):
+def test_top_rows_are_cut_before_the_shuffle(explain, monkeypatch, name):
+    # The preview stores its top rows, which would take them out of the plan that it returns.
+    monkeypatch.setattr("tallyline.operators.extracts.materialize", lambda rows: rows)
     assert re.search(r"row_number\(\), \d+, Partial", explain(name))
 
 
