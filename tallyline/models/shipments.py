@@ -17,7 +17,9 @@ from tallyline.functions.sql import exprs
 FEATURES = ("transporter", "division_code", "zone_code", "area_code")
 
 # Hashing bounds the model's size, and needs no special case for null or unseen codes.
-HASHED_FEATURES = 2**16
+MAX_HASH_BITS = 20
+_SLOTS_PER_CODE = 4
+_CODES = " + ".join(f"approx_count_distinct({name})" for name in FEATURES)
 
 # Predictions are rounded so that the order in which tasks finish cannot show in them.
 _DIGITS = 6
@@ -38,14 +40,15 @@ def fit_return_risk(past: DataFrame, shrinkage: float = 10.0) -> PipelineModel:
     """A logistic regression for `returned`. `shrinkage` pulls thinly seen codes to the average."""
     closed = past.where("returned IS NOT NULL").selectExpr(*FEATURES, "double(returned) AS label")
     examples = closed.groupBy(*closed.columns).agg(*exprs("count(*) AS weight"))
+    count, codes = closed.selectExpr("count(*)", _CODES).first()
     regression = LogisticRegression(
         weightCol="weight",
-        regParam=shrinkage / (closed.count() + 2),
+        regParam=shrinkage / (count + 2),
         standardization=False,
         maxIter=20,
         tol=1e-5,
     )
-    return Pipeline(stages=[_hasher(), regression]).fit(_with_prior(examples, 0, 1))
+    return Pipeline(stages=[_hasher(codes), regression]).fit(_with_prior(examples, 0, 1))
 
 
 def score_return_risk(model: PipelineModel, requests: DataFrame) -> DataFrame:
@@ -60,8 +63,8 @@ def fit_transit_days(past: DataFrame, shrinkage: float = 2.0) -> PipelineModel:
     Mistyped dates give absurd durations, so durations count only up to Tukey's outer fence.
     """
     timed = past.where("transit_days IS NOT NULL")
-    spread = timed.selectExpr("count(*)", "percentile(transit_days, array(0.25, 0.5, 0.75))")
-    count, quartiles = spread.first()
+    spread = "percentile(transit_days, array(0.25, 0.5, 0.75))"
+    count, codes, quartiles = timed.selectExpr("count(*)", _CODES, spread).first()
     lower, median, upper = quartiles or (0, 0, 0)
     fence = upper + 3 * max(upper - lower, 1)
     examples = timed.groupBy(*FEATURES).agg(
@@ -75,7 +78,7 @@ def fit_transit_days(past: DataFrame, shrinkage: float = 2.0) -> PipelineModel:
         maxIter=20,
         tol=1e-4,
     )
-    return Pipeline(stages=[_hasher(), regression]).fit(_with_prior(examples, median))
+    return Pipeline(stages=[_hasher(codes), regression]).fit(_with_prior(examples, median))
 
 
 def score_transit_days(model: PipelineModel, requests: DataFrame) -> DataFrame:
@@ -84,8 +87,10 @@ def score_transit_days(model: PipelineModel, requests: DataFrame) -> DataFrame:
     return model.transform(requests).selectExpr(*requests.columns, predicted)
 
 
-def _hasher() -> FeatureHasher:
-    return FeatureHasher(inputCols=FEATURES, outputCol="features", numFeatures=HASHED_FEATURES)
+def _hasher(codes: int) -> FeatureHasher:
+    """A hasher wide enough that few of so many distinct codes share a weight."""
+    bits = min((_SLOTS_PER_CODE * max(codes, 1000)).bit_length(), MAX_HASH_BITS)
+    return FeatureHasher(inputCols=FEATURES, outputCol="features", numFeatures=2**bits)
 
 
 def _with_prior(examples: DataFrame, *labels: float) -> DataFrame:
