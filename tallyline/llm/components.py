@@ -1,0 +1,46 @@
+"""Distributed connected components over links between addresses or fingerprints."""
+
+from functools import partial
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallyline.llm.tasks import union_find
+from tallyline.operators.groups import Groups
+from tallyline.storage import materialize
+
+
+def connected_components(edges: DataFrame, task_edges: int = 250_000, seed: int = 0) -> DataFrame:
+    """A `leader` for every `node` of the non-null pairs (`node`, `other`), one per component.
+
+    Each task reduces the edges it sees, `task_edges` at a time, to stars around randomly ranked
+    roots. A node that lies in several stars ties their roots together, and those ties form a
+    smaller graph, which is solved in the same way until it is no more than one such portion.
+    The number of passes grows with the logarithm of a component's size, and each is stored in
+    the shared folder.
+    """
+    both_ways = edges.selectExpr("stack(2, node, other, other, node) AS (node, other)")
+    # Rebalancing keeps a node's edges together but splits those of a hub over several tasks.
+    stars = materialize(_stars(both_ways.hint("rebalance", "node"), task_edges, seed))
+    lowest = F.min(F.struct(F.xxhash64(F.lit(seed), "root"), "root"))["root"]
+    leaders = materialize(stars.groupBy("node").agg(lowest.alias("leader")))
+    ties = stars.join(leaders, "node").where("root <> leader")
+    remaining = materialize(ties.selectExpr("root AS node", "leader AS other").distinct())
+    size = remaining.count()
+    if size == 0:
+        return leaders
+    if size <= task_edges:
+        above = _stars(remaining.coalesce(1), task_edges, seed)
+    else:
+        above = connected_components(remaining, task_edges, seed + 1)
+    joined = Groups(leaders, ["leader"], ["node"]).join(leaders, above.toDF("leader", "top"))
+    return joined.selectExpr("node", "coalesce(top, leader) AS leader")
+
+
+def _stars(edges: DataFrame, task_edges: int, seed: int) -> DataFrame:
+    kind = edges.schema["node"].dataType.simpleString()
+    ranked = edges.selectExpr(
+        "*", f"xxhash64({seed}, node) AS node_rank", f"xxhash64({seed}, other) AS other_rank"
+    )
+    merge = partial(union_find.stars, max_edges=task_edges)
+    return ranked.mapInArrow(merge, f"node {kind}, root {kind}")

@@ -1,0 +1,23 @@
+"""Joining a lookup table whose size is not known in advance."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallyline.operators.groups import Groups
+
+# A session setting: lookup tables with more rows than this are never broadcast.
+MAX_BROADCAST_ROWS_SETTING = "spark.tallyline.llm.maxBroadcastRows"
+DEFAULT_MAX_BROADCAST_ROWS = 100_000
+
+
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, key: str, spread_by: Sequence[str], how: str = "left"
+) -> DataFrame:
+    """Join on `key`: by broadcast if `lookup` is small, else with hot keys salted by `spread_by`."""
+    settings = rows.sparkSession.conf
+    max_rows = int(settings.get(MAX_BROADCAST_ROWS_SETTING, str(DEFAULT_MAX_BROADCAST_ROWS)))
+    if lookup.limit(max_rows + 1).count() <= max_rows:
+        return rows.join(F.broadcast(lookup), key, how)
+    return Groups(rows, [key], spread_by).join(rows, lookup, how)

@@ -1,0 +1,40 @@
+"""Merging the edges that one task sees."""
+
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
+
+
+def unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The lowest member of each node's set after joining `left` to `right`, pair by pair."""
+    while (apart := roots[left] != roots[right]).any():
+        left, right = roots[left[apart]], roots[right[apart]]
+        np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
+        while (roots[roots] != roots).any():
+            roots = roots[roots]
+    return roots
+
+
+def stars(batches: Iterable[pa.RecordBatch], max_edges: int) -> Iterator[pa.RecordBatch]:
+    """For about `max_edges` edges at a time, each `node` with the lowest-ranked `root` in reach."""
+    pending, size = [], 0
+    for batch in batches:
+        pending.append(batch)
+        size += batch.num_rows
+        if size >= max_edges:
+            yield _stars(pa.Table.from_batches(pending))
+            pending, size = [], 0
+    if size:
+        yield _stars(pa.Table.from_batches(pending))
+
+
+def _stars(edges: pa.Table) -> pa.RecordBatch:
+    ends = pa.concat_arrays(edges["node"].chunks + edges["other"].chunks).dictionary_encode()
+    numbers = ends.indices.to_numpy()
+    ranks = np.empty(len(ends.dictionary), np.int64)
+    ranks[numbers] = np.concatenate([edges["node_rank"], edges["other_rank"]])
+    order = np.argsort(ranks)
+    roots = unite(np.arange(len(order)), *np.split(np.argsort(order)[numbers], 2))
+    nodes = ends.dictionary.take(order)
+    return pa.record_batch({"node": nodes, "root": nodes.take(roots)})

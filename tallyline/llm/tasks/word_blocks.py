@@ -1,0 +1,47 @@
+"""Splitting texts into words, and listing each block's distinct words once."""
+
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
+from itertools import count
+
+import numpy as np
+import pyarrow as pa
+import regex
+
+
+def word_blocks(
+    batches: Iterable[pa.RecordBatch], pattern: str, block_bytes: int
+) -> Iterator[pa.RecordBatch]:
+    """One row per block of documents: its distinct `words`, and the `docs` themselves.
+
+    A document's `text` is replaced by `word_places`, the place of each of its words in `words`.
+    """
+    pending, size = [], 0
+    for batch in batches:
+        if pending and size + batch.nbytes > block_bytes:
+            yield _block(pa.Table.from_batches(pending), pattern)
+            pending, size = [], 0
+        pending.append(batch)
+        size += batch.nbytes
+    if size:
+        yield _block(pa.Table.from_batches(pending), pattern)
+
+
+def _block(docs: pa.Table, pattern: str) -> pa.RecordBatch:
+    split = regex.compile(pattern).findall
+    places = defaultdict(count().__next__)
+    word_places = [
+        np.fromiter(map(places.__getitem__, split(text.as_py(), concurrent=False)), np.int32)
+        for text in docs["text"]
+    ]
+    rows = docs.drop_columns("text").append_column(
+        "word_places", pa.array(word_places, pa.list_(pa.int32()))
+    )
+    words = pa.array(list(places), pa.binary())
+    return pa.record_batch(
+        {"words": _one_list(words), "docs": _one_list(rows.to_struct_array().combine_chunks())}
+    )
+
+
+def _one_list(values: pa.Array) -> pa.ListArray:
+    return pa.ListArray.from_arrays([0, len(values)], values)
