@@ -1,8 +1,8 @@
-"""Byte-level BPE, with the merges done by Spark's higher-order functions.
+"""Byte-level BPE, with all merges done by Spark's higher-order functions.
 
-Most words repeat, so the merges are folded over the distinct words of a block of documents, and
-each document then gathers the tokens of its words. A block never leaves its task: joining every
-occurrence to a corpus-wide word table would shuffle several times the corpus.
+Most words repeat, so the merges are folded over distinct words: once per corpus for the common
+ones, and once per document for the rest. The common words' tokens travel to the documents,
+because joining every occurrence to a word table would shuffle several times the corpus.
 
 During the fold each token is one four-byte character. A pair of tokens is then a fixed slice
 of the word's bytes, characters sort by rank, and ``replace`` applies a merge from left to right.
@@ -10,55 +10,59 @@ of the word's bytes, characters sort by rank, and ``replace`` applies a merge fr
 
 import base64
 import zlib
-from collections.abc import Sequence
-from functools import partial
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructType
 
 from tallyline.llm.columns import bind, constant, text_or_empty
-from tallyline.llm.tasks.word_blocks import word_blocks
+from tallyline.llm.tasks.words import fill_in_known, split_words
 from tallyline.llm.vocabulary import Vocabulary
+from tallyline.session import shuffle_partitions
 
 _FIRST_SYMBOL = 0x10000
 _SYMBOL_BYTES = 4
 # Spark searches a map entry by entry, so the rank map is cut into this many small ones.
 _RANK_BUCKETS = 2**15
+# With the number of common words, this bounds the table that is sent to every task.
+_MAX_COMMON_WORD_BYTES = 32
 
 
 def encode(
-    docs: DataFrame, vocabulary: Vocabulary, text: str = "text", block_bytes: int = 32 * 2**20
+    docs: DataFrame,
+    vocabulary: Vocabulary,
+    text: str = "text",
+    max_common_words: int = 1_000_000,
+    sample_bytes: int = 2**28,
 ) -> DataFrame:
-    """Replace the column `text` by `token_ids`, the tokens of the whole text.
+    """Add `token_ids`, the tokens of the whole text, replacing a column of that name.
 
     Every row is encoded on its own, repeated rows included. Null and empty texts give no tokens,
-    and the strings of special tokens are ordinary text. Other columns are kept, except an earlier
-    `token_ids`. Spark's Arrow batches are joined into blocks of up to `block_bytes`, which trades
-    memory for repeated folds and never changes the result.
+    and the strings of special tokens are ordinary text. Up to `max_common_words`, found in about
+    `sample_bytes` of the texts, are encoded in advance; that saves work and changes no result.
     """
-    others = docs.drop(text, "token_ids").columns
-    fields = [f"field_{place}" for place in range(len(others))]
-    kept = docs.withColumn("token_ids", text_or_empty(text)).drop(text)
-    names = dict(zip(others, fields))
-    rows = kept.toDF(*(names.get(name, "text") for name in kept.columns))
-    document = StructType(list(rows.drop("text").schema)).add(
-        "word_places", ArrayType(IntegerType())
-    )
-    blocks = rows.mapInArrow(
-        partial(word_blocks, pattern=vocabulary.split_pattern, block_bytes=block_bytes),
-        StructType().add("words", ArrayType(BinaryType())).add("docs", ArrayType(document)),
-    )
-
-    def assemble(word_tokens: Column) -> Column:
-        def with_tokens(doc: Column) -> Column:
-            tokens = F.transform(doc["word_places"], lambda place: word_tokens[place])
-            return F.struct(*(doc[field] for field in fields), F.flatten(tokens))
-
-        return F.transform("docs", with_tokens)
-
-    encoded_words = F.transform("words", lambda word: encode_word(word, vocabulary))
-    return blocks.select(F.inline(bind(encoded_words, assemble))).toDF(*others, "token_ids")
+    texts = docs.select(text_or_empty(text).alias("text"))
+    common = _common_words(texts, max_common_words, sample_bytes)
+    encoded = common.withColumn("token_ids", encode_word(F.col("word"), vocabulary)).toArrow()
+    known = pa.record_batch({name: encoded[name].combine_chunks() for name in encoded.column_names})
+
+    @F.arrow_udf("runs array<array<int>>, new_words array<binary>, gaps array<int>")
+    def with_common_tokens(batch: pa.Array) -> pa.Array:
+        return fill_in_known(batch, known)
+
+    def fill_gaps(doc: Column) -> Column:
+        def interleave(new_tokens: Column) -> Column:
+            def join(run: Column, gap: Column) -> Column:
+                return F.when(gap.isNull(), F.array(run)).otherwise(F.array(run, new_tokens[gap]))
+
+            return F.zip_with(doc["runs"], doc["gaps"], join)
+
+        folded = F.transform(doc["new_words"], lambda word: encode_word(word, vocabulary))
+        return bind(folded, interleave)
+
+    pieces = bind(with_common_tokens(text_or_empty(text)), fill_gaps)
+    return docs.withColumn("token_ids", F.flatten(F.flatten(pieces)))
 
 
 def encode_word(word: Column, vocabulary: Vocabulary) -> Column:
@@ -111,6 +115,20 @@ def concatenate_pieces(ids: Column | str, pieces: Sequence[bytes | None]) -> Col
     return F.array_join(selected, "", "\ufffd").cast("binary")
 
 
+def _common_words(texts: DataFrame, max_words: int, sample_bytes: int) -> DataFrame:
+    """Up to `max_words` distinct short words: those in the most batches of a sample."""
+
+    def distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (pa.record_batch({"word": split_words(batch["text"])[0]}) for batch in batches)
+
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1
+    sample = texts.sample(min(1.0, sample_bytes / size), seed=0)
+    words = sample.mapInArrow(distinct_words, "word binary")
+    counts = words.where(F.length("word") <= _MAX_COMMON_WORD_BYTES).groupBy("word").count()
+    top = counts.orderBy(F.desc("count"), F.length("word"), "word").limit(max_words)
+    return top.select("word").repartition(shuffle_partitions(texts.sparkSession))
+
+
 def _rank_map(vocabulary: Vocabulary) -> Column:
     """The literal that maps a pair to its merged token, followed by the pair itself."""
     buckets = [{} for _ in range(_RANK_BUCKETS)]

@@ -10,7 +10,7 @@ from tallyline.llm.tasks import (
     permutations,
     shingles,
     union_find,
-    word_blocks,
+    words,
 )
 from tallyline.workers import ship_with_tasks
 
@@ -24,5 +24,5 @@ ship_with_tasks(
     permutations,
     shingles,
     union_find,
-    word_blocks,
+    words,
 )

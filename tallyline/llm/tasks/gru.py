@@ -4,7 +4,7 @@ Arrays are laid out as (time, gate, direction, sequence, unit), less the axes th
 The gates are reset, update and candidate; the second direction reads the bytes backwards.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 
@@ -13,7 +13,7 @@ from tallyline.llm.tasks.byte_texts import PADDING, SYMBOLS, ByteTexts
 
 _TRAINING_BYTES, _TRAINING_SEQUENCES, _LEARNING_RATE = 48, 96, 0.03
 _SHORTENED_SHARE = 0.2
-_CHUNK_BYTES, _CHUNK_OVERLAP, _CHUNKS_AT_ONCE = 384, 32, 384
+_CHUNK_BYTES, _CHUNK_OVERLAP, _CHUNKS_AT_ONCE = 384, 32, 768
 
 
 class ByteGru:
@@ -54,8 +54,7 @@ class ByteGru:
 
     def label_bytes(self, symbols: np.ndarray) -> np.ndarray:
         """Probabilities as (class, time, sequence) for rows of `symbols`."""
-        states = [state for state, *_ in self._run(_input_rows(symbols))]
-        return self._probabilities(np.stack(states, axis=1))
+        return self._probabilities(self._run(_input_rows(symbols)), *symbols.shape)
 
     def gradients(self, symbols: np.ndarray, labels: np.ndarray) -> Weights:
         """Backpropagation through time of the mean cross-entropy over all bytes."""
@@ -63,7 +62,7 @@ class ByteGru:
         trace = list(self._run(rows))
         states = np.stack([state for state, *_ in trace], axis=1)
         units = states.shape[-1]
-        errors = self._probabilities(states)
+        errors = self._probabilities(trace, *symbols.shape)
         errors[labels, :, np.arange(len(labels))] -= 1
         is_byte = symbols.T != PADDING
         errors *= is_byte / max(is_byte.sum(), 1)
@@ -111,13 +110,15 @@ class ByteGru:
             state += candidate
             yield state, reset, update, candidate, recalled[2]
 
-    def _probabilities(self, states: np.ndarray) -> np.ndarray:
-        _, times, sequences, units = states.shape
-        flat = states.reshape(2, -1, units).swapaxes(1, 2)
-        forward, backward = (self.weights["output"] @ flat).reshape(2, -1, times, sequences)
-        logits = forward + backward[:, ::-1] + self.weights["bias"]
-        odds = np.exp(logits - logits.max(axis=0))
-        return odds / odds.sum(axis=0)
+    def _probabilities(self, trace: Iterable[tuple], sequences: int, times: int) -> np.ndarray:
+        odds = np.tile(self.weights["bias"], (1, times, sequences))
+        for time, (state, *_) in enumerate(trace):
+            forward, backward = self.weights["output"] @ state.swapaxes(1, 2)
+            odds[:, time] += forward
+            odds[:, -1 - time] += backward
+        odds -= odds.max(axis=0)
+        np.exp(odds, out=odds)
+        return np.divide(odds, odds.sum(axis=0), out=odds)
 
 
 def _input_rows(symbols: np.ndarray) -> np.ndarray:

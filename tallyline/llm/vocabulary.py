@@ -6,8 +6,6 @@ from dataclasses import dataclass
 from itertools import pairwise
 from pathlib import Path
 
-# Cuts text into contractions, words, numbers, punctuation and white space before any merge.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
 
 
@@ -16,7 +14,6 @@ class Vocabulary:
     """The bytes of each token with its rank, which is both its id and its turn to be merged."""
 
     ranks: dict[bytes, int]
-    split_pattern: str = SPLIT_PATTERN
 
     def __post_init__(self):
         if any(bytes([byte]) not in self.ranks for byte in range(256)):
