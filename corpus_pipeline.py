@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.llm import bpe, mixing
-from tallyline.llm.columns import word_count
+from tallyline.llm.columns import text_or_empty, word_count
 from tallyline.llm.quality import QualityClassifier
 from tallyline.llm.queries import SOURCE_WEIGHTS
 from tallyline.llm.secret_examples import starter_findings
@@ -45,14 +45,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each row's text by `token_ids`, and say whether they decode to it. Null has none."""
     vocabulary = Vocabulary.load()
-    hashed = docs.withColumn("text_sha256", F.expr("sha2(coalesce(text, ''), 256)"))
-    decoded = F.sha2(bpe.decode("token_ids", vocabulary), 256)
-    return bpe.encode(hashed, vocabulary).withColumns(
-        {
-            "n_tokens": F.size("token_ids").cast("long"),
-            "round_trips": decoded == F.col("text_sha256"),
-        }
-    )
+    round_trips = bpe.decode("token_ids", vocabulary) == text_or_empty("text").cast("binary")
+    added = {"n_tokens": F.size("token_ids").cast("long"), "round_trips": round_trips}
+    return bpe.encode(docs, vocabulary).withColumns(added).drop("text")
 
 
 STAGES = [
