@@ -51,7 +51,7 @@ class LanguageIdentifier:
         network = ByteGru(max(len(languages), 1), units, rng)
         if len(languages) > 1:
             network.fit(ByteTexts(sample["text"].combine_chunks()), labels, steps, rng)
-        return cls(tuple(languages) or (UNDETERMINED,), network)
+        return cls(tuple(languages), network)
 
     def identify(self, docs: DataFrame, text: str = "text") -> DataFrame:
         """Add `lang_pred`, `score` and `lang_shares`, replacing columns of those names.
@@ -62,11 +62,12 @@ class LanguageIdentifier:
         bytes labelled with it, which reveals mixed documents. A text that is null or has no
         letter is `und` with score 0 and no shares. Repeated rows are judged alike.
         """
-        network, names = self.network, np.array(self.languages, object)
+        network, is_trained = self.network, bool(self.languages)
+        names = np.array(self.languages or [UNDETERMINED], object)
 
         @F.arrow_udf("lang_pred string, score double, lang_shares map<string,double>")
         def predict(texts: pa.Array) -> pa.Array:
-            known = pc.match_substring_regex(texts, _LETTER).to_numpy(zero_copy_only=False)
+            known = np.asarray(pc.match_substring_regex(texts, _LETTER)) & is_trained
             means, shares = network.pool(ByteTexts(texts))
             best = np.where(known, names[means.argmax(axis=1)], UNDETERMINED)
             lang_shares = pa.MapArray.from_arrays(
