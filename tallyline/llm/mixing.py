@@ -6,8 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.llm.columns import uniform_draw
-from tallyline.llm.joins import join_lookup
-from tallyline.operators.groups import Groups, row_number
+from tallyline.operators.groups import Groups, join_lookup, row_number
 from tallyline.storage import materialize
 
 # Adds a `weight` to a table with one row per `source`.

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.llm.columns import bind, uniform_draw
-from tallyline.llm.joins import join_lookup
+from tallyline.operators.groups import join_lookup
 from tallyline.storage import materialize
 
 

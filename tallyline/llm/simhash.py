@@ -16,10 +16,9 @@ from pyspark.sql import functions as F
 
 from tallyline.llm.columns import text_or_empty
 from tallyline.llm.components import connected_components
-from tallyline.llm.joins import join_lookup
 from tallyline.llm.tasks.bit_slices import spanning_links
 from tallyline.llm.tasks.shingles import simhash
-from tallyline.operators.groups import Groups
+from tallyline.operators.groups import Groups, join_lookup
 from tallyline.storage import materialize
 
 # Shuffling and sorting a fingerprint costs about as much as this many bit-sliced comparisons.

@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyline.llm import urls
 from tallyline.llm.components import connected_components
-from tallyline.llm.joins import join_lookup
-from tallyline.operators.groups import Groups
+from tallyline.operators.groups import Groups, join_lookup
 from tallyline.storage import materialize
 
 ALLOW, BLOCK = "allow", "block"

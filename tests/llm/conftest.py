@@ -3,8 +3,7 @@
 import pytest
 from pyspark.sql import SparkSession
 
-from tallyline.llm.joins import MAX_BROADCAST_ROWS_SETTING
-from tallyline.operators.groups import MIN_HOT_ROWS_SETTING
+from tallyline.operators.groups import MAX_BROADCAST_ROWS_SETTING, MIN_HOT_ROWS_SETTING
 
 
 @pytest.fixture(scope="session")
