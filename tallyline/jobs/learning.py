@@ -3,7 +3,6 @@
 import logging
 from datetime import date
 
-from pyspark.ml import PipelineModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import DataFrame
 
@@ -80,11 +79,11 @@ def _split(lines: DataFrame, rules: DecisionTable, cut_off: date) -> tuple[DataF
     return dispatched.where("is_past"), dispatched.where("NOT is_past")
 
 
-def _save(model: PipelineModel, predictions: DataFrame, output: str, name: str) -> DataFrame:
+def _save(model: DataFrame, predictions: DataFrame, output: str, name: str) -> DataFrame:
     """Store ``<name>_model`` and ``<name>_predicted``, and return the stored predictions."""
     stored, _ = side_by_side(
         predictions.sparkSession,
         lambda: write_table(predictions, output, f"{name}_predicted"),
-        lambda: model.write().overwrite().save(f"{output}/{name}_model"),
+        lambda: write_table(model, output, f"{name}_model"),
     )
     return stored

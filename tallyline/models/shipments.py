@@ -1,25 +1,24 @@
 """Predicting, for a newly dispatched request, whether it will come back and how long it takes.
 
-Both models see only what is known at dispatch: the carrier and where the parcel goes.
+Both models see only what is known at dispatch: the carrier and where the parcel goes. A model is
+a table with an `effect` for each `feature` and `code`, and a prediction adds up the effects of a
+request's codes. So any number of areas gets its own, and an unseen code simply adds nothing.
 """
 
+import math
 from datetime import date
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 
 from tallyline.functions.sql import exprs
+from tallyline.operators.groups import join_lookup
+from tallyline.storage import materialize
 
+# From coarse to fine: each feature explains what those before it leave.
 FEATURES = ("transporter", "division_code", "zone_code", "area_code")
 
-# Hashing bounds the model's size, and needs no special case for null or unseen codes.
-MAX_HASH_BITS = 20
-_SLOTS_PER_CODE = 4
-_CODES = " + ".join(f"approx_count_distinct({name})" for name in FEATURES)
+_BASELINE = "baseline"
+_CHANCE = "(1 / (1 + exp(-score)))"
 
 # Predictions are rounded so that the order in which tasks finish cannot show in them.
 _DIGITS = 6
@@ -36,65 +35,71 @@ def shipments(timeline: DataFrame, cut_off: date) -> DataFrame:
     )
 
 
-def fit_return_risk(past: DataFrame, shrinkage: float = 10.0) -> PipelineModel:
-    """A logistic regression for `returned`. `shrinkage` pulls thinly seen codes to the average."""
+def fit_return_risk(past: DataFrame, shrinkage: float = 10.0) -> DataFrame:
+    """Effects on the log odds of `returned`. `shrinkage` pulls thinly seen codes towards none."""
     closed = past.where("returned IS NOT NULL").selectExpr(*FEATURES, "double(returned) AS label")
-    examples = closed.groupBy(*closed.columns).agg(*exprs("count(*) AS weight"))
-    count, codes = closed.selectExpr("count(*)", _CODES).first()
-    regression = LogisticRegression(
-        weightCol="weight",
-        regParam=shrinkage / (count + 2),
-        standardization=False,
-        maxIter=20,
-        tol=1e-5,
-    )
-    return Pipeline(stages=[_hasher(codes), regression]).fit(_with_prior(examples, 0, 1))
+    count, returns = closed.selectExpr("count(*)", "coalesce(sum(label), 0)").first()
+    log_odds = math.log((returns + 1) / (count - returns + 1))
+    return _fit_effects(closed, log_odds, _CHANCE, f"{_CHANCE} * (1 - {_CHANCE})", shrinkage)
 
 
-def score_return_risk(model: PipelineModel, requests: DataFrame) -> DataFrame:
+def score_return_risk(model: DataFrame, requests: DataFrame) -> DataFrame:
     """Add `return_risk`, the predicted chance of a return."""
-    scored = model.transform(requests).withColumn("chances", vector_to_array("probability"))
-    return scored.selectExpr(*requests.columns, f"round(chances[1], {_DIGITS}) AS return_risk")
+    risk = f"round({_CHANCE}, {_DIGITS}) AS return_risk"
+    return _score(model, requests).selectExpr(*requests.columns, risk)
 
 
-def fit_transit_days(past: DataFrame, shrinkage: float = 2.0) -> PipelineModel:
-    """A ridge regression for `transit_days`.
+def fit_transit_days(past: DataFrame, shrinkage: float = 2.0) -> DataFrame:
+    """Effects on `transit_days`.
 
     Mistyped dates give absurd durations, so durations count only up to Tukey's outer fence.
     """
     timed = past.where("transit_days IS NOT NULL")
-    spread = "percentile(transit_days, array(0.25, 0.5, 0.75))"
-    count, codes, quartiles = timed.selectExpr("count(*)", _CODES, spread).first()
+    (quartiles,) = timed.selectExpr("percentile(transit_days, array(0.25, 0.5, 0.75))").first()
     lower, median, upper = quartiles or (0, 0, 0)
     fence = upper + 3 * max(upper - lower, 1)
-    examples = timed.groupBy(*FEATURES).agg(
-        *exprs(f"avg(least(transit_days, {fence}D)) AS label", "count(*) AS weight")
-    )
-    regression = LinearRegression(
-        weightCol="weight",
-        regParam=shrinkage / (count + 1),
-        standardization=False,
-        solver="l-bfgs",
-        maxIter=20,
-        tol=1e-4,
-    )
-    return Pipeline(stages=[_hasher(codes), regression]).fit(_with_prior(examples, median))
+    labelled = timed.selectExpr(*FEATURES, f"least(transit_days, {fence}D) AS label")
+    return _fit_effects(labelled, median, "score", "1", shrinkage)
 
 
-def score_transit_days(model: PipelineModel, requests: DataFrame) -> DataFrame:
+def score_transit_days(model: DataFrame, requests: DataFrame) -> DataFrame:
     """Add `predicted_days`, the expected days in transit."""
-    predicted = f"round(greatest(prediction, 0), {_DIGITS}) AS predicted_days"
-    return model.transform(requests).selectExpr(*requests.columns, predicted)
+    predicted = f"round(greatest(score, 0), {_DIGITS}) AS predicted_days"
+    return _score(model, requests).selectExpr(*requests.columns, predicted)
+
+
+def _fit_effects(
+    labelled: DataFrame, baseline: float, expected: str, curvature: str, shrinkage: float
+) -> DataFrame:
+    """One penalised Newton step per feature. `expected` and `curvature` are SQL over `score`."""
+    cells = labelled.groupBy(*FEATURES).agg(*exprs("count(*) AS weight", "sum(label) AS total"))
+    scored = materialize(cells).selectExpr("*", f"{baseline}D AS score")
+    model = labelled.sparkSession.range(1).selectExpr(
+        f"'{_BASELINE}' AS feature", "'' AS code", f"{baseline}D AS effect"
+    )
+    step = f"sum(total - weight * {expected}) / (sum(weight * {curvature}) + {shrinkage}D)"
+    for feature in FEATURES:
+        codes = scored.groupBy(*exprs(f"'{feature}' AS feature", _code(feature)))
+        effects = materialize(codes.agg(*exprs(f"{step} AS effect")))
+        scored, model = _add_effects(scored, effects, feature), model.union(effects)
+    return model
+
+
+def _score(model: DataFrame, requests: DataFrame) -> DataFrame:
+    baseline = model.where(f"feature = '{_BASELINE}'").first().effect
+    scored = requests.selectExpr("*", f"{baseline}D AS score")
+    for feature in FEATURES:
+        scored = _add_effects(scored, model, feature)
+    return scored
 
 
-def _hasher(codes: int) -> FeatureHasher:
-    """A hasher wide enough that few of so many distinct codes share a weight."""
-    bits = min((_SLOTS_PER_CODE * max(codes, 1000)).bit_length(), MAX_HASH_BITS)
-    return FeatureHasher(inputCols=FEATURES, outputCol="features", numFeatures=2**bits)
+def _add_effects(rows: DataFrame, model: DataFrame, feature: str) -> DataFrame:
+    effects = model.where(f"feature = '{feature}'").select("code", "effect")
+    described = rows.drop("score").columns
+    joined = join_lookup(rows.selectExpr("*", _code(feature)), effects, "code", described)
+    return joined.selectExpr(*described, "score + coalesce(effect, 0) AS score")
 
 
-def _with_prior(examples: DataFrame, *labels: float) -> DataFrame:
-    """Add a featureless example per label, so that a model exists however little was seen."""
-    values = ", ".join(f"({label}D, 1L)" for label in labels)
-    prior = examples.sparkSession.sql(f"VALUES {values} AS prior(label, weight)")
-    return examples.unionByName(prior, allowMissingColumns=True)
+def _code(feature: str) -> str:
+    """A missing code is learnt like any other."""
+    return f"coalesce({feature}, '') AS code"

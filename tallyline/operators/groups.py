@@ -20,6 +20,10 @@ from tallyline.session import shuffle_partitions
 MIN_HOT_ROWS_SETTING = "spark.tallyline.minHotRows"
 DEFAULT_MIN_HOT_ROWS = 5_000
 
+# A session setting: `join_lookup` never broadcasts a table with more rows than this.
+MAX_BROADCAST_ROWS_SETTING = "spark.tallyline.maxBroadcastRows"
+DEFAULT_MAX_BROADCAST_ROWS = 100_000
+
 _SAMPLED_PER_HOT_KEY = 50
 _SAMPLED_PER_SLICE = 20
 _SLICES_PER_SHARE = 8
@@ -208,6 +212,17 @@ class Groups:
         return f"aggregate(array({steps}), 0, (low, step) -> IF({passed}, low + step, low))"
 
 
-def broadcast_if_small(table: DataFrame, max_rows: int = 100_000) -> DataFrame:
+def broadcast_if_small(table: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
     """Mark a lookup table for broadcast if it has at most `max_rows` rows."""
     return F.broadcast(table) if table.limit(max_rows + 1).count() <= max_rows else table
+
+
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, key: str, spread_by: Sequence[str], how: str = "left"
+) -> DataFrame:
+    """Join on `key`: by broadcast if `lookup` is small, else salting hot keys by `spread_by`."""
+    limit = rows.sparkSession.conf.get(MAX_BROADCAST_ROWS_SETTING, str(DEFAULT_MAX_BROADCAST_ROWS))
+    marked = broadcast_if_small(lookup, int(limit))
+    if marked is lookup:
+        return Groups(rows, [key], spread_by).join(rows, lookup, how)
+    return rows.join(marked, key, how)

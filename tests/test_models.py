@@ -4,7 +4,6 @@ from datetime import date
 
 import numpy as np
 import pytest
-from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from tallyline.functions.funnel import STAGES
@@ -42,7 +41,7 @@ def test_return_risk_ranks_later_requests_without_seeing_their_outcomes(spark, f
     risks = dict(values(again, "request_id", "return_risk"))
     assert risks == pytest.approx(scored.return_risk.to_dict(), abs=2e-6)
 
-    saved = PipelineModel.load(f"{output}/returns_model")
+    saved = spark.read.parquet(f"{output}/returns_model")
     assert 0 < shipments.score_return_risk(saved, unseen_request(spark)).first().return_risk < 1
 
 
