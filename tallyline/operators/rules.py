@@ -1,40 +1,41 @@
 """The decision table, which maps the set of a request's line statuses to its final status."""
 
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyline.errors import JobError
 from tallyline.functions.funnel import NO_RULE, normal_status, status_set
-from tallyline.functions.sql import exprs, literal, literals, named, quoted
+from tallyline.functions.sql import exprs, literal, named, quoted
 from tallyline.operators.groups import Groups
 from tallyline.schema import require_columns
 
-MAX_RULE_STATUSES = 4_096
 MAX_BROADCAST_CELLS = 1_000_000
-_WORD_BITS = 64
 
 
-class DecisionTable:
-    """Compiled rules. Only an equal set matches, and of equal sets the last rule wins.
+def with_status(lines: DataFrame) -> DataFrame:
+    """Add each line's normal `status`."""
+    return lines.withColumns(named(status=normal_status()))
+
+
+def gathered_statuses(where: str = "true") -> str:
+    """Aggregate: as `statuses`, the sorted set of `status` over the rows that meet a condition."""
+    return f"sort_array(collect_set(IF({where}, status, NULL))) AS statuses"
 
-    A set travels as a bit mask: each status that some rule names has a bit, and all other
-    statuses share one that no rule has. Lines therefore reduce to a fixed-width value before
-    any shuffle, however many of them a request has and whatever was typed into them.
-    """
+
+def request_status_sets(lines: DataFrame, *aggregates: str) -> DataFrame:
+    """One row per request: its sorted `statuses`, and any further aggregates of its lines."""
+    requests = with_status(lines.where("request_id IS NOT NULL")).groupBy("request_id")
+    return requests.agg(*exprs(gathered_statuses(), *aggregates))
+
+
+class DecisionTable:
+    """Compiled rules, of any number. Only an equal set matches, and the last such rule wins."""
 
     def __init__(self, rule_sets: DataFrame):
-        """Compile rows of `rule_seq`, `statuses` (a `status_set`) and `final_answer`."""
+        """Take rows of `rule_seq`, `statuses` (a `status_set`) and `final_answer`."""
         self.rule_sets = rule_sets
-        members = rule_sets.selectExpr("explode(statuses) AS status").groupBy("status").count()
-        cells_by_status = dict(members.limit(MAX_RULE_STATUSES + 1).collect())
-        if len(cells_by_status) > MAX_RULE_STATUSES:
-            raise JobError(f"the rules name more than {MAX_RULE_STATUSES} different statuses")
-        self._statuses = sorted(cells_by_status)
-        self._is_small = sum(cells_by_status.values()) <= MAX_BROADCAST_CELLS
-        words = len(self._statuses) // _WORD_BITS + 1
-        self.mask_columns = [f"status_mask_{word}" for word in range(words)]
 
     @classmethod
     def from_rules(cls, rules: DataFrame) -> "DecisionTable":
@@ -50,32 +51,25 @@ class DecisionTable:
         combined = "hex(coalesce(bit_xor(xxhash64(to_json(struct(*)))), 0))"
         return self.rule_sets.selectExpr(combined).first()[0]
 
-    def with_masks(self, lines: DataFrame) -> DataFrame:
-        """The lines that belong to a request, each with its normal `status` and that one's mask."""
-        lines = lines.where("request_id IS NOT NULL").withColumns(named(status=normal_status()))
-        return lines.withColumns(named(**self._masks("status")))
-
-    def merged_masks(self, where: str = "true") -> list[str]:
-        """Aggregates: the mask of a group's rows from `with_masks` that meet a condition."""
-        return [f"bit_or({name}) FILTER (WHERE {where}) AS {name}" for name in self.mask_columns]
-
     def decide(self, rows: DataFrame) -> DataFrame:
-        """Replace the mask of each row by its `final_status` and the winning `rule_seq`."""
-        rule_masks = {
-            name: f"aggregate(statuses, 0L, (mask, member) -> mask | {bit})"
-            for name, bit in self._masks("member").items()
-        }
-        rules = self.rule_sets.withColumns(named(**rule_masks))
-        return self._look_up(rows, rules, self.mask_columns).drop(*self.mask_columns)
-
-    def decide_sets(self, rows: DataFrame) -> DataFrame:
-        """Add `final_status` and the winning `rule_seq` to rows with a sorted `statuses` array."""
-        return self._look_up(rows, self.rule_sets, ["statuses"])
+        """Add `final_status` and the winning `rule_seq` to rows of `request_id` and `statuses`.
+
+        A few sets hold most requests, so they are salted if the rules are too large to broadcast.
+        """
+        winners = self.rule_sets.groupBy("statuses").agg(
+            *exprs("max(rule_seq) AS rule_seq", "max_by(final_answer, rule_seq) AS final_status")
+        )
+        if self._cells <= MAX_BROADCAST_CELLS:
+            matched = rows.join(F.broadcast(winners), "statuses", "left")
+        else:
+            matched = Groups(rows, ["statuses"], ["request_id"]).join(rows, winners)
+        # A rule may answer null, so only its number tells whether one matched.
+        answer = f"IF(rule_seq IS NULL, {literal(NO_RULE)}, final_status)"
+        return matched.withColumns(named(final_status=answer))
 
     def resolve(self, lines: DataFrame, *aggregates: str) -> DataFrame:
         """One row per request with its `final_status` and any further aggregates of its lines."""
-        requests = self.with_masks(lines).groupBy("request_id")
-        return self.decide(requests.agg(*exprs(*self.merged_masks(), *aggregates))).drop("rule_seq")
+        return self.decide(request_status_sets(lines, *aggregates)).drop("statuses", "rule_seq")
 
     def attach(
         self, rows: DataFrame, lines: DataFrame, spread_by: Sequence[str] = ("row_seq",)
@@ -87,19 +81,21 @@ class DecisionTable:
         """
         return Groups(lines, ["request_id"], spread_by).join(rows, self.resolve(lines))
 
-    def _masks(self, status: str) -> dict[str, str]:
-        known = f"CAST(array({literals(self._statuses)}) AS ARRAY<STRING>)"
-        place = f"int(array_position({known}, {status}))"
-        return {
-            name: f"shiftleft(bigint({place} DIV {_WORD_BITS} = {word}), {place} % {_WORD_BITS})"
-            for word, name in enumerate(self.mask_columns)
-        }
+    def settle(self, parts: DataFrame, requests: Groups) -> DataFrame:
+        """Replace the `statuses` of each part of a request by the whole request's `final_status`.
 
-    def _look_up(self, rows: DataFrame, rules: DataFrame, on: list[str]) -> DataFrame:
-        winners = rules.groupBy(*on).agg(
-            *exprs("max(rule_seq) AS rule_seq", "max_by(final_answer, rule_seq) AS final_status")
-        )
-        matched = rows.join(F.broadcast(winners) if self._is_small else winners, on, "left")
-        # A rule may answer null, so only its number tells whether one matched.
-        answer = f"IF(rule_seq IS NULL, {literal(NO_RULE)}, final_status)"
-        return matched.withColumns(named(final_status=answer))
+        Unless one of the `requests` is hot, a window does this in a single pass over the parts.
+        """
+        if requests.has_hot_keys:
+            members = parts.selectExpr("request_id", "explode(statuses) AS status")
+            sets = members.groupBy("request_id").agg(*exprs(gathered_statuses()))
+            whole = requests.join(parts.drop("statuses"), sets)
+        else:
+            sets = "collect_set(statuses) OVER (PARTITION BY request_id)"
+            whole = parts.withColumns(named(statuses=f"sort_array(array_distinct(flatten({sets})))"))
+        settled = self.decide(whole).drop("statuses", "rule_seq")
+        return settled.withColumns(named(final_status="IF(request_id IS NULL, NULL, final_status)"))
+
+    @cached_property
+    def _cells(self) -> int:
+        return self.rule_sets.selectExpr("coalesce(sum(size(statuses)), 0)").first()[0]
