@@ -4,117 +4,88 @@ from pyspark.sql import DataFrame
 
 from tallyline.functions.sql import exprs, literal, literals
 from tallyline.functions.text import fold_case, is_blank, is_usable, strip, without_accents
-from tallyline.operators.groups import Groups
+from tallyline.operators.components import linked_groups
+from tallyline.operators.groups import Groups, whole_group
 from tallyline.operators.identities import customer_identity_groups
-from tallyline.operators.rankings import top_rows
+from tallyline.session import side_by_side
 from tallyline.storage import materialize
 
-# Forms of address that say nothing about who a person is.
-TITLES = ("dr", "doctor", "prof", "professor", "mr", "mrs", "ms", "miss")
+# Forms of address and degrees, which say nothing about who a person is.
+TITLES = ("dr", "doctor", "prof", "professor", "mr", "mrs", "ms", "miss", "md", "mbbs", "phd")
 
-_AFFILIATION = literal(r"(?s)[,\n\r].*")
+# Words that show a part of an account name, between commas or line breaks, to describe a place.
+PLACE_WORDS = ("c/o", "block", "center", "centre", "clinic", "floor", "hospital", "road", "street")
+
+_PART_END = literal(r"[,\n\r]")
+_PLACE = literal(rf"\b({'|'.join(PLACE_WORDS)})\b")
 _NOT_A_WORD = literal(r"[^\p{L}\p{M}\p{N}]+")
+_TERRITORY_DIGITS = 32
 
 
 def person_name(account_name: str) -> str:
-    """SQL for the person in an account name, as lower-case words without titles or accents.
+    """SQL for the person in a whole account name, as lower-case words without titles or accents.
 
-    What follows a comma or a line break names the clinic, not the person.
+    Later parts that describe a place are left out.
     """
-    person = without_accents(fold_case(f"regexp_replace({account_name}, {_AFFILIATION}, '')"))
+    parts = f"split({without_accents(fold_case(account_name))}, {_PART_END})"
+    person = f"array_join(filter({parts}, (part, place) -> place = 0 OR part NOT RLIKE {_PLACE}), ' ')"
     words = f"filter(split({person}, {_NOT_A_WORD}), word -> word NOT IN ('', {literals(TITLES)}))"
     return f"array_join({words}, ' ')"
 
 
 def customer_name_matches(lines: DataFrame, territory: str = "zone_code") -> DataFrame:
-    """Customers who are probably also on file under an unrelated code in the same territory.
+    """Groups of customers in one territory who are probably one person under unrelated codes.
 
     Two names are alike if one edit turns the one person's name into the other's, as written or
-    with the words sorted. Every customer with a namesake of another identity gets one
-    suggestion, so a name shared by thousands gives thousands of rows rather than all pairs.
-    """
-    records = materialize(_named_records(lines, territory))
-    offered = Groups(records, ["name_id"], ["record"]).join(records, _namesakes(records), "inner")
-    match = "IF(record.identity_code = low.identity_code, high, low) AS match"
-    suggestions = offered.selectExpr("territory", "record", match).selectExpr(
-        f"territory AS {territory}",
-        "record.customer_code",
-        "record.customer_name",
-        "match.customer_code AS match_code",
-        "match.customer_name AS match_name",
-        f"{_similarity('record.person', 'match.person')} AS similarity",
-    )
-    order = ["similarity DESC", "match_code", "customer_name", "match_name"]
-    return top_rows(suggestions, [territory, "customer_code"], order, 1).drop("rank_no")
-
-
-def _namesakes(records: DataFrame) -> DataFrame:
-    """Per name that several identities bear or nearly bear, two of them as `low` and `high`.
-
-    Bearers of the very same name are preferred. Names that share a pattern differ in one letter
-    only, so the alphabet bounds every window here.
+    with the words sorted. A group holds all that such links connect: `group_code` is its
+    smallest code. Groups whose codes are already known to be one identity are left out.
     """
-    bearers = exprs("min(record) AS low", "max(record) AS high")
-    names = records.groupBy("name_id", "territory").agg(*bearers)
-    spellings = records.select("name_id", "territory", "spelling").distinct()
-    patterns = spellings.selectExpr("name_id", f"explode({_edit_patterns('spelling')}) AS pattern")
-    counted = patterns.selectExpr("*", "count(*) OVER (PARTITION BY pattern) AS names")
-    shared = counted.where("names > 1").join(names, "name_id")
-    block = "OVER (PARTITION BY pattern, territory)"
-    near = shared.selectExpr(
-        "name_id", f"struct(1 AS edits, min(low) {block} AS low, max(high) {block} AS high) AS pair"
-    )
-    pairs = near.unionByName(names.selectExpr("name_id", "struct(0 AS edits, low, high) AS pair"))
-    mixed = pairs.where("pair.low.identity_code <> pair.high.identity_code")
-    return mixed.groupBy("name_id").agg(*exprs("min(pair).low AS low", "min(pair).high AS high"))
-
-
-def _sorted_words(name: str) -> str:
-    return f"array_join(array_sort(split({name}, ' ')), ' ')"
-
-
-def _named_records(lines: DataFrame, territory: str) -> DataFrame:
-    """Each customer's names per territory, once per `spelling`, with the customer's `record`."""
     known = lines.where(f"{is_usable('customer_code')} AND NOT {is_blank(territory)}").selectExpr(
-        f"{strip(territory)} AS territory",
+        f"{strip(territory)} AS {territory}",
         f"{strip('customer_code')} AS customer_code",
         "customer_name",
     )
-    people = (
-        known.groupBy(*known.columns)
-        .count()
-        .selectExpr("*", f"{person_name('customer_name')} AS person")
-        .groupBy("territory", "customer_code", "person")
-        .agg(*exprs("max_by(customer_name, struct(count, customer_name)) AS customer_name"))
+    member = f"md5({territory}) || customer_code AS member"
+    names = materialize(known.groupBy(*known.columns).count().selectExpr("*", member))
+    groups, identities = side_by_side(
+        lines.sparkSession,
+        lambda: linked_groups(materialize(_name_patterns(names, territory))),
+        lambda: customer_identity_groups(lines).select("customer_code", "identity_code"),
+    )
+    usual_name = "max_by(customer_name, struct(count, customer_name)) AS customer_name"
+    customers = names.groupBy("member", territory, "customer_code").agg(*exprs(usual_name))
+    grouped = materialize(
+        Groups(names, ["customer_code"], [territory]).join(
+            customers.join(groups.where("group_size > 1"), "member"), identities
+        )
     )
-    identified = Groups(known, ["customer_code"], ["territory", "customer_name"]).join(
-        people, customer_identity_groups(lines).selectExpr("customer_code", "identity_code")
+    compared = Groups(grouped, ["group_code"], ["member"]).with_columns(
+        grouped,
+        low=whole_group("min", "identity_code"),
+        high=whole_group("max", "identity_code"),
     )
-    spellings = f"array_except(array(person, {_sorted_words('person')}), array('', NULL))"
-    return identified.selectExpr("*", f"explode({spellings}) AS spelling").selectExpr(
-        "unhex(md5(to_json(struct(territory, spelling)))) AS name_id",
-        "territory",
-        "spelling",
-        "struct(identity_code, customer_code, customer_name, person) AS record",
+    group_code = f"substring(group_code, {_TERRITORY_DIGITS + 1}) AS group_code"
+    return compared.where("low <> high").selectExpr(
+        territory, "customer_code", "customer_name", group_code, "group_size"
     )
 
 
-def _edit_patterns(name: str) -> str:
-    """SQL for keys that two names in a territory share if they are at most one edit apart.
+def _name_patterns(names: DataFrame, territory: str) -> DataFrame:
+    """Each `member` with every `link` that it shares with the names at most one edit away.
 
-    Each key hashes the name with a wildcard in place of one letter, or between two letters.
+    A link hashes the name with a wildcard in place of one letter, or between two letters.
     """
 
     def wildcards(covered: int) -> str:
-        pattern = f"overlay({name} PLACING '*' FROM place FOR {covered})"
-        places = f"sequence(1, length({name}) + {1 - covered})"
-        return f"transform({places}, place -> xxhash64(territory, {pattern}))"
-
-    return f"concat({wildcards(1)}, {wildcards(0)})"
-
-
-def _similarity(name: str, other: str) -> str:
-    """SQL for the share of letters that need no edit, in the word order that fits best."""
-    spellings = [(person, _sorted_words(person)) for person in (name, other)]
-    distances = (f"levenshtein({a}, {b})" for a in spellings[0] for b in spellings[1])
-    return f"1 - least({', '.join(distances)}) / greatest(length({name}), length({other}))"
+        pattern = f"overlay(spelling PLACING '*' FROM place FOR {covered})"
+        places = f"sequence(1, length(spelling) + {1 - covered})"
+        link = f"struct(hash({territory}) AS territory, xxhash64({territory}, {pattern}) AS name)"
+        return f"transform({places}, place -> {link})"
+
+    in_word_order = "array_join(array_sort(split(person, ' ')), ' ')"
+    spellings = f"array_except(array(person, {in_word_order}), array('', NULL))"
+    return (
+        names.selectExpr("*", f"{person_name('customer_name')} AS person")
+        .selectExpr("*", f"explode({spellings}) AS spelling")
+        .selectExpr("member", f"explode(concat({wildcards(1)}, {wildcards(0)})) AS link")
+    )

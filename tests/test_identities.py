@@ -50,6 +50,11 @@ def test_namesakes_are_suggested_unless_linked_or_far_apart(spark):
         ("B1", "Dr. Omar Vance\nc/o Clinic", {}),
         ("B2", "Prof Omar Vence", {}),
         ("B3", "Dr Omar Vance", {"zone_code": "ZN2"}),
+        ("B4", "Omar Vance", {}),
+        ("B5", "Omar Vence, MD", {}),
+        ("A3", "Holt, Renee", {}),
+        ("S1", "Smith, John", {}),
+        ("S2", "Smith, Mary", {}),
         ("L1", "Dr Lin Park", {"customer_alt_code": "7"}),
         ("L2", "Dr Lin Park", {"customer_alt_code": "7"}),
         ("N1", None, {}),
@@ -60,11 +65,9 @@ def test_namesakes_are_suggested_unless_linked_or_far_apart(spark):
 
     found = customer_name_matches(tracker(spark, *lines))
 
-    assert values(found, "customer_code", "match_code", "round(similarity, 2)") == [
-        ("A1", "A2", 1.0),
-        ("A2", "A1", 1.0),
-        ("B1", "B2", 0.9),
-        ("B2", "B1", 0.9),
+    assert values(found, "customer_code", "group_code", "group_size") == [
+        *((code, "A1", 3) for code in ("A1", "A2", "A3")),
+        *((code, "B1", 4) for code in ("B1", "B2", "B4", "B5")),
     ]
 
 
@@ -82,9 +85,11 @@ def test_name_matching_misses_nobody_that_comparing_all_pairs_finds(splitting_sp
 
     matches = analysis.customer_name_matching(splitting_spark, str(tmp_path))
 
-    found = values(matches, "customer_code", "match_code")
-    assert set(found) <= set(close)
-    assert [code for code, _ in found] == sorted({code for code, _ in close})
+    smallest = {code: code for code, _ in close}
+    while behind := [(a, b) for a, b in close if smallest[b] < smallest[a]]:
+        smallest.update((a, min(smallest[a], smallest[b])) for a, b in behind)
+    found = values(matches, "customer_code", "group_code")
+    assert found == sorted(smallest.items())
     assert 150 < len(found) < len(customers)
 
 
