@@ -61,6 +61,12 @@ def usable(text: str) -> str:
     return f"IF({is_usable(text)}, {strip(text)}, NULL)"
 
 
+def whole_number(text: str) -> str:
+    """The number that an optional minus and 1 to 18 digits spell; null for any other text."""
+    digits = literal(r"^-?\d{1,18}\z")
+    return f"IF({text} RLIKE {digits}, bigint({text}), NULL)"
+
+
 def field(text: str, separator: str, place: int) -> str:
     """One field, from 1, of a text known to have it. Much cheaper than ``split_part``."""
     mark = literal(separator)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from tallyline.functions.dates import read_date
 from tallyline.functions.sql import first_that_applies, named, quoted
-from tallyline.functions.text import is_blank, strip
+from tallyline.functions.text import is_blank, strip, whole_number
 from tallyline.schema import (
     AXES,
     CREATOR_MARKS,
@@ -27,13 +27,16 @@ def conform_tracker(
     """Give tracker columns their names and types, and stop if required ones are missing.
 
     Columns may arrive under their sheet headers. Absent `optional` columns become null. Columns
-    that the tracker does not define are dropped, except one that names a request's creator.
+    that the tracker does not define are dropped, except one that names a request's creator. A
+    quantity given as text is null unless it is a whole number.
     """
     lines = lines.toDF(*(_COLUMN_OF_HEADER.get(name, name) for name in lines.columns))
     require_columns(lines, ["row_seq", *required], "the tracker")
     types = {creator_column(lines.columns): "string", **TRACKER_TYPES}
     sources = {name: quoted(name) for name in lines.columns if name in types}
     sources |= {name: "NULL" for name in optional if name not in sources}
+    if ("quantity", "string") in lines.dtypes:
+        sources["quantity"] = whole_number("quantity")
     casts = (f"CAST({sources[name]} AS {types[name]}) AS {quoted(name)}" for name in sources)
     return lines.selectExpr("row_seq", *casts)
 

@@ -31,6 +31,7 @@ DECODE_ERRORS = (
 # The built-in number formats that show a date or a time.
 _DATE_FORMAT_IDS = {*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59)}
 
+_LAST_ROW = 1_048_576
 _MAX_UNSTREAMED_BYTES = 4 * 2**20
 _FORMAT_DECORATION = re.compile(r'"[^"]*"|\[[^\]]*\]|[\\_*].')
 _ESCAPED_CHARACTER = re.compile(r"_x(?![Dd][89A-Fa-f])([0-9A-Fa-f]{4})_")
@@ -125,11 +126,13 @@ class _Workbook:
         row_no = 0
         for element in self._elements(part, "row", "mergeCell"):
             if element.tag.endswith("row"):
-                row_no = int(element.get("r", row_no + 1))
+                row_no = _row_number(element.get("r", row_no + 1))
                 self._read_row(element, row_no, sheet)
             else:
                 first, _, last = element.attrib["ref"].partition(":")
                 (top, left), (bottom, right) = _position(first), _position(last or first)
+                if bottom < top or right < left:
+                    raise ValueError(f"bad merged range {first}:{last}")
                 sheet.spans[top, left] = (bottom - top + 1, right - left + 1)
         return sheet
 
@@ -193,7 +196,13 @@ def _number_text(stored: str) -> str:
 def _position(cell_name: str) -> Position:
     """The row and column of a cell name such as 'AB12'."""
     letters = cell_name.rstrip(digits)
-    return int(cell_name[len(letters) :]), _column_number(letters)
+    return _row_number(cell_name[len(letters) :]), _column_number(letters)
+
+
+def _row_number(given: str | int) -> int:
+    if not 1 <= int(given) <= _LAST_ROW:
+        raise ValueError(f"bad row {given!r}")
+    return int(given)
 
 
 def _column_number(letters: str) -> int:
