@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyline.errors import JobError
 from tallyline.functions.funnel import ReasonPolicy
-from tallyline.jobs import daily, extracts, learning, mail, refresh, summaries, workbooks
+from tallyline.jobs import daily, extracts, gate, learning, mail, refresh, summaries, workbooks
 from tallyline.jobs.publishing import Delivery
 from tallyline.jobs.result import JobResult, tally
 from tallyline.operators.messages import ZONE_TEMPLATE, MessageTemplate
@@ -27,6 +27,7 @@ from tallyline.operators.release import DRIFT_TOLERANCE
 from tallyline.plans.catalog import all_plans
 from tallyline.schema import DIVISION, UPDATE_SCHEMA, UPLOAD_SCHEMA, ZONE
 from tallyline.session import build_session
+from tallyline.settings import DEFAULT_SETTINGS, Settings
 from tallyline.sinks.owner_files import FileFormat
 from tallyline.sources import paths
 from tallyline.sources.archive import Archive, scan_text_logs
@@ -59,6 +60,7 @@ COMMANDS: dict[str, Callable[..., JobResult]] = {
     "zone-bundle": daily.run_zone_bundle,
     "daily": daily.run_daily,
     "release-check": daily.run_release_check,
+    "release-gate": gate.run_release_gate,
     "slice": extracts.run_slice,
     "quarantine": extracts.run_quarantine,
     "audit-extracts": extracts.run_extract_audit,
@@ -66,10 +68,13 @@ COMMANDS: dict[str, Callable[..., JobResult]] = {
     "division-mail": mail.run_division_mail,
     "resume-mail": mail.run_mail_resume,
     "export-drafts": mail.run_draft_export,
+    "message-drafts": mail.run_message_drafts,
     "import-log": mail.run_log_import,
     "import-cells": workbooks.run_cell_import,
     "import-trackers": workbooks.run_tracker_import,
     "workbook-summary": workbooks.run_workbook_summary,
+    "workbook-daily": workbooks.run_workbook_daily,
+    "diff-exports": refresh.run_snapshot_diff,
     "merge-updates": refresh.run_tracker_merge,
     "refresh-funnel": refresh.run_funnel_refresh,
     "status-history": refresh.run_status_history,
@@ -101,12 +106,15 @@ def _template(given: argparse.Namespace, default: MessageTemplate) -> MessageTem
 # Parameter: its option, how the path is opened, and what it holds.
 _INPUTS: dict[str, tuple[str, Callable[[SparkSession, str], Any], str]] = {
     "lines": ("--tracker", paths.open_tracker, "tracker lines: Parquet, *.csv or *.xlsx"),
+    "old_lines": ("--old", paths.open_tracker, "the earlier export of the tracker"),
+    "new_lines": ("--new", paths.open_tracker, "the later export of the tracker"),
     "rules": ("--rules", paths.open_rules, "decision table: Parquet or *.xlsx"),
     "recipients": ("--recipients", paths.open_recipients, "recipient map: Parquet or *.xlsx"),
     "filed": ("--filed", paths.open_filed_lines, "delivered extracts: Parquet or *.xlsx"),
     "routes": ("--routes", paths.open_routes, "copy routes: Parquet or *.json"),
     "updates": ("--updates", _parquet, "Parquet table of tracker updates"),
     "uploads": ("--uploads", _parquet, "Parquet table of uploaded workbooks"),
+    "contents": ("--contents", _parquet, "Parquet table of the reports' bytes, if not in files"),
     "header_tests": ("--header-tests", _parquet, "Parquet table of header tests"),
     "archive": ("--archive", Archive.from_folder, "folder with the run folders of xlsx reports"),
     "text_log": ("--log", scan_text_logs, "folder of text logs of earlier message runs"),
@@ -163,6 +171,7 @@ def build_parser() -> argparse.ArgumentParser:
     """The parser for all subcommands."""
     parser = argparse.ArgumentParser(prog="tallyline", description="Request-fulfilment reporting.")
     parser.add_argument("--master", help="Spark master, unless spark-submit sets it")
+    parser.add_argument("--settings", metavar="PATH", help="JSON file with your headers and terms")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for command, job in COMMANDS.items():
         about = inspect.getdoc(job)
@@ -172,7 +181,7 @@ def build_parser() -> argparse.ArgumentParser:
                 flag, _, holds = _INPUTS[name]
                 required = not isinstance(None, parameter.annotation)
                 options.add_argument(flag, dest=name, metavar="PATH", required=required, help=holds)
-            elif name != "spark":
+            elif name not in ("spark", "settings"):
                 for setting in _COMPOSED[name][0] if name in _COMPOSED else [name]:
                     options.add_argument(f"--{setting.replace('_', '-')}", **_SETTINGS[setting])
         options.set_defaults(run_at=datetime.now().replace(microsecond=0))
@@ -183,11 +192,15 @@ def run(spark: SparkSession, given: argparse.Namespace) -> JobResult:
     """Check that all of a command's inputs exist, open them, and run its job."""
     job = COMMANDS[given.command]
     parameters = inspect.signature(job).parameters
-    values = {**vars(given), "spark": spark}
+    settings = Settings.from_json(given.settings) if given.settings else DEFAULT_SETTINGS
+    values = {**vars(given), "spark": spark, "settings": settings}
     input_paths = {name: values[name] for name in parameters if name in _INPUTS and values[name]}
     require_paths(spark, input_paths.values())
     for name, path in input_paths.items():
-        values[name] = _INPUTS[name][1](spark, path)
+        open_input = _INPUTS[name][1]
+        if "settings" in inspect.signature(open_input).parameters:
+            open_input = partial(open_input, settings=settings)
+        values[name] = open_input(spark, path)
     for name in parameters.keys() & _COMPOSED.keys():
         values[name] = _COMPOSED[name][1](given, parameters[name].default)
     return job(**{name: values[name] for name in parameters})

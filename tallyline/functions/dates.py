@@ -1,5 +1,8 @@
 """Reading dates and times from text, independent of time zone and locale."""
 
+import re
+from collections.abc import Sequence
+
 from tallyline.functions.sql import literal
 from tallyline.functions.text import byte_at, or_empty
 
@@ -7,21 +10,39 @@ YEAR = r"(?!0000)\d{4}"
 DAY = rf"{YEAR}-\d\d-\d\d"
 TIME_OF_DAY = r"(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d"
 
+# The shapes of dates that are read unless others are given. A part in brackets may be absent.
+DATE_SHAPES = ("yyyy-MM-dd[ HH:mm:ss]", "MM/dd/yyyy")
+DATE_FIELDS = ("yyyy", "MM", "dd")
+
 _PADDING = r"\p{IsWhite_Space}*"
-_YEAR_FIRST = literal(rf"^{_PADDING}({DAY})(?: {TIME_OF_DAY})?{_PADDING}\z")
-_MONTH_FIRST = literal(rf"^{_PADDING}(\d\d)/(\d\d)/({YEAR}){_PADDING}\z")
+_SHAPE_PARTS = {
+    "yyyy": f"(?<year>{YEAR})",
+    "MM": r"(?<month>\d\d)",
+    "dd": r"(?<day>\d\d)",
+    "HH:mm:ss": TIME_OF_DAY,
+    "[": "(?:",
+    "]": ")?",
+}
 
 
-def read_date(text: str) -> str:
-    """The day in text shaped ``yyyy-MM-dd``, ``yyyy-MM-dd HH:mm:ss`` or ``MM/dd/yyyy``.
+def read_date(text: str, shapes: Sequence[str] = DATE_SHAPES) -> str:
+    """The day in a text, going by the first of the `shapes` that it has.
 
     Padding is ignored. Nothing is guessed: other shapes and impossible values give null.
     """
-    return f"""try_cast(CASE
-        WHEN {_is_plain_day(text)} THEN {text}
-        WHEN {text} RLIKE {_YEAR_FIRST} THEN regexp_extract({text}, {_YEAR_FIRST}, 1)
-        WHEN {text} RLIKE {_MONTH_FIRST} THEN regexp_replace({text}, {_MONTH_FIRST}, '$3-$1-$2')
-    END AS DATE)"""
+    in_order = literal("${year}-${month}-${day}")
+    branches = [f"WHEN {_is_plain_day(text)} THEN {text}"] if shapes[0] == DATE_SHAPES[0] else []
+    branches += (
+        f"WHEN {text} RLIKE {pattern} THEN regexp_replace({text}, {pattern}, {in_order})"
+        for pattern in map(_shape_pattern, shapes)
+    )
+    return f"try_cast(CASE {' '.join(branches)} END AS DATE)"
+
+
+def _shape_pattern(shape: str) -> str:
+    parts = re.split(f"({'|'.join(map(re.escape, _SHAPE_PARTS))})", shape)
+    pattern = "".join(_SHAPE_PARTS.get(part, re.escape(part)) for part in parts)
+    return literal(rf"^{_PADDING}{pattern}{_PADDING}\z")
 
 
 def _is_plain_day(text: str) -> str:

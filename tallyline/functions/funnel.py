@@ -1,6 +1,7 @@
 """The vocabulary of the fulfilment funnel: statuses, stages and return reasons."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
+from dataclasses import dataclass
 from enum import StrEnum
 
 from tallyline.functions.sql import first_that_applies, literal, literals
@@ -73,6 +74,20 @@ class ReasonPolicy(StrEnum):
     WITH_HOLD = "with_hold"
 
 
+@dataclass(frozen=True)
+class Vocabulary:
+    """The stage that counts each final status, and the reason that each phrase stands for."""
+
+    stages: Mapping[str, str]
+    reasons: Mapping[str, str]
+
+
+STANDARD_VOCABULARY = Vocabulary(
+    stages={status: stage for stage, texts in STAGE_STATUSES.items() for status in texts},
+    reasons={phrase: reason for reason, phrase in REASON_PHRASES.items()},
+)
+
+
 def normal_status(status: str = "request_status") -> str:
     """A line status as rules compare it: stripped and case-folded. Inner spaces still matter."""
     return f"coalesce({fold_case(strip(status))}, {literal(MISSING_STATUS)})"
@@ -89,14 +104,18 @@ def status_set_text(statuses: str) -> str:
     return f"array_join({statuses}, ' | ')"
 
 
-def in_stages(stages: Iterable[str], status: str = "final_status") -> str:
+def in_stages(
+    stages: Iterable[str], status: str = "final_status", terms: Vocabulary = STANDARD_VOCABULARY
+) -> str:
     """Whether a final status is counted by one of the given stages."""
-    return f"{status} IN ({literals(text for stage in stages for text in STAGE_STATUSES[stage])})"
+    counted = [text for text, stage in terms.stages.items() if stage in stages]
+    return f"{status} IN ({literals(counted)})" if counted else "false"
 
 
-def stage_of(status: str = "final_status") -> str:
+def stage_of(status: str = "final_status", terms: Vocabulary = STANDARD_VOCABULARY) -> str:
     """The name of the stage that counts a final status, else 'unmapped'."""
-    return first_that_applies({stage: in_stages([stage], status) for stage in STAGES}, UNMAPPED)
+    tests = {stage: in_stages([stage], status, terms) for stage in STAGES}
+    return first_that_applies(tests, UNMAPPED)
 
 
 def count_by_stage(stages: Iterable[str] = ALL_STAGES) -> list[str]:
@@ -104,28 +123,38 @@ def count_by_stage(stages: Iterable[str] = ALL_STAGES) -> list[str]:
     return [f"count_if(stage = '{stage}') AS {stage}" for stage in stages]
 
 
-def funnel_counts(rep: str = "rep_email") -> list[str]:
+def funnel_counts(rep: str = "rep_email", terms: Vocabulary = STANDARD_VOCABULARY) -> list[str]:
     """Aggregates: reach and stage counts over a group of facts."""
     return [
         f"count(DISTINCT {rep}) AS unique_reps",
         "count(DISTINCT customer_code) AS unique_customers",
         "count(*) AS requests_raised",
-        *(f"count_if({in_stages(stages)}) AS {name}" for name, stages in COUNTED_STAGES.items()),
+        *(
+            f"count_if({in_stages(stages, terms=terms)}) AS {name}"
+            for name, stages in COUNTED_STAGES.items()
+        ),
     ]
 
 
-def known_phrase(lower_text: str) -> str:
-    """The reason phrase of highest priority that a lower-cased text contains, else null."""
-    phrases = REASON_PHRASES.values()
-    return first_that_applies({text: f"contains({lower_text}, '{text}')" for text in phrases})
+def known_phrase(lower_text: str, terms: Vocabulary = STANDARD_VOCABULARY) -> str:
+    """The standard phrase of the highest reason that a lower-cased text names, else null."""
+    tests = {
+        standard: " OR ".join(
+            f"contains({lower_text}, {literal(phrase)})"
+            for phrase, meant in terms.reasons.items()
+            if meant == reason
+        )
+        for reason, standard in REASON_PHRASES.items()
+    }
+    return first_that_applies({standard: test or "false" for standard, test in tests.items()})
 
 
-def short_reason(text: str = "rto_reason") -> str:
+def short_reason(text: str = "rto_reason", terms: Vocabulary = STANDARD_VOCABULARY) -> str:
     """A free-text reason reduced to its known phrase: '' if it has none, null if it is null."""
-    return f"IF({text} IS NULL, NULL, coalesce({known_phrase(f'lower({text})')}, ''))"
+    return f"IF({text} IS NULL, NULL, coalesce({known_phrase(f'lower({text})', terms)}, ''))"
 
 
-def reason_counts(policy: ReasonPolicy) -> list[str]:
+def reason_counts(policy: ReasonPolicy, terms: Vocabulary = STANDARD_VOCABULARY) -> list[str]:
     """Aggregates: the four reason counts over facts whose `reason` is a `short_reason`."""
     counted = {name: f"reason <=> '{phrase}'" for name, phrase in REASON_PHRASES.items()}
     if policy != ReasonPolicy.WITH_HOLD:
@@ -133,7 +162,8 @@ def reason_counts(policy: ReasonPolicy) -> list[str]:
     if policy == ReasonPolicy.GATED:
         explained = f"{counted['rto_incomplete_address']} OR {counted['rto_refused']}"
         counted["rto_non_contactable"] = f"NOT ({explained})"
-        counted = {name: f"{in_stages(['rto'])} AND {test}" for name, test in counted.items()}
+        returned = in_stages(["rto"], terms=terms)
+        counted = {name: f"{returned} AND {test}" for name, test in counted.items()}
     return [f"count_if({counted[name]}) AS {name}" for name in REASON_COUNTS]
 
 

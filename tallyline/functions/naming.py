@@ -8,6 +8,7 @@ from tallyline.functions.sql import literal
 from tallyline.schema import AXES, Axis
 
 _SEPARATORS = literal(" /\\")
+_PART_NUMBER = r"_([2-9]|[1-9]\d{1,17})\.xlsx\z"
 
 
 @dataclass(frozen=True)
@@ -55,3 +56,20 @@ def report_path_pattern() -> str:
     axes = "|".join(axis.name for axis in AXES)
     kinds = "|".join(rf"{k.folder_word}_{k.stamp_pattern}/\1_{k.file_word}" for k in REPORT_KINDS)
     return rf"(?<![^/])({axes})_(?:{kinds})_[^_/]+_[^/]*\.xlsx\z"
+
+
+def as_later_part(path: str) -> str:
+    """SQL that reads a path as a later part: the `first_path` it continues, and its `part_no`.
+
+    Parts add ``_2``, ``_3`` and so on to the first one's name. Other paths have no `part_no`.
+    """
+    suffix = literal(_PART_NUMBER)
+    return (
+        f"struct(regexp_replace({path}, {suffix}, '.xlsx') AS first_path,"
+        f" try_cast(regexp_extract({path}, {suffix}) AS bigint) AS part_no)"
+    )
+
+
+def first_part(path: str) -> str:
+    """SQL for the path of a stamped report's first part; for that part it is its own."""
+    return f"regexp_replace({path}, {literal(rf'(?<=_{DETAIL.stamp_pattern}){_PART_NUMBER}')}, '.xlsx')"

@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyline.errors import JobError, MissingInputError
 from tallyline.functions.naming import REPORT_KINDS, SUMMARY
-from tallyline.functions.sql import literal, named
+from tallyline.functions.sql import first_that_applies, literal, named
 from tallyline.jobs.publishing import count_files
 from tallyline.jobs.result import JobResult, tally
 from tallyline.operators.addresses import division_addresses, zone_addresses, zone_cc_lists
 from tallyline.operators.archive import latest_report_files, latest_runs, report_manifest
+from tallyline.operators.attachments import MESSAGE_KEY, attachment_figures, with_attachment_paths
 from tallyline.operators.cleaning import conform_tracker
 from tallyline.operators.html import sheet_tables
 from tallyline.operators.mail_log import log_entries, stray_lines
@@ -27,6 +28,7 @@ from tallyline.operators.messages import (
 )
 from tallyline.schema import AXES, DIVISION, ZONE, Axis
 from tallyline.session import side_by_side
+from tallyline.settings import DEFAULT_SETTINGS, Settings
 from tallyline.sinks.owner_files import draft_files, start_run_folder
 from tallyline.sources.archive import Archive
 from tallyline.storage import materialize, write_table
@@ -44,14 +46,15 @@ def run_zone_mail(
     run_at: datetime,
     copy_areas: bool = False,
     template: MessageTemplate = ZONE_TEMPLATE,
+    settings: Settings = DEFAULT_SETTINGS,
 ) -> JobResult:
     """Draft and log a message per zone, with its summary in the body and its extract attached.
 
     `copy_areas` copies in the zone's area managers. The result's table `skipped` lists the zones
     without a message, with the reason.
     """
-    screened = screen_owners(_zones(lines, copy_areas), ZONE, *_newest(archive, [ZONE]))
-    return _post(screened, ZONE, template, output, run_at)
+    screened = screen_owners(_zones(lines, copy_areas, settings), ZONE, *_newest(archive, [ZONE]))
+    return _post(with_attachment_paths(screened, archive.parts), ZONE, template, output, run_at)
 
 
 def run_division_mail(
@@ -69,7 +72,7 @@ def run_division_mail(
     """
     divisions = _divisions(lines, recipients, routes)
     screened = screen_owners(divisions, DIVISION, *_newest(archive, [DIVISION]))
-    return _post(screened, DIVISION, template, output, run_at)
+    return _post(with_attachment_paths(screened, archive.parts), DIVISION, template, output, run_at)
 
 
 def run_mail_resume(
@@ -81,6 +84,7 @@ def run_mail_resume(
     output: str,
     run_at: datetime,
     templates: tuple[MessageTemplate, MessageTemplate] = (ZONE_TEMPLATE, DIVISION_TEMPLATE),
+    settings: Settings = DEFAULT_SETTINGS,
 ) -> JobResult:
     """Finish a message run that stopped half way: draft only for owners not yet logged that day.
 
@@ -88,42 +92,77 @@ def run_mail_resume(
     finds everything there and adds nothing.
     """
     spark, day = lines.sparkSession, run_at.date()
-    addressed = (_zones(lines, copy_areas=False), _divisions(lines, recipients, routes))
+    addressed = (_zones(lines, False, settings), _divisions(lines, recipients, routes))
     latest, html = _newest(archive, AXES)
     outbox = Outbox(spark, output)
     tables, _ = side_by_side(
         spark, lambda: materialize(html), lambda: outbox.take_over(log_entries(text_log))
     )
-    zones, divisions = (
-        compose(screen_owners(owners, axis, latest, tables), axis, template, day)
-        .where("reason IS NULL")
-        .selectExpr(*MESSAGE_COLUMNS)
-        for owners, axis, template in zip(addressed, AXES, templates)
-    )
+
+    def drafted(owners: DataFrame, axis: Axis, template: MessageTemplate) -> DataFrame:
+        passed = screen_owners(owners, axis, latest, tables).where("reason IS NULL")
+        messages = compose(with_attachment_paths(passed, archive.parts), axis, template, day)
+        return messages.selectExpr(*MESSAGE_COLUMNS)
+
+    zones, divisions = map(drafted, addressed, AXES, templates)
     due = materialize(outbox.not_logged(zones.unionByName(divisions), day))
     outbox.add(due, run_at)
     return JobResult(due, tally(due, messages="count(*)"), {"log": outbox.log()})
 
 
 def run_draft_export(
-    spark: SparkSession, output: str, run_at: datetime, trial: int | None = None
+    spark: SparkSession,
+    output: str,
+    run_at: datetime,
+    trial: int | None = None,
+    contents: DataFrame | None = None,
 ) -> JobResult:
-    """Write the day's outbox as .eml files, attachments included, for a person to check and send.
+    """Write the day's outbox as .eml files, whole extracts attached, for a person to send.
 
-    A `trial` exports only that many owners, the first by code. Raises `JobError` if the outbox
-    is empty or on hold. The rows are the manifest of the files.
+    A `trial` exports only that many owners, the first by code. If the reports' bytes are kept in
+    a table of `contents`, a message of which that lacks a part is skipped. The rows give each
+    message's `outcome` and `draft_file`. Raises `JobError` while the outbox is on hold.
     """
-    drafts = Outbox(spark, output).messages(run_at.date())
-    counts = tally(drafts, drafts="count(*)", held="count_if(on_hold)")
-    if counts["held"] or not counts["drafts"]:
-        state = "on hold" if counts["held"] else "empty"
-        raise JobError(f"the outbox of {run_at.date()} is {state}")
+    outbox, day = Outbox(spark, output), run_at.date()
+    if outbox.is_held(day):
+        raise JobError(f"the outbox of {day} is on hold")
+    drafts = complete = outbox.messages(day)
     if trial:
-        drafts = drafts.orderBy("owner_code", "axis").limit(trial)
+        drafts = complete = drafts.orderBy("owner_code", "axis").limit(trial)
+    if contents is not None:
+        drafts = materialize(drafts.join(attachment_figures(drafts, contents), MESSAGE_KEY, "left"))
+        complete = drafts.where("attachments IS NOT NULL")
+
     name = f"Drafts_{run_at:%Y%m%d}"
-    manifest = draft_files(drafts, start_run_folder(spark, output, name))
+    manifest = draft_files(complete, start_run_folder(spark, output, name), contents)
     files = write_table(manifest, f"{output}/_tables/{name}", "files")
-    return JobResult(files, count_files(files, name))
+    written = files.selectExpr("file_name", "file_path AS draft_file", "error")
+    outcomes = {"drafted": "draft_file IS NOT NULL", "failed": "error IS NOT NULL"}
+    rows = (
+        drafts.selectExpr("* EXCEPT (html_body)", f"{DRAFT_NAME} AS file_name")
+        .join(written, "file_name", "left")
+        .withColumns(named(outcome=first_that_applies(outcomes, "missing_attachment")))
+    )
+    stored = write_table(rows, f"{output}/_tables/{name}", "messages")
+    if missing := stored.where("outcome = 'missing_attachment'").count():
+        logger.warning("%d messages lack a part of their extract and were not exported", missing)
+    return JobResult(stored, count_files(files, name), {"files": files})
+
+
+def run_message_drafts(
+    lines: DataFrame,
+    recipients: DataFrame,
+    routes: DataFrame,
+    archive: Archive,
+    output: str,
+    run_at: datetime,
+    contents: DataFrame | None = None,
+    settings: Settings = DEFAULT_SETTINGS,
+) -> JobResult:
+    """Draft the messages of all zones and divisions from an archive, and export them."""
+    run_zone_mail(lines, archive, output, run_at, settings=settings)
+    run_division_mail(lines, recipients, routes, archive, output, run_at)
+    return run_draft_export(lines.sparkSession, output, run_at, contents=contents)
 
 
 def run_log_import(text_log: DataFrame, output: str) -> JobResult:
@@ -151,11 +190,11 @@ def _newest(archive: Archive, axes: Sequence[Axis]) -> tuple[DataFrame, DataFram
     return latest_report_files(manifest), sheet_tables(archive.cells_where(is_newest))
 
 
-def _zones(lines: DataFrame, copy_areas: bool) -> DataFrame:
+def _zones(lines: DataFrame, copy_areas: bool, settings: Settings) -> DataFrame:
     required = ("zone_code", "zone_name", "zone_email")
     lines = conform_tracker(lines, required, optional=["area_email"])
-    zones = zone_addresses(lines)
-    return zones.join(zone_cc_lists(lines), "zone_code") if copy_areas else zones
+    zones = zone_addresses(lines, settings)
+    return zones.join(zone_cc_lists(lines, settings), "zone_code") if copy_areas else zones
 
 
 def _divisions(lines: DataFrame, recipients: DataFrame, routes: DataFrame) -> DataFrame:

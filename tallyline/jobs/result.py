@@ -22,7 +22,7 @@ class JobResult:
     @property
     def needs_attention(self) -> bool:
         """Whether the job finished, but some owner's file failed or the release is on hold."""
-        return any(self.figures.get(name) for name in ("files_failed", "zones_held"))
+        return any(map(self.figures.get, ("files_failed", "zones_held", "zones_stopped")))
 
 
 def tally(rows: DataFrame, /, **aggregates: str) -> dict[str, float | None]:

@@ -7,16 +7,15 @@ from tallyline.functions.sql import exprs, first_known, joined_in_order, literal
 from tallyline.functions.text import is_usable, usable
 from tallyline.operators.directories import division_names, variants
 from tallyline.operators.groups import Groups, whole_group
-
-# Only zones whose code starts like this are mailed.
-MAILED_ZONE_PREFIX = "ZN"
+from tallyline.settings import DEFAULT_SETTINGS, Settings
 
 _CONTACT = ["zone_code", "zone_name", "zone_email"]
 
 
-def mailed_lines(lines: DataFrame, prefix: str = MAILED_ZONE_PREFIX) -> DataFrame:
-    """The lines of zones that get messages. Codes are taken as written."""
-    return lines.where(f"startswith(zone_code, {literal(prefix)})")
+def mailed_lines(lines: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """The lines of zones that get messages, going by the start of their code as written."""
+    tests = (f"startswith(zone_code, {literal(prefix)})" for prefix in settings.mailed_prefixes)
+    return lines.where(" OR ".join(tests))
 
 
 def zone_contacts(lines: DataFrame) -> DataFrame:
@@ -30,9 +29,9 @@ def zone_contacts(lines: DataFrame) -> DataFrame:
     return contacts.selectExpr("first_row_seq", *_CONTACT, "line_count", "is_valid", chosen)
 
 
-def zone_addresses(lines: DataFrame) -> DataFrame:
+def zone_addresses(lines: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Per mailed zone, `to_list` and `zone_name` from its first line with a usable address."""
-    contacts = variants(mailed_lines(lines), _CONTACT).selectExpr(
+    contacts = variants(mailed_lines(lines, settings), _CONTACT).selectExpr(
         "*", f"{usable('zone_email')} AS address"
     )
     return contacts.groupBy("zone_code").agg(
@@ -43,9 +42,9 @@ def zone_addresses(lines: DataFrame) -> DataFrame:
     )
 
 
-def zone_cc_lists(lines: DataFrame) -> DataFrame:
+def zone_cc_lists(lines: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Each mailed zone's distinct area manager addresses, in order of first appearance."""
-    found = mailed_lines(lines).selectExpr("*", f"{usable('area_email')} AS address")
+    found = mailed_lines(lines, settings).selectExpr("*", f"{usable('area_email')} AS address")
     zones = variants(found, ["zone_code", "address"]).groupBy("zone_code")
     cc_list = joined_in_order("address", "first_row_seq")
     return zones.agg(*exprs(f"{cc_list} AS cc_list", "count(address) AS cc_count"))

@@ -1,5 +1,7 @@
 """The archive of earlier runs: which file is whose, which is newest, and what it said."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,7 +10,7 @@ from tallyline.functions.sql import exprs, literal, literals
 from tallyline.functions.text import field, strip
 from tallyline.operators import grids
 from tallyline.operators.groups import Groups
-from tallyline.schema import AXES
+from tallyline.schema import AXES, Axis
 
 # The fields of a summary sheet that hold labels rather than figures.
 LABEL_FIELDS = ("area_label", "area_manager", "affiliate", "division_code", "division_name")
@@ -60,18 +62,25 @@ def latest_report_files(manifest: DataFrame) -> DataFrame:
     )
 
 
-def report_file_parity(lines: DataFrame, latest: DataFrame) -> DataFrame:
-    """Known owners without exactly one file of each kind, and strangers who have any."""
-    codes = ", ".join(f"'{axis.name}', {strip(axis.code_column)}" for axis in AXES)
-    owners = lines.selectExpr(f"stack({len(AXES)}, {codes}) AS (axis, owner_code)")
+def report_file_counts(lines: DataFrame, latest: DataFrame, axes: Sequence[Axis] = AXES) -> DataFrame:
+    """The newest files of every known or listed owner, and whether that `has_wrong_files`."""
+    codes = ", ".join(f"'{axis.name}', {strip(axis.code_column)}" for axis in axes)
+    owners = lines.selectExpr(f"stack({len(axes)}, {codes}) AS (axis, owner_code)")
     known = owners.where("owner_code <> ''").distinct().selectExpr("*", "true AS known")
-    return known.join(latest, ["axis", "owner_code"], "full").selectExpr(
+    counts = known.join(latest, ["axis", "owner_code"], "full").selectExpr(
         "axis",
         "owner_code",
         "known IS NOT NULL AS in_tracker",
         "coalesce(summary_files, 0) AS summary_files",
         "coalesce(detail_files, 0) AS detail_files",
-    ).where("NOT (in_tracker AND summary_files = 1 AND detail_files = 1)")
+    )
+    in_order = "in_tracker AND summary_files = 1 AND detail_files = 1"
+    return counts.selectExpr("*", f"NOT ({in_order}) AS has_wrong_files")
+
+
+def report_file_parity(lines: DataFrame, latest: DataFrame) -> DataFrame:
+    """Known owners without exactly one file of each kind, and strangers who have any."""
+    return report_file_counts(lines, latest).where("has_wrong_files").drop("has_wrong_files")
 
 
 def run_totals(manifest: DataFrame, entries: DataFrame) -> DataFrame:

@@ -1,11 +1,11 @@
 """Conforming a tracker to its schema and screening its lines."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from itertools import combinations
 
 from pyspark.sql import DataFrame
 
-from tallyline.functions.dates import read_date
+from tallyline.functions.dates import DATE_SHAPES, read_date
 from tallyline.functions.sql import first_that_applies, named, quoted
 from tallyline.functions.text import is_blank, strip, whole_number
 from tallyline.schema import (
@@ -21,6 +21,13 @@ from tallyline.schema import (
 _COLUMN_OF_HEADER = {header: column for column, header in TRACKER_HEADERS.items()}
 
 
+def with_column_names(lines: DataFrame, headers: Mapping[str, str]) -> DataFrame:
+    """Rename columns that have a standard header or one of `headers`. The leftmost counts."""
+    names = [headers.get(text) or _COLUMN_OF_HEADER.get(text, text) for text in lines.columns]
+    firsts = (name if names.index(name) == place else "_repeat" for place, name in enumerate(names))
+    return lines.toDF(*firsts).drop("_repeat")
+
+
 def conform_tracker(
     lines: DataFrame, required: Iterable[str], optional: Iterable[str] = ()
 ) -> DataFrame:
@@ -30,7 +37,7 @@ def conform_tracker(
     that the tracker does not define are dropped, except one that names a request's creator. A
     quantity given as text is null unless it is a whole number.
     """
-    lines = lines.toDF(*(_COLUMN_OF_HEADER.get(name, name) for name in lines.columns))
+    lines = with_column_names(lines, {})
     require_columns(lines, ["row_seq", *required], "the tracker")
     types = {creator_column(lines.columns): "string", **TRACKER_TYPES}
     sources = {name: quoted(name) for name in lines.columns if name in types}
@@ -85,22 +92,24 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
     return screened.where("reason IS NOT NULL")
 
 
-def with_dates(lines: DataFrame) -> DataFrame:
+def with_dates(lines: DataFrame, shapes: Sequence[str] = DATE_SHAPES) -> DataFrame:
     """Turn the four free-text date columns into dates; unreadable ones become null."""
-    return lines.withColumns(named(**{name: read_date(name) for name in DATE_COLUMNS}))
+    return lines.withColumns(named(**{name: read_date(name, shapes) for name in DATE_COLUMNS}))
 
 
-def line_date_checks(lines: DataFrame) -> DataFrame:
-    """Each line's dates, how many could not be read, and whether any are out of order."""
+def line_date_checks(
+    lines: DataFrame, shapes: Sequence[str] = DATE_SHAPES, key: str = "row_seq"
+) -> DataFrame:
+    """Each line's `key` and dates, how many could not be read, and whether any are out of order."""
     dated = lines.selectExpr(
-        "row_seq",
-        *(f"{read_date(name)} AS {name}" for name in DATE_COLUMNS),
+        key,
+        *(f"{read_date(name, shapes)} AS {name}" for name in DATE_COLUMNS),
         *(f"{name} AS {name}_text" for name in DATE_COLUMNS),
     )
     unreadable = (f"int({day} IS NULL AND NOT {is_blank(f'{day}_text')})" for day in DATE_COLUMNS)
     inversions = (f"{earlier} > {later}" for earlier, later in combinations(DATE_COLUMNS, 2))
     return dated.selectExpr(
-        "row_seq",
+        key,
         *DATE_COLUMNS,
         f"{' + '.join(unreadable)} AS unreadable_dates",
         f"coalesce({' OR '.join(inversions)}, false) AS out_of_order",

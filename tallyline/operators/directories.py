@@ -10,6 +10,8 @@ from tallyline.operators.cleaning import kept_lines
 from tallyline.operators.facts import AREA_KEYS, managed, request_facts
 from tallyline.schema import DIVISION, ZONE
 
+_DIVISION_NAMES = ("affiliate", "division_name")
+
 
 def variants(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The distinct values of `columns`, each with its `line_count` and `first_row_seq`."""
@@ -18,13 +20,13 @@ def variants(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def first_seen(lines: DataFrame, key: str, values: Sequence[str], *aggregates: str) -> DataFrame:
-    """Per key, the first non-null of each value, and further aggregates over its `variants`.
+def first_seen(described: DataFrame, key: str, values: Sequence[str], *aggregates: str) -> DataFrame:
+    """Per key of a table of `variants`, the first non-null of each value and further aggregates.
 
     Going through the variants keeps the pass over the lines a plain hash aggregation.
     """
     firsts = (f"{first_known(value, 'first_row_seq')} AS {value}" for value in values)
-    return variants(lines, [key, *values]).groupBy(key).agg(*exprs(*firsts, *aggregates))
+    return described.groupBy(key).agg(*exprs(*firsts, *aggregates))
 
 
 def most_frequent(rows: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
@@ -42,7 +44,8 @@ def zone_directory(lines: DataFrame) -> DataFrame:
     """Each zone's manager and address: the most frequent for summaries, the first for extracts."""
     values = ["zone_name", "zone_email"]
     by_frequency = most_frequent(request_facts(lines, values), ["zone_code"], values)
-    by_position = first_seen(kept_lines(lines, ZONE), "zone_code", values)
+    described = variants(kept_lines(lines, ZONE), ["zone_code", *values])
+    by_position = first_seen(described, "zone_code", values)
     return by_frequency.selectExpr("'summary' AS basis", "*").unionByName(
         by_position.selectExpr("'detail' AS basis", "*")
     )
@@ -67,16 +70,24 @@ def area_directory(lines: DataFrame) -> DataFrame:
     return areas.selectExpr("*", f"{area_label()} AS area_label")
 
 
-def division_names(lines: DataFrame, *aggregates: str) -> DataFrame:
+def division_names(lines: DataFrame) -> DataFrame:
     """Each division code as written, with its first known affiliate and name."""
-    known = lines.where("division_code IS NOT NULL")
-    return first_seen(known, "division_code", ["affiliate", "division_name"], *aggregates)
+    known = variants(lines.where("division_code IS NOT NULL"), ["division_code", *_DIVISION_NAMES])
+    return first_seen(known, "division_code", _DIVISION_NAMES)
 
 
 def division_directory(lines: DataFrame) -> DataFrame:
     """Each reported division's affiliate and name, and whether the tracker gives it several."""
-    divisions = division_names(
-        kept_lines(lines, DIVISION),
+    kept = kept_lines(lines, DIVISION)
+    return settled_divisions(variants(kept, ["division_code", *_DIVISION_NAMES]))
+
+
+def settled_divisions(division_variants: DataFrame) -> DataFrame:
+    """`division_directory` from the `variants` of division code, affiliate and name."""
+    divisions = first_seen(
+        division_variants,
+        "division_code",
+        _DIVISION_NAMES,
         "count(DISTINCT affiliate) AS affiliate_count",
         "count(DISTINCT division_name) AS name_count",
         "sum(line_count) AS line_count",

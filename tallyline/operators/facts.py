@@ -4,11 +4,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from tallyline.functions.funnel import short_reason
+from tallyline.functions.funnel import STANDARD_VOCABULARY, Vocabulary, short_reason
 from tallyline.functions.sql import exprs, first_known, named
-from tallyline.operators.cleaning import kept_lines
-from tallyline.operators.rules import DecisionTable
-from tallyline.schema import DIVISION
+from tallyline.operators.groups import Groups
+from tallyline.operators.rules import DecisionTable, gathered_statuses, with_status
+from tallyline.storage import materialize
 
 FACT_KEYS = ["request_id", "zone_code", "area_code"]
 AREA_KEYS = ["zone_code", "area_code", "area_manager"]
@@ -26,15 +26,20 @@ FACT_VALUES = (
 )
 
 
-def with_short_reason(lines: DataFrame) -> DataFrame:
+def with_short_reason(lines: DataFrame, terms: Vocabulary = STANDARD_VOCABULARY) -> DataFrame:
     """Add `reason`, so that counting return reasons never shuffles their long free text."""
-    return lines.withColumns(named(reason=short_reason()))
+    return lines.withColumns(named(reason=short_reason(terms=terms)))
+
+
+def firsts(values: Sequence[str]) -> list[str]:
+    """Aggregates: the first non-null of each column by `row_seq`, under its own name."""
+    return [f"{first_known(name)} AS {name}" for name in values]
 
 
 def first_values(lines: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
     """One row per complete key. Each value is, on its own, the first non-null by `row_seq`."""
     complete = lines.where(" AND ".join(f"{key} IS NOT NULL" for key in keys))
-    return complete.groupBy(*keys).agg(*exprs(*(f"{first_known(v)} AS {v}" for v in values)))
+    return complete.groupBy(*keys).agg(*exprs(*firsts(values)))
 
 
 def request_facts(lines: DataFrame, values: Sequence[str] = FACT_VALUES) -> DataFrame:
@@ -49,12 +54,19 @@ def resolved_facts(
     return table.attach(request_facts(lines, values), lines, spread_by=["zone_code", "area_code"])
 
 
-def division_facts(lines: DataFrame, table: DecisionTable) -> DataFrame:
-    """One record per request and division, resolved over the lines that divisions keep."""
-    kept = with_short_reason(kept_lines(lines, DIVISION))
-    values = ["rep_email", "customer_code", "reason"]
-    facts = first_values(kept, ["request_id", "division_code"], values)
-    return table.attach(facts, kept, spread_by=["division_code"])
+def request_parts(lines: DataFrame, owner_keys: Sequence[str], *aggregates: str) -> DataFrame:
+    """Store, in one pass, the `statuses` and `aggregates` of each request's lines per owner.
+
+    Null keys are kept, so that `settled_parts` can resolve requests from this smaller table alone.
+    """
+    parts = with_status(lines).groupBy("request_id", *owner_keys)
+    return materialize(parts.agg(*exprs(gathered_statuses(), *aggregates)))
+
+
+def settled_parts(parts: DataFrame, table: DecisionTable, owner_keys: Sequence[str]) -> DataFrame:
+    """The `request_parts` that belong to a request, with its `final_status`."""
+    parts = parts.where("request_id IS NOT NULL")
+    return table.settle(parts, Groups(parts, ["request_id"], owner_keys))
 
 
 def managed(facts: DataFrame) -> DataFrame:

@@ -10,11 +10,12 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.functions.sql import exprs, literal, named
 from tallyline.session import shuffle_partitions
+from tallyline.storage import materialize
 
 # A session setting: groups with fewer rows than this are never worth splitting.
 MIN_HOT_ROWS_SETTING = "spark.tallyline.minHotRows"
@@ -24,6 +25,8 @@ DEFAULT_MIN_HOT_ROWS = 5_000
 MAX_BROADCAST_ROWS_SETTING = "spark.tallyline.maxBroadcastRows"
 DEFAULT_MAX_BROADCAST_ROWS = 100_000
 
+SLICE = "_slice"
+
 _SAMPLED_PER_HOT_KEY = 50
 _SAMPLED_PER_SLICE = 20
 _SLICES_PER_SHARE = 8
@@ -96,6 +99,24 @@ def whole_group(aggregate: str, value: str) -> GroupFunction:
     )
 
 
+@dataclass(frozen=True)
+class Sample:
+    """The share `rate` of a table's `rows`."""
+
+    rows: DataFrame
+    rate: float = 1.0
+
+    @classmethod
+    def stored(cls, table: DataFrame) -> "Sample":
+        """Just enough of a table to find its hot keys, read once for any number of `Groups`."""
+        rate = _sampling_rate(table.sparkSession)
+        return cls(materialize(table.sample(rate, _SEED)), rate)
+
+    def thinned(self, rate: float) -> DataFrame:
+        """The share `rate` of the table, or as much of it as there is."""
+        return self.rows.sample(min(1.0, rate / self.rate), _SEED)
+
+
 class Groups:
     """The groups that `keys` form, with the hot ones spread over many tasks.
 
@@ -105,8 +126,8 @@ class Groups:
     divided; results are exact whatever it holds.
     """
 
-    def __init__(self, source: DataFrame, keys: Sequence[str], order: Sequence[str]):
-        self._source = source
+    def __init__(self, source: DataFrame | Sample, keys: Sequence[str], order: Sequence[str]):
+        self._source = source if isinstance(source, Sample) else Sample(source)
         self._keys = list(keys)
         self._order = ", ".join(order)
         self._key_hash = f"xxhash64({', '.join(keys)})"
@@ -136,13 +157,22 @@ class Groups:
         repeated = lookup.selectExpr("*", f"explode(sequence(0, {salts} - 1)) AS _salt")
         return salted.join(repeated, [*self._keys, "_salt"], how).drop("_salt")
 
-    def with_columns(self, rows: DataFrame, **functions: GroupFunction) -> DataFrame:
+    def sliced(self, rows: DataFrame) -> DataFrame:
+        """Add as `SLICE` the number of the slice of its group that each row falls into."""
+        number = f"IF({self._is_hot}, {self._slice_number}, 0)" if self.has_hot_keys else "0"
+        return rows.selectExpr("*", f"{number} AS {SLICE}")
+
+    def with_columns(
+        self, rows: DataFrame, outline: DataFrame | None = None, **functions: GroupFunction
+    ) -> DataFrame:
         """Add window functions over each group's ordered rows as new columns. No key may be null.
 
-        A hot group is cut into consecutive slices, each evaluated by its own task.
+        A hot group is cut into consecutive slices, each evaluated by its own task. Summing up
+        the slices takes a second pass over `rows`, unless the caller has an `outline`: an
+        aggregate of the `sliced` rows over which the functions' values add up alike.
         """
         if self.has_hot_keys:
-            return self._with_columns_by_slice(rows, functions)
+            return self._with_columns_by_slice(rows, outline, functions)
         window = f"PARTITION BY {', '.join(self._keys)} ORDER BY {self._order}"
         columns = {
             name: function.local.format(value=function.value, window=window)
@@ -151,11 +181,11 @@ class Groups:
         return rows.withColumns(named(**columns))
 
     def _with_columns_by_slice(
-        self, rows: DataFrame, functions: dict[str, GroupFunction]
+        self, rows: DataFrame, outline: DataFrame | None, functions: dict[str, GroupFunction]
     ) -> DataFrame:
         keys = ", ".join(self._keys)
-        within = f"PARTITION BY {keys}, _slice ORDER BY {self._order}"
-        across = f"PARTITION BY {keys} ORDER BY _slice"
+        within = f"PARTITION BY {keys}, {SLICE} ORDER BY {self._order}"
+        across = f"PARTITION BY {keys} ORDER BY {SLICE}"
         summaries, carries, columns = [], {}, {}
         for name, function in functions.items():
             carry = f"_carry_{name}"
@@ -165,11 +195,12 @@ class Groups:
             carries[carry] = function.carry.format(summary=carry, window=across)
             columns[name] = function.combined.format(local=local, carry=carry, window=within)
 
-        sliced = rows.selectExpr("*", f"IF({self._is_hot}, {self._slice_number}, 0) AS _slice")
-        hot_slices = sliced.where(self._is_hot).groupBy(*self._keys, "_slice")
+        sliced = self.sliced(rows)
+        summed = sliced if outline is None else outline
+        hot_slices = summed.where(self._is_hot).groupBy(*self._keys, SLICE)
         carried = hot_slices.agg(*exprs(*summaries)).withColumns(named(**carries))
         # One row per slice: their number follows the shuffle partitions, not the data.
-        joined = sliced.join(F.broadcast(carried), [*self._keys, "_slice"], "left")
+        joined = sliced.join(F.broadcast(carried), [*self._keys, SLICE], "left")
         return joined.withColumns(named(**columns)).selectExpr(*rows.columns, *columns)
 
     def _find_hot_keys(self) -> tuple[float, dict[int, int]]:
@@ -177,12 +208,10 @@ class Groups:
 
         A key is hot if it would fill more than an average shuffle partition.
         """
-        spark = self._source.sparkSession
-        shares = max(shuffle_partitions(spark), 8)
-        min_rows = int(spark.conf.get(MIN_HOT_ROWS_SETTING, str(DEFAULT_MIN_HOT_ROWS)))
-        rate = min(1.0, _SAMPLED_PER_HOT_KEY / min_rows)
-        sample = self._source.sample(rate, _SEED).selectExpr(f"{self._key_hash} AS key_hash")
-        large = sample.rollup("key_hash").count().where(f"count >= {min_rows * rate}")
+        spark = self._source.rows.sparkSession
+        shares, rate = max(shuffle_partitions(spark), 8), _sampling_rate(spark)
+        sample = self._source.thinned(rate).selectExpr(f"{self._key_hash} AS key_hash")
+        large = sample.rollup("key_hash").count().where(f"count >= {_min_hot_rows(spark) * rate}")
         sizes = dict(large.orderBy(F.expr("-count")).limit(shares + 1).collect())
         share = sizes.pop(None, 0) / shares
         hot = {key: size for key, size in sizes.items() if size > share}
@@ -200,7 +229,7 @@ class Groups:
         The cut points are literals, so a task that is run again slices its rows the same way.
         """
         wanted = _SAMPLED_PER_SLICE * sum(self._slice_counts.values())
-        sample = self._source.where(self._is_hot).sample(min(1.0, wanted / self._hot_rows), _SEED)
+        sample = self._source.thinned(wanted / self._hot_rows).where(self._is_hot)
         positions = sample.selectExpr(f"{self._position} AS position").limit(2 * wanted)
         in_order = "sort_array(collect_list(position))"
         thinned = f"filter({in_order}, (cut, place) -> place % {_SAMPLED_PER_SLICE} = 0)"
@@ -226,3 +255,11 @@ def join_lookup(
     if marked is lookup:
         return Groups(rows, [key], spread_by).join(rows, lookup, how)
     return rows.join(marked, key, how)
+
+
+def _min_hot_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(MIN_HOT_ROWS_SETTING, str(DEFAULT_MIN_HOT_ROWS)))
+
+
+def _sampling_rate(spark: SparkSession) -> float:
+    return min(1.0, _SAMPLED_PER_HOT_KEY / _min_hot_rows(spark))

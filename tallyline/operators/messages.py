@@ -22,6 +22,7 @@ MESSAGE_COLUMNS = (
     "subject",
     "summary_path",
     "attachment_path",
+    "attachment_paths",
     "html_body",
 )
 

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame
 
 from tallyline.functions.funnel import (
     REASON_COUNTS,
+    STANDARD_VOCABULARY,
     SUMMARY_COUNTS,
     ReasonPolicy,
+    Vocabulary,
     area_label,
     funnel_counts,
     in_stages,
@@ -17,12 +19,15 @@ from tallyline.functions.funnel import (
 from tallyline.functions.naming import SUMMARY
 from tallyline.functions.sql import exprs, first_known
 from tallyline.operators.cleaning import kept_lines, with_rep_key
-from tallyline.operators.directories import division_names, most_frequent
+from tallyline.operators.directories import most_frequent
 from tallyline.operators.facts import (
     AREA_KEYS,
-    division_facts,
+    FACT_KEYS,
+    firsts,
     managed,
+    request_parts,
     resolved_facts,
+    settled_parts,
     with_short_reason,
 )
 from tallyline.operators.groups import Groups, row_number, whole_group
@@ -36,13 +41,30 @@ ZONE_SUMMARY_SCHEMA = (
     f" area_manager string, {' bigint, '.join(SUMMARY_COUNTS)} bigint, file_name string"
 )
 
-_SUMMARY_VALUES = ("zone_name", "area_manager", "area_hq", "rep_hq", "customer_code")
+_SUMMARY_VALUES = (
+    "zone_name",
+    "area_manager",
+    "area_hq",
+    "rep_hq",
+    "customer_code",
+    "rep_key",
+    "reason",
+)
 
 
 def summary_facts(lines: DataFrame, table: DecisionTable, by_creator: bool = False) -> DataFrame:
     """Resolved facts with all that a zone summary needs, including `rep_key` and `reason`."""
     prepared = with_short_reason(with_rep_key(lines, by_creator))
-    return resolved_facts(prepared, table, [*_SUMMARY_VALUES, "rep_key", "reason"])
+    return resolved_facts(prepared, table, _SUMMARY_VALUES)
+
+
+def summary_parts(
+    lines: DataFrame, table: DecisionTable, by_creator: bool, terms: Vocabulary
+) -> DataFrame:
+    """`summary_facts` from one pass over the lines, and those that lack a zone or area as well."""
+    prepared = with_short_reason(with_rep_key(lines, by_creator), terms)
+    owner = FACT_KEYS[1:]
+    return settled_parts(request_parts(prepared, owner, *firsts(_SUMMARY_VALUES)), table, owner)
 
 
 def area_funnel(facts: DataFrame) -> DataFrame:
@@ -63,14 +85,18 @@ def area_return_reasons(facts: DataFrame) -> DataFrame:
     )
 
 
-def area_summary(facts: DataFrame, policy: ReasonPolicy = ReasonPolicy.GATED) -> DataFrame:
+def area_summary(
+    facts: DataFrame,
+    policy: ReasonPolicy = ReasonPolicy.GATED,
+    terms: Vocabulary = STANDARD_VOCABULARY,
+) -> DataFrame:
     """The labelled area rows of all zone summaries, from stored `summary_facts`.
 
     Labels are aggregated apart: their texts would turn the hashed distinct counts into a sort.
     """
     areas = managed(facts).groupBy(*AREA_KEYS)
     label = area_label(first_known("area_hq", "request_id"), first_known("rep_hq", "request_id"))
-    counts = areas.agg(*exprs(*funnel_counts("rep_key"), *reason_counts(policy)))
+    counts = areas.agg(*exprs(*funnel_counts("rep_key", terms), *reason_counts(policy, terms)))
     return areas.agg(*exprs(f"{label} AS area_label")).join(counts, AREA_KEYS)
 
 
@@ -102,11 +128,19 @@ def division_summary(
     table: DecisionTable,
     run_at: datetime,
     policy: ReasonPolicy = ReasonPolicy.GATED,
+    terms: Vocabulary = STANDARD_VOCABULARY,
 ) -> DataFrame:
     """One row per division with its counts and file name. A request spanning areas counts once."""
-    facts = division_facts(lines, table)
-    counts = facts.groupBy("division_code").agg(*exprs(*funnel_counts(), *reason_counts(policy)))
-    divisions = division_names(kept_lines(lines, DIVISION))
+    owner, names = ["division_code"], ("affiliate", "division_name")
+    parts = request_parts(
+        with_short_reason(kept_lines(lines, DIVISION), terms),
+        owner,
+        *firsts(["rep_email", "customer_code", "reason"]),
+        *(f"min(IF({name} IS NULL, NULL, struct(row_seq, {name}))) AS {name}" for name in names),
+    )
+    figures = exprs(*funnel_counts(terms=terms), *reason_counts(policy, terms))
+    counts = settled_parts(parts, table, owner).groupBy(owner).agg(*figures)
+    divisions = parts.groupBy(owner).agg(*exprs(*(f"min({n}).{n} AS {n}" for n in names)))
     return divisions.join(counts, "division_code", "left").selectExpr(
         *divisions.columns,
         *(f"coalesce({name}, 0) AS {name}" for name in SUMMARY_COUNTS),

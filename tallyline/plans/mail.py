@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyline.jobs import daily, mail
+from tallyline.jobs import daily, gate, mail
 from tallyline.operators import addresses, archive, grids, mail_log, messages
 from tallyline.plans import inputs
 from tallyline.plans.inputs import RUN_AT
@@ -104,7 +104,7 @@ def zone_report_bundle(spark: SparkSession, data_dir: str, run_at: datetime = RU
     """Write every zone's summary and extract, and return the list of reports."""
     lines, rules = inputs.tracker_and_rules(spark, data_dir)
     bundle = daily.run_zone_bundle(lines, rules, inputs.delivery(spark, run_at))
-    return bundle.rows.drop("file_path")
+    return bundle.rows.drop("file_paths")
 
 
 def daily_zone_run(spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT) -> DataFrame:
@@ -113,3 +113,19 @@ def daily_zone_run(spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT
     zones = daily.run_daily(lines, rules, inputs.delivery(spark, run_at, FileFormat.XLSX)).rows
     reports = ("summary_file", "detail_file", "requests_raised", "detail_requests")
     return zones.selectExpr("zone_code", "outcome", "to_list", *reports)
+
+
+def zone_release_gate(spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT) -> DataFrame:
+    """Check the newest archived zone reports, and return whether each stops the release."""
+    sources = (inputs.tracker(spark, data_dir), inputs.archive(spark, data_dir))
+    read_back = read_tables(spark, data_dir, "header_tests", "filed_lines")
+    return gate.run_release_gate(*sources, *read_back, inputs.output(spark), run_at).rows
+
+
+def message_drafts(spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT) -> DataFrame:
+    """Export every message as an .eml draft with its whole extract, and say what each holds."""
+    sources = (*_address_book(spark, data_dir), inputs.archive(spark, data_dir))
+    contents = read_table(spark, data_dir, "report_contents")
+    drafts = mail.run_message_drafts(*sources, inputs.output(spark), run_at, contents).rows
+    attached = ("attachments", "attachment_bytes", "attachment_digests")
+    return drafts.select("axis", "owner_code", "to_list", "subject", "outcome", "draft_file", *attached)

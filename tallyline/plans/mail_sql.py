@@ -1,6 +1,14 @@
 """DuckDB SQL for the results of `tallyline.plans.mail`, leaving out the wording of bodies."""
 
-from tallyline.plans.archive_sql import LATEST_REPORT_FILES, REPORT_ANCHORS, REPORT_MANIFEST
+from tallyline.plans.archive_sql import (
+    ARCHIVED_SUMMARY_FIGURES,
+    ARCHIVED_TOTAL_AUDIT,
+    LATEST_REPORT_FILES,
+    REPORT_ANCHORS,
+    REPORT_FILE_PARITY,
+    REPORT_MANIFEST,
+)
+from tallyline.plans.audits_sql import EXTRACT_ISOLATION_AUDIT
 from tallyline.plans.extracts_sql import ZONE_DETAIL
 from tallyline.plans.shared_sql import first, real_value, stripped
 from tallyline.plans.summaries_sql import ZONE_SUMMARY
@@ -184,3 +192,59 @@ FROM {_ZONES}
 LEFT JOIN (FROM reports WHERE report_kind = 'summary') summary USING (zone_code)
 LEFT JOIN (FROM reports WHERE report_kind = 'detail') detail USING (zone_code)
 """
+
+RELEASE_VERDICTS = f"""
+WITH latest AS (FROM ({LATEST_REPORT_FILES}) WHERE axis = 'Zone'),
+faulty AS (SELECT owner_code FROM ({REPORT_FILE_PARITY}) WHERE axis = 'Zone'),
+measured AS (
+    SELECT owner_code AS zone_code,
+        coalesce(summary_files, 0) AS summary_files, coalesce(detail_files, 0) AS detail_files,
+        detail_requests,
+        CASE WHEN detail_requests IS NOT NULL THEN coalesce(misfiled, 0) END AS foreign_rows,
+        requests_raised, coalesce(wrong, 0) AS bad_totals
+    FROM latest FULL JOIN faulty USING (owner_code)
+    LEFT JOIN (SELECT file_path AS detail_path, count(DISTINCT request_id) AS detail_requests
+        FROM filed_lines GROUP BY 1) USING (detail_path)
+    LEFT JOIN (SELECT file_path AS detail_path, sum(filed_count)::BIGINT AS misfiled
+        FROM ({EXTRACT_ISOLATION_AUDIT}) WHERE finding = 'wrong_owner' GROUP BY 1)
+        USING (detail_path)
+    LEFT JOIN (SELECT file_path AS summary_path, first(figure ORDER BY row_no) AS requests_raised
+        FROM ({ARCHIVED_SUMMARY_FIGURES}) WHERE is_total AND field_name = 'requests_raised'
+        GROUP BY 1) USING (summary_path)
+    LEFT JOIN (SELECT file_path AS summary_path, count(*) AS wrong
+        FROM ({ARCHIVED_TOTAL_AUDIT}) GROUP BY 1) USING (summary_path)
+), judged AS (
+    SELECT *, concat_ws(',',
+        CASE WHEN zone_code IN (FROM faulty) THEN 'files' END,
+        CASE WHEN foreign_rows > 0 THEN 'foreign_rows' END,
+        CASE WHEN bad_totals > 0 THEN 'bad_totals' END,
+        CASE WHEN 20 * abs(detail_requests - requests_raised) > abs(requests_raised)
+            THEN 'drift' END) AS stop_reasons
+    FROM measured
+)
+SELECT *, CASE WHEN stop_reasons <> '' THEN 'stop'
+        WHEN detail_requests IS NULL OR requests_raised IS NULL THEN 'unchecked'
+        ELSE 'pass' END AS verdict,
+    bool_or(stop_reasons <> '') OVER () AS run_held
+FROM judged
+"""
+
+DRAFT_ATTACHMENTS = f"""
+WITH messages AS (
+    SELECT 'Zone' AS axis, zone_code AS owner_code, to_list, subject, attachment_path
+    FROM ({ZONE_MESSAGES})
+    UNION ALL SELECT 'Division', division_code, to_list, subject, attachment_path
+    FROM ({DIVISION_MESSAGES})
+), complete AS (
+    SELECT axis, owner_code, count(*) AS attachments,
+        sum(octet_length(file_bytes))::BIGINT AS attachment_bytes,
+        string_agg(sha256(file_bytes), ',' ORDER BY part_no) AS attachment_digests
+    FROM messages CROSS JOIN range(1, 100) parts(part_no) JOIN report_contents
+        ON file_path = attachment_path[:-6] || IF(part_no = 1, '', '_' || part_no) || '.xlsx'
+    GROUP BY ALL HAVING count(*) = max(part_no)
+)
+SELECT axis, owner_code, to_list, subject,
+    IF(attachments IS NULL, 'missing_attachment', 'drafted') AS outcome,
+    attachments, attachment_bytes, attachment_digests
+FROM messages LEFT JOIN complete USING (axis, owner_code)
+"""

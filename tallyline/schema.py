@@ -44,6 +44,9 @@ TRACKER_COLUMNS = tuple(TRACKER_HEADERS)
 TRACKER_TYPES = {name: "bigint" if name == "quantity" else "string" for name in TRACKER_COLUMNS}
 FINAL_STATUS_HEADER = "Final Status"
 
+# The header of the answer column in a rule workbook.
+ANSWER_HEADER = "Final Answer"
+
 # The milestones of a line, in the order in which they should happen.
 DATE_COLUMNS = ("request_date", "invoice_date", "dispatch_date", "delivery_date")
 

@@ -1,36 +1,73 @@
-"""Writing a drafted message as an RFC 5322 file with its attachments. Runs inside tasks."""
+"""Writing a drafted message as a MIME file with its attachments. Runs inside tasks."""
 
+import base64
 import mimetypes
+import re
 from collections.abc import Iterator
-from email.message import EmailMessage
+from email.message import MIMEPart
 from email.policy import SMTP
+from itertools import chain
 
 import pyarrow as pa
 
 from tallyline.sinks.file_tasks import open_location
 
-_HEADER_COLUMNS = {
-    "From": "sender",
-    "To": "to_list",
-    "Cc": "cc_list",
-    "Bcc": "bcc_list",
-    "Subject": "subject",
-}
-
-
-def encode_eml(stream: pa.NativeFile, first: pa.RecordBatch, _rest: Iterator) -> None:
-    """Write an owner's one message, marked as unsent so that mail programs open it as a draft."""
-    draft = first.to_pylist()[0]
-    message = EmailMessage(SMTP)
-    message["X-Unsent"] = "1"
-    for header, column in _HEADER_COLUMNS.items():
-        if text := " ".join((draft[column] or "").split()):
-            message[header] = text if header == "Subject" else text.replace(";", ",")
-    message.set_content(draft["html_body"], subtype="html")
-    for uri in draft["attachment_path"].split("; "):
-        files, path = open_location(uri)
-        name = path.rpartition("/")[2]
-        kind, subtype = (mimetypes.guess_type(name)[0] or "application/octet-stream").split("/")
-        with files.open_input_file(path) as attachment:
-            message.add_attachment(attachment.read(), kind, subtype, filename=name)
-    stream.write(message.as_bytes())
+_ADDRESS_COLUMNS = {"From": "sender", "To": "to_list", "Cc": "cc_list", "Bcc": "bcc_list"}
+_LINE_BREAK = re.compile(r"\r\n|[\n\r\v\f\x1c-\x1e\x85\u2028\u2029]")
+_PLAIN_SUBJECT = re.compile(r"(?!.*=\?)[!-~][ -~]{0,900}")
+_CHARACTERS_PER_ENCODED_WORD = 10
+# All content is in base64, where this cannot occur.
+_BOUNDARY = "=_part"
+
+
+def encode_eml(stream: pa.NativeFile, first: pa.RecordBatch, rest: Iterator) -> None:
+    """Write one message, marked as unsent so that mail programs open it as a draft.
+
+    It has a row per attachment, of which one at a time is held: its `file_bytes`, or if those
+    are null whatever lies at its `file_path`.
+    """
+    draft = first.slice(0, 1).drop_columns("file_bytes").to_pylist()[0]
+    stream.write("".join(f"{name}: {value}\r\n" for name, value in _headers(draft)).encode())
+    _write_part(stream, draft["html_body"].encode(), "text/html", params={"charset": "utf-8"})
+    for batch in chain([first], rest):
+        for path, content in zip(batch["file_path"].to_pylist(), batch["file_bytes"]):
+            name = _one_line(path.rpartition("/")[2])
+            kind = mimetypes.guess_type(name)[0] or "application/octet-stream"
+            data = content.as_py() if content.is_valid else _read(path)
+            _write_part(stream, data, kind, filename=name)
+    stream.write(f"\r\n--{_BOUNDARY}--\r\n".encode())
+
+
+def _headers(draft: dict) -> Iterator[tuple[str, str]]:
+    """Addresses are passed on as they are, in UTF-8 (RFC 6532), even if they are malformed."""
+    yield "X-Unsent", "1"
+    for header, column in _ADDRESS_COLUMNS.items():
+        if draft[column]:
+            yield header, _one_line(draft[column]).replace("; ", ",\r\n ")
+    yield "Subject", _subject(_one_line(draft["subject"]))
+    yield "MIME-Version", "1.0"
+    yield "Content-Type", f'multipart/mixed; boundary="{_BOUNDARY}"'
+
+
+def _subject(text: str) -> str:
+    """The text itself if a header keeps it intact, else as encoded words (RFC 2047)."""
+    if _PLAIN_SUBJECT.fullmatch(text):
+        return text
+    pieces = re.findall(f".{{1,{_CHARACTERS_PER_ENCODED_WORD}}}", text)
+    return "\r\n ".join(f"=?utf-8?b?{base64.b64encode(p.encode()).decode()}?=" for p in pieces)
+
+
+def _one_line(text: str) -> str:
+    return _LINE_BREAK.sub(" ", text)
+
+
+def _write_part(stream: pa.NativeFile, data: bytes, kind: str, **details) -> None:
+    part = MIMEPart(SMTP)
+    part.set_content(data, *kind.split("/"), **details)
+    stream.write(f"\r\n--{_BOUNDARY}\r\n".encode() + part.as_bytes())
+
+
+def _read(uri: str) -> bytes:
+    files, path = open_location(uri)
+    with files.open_input_file(path) as attachment:
+        return attachment.read()

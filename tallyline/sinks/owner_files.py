@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallyline.functions.sql import exprs, named, quoted
+from tallyline.operators.attachments import attachment_parts
 from tallyline.operators.extracts import fitted_widths
 from tallyline.session import shuffle_partitions
 from tallyline.sinks import eml_writer, file_tasks, xlsx_writer
@@ -22,6 +23,7 @@ from tallyline.storage import Location
 from tallyline.workers import ship_with_tasks
 
 REPLACED_FOLDER = "_replaced"
+DRAFT_NAME = "concat(axis, '_', owner_code, '_', run_date)"
 
 _FILE = ["_owner_code", "_file_no"]
 
@@ -101,20 +103,26 @@ def owner_files(
     return content.mapInArrow(task, from_arrow_schema(file_tasks.MANIFEST_SCHEMA))
 
 
-def draft_files(drafts: DataFrame, folder_uri: str) -> DataFrame:
-    """Like `owner_files`, for rows of the outbox: one .eml file per message."""
-    named_drafts = drafts.selectExpr(
-        "*",
-        "owner_code AS _owner_code",
-        "1 AS _file_no",
-        "concat(axis, '_', owner_code, '_', run_date) AS _file_name",
+def draft_files(drafts: DataFrame, folder_uri: str, contents: DataFrame | None = None) -> DataFrame:
+    """Like `owner_files`, for rows of the outbox: one .eml file, named `DRAFT_NAME`, per message.
+
+    Attachments come from `contents` (`file_path`, `file_bytes`), or else from their paths.
+    """
+    if contents is None:
+        listed = "posexplode(attachment_paths) AS (part_no, file_path)"
+        parts = drafts.selectExpr("*", listed, "binary(NULL) AS file_bytes")
+    else:
+        parts = drafts.join(attachment_parts(contents), "attachment_path")
+    named_parts = parts.drop("attachment_paths").selectExpr(
+        "*", "owner_code AS _owner_code", "1 AS _file_no", f"{DRAFT_NAME} AS _file_name"
     )
     ship_with_tasks(file_tasks, eml_writer)
     task = partial(
         file_tasks.write_files, folder_uri=folder_uri, extension="eml", encode=eml_writer.encode_eml
     )
-    spread = named_drafts.repartition(shuffle_partitions(drafts.sparkSession), "_file_name")
-    return spread.mapInArrow(task, from_arrow_schema(file_tasks.MANIFEST_SCHEMA))
+    spread = named_parts.repartition(shuffle_partitions(drafts.sparkSession), "_file_name")
+    in_order = spread.sortWithinPartitions("_file_name", "part_no")
+    return in_order.mapInArrow(task, from_arrow_schema(file_tasks.MANIFEST_SCHEMA))
 
 
 def _widths_by_file(filed: DataFrame, layout: SheetLayout) -> DataFrame:

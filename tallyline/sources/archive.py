@@ -5,24 +5,27 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyline.functions.naming import first_part
 from tallyline.sources.workbooks import decode_cells, scan_uploads
 from tallyline.storage import materialize
 
 
 @dataclass(frozen=True)
 class Archive:
-    """The listing of an archive's `files`, and a way to get at their cells.
+    """The listing of an archive's reports, and a way to get at their cells.
 
+    `files` has one row per report, and `parts` also the later files of split extracts.
     `cells_where` takes a SQL condition on `file_path`. Only the files that meet it are opened.
     """
 
     files: DataFrame
+    parts: DataFrame
     cells_where: Callable[[str], DataFrame]
 
     @classmethod
-    def from_tables(cls, files: DataFrame, cells: DataFrame) -> "Archive":
+    def from_tables(cls, listing: DataFrame, cells: DataFrame) -> "Archive":
         """An archive whose listing and cells are already stored as tables."""
-        return cls(files, cells.where)
+        return cls(listing, listing, cells.where)
 
     @classmethod
     def from_folder(cls, spark: SparkSession, root: str) -> "Archive":
@@ -37,7 +40,7 @@ class Archive:
             "length AS size_bytes",
             "CAST(modificationTime AS timestamp_ntz) AS modified_at",
         )
-        return cls(listing, cells_where)
+        return cls(listing.where(f"file_path = {first_part('file_path')}"), listing, cells_where)
 
 
 def scan_text_logs(spark: SparkSession, root: str) -> DataFrame:

@@ -9,44 +9,51 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyline.errors import JobError
+from tallyline.functions.naming import first_part
 from tallyline.functions.sql import literal, named
 from tallyline.operators import uploads
+from tallyline.operators.cleaning import with_column_names
 from tallyline.operators.rules import DecisionTable
 from tallyline.schema import ROUTE_SCHEMA, TRACKER_HEADERS
+from tallyline.settings import DEFAULT_SETTINGS, Settings
 from tallyline.sources.tracker_csv import read_csv_texts
-from tallyline.sources.workbooks import decode_rows, scan_uploads
+from tallyline.sources.workbooks import decode_rows, decode_rule_rows, scan_uploads
 from tallyline.storage import materialize
 from tallyline.stores.tracker import StoredTracker
 from tallyline.stores.uploads import UploadStore
 
 
-def open_tracker(spark: SparkSession, path: str) -> DataFrame:
+def open_tracker(
+    spark: SparkSession, path: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """A tracker with the columns that it has; the job that uses it checks for those it needs.
 
     Workbooks, and CSV files without a `row_seq`, are ordered by path and then by row. The path
     may also be the output folder of a job that merges updates or imports tracker workbooks.
     """
     if path.endswith(".xlsx"):
-        rows, absent = _open_sheets(spark, path, TRACKER_HEADERS)
+        rows, absent = _open_sheets(spark, path, TRACKER_HEADERS, settings.standard_headers)
         creator = f"{uploads.creator_text()} AS sheet_created_by"
         lines = uploads.sheet_table(rows, TRACKER_HEADERS, creator)
         return materialize(uploads.in_upload_order(lines.drop(*absent)))
     if path.endswith(".csv"):
-        return _in_file_order(read_csv_texts(spark, path))
+        return _in_file_order(with_column_names(read_csv_texts(spark, path), settings.headers))
     merged, imported = StoredTracker(spark, path), UploadStore(spark, path).lines
     if merged.version >= 0:
         return merged.lines()
     if imported.exists():
         return uploads.in_upload_order(imported.read())
-    return spark.read.parquet(path)
+    return with_column_names(spark.read.parquet(path), settings.headers)
 
 
-def open_rules(spark: SparkSession, path: str) -> DecisionTable:
+def open_rules(
+    spark: SparkSession, path: str, settings: Settings = DEFAULT_SETTINGS
+) -> DecisionTable:
     """A decision table from Parquet, or from the newest usable of some rule workbooks."""
     if not path.endswith(".xlsx"):
         return DecisionTable.from_rules(spark.read.parquet(path))
     files = scan_uploads(spark, path, "rules")
-    return uploads.newest_rules(materialize(decode_rows(files, uploads.RULE_SHEET)), files)
+    return uploads.newest_rules(materialize(decode_rule_rows(files, settings)), files)
 
 
 def open_recipients(spark: SparkSession, path: str) -> DataFrame:
@@ -66,10 +73,14 @@ def open_routes(spark: SparkSession, path: str) -> DataFrame:
 
 
 def open_filed_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The rows of delivered extracts, from Parquet or from the workbooks themselves."""
+    """The rows of delivered extracts, from Parquet or from the workbooks themselves.
+
+    The rows of a split extract all go under the path of its first part.
+    """
     if not path.endswith(".xlsx"):
         return spark.read.parquet(path)
-    return uploads.filed_lines(_open_sheets(spark, path, {})[0])
+    filed = uploads.filed_lines(_open_sheets(spark, path, {})[0])
+    return filed.withColumns(named(file_path=first_part("file_path")))
 
 
 def _in_file_order(texts: DataFrame) -> DataFrame:
@@ -81,10 +92,13 @@ def _in_file_order(texts: DataFrame) -> DataFrame:
 
 
 def _open_sheets(
-    spark: SparkSession, path: str, headers: Mapping[str, str]
+    spark: SparkSession,
+    path: str,
+    headers: Mapping[str, str],
+    renamed: Mapping[str, str] | None = None,
 ) -> tuple[DataFrame, list[str]]:
     """The first-sheet rows of workbooks that must all open, and the columns that any one lacks."""
-    rows = materialize(decode_rows(scan_uploads(spark, path, "table")))
+    rows = materialize(decode_rows(scan_uploads(spark, path, "table"), renamed))
     in_all = (f"bool_and(array_position(headers, {literal(h)}) > 0)" for h in headers.values())
     files = rows.where("texts IS NULL")
     error, *present = files.selectExpr("min(concat(file_path, ': ', error))", *in_all).first()

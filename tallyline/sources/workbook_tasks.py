@@ -1,6 +1,6 @@
 """Task functions that turn Arrow batches of xlsx files into batches of cells or sheet rows."""
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from itertools import islice
 
 import pyarrow as pa
@@ -47,16 +47,22 @@ def cell_records(sheets: list[Sheet]) -> Iterator[tuple]:
             yield sheet_no, sheet.name, *position, text, sheet.fills.get(position), *span
 
 
-def row_records(sheets: list[Sheet], sheet_name: str | None) -> Iterator[tuple]:
-    """Row 1 of the named or first sheet, then each later row with a text, beside the headers."""
-    sheet = next((found for found in sheets if sheet_name in (None, found.name)), None)
+def row_records(
+    sheets: list[Sheet],
+    sheet_names: Sequence[str],
+    renamed: Mapping[str, str | None],
+    header_row: int,
+) -> Iterator[tuple]:
+    """The header row of the chosen sheet, then each later row with a text, beside the headers."""
+    named = (sheet for name in sheet_names for sheet in sheets if sheet.name == name)
+    sheet = next(named, None) if sheet_names else sheets[0]
     if sheet is None:
-        yield 1, None, None
+        yield header_row, None, None
         return
-    headers = _dense(sheet.texts.get(1, {}))
-    yield 1, headers, None
+    headers = [renamed.get(text, text) for text in _dense(sheet.texts.get(header_row, {}))]
+    yield header_row, headers, None
     for row_no, row in sheet.texts.items():
-        if row_no > 1:
+        if row_no > header_row:
             yield row_no, headers, _dense(row)
 
 

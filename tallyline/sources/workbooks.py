@@ -1,6 +1,6 @@
 """Reading any number of xlsx files, in parallel, as cells or as sheet rows."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +8,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallyline.functions.sql import literal
+from tallyline.schema import ANSWER_HEADER
 from tallyline.session import shuffle_partitions
+from tallyline.settings import DEFAULT_SETTINGS, Settings
 from tallyline.sources import workbook_tasks, xlsx_reader
 from tallyline.workers import ship_with_tasks
 
@@ -36,16 +38,33 @@ def decode_cells(uploads: DataFrame) -> DataFrame:
     return _decode(uploads, workbook_tasks.cell_records, _CELL_COLUMNS)
 
 
-def decode_rows(uploads: DataFrame, sheet_name: str | None = None) -> DataFrame:
-    """The rows of each file's named or first sheet as `texts`, each beside the sheet's `headers`.
+def decode_rows(
+    uploads: DataFrame,
+    renamed: Mapping[str, str | None] | None = None,
+    sheet_names: Sequence[str] = (),
+    header_row: int = 1,
+) -> DataFrame:
+    """The rows of one sheet per file as `texts`, each beside the sheet's `renamed` `headers`.
 
-    Every file also has exactly one row without `texts` that stands for the file itself. It
-    holds the `error` of an unreadable file, and null `headers` if the sheet does not exist.
+    That is the first of `sheet_names` that the file has, or without names its first sheet. Every
+    file also has exactly one row without `texts` that stands for the file itself. It holds the
+    `error` of an unreadable file, and null `headers` if the sheet does not exist.
     """
-    records_of = partial(workbook_tasks.row_records, sheet_name=sheet_name)
+    records_of = partial(
+        workbook_tasks.row_records,
+        sheet_names=sheet_names,
+        renamed=renamed or {},
+        header_row=header_row,
+    )
     return _decode(uploads, records_of, _ROW_COLUMNS)
 
 
+def decode_rule_rows(uploads: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """`decode_rows` for rule sheets, with the answer column under its standard header."""
+    renamed = {ANSWER_HEADER: None, **dict.fromkeys(settings.answer_headers, ANSWER_HEADER)}
+    return decode_rows(uploads, renamed, settings.rule_sheets)
+
+
 def _decode(uploads: DataFrame, records_of: Callable, columns: str) -> DataFrame:
     ship_with_tasks(workbook_tasks, xlsx_reader)
     schema = StructType.fromDDL(f"file_path string, error string, {columns}")

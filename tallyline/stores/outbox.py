@@ -8,11 +8,16 @@ from tallyline.operators.messages import MESSAGE_COLUMNS
 from tallyline.schema import Axis
 from tallyline.storage import Location, write_table
 
+_PASSED = "passed"
 _OWNER = ["axis", "owner_code"]
 _LOGGED = ("axis", "owner_code", "owner_name", "to_list", "cc_list", "bcc_list")
-_MESSAGE_SCHEMA = (
-    ", ".join(f"{name} string" for name in MESSAGE_COLUMNS) + ", on_hold boolean, run_date date"
-)
+_ADDRESSED = "struct(axis, owner_code, to_list, cc_list, bcc_list) AS addressed"
+_MESSAGE_TYPES = {
+    **dict.fromkeys(MESSAGE_COLUMNS, "string"),
+    "attachment_paths": "array<string>",
+    "run_date": "date",
+}
+_MESSAGE_SCHEMA = ", ".join(map(" ".join, _MESSAGE_TYPES.items()))
 _LOG_SCHEMA = (
     ", ".join(f"{name} string" for name in _LOGGED)
     + ", logged_at timestamp_ntz, log_path string, line_no bigint, log_date date"
@@ -22,20 +27,32 @@ _LOG_SCHEMA = (
 class Outbox:
     """Two Parquet tables, ``outbox`` and ``mail_log``, both partitioned by day.
 
-    Every append leaves out what is already there, so any step can be repeated safely.
+    Every append leaves out what is already there, so any step can be repeated safely. Holds
+    are kept apart from the drafts, in ``holds``, so writing drafts can never lift one.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
         self._outbox = f"{folder}/outbox"
         self._log = f"{folder}/mail_log"
+        self._holds = f"{folder}/holds"
         for path in (self._outbox, self._log):
             Location(spark, path).make_folder()
 
     def messages(self, day: date) -> DataFrame:
         """A day's drafts. A sender must leave those that are `on_hold`."""
         stored = self._spark.read.schema(_MESSAGE_SCHEMA).parquet(self._outbox)
-        return stored.where(f"run_date = DATE '{day}'")
+        on_hold = f"{self.is_held(day)} AS on_hold"
+        return stored.where(f"run_date = DATE '{day}'").selectExpr("*", on_hold)
+
+    def record_check(self, day: date, check: str, passed: bool) -> None:
+        """Hold the day's messages, or lift the hold that this same check placed before."""
+        Location(self._spark, f"{self._holds}/{day}/{check}").write_text(_PASSED if passed else "held")
+
+    def is_held(self, day: date) -> bool:
+        """Whether any check of the day has been recorded without having passed since."""
+        checks = Location(self._spark, f"{self._holds}/{day}/*").glob()
+        return any(Location(self._spark, check).read_text() != _PASSED for check in checks)
 
     def log(self) -> DataFrame:
         """All log entries. Those taken over from text logs have a `log_path` and `line_no`."""
@@ -46,21 +63,16 @@ class Outbox:
         logged = self.log().where(f"log_date = DATE '{day}'").select(*_OWNER).distinct()
         return messages.join(logged, _OWNER, "left_anti")
 
-    def replace(
-        self, messages: DataFrame, axis: Axis, run_at: datetime, hold: bool = False
-    ) -> None:
-        """Make these the day's drafts of an axis, and log those that are not logged yet."""
-        drafts = messages.selectExpr(*MESSAGE_COLUMNS, f"{hold} AS on_hold").drop("axis")
+    def replace(self, messages: DataFrame, axis: Axis, run_at: datetime) -> None:
+        """Make these the day's drafts of an axis, and log those with addresses not logged yet."""
+        drafts = messages.selectExpr(*MESSAGE_COLUMNS).drop("axis")
         stored = write_table(drafts, self._outbox, f"run_date={run_at.date()}/axis={axis.name}")
         self._append_to_log(stored.selectExpr("*", f"'{axis.name}' AS axis"), run_at)
 
     def add(self, messages: DataFrame, run_at: datetime) -> None:
-        """Add and log drafts for owners who have none that day. A hold on the day covers them."""
-        day = run_at.date()
-        stored = self.messages(day)
-        on_hold = stored.selectExpr("count_if(on_hold) > 0").scalar()
-        drafts = messages.join(stored, _OWNER, "left_anti").withColumn("on_hold", on_hold)
-        dated = drafts.selectExpr(*MESSAGE_COLUMNS, "on_hold", f"DATE '{day}' AS run_date")
+        """Add and log drafts for owners who have none that day."""
+        drafts = messages.join(self.messages(run_at.date()), _OWNER, "left_anti")
+        dated = drafts.selectExpr(*MESSAGE_COLUMNS, f"DATE '{run_at.date()}' AS run_date")
         dated.write.parquet(self._outbox, mode="append", partitionBy=["run_date", "axis"])
         self._append_to_log(messages, run_at)
 
@@ -70,8 +82,10 @@ class Outbox:
         self._append(new.selectExpr(*_LOGGED, "logged_at", "log_path", "line_no"))
 
     def _append_to_log(self, messages: DataFrame, run_at: datetime) -> None:
+        logged = self.log().where(f"log_date = DATE '{run_at.date()}'").selectExpr(_ADDRESSED)
+        new = messages.selectExpr("*", _ADDRESSED).join(logged, "addressed", "left_anti")
         self._append(
-            self.not_logged(messages, run_at.date()).selectExpr(
+            new.selectExpr(
                 *_LOGGED,
                 f"TIMESTAMP_NTZ '{run_at}' AS logged_at",
                 "string(NULL) AS log_path",

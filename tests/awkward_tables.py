@@ -7,6 +7,7 @@ first value of each pool is a hot key.
 
 import random
 from datetime import datetime
+from itertools import cycle
 from pathlib import Path
 
 from pyarrow import parquet
@@ -152,6 +153,17 @@ class _Maker:
         kept = [(n, text) for n, text in enumerate(texts, 1) if self.random.random() < 0.9]
         return [(f"log{n // 120}", n, t[:40] if n % 11 == 0 else t) for n, t in kept]
 
+    def contents(self, paths: list[str]) -> list[tuple]:
+        """Extracts of one or many parts, and some that lack their first or a middle part."""
+        many = ["", *(f"_{part_no}" for part_no in range(2, 12))]
+        suffixes = cycle([[""], many, ["_2"], ["", "_3"], ["", "_02", "_1", " - Copy"]])
+        return [
+            (path.replace(".xlsx", f"{suffix}.xlsx"), suffix.encode())
+            for path in paths
+            if "Consolidated" in path
+            for suffix in next(suffixes)
+        ]
+
     def filed(self, lines: list[dict]) -> list[dict]:
         names = ["Zone_Consolidated_ZN100002_a.xlsx", "Zone_Consolidated_ZN5_.xlsx", "Zone_x_ZN5"]
         rows = self.random.choices(lines, k=300) + [self.line() for _ in range(30)] + [{}] * 30
@@ -196,6 +208,7 @@ def write_awkward_tables(folder: Path, seed: int = 1) -> None:
         "report_files": ([(p, len(p), builders.RUN_AT) for p in paths], builders.FILE_SCHEMA),
         "report_cells": (make.cells(paths), builders.CELL_SCHEMA),
         "filed_lines": (make.filed(lines), _FILED_SCHEMA),
+        "report_contents": (make.contents(paths), "file_path string, file_bytes binary"),
         "mail_log": (make.log(), builders.LOG_SCHEMA),
     }
     for name, (rows, schema) in tables.items():

@@ -90,7 +90,17 @@ def test_each_zone_gets_one_message_with_only_its_own_table(spark, output):
     assert "ZN2" not in body and "row of ZN2" in second.html_body
     assert values(result.tables["skipped"]) == [("Zone", "ZN3", "no_detail_file")]
     assert result.figures == {"owners": 3, "messages": 2, "recipients": 2, "skipped": 1}
-    assert values(outbox.log(), "owner_code", "logged_at") == [("ZN1", RUN_AT), ("ZN2", RUN_AT)]
+    assert values(outbox.log(), "owner_code", "logged_at", "cc_list IS NOT NULL") == [
+        (code, RUN_AT, has_copies) for code in ("ZN1", "ZN2") for has_copies in (False, True)
+    ]
+
+
+def test_a_corrected_address_is_logged_and_an_identical_rerun_is_not(spark, output):
+    archive = archive_of(spark, ("Zone", "ZN1"))
+    for address in ("old@example.com", "right@example.com", "right@example.com"):
+        mail.run_zone_mail(tracker(spark, {"zone_email": address}), archive, output, RUN_AT)
+    logged = values(Outbox(spark, output).log(), "to_list")
+    assert logged == ["old@example.com", "right@example.com"]
 
 
 def test_a_division_message_goes_to_all_recipients(spark, recipients, routes, output, caplog):

@@ -69,7 +69,7 @@ def test_top_rows_are_cut_before_the_shuffle(explain, monkeypatch, name):
 
 
 def zone_extract(spark, folder):
-    return owner_extracts(inputs.tracker(spark, folder), None, ZONE, inputs.RUN_AT)
+    return owner_extracts(inputs.tracker(spark, folder), None, ZONE, inputs.RUN_AT)[0]
 
 
 def test_numbering_and_naming_an_extract_share_one_shuffle(explain):
