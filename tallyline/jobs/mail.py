@@ -29,7 +29,7 @@ from tallyline.operators.messages import (
 from tallyline.schema import AXES, DIVISION, ZONE, Axis
 from tallyline.session import side_by_side
 from tallyline.settings import DEFAULT_SETTINGS, Settings
-from tallyline.sinks.owner_files import draft_files, start_run_folder
+from tallyline.sinks.owner_files import DRAFT_NAME, draft_files, start_run_folder
 from tallyline.sources.archive import Archive
 from tallyline.storage import materialize, write_table
 from tallyline.stores.outbox import Outbox

@@ -4,26 +4,42 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.operators.dispatches import DEADLINE, dispatch_outcomes, status_events
-from tallyline.operators.groups import Groups
+from tallyline.storage import temporary_table
 from tallyline.stores.keyed_table import KeyedTable
 
 
 class DispatchWatch:
-    """Keeps `outcomes` current. Events are stored, as a late one can move a line's dispatch."""
+    """Keeps `outcomes` current. Events are stored, as a late one can move a line's dispatch.
+
+    Each event carries the `clock` of its batch: the latest time that had been seen by then.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._events = KeyedTable(spark, f"{folder}/events", ["update_id"])
-        self.outcomes = KeyedTable(spark, f"{folder}/outcomes", ["row_seq"])
+        self._events = KeyedTable(spark, f"{folder}/events", ["update_id"], lookups=["row_seq"])
+        self.outcomes = KeyedTable(spark, f"{folder}/outcomes", ["row_seq"], lookups=["outcome"])
 
     def apply(self, updates: DataFrame) -> None:
-        """Recompute the lines that the updates touch, and those whose deadline they pass."""
-        self._events.replace(status_events(updates))
+        """Recompute the lines that new updates touch, and those whose deadline they pass."""
+        self._store_new(status_events(updates))
         for version in range(self.outcomes.version + 1, self._events.version + 1):
-            events = self._events.read(version)
-            now = events.selectExpr("max(changed_at)").scalar()
+            events = self._batch(version)
+            now = events.selectExpr("max(clock)").scalar()
             if version:
                 waiting = self.outcomes.read().where("outcome = 'waiting'")
                 expired = waiting.where(now > F.expr(DEADLINE)).select("row_seq")
-                due = self._events.changes(version).select("row_seq").union(expired).distinct()
-                events = Groups(events, ["row_seq"], ["update_id"]).join(events, due, "left_semi")
+                events = self._events.matching(events.select("row_seq").union(expired), version)
             self.outcomes.replace(dispatch_outcomes(events, now))
+
+    def _store_new(self, events: DataFrame) -> None:
+        is_first, earlier = not self._events.exists(), F.lit(None)
+        if not is_first:
+            known = self._events.matching(events.select("row_seq"))
+            events = events.join(known, "update_id", "left_anti")
+            earlier = self._batch(self._events.version).selectExpr("clock").limit(1).scalar()
+        with temporary_table(events) as new:
+            if is_first or not new.isEmpty():
+                latest = new.selectExpr("max(changed_at)").scalar()
+                self._events.replace(new.withColumn("clock", F.greatest(earlier, latest)))
+
+    def _batch(self, version: int) -> DataFrame:
+        return self._events.changes(version) if version else self._events.read(0)

@@ -1,44 +1,66 @@
-"""A Parquet table whose rows can be replaced by key without rewriting the rest."""
+"""A Parquet table whose rows can be looked up and replaced by key without touching the rest."""
 
 import json
 from collections.abc import Sequence
 from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyline.errors import MissingInputError
 from tallyline.functions.sql import exprs
+from tallyline.operators.groups import Groups
 from tallyline.storage import Location, write_table
 
 _MARKER = "_COMPLETE"
-_SNAPSHOT, _CHANGE = "snapshot", "change"
+_SNAPSHOT, _MERGED, _CHANGE = "snapshot", "merged", "change"
+
+# Small pages let Parquet's own statistics skip nearly all of a sorted file.
+_PAGE_ROWS = 512
+# With more values than this most pages would be read anyway, so a join selects the rows.
+_MAX_LISTED_VALUES = 500
+# Spark pushes a list down value by value only up to this length.
+_VALUES_PER_LIST = 10
+_REWRITE_SHARE = 0.25
 
 
 class KeyedTable:
     """A snapshot and the numbered changes since, each in a folder of its own.
 
-    Writing a change costs as much as the change is large. A folder only counts once its marker
-    exists, so a writer that stops half way leaves the previous version readable. Every
-    `compact_every` changes a new snapshot keeps reads short; older folders are never touched.
-    Keys must not be null, and a table has one writer at a time.
+    Writing a change costs as much as the change is large. A snapshot is stored once for each of
+    its `lookups`, by default the first key, in files sorted by that column. Every `compact_every`
+    changes are merged to keep reads short, and the snapshot is rewritten only when they have
+    grown to a quarter of it.
+
+    A folder only counts once its marker exists, so a writer that stops half way leaves the
+    previous version readable, and older folders are never touched. Keys must not be null, and a
+    table has one writer at a time.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, keys: Sequence[str], compact_every: int = 16
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        lookups: Sequence[str] = (),
+        compact_every: int = 16,
     ):
         self._spark = spark
         self._path = path
         self._keys = list(keys)
+        self._lookups = lookups or keys[:1]
         self._compact_every = compact_every
-        self._versions: dict[str, set[int]] = {_SNAPSHOT: set(), _CHANGE: set()}
+        self._versions: dict[str, set[int]] = {_SNAPSHOT: set(), _MERGED: set(), _CHANGE: set()}
         self._schema: StructType | None = None
         markers = Location(spark, f"{path}/*/{_MARKER}").glob()
         for marker in markers:
             kind, _, version = marker.split("/")[-2].partition("-")
             self._versions[kind].add(int(version))
         if markers:
-            self._schema = StructType.fromJson(json.loads(Location(spark, markers[0]).read_text()))
+            layout = json.loads(Location(spark, markers[0]).read_text())
+            self._schema, self._lookups = StructType.fromJson(layout["schema"]), layout["lookups"]
 
     @property
     def version(self) -> int:
@@ -49,53 +71,106 @@ class KeyedTable:
         """Whether the table has been written yet."""
         return self.version >= 0
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """The rows as of a version, by default the latest."""
+    def read(self, version: int | None = None, lookup: str | None = None) -> DataFrame:
+        """The rows as of a version, by default the latest, laid out for filters on `lookup`."""
         if not self.exists():
             raise MissingInputError([self._path])
         version = self.version if version is None else version
-        base = max(number for number in self._versions[_SNAPSHOT] if number <= version)
-        snapshot = self._read_folder(_SNAPSHOT, base, self._schema)
+        base = self._latest(_SNAPSHOT, version)
+        folder = f"{self._folder(_SNAPSHOT, base)}/by-{lookup or self._lookups[0]}"
+        snapshot = self._spark.read.schema(self._schema).parquet(folder)
         if base == version:
             return snapshot
-        numbered = [
-            self.changes(number).selectExpr("*", f"{number} AS _version")
-            for number in range(base + 1, version + 1)
-        ]
-        changes = reduce(DataFrame.unionByName, numbered)
-        newest = changes.groupBy(*self._keys).agg(*exprs("max(_version) AS _version"))
-        if len(numbered) > 1:
-            changes = changes.join(newest, [*self._keys, "_version"], "left_semi")
-        untouched = snapshot.join(newest, self._keys, "left_anti")
-        return changes.where("NOT _is_stale").drop("_is_stale", "_version").unionByName(untouched)
+        changes = self._changes_since_snapshot(version)
+        untouched = snapshot.join(changes.select(*self._keys).distinct(), self._keys, "left_anti")
+        return changes.where("NOT _is_stale").drop("_is_stale").unionByName(untouched)
+
+    def matching(
+        self, wanted: DataFrame, version: int | None = None, spread_by: Sequence[str] = ()
+    ) -> DataFrame:
+        """The rows that have one of the values in `wanted`, whose only column is a lookup.
+
+        A few values read only the pages that hold them. For many, the rows of a hot value are
+        spread by `spread_by`, by default their keys.
+        """
+        (lookup,) = wanted.columns
+        rows, values = self.read(version, lookup), wanted.dropna().distinct()
+        listed = [value for (value,) in values.limit(_MAX_LISTED_VALUES + 1).collect()]
+        if len(listed) <= _MAX_LISTED_VALUES:
+            return rows.where(_is_one_of(lookup, listed))
+        return Groups(rows, [lookup], spread_by or self._keys).join(rows, values, "left_semi")
 
     def changes(self, version: int) -> DataFrame:
         """What a version after the first wrote: its rows, and `_is_stale` rows with keys only."""
-        schema = StructType(list(self._schema)).add("_is_stale", "boolean")
-        return self._read_folder(_CHANGE, version, schema)
+        return self._read_changes(_CHANGE, version)
 
     def replace(self, rows: DataFrame, stale: DataFrame | None = None) -> None:
         """Make `rows` the only rows of their keys, and drop all other rows of the `stale` keys."""
         if not self.exists():
             self._schema = rows.schema
-            self._write_folder(_SNAPSHOT, 0, rows)
+            self._write_snapshot(0, rows)
             return
         change = rows.selectExpr(*self._schema.names, "false AS _is_stale")
         if stale is not None:
             dropped = stale.selectExpr(*self._keys, "true AS _is_stale")
             change = change.unionByName(dropped, allowMissingColumns=True)
-        self._write_folder(_CHANGE, self.version + 1, change)
-        if self.version - max(self._versions[_SNAPSHOT]) >= self._compact_every:
-            self._write_folder(_SNAPSHOT, self.version, self.read())
+        self._write_changes(_CHANGE, self.version + 1, change)
+        compacted = max(self._versions[_SNAPSHOT] | self._versions[_MERGED])
+        if self.version - compacted >= self._compact_every:
+            self._compact()
+
+    def _compact(self) -> None:
+        changes = self._changes_since_snapshot(self.version)
+        snapshot = self.read(self._latest(_SNAPSHOT, self.version))
+        if changes.count() >= _REWRITE_SHARE * snapshot.count():
+            self._write_snapshot(self.version, self.read())
+        else:
+            self._write_changes(_MERGED, self.version, changes)
+
+    def _changes_since_snapshot(self, version: int) -> DataFrame:
+        """The last change of every key that has one."""
+        base, merged = self._latest(_SNAPSHOT, version), self._latest(_MERGED, version)
+        folders = [(_MERGED, merged)] if merged > base else []
+        folders += ((_CHANGE, number) for number in range(max(base, merged) + 1, version + 1))
+        if len(folders) == 1:
+            return self._read_changes(*folders[0])
+        changes = reduce(
+            DataFrame.unionByName,
+            (self._read_changes(kind, n).selectExpr("*", f"{n} AS _version") for kind, n in folders),
+        )
+        newest = changes.groupBy(*self._keys).agg(*exprs("max(_version) AS _version"))
+        return changes.join(newest, [*self._keys, "_version"], "left_semi").drop("_version")
+
+    def _latest(self, kind: str, version: int) -> int:
+        return max((number for number in self._versions[kind] if number <= version), default=-1)
+
+    def _folder(self, kind: str, version: int) -> str:
+        return f"{self._path}/{kind}-{version:08d}"
+
+    def _read_changes(self, kind: str, version: int) -> DataFrame:
+        schema = StructType(list(self._schema)).add("_is_stale", "boolean")
+        return self._spark.read.schema(schema).parquet(self._folder(kind, version))
+
+    def _write_changes(self, kind: str, version: int, changes: DataFrame) -> None:
+        write_table(changes, *self._folder(kind, version).rsplit("/", 1))
+        self._mark_complete(kind, version)
 
-    def _read_folder(self, kind: str, version: int, schema: StructType) -> DataFrame:
-        return self._spark.read.schema(schema).parquet(f"{self._path}/{kind}-{version:08d}")
+    def _write_snapshot(self, version: int, rows: DataFrame) -> None:
+        for lookup in self._lookups:
+            writer = rows.sortWithinPartitions(lookup).write.mode("overwrite")
+            writer.option("parquet.page.row.count.limit", _PAGE_ROWS)
+            writer.parquet(f"{self._folder(_SNAPSHOT, version)}/by-{lookup}")
+        self._mark_complete(_SNAPSHOT, version)
 
-    def _write_folder(self, kind: str, version: int, rows: DataFrame) -> None:
-        name = f"{kind}-{version:08d}"
-        write_table(rows, self._path, name)
-        marker = f"{self._path}/{name}/{_MARKER}"
+    def _mark_complete(self, kind: str, version: int) -> None:
+        marker = f"{self._folder(kind, version)}/{_MARKER}"
         draft = Location(self._spark, f"{marker}.draft")
-        draft.write_text(self._schema.json())
+        draft.write_text(json.dumps({"schema": self._schema.jsonValue(), "lookups": self._lookups}))
         draft.move_to(marker)
         self._versions[kind].add(version)
+
+
+def _is_one_of(column: str, values: list) -> Column:
+    starts = range(0, len(values), _VALUES_PER_LIST)
+    tests = (F.col(column).isin(values[start : start + _VALUES_PER_LIST]) for start in starts)
+    return reduce(or_, tests, F.lit(False))

@@ -34,6 +34,19 @@ def test_rows_are_replaced_by_key_across_compactions_and_old_versions_stay(spark
     assert Path(output, "snapshot-00000003").exists()
 
 
+def test_small_changes_are_merged_without_rewriting_a_large_snapshot(spark, output):
+    table = KeyedTable(spark, output, ["key"], compact_every=2)
+    table.replace(pairs(spark, *((f"k{number}", 0) for number in range(1000))))
+    for number in range(1, 6):
+        table.replace(pairs(spark, (f"k{number % 3}", number)), pairs(spark, (f"k{10 + number}",)))
+
+    reopened = KeyedTable(spark, output, ["key"])
+    few, many = (pairs(spark, *((f"k{n}",) for n in range(size))).drop("value") for size in (17, 600))
+    assert values(reopened.matching(few), "value") == [0] * 9 + [3, 4, 5]
+    assert values(reopened.matching(many), "value") == [0] * 592 + [3, 4, 5]
+    assert [folder.name for folder in Path(output).glob("snapshot-*")] == ["snapshot-00000000"]
+
+
 def test_a_writer_that_stops_half_way_leaves_the_last_version_readable(spark, output):
     table = KeyedTable(spark, output, ["key"])
     table.replace(pairs(spark, ("a", 1)))
@@ -91,7 +104,7 @@ def test_a_refresh_rewrites_only_changed_zones_and_repeating_it_none(spark, rule
     assert returns == [("ZN1", 1), ("ZN2", 1), ("ZN4", 0)]
     stored = KeyedTable(spark, f"{output}/live_funnel/funnel", ["zone_code"])
     assert set(values(stored.changes(1), "zone_code")) == {"ZN1", "ZN2", "ZN3"}
-    assert stored.changes(2).isEmpty()
+    assert not list(Path(output).glob("live_funnel/*/change-00000002"))
 
 
 def test_backfilling_a_day_again_replaces_only_its_snapshot(spark, rules, output):
