@@ -10,22 +10,29 @@ of the word's bytes, characters sort by rank, and ``replace`` applies a merge fr
 
 import base64
 import zlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from functools import cache
+from urllib.parse import unquote
 
 import pyarrow as pa
+from pyarrow import parquet
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from tallyline.llm.columns import bind, constant, text_or_empty
-from tallyline.llm.tasks.words import fill_in_known, split_words
+from tallyline.llm.tasks.words import fill_in_known, portions, split_words
 from tallyline.llm.vocabulary import Vocabulary
 from tallyline.session import shuffle_partitions
+from tallyline.sinks import file_tasks
+from tallyline.storage import materialize
+from tallyline.workers import ship_with_tasks
 
 _FIRST_SYMBOL = 0x10000
 _SYMBOL_BYTES = 4
 # Spark searches a map entry by entry, so the rank map is cut into this many small ones.
 _RANK_BUCKETS = 2**15
-# With the number of common words, this bounds the table that is sent to every task.
+# With the number of common words, this bounds the table that every task reads.
 _MAX_COMMON_WORD_BYTES = 32
 
 
@@ -44,12 +51,13 @@ def encode(
     """
     texts = docs.select(text_or_empty(text).alias("text"))
     common = _common_words(texts, max_common_words, sample_bytes)
-    encoded = common.withColumn("token_ids", encode_word(F.col("word"), vocabulary)).toArrow()
-    known = pa.record_batch({name: encoded[name].combine_chunks() for name in encoded.column_names})
+    stored = materialize(common.withColumn("token_ids", encode_word(F.col("word"), vocabulary)))
+    read_known = _task_reader(stored)
 
     @F.arrow_udf("runs array<array<int>>, new_words array<binary>, gaps array<int>")
-    def with_common_tokens(batch: pa.Array) -> pa.Array:
-        return fill_in_known(batch, known)
+    def with_common_tokens(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        known = cache(read_known)
+        return (fill_in_known(batch, known()) for batch in batches)
 
     def fill_gaps(doc: Column) -> Column:
         def interleave(new_tokens: Column) -> Column:
@@ -119,7 +127,9 @@ def _common_words(texts: DataFrame, max_words: int, sample_bytes: int) -> DataFr
     """Up to `max_words` distinct short words: those in the most batches of a sample."""
 
     def distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (pa.record_batch({"word": split_words(batch["text"])[0]}) for batch in batches)
+        for batch in batches:
+            for portion in portions(batch["text"]):
+                yield pa.record_batch({"word": split_words(portion)[0]})
 
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1
     sample = texts.sample(min(1.0, sample_bytes / size), seed=0)
@@ -129,6 +139,22 @@ def _common_words(texts: DataFrame, max_words: int, sample_bytes: int) -> DataFr
     return top.select("word").repartition(shuffle_partitions(texts.sparkSession))
 
 
+def _task_reader(stored: DataFrame) -> Callable[[], pa.Table]:
+    """A function with which a task reads a small stored table straight from the shared folder."""
+    ship_with_tasks(file_tasks)
+    uris, schema = list(map(unquote, stored.inputFiles())), to_arrow_schema(stored.schema)
+    open_location = file_tasks.open_location
+
+    def read() -> pa.Table:
+        parts = [
+            parquet.read_table(path, filesystem=files, schema=schema, use_threads=False)
+            for files, path in map(open_location, uris)
+        ]
+        return pa.concat_tables([schema.empty_table(), *parts]).combine_chunks()
+
+    return read
+
+
 def _rank_map(vocabulary: Vocabulary) -> Column:
     """The literal that maps a pair to its merged token, followed by the pair itself."""
     buckets = [{} for _ in range(_RANK_BUCKETS)]

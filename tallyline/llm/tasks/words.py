@@ -1,5 +1,8 @@
 """Splitting a batch of texts into words, and filling in the tokens of those already encoded."""
 
+from collections.abc import Iterator
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -10,6 +13,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 # The first UTF-8 bytes of all white space characters.
 _MAY_START_WHITE_SPACE = np.isin(np.arange(256), list(b"\t\n\v\f\r \xc2\xe1\xe2\xe3"))
+_PORTION_BYTES = 10 * 2**20
 _STRETCHES_AT_ONCE = 65_536
 
 
@@ -26,18 +30,29 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, pa.ListArray]:
     return words.dictionary, by_text
 
 
-def fill_in_known(texts: pa.Array, known: pa.RecordBatch) -> pa.StructArray:
+def fill_in_known(texts: pa.Array, known: pa.Table) -> pa.StructArray:
     """Each text as `runs` of the `token_ids` that `known` has for a `word`, with gaps in between.
 
     `new_words` are the text's distinct other words, and `gaps` says which one fills each gap.
     """
+    return pa.concat_arrays([_fill_in(portion, known) for portion in portions(texts)])
+
+
+def portions(texts: pa.Array) -> Iterator[pa.Array]:
+    """Consecutive slices of a few megabytes, or of one longer text, that bound a task's memory."""
+    numbers = np.cumsum(pc.binary_length(texts)) // _PORTION_BYTES
+    starts = np.flatnonzero(np.diff(numbers)) + 1
+    return (texts[start:end] for start, end in pairwise([0, *starts, len(texts)]))
+
+
+def _fill_in(texts: pa.Array, known: pa.Table) -> pa.StructArray:
     words, by_text = split_words(texts)
     places, text_starts = by_text.values.to_numpy(), by_text.offsets.to_numpy()
-    found = pc.index_in(words, value_set=known["word"])
+    found = _places_in(known["word"], words)
     gaps = np.flatnonzero(found.is_null().to_numpy(zero_copy_only=False)[places])
     first_gaps = np.searchsorted(gaps, text_starts)
 
-    tokens = known["token_ids"].take(found).take(places)
+    tokens = known["token_ids"].take(found).combine_chunks().take(places)
     run_starts = tokens.offsets.take(np.sort(np.concatenate([text_starts, gaps])))
     runs = _lists(first_gaps + np.arange(len(texts) + 1), _lists(run_starts, tokens.values))
 
@@ -49,6 +64,13 @@ def fill_in_known(texts: pa.Array, known: pa.RecordBatch) -> pa.StructArray:
     return pa.StructArray.from_arrays([runs, new_words, fillers], ["runs", "new_words", "gaps"])
 
 
+def _places_in(many: pa.ChunkedArray, few: pa.Array) -> pa.Array:
+    """The place of each of a `few` distinct values among `many`, or null. Only the few are hashed."""
+    places = np.full(len(few) + 1, -1)
+    places[pc.index_in(many, value_set=few).fill_null(-1).to_numpy()] = np.arange(len(many))
+    return pa.array(places[:-1], mask=places[:-1] < 0)
+
+
 def _stretches(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     """All texts cut up, and the place of each text's first stretch.
 
