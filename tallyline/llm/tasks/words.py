@@ -74,7 +74,7 @@ def _places_in(many: pa.ChunkedArray, few: pa.Array) -> pa.Array:
 def _stretches(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     """All texts cut up, and the place of each text's first stretch.
 
-    A word always begins at a space that is followed by something other than white space.
+    A word always begins at a space that its text continues with anything but white space.
     """
     binary = texts.cast(pa.large_binary())
     _, offsets, content = binary.buffers()
@@ -82,6 +82,7 @@ def _stretches(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     data = np.frombuffer(content, np.uint8)[bounds[0] : bounds[-1]]
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[:-2] = (data[:-1] == ord(" ")) & ~_MAY_START_WHITE_SPACE[data[1:]]
+    is_cut[bounds - bounds[0] - 1] = False
     is_cut[bounds - bounds[0]] = True
     cuts = np.flatnonzero(is_cut)
     cuts += bounds[0]
