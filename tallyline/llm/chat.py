@@ -69,7 +69,8 @@ def format_windows(
     )
     # The last turns of a section are lent to the next, and take the system turn along.
     size, start = section_windows * max_tokens, "(token_end - tokens)"
-    own, reached = f"{start} DIV {size}", f"greatest(token_end, {start} + {history_tokens}) DIV {size}"
+    own = f"{start} DIV {size}"
+    reached = f"greatest(token_end, {start} + {history_tokens}) DIV {size}"
     sections = placed.selectExpr(
         "*", f"posexplode(array_distinct(array({own}, {reached}))) AS (loan, section)"
     ).selectExpr(

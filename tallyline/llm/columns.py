@@ -19,6 +19,18 @@ def constant(value: list | dict, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value, ensure_ascii=False)), data_type)
 
 
+def prefix_sums(numbers: Column) -> Column:
+    """The running totals of an array, by doubling the reach: appending would take square time."""
+
+    def widen(sums: Column, reach: Column) -> Column:
+        def add_earlier(total: Column, place: Column) -> Column:
+            return total + F.coalesce(F.get(sums, place - reach), F.lit(0))
+
+        return F.when(reach < F.size(sums), F.transform(sums, add_earlier)).otherwise(sums)
+
+    return F.aggregate(F.lit([2**power for power in range(31)]), numbers, widen)
+
+
 def text_or_empty(name: str) -> Column:
     """The text in a column, with null read as the empty text."""
     return F.coalesce(F.col(name), F.lit(""))

@@ -69,9 +69,8 @@ def mix(docs: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
     or null in both share their draw. Copies keep all columns, the id too. Sources that `rates`
     does not list are left out.
     """
-    rows = docs.select(
-        _source_key(), uniform_draw(seed, "source", "doc_id").alias("draw"), F.struct("*").alias("row")
-    )
+    draw = uniform_draw(seed, "source", "doc_id")
+    rows = docs.select(_source_key(), draw.alias("draw"), F.struct("*").alias("row"))
     rated = join_lookup(rows, rates.select(_source_key(), "rate"), "source_key", ["draw"], "inner")
     copies = "int(floor(rate)) + int(draw < rate - floor(rate))"
     return rated.selectExpr("row", f"explode(array_repeat(0, {copies}))").select("row.*")

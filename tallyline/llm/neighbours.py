@@ -57,8 +57,8 @@ class PermutationIndex:
         usable = _usable_vectors(embeddings)
         lengths = usable.groupBy(F.size("vector").alias("length")).count()
         length, rows = lengths.orderBy(F.desc("count"), "length").first() or (0, 0)
-        wanted = max(_MIN_PIVOTS, _PIVOTS_PER_ROOT_OF_ROWS * math.isqrt(rows))
-        sample = _sample(usable.where(F.size("vector") == length), rows, min(wanted, max_pivots), seed)
+        wanted = min(max(_MIN_PIVOTS, _PIVOTS_PER_ROOT_OF_ROWS * math.isqrt(rows)), max_pivots)
+        sample = _sample(usable.where(F.size("vector") == length), rows, wanted, seed)
         pivots = np.unique(as_matrix(sample["vector"]), axis=0) if rows else np.empty((0, 0))
         kept = min(permutation_length, len(pivots))
         return cls(pivots, kept, _describe(usable, pivots, kept))
@@ -139,12 +139,14 @@ def _usable_vectors(embeddings: DataFrame) -> DataFrame:
 
 
 def _sample(vectors: DataFrame, rows: int, size: int, seed: int) -> pa.Table:
-    """The `size` vectors with the lowest draws. The filter only spares tasks a hopeless top list."""
+    """The `size` vectors with the lowest draws. The filter only keeps each task's list short."""
     draw = uniform_draw(seed, "vec_id")
-    likely = vectors.where(draw * rows < 2 * size + 50).orderBy(draw, "vector").limit(size).toArrow()
-    if likely.num_rows == min(size, rows):
-        return likely
-    return vectors.orderBy(draw, "vector").limit(size).toArrow()
+
+    def lowest(candidates: DataFrame) -> pa.Table:
+        return candidates.orderBy(draw, "vector").limit(size).toArrow()
+
+    likely = lowest(vectors.where(draw * rows < 2 * size + 50))
+    return likely if likely.num_rows == min(size, rows) else lowest(vectors)
 
 
 def _describe(vectors: DataFrame, pivots: np.ndarray, length: int) -> DataFrame:

@@ -40,7 +40,7 @@ class QualityClassifier:
         labels and labels without a document are ignored. Without any, every text scores 0.5.
         """
         texts = docs.select(F.col("doc_id").alias("id"), text_or_empty("text").alias("text"))
-        known = labels.where("quality IN (0, 1)").selectExpr("doc_id AS id", "int(quality) AS label")
+        known = labels.selectExpr("doc_id AS id", "int(quality) AS label").where("label IN (0, 1)")
         chosen = balanced_sample(known.join(texts, "id", "left_semi"), max_documents, seed)
         sample = (
             texts.join(F.broadcast(chosen), "id")

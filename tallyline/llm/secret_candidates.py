@@ -35,6 +35,9 @@ _DICTIONARY = """
 """.split()
 _SECRET_WORD = r"passw(or)?d|passphrase|pwd|secret|token|(api|access|private|auth)[ _-]?key|bearer"
 _HARMLESS_WORD = r"commit|sha\d*|md5|checksum|digest|hash|etag|integrity|version|(\b|_|uu|gu)id"
+_EXAMPLE_WORD = r"(?i)\b(for example|dummy|fake)\b"
+_SETTINGS_PATH = r"(?i)\.env|config|settings|credentials|\.(ya?ml|ini|pem)$"
+_SAMPLE_PATH = r"(?i)(^|[/_.-])(tests?|examples?|fixtures?|lock|sum)([/_.-]|$)"
 
 
 def candidates_between(gaps: Column, values: Column, path: Column) -> Column:
@@ -83,11 +86,11 @@ def features(finding: str) -> dict[str, str]:
         "separator_share": coverage(r"[-_./:@(){}\[\]]"),
         "dictionary_coverage": coverage(f"(?i){words}"),
         "known_prefix": holds(value, _KNOWN_PREFIX),
-        "settings_path": holds(path, r"(?i)\.env|config|settings|credentials|\.(ya?ml|ini|pem)$"),
-        "sample_path": holds(path, r"(?i)(^|[/_.-])(tests?|examples?|fixtures?|lock|sum)([/_.-]|$)"),
+        "settings_path": holds(path, _SETTINGS_PATH),
+        "sample_path": holds(path, _SAMPLE_PATH),
         "named_as_secret": holds(before, rf"(?i)({_SECRET_WORD})(_?key)?( is)?\W{{1,5}}\z"),
         "named_as_harmless": holds(before, rf"(?i)({_HARMLESS_WORD})\W{{1,5}}\z"),
         "assigned": holds(before, r"""[=:] ?["']?\z"""),
         "inside_address": holds(before, r"://[^\s/]+:\z"),
-        "called_an_example": holds(f"{before} || ' ' || {after}", r"(?i)\b(for example|dummy|fake)\b"),
+        "called_an_example": holds(f"{before} || ' ' || {after}", _EXAMPLE_WORD),
     }

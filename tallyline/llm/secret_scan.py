@@ -13,7 +13,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyline.llm.columns import bind, text_or_empty
+from tallyline.llm.columns import bind, prefix_sums, text_or_empty
 from tallyline.llm.sampling import balanced_sample
 from tallyline.llm.secret_candidates import CANDIDATE, candidates_between, features
 from tallyline.storage import materialize
@@ -73,49 +73,29 @@ class SecretScanner:
         `redacted` each is replaced by ``[REDACTED]``. A null text has no secrets and stays null;
         a null `path` is empty. Every row is kept, and repeated rows are judged alike.
         """
-        return _unpack(self._scan(docs, text, path, threshold), docs)
+        scanned = self._scan(docs, text, path, threshold)
+        results = scanned.drop("row").columns
+        kept = (F.col("row")[name].alias(name) for name in docs.drop(*results).columns)
+        return scanned.select(*kept, *results)
 
     def redact(
         self, docs: DataFrame, text: str = "text", path: str | None = None, threshold: float = 0.5
     ) -> DataFrame:
         """The same rows and columns, with `text` as `scan` redacts it."""
-        scanned = self._scan(docs, text, path, threshold)
-        return scanned.select(F.col("row").withField(text, F.col("redacted")).alias("row")).select(
-            "row.*"
-        )
+        cleaned = F.col("row").withField(text, F.col("redacted")).alias("row")
+        return self._scan(docs, text, path, threshold).select(cleaned).select("row.*")
 
     def _scan(self, docs: DataFrame, text: str, path: str | None, threshold: float) -> DataFrame:
+        """Each whole `row` as a struct, so that no name can clash, beside the results."""
         described = f"array({', '.join(features('found').values())})"
         votes = f"({' + '.join(self.trees)}) / {len(self.trees)}"
         scores = f"transform(transform(candidates, found -> {described}), features -> {votes})"
         scored = _split(docs, text, path).selectExpr("*", f"{scores} AS scores")
-        gaps, values = F.col("gaps"), F.col("values")
-
-        def shown(gap: Column, place: Column) -> Column:
-            is_secret = F.get("scores", place) >= threshold
-            return F.concat_ws("", gap, F.when(is_secret, REDACTION).otherwise(F.get(values, place)))
-
-        def spans(ends: Column) -> Column:
-            return F.transform(
-                "scores",
-                lambda score, place: F.struct(
-                    (ends[place + 1] - F.length(values[place])).alias("start"),
-                    ends[place + 1].alias("end"),
-                    score.alias("score"),
-                ),
-            )
-
-        steps = F.transform(values, lambda value, place: F.length(gaps[place]) + F.length(value))
-        running = F.aggregate(
-            steps, F.lit([0]), lambda ends, step: F.array_append(ends, F.element_at(ends, -1) + step)
-        )
         return scored.select(
             "row",
-            F.size(values).alias("n_candidates"),
-            F.filter(bind(running, spans), lambda span: span["score"] >= threshold).alias("secrets"),
-            F.when(F.col("row")[text].isNotNull(), F.array_join(F.transform(gaps, shown), "")).alias(
-                "redacted"
-            ),
+            F.size("values").alias("n_candidates"),
+            F.filter(_spans(), lambda span: span["score"] >= threshold).alias("secrets"),
+            F.when(F.col("row")[text].isNotNull(), _redacted(threshold)).alias("redacted"),
         )
 
 
@@ -138,11 +118,29 @@ def _split(docs: DataFrame, text: str, path: str | None) -> DataFrame:
     return found.withColumn("gaps", gaps).withColumn("candidates", candidates)
 
 
-def _unpack(scanned: DataFrame, docs: DataFrame) -> DataFrame:
-    """The columns of `docs` out of `row`, followed by the results, which replace namesakes."""
-    results = scanned.drop("row").columns
-    kept = (F.col("row")[name].alias(name) for name in docs.drop(*results).columns)
-    return scanned.select(*kept, *results)
+def _spans() -> Column:
+    """Where each of a split text's `values` lies, with its entry of `scores`."""
+    gaps, values = F.col("gaps"), F.col("values")
+
+    def locate(ends: Column) -> Column:
+        def span(score: Column, place: Column) -> Column:
+            start, end = ends[place] - F.length(values[place]), ends[place]
+            return F.struct(start.alias("start"), end.alias("end"), score.alias("score"))
+
+        return F.transform("scores", span)
+
+    steps = F.transform(values, lambda value, place: F.length(gaps[place]) + F.length(value))
+    return bind(prefix_sums(steps), locate)
+
+
+def _redacted(threshold: float) -> Column:
+    """A split text put together again, without the `values` whose `scores` reach the threshold."""
+
+    def piece(gap: Column, place: Column) -> Column:
+        hidden = F.when(F.get("scores", place) >= threshold, REDACTION)
+        return F.concat_ws("", gap, hidden.otherwise(F.get("values", place)))
+
+    return F.array_join(F.transform("gaps", piece), "")
 
 
 def _tree_sql(nodes: Iterator[re.Match]) -> str:

@@ -104,9 +104,8 @@ class SimHash:
 
     def _members_and_firsts(self, docs: DataFrame, text: str) -> tuple[DataFrame, DataFrame]:
         """Each row's key under its group's `leader`, and the `first_key` of each leader."""
-        printed = materialize(
-            docs.select(_row_key(text).alias("row_key"), self.fingerprint(text).alias("fingerprint"))
-        )
+        keyed = docs.select(_row_key(text), self.fingerprint(text))
+        printed = materialize(keyed.toDF("row_key", "fingerprint"))
         leaders = connected_components(self.links(printed)).withColumnRenamed("node", "fingerprint")
         joined = Groups(printed, ["fingerprint"], ["row_key"]).join(printed, leaders)
         members = materialize(joined.withColumn("leader", F.coalesce("leader", "fingerprint")))

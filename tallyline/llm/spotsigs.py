@@ -93,7 +93,7 @@ class SpotSigs:
         return F.when(adjacent & self._lengths_allow(*sizes), jaccard).otherwise(0.0)
 
     def similar_fingerprints(self, fingerprints: DataFrame) -> DataFrame:
-        """Every `fingerprint` and larger `other_fingerprint` whose `likeness` reaches the threshold.
+        """Each `fingerprint` and larger `other_fingerprint` with at least the threshold's likeness.
 
         The input is the result of `fingerprints`, which also says which documents each one stands
         for; so copies are never expanded into pairs. Sets meet only within a length partition and
@@ -104,10 +104,11 @@ class SpotSigs:
         )
         postings = materialize(self._rarest_signatures(sets))
         probes = postings.withColumn("band", F.explode(F.expr("sequence(band - 1, band + 1)")))
-        others = probes.withColumnsRenamed({"fingerprint": "other_fingerprint", "size": "other_size"})
-        met = Groups(postings, ["signature", "band"], ["fingerprint"]).join(postings, others, "inner")
+        others = probes.toDF("signature", "band", "other_fingerprint", "other_size")
         candidates = (
-            met.where("fingerprint < other_fingerprint")
+            Groups(postings, ["signature", "band"], ["fingerprint"])
+            .join(postings, others, "inner")
+            .where("fingerprint < other_fingerprint")
             .where(self._lengths_allow(F.col("size"), F.col("other_size")))
             .select("fingerprint", "other_fingerprint")
             .distinct()

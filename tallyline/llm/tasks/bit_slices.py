@@ -50,7 +50,7 @@ def _link_tiles(
 def near_pairs(
     fingerprints: np.ndarray, starts: np.ndarray, ends: np.ndarray, radius: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Places (i, j) within `radius` bits, where ``starts[i] <= j < ends[i]``, a portion at a time."""
+    """Places (i, j) within `radius` bits, where ``starts[i] <= j < ends[i]``, in portions."""
     planes = _bit_planes(fingerprints)
     counts = np.where(starts < ends, (ends - 1) // 64 - starts // 64 + 1, 0)
     totals = np.cumsum(counts)

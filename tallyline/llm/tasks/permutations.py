@@ -32,7 +32,7 @@ def nearest_pivots(vectors: pa.Array, pivots: np.ndarray, length: int) -> pa.Arr
 
 
 def footrule(order: np.ndarray, others: np.ndarray, pivots: int) -> np.ndarray:
-    """Spearman's footrule from `order` to each of `others`; unlisted pivots share the next place."""
+    """Spearman's footrule from `order` to each of `others`; unlisted pivots all come next."""
     length = len(order)
     lead = np.arange(length, 0, -1, dtype=np.int32)
     own_lead = np.zeros(pivots, np.int32)

@@ -65,7 +65,7 @@ def _fill_in(texts: pa.Array, known: pa.Table) -> pa.StructArray:
 
 
 def _places_in(many: pa.ChunkedArray, few: pa.Array) -> pa.Array:
-    """The place of each of a `few` distinct values among `many`, or null. Only the few are hashed."""
+    """The place of each of a `few` distinct values among `many`, or null. The few are hashed."""
     places = np.full(len(few) + 1, -1)
     places[pc.index_in(many, value_set=few).fill_null(-1).to_numpy()] = np.arange(len(many))
     return pa.array(places[:-1], mask=places[:-1] < 0)

@@ -44,7 +44,7 @@ def judge_pages(
     Repeated rows stay repeated and other columns are ignored, as are rules and links with a null.
     """
     url = F.col("url")
-    links = pages.select("url", F.explode(urls.declared_targets(url, F.col("html"))).alias("target"))
+    links = pages.select(url, F.explode(urls.declared_targets(url, F.col("html"))).alias("target"))
     if redirects is not None:
         links = links.union(redirects.select("url", "target"))
     links = materialize(links.where((urls.host(url) != "") & (url != F.col("target"))))
@@ -89,6 +89,7 @@ def longest_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:
     asked = addresses.withColumns({"host": urls.host(url), "path": urls.path(url)}).selectExpr(
         "url", "path", f"explode(array_distinct(array({domains}))) AS domain"
     )
-    fitting = join_lookup(asked, usable, "domain", ["url"], "inner").where("startswith(path, prefix)")
+    on_domain = join_lookup(asked, usable, "domain", ["url"], "inner")
+    fitting = on_domain.where("startswith(path, prefix)")
     best = F.expr("min(struct(-length(rule), action, rule)) AS best")
     return fitting.groupBy("url").agg(best).select("url", "best.rule", "best.action")
