@@ -71,5 +71,6 @@ def as_later_part(path: str) -> str:
 
 
 def first_part(path: str) -> str:
-    """SQL for the path of a stamped report's first part; for that part it is its own."""
-    return f"regexp_replace({path}, {literal(rf'(?<=_{DETAIL.stamp_pattern}){_PART_NUMBER}')}, '.xlsx')"
+    """SQL for the path of a stamped extract's first part; for that part it is its own."""
+    suffix = literal(f"(?<=_{DETAIL.stamp_pattern}){_PART_NUMBER}")
+    return f"regexp_replace({path}, {suffix}, '.xlsx')"

@@ -62,7 +62,7 @@ def latest_report_files(manifest: DataFrame) -> DataFrame:
     )
 
 
-def report_file_counts(lines: DataFrame, latest: DataFrame, axes: Sequence[Axis] = AXES) -> DataFrame:
+def report_file_counts(lines: DataFrame, latest: DataFrame, axes: Sequence[Axis]) -> DataFrame:
     """The newest files of every known or listed owner, and whether that `has_wrong_files`."""
     codes = ", ".join(f"'{axis.name}', {strip(axis.code_column)}" for axis in axes)
     owners = lines.selectExpr(f"stack({len(axes)}, {codes}) AS (axis, owner_code)")
@@ -80,7 +80,7 @@ def report_file_counts(lines: DataFrame, latest: DataFrame, axes: Sequence[Axis]
 
 def report_file_parity(lines: DataFrame, latest: DataFrame) -> DataFrame:
     """Known owners without exactly one file of each kind, and strangers who have any."""
-    return report_file_counts(lines, latest).where("has_wrong_files").drop("has_wrong_files")
+    return report_file_counts(lines, latest, AXES).where("has_wrong_files").drop("has_wrong_files")
 
 
 def run_totals(manifest: DataFrame, entries: DataFrame) -> DataFrame:

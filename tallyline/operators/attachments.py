@@ -13,8 +13,8 @@ def attachment_parts(files: DataFrame) -> DataFrame:
 
     `attachment_path` is the path of the first part.
     """
-    readings = f"array(struct(file_path AS first_path, 1L AS part_no), {as_later_part('file_path')})"
-    parts = files.selectExpr("*", f"inline({readings}) AS (attachment_path, part_no)")
+    readings = f"struct(file_path AS first_path, 1L AS part_no), {as_later_part('file_path')}"
+    parts = files.selectExpr("*", f"inline(array({readings})) AS (attachment_path, part_no)")
     return parts.where("part_no IS NOT NULL")
 
 
@@ -34,9 +34,8 @@ def with_attachment_paths(owners: DataFrame, listing: DataFrame) -> DataFrame:
 
 def attachment_figures(drafts: DataFrame, contents: DataFrame) -> DataFrame:
     """For each draft of which `contents` has all parts: their number, bytes and digests."""
-    parts = attachment_parts(
-        contents.selectExpr("file_path", "length(file_bytes) AS size", "sha2(file_bytes, 256) AS hex")
-    )
+    measures = ("length(file_bytes) AS size", "sha2(file_bytes, 256) AS hex")
+    parts = attachment_parts(contents.selectExpr("file_path", *measures))
     wanted = drafts.selectExpr(*MESSAGE_KEY, "attachment_path", "size(attachment_paths) AS listed")
     figures = wanted.join(parts, "attachment_path").groupBy(*MESSAGE_KEY).agg(
         *exprs(

@@ -20,7 +20,9 @@ def variants(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def first_seen(described: DataFrame, key: str, values: Sequence[str], *aggregates: str) -> DataFrame:
+def first_seen(
+    described: DataFrame, key: str, values: Sequence[str], *aggregates: str
+) -> DataFrame:
     """Per key of a table of `variants`, the first non-null of each value and further aggregates.
 
     Going through the variants keeps the pass over the lines a plain hash aggregation.

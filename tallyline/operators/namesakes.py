@@ -28,7 +28,8 @@ def person_name(account_name: str) -> str:
     Later parts that describe a place are left out.
     """
     parts = f"split({without_accents(fold_case(account_name))}, {_PART_END})"
-    person = f"array_join(filter({parts}, (part, place) -> place = 0 OR part NOT RLIKE {_PLACE}), ' ')"
+    is_personal = f"(part, number) -> number = 0 OR part NOT RLIKE {_PLACE}"
+    person = f"array_join(filter({parts}, {is_personal}), ' ')"
     words = f"filter(split({person}, {_NOT_A_WORD}), word -> word NOT IN ('', {literals(TITLES)}))"
     return f"array_join({words}, ' ')"
 

@@ -91,8 +91,8 @@ class DecisionTable:
             sets = members.groupBy("request_id").agg(*exprs(gathered_statuses()))
             whole = requests.join(parts.drop("statuses"), sets)
         else:
-            sets = "collect_set(statuses) OVER (PARTITION BY request_id)"
-            whole = parts.withColumns(named(statuses=f"sort_array(array_distinct(flatten({sets})))"))
+            merged = "flatten(collect_set(statuses) OVER (PARTITION BY request_id))"
+            whole = parts.withColumns(named(statuses=f"sort_array(array_distinct({merged}))"))
         settled = self.decide(whole).drop("statuses", "rule_seq")
         return settled.withColumns(named(final_status="IF(request_id IS NULL, NULL, final_status)"))
 

@@ -46,7 +46,8 @@ def snapshot_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     )
     kinds = {"added": "old_row_seq IS NULL", "removed": "new_row_seq IS NULL"}
     differing = ", ".join(
-        f"IF(old_line.{name} <=> new_line.{name}, NULL, '{name}')" for name in sorted(TRACKER_COLUMNS)
+        f"IF(old_line.{name} <=> new_line.{name}, NULL, '{name}')"
+        for name in sorted(TRACKER_COLUMNS)
     )
     return before.join(after, ["product", "turn"], "full").selectExpr(
         "old_row_seq",

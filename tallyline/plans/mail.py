@@ -127,5 +127,5 @@ def message_drafts(spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT
     sources = (*_address_book(spark, data_dir), inputs.archive(spark, data_dir))
     contents = read_table(spark, data_dir, "report_contents")
     drafts = mail.run_message_drafts(*sources, inputs.output(spark), run_at, contents).rows
-    attached = ("attachments", "attachment_bytes", "attachment_digests")
-    return drafts.select("axis", "owner_code", "to_list", "subject", "outcome", "draft_file", *attached)
+    exported = ("draft_file", "attachments", "attachment_bytes", "attachment_digests")
+    return drafts.select("axis", "owner_code", "to_list", "subject", "outcome", *exported)

@@ -62,7 +62,8 @@ class Settings:
         """The standard statuses and phrases, with the given ones added or moved."""
         phrases = {phrase.lower(): reason for phrase, reason in self.reasons.items()}
         return Vocabulary(
-            {**STANDARD_VOCABULARY.stages, **self.stages}, {**STANDARD_VOCABULARY.reasons, **phrases}
+            {**STANDARD_VOCABULARY.stages, **self.stages},
+            {**STANDARD_VOCABULARY.reasons, **phrases},
         )
 
     @property

@@ -134,10 +134,11 @@ class KeyedTable:
         folders += ((_CHANGE, number) for number in range(max(base, merged) + 1, version + 1))
         if len(folders) == 1:
             return self._read_changes(*folders[0])
-        changes = reduce(
-            DataFrame.unionByName,
-            (self._read_changes(kind, n).selectExpr("*", f"{n} AS _version") for kind, n in folders),
+        numbered = (
+            self._read_changes(kind, number).selectExpr("*", f"{number} AS _version")
+            for kind, number in folders
         )
+        changes = reduce(DataFrame.unionByName, numbered)
         newest = changes.groupBy(*self._keys).agg(*exprs("max(_version) AS _version"))
         return changes.join(newest, [*self._keys, "_version"], "left_semi").drop("_version")
 

@@ -47,7 +47,8 @@ class Outbox:
 
     def record_check(self, day: date, check: str, passed: bool) -> None:
         """Hold the day's messages, or lift the hold that this same check placed before."""
-        Location(self._spark, f"{self._holds}/{day}/{check}").write_text(_PASSED if passed else "held")
+        record = Location(self._spark, f"{self._holds}/{day}/{check}")
+        record.write_text(_PASSED if passed else "held")
 
     def is_held(self, day: date) -> bool:
         """Whether any check of the day has been recorded without having passed since."""

@@ -149,9 +149,10 @@ def test_the_summary_warns_of_each_request_without_a_rule_once(spark, rules, out
 
 def test_settings_apply_from_the_workbooks_to_the_messages(spark, output):
     headers = {**TRACKER_HEADERS, "rto_reason": "RTO Reason ", "request_date": "date"}
+    refused = {"request_status": "Return", "rto_reason": "Refused"}
     book = tracker_workbook(
         {"zone_code": "HQ1", "request_status": "On hold", "request_date": "31/01/2026"},
-        {"zone_code": "HQ1", "request_id": "R2", "request_status": "Return", "rto_reason": "Refused"},
+        {"zone_code": "HQ1", "request_id": "R2", **refused},
         {"zone_code": "XX2", "request_id": "R3", "request_date": "01/31/2026"},
         headers=headers,
     )
@@ -191,7 +192,7 @@ def test_equal_lines_pair_first_and_the_rest_in_order_per_product(splitting_spar
     old = [{}, {"sku": "a"}, {}, {}, no_keys, {"request_id": "gone"}]
     new = [{**no_keys, "sku": "b", "quantity": 2}, {"sku": "c"}, {}, {}, {"request_id": "new"}]
 
-    result = run_snapshot_diff(tracker(splitting_spark, *old), tracker(splitting_spark, *new), output)
+    result = run_snapshot_diff(*(tracker(splitting_spark, *lines) for lines in (old, new)), output)
 
     assert values(result.rows, "old_row_seq", "new_row_seq", "change_kind", "changed_columns") == [
         (None, 5, "added", None),

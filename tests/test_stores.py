@@ -41,7 +41,7 @@ def test_small_changes_are_merged_without_rewriting_a_large_snapshot(spark, outp
         table.replace(pairs(spark, (f"k{number % 3}", number)), pairs(spark, (f"k{10 + number}",)))
 
     reopened = KeyedTable(spark, output, ["key"])
-    few, many = (pairs(spark, *((f"k{n}",) for n in range(size))).drop("value") for size in (17, 600))
+    few, many = (spark.range(size).selectExpr("'k' || id AS key") for size in (17, 600))
     assert values(reopened.matching(few), "value") == [0] * 9 + [3, 4, 5]
     assert values(reopened.matching(many), "value") == [0] * 592 + [3, 4, 5]
     assert [folder.name for folder in Path(output).glob("snapshot-*")] == ["snapshot-00000000"]
