@@ -15,7 +15,9 @@ DATE_SHAPES = ("yyyy-MM-dd[ HH:mm:ss]", "MM/dd/yyyy")
 DATE_FIELDS = ("yyyy", "MM", "dd")
 
 _PADDING = r"\p{IsWhite_Space}*"
+_IN_ORDER = "yyyy-MM-dd"
 _SHAPE_PARTS = {
+    _IN_ORDER: f"({DAY})",
     "yyyy": f"(?<year>{YEAR})",
     "MM": r"(?<month>\d\d)",
     "dd": r"(?<day>\d\d)",
@@ -30,19 +32,20 @@ def read_date(text: str, shapes: Sequence[str] = DATE_SHAPES) -> str:
 
     Padding is ignored. Nothing is guessed: other shapes and impossible values give null.
     """
-    in_order = literal("${year}-${month}-${day}")
     branches = [f"WHEN {_is_plain_day(text)} THEN {text}"] if shapes[0] == DATE_SHAPES[0] else []
-    branches += (
-        f"WHEN {text} RLIKE {pattern} THEN regexp_replace({text}, {pattern}, {in_order})"
-        for pattern in map(_shape_pattern, shapes)
-    )
+    branches += (_shape_branch(text, shape) for shape in shapes)
     return f"try_cast(CASE {' '.join(branches)} END AS DATE)"
 
 
-def _shape_pattern(shape: str) -> str:
+def _shape_branch(text: str, shape: str) -> str:
+    """A ``WHEN`` that rewrites a text of this shape as year, month and day."""
     parts = re.split(f"({'|'.join(map(re.escape, _SHAPE_PARTS))})", shape)
-    pattern = "".join(_SHAPE_PARTS.get(part, re.escape(part)) for part in parts)
-    return literal(rf"^{_PADDING}{pattern}{_PADDING}\z")
+    body = "".join(_SHAPE_PARTS.get(part, re.escape(part)) for part in parts)
+    pattern = literal(rf"^{_PADDING}{body}{_PADDING}\z")
+    if _IN_ORDER in parts:
+        return f"WHEN {text} RLIKE {pattern} THEN regexp_extract({text}, {pattern}, 1)"
+    reordered = literal("${year}-${month}-${day}")
+    return f"WHEN {text} RLIKE {pattern} THEN regexp_replace({text}, {pattern}, {reordered})"
 
 
 def _is_plain_day(text: str) -> str:
