@@ -30,8 +30,7 @@ from tallyline.workers import ship_with_tasks
 
 _FIRST_SYMBOL = 0x10000
 _SYMBOL_BYTES = 4
-# Spark searches a map entry by entry, so the rank map is cut into this many small ones.
-_RANK_BUCKETS = 2**15
+_RANK_BUCKETS = 2**14
 # With the number of common words, this bounds the table that every task reads.
 _MAX_COMMON_WORD_BYTES = 32
 
@@ -84,16 +83,18 @@ def encode_word(word: Column, vocabulary: Vocabulary) -> Column:
     def with_next_merge(symbols: Column) -> Column:
         def merge_at(start: Column) -> Column:
             pair = F.substring(symbols, start, 2 * _SYMBOL_BYTES)
-            return rank_map[F.crc32(pair).bitwiseAND(_RANK_BUCKETS - 1)][pair]
+            bucket = rank_map[F.crc32(pair).bitwiseAND(_RANK_BUCKETS - 1)].cast("string")
+            return F.call_function("substring_index", bucket, pair.cast("string"), F.lit(-1))
 
         merge = F.array_min(F.transform(_symbol_starts(symbols), merge_at))
         return F.struct(symbols.alias("symbols"), merge.alias("merge"))
 
     def step(state: Column, _: Column) -> Column:
         merge = state["merge"]
-        pair, token = F.substring(merge, 2, 2), F.substring(merge, 1, 1)
-        merged = F.replace(state["symbols"].cast("string"), pair, token).cast("binary")
-        return F.when(merge.isNull(), state).otherwise(bind(merged, with_next_merge))
+        token, left, right = (F.substring(merge, place, 1) for place in (2, 4, 6))
+        merged = F.replace(state["symbols"].cast("string"), F.concat(left, right), token)
+        advanced = bind(merged.cast("binary"), with_next_merge)
+        return F.when(merge.startswith("="), advanced).otherwise(state)
 
     def token_ids(state: Column) -> Column:
         def id_at(start: Column) -> Column:
@@ -105,7 +106,7 @@ def encode_word(word: Column, vocabulary: Vocabulary) -> Column:
     all_bytes = bytes(range(256))
     byte_tokens = _symbols(*(vocabulary.ranks[bytes([byte])] for byte in all_bytes))
     spelled = F.translate(F.decode(word, "ISO-8859-1"), all_bytes.decode("latin-1"), byte_tokens)
-    unmerged = F.struct(spelled.cast("binary").alias("symbols"), F.lit("").alias("merge"))
+    unmerged = F.struct(spelled.cast("binary").alias("symbols"), F.lit("=").alias("merge"))
     return F.aggregate(F.sequence(F.lit(1), F.length(word)), unmerged, step, token_ids)
 
 
@@ -116,9 +117,8 @@ def decode(token_ids: Column | str, vocabulary: Vocabulary) -> Column:
 
 def concatenate_pieces(ids: Column | str, pieces: Sequence[bytes | None]) -> Column:
     """The binary `pieces` that an array of ids selects, one after the other."""
-    in_base64 = [piece and base64.b64encode(piece).decode() for piece in pieces]
     # Only strings can be joined in one pass. The casts keep the bytes, valid UTF-8 or not.
-    table = constant(in_base64, "array<binary>").cast("array<string>")
+    table = _binary_table(pieces).cast("array<string>")
     selected = F.transform(ids, lambda place: F.get(table, place))
     return F.array_join(selected, "", "\ufffd").cast("binary")
 
@@ -156,13 +156,22 @@ def _task_reader(stored: DataFrame) -> Callable[[], pa.Table]:
 
 
 def _rank_map(vocabulary: Vocabulary) -> Column:
-    """The literal that maps a pair to its merged token, followed by the pair itself."""
-    buckets = [{} for _ in range(_RANK_BUCKETS)]
+    """The literal hash map of all merges. A bucket lists its entries as ``LR=T L R ``.
+
+    What follows a pair ``LR`` in its bucket therefore sorts by the rank of the merged token ``T``,
+    and before a whole bucket, which is what a pair without a merge finds. Spark's own map type
+    is searched entry by entry, and would be spelled out in every description of the plan.
+    """
+    buckets = [b""] * _RANK_BUCKETS
     for pair, rank in vocabulary.merges().items():
-        key = _symbols(*pair)
-        buckets[zlib.crc32(key.encode()) % _RANK_BUCKETS][key] = _symbols(rank, *pair)
-    filled = [bucket or None for bucket in buckets]
-    return constant(filled, "array<map<string,string>>").cast("array<map<binary,string>>")
+        key, merge = _symbols(*pair), " ".join(_symbols(rank, *pair))
+        buckets[zlib.crc32(key.encode()) % _RANK_BUCKETS] += f"{key}={merge} ".encode()
+    return _binary_table([bucket or None for bucket in buckets])
+
+
+def _binary_table(values: Sequence[bytes | None]) -> Column:
+    in_base64 = [value and base64.b64encode(value).decode() for value in values]
+    return constant(in_base64, "array<binary>")
 
 
 def _symbols(*token_ids: int) -> str:
