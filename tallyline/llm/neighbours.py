@@ -45,7 +45,7 @@ class PermutationIndex:
     def build(
         cls,
         embeddings: DataFrame,
-        permutation_length: int = 96,
+        permutation_length: int = 64,
         max_pivots: int = 16_384,
         seed: int = 0,
     ) -> "PermutationIndex":
@@ -54,6 +54,8 @@ class PermutationIndex:
         The pivots are a sample of the vectors. Their number follows the square root of the rows,
         up to `max_pivots`, so a query reads an ever smaller share of a growing index.
         """
+        if max_pivots > 2**15:
+            raise ValueError("pivots are numbered in 15 bits")
         usable = _usable_vectors(embeddings)
         lengths = usable.groupBy(F.size("vector").alias("length")).count()
         length, rows = lengths.orderBy(F.desc("count"), "length").first() or (0, 0)
@@ -67,7 +69,8 @@ class PermutationIndex:
         self,
         queries: DataFrame,
         k: int = 10,
-        files_per_vector: int = 8,
+        files_per_vector: int = 6,
+        files_per_query: int = 160,
         rerank_share: float = 0.25,
         min_rerank: int = 32,
         tile_rows: int = 2048,
@@ -78,10 +81,17 @@ class PermutationIndex:
         id. A query never finds its own id. Of each inverted file it reranks the best
         `rerank_share`, at least `min_rerank`, and all that tie with those. A file with more than
         `tile_rows` postings or queries is spread over several tasks, and none is dropped.
+
+        The default numbers of files suit vectors without any structure. Clustered ones reach the
+        same `recall` with far fewer.
         """
         postings = self.inverted_files(files_per_vector)
-        described = _describe(_usable_vectors(queries), self.pivots, self.permutation_length)
-        probes = described.selectExpr("*", "explode(permutation) AS pivot")
+        depth = min(max(files_per_query, self.permutation_length), len(self.pivots))
+        probes = _describe(_usable_vectors(queries), self.pivots, depth).selectExpr(
+            "* EXCEPT (permutation)",
+            f"slice(permutation, 1, {self.permutation_length}) AS permutation",
+            f"explode(slice(permutation, 1, {files_per_query})) AS pivot",
+        )
         slices = F.ceil(F.count("*") / tile_rows)
         # One row per pivot, so `max_pivots` bounds the broadcast.
         grid = F.broadcast(
@@ -150,7 +160,7 @@ def _sample(vectors: DataFrame, rows: int, size: int, seed: int) -> pa.Table:
 
 
 def _describe(vectors: DataFrame, pivots: np.ndarray, length: int) -> DataFrame:
-    @F.arrow_udf("array<int>")
+    @F.arrow_udf("array<smallint>")
     def permutation(batch: pa.Array) -> pa.Array:
         return nearest_pivots(batch, pivots, length)
 

@@ -21,14 +21,14 @@ def nearest_pivots(vectors: pa.Array, pivots: np.ndarray, length: int) -> pa.Arr
     centre = np.median(pivots, axis=0)
     centred = pivots - centre
     norms = np.square(centred).sum(axis=1)
-    orders = np.empty((len(vectors), length), np.int32)
+    orders = np.empty((len(vectors), length), np.int16)
     step = max(1, _DISTANCES_AT_ONCE // len(pivots))
     for first in range(0, len(vectors), step):
         distances = norms - 2 * (as_matrix(vectors[first : first + step]) - centre) @ centred.T
         nearest = np.sort(np.argpartition(distances, length - 1)[:, :length])
         ranks = np.argsort(np.take_along_axis(distances, nearest, axis=1), kind="stable")
         orders[first : first + step] = np.take_along_axis(nearest, ranks, axis=1)
-    return pa.FixedSizeListArray.from_arrays(orders.ravel(), length).cast(pa.list_(pa.int32()))
+    return pa.FixedSizeListArray.from_arrays(orders.ravel(), length).cast(pa.list_(pa.int16()))
 
 
 def footrule(order: np.ndarray, others: np.ndarray, pivots: int) -> np.ndarray:
