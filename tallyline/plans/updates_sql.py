@@ -4,7 +4,6 @@ from tallyline.functions.funnel import FUNNEL_COUNTS
 from tallyline.plans.shared_sql import normalised, stage, stripped
 from tallyline.plans.statuses_sql import final_statuses
 from tallyline.plans.summaries_sql import area_funnel
-from tallyline.schema import TRACKER_COLUMNS
 
 _VERSIONS = "(FROM tracker_lines UNION ALL BY NAME FROM tracker_updates)"
 _NEWEST_FIRST = "ORDER BY changed_at DESC NULLS LAST, update_id DESC"
@@ -14,33 +13,6 @@ SELECT * EXCLUDE (removed) FROM {_VERSIONS}
 QUALIFY row_number() OVER (PARTITION BY row_seq {_NEWEST_FIRST}) = 1 AND removed IS NOT TRUE
 """
 
-_LINE = ", ".join(TRACKER_COLUMNS)
-_DIFFERING = ", ".join(
-    f"CASE WHEN a.{name} IS DISTINCT FROM b.{name} THEN '{name}' END"
-    for name in sorted(TRACKER_COLUMNS)
-)
-
-SNAPSHOT_CHANGES = f"""
-WITH numbered AS (
-    SELECT *, row_number() OVER (PARTITION BY age, {_LINE} ORDER BY row_seq) AS copy_no
-    FROM (SELECT *, 'old' AS age FROM tracker_lines
-        UNION ALL BY NAME SELECT *, 'new' AS age FROM ({UPDATED_TRACKER}))
-), unpaired AS (
-    SELECT *, row_number() OVER (PARTITION BY age, request_id, item_code ORDER BY row_seq) AS turn
-    FROM (FROM numbered QUALIFY count(*) OVER (PARTITION BY copy_no, {_LINE}) = 1)
-)
-SELECT a.row_seq AS old_row_seq, b.row_seq AS new_row_seq,
-    CASE WHEN a.age IS NULL THEN 'added' WHEN b.age IS NULL THEN 'removed' ELSE 'edited' END
-        AS change_kind,
-    coalesce(a.request_id, b.request_id) AS request_id,
-    coalesce(a.item_code, b.item_code) AS item_code,
-    a.request_status AS old_status, b.request_status AS new_status,
-    CASE WHEN change_kind = 'edited' THEN concat_ws(',', {_DIFFERING}) END AS changed_columns
-FROM (FROM unpaired WHERE age = 'old') a FULL JOIN (FROM unpaired WHERE age = 'new') b
-    ON a.request_id IS NOT DISTINCT FROM b.request_id
-    AND a.item_code IS NOT DISTINCT FROM b.item_code AND a.turn = b.turn
-"""
-
 UPDATED_AREA_FUNNEL = area_funnel(f"({UPDATED_TRACKER})")
 
 UPDATED_REQUEST_STATUS = f"""
