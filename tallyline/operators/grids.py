@@ -213,11 +213,13 @@ def table_cells(cells: DataFrame) -> DataFrame:
 
 
 def merged_ranges_by_row(cells: DataFrame) -> DataFrame:
-    """Per sheet row, the merged `ranges` that reach into it."""
-    merged = _summary_cells(cells).where("row_span > 1 OR col_span > 1")
+    """Per sheet row, the merged `ranges` that reach into it. None goes past the last row."""
+    stored = _summary_cells(cells)
+    ends = stored.groupBy(*SHEET).agg(*exprs("max(row_no) AS sheet_end"))
+    merged = stored.where("row_span > 1 OR col_span > 1").join(ends, SHEET)
     reached = merged.selectExpr(
         *SHEET,
         f"struct(row_no AS top, col_no AS first_col, {_LAST_COL} AS last_col) AS range",
-        f"explode(sequence(row_no, {_LAST_ROW})) AS row_no",
+        f"explode(sequence(row_no, least({_LAST_ROW}, sheet_end))) AS row_no",
     )
     return reached.groupBy(*_ROW).agg(*exprs("collect_list(range) AS ranges"))
