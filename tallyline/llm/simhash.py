@@ -18,7 +18,7 @@ from tallyline.llm.columns import text_or_empty
 from tallyline.llm.components import connected_components
 from tallyline.llm.tasks.bit_slices import spanning_links
 from tallyline.llm.tasks.shingles import simhash
-from tallyline.operators.groups import Groups, join_lookup
+from tallyline.operators.groups import Groups, broadcast_if_small, join_lookup
 from tallyline.storage import materialize
 
 # Shuffling and sorting a fingerprint costs about as much as this many bit-sliced comparisons.
@@ -60,9 +60,7 @@ class SimHash:
         Repeated rows stay repeated, and other columns are ignored. A null id takes part, but
         names a group only if the group has no other.
         """
-        members, firsts = self._members_and_firsts(docs, text)
-        by_group = Groups(members, ["leader"], ["row_key"])
-        return by_group.join(members, firsts).selectExpr(
+        return self._with_first_keys(docs, text).selectExpr(
             "row_key.doc_id", "fingerprint", "first_key.doc_id AS component_id"
         )
 
@@ -71,10 +69,14 @@ class SimHash:
 
         A hash of the text breaks ties, and a repeated row stays once.
         """
-        _, firsts = self._members_and_firsts(docs, text)
-        rows = docs.select(_row_key(text).alias("first_key"), F.struct("*").alias("row"))
-        kept = rows.dropDuplicates(["first_key"]).join(firsts, "first_key", "left_semi")
-        return kept.select("row.*")
+        keys = self._with_first_keys(docs, text).groupBy("row_key", "first_key").count()
+        affected = materialize(keys.where("row_key <> first_key OR count > 1"))
+        rows = docs.select(_row_key(text).alias("row_key"), F.struct("*").alias("row"))
+        # Only the keys of duplicates are joined, so the texts stay in place while those are few.
+        alone = rows.join(broadcast_if_small(affected.select("row_key")), "row_key", "left_anti")
+        repeated = affected.where("row_key = first_key").select("row_key")
+        once = rows.join(broadcast_if_small(repeated), "row_key").dropDuplicates(["row_key"])
+        return alone.union(once).select("row.*")
 
     def links(self, fingerprints: DataFrame) -> DataFrame:
         """Pairs (`node`, `other`) that connect all distinct values of `fingerprint` in range.
@@ -102,14 +104,15 @@ class SimHash:
         in_order = tiles.repartition("tile").sortWithinPartitions("tile", "side")
         return in_order.mapInArrow(compare, "node long, other long")
 
-    def _members_and_firsts(self, docs: DataFrame, text: str) -> tuple[DataFrame, DataFrame]:
-        """Each row's key under its group's `leader`, and the `first_key` of each leader."""
+    def _with_first_keys(self, docs: DataFrame, text: str) -> DataFrame:
+        """Each row's `row_key` and `fingerprint`, and the `first_key` of its group."""
         keyed = docs.select(_row_key(text), self.fingerprint(text))
         printed = materialize(keyed.toDF("row_key", "fingerprint"))
         leaders = connected_components(self.links(printed)).withColumnRenamed("node", "fingerprint")
         joined = Groups(printed, ["fingerprint"], ["row_key"]).join(printed, leaders)
         members = materialize(joined.withColumn("leader", F.coalesce("leader", "fingerprint")))
-        return members, members.groupBy("leader").agg(F.min("row_key").alias("first_key"))
+        firsts = materialize(members.groupBy("leader").agg(F.min("row_key").alias("first_key")))
+        return join_lookup(members, firsts, "leader", ["row_key"])
 
 
 def bucket_masks(fingerprints: int, max_distance: int) -> list[int]:
