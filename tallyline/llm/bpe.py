@@ -11,7 +11,7 @@ of the word's bytes, characters sort by rank, and ``replace`` applies a merge fr
 import base64
 import zlib
 from collections.abc import Callable, Iterator, Sequence
-from functools import cache
+from functools import cache, partial
 from urllib.parse import unquote
 
 import pyarrow as pa
@@ -30,6 +30,7 @@ from tallyline.workers import ship_with_tasks
 
 _FIRST_SYMBOL = 0x10000
 _SYMBOL_BYTES = 4
+# Spark searches a map entry by entry, so the rank map is cut into this many small ones.
 _RANK_BUCKETS = 2**14
 # With the number of common words, this bounds the table that every task reads.
 _MAX_COMMON_WORD_BYTES = 32
@@ -49,14 +50,15 @@ def encode(
     `sample_bytes` of the texts, are encoded in advance; that saves work and changes no result.
     """
     texts = docs.select(text_or_empty(text).alias("text"))
-    common = _common_words(texts, max_common_words, sample_bytes)
-    stored = materialize(common.withColumn("token_ids", encode_word(F.col("word"), vocabulary)))
-    read_known = _task_reader(stored)
+    fold = partial(_fold_merges, vocabulary, _rank_map(vocabulary))
+    # Stored apart: a plan with shuffles is described anew at every stage, rank map and all.
+    common = materialize(_common_words(texts, max_common_words, sample_bytes))
+    read_known = _task_reader(materialize(common.withColumn("token_ids", fold(F.col("word")))))
 
     @F.arrow_udf("runs array<array<int>>, new_words array<binary>, gaps array<int>")
     def with_common_tokens(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         known = cache(read_known)
-        return (fill_in_known(batch, known()) for batch in batches)
+        return (fill_in_known(some, known()) for batch in batches for some in portions(batch))
 
     def fill_gaps(doc: Column) -> Column:
         def interleave(new_tokens: Column) -> Column:
@@ -65,36 +67,33 @@ def encode(
 
             return F.zip_with(doc["runs"], doc["gaps"], join)
 
-        folded = F.transform(doc["new_words"], lambda word: encode_word(word, vocabulary))
+        folded = F.transform(doc["new_words"], lambda word: fold(word))
         return bind(folded, interleave)
 
     pieces = bind(with_common_tokens(text_or_empty(text)), fill_gaps)
     return docs.withColumn("token_ids", F.flatten(F.flatten(pieces)))
 
 
-def encode_word(word: Column, vocabulary: Vocabulary) -> Column:
+def _fold_merges(vocabulary: Vocabulary, rank_map: Column, word: Column) -> Column:
     """The token ids of a non-empty binary `word`.
 
     Each step applies the lowest-ranked merge wherever it fits, so even a very long run of one
     character takes only a few steps.
     """
-    rank_map = _rank_map(vocabulary)
 
     def with_next_merge(symbols: Column) -> Column:
         def merge_at(start: Column) -> Column:
             pair = F.substring(symbols, start, 2 * _SYMBOL_BYTES)
-            bucket = rank_map[F.crc32(pair).bitwiseAND(_RANK_BUCKETS - 1)].cast("string")
-            return F.call_function("substring_index", bucket, pair.cast("string"), F.lit(-1))
+            return rank_map[F.crc32(pair).bitwiseAND(_RANK_BUCKETS - 1)][pair]
 
         merge = F.array_min(F.transform(_symbol_starts(symbols), merge_at))
         return F.struct(symbols.alias("symbols"), merge.alias("merge"))
 
     def step(state: Column, _: Column) -> Column:
-        merge = state["merge"]
-        token, left, right = (F.substring(merge, place, 1) for place in (2, 4, 6))
-        merged = F.replace(state["symbols"].cast("string"), F.concat(left, right), token)
-        advanced = bind(merged.cast("binary"), with_next_merge)
-        return F.when(merge.startswith("="), advanced).otherwise(state)
+        token = F.substring(state["merge"], 1, _SYMBOL_BYTES).cast("string")
+        pair = F.substring(state["merge"], 1 + _SYMBOL_BYTES, 2 * _SYMBOL_BYTES).cast("string")
+        merged = F.replace(state["symbols"].cast("string"), pair, token).cast("binary")
+        return F.when(state["merge"].isNull(), state).otherwise(bind(merged, with_next_merge))
 
     def token_ids(state: Column) -> Column:
         def id_at(start: Column) -> Column:
@@ -106,7 +105,7 @@ def encode_word(word: Column, vocabulary: Vocabulary) -> Column:
     all_bytes = bytes(range(256))
     byte_tokens = _symbols(*(vocabulary.ranks[bytes([byte])] for byte in all_bytes))
     spelled = F.translate(F.decode(word, "ISO-8859-1"), all_bytes.decode("latin-1"), byte_tokens)
-    unmerged = F.struct(spelled.cast("binary").alias("symbols"), F.lit("=").alias("merge"))
+    unmerged = F.struct(spelled.cast("binary").alias("symbols"), F.lit(b"").alias("merge"))
     return F.aggregate(F.sequence(F.lit(1), F.length(word)), unmerged, step, token_ids)
 
 
@@ -117,8 +116,9 @@ def decode(token_ids: Column | str, vocabulary: Vocabulary) -> Column:
 
 def concatenate_pieces(ids: Column | str, pieces: Sequence[bytes | None]) -> Column:
     """The binary `pieces` that an array of ids selects, one after the other."""
+    in_base64 = [piece and base64.b64encode(piece).decode() for piece in pieces]
     # Only strings can be joined in one pass. The casts keep the bytes, valid UTF-8 or not.
-    table = _binary_table(pieces).cast("array<string>")
+    table = constant(in_base64, "array<binary>").cast("array<string>")
     selected = F.transform(ids, lambda place: F.get(table, place))
     return F.array_join(selected, "", "\ufffd").cast("binary")
 
@@ -156,22 +156,12 @@ def _task_reader(stored: DataFrame) -> Callable[[], pa.Table]:
 
 
 def _rank_map(vocabulary: Vocabulary) -> Column:
-    """The literal hash map of all merges. A bucket lists its entries as ``LR=T L R ``.
-
-    What follows a pair ``LR`` in its bucket therefore sorts by the rank of the merged token ``T``,
-    and before a whole bucket, which is what a pair without a merge finds. Spark's own map type
-    is searched entry by entry, and would be spelled out in every description of the plan.
-    """
-    buckets = [b""] * _RANK_BUCKETS
+    """The literal that maps a pair to its merged token, followed by the pair itself."""
+    buckets = [{} for _ in range(_RANK_BUCKETS)]
     for pair, rank in vocabulary.merges().items():
-        key, merge = _symbols(*pair), " ".join(_symbols(rank, *pair))
-        buckets[zlib.crc32(key.encode()) % _RANK_BUCKETS] += f"{key}={merge} ".encode()
-    return _binary_table([bucket or None for bucket in buckets])
-
-
-def _binary_table(values: Sequence[bytes | None]) -> Column:
-    in_base64 = [value and base64.b64encode(value).decode() for value in values]
-    return constant(in_base64, "array<binary>")
+        key = _symbols(*pair)
+        buckets[zlib.crc32(key.encode()) % _RANK_BUCKETS][key] = _symbols(rank, *pair)
+    return constant(buckets, "array<map<string,string>>").cast("array<map<binary,binary>>")
 
 
 def _symbols(*token_ids: int) -> str:

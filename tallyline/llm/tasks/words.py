@@ -14,7 +14,13 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # The first UTF-8 bytes of all white space characters.
 _MAY_START_WHITE_SPACE = np.isin(np.arange(256), list(b"\t\n\v\f\r \xc2\xe1\xe2\xe3"))
 _PORTION_BYTES = 10 * 2**20
-_STRETCHES_AT_ONCE = 65_536
+
+
+def portions(texts: pa.Array) -> Iterator[pa.Array]:
+    """Consecutive slices of a few megabytes, or of one longer text, that bound a task's memory."""
+    numbers = np.cumsum(pc.binary_length(texts)) // _PORTION_BYTES
+    starts = np.flatnonzero(np.diff(numbers)) + 1
+    return (texts[start:end] for start, end in pairwise([0, *starts, len(texts)]))
 
 
 def split_words(texts: pa.Array) -> tuple[pa.Array, pa.ListArray]:
@@ -35,17 +41,6 @@ def fill_in_known(texts: pa.Array, known: pa.Table) -> pa.StructArray:
 
     `new_words` are the text's distinct other words, and `gaps` says which one fills each gap.
     """
-    return pa.concat_arrays([_fill_in(portion, known) for portion in portions(texts)])
-
-
-def portions(texts: pa.Array) -> Iterator[pa.Array]:
-    """Consecutive slices of a few megabytes, or of one longer text, that bound a task's memory."""
-    numbers = np.cumsum(pc.binary_length(texts)) // _PORTION_BYTES
-    starts = np.flatnonzero(np.diff(numbers)) + 1
-    return (texts[start:end] for start, end in pairwise([0, *starts, len(texts)]))
-
-
-def _fill_in(texts: pa.Array, known: pa.Table) -> pa.StructArray:
     words, by_text = split_words(texts)
     places, text_starts = by_text.values.to_numpy(), by_text.offsets.to_numpy()
     found = _places_in(known["word"], words)
@@ -74,14 +69,18 @@ def _places_in(many: pa.ChunkedArray, few: pa.Array) -> pa.Array:
 def _stretches(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     """All texts cut up, and the place of each text's first stretch.
 
-    A word always begins at a space that its text continues with anything but white space.
+    A word always begins at a space that its text continues with anything but white space, and
+    always ends between an ASCII letter and any other ASCII character.
     """
     binary = texts.cast(pa.large_binary())
     _, offsets, content = binary.buffers()
     bounds = np.frombuffer(offsets, np.int64, len(binary) + 1, 8 * binary.offset)
     data = np.frombuffer(content, np.uint8)[bounds[0] : bounds[-1]]
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[:-2] = (data[:-1] == ord(" ")) & ~_MAY_START_WHITE_SPACE[data[1:]]
+    spaces = np.flatnonzero(data[:-1] == ord(" "))
+    is_cut[spaces] = ~_MAY_START_WHITE_SPACE[data[spaces + 1]]
+    is_letter = (data | 0x20) - ord("a") < 26
+    is_cut[1:-1] |= is_letter[:-1] & ~is_letter[1:] & (data[1:] < 0x80)
     is_cut[bounds - bounds[0] - 1] = False
     is_cut[bounds - bounds[0]] = True
     cuts = np.flatnonzero(is_cut)
@@ -91,12 +90,12 @@ def _stretches(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
 
 
 def _apply_pattern(texts: pa.Array) -> pa.ListArray:
-    find_words, lists = regex.compile(SPLIT_PATTERN).findall, pa.list_(pa.binary())
-    found = [
-        pa.array(map(find_words, texts.slice(first, _STRETCHES_AT_ONCE).to_numpy(False)), lists)
-        for first in range(0, len(texts), _STRETCHES_AT_ONCE)
-    ]
-    return pa.concat_arrays([pa.array([], lists), *found])
+    """The words of each text. Most texts are plainly a single one, which Arrow tells quickly."""
+    is_word = np.asarray(pc.match_substring_regex(texts, r"^ ?\p{L}+$"))
+    singles = _lists(np.arange(is_word.sum() + 1), texts.filter(is_word).cast(pa.binary()))
+    others = map(regex.compile(SPLIT_PATTERN).findall, texts.filter(~is_word).to_numpy(False))
+    places = np.where(is_word, np.cumsum(is_word), len(singles) + np.cumsum(~is_word)) - 1
+    return pa.concat_arrays([singles, pa.array(others, singles.type)]).take(places)
 
 
 def _lists(offsets: np.ndarray | pa.Array, values: pa.Array) -> pa.ListArray:
