@@ -5,9 +5,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 
 PADDING = 256
 SYMBOLS = 257
+MAX_WIDTH = 4096
 
 
 @dataclass
@@ -29,7 +31,7 @@ class ByteTexts:
         binary = texts.cast(pa.large_binary())
         _, offsets, data = binary.buffers()
         bounds = np.frombuffer(offsets, np.int64, len(binary) + 1, 8 * binary.offset)
-        self._data = np.frombuffer(data or b"\0", np.uint8)
+        self._data = np.pad(np.frombuffer(data or b"", np.uint8), (0, MAX_WIDTH))
         self._starts = bounds[:-1]
         self.lengths = np.diff(bounds)
 
@@ -41,14 +43,15 @@ class ByteTexts:
         stride, margin = width - overlap, overlap // 2
         counts = np.maximum(1, -((overlap - self.lengths) // stride))
         ends = np.cumsum(counts)
-        columns = np.arange(width)
+        columns = np.arange(width, dtype=np.int16)
         for first in range(0, counts.sum(), at_once):
             chunks = np.arange(first, min(first + at_once, ends[-1]))
             texts = np.searchsorted(ends, chunks, side="right")
             places = chunks - (ends[texts] - counts[texts])
             symbols = self._read(texts, places * stride, width)
-            low = np.where(places == 0, 0, margin)[:, None]
-            high = np.where(chunks == ends[texts] - 1, width, stride + margin)[:, None]
+            low = np.where(places == 0, 0, margin).astype(np.int16)[:, None]
+            is_last = chunks == ends[texts] - 1
+            high = np.where(is_last, width, stride + margin).astype(np.int16)[:, None]
             yield Chunks(texts, symbols, (columns >= low) & (columns < high) & (symbols != PADDING))
 
     def random_chunks(self, texts: np.ndarray, width: int, rng: np.random.Generator) -> np.ndarray:
@@ -57,7 +60,6 @@ class ByteTexts:
         return self._read(texts, rng.integers(places), width)
 
     def _read(self, texts: np.ndarray, offsets: np.ndarray, width: int) -> np.ndarray:
-        within = offsets[:, None] + np.arange(width)
-        symbols = self._data.take(self._starts[texts, None] + within, mode="clip").astype(np.int16)
-        symbols[within >= self.lengths[texts, None]] = PADDING
-        return symbols
+        rows = sliding_window_view(self._data, width)[self._starts[texts] + offsets]
+        filled = np.minimum(self.lengths[texts] - offsets, width).astype(np.int16)
+        return np.where(np.arange(width, dtype=np.int16) < filled[:, None], rows, np.int16(PADDING))

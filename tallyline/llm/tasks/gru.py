@@ -48,7 +48,8 @@ class ByteGru:
             probabilities = self.label_bytes(chunks.symbols)
             owned = np.ascontiguousarray(chunks.owned.T)
             won = (probabilities == probabilities.max(axis=0)) & owned
-            np.add.at(sums[0], chunks.texts, (probabilities * owned).sum(axis=1).T)
+            probabilities *= owned.astype(probabilities.dtype)
+            np.add.at(sums[0], chunks.texts, probabilities.sum(axis=1).T)
             np.add.at(sums[1], chunks.texts, won.sum(axis=1, dtype=np.int16).T)
         return tuple(sums / np.maximum(sums.sum(axis=2, keepdims=True), 1e-9))
 
@@ -59,7 +60,7 @@ class ByteGru:
     def gradients(self, symbols: np.ndarray, labels: np.ndarray) -> Weights:
         """Backpropagation through time of the mean cross-entropy over all bytes."""
         rows = _input_rows(symbols)
-        trace = list(self._run(rows))
+        trace = [tuple(map(np.copy, step)) for step in self._run(rows)]
         states = np.stack([state for state, *_ in trace], axis=1)
         units = states.shape[-1]
         errors = self._probabilities(trace, *symbols.shape)
@@ -95,17 +96,27 @@ class ByteGru:
         }
 
     def _run(self, rows: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-        """For each time step: the new state, its three gates, and what the candidate recalled."""
-        inputs, recurrent = self.weights["inputs"], self.weights["recurrent"]
-        state = np.zeros((*rows.shape[1:], recurrent.shape[-1]), recurrent.dtype)
+        """For each time step: the new state, its three gates, and what the candidate recalled.
+
+        Every step overwrites the arrays of the one before, so that they stay in the CPU's cache.
+        """
+        inputs, recurrent = self.weights["inputs"].copy(), self.weights["recurrent"].copy()
+        # The sigmoid of x is (1 + tanh(x / 2)) / 2, and tanh is the faster of the two.
+        inputs[:2] /= 2
+        recurrent[:2] /= 2
+        gates, recalled = np.empty((2, 3, *rows.shape[1:], inputs.shape[-1]), inputs.dtype)
+        state, spare = np.zeros_like(gates[0]), recalled[0]
+        sigmoids, (reset, update, candidate) = gates[:2], gates
         for row in rows:
-            gates, recalled = inputs.take(row, axis=1), state @ recurrent
-            reset, update, candidate = gates
-            gates[:2] += recalled[:2]
-            _sigmoid_in_place(gates[:2])
-            candidate += reset * recalled[2]
+            np.matmul(state, recurrent, out=recalled)
+            inputs.take(row, axis=1, out=gates, mode="clip")
+            sigmoids += recalled[:2]
+            np.tanh(sigmoids, out=sigmoids)
+            sigmoids += 1
+            sigmoids *= 0.5
+            candidate += np.multiply(reset, recalled[2], out=spare)
             np.tanh(candidate, out=candidate)
-            state = state - candidate
+            state -= candidate
             state *= update
             state += candidate
             yield state, reset, update, candidate, recalled[2]
@@ -123,11 +134,5 @@ class ByteGru:
 
 def _input_rows(symbols: np.ndarray) -> np.ndarray:
     """The row of the input table to read, by time, direction and sequence."""
-    return np.stack([symbols.T, symbols.T[::-1] + SYMBOLS], axis=1).astype(np.intp, order="C")
-
-
-def _sigmoid_in_place(values: np.ndarray) -> None:
-    values *= 0.5
-    np.tanh(values, out=values)
-    values *= 0.5
-    values += 0.5
+    by_time = np.ascontiguousarray(symbols.T)
+    return np.stack([by_time, by_time[::-1] + SYMBOLS], axis=1)
