@@ -211,6 +211,13 @@ def test_logs_are_audited_and_totalled_by_day(result):
     ]
 
 
+def test_a_list_line_is_a_stray_unless_it_stands_where_its_entry_expects_it(result):
+    # A made-up log.
+    opening = "2026-07-01 06:00:00 - Displayed email for"
+    log = [f"{opening} Division 010 (Heart)", "   TO: a", "   BCC: b", "", f"{opening} ZN1 (Zo"]
+    assert values(result("mail_log_strays", log=log), "line_no") == [3, 5]
+
+
 def test_a_status_period_lasts_until_another_status_or_a_removal(result):
     changes = [
         update(5, 9, 1),
