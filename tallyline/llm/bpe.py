@@ -3,6 +3,7 @@
 Most words repeat, so the merges are folded over distinct words: once per corpus for the common
 ones, and once per document for the rest. The common words' tokens travel to the documents,
 because joining every occurrence to a word table would shuffle several times the corpus.
+Every step of a fold reads its whole word, so long words are first cut where no token can lie.
 
 During the fold each token is one four-byte character. A pair of tokens is then a fixed slice
 of the word's bytes, characters sort by rank, and ``replace`` applies a merge from left to right.
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tallyline.llm.columns import bind, constant, text_or_empty
-from tallyline.llm.tasks.words import fill_in_known, portions, split_words
+from tallyline.llm.tasks.words import fill_in_known, portions, split_words, token_bonds
 from tallyline.llm.vocabulary import Vocabulary
 from tallyline.session import shuffle_partitions
 from tallyline.sinks import file_tasks
@@ -54,11 +55,13 @@ def encode(
     # Stored apart: a plan with shuffles is described anew at every stage, rank map and all.
     common = materialize(_common_words(texts, max_common_words, sample_bytes))
     read_known = _task_reader(materialize(common.withColumn("token_ids", fold(F.col("word")))))
+    bonds = token_bonds(vocabulary.ranks)
 
     @F.arrow_udf("runs array<array<int>>, new_words array<binary>, gaps array<int>")
     def with_common_tokens(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         known = cache(read_known)
-        return (fill_in_known(some, known()) for batch in batches for some in portions(batch))
+        for batch in batches:
+            yield from (fill_in_known(some, known(), bonds) for some in portions(batch))
 
     def fill_gaps(doc: Column) -> Column:
         def interleave(new_tokens: Column) -> Column:

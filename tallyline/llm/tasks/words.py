@@ -1,6 +1,6 @@
 """Splitting a batch of texts into words, and filling in the tokens of those already encoded."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -14,6 +14,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # The first UTF-8 bytes of all white space characters.
 _MAY_START_WHITE_SPACE = np.isin(np.arange(256), list(b"\t\n\v\f\r \xc2\xe1\xe2\xe3"))
 _PORTION_BYTES = 10 * 2**20
+_LONG_WORD_BYTES = 64
+_BOND_BYTES = 6
 
 
 def portions(texts: pa.Array) -> Iterator[pa.Array]:
@@ -23,25 +25,42 @@ def portions(texts: pa.Array) -> Iterator[pa.Array]:
     return (texts[start:end] for start, end in pairwise([0, *starts, len(texts)]))
 
 
-def split_words(texts: pa.Array) -> tuple[pa.Array, pa.ListArray]:
+def token_bonds(tokens: Iterable[bytes]) -> np.ndarray:
+    """The merged tokens of up to six bytes, and every six bytes of longer ones, as sorted numbers.
+
+    A merge can join two bytes of a word only where one of these covers both.
+    """
+    runs = {
+        token[at : at + _BOND_BYTES]
+        for token in tokens
+        if len(token) > 1
+        for at in range(max(len(token) - _BOND_BYTES, 0) + 1)
+    }
+    return np.array(sorted(int.from_bytes(b"\1" + run, "big") for run in runs), np.int64)
+
+
+def split_words(texts: pa.Array, bonds: np.ndarray | None = None) -> tuple[pa.Array, pa.ListArray]:
     """The distinct words of non-null `texts`, and each text as a list of places among them.
 
     The pattern is slow, so it sees each distinct stretch between two sure cuts only once.
+    With a vocabulary's `token_bonds`, long words come in pieces that give the same tokens.
     """
     stretches, first_stretches = _stretches(texts)
     split = _apply_pattern(stretches.dictionary.cast(pa.string()))
+    if bonds is not None:
+        split = _cut_long_words(split, bonds)
     words = split.values.dictionary_encode()
     places = pa.ListArray.from_arrays(split.offsets, words.indices).take(stretches.indices)
     by_text = pa.ListArray.from_arrays(places.offsets.take(first_stretches), places.values)
     return words.dictionary, by_text
 
 
-def fill_in_known(texts: pa.Array, known: pa.Table) -> pa.StructArray:
+def fill_in_known(texts: pa.Array, known: pa.Table, bonds: np.ndarray) -> pa.StructArray:
     """Each text as `runs` of the `token_ids` that `known` has for a `word`, with gaps in between.
 
     `new_words` are the text's distinct other words, and `gaps` says which one fills each gap.
     """
-    words, by_text = split_words(texts)
+    words, by_text = split_words(texts, bonds)
     places, text_starts = by_text.values.to_numpy(), by_text.offsets.to_numpy()
     found = _places_in(known["word"], words)
     gaps = np.flatnonzero(found.is_null().to_numpy(zero_copy_only=False)[places])
@@ -98,5 +117,33 @@ def _apply_pattern(texts: pa.Array) -> pa.ListArray:
     return pa.concat_arrays([singles, pa.array(others, singles.type)]).take(places)
 
 
+def _cut_long_words(split: pa.ListArray, bonds: np.ndarray) -> pa.ListArray:
+    """The same lists of words, with the long ones cut wherever no bond holds them together."""
+    words = split.values
+    lengths = pc.binary_length(words).to_numpy()
+    is_long = lengths > _LONG_WORD_BYTES
+    if not is_long.any():
+        return split
+    _, offsets, content = words.buffers()
+    bounds = np.frombuffer(offsets, np.int32, len(words) + 1, 4 * words.offset)
+    places = bounds[0] + np.flatnonzero(is_long.repeat(lengths))
+    is_bonded = _bonded(np.frombuffer(content, np.uint8)[places], bonds)
+    cuts = np.union1d(bounds, places[1:][~is_bonded]).astype(np.int32)
+    pieces = pa.Array.from_buffers(words.type, len(cuts) - 1, [None, pa.py_buffer(cuts), content])
+    return _lists(np.searchsorted(cuts, bounds[split.offsets.to_numpy()]), pieces)
+
+
+def _bonded(data: np.ndarray, bonds: np.ndarray) -> np.ndarray:
+    """For every two adjacent bytes, whether a bond covers both."""
+    is_bonded = np.zeros(len(data) - 1, bool)
+    runs = 1 << 8 | data.astype(np.int64)
+    for joints in range(1, _BOND_BYTES):
+        runs = runs[:-1] << 8 | data[joints:]
+        is_bond = np.asarray(pc.is_in(runs, value_set=pa.array(bonds)))
+        for joint in range(joints):
+            is_bonded[joint : joint + len(runs)] |= is_bond
+    return is_bonded
+
+
 def _lists(offsets: np.ndarray | pa.Array, values: pa.Array) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)

@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import string
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +14,7 @@ from hypothesis import strategies as st
 from pyarrow import parquet
 
 from tallyline.llm import bpe, queries
-from tallyline.llm.tasks.words import SPLIT_PATTERN, split_words
+from tallyline.llm.tasks.words import SPLIT_PATTERN, split_words, token_bonds
 from tallyline.llm.vocabulary import Vocabulary
 from tests.builders import frame, values
 from tests.llm.corpus import documents, prose, with_clashes
@@ -59,6 +60,21 @@ def test_odd_texts_encode_like_tiktoken_and_decode_to_themselves(
     ]
 
 
+def test_long_unbroken_words_are_cut_short_without_changing_their_tokens(
+    spark, vocabulary, expected_ids
+):
+    chance = random.Random(2)
+    ideographs = [chr(code) for code in range(0x4E00, 0x5A00)]
+    alphabets = (string.ascii_lowercase, string.ascii_letters, ideographs, "абвгдежзиклмнопрстуфх")
+    texts = ["".join(chance.choices(letters, k=50_000)) + " and so on" for letters in alphabets]
+
+    pieces, _ = split_words(pa.array(texts), token_bonds(vocabulary.ranks))
+    encoded = bpe.encode(documents(spark, texts), vocabulary)
+
+    assert max(map(len, pieces.to_pylist())) < 1000
+    assert values(encoded, "doc_id", "token_ids") == list(enumerate(map(expected_ids, texts)))
+
+
 def test_other_columns_are_kept_and_an_empty_table_stays_empty(spark, vocabulary):
     docs = with_clashes(documents(spark, []), "token_ids", "word", "runs")
     encoded = bpe.encode(docs, vocabulary)
