@@ -76,11 +76,22 @@ def mix(docs: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
     return rated.selectExpr("row", f"explode(array_repeat(0, {copies}))").select("row.*")
 
 
-def with_source_figures(docs: DataFrame, rates: DataFrame) -> DataFrame:
-    """Each `doc_id` with the figures that `rates` holds for its source."""
-    rows = docs.select("doc_id", _source_key())
-    figures = rates.select("*", _source_key())
-    return join_lookup(rows, figures, "source_key", ["doc_id"]).drop("source_key")
+def mix_report(docs: DataFrame, tokens: Column, weighting: Weighting, seed: int = 0) -> DataFrame:
+    """Per row: `doc_id`, `size`, `source_size`, `target`, the tokens `taken` by `mix`, and `rate`.
+
+    Rows with a repeated or null id are each reported on their own. Other columns are ignored.
+    """
+    size = F.coalesce(tokens.cast("long"), F.lit(0)).alias("size")
+    # The row numbers are stored, so they stay the same when a later task is retried.
+    row_no = F.monotonically_increasing_id().alias("row_no")
+    sized = materialize(docs.select("doc_id", "source", size, row_no))
+    rates = source_rates(sized, F.col("size"), weighting)
+    taken = mix(sized, rates, seed).groupBy("row_no").agg(F.sum("size").alias("taken"))
+    figures = rates.select(_source_key(), "source_size", "target", "rate")
+    rows = join_lookup(sized.select("*", _source_key()), figures, "source_key", ["row_no"])
+    return rows.join(taken, "row_no", "left").selectExpr(
+        "doc_id", "size", "source_size", "target", "coalesce(taken, 0) AS taken", "rate"
+    )
 
 
 def _tokens_per_weight(sources: DataFrame, total_share: float, max_rate: float) -> float:

@@ -13,7 +13,6 @@ from tallyline.llm.secret_scan import SecretScanner
 from tallyline.llm.simhash import SimHash
 from tallyline.llm.vocabulary import Vocabulary
 from tallyline.sources.tables import read_table, read_tables
-from tallyline.storage import materialize
 
 SOURCE_WEIGHTS = (1.0, 2.0, 3.0)
 BLOCKED_URLS = ("net/", "example.com/de/")
@@ -46,13 +45,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its `size` in words, its source's size and `target`, and the words `taken`."""
     docs = read_table(spark, data_dir, "documents")
-    sized = materialize(docs.select("doc_id", "source", word_count("text").alias("size")))
-    rates = mixing.source_rates(sized, F.col("size"), mixing.cycled_weights(SOURCE_WEIGHTS))
-    taken = mixing.mix(sized, rates).groupBy("doc_id").agg(F.sum("size").alias("taken"))
-    figures = sized.join(mixing.with_source_figures(sized, rates), "doc_id")
-    return figures.join(taken, "doc_id", "left").selectExpr(
-        "doc_id", "size", "source_size", "target", "coalesce(taken, 0) AS taken", "rate"
-    )
+    return mixing.mix_report(docs, word_count("text"), mixing.cycled_weights(SOURCE_WEIGHTS))
 
 
 def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
