@@ -1,18 +1,22 @@
 """Task functions that turn Arrow batches of xlsx files into batches of cells or sheet rows."""
 
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from itertools import islice
+from typing import TypeVar
 
 import pyarrow as pa
 
-from tallyline.sources.xlsx_reader import DECODE_ERRORS, Sheet, read_sheets
+from tallyline.sources.xlsx_reader import DECODE_ERRORS, Sheet
 
 _BATCH_ROWS = 10_000
 
+Decoded = TypeVar("Decoded")
+
 
 def decode_files(
     files: Iterable[pa.RecordBatch],
-    records_of: Callable[[list[Sheet]], Iterator[tuple]],
+    read: Callable[[bytes], Decoded],
+    records_of: Callable[[Decoded], Iterator[tuple]],
     schema: pa.Schema,
 ) -> Iterator[pa.RecordBatch]:
     """Decode each file to records that start with its `file_path` and `error`.
@@ -25,11 +29,11 @@ def decode_files(
         for batch in files:
             for path, content in zip(batch["file_path"].to_pylist(), batch["file_bytes"]):
                 try:
-                    sheets = read_sheets(content.as_py() or b"")
+                    decoded = read(content.as_py() or b"")
                 except DECODE_ERRORS as error:
                     yield path, f"{type(error).__name__}: {error}", *[None] * (len(schema) - 2)
                 else:
-                    yield from ((path, None, *record) for record in records_of(sheets))
+                    yield from ((path, None, *record) for record in records_of(decoded))
 
     pending = records()
     while chunk := list(islice(pending, _BATCH_ROWS)):
@@ -48,14 +52,9 @@ def cell_records(sheets: list[Sheet]) -> Iterator[tuple]:
 
 
 def row_records(
-    sheets: list[Sheet],
-    sheet_names: Sequence[str],
-    renamed: Mapping[str, str | None],
-    header_row: int,
+    sheet: Sheet | None, renamed: Mapping[str, str | None], header_row: int
 ) -> Iterator[tuple]:
-    """The header row of the chosen sheet, then each later row with a text, beside the headers."""
-    named = (sheet for name in sheet_names for sheet in sheets if sheet.name == name)
-    sheet = next(named, None) if sheet_names else sheets[0]
+    """The header row of a sheet, then each later row with a text, beside the headers."""
     if sheet is None:
         yield header_row, None, None
         return

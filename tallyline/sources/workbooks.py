@@ -35,7 +35,7 @@ def scan_uploads(spark: SparkSession, path: str, file_kind: str) -> DataFrame:
 
 def decode_cells(uploads: DataFrame) -> DataFrame:
     """The cells of all sheets. An unreadable file gives one row, which holds its `error`."""
-    return _decode(uploads, workbook_tasks.cell_records, _CELL_COLUMNS)
+    return _decode(uploads, xlsx_reader.read_sheets, workbook_tasks.cell_records, _CELL_COLUMNS)
 
 
 def decode_rows(
@@ -50,13 +50,9 @@ def decode_rows(
     file also has exactly one row without `texts` that stands for the file itself. It holds the
     `error` of an unreadable file, and null `headers` if the sheet does not exist.
     """
-    records_of = partial(
-        workbook_tasks.row_records,
-        sheet_names=sheet_names,
-        renamed=renamed or {},
-        header_row=header_row,
-    )
-    return _decode(uploads, records_of, _ROW_COLUMNS)
+    read = partial(xlsx_reader.read_sheet, names=sheet_names)
+    records_of = partial(workbook_tasks.row_records, renamed=renamed or {}, header_row=header_row)
+    return _decode(uploads, read, records_of, _ROW_COLUMNS)
 
 
 def decode_rule_rows(uploads: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
@@ -65,11 +61,11 @@ def decode_rule_rows(uploads: DataFrame, settings: Settings = DEFAULT_SETTINGS)
     return decode_rows(uploads, renamed, settings.rule_sheets)
 
 
-def _decode(uploads: DataFrame, records_of: Callable, columns: str) -> DataFrame:
+def _decode(uploads: DataFrame, read: Callable, records_of: Callable, columns: str) -> DataFrame:
     ship_with_tasks(workbook_tasks, xlsx_reader)
     schema = StructType.fromDDL(f"file_path string, error string, {columns}")
-    arrow_schema = to_arrow_schema(schema)
-    task = partial(workbook_tasks.decode_files, records_of=records_of, schema=arrow_schema)
+    in_arrow = to_arrow_schema(schema)
+    task = partial(workbook_tasks.decode_files, read=read, records_of=records_of, schema=in_arrow)
     # Decoding costs far more than moving the compressed bytes, so it pays to spread them evenly.
     tasks = shuffle_partitions(uploads.sparkSession)
     files = uploads.selectExpr("file_path", "file_bytes").repartition(tasks, "file_path")

@@ -5,7 +5,7 @@ import posixpath
 import re
 import zipfile
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime, timedelta
 from decimal import Decimal
@@ -52,7 +52,24 @@ class Sheet:
 def read_sheets(content: bytes) -> list[Sheet]:
     """All sheets of a workbook in tab order. Raises one of `DECODE_ERRORS` if it is unreadable."""
     with zipfile.ZipFile(io.BytesIO(content)) as package:
-        return _Workbook(package).sheets()
+        book = _Workbook(package)
+        return [book.read_tab(name, part) for name, part in book.tabs()]
+
+
+def read_sheet(content: bytes, names: Sequence[str] = ()) -> Sheet | None:
+    """The first of `names` that a workbook has, or without names its first sheet.
+
+    Damage in any sheet raises as in `read_sheets`, but the rows of the others are not kept.
+    """
+    with zipfile.ZipFile(io.BytesIO(content)) as package:
+        book = _Workbook(package)
+        tabs = book.tabs()
+        named = (tab for name in names for tab in tabs if tab[0] == name)
+        wanted = next(named, None) if names else tabs[0]
+        for tab in tabs:
+            if tab != wanted:
+                book.read_tab(*tab, keep_rows=False)
+        return book.read_tab(*wanted) if wanted else None
 
 
 class _Workbook:
@@ -75,14 +92,15 @@ class _Workbook:
         if "styles" in self._parts:
             self._read_styles(ElementTree.fromstring(package.read(self._parts["styles"])))
 
-    def sheets(self) -> list[Sheet]:
-        sheets = []
+    def tabs(self) -> list[tuple[str, str]]:
+        """The name and the part of each sheet, in tab order."""
+        tabs = []
         for tab in self._book.iterfind("{*}sheets/{*}sheet"):
             details = {key.rpartition("}")[2]: value for key, value in tab.items()}
-            sheets.append(self._read_sheet(details["name"], self._parts[details["id"]]))
-        if not sheets:
+            tabs.append((details["name"], self._parts[details["id"]]))
+        if not tabs:
             raise ValueError("the file has no sheets")
-        return sheets
+        return tabs
 
     def _related_parts(self, part: str) -> dict[str, str]:
         """The parts that `part` refers to, under both their relationship id and their type."""
@@ -121,13 +139,14 @@ class _Workbook:
                 colour = solid.find("{*}fgColor")
                 self._style_fills[str(number)] = None if colour is None else colour.get("rgb")
 
-    def _read_sheet(self, name: str, part: str) -> Sheet:
+    def read_tab(self, name: str, part: str, keep_rows: bool = True) -> Sheet:
+        """Decode one sheet. Without `keep_rows`, each row is only checked."""
         sheet = Sheet(name)
         row_no = 0
         for element in self._elements(part, "row", "mergeCell"):
             if element.tag.endswith("row"):
                 row_no = _row_number(element.get("r", row_no + 1))
-                self._read_row(element, row_no, sheet)
+                self._read_row(element, row_no, sheet if keep_rows else Sheet(name))
             else:
                 first, _, last = element.attrib["ref"].partition(":")
                 (top, left), (bottom, right) = _position(first), _position(last or first)
