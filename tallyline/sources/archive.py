@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyline.functions.naming import first_part
+from tallyline.operators.groups import Groups, row_number
 from tallyline.sources.workbooks import decode_cells, scan_uploads
 from tallyline.storage import materialize
 
@@ -35,7 +36,8 @@ class Archive:
             decoded = decode_cells(scan_uploads(spark, root, "report").where(condition))
             return materialize(decoded.where("error IS NULL").drop("error", "sheet_no"))
 
-        listing = _files(spark, root).selectExpr(
+        files = spark.read.format("binaryFile").load(root, recursiveFileLookup=True)
+        listing = files.selectExpr(
             "path AS file_path",
             "length AS size_bytes",
             "CAST(modificationTime AS timestamp_ntz) AS modified_at",
@@ -44,12 +46,19 @@ class Archive:
 
 
 def scan_text_logs(spark: SparkSession, root: str) -> DataFrame:
-    """The numbered lines of every UTF-8 log file at or below `root`."""
-    lines = _files(spark, root).selectExpr(
-        "path", r"posexplode(split(string(content), '\r?\n')) AS (place, line_text)"
-    )
-    return lines.selectExpr("path AS log_path", "place + 1L AS line_no", "line_text")
-
+    """The numbered lines of every UTF-8 log file at or below `root`.
 
-def _files(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.format("binaryFile").load(root, recursiveFileLookup=True)
+    A large file is read in blocks and numbered by several tasks.
+    """
+    texts = spark.read.text(root, lineSep="\n", recursiveFileLookup=True)
+    lines = materialize(
+        texts.selectExpr(
+            "url_decode(replace(_metadata.file_path, '+', '%2B')) AS log_path",
+            "_metadata.file_block_start AS block_start",
+            "monotonically_increasing_id() AS place",
+            r"regexp_replace(value, r'\r\z', '') AS line_text",
+        )
+    )
+    files = Groups(lines, ["log_path"], ["block_start", "place"])
+    numbered = files.with_columns(lines, line_no=row_number())
+    return numbered.selectExpr("log_path", "bigint(line_no) AS line_no", "line_text")

@@ -85,6 +85,18 @@ def test_text_logs_are_numbered_by_line(spark, tmp_path):
     assert found == [(1, "first é"), (2, ""), (3, "third")]
 
 
+def test_a_log_read_in_many_blocks_keeps_its_line_numbers(splitting_spark, tmp_path):
+    texts = [f"entry {number * 7919 % 1000}" for number in range(2000)]
+    log = tmp_path / "desk 1+2 100%.txt"
+    log.write_bytes("\r\n".join(texts).encode())
+    splitting_spark.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+    try:
+        found = values(scan_text_logs(splitting_spark, str(tmp_path)))
+    finally:
+        splitting_spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert found == [(f"file:{log}", *line) for line in enumerate(texts, 1)]
+
+
 def test_all_missing_tables_are_named(spark, tmp_path):
     with pytest.raises(MissingInputError, match="tracker_lines.*status_rules"):
         read_tables(spark, str(tmp_path), "tracker_lines", "status_rules")
