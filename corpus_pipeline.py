@@ -4,11 +4,15 @@ Every stage takes a session, the documents that the stage before it kept, and th
 All but the last return the columns they were given, and an empty table stays empty.
 """
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.llm import bpe, mixing
 from tallyline.llm.columns import text_or_empty, word_count
+from tallyline.llm.memory import release_finished_work
 from tallyline.llm.quality import QualityClassifier
 from tallyline.llm.queries import SOURCE_WEIGHTS
 from tallyline.llm.secret_examples import starter_findings
@@ -18,30 +22,48 @@ from tallyline.llm.vocabulary import Vocabulary
 from tallyline.sources.tables import read_table, read_tables
 from tallyline.storage import materialize
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+
+def _stage(work: Stage) -> Stage:
+    """A stage reads a stored table, so it first frees what the earlier ones left behind."""
+
+    @wraps(work)
+    def stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        release_finished_work(spark)
+        return work(spark, docs, sf_dir)
+
+    return stage
+
 
+@_stage
 def drop_poor_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep what a classifier trained on the folder's labels accepts. Null is judged as empty."""
     classifier = QualityClassifier.fit(*read_tables(spark, sf_dir, "documents", "labels"))
     return classifier.keep_good(docs)
 
 
+@_stage
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each SimHash group, once. Null and empty texts are one group."""
     return SimHash(shingle_words=4, max_distance=4).deduplicate(docs)
 
 
+@_stage
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace credentials in every text and count `n_chars` anew. Null texts stay null."""
     redacted = SecretScanner.fit(starter_findings(spark)).redact(docs, path="source")
     return redacted.withColumn("n_chars", F.length("text").cast("long"))
 
 
+@_stage
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or thin out each source, null too, to its share of the words. Copies keep their id."""
     rates = mixing.source_rates(docs, word_count("text"), mixing.cycled_weights(SOURCE_WEIGHTS))
     return mixing.mix(docs, rates)
 
 
+@_stage
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each row's text by `token_ids`, and say whether they decode to it. Null has none."""
     vocabulary = Vocabulary.load()
