@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import SparkSession
 
+from tallyline.llm.memory import PLAN_LENGTH_SETTING
 from tallyline.operators.groups import MAX_BROADCAST_ROWS_SETTING, MIN_HOT_ROWS_SETTING
 
 
@@ -20,3 +21,10 @@ def crowded_spark(spark) -> SparkSession:
 def any_spark(request) -> SparkSession:
     """Each of the two sessions in turn; results must not depend on which."""
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(autouse=True)
+def whole_plan_descriptions(spark):
+    """Encoding limits the session's plan descriptions, which later tests must see whole."""
+    yield
+    spark.conf.unset(PLAN_LENGTH_SETTING)
