@@ -33,8 +33,9 @@ _SLACK = 1e-9
 class SpotSigs:
     """A signature is an anchor with `chain_length` content words, `spot_distance` apart.
 
-    The start of a text counts as an anchor. In a text with fewer anchors than `min_anchor_share`
-    of its words, such as a list or another language, every content word starts a chain as well.
+    The first content word starts a chain as well. So does every word before the first anchor, and
+    every word in a run of `min_bare_run` or more without one. Lists and other languages are thus
+    signed wherever they stand, and an edit changes only the signatures around it.
     Pairs that cannot reach a Jaccard similarity of `threshold` are pruned.
     """
 
@@ -42,7 +43,7 @@ class SpotSigs:
     anchors: tuple[str, ...] = COMMON_WORDS
     chain_length: int = 2
     spot_distance: int = 1
-    min_anchor_share: float = 0.05
+    min_bare_run: int = 20
 
     def __post_init__(self):
         if not 0 < self.threshold <= 1:
@@ -129,11 +130,23 @@ class SpotSigs:
 
         # Before the nth anchor lie n anchors, and all other words before it are content words.
         anchored = F.transform(spots, lambda at, nth: F.xxhash64(words[at], *chain(at - nth)))
-        is_sparse = F.size(spots) < self.min_anchor_share * F.size(words)
-        starts = F.when(is_sparse, content).otherwise(F.slice(content, 1, 1))
-        unanchored = F.transform(starts, lambda word, at: F.xxhash64(word, *chain(at + 1)))
+        starts = self._unanchored_starts(spots, F.size(content))
+        unanchored = F.transform(starts, lambda at: F.xxhash64(content[at], *chain(at + 1)))
         return F.concat(anchored, unanchored)
 
+    def _unanchored_starts(self, spots: Column, content_words: Column) -> Column:
+        """The places, among the content words, of those that start a chain themselves."""
+
+        def up_to_anchor(first: Column, nth: Column, shortest: int) -> Column:
+            end = F.coalesce(F.get(spots, nth) - nth, content_words)
+            return F.when(end - first >= shortest, F.sequence(first, end - 1))
+
+        zero = F.lit(0)
+        opening = F.coalesce(up_to_anchor(zero, zero, 1), F.when(content_words > 0, F.array(zero)))
+        shortest = max(self.min_bare_run, 1)
+        runs = F.transform(spots, lambda at, nth: up_to_anchor(at - nth, nth + 1, shortest))
+        return F.flatten(F.array_compact(F.concat(F.array(opening), runs)))
+
     def _lengths_allow(self, first: Column, second: Column) -> Column:
         return F.least(first, second) >= (self.threshold - _SLACK) * F.greatest(first, second)
 

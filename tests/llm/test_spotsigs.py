@@ -2,7 +2,7 @@
 
 import random
 import re
-from itertools import combinations
+from itertools import combinations, pairwise
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,12 +13,15 @@ from tests.llm.corpus import documents, physical_plan, prose, with_clashes
 
 
 def spots(text: str, spot_distance: int = 1) -> set[tuple[str, ...]]:
-    """The signatures of prose: the first content word and each anchor, with their chains."""
+    """The chains of each anchor, the first content word, and opening or long bare runs."""
     words = text.split()
     opening = next(place for place, word in enumerate(words) if word not in COMMON_WORDS)
+    anchors = [place for place, word in enumerate(words) if word in COMMON_WORDS]
+    runs = [range(a + 1, b) for a, b in pairwise([-1, *anchors, len(words)])]
+    bare = {place for run in runs if run.start == 0 or len(run) >= 20 for place in run}
     found = set()
     for place, word in enumerate(words):
-        if word in COMMON_WORDS or place == opening:
+        if word in COMMON_WORDS or place == opening or place in bare:
             content = [later for later in words[place + 1 :] if later not in COMMON_WORDS]
             found.add((word, *content[spot_distance - 1 :: spot_distance][:2]))
     return found
@@ -53,6 +56,26 @@ def test_case_punctuation_and_menus_do_not_count_but_lists_are_told_apart(spark)
     assert likeness(spark, SpotSigs(0.1), *pairs) == list(pairs.values())
 
 
+def test_a_list_stays_alike_when_prose_or_one_anchor_is_added(spark):
+    items = [f"item{number}" for number in range(100)]
+    listing, short = " ".join(items), " ".join(items[:19])
+    pairs = [
+        (listing, f"{listing} {prose(1, 40)}"),
+        (listing, f"{prose(1, 40)} {listing}"),
+        (short, f"{short} the"),
+    ]
+    found = likeness(spark, SpotSigs(0.1), *pairs)
+    assert min(found) > 0.7
+    assert found == [jaccard(*map(spots, pair)) for pair in pairs]
+
+
+def test_matching_finds_a_list_with_prose_appended(spark):
+    listing = " ".join(f"item{number}" for number in range(100))
+    texts = [listing, f"{listing} this is the end of the list and of the page", "of the"]
+    fingerprints = SpotSigs().fingerprints(documents(spark, texts))
+    assert SpotSigs().similar_fingerprints(fingerprints).count() == 1
+
+
 def test_sets_of_unlike_length_are_pruned(spark):
     pair = (prose(1, 100), prose(1, 300))
     assert likeness(spark, SpotSigs(0.1), pair) > [0.2]
