@@ -8,10 +8,11 @@ hold by the footrule distance between the two orders, and measures the best of t
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyline.llm.columns import uniform_draw
@@ -26,6 +27,8 @@ from tallyline.storage import materialize
 
 _FOUND = "query_id long, vec_id long, score double"
 _MIN_PIVOTS, _PIVOTS_PER_ROOT_OF_ROWS = 512, 8
+# A margin for the queries outside the trial, and for neighbours that the footrule ranks too low.
+_SPARE_FILES = 1.25
 
 
 @dataclass(frozen=True)
@@ -52,7 +55,7 @@ class PermutationIndex:
         """Index every row by its `permutation_length` nearest pivots.
 
         The pivots are a sample of the vectors. Their number follows the square root of the rows,
-        up to `max_pivots`, so a query reads an ever smaller share of a growing index.
+        up to `max_pivots`, so each inverted file holds an ever smaller share of a growing index.
         """
         if max_pivots > 2**15:
             raise ValueError("pivots are numbered in 15 bits")
@@ -60,7 +63,8 @@ class PermutationIndex:
         lengths = usable.groupBy(F.size("vector").alias("length")).count()
         length, rows = lengths.orderBy(F.desc("count"), "length").first() or (0, 0)
         wanted = min(max(_MIN_PIVOTS, _PIVOTS_PER_ROOT_OF_ROWS * math.isqrt(rows)), max_pivots)
-        sample = _sample(usable.where(F.size("vector") == length), rows, wanted, seed)
+        draw = uniform_draw(seed, "vec_id")
+        sample = _sample(usable.where(F.size("vector") == length), rows, wanted, draw)
         pivots = np.unique(as_matrix(sample["vector"]), axis=0) if rows else np.empty((0, 0))
         kept = min(permutation_length, len(pivots))
         return cls(pivots, kept, _describe(usable, pivots, kept))
@@ -74,6 +78,8 @@ class PermutationIndex:
         rerank_share: float = 0.25,
         min_rerank: int = 32,
         tile_rows: int = 2048,
+        min_recall: float = 0.95,
+        sample: int = 200,
     ) -> DataFrame:
         """Each query's `k` nearest found: `query_id`, `rank` from 1, `vec_id` and `score`.
 
@@ -82,12 +88,50 @@ class PermutationIndex:
         `rerank_share`, at least `min_rerank`, and all that tie with those. A file with more than
         `tile_rows` postings or queries is spread over several tasks, and none is dropped.
 
-        The default numbers of files suit vectors without any structure. Clustered ones reach the
-        same `recall` with far fewer.
+        How many files a query needs depends on the size and structure of the index. So up to
+        `sample` queries are first tried against brute force, and `files_per_query`, then
+        `rerank_share`, is raised until they reach `min_recall`. With 0 both stay as given.
         """
+        if min(files_per_vector, files_per_query, rerank_share) <= 0:
+            raise ValueError("the numbers of files and the share to rerank must be above 0")
+        search = partial(self._search, k, files_per_vector, min_rerank, tile_rows)
+        if min_recall > 0 and (chosen := self._trial_queries(queries, sample)).num_rows:
+            trial = queries.sparkSession.createDataFrame(chosen)
+            truth = materialize(self._true_neighbours(chosen, k))
+            needed = self._files_needed(chosen, truth, files_per_vector, min_recall)
+            files_per_query = max(files_per_query, math.ceil(_SPARE_FILES * needed))
+            while _share_found(truth, search(trial, files_per_query, rerank_share)) < min_recall:
+                if files_per_query < len(self.pivots):
+                    files_per_query *= 2
+                elif rerank_share < 1:
+                    rerank_share *= 2
+                else:
+                    break
+        return search(_usable_vectors(queries), files_per_query, rerank_share)
+
+    def inverted_files(self, files_per_vector: int) -> DataFrame:
+        """Every entry under each `pivot` among its `files_per_vector` nearest."""
+        nearest = F.slice("permutation", 1, files_per_vector)
+        return self.entries.withColumn("pivot", F.explode(nearest))
+
+    def recall(self, found: DataFrame, queries: DataFrame, k: int = 10, sample: int = 200) -> float:
+        """The share of true neighbours in `found`, by brute force for up to `sample` queries."""
+        chosen = self._trial_queries(queries, sample)
+        return _share_found(self._true_neighbours(chosen, k), found) if chosen.num_rows else 1.0
+
+    def _search(
+        self,
+        k: int,
+        files_per_vector: int,
+        min_rerank: int,
+        tile_rows: int,
+        vectors: DataFrame,
+        files_per_query: int,
+        rerank_share: float,
+    ) -> DataFrame:
         postings = self.inverted_files(files_per_vector)
         depth = min(max(files_per_query, self.permutation_length), len(self.pivots))
-        probes = _describe(_usable_vectors(queries), self.pivots, depth).selectExpr(
+        probes = _describe(vectors, self.pivots, depth).selectExpr(
             "* EXCEPT (permutation)",
             f"slice(permutation, 1, {self.permutation_length}) AS permutation",
             f"explode(slice(permutation, 1, {files_per_query})) AS pivot",
@@ -117,17 +161,24 @@ class PermutationIndex:
         )
         return _best(found, k)
 
-    def inverted_files(self, files_per_vector: int) -> DataFrame:
-        """Every entry under each `pivot` among its `files_per_vector` nearest."""
-        nearest = F.slice("permutation", 1, files_per_vector)
-        return self.entries.withColumn("pivot", F.explode(nearest))
-
-    def recall(self, found: DataFrame, queries: DataFrame, k: int = 10, sample: int = 200) -> float:
-        """The share of true neighbours in `found`, by brute force for up to `sample` queries."""
+    def _trial_queries(self, queries: DataFrame, size: int) -> pa.Table:
         usable = _usable_vectors(queries).where(F.size("vector") == self.pivots.shape[1])
-        chosen = _sample(usable, usable.count(), sample, seed=0)
-        if not chosen.num_rows:
-            return 1.0
+        # Not the pivots' draw: a query that is itself a pivot finds its neighbours too easily.
+        return _sample(usable, usable.count(), size, uniform_draw(0, F.lit("trial"), "vec_id"))
+
+    def _files_needed(
+        self, chosen: pa.Table, truth: DataFrame, files_per_vector: int, share: float
+    ) -> int:
+        """How many files the `chosen` queries must read to meet that `share` of the `truth`."""
+        pivots = len(self.pivots)
+        orders = nearest_pivots(chosen["vector"], self.pivots, pivots)
+        places = dict(zip(chosen["vec_id"].to_pylist(), np.argsort(as_matrix(orders, np.int16))))
+        pairs = self.entries.join(F.broadcast(truth), "vec_id")
+        posted = pairs.select("query_id", F.slice("permutation", 1, files_per_vector)).collect()
+        depths = [1 + places[query_id][files].min() for query_id, files in posted]
+        return int(np.quantile(depths or [0], share, method="higher"))
+
+    def _true_neighbours(self, chosen: pa.Table, k: int) -> DataFrame:
         asked = list(zip(chosen["vec_id"].to_numpy(), as_matrix(chosen["vector"])))
 
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -136,10 +187,13 @@ class PermutationIndex:
                 nearest = [nearest_exactly(*query, ids, vectors, k) for query in asked]
                 yield from as_table(nearest).to_batches()
 
-        truth = _best(self.entries.drop("permutation").mapInArrow(scan, _FOUND), k)
-        hits = found.selectExpr("query_id", "vec_id", "1 AS hit")
-        checked = truth.join(hits, ["query_id", "vec_id"], "left")
-        return checked.selectExpr("coalesce(avg(coalesce(hit, 0)), 1D)").first()[0]
+        return _best(self.entries.drop("permutation").mapInArrow(scan, _FOUND), k)
+
+
+def _share_found(truth: DataFrame, found: DataFrame) -> float:
+    hits = found.selectExpr("query_id", "vec_id", "1 AS hit")
+    checked = truth.join(hits, ["query_id", "vec_id"], "left")
+    return checked.selectExpr("coalesce(avg(coalesce(hit, 0)), 1D)").first()[0]
 
 
 def _usable_vectors(embeddings: DataFrame) -> DataFrame:
@@ -148,9 +202,8 @@ def _usable_vectors(embeddings: DataFrame) -> DataFrame:
     return rows.where(f"vec_id IS NOT NULL AND {finite} AND exists(vector, value -> value <> 0)")
 
 
-def _sample(vectors: DataFrame, rows: int, size: int, seed: int) -> pa.Table:
+def _sample(vectors: DataFrame, rows: int, size: int, draw: Column) -> pa.Table:
     """The `size` vectors with the lowest draws. The filter only keeps each task's list short."""
-    draw = uniform_draw(seed, "vec_id")
 
     def lowest(candidates: DataFrame) -> pa.Table:
         return candidates.orderBy(draw, "vector").limit(size).toArrow()
