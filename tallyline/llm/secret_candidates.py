@@ -7,21 +7,48 @@ from tallyline.functions.sql import literal
 
 CONTEXT_CHARS = 48
 
+_SECRET_WORD = r"passw(or)?d|passphrase|pwd|secret|token|(api|access|private|auth)[ _-]?key|bearer"
+_SECRET_NAME = rf"(?i:(?:{_SECRET_WORD})(?:_?key)?)"
 _PRIVATE_KEY = (
     r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----"
     r"(?:(?:[^-]++|-(?!----))*+-----END [A-Z ]{0,20}PRIVATE KEY-----)?"
 )
 _URL_PASSWORD = r"(?<=:)(?<=://[^\s:/@]{1,64}:)[^\s/@]{4,256}+(?=@)"
-_ASSIGNED_VALUE = r"""(?<=[=:] ?["']?)(?![a-z]{0,12}:?//)[^\s"',;&<>]{6,}+"""
+_NO_URL = r"(?![a-z]{0,12}:?//)"
+_UNQUOTED = r"""[^\s"',;&<>]"""
+_ASSIGNED_VALUE = rf"""(?<=[=:] ?["']?){_NO_URL}{_UNQUOTED}{{6,}}+"""
 _LONG_TOKEN = (
     r"(?<![_+/-])(?=[\w+/-]{16})(?=[\w+/-]*?(?:\d|[a-z][A-Z]|[A-Z]{16}))"
     r"""[\w+/-]++(?:\.[\w-]{8,}+){0,2}(?:={1,2}+(?![\w"']))?"""
 )
-# Deliberately wide: removing the false alarms is the forest's work.
-CANDIDATE = rf"(?<![A-Za-z0-9])(?:{_PRIVATE_KEY}|{_URL_PASSWORD}|{_ASSIGNED_VALUE}|{_LONG_TOKEN})"
+_INNER_CANDIDATE = (
+    rf"[=:]|(?<=[A-Za-z])(?=\h++(?i:is)\b)(?<={_SECRET_NAME})"
+    rf"|(?<![A-Za-z0-9])(?:-----BEGIN|{_LONG_TOKEN})"
+)
+
+
+def _whole_value(guard: str = "") -> str:
+    """A value up to its closing quote, or else to a separator, with `guard` true throughout."""
+    quoted = (rf"(?<={q})(?:{guard}(?:\\.|[^{q}\\\r\n])){{6,}}+(?={q})" for q in "\"'")
+    return "|".join([*quoted, rf"(?:{guard}{_UNQUOTED}){{6,}}+(?!{_UNQUOTED})"])
+
+
+# What leads from a name to its value. Under a name that is not a credential's, a value that holds
+# candidates of its own, such as a connection string, is left to be taken piece by piece.
+_LEAD = (
+    rf"""(?<=[A-Za-z])(?=["']?\h*+[=:]|\h++(?i:is)\b)(?<={_SECRET_NAME})"""
+    r"""["']?\h*+(?:=>|[=:]=?|(?i:is):?)\h*+["']?+"""
+    rf"""|(?<=[=:])\h*+["']?+(?={_whole_value(f"(?!{_INNER_CANDIDATE})")})"""
+)
+# Deliberately wide: removing the false alarms is the forest's work. A look-behind cannot span any
+# number of blanks, so a match begins with its lead, which is group 1 and no part of the value.
+CANDIDATE = (
+    rf"({_LEAD})(?:{_PRIVATE_KEY}|{_URL_PASSWORD}|{_NO_URL}(?:{_whole_value()}))"
+    rf"|(?<![A-Za-z0-9])(?:{_PRIVATE_KEY}|{_URL_PASSWORD}|{_ASSIGNED_VALUE}|{_LONG_TOKEN})"
+)
 
 # How publicly documented kinds of keys and tokens begin.
-_KNOWN_PREFIX = r"^(A[KS]IA|gh[pousr]_|glpat-|xox[abp]-|sk[-_]|AIza|eyJ|-----BEGIN)"
+_KNOWN_PREFIX = r"(^|\s)(A[KS]IA|gh[pousr]_|glpat-|xox[abp]-|sk[-_]|AIza|eyJ|-----BEGIN)"
 # Words of identifiers, settings and placeholders, which random credentials do not spell.
 _DICTIONARY = """
     access account action admin application array auth base buffer build cache change class client
@@ -33,7 +60,6 @@ _DICTIONARY = """
     resource response result sample secret server service session set source state status storage
     string system table test text time token true type update user value version window with your
 """.split()
-_SECRET_WORD = r"passw(or)?d|passphrase|pwd|secret|token|(api|access|private|auth)[ _-]?key|bearer"
 _HARMLESS_WORD = r"commit|sha\d*|md5|checksum|digest|hash|etag|integrity|version|(\b|_|uu|gu)id"
 _EXAMPLE_WORD = r"(?i)\b(for example|dummy|fake)\b"
 _SETTINGS_PATH = r"(?i)\.env|config|settings|credentials|\.(ya?ml|ini|pem)$"
@@ -43,7 +69,8 @@ _SAMPLE_PATH = r"(?i)(^|[/_.-])(tests?|examples?|fixtures?|lock|sum)([/_.-]|$)"
 def candidates_between(gaps: Column, values: Column, path: Column) -> Column:
     """Each of a text's candidate `values` with `path` and the text `before` and `after` it.
 
-    `gaps` are the stretches of text around the values, one more than those.
+    `gaps` are the stretches of text around the values, one more than those. Runs of blanks
+    before a value count as one, so that alignment does not push its name out of sight.
     """
     context = F.lit(CONTEXT_CHARS)
 
@@ -51,7 +78,7 @@ def candidates_between(gaps: Column, values: Column, path: Column) -> Column:
         earlier = F.concat_ws("", F.get(values, place - 1), gaps[place])
         return F.struct(
             value.alias("value"),
-            F.right(earlier, context).alias("before"),
+            F.right(F.regexp_replace(earlier, r"\h{2,}", " "), context).alias("before"),
             F.left(gaps[place + 1], context).alias("after"),
             path.alias("path"),
         )
@@ -88,9 +115,10 @@ def features(finding: str) -> dict[str, str]:
         "known_prefix": holds(value, _KNOWN_PREFIX),
         "settings_path": holds(path, _SETTINGS_PATH),
         "sample_path": holds(path, _SAMPLE_PATH),
-        "named_as_secret": holds(before, rf"(?i)({_SECRET_WORD})(_?key)?( is)?\W{{1,5}}\z"),
+        "named_as_secret": holds(before, rf"(?i){_SECRET_NAME}(\his)?\W{{1,5}}\z"),
         "named_as_harmless": holds(before, rf"(?i)({_HARMLESS_WORD})\W{{1,5}}\z"),
-        "assigned": holds(before, r"""[=:] ?["']?\z"""),
+        "assigned": holds(before, r"""[=:]\h?["']?\z"""),
+        "in_sentence": holds(before, r"(?i)\his\h\z"),
         "inside_address": holds(before, r"://[^\s/]+:\z"),
         "called_an_example": holds(f"{before} || ' ' || {after}", _EXAMPLE_WORD),
     }

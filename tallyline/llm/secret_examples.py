@@ -19,6 +19,7 @@ _AS_SECRET = (
     *("password=", "passwd: ", "DB_PASSWORD='", 'token = "', "access_token=", "api_key: "),
     *('"client_secret": "', "SECRET_KEY = ", "Authorization: Bearer ", "postgres://app:"),
 )
+_IN_SENTENCE = ("the password is ", "Your token is ", "its secret is ", "API key is ")
 _AS_HARMLESS = ("commit ", "sha256: ", "checksum=", 'etag = "', "request_id=", '"uuid": "')
 _AS_SETTING = ("name=", "status: ", 'title = "', "page=", "Note: ")
 _IN_PROSE = ("", "and then ", "see ", "as follows. ", "(")
@@ -55,6 +56,7 @@ def starter_findings(spark: SparkSession, rows: int = 6_000) -> DataFrame:
         f"{identifier} || {draw.text(string.digits, 1, 4)}",
         uuid,
     )
+    word = f"{draw.text(string.ascii_lowercase, 6, 14)} || {draw.pick(('', '', '.'))}"
     as_example = tuple(f"for example {name}" for name in _AS_SECRET)
     anywhere = _PATHS + _SAMPLE_PATHS
     kinds = (
@@ -62,6 +64,8 @@ def starter_findings(spark: SparkSession, rows: int = 6_000) -> DataFrame:
         (True, issued, _IN_PROSE, anywhere),
         (True, hexadecimal, _AS_SECRET, _PATHS),
         (True, draw.either(mixed, password, password, uuid), _AS_SECRET, _PATHS),
+        (True, draw.either(mixed, password, password, hexadecimal), _IN_SENTENCE, _PATHS),
+        (False, word, _IN_SENTENCE, anywhere),
         (False, password, as_example, _SAMPLE_PATHS),
         (False, draw.either(draw.pick(_PLACEHOLDERS), identifier), _AS_SECRET, anywhere),
         (False, draw.either(hexadecimal, mixed), _AS_HARMLESS + _AS_SETTING + _IN_PROSE, anywhere),

@@ -111,11 +111,17 @@ def _split(docs: DataFrame, text: str, path: str | None) -> DataFrame:
         F.struct("*").alias("row"),
         content.alias("text"),
         (text_or_empty(path) if path else F.lit("")).alias("path"),
-        F.regexp_extract_all(content, F.lit(CANDIDATE), 0).alias("values"),
+        F.regexp_extract_all(content, F.lit(CANDIDATE), 0).alias("matches"),
     )
-    gaps = F.when(F.size("values") > 0, F.split("text", CANDIDATE)).otherwise(F.array("text"))
+    has_matches = F.size("matches") > 0
+    leads = F.when(has_matches, F.regexp_extract_all("text", F.lit(CANDIDATE), 1))
+    between = F.when(has_matches, F.split("text", CANDIDATE)).otherwise(F.array("text"))
+    gaps = F.zip_with(between, "leads", lambda gap, lead: F.concat_ws("", gap, lead))
+    values = F.zip_with("matches", "leads", lambda match, lead: F.substr(match, F.length(lead) + 1))
+    led = found.withColumn("leads", leads.otherwise(F.col("matches")))
+    split = led.withColumns({"gaps": gaps, "values": values})
     candidates = candidates_between(F.col("gaps"), F.col("values"), F.col("path"))
-    return found.withColumn("gaps", gaps).withColumn("candidates", candidates)
+    return split.withColumn("candidates", candidates)
 
 
 def _spans() -> Column:
