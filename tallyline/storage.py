@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -81,10 +81,13 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
     return f"{shared.rstrip('/')}/tallyline-{label}-{uuid.uuid4().hex}"
 
 
-def write_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
-    """Store `rows` as the Parquet table `name` inside `folder` and return the stored table."""
+def write_table(rows: DataFrame, folder: str, name: str, by: Sequence[str] = ()) -> DataFrame:
+    """Store `rows` as the Parquet table `name` inside `folder` and return the stored table.
+
+    Columns that it is partitioned `by` come last.
+    """
     path = f"{folder}/{name}"
-    rows.write.parquet(path, mode="overwrite")
+    rows.write.parquet(path, mode="overwrite", partitionBy=list(by) or None)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -111,7 +114,7 @@ class _ScratchFolder(Location):
         self._files.delete(self._path, True)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Compute `rows` once into the shared folder, for plans that read them several times.
 
     Unlike a cache, the copy survives lost executors, lets each reader prune columns and tells
@@ -119,7 +122,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     scratch = _ScratchFolder(rows.sparkSession)
     scratch.remove_at_exit()
-    return write_table(rows, scratch.path, "rows")
+    return write_table(rows, scratch.path, "rows", by)
 
 
 @contextmanager
