@@ -4,19 +4,24 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.llm import bpe, mixing, url_filter
-from tallyline.llm.columns import word_count
+from tallyline.llm.columns import constant, word_count
+from tallyline.llm.infilling import FillInMiddle
 from tallyline.llm.language import LanguageIdentifier
+from tallyline.llm.line_dedup import drop_repeated_lines
 from tallyline.llm.neighbours import PermutationIndex
 from tallyline.llm.quality import KEEP_THRESHOLD, QualityClassifier
 from tallyline.llm.secret_examples import starter_findings
 from tallyline.llm.secret_scan import SecretScanner
 from tallyline.llm.simhash import SimHash
 from tallyline.llm.vocabulary import Vocabulary
+from tallyline.llm.whitening import Grid, Whitening
 from tallyline.sources.tables import read_table, read_tables
 
 SOURCE_WEIGHTS = (1.0, 2.0, 3.0)
 BLOCKED_URLS = ("net/", "example.com/de/")
 ALLOWED_URLS = ("example.net/en/", "org/fr/")
+EMBEDDING_GRID = Grid(scale=64, zero_point=1_000_000)
+WHITENED_COMPONENTS = 32
 
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,5 +89,42 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per embedding and principal `component`: its `whitened` value and the variance `explained`.
+
+    Beside them stand the `n` vectors learnt from, the vector's exact `deviation` from their mean,
+    and the `identity_error` measured on all whitened vectors.
+    """
+    embeddings = read_table(spark, data_dir, "embeddings")
+    model = Whitening.fit(embeddings, WHITENED_COMPONENTS, EMBEDDING_GRID)
+    whitened = model.whiten(embeddings)
+    vectors = whitened.select("vec_id", model.deviation().alias("deviation"), "whitened")
+    return vectors.select("*", F.posexplode("whitened").alias("place", "value")).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(model.rows).cast("long").alias("n"),
+        "deviation",
+        F.col("value").alias("whitened"),
+        constant(model.explained.tolist(), "array<double>")[F.col("place")].alias("explained"),
+        F.lit(model.identity_error(whitened)).alias("identity_error"),
+    )
+
+
+def infilling_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: how its `n` lines were cut, and digests of the example and the restored text."""
+    infilling = FillInMiddle()
+    examples = infilling.transform(infilling.store(read_table(spark, data_dir, "documents")))
+    return examples.withColumn("sha256", infilling.digests()).selectExpr(
+        *("doc_id", "n_lines AS n", "form", "prefix_chars", "middle_chars"),
+        *("sha256.output AS output_sha256", "sha256.restored AS restored_sha256"),
+    )
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its lines, how many a smaller id has too, and a digest of the rest."""
+    cleaned = drop_repeated_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return cleaned.selectExpr("doc_id", "n_lines", "n_dropped", "sha2(text, 256) AS kept_sha256")
+
+
 def _fold(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % folds

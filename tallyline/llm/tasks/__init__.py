@@ -6,7 +6,9 @@ from tallyline.llm.tasks import (
     byte_texts,
     chat_windows,
     convnet,
+    frames,
     gru,
+    moments,
     permutations,
     shingles,
     union_find,
@@ -20,7 +22,9 @@ ship_with_tasks(
     byte_texts,
     chat_windows,
     convnet,
+    frames,
     gru,
+    moments,
     permutations,
     shingles,
     union_find,
