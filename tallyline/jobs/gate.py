@@ -24,7 +24,7 @@ from tallyline.sinks.sheets import extract_layout, summary_layout
 from tallyline.sources.archive import Archive
 from tallyline.sources.reports import read_reports
 from tallyline.storage import materialize, write_table
-from tallyline.stores.outbox import Outbox
+from tallyline.stores.holds import Holds
 
 logger = logging.getLogger(__name__)
 
@@ -48,10 +48,11 @@ def run_release_gate(
 ) -> JobResult:
     """Check the newest zone reports of an archive, and hold the day's messages if any must stop.
 
-    `filed` are the rows read back from the extracts. Only a later run of this check without a
-    stop lifts its hold.
+    `filed` are the rows read back from the extracts. The messages are held from the start, and
+    only a run of this check that ends without a stop lifts that hold.
     """
     spark, lines = lines.sparkSession, conform_tracker(lines, ["zone_code", *AUDITED_COLUMNS])
+    hold = Holds(spark, output).place(run_at.date(), ZONE, _CHECK)
     manifest = reports.report_manifest(archive.files).where("axis = 'Zone'")
     latest = materialize(reports.latest_report_files(manifest))
     newest = latest.selectExpr("substring_index(min(summary_path), '/', -2)").first()[0] or ""
@@ -69,7 +70,8 @@ def run_release_gate(
         tolerance,
     )
     result = _stored(verdicts, f"{output}/_tables/Zone_Gate_{run_at:%Y%m%d}")
-    Outbox(spark, output).record_check(run_at.date(), _CHECK, passed=not result.needs_attention)
+    if not result.needs_attention:
+        hold.lift()
     return result
 
 

@@ -121,11 +121,13 @@ def run_draft_export(
 
     A `trial` exports only that many owners, the first by code. If the reports' bytes are kept in
     a table of `contents`, a message of which that lacks a part is skipped. The rows give each
-    message's `outcome` and `draft_file`. Raises `JobError` while the outbox is on hold.
+    message's `outcome` and `draft_file`. Raises `JobError` while the outbox is on hold, and
+    withdraws its drafts if a hold is placed before it has finished.
     """
     outbox, day = Outbox(spark, output), run_at.date()
-    if outbox.is_held(day):
-        raise JobError(f"the outbox of {day} is on hold")
+    checks = outbox.holds.records(day)
+    if pending := outbox.holds.pending(day):
+        raise JobError(f"the outbox of {day} is on hold; it waits for {', '.join(pending)}")
     drafts = complete = outbox.messages(day)
     if trial:
         drafts = complete = drafts.orderBy("owner_code", "axis").limit(trial)
@@ -136,6 +138,9 @@ def run_draft_export(
     name = f"Drafts_{run_at:%Y%m%d}"
     manifest = draft_files(complete, start_run_folder(spark, output, name), contents)
     files = write_table(manifest, f"{output}/_tables/{name}", "files")
+    if outbox.holds.records(day) != checks:
+        start_run_folder(spark, output, name)
+        raise JobError(f"the outbox of {day} was put on hold during the export")
     written = files.selectExpr("file_name", "file_path AS draft_file", "error")
     outcomes = {"drafted": "draft_file IS NOT NULL", "failed": "error IS NOT NULL"}
     rows = (

@@ -4,7 +4,7 @@ import logging
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tallyline.errors import JobError
 from tallyline.functions.naming import ReportKind
@@ -12,7 +12,8 @@ from tallyline.jobs.result import JobResult, tally
 from tallyline.schema import Axis
 from tallyline.sinks.owner_files import FileFormat, owner_files, start_run_folder
 from tallyline.sinks.sheets import SheetLayout
-from tallyline.storage import write_table
+from tallyline.storage import Location, write_table
+from tallyline.stores.outbox import hold_before_replacing
 
 logger = logging.getLogger(__name__)
 
@@ -60,12 +61,19 @@ class RunFolder:
         """
         delivery = self._delivery
         stored = self.store(rows, "rows")
-        folder = start_run_folder(rows.sparkSession, delivery.output, self.name)
+        folder = self._start(rows.sparkSession)
         owner, capacity = self._axis.code_column, delivery.capacity(layout)
         manifest = owner_files(stored, owner, layout, folder, delivery.file_format, capacity)
         files = self.store(manifest, "files")
         return JobResult(stored, count_files(files, self.name), {"files": files})
 
+    def _start(self, spark: SparkSession) -> str:
+        """Empty the folder for this run. Messages that rely on its files are held first."""
+        output, day = self._delivery.output, self._delivery.run_at.date()
+        if Location(spark, f"{output}/{self.name}").exists():
+            hold_before_replacing(spark, output, self._axis, self.name, day)
+        return start_run_folder(spark, output, self.name)
+
 
 def count_files(files: DataFrame, run_folder: str) -> dict[str, int]:
     """Count and log a manifest's written and failed files. It is an error if all failed."""

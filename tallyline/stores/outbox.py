@@ -4,11 +4,13 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyline.functions.sql import literal
 from tallyline.operators.messages import MESSAGE_COLUMNS
 from tallyline.schema import Axis
 from tallyline.storage import Location, write_table
+from tallyline.stores.holds import Holds
 
-_PASSED = "passed"
+_DRAFTING = "drafts"
 _OWNER = ["axis", "owner_code"]
 _LOGGED = ("axis", "owner_code", "owner_name", "to_list", "cc_list", "bcc_list")
 _ADDRESSED = "struct(axis, owner_code, to_list, cc_list, bcc_list) AS addressed"
@@ -27,34 +29,24 @@ _LOG_SCHEMA = (
 class Outbox:
     """Two Parquet tables, ``outbox`` and ``mail_log``, both partitioned by day.
 
-    Every append leaves out what is already there, so any step can be repeated safely. Holds
-    are kept apart from the drafts, in ``holds``, so writing drafts can never lift one.
+    Every append leaves out what is already there, so any step can be repeated safely. The
+    `holds` are kept apart from the drafts, so writing drafts never lifts that of a check.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
         self._outbox = f"{folder}/outbox"
         self._log = f"{folder}/mail_log"
-        self._holds = f"{folder}/holds"
+        self.holds = Holds(spark, folder)
         for path in (self._outbox, self._log):
             Location(spark, path).make_folder()
 
     def messages(self, day: date) -> DataFrame:
         """A day's drafts. A sender must leave those that are `on_hold`."""
         stored = self._spark.read.schema(_MESSAGE_SCHEMA).parquet(self._outbox)
-        on_hold = f"{self.is_held(day)} AS on_hold"
+        on_hold = f"{bool(self.holds.pending(day))} AS on_hold"
         return stored.where(f"run_date = DATE '{day}'").selectExpr("*", on_hold)
 
-    def record_check(self, day: date, check: str, passed: bool) -> None:
-        """Hold the day's messages, or lift the hold that this same check placed before."""
-        record = Location(self._spark, f"{self._holds}/{day}/{check}")
-        record.write_text(_PASSED if passed else "held")
-
-    def is_held(self, day: date) -> bool:
-        """Whether any check of the day has been recorded without having passed since."""
-        checks = Location(self._spark, f"{self._holds}/{day}/*").glob()
-        return any(Location(self._spark, check).read_text() != _PASSED for check in checks)
-
     def log(self) -> DataFrame:
         """All log entries. Those taken over from text logs have a `log_path` and `line_no`."""
         return self._spark.read.schema(_LOG_SCHEMA).parquet(self._log)
@@ -66,9 +58,11 @@ class Outbox:
 
     def replace(self, messages: DataFrame, axis: Axis, run_at: datetime) -> None:
         """Make these the day's drafts of an axis, and log those with addresses not logged yet."""
+        hold = self.holds.place(run_at.date(), axis, _DRAFTING)
         drafts = messages.selectExpr(*MESSAGE_COLUMNS).drop("axis")
         stored = write_table(drafts, self._outbox, f"run_date={run_at.date()}/axis={axis.name}")
         self._append_to_log(stored.selectExpr("*", f"'{axis.name}' AS axis"), run_at)
+        hold.lift()
 
     def add(self, messages: DataFrame, run_at: datetime) -> None:
         """Add and log drafts for owners who have none that day."""
@@ -97,3 +91,21 @@ class Outbox:
     def _append(self, entries: DataFrame) -> None:
         dated = entries.selectExpr("*", "date(logged_at) AS log_date")
         dated.write.parquet(self._log, mode="append", partitionBy=["log_date"])
+
+
+def hold_before_replacing(
+    spark: SparkSession, folder: str, axis: Axis, run_folder: str, run_day: date
+) -> None:
+    """Hold every day that relies on the reports of a run folder, until it is drafted anew.
+
+    The checks of those days, and of the run's own, then have to pass again as well.
+    """
+    holds, drafted = Holds(spark, folder), set()
+    if Location(spark, f"{folder}/outbox").exists():
+        drafts = spark.read.schema(_MESSAGE_SCHEMA).parquet(f"{folder}/outbox")
+        uses = f"contains(concat_ws(' ', summary_path, attachment_path), {literal(run_folder)})"
+        drafted = {day for (day,) in drafts.where(uses).select("run_date").distinct().collect()}
+    for day in drafted:
+        holds.place(day, axis, _DRAFTING)
+    for day in drafted | {run_day}:
+        holds.void_checks(day, axis)

@@ -4,7 +4,6 @@ import email
 import email.policy
 import hashlib
 import json
-from datetime import date
 from pathlib import Path
 
 import pytest
@@ -106,15 +105,6 @@ def test_no_mail_job_lifts_the_hold_of_a_daily_run(spark, rules, output):
         mail.run_draft_export(spark, output, RUN_AT)
 
 
-def test_a_hold_is_lifted_only_by_the_check_that_placed_it(spark, output):
-    outbox, day = Outbox(spark, output), RUN_AT.date()
-    outbox.record_check(day, "first", passed=False)
-    outbox.record_check(day, "second", passed=True)
-    assert outbox.is_held(day) and not outbox.is_held(date(2026, 7, 2))
-    outbox.record_check(day, "first", passed=True)
-    assert not outbox.is_held(day)
-
-
 @pytest.mark.parametrize("file_format", list(FileFormat))
 def test_a_foreign_row_or_a_lost_file_holds_the_outbox(
     spark, rules, output, monkeypatch, file_format
@@ -136,7 +126,7 @@ def test_a_foreign_row_or_a_lost_file_holds_the_outbox(
     reasons = [reason for _, reason in values(result.tables["gate"], "zone_code", "stop_reasons")]
     assert reasons == ["foreign_rows", "", "files", ""]
     assert set(values(result.rows, "outcome")) == {"ready"}
-    assert result.needs_attention and Outbox(spark, output).is_held(RUN_AT.date())
+    assert result.needs_attention and Outbox(spark, output).holds.pending(RUN_AT.date())
 
 
 def test_the_summary_warns_of_each_request_without_a_rule_once(spark, rules, output):
