@@ -10,7 +10,13 @@ from tallyline.errors import JobError
 from tallyline.functions.naming import ReportKind
 from tallyline.jobs.result import JobResult, tally
 from tallyline.schema import Axis
-from tallyline.sinks.owner_files import FileFormat, owner_files, start_run_folder
+from tallyline.sinks.file_tasks import WRITTEN_FILE
+from tallyline.sinks.owner_files import (
+    FileFormat,
+    manifest_of,
+    start_run_folder,
+    through_owner_files,
+)
 from tallyline.sinks.sheets import SheetLayout
 from tallyline.storage import Location, write_table
 from tallyline.stores.outbox import hold_before_replacing
@@ -55,17 +61,16 @@ class RunFolder:
         return write_table(rows, self.tables_path, name)
 
     def publish(self, rows: DataFrame, layout: SheetLayout) -> JobResult:
-        """Store the rows and write every owner's file. The table `files` is the manifest.
+        """Write every owner's file and store the rows, in one pass. The manifest is `files`.
 
         A failed file is reported and does not stop the others, unless none could be written.
         """
-        delivery = self._delivery
-        stored = self.store(rows, "rows")
-        folder = self._start(rows.sparkSession)
+        delivery, folder = self._delivery, self._start(rows.sparkSession)
         owner, capacity = self._axis.code_column, delivery.capacity(layout)
-        manifest = owner_files(stored, owner, layout, folder, delivery.file_format, capacity)
-        files = self.store(manifest, "files")
-        return JobResult(stored, count_files(files, self.name), {"files": files})
+        written = through_owner_files(rows, owner, layout, folder, delivery.file_format, capacity)
+        stored = self.store(written, "rows")
+        files = self.store(manifest_of(stored), "files")
+        return JobResult(stored.drop(WRITTEN_FILE), count_files(files, self.name), {"files": files})
 
     def _start(self, spark: SparkSession) -> str:
         """Empty the folder for this run. Messages that rely on its files are held first."""

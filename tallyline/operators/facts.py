@@ -55,18 +55,23 @@ def resolved_facts(
 
 
 def request_parts(lines: DataFrame, owner_keys: Sequence[str], *aggregates: str) -> DataFrame:
-    """Store, in one pass, the `statuses` and `aggregates` of each request's lines per owner.
+    """The `statuses` and `aggregates` of each request's lines per owner.
 
     Null keys are kept, so that `settled_parts` can resolve requests from this smaller table alone.
     """
     parts = with_status(lines).groupBy("request_id", *owner_keys)
-    return materialize(parts.agg(*exprs(gathered_statuses(), *aggregates)))
+    return parts.agg(*exprs(gathered_statuses(), *aggregates))
 
 
-def settled_parts(parts: DataFrame, table: DecisionTable, owner_keys: Sequence[str]) -> DataFrame:
-    """The `request_parts` that belong to a request, with its `final_status`."""
-    parts = parts.where("request_id IS NOT NULL")
-    return table.settle(parts, Groups(parts, ["request_id"], owner_keys))
+def settled_parts(
+    parts: DataFrame, table: DecisionTable, owner_keys: Sequence[str], source: DataFrame
+) -> DataFrame:
+    """The `request_parts` that belong to a request, with its `final_status`.
+
+    Hot requests are looked for in `source`: the parts if they are stored, or else their lines.
+    """
+    requests = Groups(source, ["request_id"], owner_keys)
+    return table.settle(parts.where("request_id IS NOT NULL"), requests)
 
 
 def managed(facts: DataFrame) -> DataFrame:

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from tallyline.functions.sql import exprs, literal, named
 from tallyline.session import shuffle_partitions
-from tallyline.storage import materialize
 
 # A session setting: groups with fewer rows than this are never worth splitting.
 MIN_HOT_ROWS_SETTING = "spark.tallyline.minHotRows"
@@ -99,24 +98,6 @@ def whole_group(aggregate: str, value: str) -> GroupFunction:
     )
 
 
-@dataclass(frozen=True)
-class Sample:
-    """The share `rate` of a table's `rows`."""
-
-    rows: DataFrame
-    rate: float = 1.0
-
-    @classmethod
-    def stored(cls, table: DataFrame) -> "Sample":
-        """Just enough of a table to find its hot keys, read once for any number of `Groups`."""
-        rate = _sampling_rate(table.sparkSession)
-        return cls(materialize(table.sample(rate, _SEED)), rate)
-
-    def thinned(self, rate: float) -> DataFrame:
-        """The share `rate` of the table, or as much of it as there is."""
-        return self.rows.sample(min(1.0, rate / self.rate), _SEED)
-
-
 class Groups:
     """The groups that `keys` form, with the hot ones spread over many tasks.
 
@@ -126,8 +107,8 @@ class Groups:
     divided; results are exact whatever it holds.
     """
 
-    def __init__(self, source: DataFrame | Sample, keys: Sequence[str], order: Sequence[str]):
-        self._source = source if isinstance(source, Sample) else Sample(source)
+    def __init__(self, source: DataFrame, keys: Sequence[str], order: Sequence[str]):
+        self._source = source
         self._keys = list(keys)
         self._order = ", ".join(order)
         self._key_hash = f"xxhash64({', '.join(keys)})"
@@ -208,9 +189,9 @@ class Groups:
 
         A key is hot if it would fill more than an average shuffle partition.
         """
-        spark = self._source.rows.sparkSession
+        spark = self._source.sparkSession
         shares, rate = max(shuffle_partitions(spark), 8), _sampling_rate(spark)
-        sample = self._source.thinned(rate).selectExpr(f"{self._key_hash} AS key_hash")
+        sample = self._source.sample(rate, _SEED).selectExpr(f"{self._key_hash} AS key_hash")
         large = sample.rollup("key_hash").count().where(f"count >= {_min_hot_rows(spark) * rate}")
         sizes = dict(large.orderBy(F.expr("-count")).limit(shares + 1).collect())
         share = sizes.pop(None, 0) / shares
@@ -229,7 +210,7 @@ class Groups:
         The cut points are literals, so a task that is run again slices its rows the same way.
         """
         wanted = _SAMPLED_PER_SLICE * sum(self._slice_counts.values())
-        sample = self._source.thinned(wanted / self._hot_rows).where(self._is_hot)
+        sample = self._source.sample(min(1.0, wanted / self._hot_rows), _SEED).where(self._is_hot)
         positions = sample.selectExpr(f"{self._position} AS position").limit(2 * wanted)
         in_order = "sort_array(collect_list(position))"
         thinned = f"filter({in_order}, (cut, place) -> place % {_SAMPLED_PER_SLICE} = 0)"

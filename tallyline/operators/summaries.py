@@ -33,6 +33,7 @@ from tallyline.operators.facts import (
 from tallyline.operators.groups import Groups, row_number, whole_group
 from tallyline.operators.rules import DecisionTable
 from tallyline.schema import DIVISION, ZONE
+from tallyline.storage import materialize
 
 TOTAL_LABEL = "Total"
 FUNNEL_VALUES = ("area_manager", "rep_email", "customer_code")
@@ -64,7 +65,8 @@ def summary_parts(
     """`summary_facts` from one pass over the lines, and those that lack a zone or area as well."""
     prepared = with_short_reason(with_rep_key(lines, by_creator), terms)
     owner = FACT_KEYS[1:]
-    return settled_parts(request_parts(prepared, owner, *firsts(_SUMMARY_VALUES)), table, owner)
+    parts = request_parts(prepared, owner, *firsts(_SUMMARY_VALUES))
+    return settled_parts(parts, table, owner, lines)
 
 
 def area_funnel(facts: DataFrame) -> DataFrame:
@@ -132,14 +134,15 @@ def division_summary(
 ) -> DataFrame:
     """One row per division with its counts and file name. A request spanning areas counts once."""
     owner, names = ["division_code"], ("affiliate", "division_name")
-    parts = request_parts(
+    per_request = request_parts(
         with_short_reason(kept_lines(lines, DIVISION), terms),
         owner,
         *firsts(["rep_email", "customer_code", "reason"]),
         *(f"min(IF({name} IS NULL, NULL, struct(row_seq, {name}))) AS {name}" for name in names),
     )
+    parts = materialize(per_request)
     figures = exprs(*funnel_counts(terms=terms), *reason_counts(policy, terms))
-    counts = settled_parts(parts, table, owner).groupBy(owner).agg(*figures)
+    counts = settled_parts(parts, table, owner, parts).groupBy(owner).agg(*figures)
     divisions = parts.groupBy(owner).agg(*exprs(*(f"min({n}).{n} AS {n}" for n in names)))
     return divisions.join(counts, "division_code", "left").selectExpr(
         *divisions.columns,

@@ -4,13 +4,13 @@ import base64
 import mimetypes
 import re
 from collections.abc import Iterator
+from contextlib import contextmanager
 from email.message import MIMEPart
 from email.policy import SMTP
-from itertools import chain
 
 import pyarrow as pa
 
-from tallyline.sinks.file_tasks import open_location
+from tallyline.sinks.file_tasks import Write, open_location
 
 _ADDRESS_COLUMNS = {"From": "sender", "To": "to_list", "Cc": "cc_list", "Bcc": "bcc_list"}
 _LINE_BREAK = re.compile(r"\r\n|[\n\r\v\f\x1c-\x1e\x85\u2028\u2029]")
@@ -20,7 +20,8 @@ _CHARACTERS_PER_ENCODED_WORD = 10
 _BOUNDARY = "=_part"
 
 
-def encode_eml(stream: pa.NativeFile, first: pa.RecordBatch, rest: Iterator) -> None:
+@contextmanager
+def encode_eml(stream: pa.NativeFile, first: pa.RecordBatch) -> Iterator[Write]:
     """Write one message, marked as unsent so that mail programs open it as a draft.
 
     It has a row per attachment, of which one at a time is held: its `file_bytes`, or if those
@@ -29,12 +30,15 @@ def encode_eml(stream: pa.NativeFile, first: pa.RecordBatch, rest: Iterator) ->
     draft = first.slice(0, 1).drop_columns("file_bytes").to_pylist()[0]
     stream.write("".join(f"{name}: {value}\r\n" for name, value in _headers(draft)).encode())
     _write_part(stream, draft["html_body"].encode(), "text/html", params={"charset": "utf-8"})
-    for batch in chain([first], rest):
+
+    def attach(batch: pa.RecordBatch) -> None:
         for path, content in zip(batch["file_path"].to_pylist(), batch["file_bytes"]):
             name = _one_line(path.rpartition("/")[2])
             kind = mimetypes.guess_type(name)[0] or "application/octet-stream"
             data = content.as_py() if content.is_valid else _read(path)
             _write_part(stream, data, kind, filename=name)
+
+    yield attach
     stream.write(f"\r\n--{_BOUNDARY}--\r\n".encode())
 
 

@@ -3,9 +3,9 @@
 import hashlib
 import re
 import uuid
-from collections.abc import Callable, Iterable, Iterator
-from contextlib import suppress
-from itertools import chain, groupby, islice, pairwise
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import AbstractContextManager, contextmanager, suppress
+from itertools import groupby, pairwise
 from urllib.parse import quote
 
 import numpy as np
@@ -14,7 +14,9 @@ from pyarrow import compute, csv, fs, parquet
 
 FILE_KEY = ["_owner_code", "_file_no", "_file_name"]
 
-MANIFEST_SCHEMA = pa.schema(
+# The last row of each file has that file's entry in this column, and all others have null.
+WRITTEN_FILE = "written_file"
+MANIFEST_ENTRY = pa.struct(
     {
         "owner_code": pa.string(),
         "file_no": pa.int32(),
@@ -27,23 +29,30 @@ MANIFEST_SCHEMA = pa.schema(
 )
 
 _MAX_STEM_BYTES = 200
-_MANIFEST_BATCH_ROWS = 10_000
+_MIN_BATCH_ROWS = 5_000
 
-Encoder = Callable[[pa.NativeFile, pa.RecordBatch, Iterator[pa.RecordBatch]], None]
+Write = Callable[[pa.RecordBatch], None]
+# Opens a file on a stream, given its first batch, and gives the function that writes each batch.
+Encoder = Callable[[pa.NativeFile, pa.RecordBatch], AbstractContextManager[Write]]
 
 
-def encode_parquet(stream: pa.NativeFile, first: pa.RecordBatch, rest: Iterator) -> None:
+@contextmanager
+def encode_parquet(stream: pa.NativeFile, first: pa.RecordBatch) -> Iterator[Write]:
     """Write a file's batches as Parquet."""
     with parquet.ParquetWriter(stream, first.schema) as writer:
-        for batch in chain([first], rest):
-            writer.write_batch(batch)
+        yield writer.write_batch
 
 
-def encode_csv(stream: pa.NativeFile, first: pa.RecordBatch, rest: Iterator) -> None:
+@contextmanager
+def encode_csv(stream: pa.NativeFile, first: pa.RecordBatch) -> Iterator[Write]:
     """Write a file's batches as UTF-8 CSV with a header line."""
     with csv.CSVWriter(stream, first.schema) as writer:
-        for batch in chain([first], rest):
-            writer.write_batch(batch)
+        yield writer.write_batch
+
+
+def under_headers(batch: pa.RecordBatch, headers: Mapping[str, str]) -> pa.RecordBatch:
+    """Only the columns that have a header, renamed to it."""
+    return batch.select(list(headers)).rename_columns(list(headers.values()))
 
 
 def stored_name(file_name: str, owner_code: str, extension: str) -> str:
@@ -68,68 +77,85 @@ def stored_name(file_name: str, owner_code: str, extension: str) -> str:
 
 def write_files(
     batches: Iterable[pa.RecordBatch],
+    passed: list[str],
     folder_uri: str,
     extension: str,
     encode: Encoder,
-    render: Callable[[pa.RecordBatch], pa.RecordBatch] | None = None,
+    render: Callable[[pa.RecordBatch], pa.RecordBatch] = lambda batch: batch,
 ) -> Iterator[pa.RecordBatch]:
-    """Write rows sorted by `FILE_KEY` and yield their manifest. A failed file gets an `error`.
+    """Write rows sorted by `FILE_KEY`, and yield their `passed` columns with `WRITTEN_FILE`.
 
-    `render` prepares whole batches for `encode` before they are divided among the files.
+    `render` prepares whole batches for `encode` before they are divided among the files. A
+    failed file gets an `error`, and its rows are passed on all the same.
     """
     files, folder = open_location(folder_uri)
 
-    def write(key: tuple[str, int, str], pieces: Iterable[pa.RecordBatch]) -> tuple:
+    def write_file(key: tuple[str, int, str], pieces: Iterator[tuple]) -> Iterator[tuple]:
         owner_code, _, file_name = key
         name = stored_name(file_name, owner_code, extension)
-        sizes = []
-
-        def content() -> Iterator[pa.RecordBatch]:
-            for piece in pieces:
-                sizes.append(piece.num_rows)
-                yield piece.drop_columns(FILE_KEY)
-
+        held, content = next(pieces)
+        count = held.num_rows
         try:
-            size_bytes = _publish(files, folder, name, encode, content())
+            with _published(files, folder, name) as stream, encode(stream, content) as write:
+                write(content)
+                for rows, content in pieces:
+                    yield held, None
+                    held, count = rows, count + rows.num_rows
+                    write(content)
+            size = files.get_file_info(f"{folder}/{name}").size
+            entry = (*key, f"{folder_uri}/{name}", count, size, None)
         except (OSError, ValueError) as error:
-            return *key, None, None, None, f"{type(error).__name__}: {error}"
-        return *key, f"{folder_uri}/{name}", sum(sizes), size_bytes, None
-
-    pieces = _split_by_file(map(render, batches) if render else batches)
-    entries = (write(*file) for file in groupby(pieces, _file_key))
-    while chunk := list(islice(entries, _MANIFEST_BATCH_ROWS)):
-        yield pa.record_batch(list(zip(*chunk)), schema=MANIFEST_SCHEMA)
-
-
-def _publish(
-    files: fs.FileSystem, folder: str, name: str, encode: Encoder, batches: Iterator
-) -> int:
+            entry = (*key, None, None, None, f"{type(error).__name__}: {error}")
+            for rows, _ in pieces:
+                yield held, None
+                held = rows
+        yield held, entry
+
+    by_file = groupby(_split_by_file(batches, render), lambda piece: _file_key(piece[0]))
+    return _with_entries((piece for file in by_file for piece in write_file(*file)), passed)
+
+
+def _with_entries(pieces: Iterator[tuple], passed: list[str]) -> Iterator[pa.RecordBatch]:
+    """Join pieces of rows into batches again, with each piece's entry beside its last row."""
+    while True:
+        gathered, entries = [], []
+        for rows, entry in pieces:
+            gathered.append(rows.select(passed))
+            entries += [None] * (rows.num_rows - 1) + [entry]
+            if len(entries) >= _MIN_BATCH_ROWS:
+                break
+        if not gathered:
+            return
+        joined = pa.concat_batches(gathered)
+        yield joined.append_column(WRITTEN_FILE, pa.array(entries, MANIFEST_ENTRY))
+
+
+@contextmanager
+def _published(files: fs.FileSystem, folder: str, name: str) -> Iterator[pa.NativeFile]:
     """Write under a hidden name, then rename, so that no retry or crash exposes half a file."""
     draft = f"{folder}/.{uuid.uuid4().hex}.tmp"
     try:
         with files.open_output_stream(draft, buffer_size=2**16) as stream:
-            encode(stream, next(batches), batches)
-        size = files.get_file_info(draft).size
+            yield stream
         files.move(draft, f"{folder}/{name}")
-    except Exception:
+    except BaseException:
         with suppress(OSError):
             files.delete_file(draft)
         raise
-    return size
 
 
-def _file_key(piece: pa.RecordBatch) -> tuple:
-    return tuple(piece[column][0].as_py() for column in FILE_KEY)
+def _file_key(rows: pa.RecordBatch) -> tuple:
+    return tuple(rows[column][0].as_py() for column in FILE_KEY)
 
 
-def _split_by_file(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut batches wherever the rows of the next file begin."""
+def _split_by_file(batches: Iterable[pa.RecordBatch], render: Callable) -> Iterator[tuple]:
+    """Rows beside their rendered content, cut wherever the rows of the next file begin."""
     try:
         for batch in filter(len, batches):
             differs = [compute.not_equal(batch[name][1:], batch[name][:-1]) for name in FILE_KEY]
-            starts = np.flatnonzero(np.any(differs, axis=0)) + 1
+            starts, content = np.flatnonzero(np.any(differs, axis=0)) + 1, render(batch)
             for start, end in pairwise([0, *starts, batch.num_rows]):
-                yield batch.slice(start, end - start)
+                yield batch[start:end], content[start:end]
     except (OSError, ValueError) as error:
         # Broken input is not one owner's failure: the task has to fail, so that Spark retries it.
         raise RuntimeError("the task's rows could not be read") from error

@@ -1,8 +1,8 @@
 """Bursting a table into named, sorted files, one per owner.
 
 Spark's own partitioned writer cannot name a file, produce xlsx, or carry on when one owner's
-file fails. So Spark shuffles and sorts the rows, and each task streams its owners' rows into
-their files.
+file fails. So Spark shuffles and sorts the rows, and each task streams its owners' rows through
+their files and on to whatever stores them as a table.
 """
 
 import uuid
@@ -10,14 +10,15 @@ from enum import StrEnum
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.types import StructType
 
-from tallyline.functions.sql import exprs, named, quoted
+from tallyline.functions.sql import named
 from tallyline.operators.attachments import attachment_parts
-from tallyline.operators.extracts import fitted_widths
+from tallyline.operators.file_ranges import FILE_NUMBER
 from tallyline.session import shuffle_partitions
 from tallyline.sinks import eml_writer, file_tasks, xlsx_writer
-from tallyline.sinks.file_tasks import FILE_KEY
+from tallyline.sinks.file_tasks import MANIFEST_ENTRY, WRITTEN_FILE
 from tallyline.sinks.sheets import SheetLayout
 from tallyline.storage import Location
 from tallyline.workers import ship_with_tasks
@@ -25,8 +26,6 @@ from tallyline.workers import ship_with_tasks
 REPLACED_FOLDER = "_replaced"
 DRAFT_NAME = "concat(axis, '_', owner_code, '_', run_date)"
 
-_FILE = ["_owner_code", "_file_no"]
-
 
 class FileFormat(StrEnum):
     """The formats of owner files. The value is the file name's extension."""
@@ -54,7 +53,7 @@ def file_number(rows_per_file: int) -> str:
     return f"int((row_no - 1) DIV {rows_per_file} + 1)"
 
 
-def owner_files(
+def through_owner_files(
     rows: DataFrame,
     owner: str,
     layout: SheetLayout,
@@ -62,30 +61,29 @@ def owner_files(
     file_format: FileFormat,
     rows_per_file: int,
 ) -> DataFrame:
-    """The manifest of the owners' files. Evaluating it writes them, so store it exactly once.
+    """The rows, with `WRITTEN_FILE`. Evaluating them writes the files, so store them just once.
 
     `rows` need a `file_name` and, unless each `owner` has a single row, a `row_no` that counts
-    from 1. An owner with more than `rows_per_file` rows gets several files, which different
-    tasks write.
+    from 1; a workbook also takes their column `widths`. An owner with more than `rows_per_file`
+    rows gets several files, which different tasks write. Rows that `FileRanges` has arranged
+    are not shuffled again.
     """
+    passed = rows.drop(FILE_NUMBER, "widths").columns
     if "row_no" not in rows.columns:
         rows = rows.selectExpr("*", "1L AS row_no")
-    filed = rows.withColumns(named(_owner_code=owner, _file_no=file_number(rows_per_file)))
-    by_file = filed.repartition(shuffle_partitions(rows.sparkSession), *_FILE)
-    if layout.fit_widths and file_format == FileFormat.XLSX:
-        # Joining on the partitioning keys leaves every file's rows in their task.
-        by_file = by_file.join(_widths_by_file(filed, layout), _FILE, "left")
-    numbered_name = "concat(left(file_name, length(file_name) - 5), '_', _file_no, '.xlsx')"
-    ordered = by_file.sortWithinPartitions(*_FILE, "row_no").selectExpr(
-        "* EXCEPT (file_name)", f"IF(_file_no = 1, file_name, {numbered_name}) AS _file_name"
-    )
+    in_parquet = rows.drop(FILE_NUMBER, "widths", "file_name").columns
+    if FILE_NUMBER not in rows.columns:
+        numbered = rows.selectExpr("*", f"{file_number(rows_per_file)} AS {FILE_NUMBER}")
+        by_file = numbered.repartition(shuffle_partitions(rows.sparkSession), owner, FILE_NUMBER)
+        rows = by_file.sortWithinPartitions(owner, FILE_NUMBER, "row_no")
+    later_name = f"concat(left(file_name, length(file_name) - 5), '_', {FILE_NUMBER}, '.xlsx')"
+    name = f"IF({FILE_NUMBER} = 1, file_name, {later_name})"
+    rows = rows.withColumns(named(_owner_code=owner, _file_name=name))
 
-    ship_with_tasks(file_tasks, xlsx_writer)
-    write = partial(file_tasks.write_files, folder_uri=folder_uri, extension=str(file_format))
     match FileFormat(file_format):
         case FileFormat.XLSX:
             sheet_row = f"(row_no - 1) % {rows_per_file} + {layout.header_row + 1}"
-            content = ordered.withColumns(named(_sheet_row=sheet_row))
+            rows = rows.withColumns(named(_sheet_row=sheet_row))
             render = partial(xlsx_writer.render_rows, columns=list(layout.headers))
             encode = partial(
                 xlsx_writer.encode_xlsx,
@@ -93,18 +91,24 @@ def owner_files(
                 headers=list(layout.headers.values()),
                 header_row=layout.header_row,
             )
-            task = partial(write, encode=encode, render=render)
         case FileFormat.CSV:
-            headed = (f"{name} AS {quoted(header)}" for name, header in layout.headers.items())
-            content = ordered.selectExpr(*FILE_KEY, *headed)
-            task = partial(write, encode=file_tasks.encode_csv)
+            render = partial(file_tasks.under_headers, headers=layout.headers)
+            encode = file_tasks.encode_csv
         case FileFormat.PARQUET:
-            content, task = ordered, partial(write, encode=file_tasks.encode_parquet)
-    return content.mapInArrow(task, from_arrow_schema(file_tasks.MANIFEST_SCHEMA))
+            render = partial(file_tasks.under_headers, headers=dict(zip(in_parquet, in_parquet)))
+            encode = file_tasks.encode_parquet
+    return _through_files(
+        rows, passed, folder_uri=folder_uri, extension=str(file_format), encode=encode, render=render
+    )
+
+
+def manifest_of(written: DataFrame) -> DataFrame:
+    """One row for each file that stored rows went through."""
+    return written.where(f"{WRITTEN_FILE}.file_no IS NOT NULL").select(f"{WRITTEN_FILE}.*")
 
 
 def draft_files(drafts: DataFrame, folder_uri: str, contents: DataFrame | None = None) -> DataFrame:
-    """Like `owner_files`, for rows of the outbox: one .eml file, named `DRAFT_NAME`, per message.
+    """The manifest of one .eml file, named `DRAFT_NAME`, per message. Evaluating it writes them.
 
     Attachments come from `contents` (`file_path`, `file_bytes`), or else from their paths.
     """
@@ -114,20 +118,16 @@ def draft_files(drafts: DataFrame, folder_uri: str, contents: DataFrame | None =
     else:
         parts = drafts.join(attachment_parts(contents), "attachment_path")
     named_parts = parts.drop("attachment_paths").selectExpr(
-        "*", "owner_code AS _owner_code", "1 AS _file_no", f"{DRAFT_NAME} AS _file_name"
-    )
-    ship_with_tasks(file_tasks, eml_writer)
-    task = partial(
-        file_tasks.write_files, folder_uri=folder_uri, extension="eml", encode=eml_writer.encode_eml
+        "*", "owner_code AS _owner_code", f"1 AS {FILE_NUMBER}", f"{DRAFT_NAME} AS _file_name"
     )
     spread = named_parts.repartition(shuffle_partitions(drafts.sparkSession), "_file_name")
     in_order = spread.sortWithinPartitions("_file_name", "part_no")
-    return in_order.mapInArrow(task, from_arrow_schema(file_tasks.MANIFEST_SCHEMA))
+    options = {"folder_uri": folder_uri, "extension": "eml", "encode": eml_writer.encode_eml}
+    return manifest_of(_through_files(in_order, ["part_no"], **options))
 
 
-def _widths_by_file(filed: DataFrame, layout: SheetLayout) -> DataFrame:
-    """The `widths` that fit all of an owner's rows, once for each of the owner's files."""
-    owners = filed.groupBy("_owner_code").agg(
-        *exprs(f"{fitted_widths(layout.headers)} AS widths", "max(_file_no) AS files")
-    )
-    return owners.selectExpr("_owner_code", "explode(sequence(1, files)) AS _file_no", "widths")
+def _through_files(rows: DataFrame, passed: list[str], **options) -> DataFrame:
+    ship_with_tasks(file_tasks, eml_writer, xlsx_writer)
+    schema = StructType([rows.schema[name] for name in passed])
+    task = partial(file_tasks.write_files, passed=passed, **options)
+    return rows.mapInArrow(task, schema.add(WRITTEN_FILE, from_arrow_type(MANIFEST_ENTRY)))

@@ -17,7 +17,6 @@ class SheetLayout:
     sheet_name: str
     headers: Mapping[str, str]
     header_row: int = 1
-    fit_widths: bool = False
 
     @property
     def capacity(self) -> int:
@@ -32,4 +31,4 @@ def summary_layout(axis: Axis) -> SheetLayout:
 
 def extract_layout(axis: Axis) -> SheetLayout:
     """The layout of an extract."""
-    return SheetLayout("Consolidated Data", axis.extract_headers, fit_widths=True)
+    return SheetLayout("Consolidated Data", axis.extract_headers)

@@ -2,8 +2,8 @@
 
 import re
 import zipfile
-from collections.abc import Iterable, Iterator, Sequence
-from itertools import chain
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 from xml.sax.saxutils import escape, quoteattr
 
 import pyarrow as pa
@@ -119,15 +119,15 @@ def _escaped(texts: pa.Array) -> pa.Array:
     return pa.array(spelt, pa.string())
 
 
+@contextmanager
 def encode_xlsx(
     stream: pa.NativeFile,
     first: pa.RecordBatch,
-    rest: Iterator[pa.RecordBatch],
     *,
     sheet_name: str,
     headers: Sequence[str],
     header_row: int,
-) -> None:
+) -> Iterator[Callable[[pa.RecordBatch], None]]:
     """Stream rendered rows into a workbook, with the column `widths` of the first if it has any."""
     has_widths = "widths" in first.schema.names
     widths = first["widths"][0].as_py() if has_widths else [DEFAULT_WIDTH] * len(headers)
@@ -138,12 +138,14 @@ def encode_xlsx(
         "xl/_rels/workbook.xml.rels": _WORKBOOK_LINKS,
         "xl/styles.xml": _STYLES,
     }
-    rows = ("".join(batch["row_xml"].to_numpy(False)) for batch in chain([first], rest))
-    sheet = chain([_sheet_opening(headers, header_row, widths)], rows, ["</sheetData></worksheet>"])
     with zipfile.ZipFile(stream, "w", zipfile.ZIP_DEFLATED, compresslevel=1) as package:
         for name, content in fixed_parts.items():
-            _write_part(package, name, [content])
-        _write_part(package, "xl/worksheets/sheet1.xml", sheet)
+            with _open_part(package, name) as write:
+                write(content)
+        with _open_part(package, "xl/worksheets/sheet1.xml") as write:
+            write(_sheet_opening(headers, header_row, widths))
+            yield lambda batch: write("".join(batch["row_xml"].to_numpy(False)))
+            write("</sheetData></worksheet>")
 
 
 def _sheet_opening(headers: Sequence[str], header_row: int, widths: Sequence[int]) -> str:
@@ -162,11 +164,20 @@ def _sheet_opening(headers: Sequence[str], header_row: int, widths: Sequence[int
     )
 
 
-def _write_part(package: zipfile.ZipFile, name: str, texts: Iterable[str]) -> None:
+@contextmanager
+def _open_part(package: zipfile.ZipFile, name: str) -> Iterator[Callable[[str], None]]:
     """Stream one XML part. Only large ones use ZIP64, which older programs cannot open."""
-    chunks = (text.encode() for text in texts)
-    start = bytearray(_DECLARATION.encode())
-    while len(start) < _PLAIN_ZIP_BYTES and (chunk := next(chunks, None)):
-        start += chunk
-    with package.open(name, "w", force_zip64=len(start) >= _PLAIN_ZIP_BYTES) as part:
-        part.writelines(chain([start], chunks))
+    pending, large = bytearray(_DECLARATION.encode()), None
+    with ExitStack() as closing:
+
+        def write(text: str) -> None:
+            nonlocal large
+            pending.extend(text.encode())
+            if large or len(pending) >= _PLAIN_ZIP_BYTES:
+                large = large or closing.enter_context(package.open(name, "w", force_zip64=True))
+                large.write(pending)
+                pending.clear()
+
+        yield write
+        if not large:
+            closing.enter_context(package.open(name, "w")).write(pending)

@@ -3,6 +3,9 @@
 import csv
 import logging
 import os
+from contextlib import contextmanager
+from itertools import groupby
+from operator import attrgetter
 from pathlib import Path
 
 import pyarrow as pa
@@ -14,7 +17,7 @@ from tallyline.errors import JobError, MissingColumnsError
 from tallyline.jobs import publishing
 from tallyline.jobs.extracts import file_contents, run_extracts, run_quarantine
 from tallyline.jobs.publishing import Delivery
-from tallyline.operators import extracts
+from tallyline.operators import extracts, file_ranges
 from tallyline.operators.cleaning import kept_lines
 from tallyline.plans import inputs
 from tallyline.schema import AXES, DIVISION, TRACKER_COLUMNS, ZONE
@@ -140,7 +143,7 @@ def test_one_owners_failure_does_not_stop_the_others(spark, output, blocked_firs
 
     assert values(result.tables["files"].where("error IS NOT NULL"), "owner_code") == ["ZN1"]
     assert sum(path.is_file() for path in Path(output, ZONE_FOLDER).iterdir()) == 29
-    assert result.needs_attention
+    assert result.needs_attention and result.rows.count() == 30
 
 
 def test_a_run_in_which_every_file_fails_is_an_error(spark, output, blocked_first_zone):
@@ -149,12 +152,14 @@ def test_a_run_in_which_every_file_fails_is_an_error(spark, output, blocked_firs
 
 
 def test_a_task_that_dies_in_mid_file_is_retried_and_exposes_no_part(spark, output, monkeypatch):
-    def die_once(stream, first, rest):
+    encode_parquet = file_tasks.encode_parquet
+
+    def die_once(stream, first):
         if TaskContext.get().attemptNumber() == 0:
             stream.write(b"half a file")
             stream.flush()
             os._exit(1)
-        parquet.write_table(pa.Table.from_batches([first, *rest]), stream)
+        return encode_parquet(stream, first)
 
     monkeypatch.setattr(file_tasks, "encode_parquet", die_once)
     lines = tracker(spark, *({"zone_code": f"ZN{number % 3}"} for number in range(9)))
@@ -165,13 +170,59 @@ def test_a_task_that_dies_in_mid_file_is_retried_and_exposes_no_part(spark, outp
     assert values(spark.read.parquet(f"{output}/{ZONE_FOLDER}"), "row_seq") == list(range(1, 10))
 
 
+def test_rows_pass_through_a_file_that_fails_half_way(tmp_path):
+    @contextmanager
+    def refuse_three(stream, first):
+        def write(batch):
+            if batch["value"][0].as_py() == 3:
+                raise OSError("disk full")
+
+        yield write
+
+    names = [*file_tasks.FILE_KEY, "value"]
+    batches = (pa.record_batch([[c], [1], [c], [n]], names) for n, c in enumerate("aabbbbc"))
+    written = file_tasks.write_files(batches, ["value"], f"file:{tmp_path}", "csv", refuse_three)
+
+    rows = pa.Table.from_batches(list(written)).to_pydict()
+    entries = [entry and (entry["data_rows"], entry["error"]) for entry in rows["written_file"]]
+    assert rows["value"] == list(range(7))
+    assert entries == [None, (2, None), None, None, None, (None, "OSError: disk full"), (1, None)]
+    assert sorted(path.name for path in tmp_path.iterdir()) == ["a.csv", "c.csv"]
+
+
+@pytest.mark.parametrize("max_broadcast", [0, 10**6])
+@pytest.mark.parametrize("rows_per_file", [1, 50])
+def test_file_boundaries_are_exact_across_the_slices_of_a_hot_owner(
+    splitting_spark, monkeypatch, rows_per_file, max_broadcast
+):
+    monkeypatch.setattr(file_ranges, "MAX_BROADCAST_FILES", max_broadcast)
+    lines = [
+        {"zone_code": zone, "area_code": f"IA{n % 3}", "request_id": f"R{n % 11}" if n % 4 else None}
+        for zone, size in (("ZN1", 601), ("ZN2", 100), ("ZN3", 50), ("ZN4", 1))
+        for n in range(size)
+    ]
+    arranged, _ = extracts.owner_extracts(
+        tracker(splitting_spark, *lines), None, ZONE, RUN_AT, rows_per_file
+    )
+
+    rows = arranged.selectExpr("*", "_file_no AS file_no", "spark_partition_id() AS task").collect()
+    files = [list(file) for _, file in groupby(rows, attrgetter("zone_code", "file_no", "task"))]
+    assert len(files) == len({(row.zone_code, row.file_no) for row in rows})
+    for file in files:
+        first = (file[0].file_no - 1) * rows_per_file + 1
+        assert [row.row_no for row in file] == list(range(first, first + len(file)))
+    rows.sort(key=lambda row: (row.zone_code, row.area_code, row.request_id or "~", row.row_seq))
+    assert [row.row_no for row in rows] == [n + 1 for size in (601, 100, 50, 1) for n in range(size)]
+
+
 def test_broken_input_fails_the_task_rather_than_one_owner(tmp_path):
     def batches():
         yield pa.record_batch([["Z"], [1], ["a.xlsx"], [0]], [*file_tasks.FILE_KEY, "value"])
         raise ConnectionResetError
 
+    target = (f"file:{tmp_path}", "csv", file_tasks.encode_csv)
     with pytest.raises(RuntimeError):
-        list(file_tasks.write_files(batches(), f"file:{tmp_path}", "csv", file_tasks.encode_csv))
+        list(file_tasks.write_files(batches(), ["value"], *target))
     assert not list(tmp_path.iterdir())
 
 

@@ -5,9 +5,12 @@ import re
 import pytest
 
 from tallyline.operators.extracts import owner_extracts
+from tallyline.operators.groups import MIN_HOT_ROWS_SETTING, SLICE
 from tallyline.plans import inputs
 from tallyline.plans.catalog import all_plans
 from tallyline.schema import ZONE
+from tallyline.sinks.owner_files import FileFormat, through_owner_files
+from tallyline.sinks.sheets import extract_layout
 
 LAZY_PLANS = """
     area_funnel area_return_reasons hierarchy_rollup request_final_status request_facts
@@ -68,13 +71,33 @@ def test_top_rows_are_cut_before_the_shuffle(explain, monkeypatch, name):
     assert re.search(r"row_number\(\), \d+, Partial", explain(name))
 
 
-def zone_extract(spark, folder):
-    return owner_extracts(inputs.tracker(spark, folder), None, ZONE, inputs.RUN_AT)[0]
+def zone_extract(spark, folder, with_rules=False, rows_per_file=10**6):
+    lines, rules = inputs.tracker_and_rules(spark, folder)
+    rows, _ = owner_extracts(
+        lines, rules if with_rules else None, ZONE, inputs.RUN_AT, rows_per_file
+    )
+    layout = extract_layout(ZONE)
+    return through_owner_files(rows, "zone_code", layout, "file:", FileFormat.CSV, rows_per_file)
 
 
-def test_numbering_and_naming_an_extract_share_one_shuffle(explain):
-    used = operators(explain(zone_extract))
-    assert (used.count("Exchange"), used.count("Window")) == (1, 1)
+def wide_shuffles(plan: str) -> int:
+    return len(re.findall(r"^\(\d+\) Exchange\nInput .*customer_name", plan, re.MULTILINE))
+
+
+def test_numbering_naming_and_writing_an_extract_share_one_shuffle(explain):
+    plan = explain(zone_extract)
+    assert (wide_shuffles(plan), operators(plan).count("Window")) == (1, 1)
+
+
+def test_with_rules_and_a_hot_split_zone_the_lines_are_shuffled_twice(explain):
+    def split_extract(spark, folder):
+        spark.conf.set(MIN_HOT_ROWS_SETTING, "1")
+        spark.conf.set("spark.sql.shuffle.partitions", "32")
+        return zone_extract(spark, folder, with_rules=True, rows_per_file=20)
+
+    plan = explain(split_extract)
+    assert f"{SLICE}#" in plan and "MapInArrow" in operators(plan)
+    assert wide_shuffles(plan) == 2
 
 
 @pytest.mark.parametrize("plan", [zone_extract, "request_timeline", "line_date_checks"])

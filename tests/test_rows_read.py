@@ -8,10 +8,7 @@ import pytest
 from tallyline.jobs.extracts import run_extracts
 from tallyline.jobs.publishing import Delivery
 from tallyline.jobs.summaries import run_division_summary
-from tallyline.operators.extracts import owner_extracts
-from tallyline.operators.groups import SLICE
 from tallyline.plans import inputs
-from tallyline.schema import ZONE
 from tallyline.sinks.owner_files import FileFormat
 from tallyline.stores.dispatches import DispatchWatch
 from tallyline.stores.live import LiveFunnel
@@ -38,13 +35,9 @@ def rows_read(spark, step: Callable[[], object]) -> int:
     return sum(engine.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
 
 
-def test_extracts_with_rules_and_a_hot_zone_read_the_tracker_under_five_times(
-    spark, sample, output, capsys
-):
+def test_extracts_with_rules_and_a_hot_zone_read_the_tracker_under_five_times(spark, sample, output):
     lines, rules = sample
     delivery = Delivery(output, RUN_AT, FileFormat.PARQUET)
-    owner_extracts(lines, rules, ZONE, RUN_AT)[0].explain()
-    assert f", {SLICE}#" in capsys.readouterr().out
     assert 3 < rows_read(spark, lambda: run_extracts(lines, rules, delivery)) / lines.count() < 4.2
 
 

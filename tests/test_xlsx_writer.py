@@ -18,8 +18,10 @@ def round_trip(values: list[str | None]) -> list[str | None]:
     batch = pa.record_batch({"text": pa.array(values, pa.string()), "_sheet_row": sheet_rows})
     rows = xlsx_writer.render_rows(batch, ["text"])
     stream = pa.BufferOutputStream()
-    rest = (rows.slice(start, 1) for start in range(1, len(rows)))
-    xlsx_writer.encode_xlsx(stream, rows[:1], rest, sheet_name="A & B", headers=["<"], header_row=1)
+    sheet = {"sheet_name": "A & B", "headers": ["<"], "header_row": 1}
+    with xlsx_writer.encode_xlsx(stream, rows, **sheet) as write:
+        for start in range(len(rows)):
+            write(rows.slice(start, 1))
     (sheet,) = read_sheets(stream.getvalue().to_pybytes())
     assert (sheet.name, sheet.texts[1]) == ("A & B", {1: "<"})
     return [sheet.texts.get(row_no, {}).get(1) for row_no in sheet_rows]
