@@ -62,6 +62,8 @@ COMMANDS: dict[str, Callable[..., JobResult]] = {
     "release-check": daily.run_release_check,
     "release-gate": gate.run_release_gate,
     "slice": extracts.run_slice,
+    "prepare-slices": extracts.run_slice_preparation,
+    "prepared-slice": extracts.run_prepared_slice,
     "quarantine": extracts.run_quarantine,
     "audit-extracts": extracts.run_extract_audit,
     "zone-mail": mail.run_zone_mail,

@@ -58,7 +58,10 @@ def test_the_funnel_reads_only_its_columns_and_broadcasts_only_the_rules(explain
     assert operators(plan).count("BroadcastExchange") == 1
 
 
-def test_a_slice_pushes_its_codes_into_the_scan(explain):
+def test_a_slice_pushes_its_codes_into_the_scan(explain, monkeypatch):
+    assert explain("owner_slice").count("tracker_lines.parquet") == 1
+    # The slice stores its picked lines, which takes their scan out of the plan that it returns.
+    monkeypatch.setattr("tallyline.operators.extracts.materialize", lambda rows: rows)
     assert re.search(r"PushedFilters: .*In\(zone_code", explain("owner_slice"))
 
 
