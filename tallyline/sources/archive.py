@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyline.functions.naming import first_part
 from tallyline.operators.groups import Groups, row_number
-from tallyline.sources.workbooks import decode_cells, scan_uploads
+from tallyline.sources.workbooks import read_cells, scan_uploads
 from tallyline.storage import materialize
 
 
@@ -33,8 +33,8 @@ class Archive:
         """An archive of run folders with xlsx files, such as the output folder of the jobs."""
 
         def cells_where(condition: str) -> DataFrame:
-            decoded = decode_cells(scan_uploads(spark, root, "report").where(condition))
-            return materialize(decoded.where("error IS NULL").drop("error", "sheet_no"))
+            cells, _ = read_cells(scan_uploads(spark, root, "report").where(condition))
+            return cells.drop("sheet_no")
 
         files = spark.read.format("binaryFile").load(root, recursiveFileLookup=True)
         listing = files.selectExpr(

@@ -33,8 +33,7 @@ def open_tracker(
     """
     if path.endswith(".xlsx"):
         rows, absent = _open_sheets(spark, path, TRACKER_HEADERS, settings.standard_headers)
-        creator = f"{uploads.creator_text()} AS sheet_created_by"
-        lines = uploads.sheet_table(rows, TRACKER_HEADERS, creator)
+        lines = uploads.sheet_table(rows, TRACKER_HEADERS, creator="sheet_created_by")
         return materialize(uploads.in_upload_order(lines.drop(*absent)))
     if path.endswith(".csv"):
         return _in_file_order(with_column_names(read_csv_texts(spark, path), settings.headers))
@@ -100,7 +99,7 @@ def _open_sheets(
     """The first-sheet rows of workbooks that must all open, and the columns that any one lacks."""
     rows = materialize(decode_rows(scan_uploads(spark, path, "table"), renamed))
     in_all = (f"bool_and(array_position(headers, {literal(h)}) > 0)" for h in headers.values())
-    files = rows.where("texts IS NULL")
+    files = uploads.decoded_files(rows)
     error, *present = files.selectExpr("min(concat(file_path, ': ', error))", *in_all).first()
     if error:
         raise JobError(f"cannot read {error}")

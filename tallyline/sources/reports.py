@@ -9,6 +9,7 @@ from tallyline.sinks.owner_files import FileFormat
 from tallyline.sinks.sheets import SheetLayout
 from tallyline.sources.tracker_csv import csv_reader
 from tallyline.sources.workbooks import decode_rows, scan_uploads
+from tallyline.storage import materialize
 
 _FILE_PATH = "url_decode(replace(_metadata.file_path, '+', '%2B')) AS file_path"
 
@@ -24,8 +25,9 @@ def read_reports(
     """The `stored_name` of each readable file, with the given columns of all its rows."""
     match FileFormat(file_format):
         case FileFormat.XLSX:
-            cells = decode_rows(scan_uploads(spark, folder, "report"), header_row=layout.header_row)
-            rows = sheet_table(cells, {name: layout.headers[name] for name in (*texts, *numbers)})
+            files = scan_uploads(spark, folder, "report")
+            decoded = materialize(decode_rows(files, header_row=layout.header_row))
+            rows = sheet_table(decoded, {name: layout.headers[name] for name in (*texts, *numbers)})
         case FileFormat.CSV:
             schema = ", ".join(f"{name} string" for name in layout.headers)
             rows = csv_reader(spark).csv(folder, schema, lineSep="\n").selectExpr("*", _FILE_PATH)

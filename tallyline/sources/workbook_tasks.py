@@ -1,69 +1,79 @@
 """Task functions that turn Arrow batches of xlsx files into batches of cells or sheet rows."""
 
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from itertools import islice
-from typing import TypeVar
 
 import pyarrow as pa
 
-from tallyline.sources.xlsx_reader import DECODE_ERRORS, Sheet
+from tallyline.sources.xlsx_reader import DECODE_ERRORS, MergedRange, Row, Workbook
 
-_BATCH_ROWS = 10_000
-
-Decoded = TypeVar("Decoded")
+_BATCH_RECORDS = 5_000
 
 
 def decode_files(
     files: Iterable[pa.RecordBatch],
-    read: Callable[[bytes], Decoded],
-    records_of: Callable[[Decoded], Iterator[tuple]],
+    records_of: Callable[[Workbook], Iterator[tuple]],
     schema: pa.Schema,
 ) -> Iterator[pa.RecordBatch]:
-    """Decode each file to records that start with its `file_path` and `error`.
+    """Decode each file to records that start with `file_path`, `error` and `is_cut_short`.
 
-    A file is decoded in full before its first record, so a damaged one gives a single record
-    with the error and never a part of its content.
+    Batches leave while a file is still being decoded. A damaged file ends in one record with
+    the error, which says whether other records of that file came before.
     """
 
     def records() -> Iterator[tuple]:
         for batch in files:
             for path, content in zip(batch["file_path"].to_pylist(), batch["file_bytes"]):
+                has_begun = False
                 try:
-                    decoded = read(content.as_py() or b"")
+                    for record in records_of(Workbook(content.as_py() or b"")):
+                        has_begun = True
+                        yield path, None, None, *record
                 except DECODE_ERRORS as error:
-                    yield path, f"{type(error).__name__}: {error}", *[None] * (len(schema) - 2)
-                else:
-                    yield from ((path, None, *record) for record in records_of(decoded))
+                    nothing = [None] * (len(schema) - 3)
+                    yield path, f"{type(error).__name__}: {error}", has_begun, *nothing
 
     pending = records()
-    while chunk := list(islice(pending, _BATCH_ROWS)):
+    while chunk := list(islice(pending, _BATCH_RECORDS)):
         yield pa.record_batch(list(zip(*chunk)), schema=schema)
 
 
-def cell_records(sheets: list[Sheet]) -> Iterator[tuple]:
+def cell_records(book: Workbook) -> Iterator[tuple]:
     """Every cell that has a text or a solid fill, or starts a merged range."""
-    for sheet_no, sheet in enumerate(sheets, 1):
-        texts = dict.fromkeys([*sheet.fills, *sheet.spans])
-        for row_no, row in sheet.texts.items():
-            texts.update(((row_no, col_no), text) for col_no, text in row.items())
-        for position, text in texts.items():
-            span = sheet.spans.get(position, (1, 1))
-            yield sheet_no, sheet.name, *position, text, sheet.fills.get(position), *span
+    for sheet_no, (name, part) in enumerate(book.tabs(), 1):
+        spans = {}
+        for item in book.read_tab(part, ranges_first=True):
+            if isinstance(item, MergedRange):
+                spans[item.start] = item.span
+                continue
+            row_no, texts, fills = item
+            for col_no in texts | fills:
+                span = spans.pop((row_no, col_no), (1, 1))
+                yield sheet_no, name, row_no, col_no, texts.get(col_no), fills.get(col_no), *span
+        yield from ((sheet_no, name, *start, None, None, *span) for start, span in spans.items())
 
 
 def row_records(
-    sheet: Sheet | None, renamed: Mapping[str, str | None], header_row: int
+    book: Workbook, sheet_names: Sequence[str], renamed: Mapping[str, str | None], header_row: int
 ) -> Iterator[tuple]:
-    """The header row of a sheet, then each later row with a text, beside the headers."""
-    if sheet is None:
-        yield header_row, None, None
-        return
-    headers = [renamed.get(text, text) for text in _dense(sheet.texts.get(header_row, {}))]
-    yield header_row, headers, None
-    for row_no, row in sheet.texts.items():
-        if row_no > header_row:
-            yield row_no, headers, _dense(row)
+    """Each row with a text below the header row of one sheet, and last the headers.
+
+    The other sheets are read too, so a file gives its headers only if it is sound throughout.
+    """
+    tabs, headers = book.tabs(), None
+    named = (tab for name in sheet_names for tab in tabs if tab[0] == name)
+    wanted = next(named, None) if sheet_names else tabs[0]
+    for tab in tabs:
+        if tab is wanted:
+            headers = []
+        for row in book.read_tab(tab[1]):
+            if tab is wanted and isinstance(row, Row) and row.texts:
+                if row.row_no == header_row:
+                    headers = [renamed.get(text, text) for text in _dense(row.texts)]
+                elif row.row_no > header_row:
+                    yield row.row_no, None, _dense(row.texts)
+    yield None, headers, None
 
 
 def _dense(row: dict[int, str]) -> list[str | None]:
-    return [row.get(col_no) for col_no in range(1, max(row, default=0) + 1)]
+    return [row.get(col_no) for col_no in range(1, max(row) + 1)]

@@ -8,10 +8,12 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallyline.functions.sql import literal
+from tallyline.operators.groups import join_lookup
 from tallyline.schema import ANSWER_HEADER
 from tallyline.session import shuffle_partitions
 from tallyline.settings import DEFAULT_SETTINGS, Settings
 from tallyline.sources import workbook_tasks, xlsx_reader
+from tallyline.storage import materialize
 from tallyline.workers import ship_with_tasks
 
 _CELL_COLUMNS = (
@@ -33,9 +35,19 @@ def scan_uploads(spark: SparkSession, path: str, file_kind: str) -> DataFrame:
     )
 
 
-def decode_cells(uploads: DataFrame) -> DataFrame:
-    """The cells of all sheets. An unreadable file gives one row, which holds its `error`."""
-    return _decode(uploads, xlsx_reader.read_sheets, workbook_tasks.cell_records, _CELL_COLUMNS)
+def read_cells(uploads: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The cells of all sheets of the readable files, and each other `file_path` with its `error`.
+
+    No task holds a sheet. So a file may turn out to be damaged after it has given cells, and
+    those are taken out again here.
+    """
+    decoded = materialize(_decode(uploads, workbook_tasks.cell_records, _CELL_COLUMNS))
+    cells = decoded.where("error IS NULL").drop("error", "is_cut_short")
+    cut_short = decoded.where("is_cut_short").select("file_path")
+    return (
+        join_lookup(cells, cut_short, "file_path", ["row_no"], "left_anti"),
+        decoded.where("error IS NOT NULL").select("file_path", "error"),
+    )
 
 
 def decode_rows(
@@ -44,15 +56,15 @@ def decode_rows(
     sheet_names: Sequence[str] = (),
     header_row: int = 1,
 ) -> DataFrame:
-    """The rows of one sheet per file as `texts`, each beside the sheet's `renamed` `headers`.
+    """The `row_no` and `texts` of the rows of one sheet per file, for `operators.uploads`.
 
     That is the first of `sheet_names` that the file has, or without names its first sheet. Every
-    file also has exactly one row without `texts` that stands for the file itself. It holds the
-    `error` of an unreadable file, and null `headers` if the sheet does not exist.
+    file also has exactly one row without a `row_no` that stands for the file itself. It holds the
+    sheet's `renamed` `headers`, null if there is no such sheet, or the `error` of an unreadable
+    file, whose other rows then do not count. Store the result before taking rows from it.
     """
-    read = partial(xlsx_reader.read_sheet, names=sheet_names)
-    records_of = partial(workbook_tasks.row_records, renamed=renamed or {}, header_row=header_row)
-    return _decode(uploads, read, records_of, _ROW_COLUMNS)
+    options = {"sheet_names": sheet_names, "renamed": renamed or {}, "header_row": header_row}
+    return _decode(uploads, partial(workbook_tasks.row_records, **options), _ROW_COLUMNS)
 
 
 def decode_rule_rows(uploads: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
@@ -61,11 +73,11 @@ def decode_rule_rows(uploads: DataFrame, settings: Settings = DEFAULT_SETTINGS)
     return decode_rows(uploads, renamed, settings.rule_sheets)
 
 
-def _decode(uploads: DataFrame, read: Callable, records_of: Callable, columns: str) -> DataFrame:
+def _decode(uploads: DataFrame, records_of: Callable, columns: str) -> DataFrame:
     ship_with_tasks(workbook_tasks, xlsx_reader)
-    schema = StructType.fromDDL(f"file_path string, error string, {columns}")
+    schema = StructType.fromDDL(f"file_path string, error string, is_cut_short boolean, {columns}")
     in_arrow = to_arrow_schema(schema)
-    task = partial(workbook_tasks.decode_files, read=read, records_of=records_of, schema=in_arrow)
+    task = partial(workbook_tasks.decode_files, records_of=records_of, schema=in_arrow)
     # Decoding costs far more than moving the compressed bytes, so it pays to spread them evenly.
     tasks = shuffle_partitions(uploads.sparkSession)
     files = uploads.selectExpr("file_path", "file_bytes").repartition(tasks, "file_path")

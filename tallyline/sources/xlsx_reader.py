@@ -1,17 +1,16 @@
-"""Decoding xlsx files (ECMA-376) into cell texts. Runs inside tasks, one file at a time."""
+"""Decoding xlsx files (ECMA-376) row by row. Runs inside tasks, one file at a time."""
 
 import io
 import posixpath
 import re
 import zipfile
 import zlib
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Iterator
 from datetime import datetime, timedelta
 from decimal import Decimal
 from functools import cache
-from itertools import chain
 from string import digits
+from typing import NamedTuple
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
 
@@ -32,49 +31,36 @@ DECODE_ERRORS = (
 _DATE_FORMAT_IDS = {*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59)}
 
 _LAST_ROW = 1_048_576
-_MAX_UNSTREAMED_BYTES = 4 * 2**20
+_CHUNK_BYTES = 2**20
 _FORMAT_DECORATION = re.compile(r'"[^"]*"|\[[^\]]*\]|[\\_*].')
 _ESCAPED_CHARACTER = re.compile(r"_x(?![Dd][89A-Fa-f])([0-9A-Fa-f]{4})_")
 
 Position = tuple[int, int]
 
 
-@dataclass
-class Sheet:
-    """One tab: texts by row and column, and the solid fills and merged ranges by position."""
+class Row(NamedTuple):
+    """The texts and the solid fills of one row, by column."""
 
-    name: str
-    texts: dict[int, dict[int, str]] = field(default_factory=dict)
-    fills: dict[Position, str | None] = field(default_factory=dict)
-    spans: dict[Position, tuple[int, int]] = field(default_factory=dict)
+    row_no: int
+    texts: dict[int, str]
+    fills: dict[int, str | None]
 
 
-def read_sheets(content: bytes) -> list[Sheet]:
-    """All sheets of a workbook in tab order. Raises one of `DECODE_ERRORS` if it is unreadable."""
-    with zipfile.ZipFile(io.BytesIO(content)) as package:
-        book = _Workbook(package)
-        return [book.read_tab(name, part) for name, part in book.tabs()]
+class MergedRange(NamedTuple):
+    """The top left cell of a merged range, and its rows and columns."""
 
+    start: Position
+    span: tuple[int, int]
 
-def read_sheet(content: bytes, names: Sequence[str] = ()) -> Sheet | None:
-    """The first of `names` that a workbook has, or without names its first sheet.
 
-    Damage in any sheet raises as in `read_sheets`, but the rows of the others are not kept.
+class Workbook:
+    """Holds a file's styles and shared texts, but of a sheet only one chunk at a time.
+
+    Opening and reading raise one of `DECODE_ERRORS` when they come upon damage.
     """
-    with zipfile.ZipFile(io.BytesIO(content)) as package:
-        book = _Workbook(package)
-        tabs = book.tabs()
-        named = (tab for name in names for tab in tabs if tab[0] == name)
-        wanted = next(named, None) if names else tabs[0]
-        for tab in tabs:
-            if tab != wanted:
-                book.read_tab(*tab, keep_rows=False)
-        return book.read_tab(*wanted) if wanted else None
-
-
-class _Workbook:
-    def __init__(self, package: zipfile.ZipFile):
-        self._package = package
+
+    def __init__(self, content: bytes):
+        self._package = package = zipfile.ZipFile(io.BytesIO(content))
         self._column_number = cache(_column_number)
         main_part = self._related_parts("")["officeDocument"]
         self._parts = self._related_parts(main_part)
@@ -87,7 +73,7 @@ class _Workbook:
         self._date_styles: set[str] = set()
         self._style_fills: dict[str, str | None] = {}
         if "sharedStrings" in self._parts:
-            items = self._elements(self._parts["sharedStrings"], "si")
+            items = self._elements(self._parts["sharedStrings"], "*", "si")
             self._shared_texts = [self._joined_text(item) for item in items]
         if "styles" in self._parts:
             self._read_styles(ElementTree.fromstring(package.read(self._parts["styles"])))
@@ -112,18 +98,29 @@ class _Workbook:
             parts[link.attrib["Id"]] = parts[posixpath.basename(link.attrib["Type"])] = target
         return parts
 
-    def _elements(self, part: str, *names: str) -> Iterator[Element]:
-        """The named elements of a part. A large part is streamed and freed as it goes."""
-        tags = [self._ns + name for name in names]
-        if self._package.getinfo(part).file_size <= _MAX_UNSTREAMED_BYTES:
-            root = ElementTree.fromstring(self._package.read(part))
-            yield from chain.from_iterable(map(root.iter, tags))
-            return
+    def _elements(self, part: str, parents: str, *names: str) -> Iterator[Element]:
+        """The named children of the elements at the path `parents`, chunk by chunk.
+
+        Within a chunk they come in the order of `names`. All other children are freed too.
+        """
+        builder = ElementTree.TreeBuilder()
+        document = builder.start("document", {})
+        parser = ElementTree.XMLParser(target=builder)
+
+        def take(finished: slice) -> list[Element]:
+            taken = []
+            for parent in document.findall(parents):
+                taken += parent[finished]
+                del parent[finished]
+            return [child for name in names for child in taken if child.tag == self._ns + name]
+
         with self._package.open(part) as stream:
-            for _, element in ElementTree.iterparse(stream):
-                if element.tag in tags:
-                    yield element
-                    element.clear()
+            while chunk := stream.read(_CHUNK_BYTES):
+                # The last child may go on in this chunk.
+                yield from take(slice(-1))
+                parser.feed(chunk)
+        parser.close()
+        yield from take(slice(None))
 
     def _read_styles(self, styles: Element) -> None:
         shows_date = dict.fromkeys(map(str, _DATE_FORMAT_IDS), True)
@@ -139,24 +136,27 @@ class _Workbook:
                 colour = solid.find("{*}fgColor")
                 self._style_fills[str(number)] = None if colour is None else colour.get("rgb")
 
-    def read_tab(self, name: str, part: str, keep_rows: bool = True) -> Sheet:
-        """Decode one sheet. Without `keep_rows`, each row is only checked."""
-        sheet = Sheet(name)
-        row_no = 0
-        for element in self._elements(part, "row", "mergeCell"):
+    def read_tab(self, part: str, ranges_first: bool = False) -> Iterator[Row | MergedRange]:
+        """Decode one sheet. Ranges are stored last, so to come first they may need their own pass."""
+        is_long = self._package.getinfo(part).file_size > _CHUNK_BYTES
+        passes = [["mergeCell"], ["row"]] if ranges_first and is_long else [["mergeCell", "row"]]
+        row_no, is_seen = 0, bytearray(_LAST_ROW + 1)
+        for element in (found for names in passes for found in self._elements(part, "*/*", *names)):
             if element.tag.endswith("row"):
                 row_no = _row_number(element.get("r", row_no + 1))
-                self._read_row(element, row_no, sheet if keep_rows else Sheet(name))
+                if is_seen[row_no]:
+                    raise ValueError(f"bad sheet with row {row_no} twice")
+                is_seen[row_no] = True
+                yield self._read_row(element, row_no)
             else:
                 first, _, last = element.attrib["ref"].partition(":")
                 (top, left), (bottom, right) = _position(first), _position(last or first)
                 if bottom < top or right < left:
                     raise ValueError(f"bad merged range {first}:{last}")
-                sheet.spans[top, left] = (bottom - top + 1, right - left + 1)
-        return sheet
+                yield MergedRange((top, left), (bottom - top + 1, right - left + 1))
 
-    def _read_row(self, row: Element, row_no: int, sheet: Sheet) -> None:
-        texts = {}
+    def _read_row(self, row: Element, row_no: int) -> Row:
+        texts, fills = {}, {}
         col_no = 0
         for cell in row:
             cell_name, style = cell.get("r"), cell.get("s", "0")
@@ -164,9 +164,8 @@ class _Workbook:
             if (text := self._cell_text(cell, style)) is not None:
                 texts[col_no] = text
             if style in self._style_fills:
-                sheet.fills[row_no, col_no] = self._style_fills[style]
-        if texts:
-            sheet.texts[row_no] = texts
+                fills[col_no] = self._style_fills[style]
+        return Row(row_no, texts, fills)
 
     def _cell_text(self, cell: Element, style: str) -> str | None:
         kind = cell.get("t", "n")

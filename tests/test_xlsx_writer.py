@@ -6,7 +6,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tallyline.sinks import xlsx_writer
-from tallyline.sources.xlsx_reader import read_sheets
+from tallyline.sources.workbook_tasks import cell_records
+from tallyline.sources.xlsx_reader import Workbook
 from tests.spreadsheets import COLUMNS
 
 TRICKY_PIECES = ["_x", "000D", "005F", "D800", "_", "\r", "\n", "\x00", "\uffff", "&", "]]>", " "]
@@ -22,9 +23,10 @@ def round_trip(values: list[str | None]) -> list[str | None]:
     with xlsx_writer.encode_xlsx(stream, rows, **sheet) as write:
         for start in range(len(rows)):
             write(rows.slice(start, 1))
-    (sheet,) = read_sheets(stream.getvalue().to_pybytes())
-    assert (sheet.name, sheet.texts[1]) == ("A & B", {1: "<"})
-    return [sheet.texts.get(row_no, {}).get(1) for row_no in sheet_rows]
+    cells = cell_records(Workbook(stream.getvalue().to_pybytes()))
+    texts = {(name, row_no, col_no): text for _, name, row_no, col_no, text, *_ in cells}
+    assert texts["A & B", 1, 1] == "<"
+    return [texts.get(("A & B", row_no, 1)) for row_no in sheet_rows]
 
 
 @settings(max_examples=500, deadline=None, database=None, derandomize=True)
