@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyline.functions.naming import first_part
 from tallyline.operators.groups import Groups, row_number
+from tallyline.sources.csv_records import FILE_PATH
 from tallyline.sources.workbooks import read_cells, scan_uploads
 from tallyline.storage import materialize
 
@@ -53,7 +54,7 @@ def scan_text_logs(spark: SparkSession, root: str) -> DataFrame:
     texts = spark.read.text(root, lineSep="\n", recursiveFileLookup=True)
     lines = materialize(
         texts.selectExpr(
-            "url_decode(replace(_metadata.file_path, '+', '%2B')) AS log_path",
+            f"{FILE_PATH} AS log_path",
             "_metadata.file_block_start AS block_start",
             "monotonically_increasing_id() AS place",
             r"regexp_replace(value, r'\r\z', '') AS line_text",

@@ -16,7 +16,7 @@ from tallyline.operators.cleaning import with_column_names
 from tallyline.operators.rules import DecisionTable
 from tallyline.schema import ROUTE_SCHEMA, TRACKER_HEADERS
 from tallyline.settings import DEFAULT_SETTINGS, Settings
-from tallyline.sources.tracker_csv import read_csv_texts
+from tallyline.sources.tracker_csv import POSITION, read_csv_texts
 from tallyline.sources.workbooks import decode_rows, decode_rule_rows, scan_uploads
 from tallyline.storage import materialize
 from tallyline.stores.tracker import StoredTracker
@@ -84,10 +84,8 @@ def open_filed_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def _in_file_order(texts: DataFrame) -> DataFrame:
     """CSV rows with a `row_seq`, parsed once rather than by every step that reads them."""
-    if "row_seq" in texts.columns:
-        return materialize(texts.withColumns(named(row_seq="bigint(row_seq)")))
-    position = "struct(input_file_name() AS file_path, monotonically_increasing_id() AS row_no)"
-    return materialize(texts.withColumns(named(row_seq=position)))
+    order = "bigint(row_seq)" if "row_seq" in texts.columns else POSITION
+    return materialize(texts.withColumns(named(row_seq=order)).drop(POSITION))
 
 
 def _open_sheets(

@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyline.operators.uploads import sheet_table
 from tallyline.sinks.owner_files import FileFormat
 from tallyline.sinks.sheets import SheetLayout
+from tallyline.sources.csv_records import FILE_PATH
 from tallyline.sources.tracker_csv import csv_reader
 from tallyline.sources.workbooks import decode_rows, scan_uploads
 from tallyline.storage import materialize
 
-_FILE_PATH = "url_decode(replace(_metadata.file_path, '+', '%2B')) AS file_path"
+_FILE_PATH = f"{FILE_PATH} AS file_path"
 
 
 def read_reports(

@@ -1,8 +1,12 @@
 """Opening inputs from CSV, workbooks and text logs."""
 
+import csv
 import json
+import random
 
 import pytest
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 
 from tallyline.errors import JobError, MissingColumnsError, MissingInputError
 from tallyline.operators.cleaning import conform_tracker, with_rep_key
@@ -12,7 +16,7 @@ from tallyline.schema import TRACKER_HEADERS
 from tallyline.sources import paths
 from tallyline.sources.archive import scan_text_logs
 from tallyline.sources.tables import read_tables
-from tallyline.sources.tracker_csv import read_tracker_csv, write_tracker_csv
+from tallyline.sources.tracker_csv import read_csv_texts, read_tracker_csv, write_tracker_csv
 from tests.builders import tracker, values
 from tests.spreadsheets import sheet, tracker_workbook, workbook
 
@@ -20,9 +24,54 @@ from tests.spreadsheets import sheet, tracker_workbook, workbook
 HARD_TEXTS = [
     *(None, "", " ", '"', '""', ",", "\\", '\\"', "a\\", "null", "\\N", "#x", "010", "\ufeffx"),
     *(" padded\t\xa0", "a\nb", "a\r\nb", "a\rb", "\r", "\n", "a\0b", "é📦", 'x,"y"\n' * 30_000),
+    *("a\uffffb", "\uffff", "a\n\n\nb", '"\n"', "a\u2028b"),
 ]
 
 
+@pytest.fixture(scope="module")
+def small_blocks(spark):
+    """A session that cuts files into blocks of a few lines."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "600")
+    session.conf.set("spark.sql.files.openCostInBytes", "0")
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    return session
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_many_tasks_read_one_csv_file_with_line_breaks_in_values(small_blocks, tmp_path, line_end):
+    chance = random.Random(line_end)
+    pieces = ["a", "é📦", '"', '""', ",", "\n", "\r\n", " ", '",\n"', "a,b,c\n"]
+    rows = [["".join(chance.choices(pieces, k=chance.randint(1, 5))) for _ in "abc"] for _ in range(400)]
+    rows[200][1] = "a value that spans, whole blocks\n" * 100
+    path = tmp_path / "one.csv"
+    with path.open("w", encoding="utf-8-sig", newline="") as stream:
+        csv.writer(stream, lineterminator=line_end).writerows([list("abc"), *rows, []])
+
+    texts = read_csv_texts(small_blocks, str(path)).selectExpr("*", "spark_partition_id() AS task")
+
+    found = sorted(texts.collect())
+    assert [[row.a, row.b, row.c] for row in found] == rows
+    assert found[1]._position.row_no == 3 + "".join(rows[0]).count("\n")
+    assert len(texts.inputFiles()) > 20 and len({row.task for row in found}) > 10
+
+
+@pytest.mark.parametrize(
+    ("second_file", "message"),
+    [
+        ('a,b\n1,"never closed\n2,x\n', "never closed"),
+        ('a,b\n1,5" pipe\n2,6" pipe\n', "stray quote in line 2"),
+        ("b,a\n1,2\n", "header line differs"),
+        ("a,b\n1,2,3\n", "MALFORMED"),
+    ],
+)
+def test_a_broken_csv_file_fails_rather_than_lose_rows(spark, tmp_path, second_file, message):
+    (tmp_path / "1.csv").write_text("a,b\n" + "1,2\n" * 20)
+    (tmp_path / "2.csv").write_text(second_file)
+    with pytest.raises((JobError, PySparkException, Py4JJavaError), match=message):
+        read_csv_texts(spark, str(tmp_path)).collect()
+
+
 @pytest.mark.parametrize("files", [1, 4])
 def test_a_csv_export_reads_back_exactly(spark, tmp_path, files):
     columns = ("request_id", "customer_name", "area_hq")
