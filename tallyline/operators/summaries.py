@@ -69,9 +69,9 @@ def summary_parts(
     return settled_parts(parts, table, owner, lines)
 
 
-def area_funnel(facts: DataFrame) -> DataFrame:
+def area_funnel(facts: DataFrame, terms: Vocabulary = STANDARD_VOCABULARY) -> DataFrame:
     """Reach and stage counts per area. A request in no stage still counts as raised."""
-    return managed(facts).groupBy(*AREA_KEYS).agg(*exprs(*funnel_counts()))
+    return managed(facts).groupBy(*AREA_KEYS).agg(*exprs(*funnel_counts(terms=terms)))
 
 
 def area_return_reasons(facts: DataFrame) -> DataFrame:

@@ -37,11 +37,11 @@ def open_tracker(
         return materialize(uploads.in_upload_order(lines.drop(*absent)))
     if path.endswith(".csv"):
         return _in_file_order(with_column_names(read_csv_texts(spark, path), settings.headers))
-    merged, imported = StoredTracker(spark, path), UploadStore(spark, path).lines
+    merged, imported = StoredTracker(spark, path), UploadStore(spark, path)
     if merged.version >= 0:
         return merged.lines()
-    if imported.exists():
-        return uploads.in_upload_order(imported.read())
+    if imported.loads:
+        return uploads.in_upload_order(imported.lines())
     return with_column_names(spark.read.parquet(path), settings.headers)
 
 

@@ -4,42 +4,60 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.operators.dispatches import DEADLINE, dispatch_outcomes, status_events
-from tallyline.storage import temporary_table
-from tallyline.stores.keyed_table import KeyedTable
+from tallyline.storage import temporary_table, write_table
+from tallyline.stores.bucketed_table import BucketedTable
 
 
 class DispatchWatch:
     """Keeps `outcomes` current. Events are stored, as a late one can move a line's dispatch.
 
-    Each event carries the `clock` of its batch: the latest time that had been seen by then.
+    Each version also has two small plain tables: its batch of new events, with the `clock` (the
+    latest time seen by then), and the lines still waiting, so that none needs a scan to expire.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._events = KeyedTable(spark, f"{folder}/events", ["update_id"], lookups=["row_seq"])
-        self.outcomes = KeyedTable(spark, f"{folder}/outcomes", ["row_seq"], lookups=["outcome"])
+        self._spark = spark
+        self._folder = folder
+        self._events = BucketedTable(spark, f"{folder}/events", "row_seq")
+        self.outcomes = BucketedTable(spark, f"{folder}/outcomes", "row_seq")
 
     def apply(self, updates: DataFrame) -> None:
         """Recompute the lines that new updates touch, and those whose deadline they pass."""
         self._store_new(status_events(updates))
         for version in range(self.outcomes.version + 1, self._events.version + 1):
-            events = self._batch(version)
-            now = events.selectExpr("max(clock)").scalar()
-            if version:
-                waiting = self.outcomes.read().where("outcome = 'waiting'")
-                expired = waiting.where(now > F.expr(DEADLINE)).select("row_seq")
-                events = self._events.matching(events.select("row_seq").union(expired), version)
-            self.outcomes.replace(dispatch_outcomes(events, now))
+            self._refresh(version)
 
     def _store_new(self, events: DataFrame) -> None:
-        is_first, earlier = not self._events.exists(), F.lit(None)
-        if not is_first:
-            known = self._events.matching(events.select("row_seq"))
+        version, earlier = self._events.version + 1, F.lit(None)
+        if version:
+            known = self._events.buckets_of(events)
             events = events.join(known, "update_id", "left_anti")
-            earlier = self._batch(self._events.version).selectExpr("clock").limit(1).scalar()
+            earlier = self._read("batches", version - 1).select("clock").limit(1).scalar()
         with temporary_table(events) as new:
-            if is_first or not new.isEmpty():
-                latest = new.selectExpr("max(changed_at)").scalar()
-                self._events.replace(new.withColumn("clock", F.greatest(earlier, latest)))
+            clock = F.greatest(earlier, new.selectExpr("max(changed_at)").scalar())
+            write_table(new.withColumn("clock", clock), self._folder, f"batches/{version}")
+            if not version:
+                self._events.write(new, new.count())
+            elif not new.isEmpty():
+                self._events.replace(new.select("row_seq", "update_id"), new)
+
+    def _refresh(self, version: int) -> None:
+        events = self._read("batches", version)
+        now = events.selectExpr("max(clock)").scalar()
+        if version:
+            earlier = self._read("waiting", version - 1)
+            expired = earlier.where(now > F.expr(DEADLINE))
+            touched = events.select("row_seq").union(expired.select("row_seq")).distinct()
+            events = self._events.matching(touched, ["update_id"], version)
+        with temporary_table(dispatch_outcomes(events, now)) as fresh:
+            waiting = fresh.where("outcome = 'waiting'")
+            if version:
+                waiting = waiting.unionByName(earlier.join(touched, "row_seq", "left_anti"))
+            write_table(waiting, self._folder, f"waiting/{version}")
+            if version:
+                self.outcomes.replace(fresh.select("row_seq"), fresh)
+            else:
+                self.outcomes.write(fresh, fresh.count())
 
-    def _batch(self, version: int) -> DataFrame:
-        return self._events.changes(version) if version else self._events.read(0)
+    def _read(self, table: str, version: int) -> DataFrame:
+        return self._spark.read.parquet(f"{self._folder}/{table}/{version}")

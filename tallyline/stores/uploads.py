@@ -3,41 +3,72 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyline.functions.sql import exprs
+from tallyline.operators.groups import broadcast_if_small
 from tallyline.operators.uploads import tracker_file_outcomes, tracker_lines
+from tallyline.schema import TRACKER_TYPES
 from tallyline.sources.workbooks import decode_rows
-from tallyline.storage import temporary_table
-from tallyline.stores.keyed_table import KeyedTable
+from tallyline.storage import Location, temporary_table, write_table
+
+_COMPLETE = "_COMPLETE"
+_LINE_COLUMNS = ", ".join(["row_no bigint", *map(" ".join, TRACKER_TYPES.items())])
+_LEDGER_COLUMNS = "outcome string, reason string, lines_loaded bigint, requests bigint"
 
 
 class UploadStore:
-    """`lines` holds the accepted files' lines, and `ledger` one row for every file seen."""
+    """Two Parquet tables to which every `load` adds a partition, so nothing is ever rewritten.
+
+    A load counts once its part of the ledger is marked as complete, which happens last.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.lines = KeyedTable(spark, f"{folder}/uploaded_lines", ["file_path"])
-        self.ledger = KeyedTable(spark, f"{folder}/upload_ledger", ["file_path"])
+        self._spark = spark
+        self._lines = f"{folder}/uploaded_lines"
+        self._ledger = f"{folder}/upload_ledger"
+        self.loads = len(Location(spark, f"{self._ledger}/load=*/{_COMPLETE}").glob())
 
     def load(self, uploads: DataFrame) -> None:
-        """Load files, replacing whatever their paths held before. Each is decoded once.
-
-        The ledger is written last, so a file only counts as seen when its lines are stored.
-        """
+        """Load files, replacing whatever their paths held before. Each is decoded once."""
+        partition = f"load={self.loads}"
         with temporary_table(decode_rows(uploads.where("file_kind = 'tracker'"))) as rows:
-            self.lines.replace(tracker_lines(rows), stale=uploads)
+            lines = write_table(tracker_lines(rows), self._lines, partition)
             sizes = exprs("count(*) AS lines_loaded", "count(DISTINCT request_id) AS requests")
             ledger = (
                 uploads.select("file_path")
                 .join(tracker_file_outcomes(rows), "file_path", "left")
-                .join(tracker_lines(rows).groupBy("file_path").agg(*sizes), "file_path", "left")
+                .join(lines.groupBy("file_path").agg(*sizes), "file_path", "left")
             )
-            self.ledger.replace(ledger.fillna({"outcome": "ignored"}).fillna(0))
+            write_table(ledger.fillna({"outcome": "ignored"}).fillna(0), self._ledger, partition)
+        Location(self._spark, f"{self._ledger}/{partition}/{_COMPLETE}").write_text("")
+        self.loads += 1
 
     def load_new(self, uploads: DataFrame) -> None:
         """Load only the files whose path the ledger does not know yet."""
-        if self.ledger.exists():
-            uploads = uploads.join(self.ledger.read(), "file_path", "left_anti")
-        self.load(uploads)
+        self.load(uploads.join(self._entries(), "file_path", "left_anti") if self.loads else uploads)
+
+    def lines(self) -> DataFrame:
+        """The lines of the accepted files."""
+        return self._current(self._read(self._lines, _LINE_COLUMNS))
+
+    def ledger(self) -> DataFrame:
+        """One row for every path seen, with the `outcome` of its latest load."""
+        return self._current(self._entries())
 
     def quarantine(self) -> DataFrame:
         """The tracker files that were set aside, each with its `outcome` and `reason`."""
-        rejected = self.ledger.read().where("outcome NOT IN ('loaded', 'ignored')")
+        rejected = self.ledger().where("outcome NOT IN ('loaded', 'ignored')")
         return rejected.select("file_path", "outcome", "reason")
+
+    def _entries(self) -> DataFrame:
+        return self._read(self._ledger, _LEDGER_COLUMNS)
+
+    def _read(self, path: str, columns: str) -> DataFrame:
+        reader = self._spark.read.schema(f"file_path string, {columns}, load int")
+        return reader.parquet(path).where(f"load < {self.loads}")
+
+    def _current(self, rows: DataFrame) -> DataFrame:
+        """Without the rows of paths that were loaded again later."""
+        if self.loads > 1:
+            latest = "max(load) OVER (PARTITION BY file_path) AS latest"
+            replaced = self._entries().selectExpr("file_path", "load", latest).where("load < latest")
+            rows = rows.join(broadcast_if_small(replaced), ["file_path", "load"], "left_anti")
+        return rows.drop("load")

@@ -11,5 +11,5 @@ def follow_uploads(upload_stream: DataFrame, output: str, every: str | None = No
     """Load each uploaded tracker workbook exactly once. The rows are the ledger of all files."""
     store = UploadStore(upload_stream.sparkSession, output)
     run_batches(upload_stream, store.load_new, f"{output}/upload_stream", every)
-    tables = {"lines": store.lines.read(), "quarantine": store.quarantine()}
-    return JobResult(store.ledger.read(), tables=tables)
+    tables = {"lines": store.lines(), "quarantine": store.quarantine()}
+    return JobResult(store.ledger(), tables=tables)

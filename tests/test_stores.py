@@ -11,7 +11,7 @@ from tallyline.errors import JobError
 from tallyline.jobs import refresh
 from tallyline.sources.paths import open_tracker
 from tallyline.storage import CHECKPOINT_SETTING, fresh_folder, materialize, temporary_table
-from tallyline.stores.keyed_table import KeyedTable
+from tallyline.stores.bucketed_table import BucketedTable
 from tallyline.stores.live import LiveFunnel
 from tests.builders import RULES, decision_table, frame, tracker, update, updates, values
 
@@ -20,44 +20,58 @@ def pairs(spark, *rows):
     return frame(spark, rows, "key string, value int")
 
 
-def test_rows_are_replaced_by_key_across_compactions_and_old_versions_stay(spark, output):
-    table = KeyedTable(spark, output, ["key"], compact_every=3)
-    table.replace(pairs(spark, ("a", 1), ("a", 2), ("b", 3), ("c", 4)))
-    table.replace(pairs(spark, ("a", 5)), stale=pairs(spark, ("a",), ("b",)))
-    table.replace(pairs(spark, ("b", 6), ("b", 7)))
-    table.replace(pairs(spark), stale=pairs(spark, ("a",)))
-    table.replace(pairs(spark, ("d", 8)))
+def keys(spark, *names):
+    return frame(spark, zip(names), "key string")
 
-    reopened = KeyedTable(spark, output, ["key"])
-    history = [values(reopened.read(version), "value") for version in range(5)]
-    assert history == [[1, 2, 3, 4], [4, 5], [4, 5, 6, 7], [4, 6, 7], [4, 6, 7, 8]]
-    assert Path(output, "snapshot-00000003").exists()
 
+def bucket_folders(rows) -> set[str]:
+    return {uri.rpartition("/")[0] for uri in rows.inputFiles()}
 
-def test_small_changes_are_merged_without_rewriting_a_large_snapshot(spark, output):
-    table = KeyedTable(spark, output, ["key"], compact_every=2)
-    table.replace(pairs(spark, *((f"k{number}", 0) for number in range(1000))))
-    for number in range(1, 6):
-        table.replace(pairs(spark, (f"k{number % 3}", number)), pairs(spark, (f"k{10 + number}",)))
 
-    reopened = KeyedTable(spark, output, ["key"])
-    few, many = (spark.range(size).selectExpr("'k' || id AS key") for size in (17, 600))
-    assert values(reopened.matching(few), "value") == [0] * 9 + [3, 4, 5]
-    assert values(reopened.matching(many), "value") == [0] * 592 + [3, 4, 5]
-    assert [folder.name for folder in Path(output).glob("snapshot-*")] == ["snapshot-00000000"]
+def test_rows_are_replaced_by_key_and_old_versions_stay(spark, output):
+    table = BucketedTable(spark, output, "key")
+    table.write(pairs(spark, ("a", 1), ("a", 2), ("b", 3), ("c", 4)), 4)
+    table.replace(keys(spark, "a", "b"), pairs(spark, ("a", 5)))
+    table.replace(keys(spark, "b"), pairs(spark, ("b", 6), ("b", 7)))
+    table.replace(keys(spark, "a"), pairs(spark))
+    table.replace(keys(spark, "d"), pairs(spark, ("d", 8)))
+    table.replace(pairs(spark, ("b", 6)), pairs(spark))
+    table.replace(keys(spark, *"bcd"), pairs(spark))
+
+    reopened = BucketedTable(spark, output, "key")
+    assert [values(reopened.read(version), "value") for version in range(7)] == [
+        *([1, 2, 3, 4], [4, 5], [4, 5, 6, 7], [4, 6, 7], [4, 6, 7, 8], [4, 7, 8], [])
+    ]
+
+
+@pytest.mark.parametrize("batch_size", [1, 600])
+def test_a_batch_of_any_size_reads_and_rewrites_only_its_buckets(spark, output, batch_size):
+    table = BucketedTable(spark, output, "key")
+    table.write(spark.range(10_000).selectExpr("'k' || id AS key", "0 AS value"), 10_000)
+    folders = bucket_folders(table.read())
+    batch = keys(spark, *values(spark.read.parquet(*sorted(folders)[:3]), "key")[:batch_size])
+
+    read = bucket_folders(table.matching(batch, ["value"]))
+    table.replace(batch, batch.selectExpr("key", "1 AS value"))
+
+    assert len(folders) == 25 and len(read) == min(batch_size, 3)
+    assert folders - bucket_folders(table.read()) == read
+    assert values(table.matching(batch, ["value"]), "value") == [1] * batch_size
+    assert values(table.read(), "count(*)", "sum(value)") == [(10_000, batch_size)]
 
 
 def test_a_writer_that_stops_half_way_leaves_the_last_version_readable(spark, output):
-    table = KeyedTable(spark, output, ["key"])
-    table.replace(pairs(spark, ("a", 1)))
+    table = BucketedTable(spark, output, "key")
+    table.write(pairs(spark, ("a", 1)), 1)
     failing = spark.range(8, numPartitions=8).selectExpr("'a' AS key", "int(7 DIV id) AS value")
     with pytest.raises((PySparkException, Py4JJavaError)):
-        table.replace(failing)
-    pairs(spark, ("a", 99)).write.parquet(f"{output}/change-00000001", mode="append")
+        table.replace(keys(spark, "a"), failing)
+    with pytest.raises(ValueError, match="stale keys"):
+        table.replace(keys(spark), pairs(spark, ("a", 99)))
 
-    reopened = KeyedTable(spark, output, ["key"])
+    reopened = BucketedTable(spark, output, "key")
     assert values(reopened.read()) == [("a", 1)]
-    reopened.replace(pairs(spark, ("b", 2)))
+    reopened.replace(keys(spark, "b"), pairs(spark, ("b", 2)))
     assert values(reopened.read()) == [("a", 1), ("b", 2)]
 
 
@@ -102,9 +116,10 @@ def test_a_refresh_rewrites_only_changed_zones_and_repeating_it_none(spark, rule
     assert kinds == ["changed", "changed", "removed", "same"]
     returns = values(second.tables["funnel"], "zone_code", "rto")
     assert returns == [("ZN1", 1), ("ZN2", 1), ("ZN4", 0)]
-    stored = KeyedTable(spark, f"{output}/live_funnel/funnel", ["zone_code"])
-    assert set(values(stored.changes(1), "zone_code")) == {"ZN1", "ZN2", "ZN3"}
-    assert not list(Path(output).glob("live_funnel/*/change-00000002"))
+    stored = BucketedTable(spark, f"{output}/live_funnel/result", "zone_code")
+    unchanged = frame(spark, [("ZN4",)], "zone_code string")
+    assert stored.buckets_of(unchanged, 0).inputFiles() == stored.buckets_of(unchanged).inputFiles()
+    assert not list(Path(output).glob("live_funnel/*/versions/2"))
 
 
 def test_backfilling_a_day_again_replaces_only_its_snapshot(spark, rules, output):

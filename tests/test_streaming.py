@@ -10,8 +10,9 @@ from pyspark.errors import StreamingQueryException
 from tallyline.plans import inputs, updates_sql
 from tallyline.schema import UPDATE_SCHEMA, UPLOAD_SCHEMA
 from tallyline.sources.tables import stream_table
+from tallyline.stores import uploads as upload_store
+from tallyline.stores.bucketed_table import BucketedTable
 from tallyline.stores.dispatches import DispatchWatch
-from tallyline.stores.keyed_table import KeyedTable
 from tallyline.streaming import updates as streams
 from tallyline.streaming.uploads import follow_uploads
 from tests.awkward_tables import write_awkward_tables
@@ -26,16 +27,16 @@ def tables(spark, tmp_path_factory) -> Path:
     return folder
 
 
-def crash_after_first_write(monkeypatch, run) -> None:
+def crash_after_first_write(monkeypatch, run, owner=BucketedTable, step="replace") -> None:
     """Run a stream that dies when its batch has stored one table and is not yet committed."""
-    replace = KeyedTable.replace
+    write = getattr(owner, step)
 
-    def replace_and_crash(*arguments, **options):
-        replace(*arguments, **options)
+    def write_and_crash(*arguments, **options):
+        write(*arguments, **options)
         raise OSError("the machine was lost")
 
     with monkeypatch.context() as patch:
-        patch.setattr(KeyedTable, "replace", replace_and_crash)
+        patch.setattr(owner, step, write_and_crash)
         with pytest.raises(StreamingQueryException, match="machine was lost"):
             run()
 
@@ -108,7 +109,7 @@ def test_each_uploaded_path_is_loaded_once_across_a_crash(spark, tmp_path, outpu
     parquet.write_table(first.toArrow(), arrivals / "first.parquet")
     run()
     parquet.write_table(second.toArrow(), arrivals / "second.parquet")
-    crash_after_first_write(monkeypatch, run)
+    crash_after_first_write(monkeypatch, run, upload_store, "write_table")
     result = run()
 
     assert values(result.rows, "file_path", "outcome", "lines_loaded", "requests") == [
