@@ -43,12 +43,14 @@ EXIT_NEEDS_ATTENTION = 3
 
 
 def run_query(
-    spark: SparkSession, name: str, data: str, output: str, run_at: datetime
+    spark: SparkSession, name: str, data: str, output: str, run_at: datetime, settings: Settings
 ) -> JobResult:
     """Compute any result by name from a folder of tables, and store it as Parquet."""
     plan = all_plans()[name]
     if "run_at" in inspect.signature(plan).parameters:
         plan = partial(plan, run_at=run_at)
+    if "settings" in inspect.signature(plan).parameters and settings is not DEFAULT_SETTINGS:
+        plan = partial(plan, settings=settings)
     rows = write_table(plan(spark, data), output, name)
     return JobResult(rows, tally(rows, rows="count(*)"))
 
@@ -85,6 +87,7 @@ COMMANDS: dict[str, Callable[..., JobResult]] = {
     "reach": refresh.run_reach,
     "follow-statuses": update_streams.follow_request_statuses,
     "follow-funnel": update_streams.follow_area_funnel,
+    "follow-board": update_streams.follow_zone_board,
     "follow-dispatches": update_streams.follow_dispatches,
     "follow-counts": update_streams.follow_daily_counts,
     "follow-uploads": follow_uploads,

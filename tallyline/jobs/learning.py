@@ -14,16 +14,21 @@ from tallyline.operators.rules import DecisionTable
 from tallyline.operators.summaries import FUNNEL_VALUES, area_funnel
 from tallyline.operators.timeline import TIMELINE_COLUMNS, request_timeline
 from tallyline.session import side_by_side
+from tallyline.settings import DEFAULT_SETTINGS, Settings
 from tallyline.storage import materialize, write_table
 
 logger = logging.getLogger(__name__)
 
 
 def run_return_risk(
-    lines: DataFrame, rules: DecisionTable, output: str, cut_off: date
+    lines: DataFrame,
+    rules: DecisionTable,
+    output: str,
+    cut_off: date,
+    settings: Settings = DEFAULT_SETTINGS,
 ) -> JobResult:
     """Learn from requests dispatched before the cut-off which later ones will come back."""
-    past, recent = _split(lines, rules, cut_off)
+    past, recent = _split(lines, rules, cut_off, settings)
     model = shipments.fit_return_risk(past)
     scored = shipments.score_return_risk(model, recent)
     rows = _save(model, scored.select("request_id", "returned", "return_risk"), output, "returns")
@@ -38,10 +43,14 @@ def run_return_risk(
 
 
 def run_transit_days(
-    lines: DataFrame, rules: DecisionTable, output: str, cut_off: date
+    lines: DataFrame,
+    rules: DecisionTable,
+    output: str,
+    cut_off: date,
+    settings: Settings = DEFAULT_SETTINGS,
 ) -> JobResult:
     """Learn from requests dispatched before the cut-off how long later ones will be in transit."""
-    past, recent = _split(lines, rules, cut_off)
+    past, recent = _split(lines, rules, cut_off, settings)
     model = shipments.fit_transit_days(past)
     scored = shipments.score_transit_days(model, recent)
     columns = ("request_id", "transit_days", "predicted_days")
@@ -64,17 +73,22 @@ def run_reason_classifier(lines: DataFrame, output: str) -> JobResult:
     return JobResult(rows, quality, {"model": model})
 
 
-def run_area_segments(lines: DataFrame, rules: DecisionTable, output: str) -> JobResult:
+def run_area_segments(
+    lines: DataFrame, rules: DecisionTable, output: str, settings: Settings = DEFAULT_SETTINGS
+) -> JobResult:
     """Cluster areas by the shape of their funnel, and store each segment's size and profile."""
     lines = conform_tracker(lines, (*FACT_KEYS, *FUNNEL_VALUES, "request_status"))
-    segmented = segments.segment_areas(area_funnel(resolved_facts(lines, rules, FUNNEL_VALUES)))
+    facts = resolved_facts(lines, rules, FUNNEL_VALUES)
+    segmented = segments.segment_areas(area_funnel(facts, settings.terms))
     profiles = write_table(segments.segment_profiles(segmented), output, "segment_profiles")
     rows = write_table(segments.with_distances(segmented, profiles), output, "area_segments")
     return JobResult(rows, tables={"segments": profiles})
 
 
-def _split(lines: DataFrame, rules: DecisionTable, cut_off: date) -> tuple[DataFrame, DataFrame]:
-    timeline = request_timeline(conform_tracker(lines, TIMELINE_COLUMNS), rules)
+def _split(
+    lines: DataFrame, rules: DecisionTable, cut_off: date, settings: Settings
+) -> tuple[DataFrame, DataFrame]:
+    timeline = request_timeline(conform_tracker(lines, TIMELINE_COLUMNS), rules, settings)
     dispatched = materialize(shipments.shipments(timeline, cut_off))
     return dispatched.where("is_past"), dispatched.where("NOT is_past")
 

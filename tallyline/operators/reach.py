@@ -1,10 +1,11 @@
 """How many customers each owner reaches, from monthly HyperLogLog sketches that combine."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
 
-from tallyline.functions.dates import month_start, read_date
+from tallyline.functions.dates import DATE_SHAPES, month_start, read_date
 from tallyline.functions.sql import exprs
 from tallyline.functions.text import strip
 
@@ -14,10 +15,10 @@ SKETCH_PRECISION = 15
 _OWNER = ["axis", "owner_code"]
 
 
-def reach_sketches(lines: DataFrame) -> DataFrame:
+def reach_sketches(lines: DataFrame, date_shapes: Sequence[str] = DATE_SHAPES) -> DataFrame:
     """A `sketch` of customer codes per month for each zone, each division and 'All'."""
     served = lines.selectExpr(
-        f"{month_start(read_date('request_date'))} AS month_start",
+        f"{month_start(read_date('request_date', date_shapes))} AS month_start",
         *(f"{strip(code)} AS {code}" for code in ("customer_code", "zone_code", "division_code")),
     ).where("month_start IS NOT NULL AND customer_code NOT IN ('', '0')")
     owners = "stack(3, 'Zone', zone_code, 'Division', division_code, 'All', '')"

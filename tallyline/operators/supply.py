@@ -1,8 +1,10 @@
 """Line-level views of supply: which products run short, and how long each step takes."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
-from tallyline.functions.dates import month_start, read_date
+from tallyline.functions.dates import DATE_SHAPES, month_start, read_date
 from tallyline.functions.funnel import normal_status
 from tallyline.functions.sql import exprs, named
 from tallyline.functions.text import is_blank, strip
@@ -19,12 +21,14 @@ LEGS = {
 LEAD_TIME_PERCENTS = {"p50_days": 50, "p90_days": 90, "p99_days": 99}
 
 
-def item_shortage_ranking(lines: DataFrame, k: int = 5) -> DataFrame:
+def item_shortage_ranking(
+    lines: DataFrame, k: int = 5, date_shapes: Sequence[str] = DATE_SHAPES
+) -> DataFrame:
     """Per division and month, the `k` products whose shortage hits the most requests."""
     month = ["division_code", "month_start"]
     demand = lines.where("request_id IS NOT NULL").selectExpr(
         f"{strip('division_code')} AS division_code",
-        f"{month_start(read_date('request_date'))} AS month_start",
+        f"{month_start(read_date('request_date', date_shapes))} AS month_start",
         f"{strip('item_code')} AS item_code",
         "request_id",
         f"{normal_status()} = 'out of stock' AS is_short",
@@ -47,10 +51,10 @@ def item_shortage_ranking(lines: DataFrame, k: int = 5) -> DataFrame:
     )
 
 
-def lead_times(lines: DataFrame) -> DataFrame:
+def lead_times(lines: DataFrame, date_shapes: Sequence[str] = DATE_SHAPES) -> DataFrame:
     """Typical and worst-case days of each leg per division. Negative durations are typos."""
     durations = (f"'{leg}', datediff({end}, {start})" for leg, (start, end) in LEGS.items())
-    dated = with_dates(lines.where(f"NOT {is_blank('division_code')}"))
+    dated = with_dates(lines.where(f"NOT {is_blank('division_code')}"), date_shapes)
     timed = dated.withColumns(named(division_code=strip("division_code"))).selectExpr(
         "division_code", f"stack({len(LEGS)}, {', '.join(durations)}) AS (leg, days)"
     )

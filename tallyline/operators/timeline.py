@@ -19,6 +19,7 @@ from tallyline.operators.groups import Groups, running_sum
 from tallyline.operators.rankings import day_quantiles
 from tallyline.operators.rules import DecisionTable
 from tallyline.schema import DATE_COLUMNS
+from tallyline.settings import DEFAULT_SETTINGS, Settings
 from tallyline.storage import materialize
 
 # The bands, in days, into which open requests are sorted by age.
@@ -34,11 +35,13 @@ _OWNERS = ("division_code", "zone_code", "area_code", "customer_code")
 TIMELINE_COLUMNS = ("request_id", "request_status", *_OWNERS, "transporter", *DATE_COLUMNS)
 
 
-def request_timeline(lines: DataFrame, table: DecisionTable) -> DataFrame:
+def request_timeline(
+    lines: DataFrame, table: DecisionTable, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Each request's owners, carrier, milestone dates, stage and days in transit."""
     texts = (*_OWNERS, "transporter")
     requests = table.resolve(
-        with_dates(lines),
+        with_dates(lines, settings.date_shapes),
         *(f"min_by({name}, IF({is_blank(name)}, NULL, row_seq)) AS {name}" for name in texts),
         "min(request_date) AS raised_on",
         "max(invoice_date) AS invoiced_on",
@@ -48,7 +51,8 @@ def request_timeline(lines: DataFrame, table: DecisionTable) -> DataFrame:
     is_timed = "stage = 'delivered' AND delivered_on >= dispatched_on"
     cleaned = {name: strip(name) for name in _OWNERS}
     carrier = f"lower({strip('transporter')})"
-    return requests.withColumns(named(**cleaned, transporter=carrier, stage=stage_of())).selectExpr(
+    stage = stage_of(terms=settings.terms)
+    return requests.withColumns(named(**cleaned, transporter=carrier, stage=stage)).selectExpr(
         "*", f"IF({is_timed}, datediff(delivered_on, dispatched_on), NULL) AS transit_days"
     )
 

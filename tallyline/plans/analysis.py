@@ -8,46 +8,67 @@ from tallyline.jobs.refresh import run_reach
 from tallyline.operators import identities, namesakes, supply, timeline
 from tallyline.plans import inputs
 from tallyline.plans.inputs import RUN_AT
+from tallyline.settings import DEFAULT_SETTINGS, Settings
 
 
-def request_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+def request_timeline(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """One record per request with its owners, carrier, milestone dates and stage."""
-    return timeline.request_timeline(*inputs.tracker_and_rules(spark, data_dir))
+    return timeline.request_timeline(*inputs.tracker_and_rules(spark, data_dir), settings)
 
 
-def monthly_division_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_division_funnel(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Each division's funnel and return rate by month."""
-    return timeline.monthly_division_funnel(request_timeline(spark, data_dir))
+    return timeline.monthly_division_funnel(request_timeline(spark, data_dir, settings))
 
 
-def transporter_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+def transporter_scorecard(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Carriers compared by volume, return rate and days in transit."""
-    return timeline.transporter_scorecard(request_timeline(spark, data_dir))
+    return timeline.transporter_scorecard(request_timeline(spark, data_dir, settings))
 
 
-def open_request_aging(spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT) -> DataFrame:
+def open_request_aging(
+    spark: SparkSession,
+    data_dir: str,
+    run_at: datetime = RUN_AT,
+    settings: Settings = DEFAULT_SETTINGS,
+) -> DataFrame:
     """How long each zone's unfinished requests have been waiting."""
-    return timeline.open_request_aging(request_timeline(spark, data_dir), run_at.date())
+    return timeline.open_request_aging(request_timeline(spark, data_dir, settings), run_at.date())
 
 
-def repeat_return_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def repeat_return_customers(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Customers whose parcels keep coming back."""
-    return timeline.repeat_return_customers(request_timeline(spark, data_dir))
+    return timeline.repeat_return_customers(request_timeline(spark, data_dir, settings))
 
 
-def item_shortage_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+def item_shortage_ranking(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Per division and month, the five products whose shortage hits the most requests."""
-    return supply.item_shortage_ranking(inputs.tracker(spark, data_dir))
+    lines = inputs.tracker(spark, data_dir)
+    return supply.item_shortage_ranking(lines, date_shapes=settings.date_shapes)
 
 
-def lead_times(spark: SparkSession, data_dir: str) -> DataFrame:
+def lead_times(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Typical and worst-case days for invoicing, dispatch and delivery per division."""
-    return supply.lead_times(inputs.tracker(spark, data_dir))
+    return supply.lead_times(inputs.tracker(spark, data_dir), settings.date_shapes)
 
 
-def cumulative_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+def cumulative_reach(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Store monthly customer sketches and estimate each owner's reach per month and to date."""
-    return run_reach(inputs.tracker(spark, data_dir), inputs.output(spark)).rows
+    return run_reach(inputs.tracker(spark, data_dir), inputs.output(spark), settings).rows
 
 
 def customer_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,9 +1,11 @@
 """DuckDB SQL for the results of `tallyline.plans.updates`. Streams end in these tables."""
 
-from tallyline.functions.funnel import FUNNEL_COUNTS
+from tallyline.functions.funnel import FUNNEL_COUNTS, SUMMARY_COUNTS
+from tallyline.plans.analysis_sql import REQUEST_TIMELINE
 from tallyline.plans.shared_sql import normalised, stage, stripped
 from tallyline.plans.statuses_sql import final_statuses
-from tallyline.plans.summaries_sql import area_funnel
+from tallyline.plans.summaries_sql import ZONE_SUMMARY, area_funnel
+from tallyline.schema import DATE_COLUMNS
 
 _VERSIONS = "(FROM tracker_lines UNION ALL BY NAME FROM tracker_updates)"
 _NEWEST_FIRST = "ORDER BY changed_at DESC NULLS LAST, update_id DESC"
@@ -97,3 +99,36 @@ FROM dispatches LEFT JOIN events
     AND changed_at BETWEEN dispatched_at AND deadline
 QUALIFY row_number() OVER (PARTITION BY dispatches.row_seq ORDER BY changed_at, update_id) = 1
 """
+
+
+def _month_first(day: str) -> str:
+    return rf"regexp_replace({day}, '(\d\d)/(\d\d)/', '\2/\1/') AS {day}"
+
+
+def _translated(statement: str) -> str:
+    return statement.replace("tracker_lines", "own_lines").replace("status_rules", "own_rules")
+
+
+# The example company's terms and dates are translated, so that the standard statements apply.
+ZONE_BOARD = f"""
+WITH own_lines AS MATERIALIZED (
+    SELECT * REPLACE (
+        replace(replace(lower(rto_reason), 'no house number', 'incomplete address'),
+            'refused', 'refused to accept') AS rto_reason,
+        {", ".join(map(_month_first, DATE_COLUMNS))})
+    FROM ({UPDATED_TRACKER})
+), own_rules AS (
+    SELECT * REPLACE (CASE final_answer WHEN 'On hold' THEN 'Request Raised'
+        WHEN 'Action pending / In Process' THEN 'Action pending / In Process At Hub'
+        ELSE final_answer END AS final_answer)
+    FROM status_rules
+), requests AS (
+    SELECT *, stage LIKE 'pending%' OR stage = 'in_transit' AS is_open
+    FROM ({_translated(REQUEST_TIMELINE)})
+)
+SELECT zone_code, {", ".join(SUMMARY_COUNTS)}, count(*) FILTER (is_open) AS open_requests,
+    min(raised_on) FILTER (is_open) AS oldest_open_on, count(transit_days) AS timed_requests,
+    avg(transit_days) AS mean_transit_days
+FROM ({_translated(ZONE_SUMMARY)}) LEFT JOIN requests USING (zone_code)
+WHERE is_total GROUP BY ALL
+"""

@@ -1,5 +1,6 @@
 """Stored tables: replacing by key, surviving a stopped writer, and merging updates."""
 
+from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -9,10 +10,12 @@ from pyspark.errors import PySparkException
 
 from tallyline.errors import JobError
 from tallyline.jobs import refresh
+from tallyline.plans.workbooks import EXAMPLE_SETTINGS
+from tallyline.settings import Settings
 from tallyline.sources.paths import open_tracker
 from tallyline.storage import CHECKPOINT_SETTING, fresh_folder, materialize, temporary_table
 from tallyline.stores.bucketed_table import BucketedTable
-from tallyline.stores.live import LiveFunnel
+from tallyline.stores.live import LiveBoard, LiveFunnel
 from tests.builders import RULES, decision_table, frame, tracker, update, updates, values
 
 
@@ -94,6 +97,32 @@ def test_a_live_table_refuses_other_rules(spark, rules, output):
         LiveFunnel(spark, output, decision_table(spark, RULES[:-1]))
 
 
+def test_a_live_table_refuses_only_settings_that_change_its_figures(spark, rules, output):
+    LiveBoard(spark, output, rules)
+    LiveBoard(spark, output, rules, Settings(mailed_prefixes=["HQ"]))
+    for other in ({"stages": {"On hold": "rto"}}, {"date_shapes": ["dd/MM/yyyy"]}):
+        with pytest.raises(JobError, match="other rules or settings"):
+            LiveBoard(spark, output, rules, Settings(**other))
+
+
+def test_the_board_follows_the_settings_and_drops_an_emptied_zone(spark, rules, output):
+    lines = tracker(
+        spark,
+        {"dispatch_date": "01/02/2026", "delivery_date": "04/02/2026"},
+        {"request_id": "R2", "request_status": "On hold", "request_date": "05/03/2026"},
+        {"request_id": "R3", "zone_code": "ZN2"},
+    )
+    returned = {"request_id": "R3", "request_status": "Return", "rto_reason": "No house number"}
+    board = LiveBoard(spark, output, rules, EXAMPLE_SETTINGS)
+    board.start(lines)
+    board.apply(updates(spark, update(1, 1, 3, **returned)))
+
+    counts = ("zone_code", "requests_raised", "pending_at_ho", "rto_incomplete_address")
+    found = values(board.result.read(), *counts, "oldest_open_on", "mean_transit_days")
+    assert found == [("ZN1", 3, 1, 1, date(2026, 3, 5), 3.0)]
+    assert values(board.result.read(0), "zone_code") == ["ZN1", "ZN2"]
+
+
 def test_a_refresh_rewrites_only_changed_zones_and_repeating_it_none(spark, rules, output):
     lines = tracker(
         spark,

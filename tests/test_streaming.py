@@ -1,5 +1,6 @@
 """Streams end in the same tables whatever their batches, and resume after a crash."""
 
+from functools import partial
 from pathlib import Path
 
 import duckdb
@@ -8,6 +9,7 @@ from pyarrow import parquet
 from pyspark.errors import StreamingQueryException
 
 from tallyline.plans import inputs, updates_sql
+from tallyline.plans.workbooks import EXAMPLE_SETTINGS
 from tallyline.schema import UPDATE_SCHEMA, UPLOAD_SCHEMA
 from tallyline.sources.tables import stream_table
 from tallyline.stores import uploads as upload_store
@@ -46,10 +48,11 @@ def crash_after_first_write(monkeypatch, run, owner=BucketedTable, step="replace
     [
         (streams.follow_request_statuses, True, updates_sql.UPDATED_REQUEST_STATUS),
         (streams.follow_area_funnel, True, updates_sql.UPDATED_AREA_FUNNEL),
+        (partial(streams.follow_zone_board, settings=EXAMPLE_SETTINGS), True, updates_sql.ZONE_BOARD),
         (streams.follow_dispatches, False, updates_sql.DISPATCH_OUTCOMES),
         (streams.follow_daily_counts, False, updates_sql.DAILY_STATUS_COUNTS),
     ],
-    ids=["statuses", "funnel", "dispatches", "counts"],
+    ids=["statuses", "funnel", "board", "dispatches", "counts"],
 )
 def test_late_and_repeated_updates_across_a_crash(
     spark, tables, tmp_path, output, monkeypatch, follow, needs_tracker, statement
