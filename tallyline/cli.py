@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyline.errors import JobError
 from tallyline.functions.funnel import ReasonPolicy
 from tallyline.jobs import daily, extracts, gate, learning, mail, refresh, summaries, workbooks
+from tallyline.jobs.attachments import run_attachment_audit
 from tallyline.jobs.publishing import Delivery
 from tallyline.jobs.result import JobResult, tally
 from tallyline.operators.messages import ZONE_TEMPLATE, MessageTemplate
@@ -68,6 +69,7 @@ COMMANDS: dict[str, Callable[..., JobResult]] = {
     "prepared-slice": extracts.run_prepared_slice,
     "quarantine": extracts.run_quarantine,
     "audit-extracts": extracts.run_extract_audit,
+    "audit-attachments": run_attachment_audit,
     "zone-mail": mail.run_zone_mail,
     "division-mail": mail.run_division_mail,
     "resume-mail": mail.run_mail_resume,

@@ -1,12 +1,21 @@
-"""The parts of a split extract, all of which its owner's message has to carry."""
+"""The parts of a split extract: a message has to carry them all, and only its owner's rows."""
 
 from pyspark.sql import DataFrame
 
 from tallyline.functions.naming import as_later_part
-from tallyline.functions.sql import exprs, joined_in_order
+from tallyline.functions.sql import exprs, first_that_applies, joined_in_order
+from tallyline.functions.text import strip
+from tallyline.operators.groups import Groups
+from tallyline.schema import AXES
 
 MESSAGE_KEY = ["axis", "owner_code"]
 
+# What traces a row of an attachment back to the tracker. Nulls in a struct compare as equal.
+_RECORD = (
+    "struct(nullif(request_id, '') AS request_id, nullif(item_code, '') AS item_code, quantity,"
+    f" nullif({strip('area_code')}, '') AS area_code) AS record"
+)
+
 
 def attachment_parts(files: DataFrame) -> DataFrame:
     """Each file as `part_no` 1 of its own path, and as a later part of any that it may continue.
@@ -46,3 +55,45 @@ def attachment_figures(drafts: DataFrame, contents: DataFrame) -> DataFrame:
         )
     )
     return figures.where("attachments = last_part").drop("last_part")
+
+
+def row_findings(filed: DataFrame, lines: DataFrame) -> DataFrame:
+    """The rows of attachments that are no line of their `axis` and `owner_code`.
+
+    Their `finding` is 'foreign' if they are a line of someone else, and otherwise 'unknown'.
+    """
+    rows = filed.selectExpr(*MESSAGE_KEY, "file_path", "row_no", _RECORD)
+    owners = ", ".join(f"'{axis.name}', {strip(axis.code_column)}" for axis in AXES)
+    owned = lines.selectExpr(_RECORD, f"stack({len(AXES)}, {owners}) AS (axis, owner_code)")
+    known = lines.selectExpr(_RECORD, "true AS is_known")
+    place = ["file_path", "row_no"]
+    strays = Groups(rows, ["record", *MESSAGE_KEY], place).join(rows, owned.distinct(), "left_anti")
+    traced = Groups(rows, ["record"], place).join(strays, known.distinct())
+    finding = "IF(is_known, 'foreign', 'unknown') AS finding"
+    return traced.selectExpr(*MESSAGE_KEY, *place, "record.*", finding)
+
+
+def attachment_verdicts(owners: DataFrame, parts: DataFrame, findings: DataFrame) -> DataFrame:
+    """Each owner's parts and rows counted, and as `verdict` the first fault, or else 'ok'.
+
+    `parts` has the `part_no`, `error` and `data_rows` of each file, and `findings` its rows'.
+    """
+    of_parts = parts.groupBy(*MESSAGE_KEY).agg(
+        *exprs(
+            "count(*) AS parts",
+            "count(error) AS unreadable_parts",
+            "sum(data_rows) AS data_rows",
+            "max(part_no) AS last_part",
+        )
+    )
+    of_rows = findings.groupBy(*MESSAGE_KEY).agg(
+        *exprs(*(f"count_if(finding = '{kind}') AS {kind}_rows" for kind in ("foreign", "unknown")))
+    )
+    faults = {
+        "missing_part": "parts = 0 OR parts < last_part",
+        **{count: f"{count} > 0" for count in ("unreadable_parts", "foreign_rows", "unknown_rows")},
+        "empty": "data_rows = 0",
+    }
+    counted = owners.join(of_parts, MESSAGE_KEY, "left").join(of_rows, MESSAGE_KEY, "left")
+    verdict = f"{first_that_applies(faults, 'ok')} AS verdict"
+    return counted.fillna(0).selectExpr("* EXCEPT (last_part)", verdict)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyline.functions.funnel import ReasonPolicy
+from tallyline.jobs.attachments import run_attachment_audit
 from tallyline.jobs.daily import run_release_check
 from tallyline.operators import conflicts, reconciliation
 from tallyline.operators.facts import request_facts, resolved_facts
@@ -62,3 +63,10 @@ def extract_isolation_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows of delivered zone attachments that are foreign, edited or repeated."""
     filed = read_table(spark, data_dir, "filed_lines")
     return conflicts.extract_isolation_audit(filed, inputs.tracker(spark, data_dir))
+
+
+def attachment_readback_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Open each owner's newest attachment, and say whether it is whole and holds only their rows."""
+    lines, contents = inputs.tracker(spark, data_dir), read_table(spark, data_dir, "report_contents")
+    archive = inputs.archive(spark, data_dir)
+    return run_attachment_audit(lines, archive, inputs.output(spark), contents).rows

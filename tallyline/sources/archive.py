@@ -18,11 +18,13 @@ class Archive:
 
     `files` has one row per report, and `parts` also the later files of split extracts.
     `cells_where` takes a SQL condition on `file_path`. Only the files that meet it are opened.
+    `contents` has the `file_bytes` of each part, if the archive is a folder.
     """
 
     files: DataFrame
     parts: DataFrame
     cells_where: Callable[[str], DataFrame]
+    contents: DataFrame | None = None
 
     @classmethod
     def from_tables(cls, listing: DataFrame, cells: DataFrame) -> "Archive":
@@ -32,9 +34,10 @@ class Archive:
     @classmethod
     def from_folder(cls, spark: SparkSession, root: str) -> "Archive":
         """An archive of run folders with xlsx files, such as the output folder of the jobs."""
+        contents = scan_uploads(spark, root, "report")
 
         def cells_where(condition: str) -> DataFrame:
-            cells, _ = read_cells(scan_uploads(spark, root, "report").where(condition))
+            cells, _ = read_cells(contents.where(condition))
             return cells.drop("sheet_no")
 
         files = spark.read.format("binaryFile").load(root, recursiveFileLookup=True)
@@ -43,7 +46,8 @@ class Archive:
             "length AS size_bytes",
             "CAST(modificationTime AS timestamp_ntz) AS modified_at",
         )
-        return cls(listing.where(f"file_path = {first_part('file_path')}"), listing, cells_where)
+        reports = listing.where(f"file_path = {first_part('file_path')}")
+        return cls(reports, listing, cells_where, contents)
 
 
 def scan_text_logs(spark: SparkSession, root: str) -> DataFrame:
