@@ -10,7 +10,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 
-from tallyline.llm.tasks.union_find import unite
+from tallyline.operators.union_find import unite
 
 _ALL_LANES = np.uint64(2**64 - 1)
 _LANES_BELOW = np.array([2**lane - 1 for lane in range(65)], np.uint64)
