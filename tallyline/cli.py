@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyline.errors import JobError
 from tallyline.functions.funnel import ReasonPolicy
 from tallyline.jobs import daily, extracts, gate, learning, mail, refresh, summaries, workbooks
+from tallyline.jobs.accounts import run_account_matching
 from tallyline.jobs.attachments import run_attachment_audit
 from tallyline.jobs.publishing import Delivery
 from tallyline.jobs.result import JobResult, tally
@@ -97,6 +98,7 @@ COMMANDS: dict[str, Callable[..., JobResult]] = {
     "transit-days": learning.run_transit_days,
     "classify-reasons": learning.run_reason_classifier,
     "segment-areas": learning.run_area_segments,
+    "match-accounts": run_account_matching,
     "query": run_query,
 }
 
@@ -122,6 +124,8 @@ _INPUTS: dict[str, tuple[str, Callable[[SparkSession, str], Any], str]] = {
     "updates": ("--updates", _parquet, "Parquet table of tracker updates"),
     "uploads": ("--uploads", _parquet, "Parquet table of uploaded workbooks"),
     "contents": ("--contents", _parquet, "Parquet table of the reports' bytes, if not in files"),
+    "accounts": ("--accounts", _parquet, "Parquet table of customer accounts"),
+    "reviews": ("--reviews", _parquet, "Parquet table of opinions on pairs of accounts"),
     "header_tests": ("--header-tests", _parquet, "Parquet table of header tests"),
     "archive": ("--archive", Archive.from_folder, "folder with the run folders of xlsx reports"),
     "text_log": ("--log", scan_text_logs, "folder of text logs of earlier message runs"),

@@ -3,9 +3,12 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyline.jobs import learning
+from tallyline.jobs.accounts import run_account_matching
 from tallyline.plans import inputs
+from tallyline.sources.tables import read_tables
 
 # Requests dispatched before this day are learnt from; the later ones are scored.
 CUT_OFF = date(2026, 5, 15)
@@ -33,3 +36,15 @@ def area_funnel_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Areas clustered by the shape of their funnel."""
     lines, rules = inputs.tracker_and_rules(spark, data_dir)
     return learning.run_area_segments(lines, rules, inputs.output(spark)).rows
+
+
+def customer_account_matching(
+    spark: SparkSession, data_dir: str, first_test_day: date = date(2026, 6, 1)
+) -> DataFrame:
+    """Each account's person, and how well the grouping agrees with reviews that it never saw."""
+    register = read_tables(spark, data_dir, "customer_accounts", "customer_reviews")
+    result = run_account_matching(*register, inputs.output(spark), first_test_day)
+    measures = {"test_pairs": "bigint", "test_precision": "double", "test_recall": "double"}
+    return result.rows.withColumns(
+        {name: F.lit(result.figures[name]).cast(kind) for name, kind in measures.items()}
+    )
