@@ -28,7 +28,7 @@ def test_each_fault_gets_its_verdict_and_its_rows_are_listed(spark, tmp_path, ou
         ("ZN3", ""): tracker_workbook({"request_id": "r1"}),
         ("ZN4", ""): tracker_workbook(),
         ("ZN5", ""): tracker_workbook({})[:300],
-        ("ZN6", ""): b"",
+        ("ZN6", ""): b"PK",
         ("ZN6", "_3"): tracker_workbook({}),
     }
     folder = Path(tmp_path, "archive", f"Zone_Consolidated_Files_{STAMP}")

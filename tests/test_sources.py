@@ -42,7 +42,7 @@ def small_blocks(spark):
 def test_many_tasks_read_one_csv_file_with_line_breaks_in_values(small_blocks, tmp_path, line_end):
     chance = random.Random(line_end)
     pieces = ["a", "é📦", '"', '""', ",", "\n", "\r\n", " ", '",\n"', "a,b,c\n"]
-    rows = [["".join(chance.choices(pieces, k=chance.randint(1, 5))) for _ in "abc"] for _ in range(400)]
+    rows = [["".join(chance.choices(pieces, k=1 + n % 5)) for _ in "abc"] for n in range(400)]
     rows[200][1] = "a value that spans, whole blocks\n" * 100
     path = tmp_path / "one.csv"
     with path.open("w", encoding="utf-8-sig", newline="") as stream:
