@@ -142,11 +142,12 @@ def _spans() -> Column:
 def _redacted(threshold: float) -> Column:
     """A split text put together again, without the `values` whose `scores` reach the threshold."""
 
-    def piece(gap: Column, place: Column) -> Column:
-        hidden = F.when(F.get("scores", place) >= threshold, REDACTION)
-        return F.concat_ws("", gap, hidden.otherwise(F.get("values", place)))
+    def hide(value: Column, score: Column) -> Column:
+        return F.when(score >= threshold, REDACTION).otherwise(value)
 
-    return F.array_join(F.transform("gaps", piece), "")
+    # Named inside a lambda, the scores might be inlined there and computed anew for every gap.
+    shown = F.zip_with("values", "scores", hide)
+    return F.array_join(F.zip_with("gaps", shown, lambda gap, value: F.concat_ws("", gap, value)), "")
 
 
 def _tree_sql(nodes: Iterator[re.Match]) -> str:
