@@ -7,14 +7,23 @@ from tallyline.functions.sql import literal
 
 CONTEXT_CHARS = 48
 
-_SECRET_WORD = r"passw(or)?d|passphrase|pwd|secret|token|(api|access|private|auth)[ _-]?key|bearer"
+_SECRET_WORD = (
+    r"pass(?:w(?:or)?d|phrase|code)|(?<![a-z])(?:pass|pw|pin|auth)|pwd|secret|token|credentials?"
+    r"|(?:api|access|account|private|auth|master|signing|encryption)[ _-]?key|bearer"
+)
 _SECRET_NAME = rf"(?i:(?:{_SECRET_WORD})(?:_?key)?)"
+_KEY_LABEL = r"[A-Z0-9 ]{0,30}PRIVATE KEY(?: BLOCK)?-----"
+_KEY_LINE = (
+    r"(?:Proc-Type|DEK-Info|Version|Comment):[^\r\n\\]*+|[A-Za-z0-9+/=]{16,}+"
+    r"""|[A-Za-z0-9+/=]++(?=\h*+(?:[\r\n"']|\\[rn]|\.{3}|\z))"""
+)
+# A key runs to its END line. If that was cut off, it runs as far as its lines look like a key's.
 _PRIVATE_KEY = (
-    r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----"
-    r"(?:(?:[^-]++|-(?!----))*+-----END [A-Z ]{0,20}PRIVATE KEY-----)?"
+    rf"-----BEGIN {_KEY_LABEL}(?:(?:[^-]++|-(?!----))*+-----END {_KEY_LABEL}"
+    rf"|(?:(?:\s|\\[rn])*+(?:{_KEY_LINE}))*+)"
 )
-_URL_PASSWORD = r"(?<=:)(?<=://[^\s:/@]{1,64}:)[^\s/@]{4,256}+(?=@)"
-_NO_URL = r"(?![a-z]{0,12}:?//)"
+_URL_PASSWORD = r"(?<=:)[^\s/@]++(?=@)"
+_NO_URL = r"(?![a-z0-9+]{0,24}:?//)"
 _UNQUOTED = r"""[^\s"',;&<>]"""
 _ASSIGNED_VALUE = rf"""(?<=[=:] ?["']?){_NO_URL}{_UNQUOTED}{{6,}}+"""
 _LONG_TOKEN = (
@@ -27,24 +36,31 @@ _INNER_CANDIDATE = (
 )
 
 
-def _whole_value(guard: str = "") -> str:
+def _whole_value(guard: str = "", shortest: int = 1) -> str:
     """A value up to its closing quote, or else to a separator, with `guard` true throughout."""
-    quoted = (rf"(?<={q})(?:{guard}(?:\\.|[^{q}\\\r\n])){{6,}}+(?={q})" for q in "\"'")
-    return "|".join([*quoted, rf"(?:{guard}{_UNQUOTED}){{6,}}+(?!{_UNQUOTED})"])
-
-
-# What leads from a name to its value. Under a name that is not a credential's, a value that holds
-# candidates of its own, such as a connection string, is left to be taken piece by piece.
-_LEAD = (
-    rf"""(?<=[A-Za-z])(?=["']?\h*+[=:]|\h++(?i:is)\b)(?<={_SECRET_NAME})"""
-    r"""["']?\h*+(?:=>|[=:]=?|(?i:is):?)\h*+["']?+"""
-    rf"""|(?<=[=:])\h*+["']?+(?={_whole_value(f"(?!{_INNER_CANDIDATE})")})"""
+    size = f"{{{shortest},}}+"
+    quoted = (rf"(?<={q})(?:{guard}(?:\\.|[^{q}\\\r\n])){size}(?={q})" for q in "\"'")
+    return "|".join([*quoted, rf"(?:{guard}{_UNQUOTED}){size}(?!{_UNQUOTED})"])
+
+
+# What leads to a value that is a candidate at any length: a credential's name in an assignment, a
+# sentence, a tag or a command-line option, an authorisation scheme, and the user in an address.
+_CREDENTIAL_LEAD = (
+    rf"""(?<=[A-Za-z])(?=["']?\h*+[=:]|>|\h++(?i:is)\b)(?<={_SECRET_NAME})"""
+    r"""["']?\h*+(?:=>|[=:]=?|(?i:is):?|>(?=[^<\s]++</))\h*+["']?+"""
+    rf"""|--[\w-]{{0,40}}?{_SECRET_NAME}\h++(?!-)["']?+"""
+    r"""|(?<=[=:])\h*+["']?+(?i:basic|bearer|token)\h++"""
+    rf"|://[^\s:/@]*+:(?={_URL_PASSWORD})"
 )
+# Under any other name only its own looks can betray a value, which takes some length. One that
+# holds candidates itself, such as a connection string, is left to be taken piece by piece.
+_OTHER_LEAD = rf"""(?<=[=:])\h*+["']?+(?={_whole_value(f"(?!{_INNER_CANDIDATE})", 6)})"""
 # Deliberately wide: removing the false alarms is the forest's work. A look-behind cannot span any
 # number of blanks, so a match begins with its lead, which is group 1 and no part of the value.
 CANDIDATE = (
-    rf"({_LEAD})(?:{_PRIVATE_KEY}|{_URL_PASSWORD}|{_NO_URL}(?:{_whole_value()}))"
-    rf"|(?<![A-Za-z0-9])(?:{_PRIVATE_KEY}|{_URL_PASSWORD}|{_ASSIGNED_VALUE}|{_LONG_TOKEN})"
+    rf"({_CREDENTIAL_LEAD}|{_OTHER_LEAD})"
+    rf"(?:{_PRIVATE_KEY}|(?<!{_SECRET_NAME}:){_URL_PASSWORD}|{_NO_URL}(?:{_whole_value()}))"
+    rf"|(?<![A-Za-z0-9])(?:{_PRIVATE_KEY}|{_ASSIGNED_VALUE}|{_LONG_TOKEN})"
 )
 
 # How publicly documented kinds of keys and tokens begin.
@@ -61,6 +77,7 @@ _DICTIONARY = """
     string system table test text time token true type update user value version window with your
 """.split()
 _HARMLESS_WORD = r"commit|sha\d*|md5|checksum|digest|hash|etag|integrity|version|(\b|_|uu|gu)id"
+_REFERENCE = r"\A(?:\$[{(A-Z_]{2}|%[(A-Z_]{2}|%s\z|[{\[]|[A-Za-z_.]{3,}[(\[])"
 _EXAMPLE_WORD = r"(?i)\b(for example|dummy|fake)\b"
 _SETTINGS_PATH = r"(?i)\.env|config|settings|credentials|\.(ya?ml|ini|pem)$"
 _SAMPLE_PATH = r"(?i)(^|[/_.-])(tests?|examples?|fixtures?|lock|sum)([/_.-]|$)"
@@ -103,6 +120,7 @@ def features(finding: str) -> dict[str, str]:
         return f"double({text} RLIKE {literal(pattern)})"
 
     words = "|".join(sorted(_DICTIONARY, key=len, reverse=True))
+    others = r"authorization\W{1,5}basic|://[^\s:/]*(?=:\z)"
     return {
         "length": f"double({length})",
         "class_transitions": rate(r"[a-z](?=[^a-z])|[A-Z](?=[^A-Z])|\d(?=\D)|[\W_](?=[^\W_])"),
@@ -110,15 +128,16 @@ def features(finding: str) -> dict[str, str]:
         "case_transitions": rate(r"[a-z](?=[A-Z])"),
         "repeated_characters": rate(r"(.)(?=\1)"),
         "digit_share": coverage(r"\d"),
+        "lower_case_share": coverage("[a-z]"),
         "separator_share": coverage(r"[-_./:@(){}\[\]]"),
         "dictionary_coverage": coverage(f"(?i){words}"),
         "known_prefix": holds(value, _KNOWN_PREFIX),
+        "refers_elsewhere": holds(value, _REFERENCE),
         "settings_path": holds(path, _SETTINGS_PATH),
         "sample_path": holds(path, _SAMPLE_PATH),
-        "named_as_secret": holds(before, rf"(?i){_SECRET_NAME}(\his)?\W{{1,5}}\z"),
+        "named_as_secret": holds(before, rf"(?i)({_SECRET_NAME}(\his)?|{others})\W{{1,5}}\z"),
         "named_as_harmless": holds(before, rf"(?i)({_HARMLESS_WORD})\W{{1,5}}\z"),
-        "assigned": holds(before, r"""[=:]\h?["']?\z"""),
+        "given_as_literal": holds(before, r"""(["'>:]|=\h?)\z"""),
         "in_sentence": holds(before, r"(?i)\his\h\z"),
-        "inside_address": holds(before, r"://[^\s/]+:\z"),
         "called_an_example": holds(f"{before} || ' ' || {after}", _EXAMPLE_WORD),
     }

@@ -4,7 +4,7 @@ Every value is made up from a hash of its row number. None is a real credential.
 """
 
 import string
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,13 +15,14 @@ _HEX = string.digits + "abcdef"
 _ALPHANUMERIC = string.ascii_letters + string.digits
 
 # What stands just before a value.
-_AS_SECRET = (
-    *("password=", "passwd: ", "DB_PASSWORD='", 'token = "', "access_token=", "api_key: "),
-    *('"client_secret": "', "SECRET_KEY = ", "Authorization: Bearer ", "postgres://app:"),
+_AS_LITERAL = (
+    *("password=", "DB_PASS=", "pw='", 'token = "', "access_token=", '"client_secret": "'),
+    *("SECRET_KEY = ", ";AccountKey=", "<passcode>", "postgres://app:", "amqp://:"),
 )
+_AFTER_A_NAME = ("passwd: ", "api_key: ", "Bearer ", "Authorization: Basic ", "--password ")
 _IN_SENTENCE = ("the password is ", "Your token is ", "its secret is ", "API key is ")
 _AS_HARMLESS = ("commit ", "sha256: ", "checksum=", 'etag = "', "request_id=", '"uuid": "')
-_AS_SETTING = ("name=", "status: ", 'title = "', "page=", "Note: ")
+_AS_SETTING = ("name=", "status: ", 'title = "', "page=", "Note: ", "plan: basic ")
 _IN_PROSE = ("", "and then ", "see ", "as follows. ", "(")
 
 _AFTER = ("", "\n", '" ', " and so on", ". Then")
@@ -32,10 +33,14 @@ _PLACEHOLDERS = (
     *("changeme", "your_api_key_here", "${DB_PASSWORD}", "[REDACTED]", "os.environ[", "********"),
     *("xxxxxxxxxxxxxxxxxxxx", "example-token", "INSERT_SECRET_HERE", "get_token()", "required"),
 )
+_SHORT_SETTINGS = ("true", "False", "null", "None", "0", "1", "512", "%s", "{}", "$TOKEN", "***", "...")
 
 
 def starter_findings(spark: SparkSession, rows: int = 6_000) -> DataFrame:
-    """`rows` findings with `value`, `before`, `after`, `path` and `is_secret`, always the same."""
+    """`rows` findings with `value`, `before`, `after`, `path` and `is_secret`, always the same.
+
+    `family` names the kind of value and of place that each was made from.
+    """
     draw = _Draws()
     hexadecimal, mixed = draw.text(_HEX, 12, 64), draw.text(_ALPHANUMERIC, 12, 48)
     issued = draw.either(
@@ -45,40 +50,54 @@ def starter_findings(spark: SparkSession, rows: int = 6_000) -> DataFrame:
         f"concat_ws('.', 'eyJ' || {mixed}, {draw.text(_ALPHANUMERIC, 40, 90)}, {mixed})",
         f"'-----BEGIN PRIVATE KEY-----' || {draw.text(_ALPHANUMERIC + '+/', 1, 400)}",
     )
-    password = draw.text(_ALPHANUMERIC + string.digits + "!#%*", 8, 20)
     uuid = f"concat_ws('-', {', '.join(draw.text(_HEX, n, n) for n in (8, 4, 4, 4, 12))})"
     separator = draw.pick(("", "_", "/", "-", "."))
     identifier = f"concat_ws({separator}, {', '.join(draw.pick(_WORDS) for _ in range(4))})"
-    plain = draw.either(
-        draw.text(string.digits, 6, 24),
-        draw.text(string.ascii_lowercase, 6, 30),
-        draw.text(string.ascii_uppercase, 16, 30),
-        f"{identifier} || {draw.text(string.digits, 1, 4)}",
-        uuid,
-    )
-    word = f"{draw.text(string.ascii_lowercase, 6, 14)} || {draw.pick(('', '', '.'))}"
-    as_example = tuple(f"for example {name}" for name in _AS_SECRET)
-    anywhere = _PATHS + _SAMPLE_PATHS
-    kinds = (
-        (True, issued, _AS_SECRET + _AS_SETTING, anywhere),
-        (True, issued, _IN_PROSE, anywhere),
-        (True, hexadecimal, _AS_SECRET, _PATHS),
-        (True, draw.either(mixed, password, password, uuid), _AS_SECRET, _PATHS),
-        (True, draw.either(mixed, password, password, hexadecimal), _IN_SENTENCE, _PATHS),
-        (False, word, _IN_SENTENCE, anywhere),
-        (False, password, as_example, _SAMPLE_PATHS),
-        (False, draw.either(draw.pick(_PLACEHOLDERS), identifier), _AS_SECRET, anywhere),
-        (False, draw.either(hexadecimal, mixed), _AS_HARMLESS + _AS_SETTING + _IN_PROSE, anywhere),
-        (False, plain, _AS_HARMLESS + _AS_SETTING, anywhere),
-        (False, plain, _IN_PROSE, anywhere),
-    )
-    findings = (
-        f"struct({value} AS value, {draw.pick(before)} AS before, {draw.pick(_AFTER)} AS after,"
-        f" {draw.pick(paths)} AS path, {is_secret} AS is_secret)"
-        for is_secret, value, before, paths in kinds
-    )
+    values = {
+        "issued": issued,
+        "hex": hexadecimal,
+        "mixed": mixed,
+        "base64": f"{draw.text(_ALPHANUMERIC + '+/', 14, 86)} || {draw.pick(('', '=', '=='))}",
+        "uuid": uuid,
+        "password": draw.text(_ALPHANUMERIC + string.digits + "!#%*", 4, 20),
+        "digits": draw.text(string.digits, 4, 24),
+        "letters": draw.text(string.ascii_lowercase, 17, 40),
+        "capitals": draw.text(string.ascii_uppercase, 16, 30),
+        "word": f"{draw.text(string.ascii_lowercase, 1, 14)} || {draw.pick(('', '', '', '.'))}",
+        "identifier": f"{identifier} || {draw.pick(('', '', '2', '64'))}",
+        "placeholder": draw.pick(_PLACEHOLDERS),
+        "setting": draw.pick(_SHORT_SETTINGS),
+    }
+    anywhere, named = _PATHS + _SAMPLE_PATHS, _AS_LITERAL + _AFTER_A_NAME
+    random, stand_ins = "hex mixed base64 uuid password digits", "identifier placeholder setting"
+    anything = f"{random} letters capitals word identifier"
+    # Each place: what precedes a value, the paths, and the values that are and are not secrets.
+    places = {
+        "literal": (_AS_LITERAL, _PATHS, f"issued {random} letters capitals word", stand_ins),
+        "name": (_AFTER_A_NAME, _PATHS, f"issued {random} letters capitals", f"word {stand_ins}"),
+        "sentence": (_IN_SENTENCE, _PATHS, f"issued {random} letters", f"word {stand_ins}"),
+        "example": ([f"for example {name}" for name in named], _SAMPLE_PATHS, "issued", "password"),
+        "setting": (_AS_HARMLESS + _AS_SETTING, anywhere, "issued", anything),
+        "prose": (_IN_PROSE, anywhere, "issued", anything),
+    }
+    families = [
+        f"struct('{kind}' AS kind, '{place}' AS place, {is_secret} AS is_secret)"
+        for place, (_, _, *kinds) in places.items()
+        for is_secret, listed in zip((True, False), kinds)
+        for kind in listed.split()
+    ]
+    befores, paths = ({name: draw.pick(place[n]) for name, place in places.items()} for n in (0, 1))
     numbered = spark.range(rows, numPartitions=4)
-    return numbered.selectExpr(f"inline(array({draw.either(*findings)}))")
+    return numbered.selectExpr("id", f"inline(array({draw.either(*families)}))").selectExpr(
+        *(f"{_by('kind', values)} AS value", f"{_by('place', befores)} AS before"),
+        *(f"{draw.pick(_AFTER)} AS after", f"{_by('place', paths)} AS path"),
+        *("is_secret", "kind || ' in ' || place AS family"),
+    )
+
+
+def _by(column: str, expressions: Mapping[str, str]) -> str:
+    cases = " ".join(f"WHEN '{name}' THEN {sql}" for name, sql in expressions.items())
+    return f"CASE {column} {cases} END"
 
 
 class _Draws:
@@ -96,8 +115,8 @@ class _Draws:
 
     def text(self, alphabet: str, shortest: int, longest: int) -> str:
         places = f"sequence(1, {shortest} + {self._below(longest - shortest + 1)})"
-        letter = f"substring({literal(alphabet)}, 1 + {self._below(len(alphabet), 'place')}, 1)"
-        return f"array_join(transform({places}, place -> {letter}), '')"
+        letter = f"substring({literal(alphabet)}, 1 + {self._below(len(alphabet), 'at')}, 1)"
+        return f"array_join(transform({places}, at -> {letter}), '')"
 
     def _below(self, bound: int, extra: str = "0") -> str:
         return f"pmod(hash(id, {next(self._seeds)}, {extra}), {bound})"

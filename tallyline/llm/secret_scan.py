@@ -8,8 +8,8 @@ import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
-from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -44,24 +44,26 @@ class SecretScanner:
         At most `max_findings` are used, evenly from both classes. Null texts are empty and null
         labels are ignored. With no labelled row, every candidate counts as a secret.
         """
-        finding = F.struct(*(text_or_empty(name).alias(name) for name in _FINDING_FIELDS))
-        columns = features("finding")
-        described = findings.select(finding.alias("finding"), "is_secret").selectExpr(
-            "xxhash64(finding) AS id",
-            "double(is_secret) AS label",
-            *(f"{sql} AS {name}" for name, sql in columns.items()),
-        )
+        described = feature_vectors(findings).selectExpr("id", "double(is_secret) AS label", "features")
         sample = materialize(balanced_sample(materialize(described), max_findings, seed))
         if sample.isEmpty():
             return cls(("1",))
         # The forest's bootstrap draws follow the rows' places, so these are fixed.
         placed = sample.repartition(_TRAINING_TASKS, "id").sortWithinPartitions("id", "label")
-        vectors = VectorAssembler(inputCols=list(columns), outputCol="features").transform(placed)
         learner = RandomForestClassifier(
             numTrees=trees, maxDepth=depth, featureSubsetStrategy="0.5", seed=seed
         )
-        outlines = (tree.toDebugString for tree in learner.fit(vectors).trees)
-        return cls(tuple(_tree_sql(_TREE_NODE.finditer(outline)) for outline in outlines))
+        return cls.from_forest(learner.fit(placed.withColumn("features", array_to_vector("features"))))
+
+    @classmethod
+    def from_forest(cls, forest: RandomForestClassificationModel) -> "SecretScanner":
+        """Write out the trees of a forest that was trained on `feature_vectors`."""
+        return cls(tuple(_tree_sql(_TREE_NODE.finditer(t.toDebugString)) for t in forest.trees))
+
+    @property
+    def votes(self) -> str:
+        """SQL for the share of trees that take an array named ``features`` for a secret."""
+        return f"({' + '.join(self.trees)}) / {len(self.trees)}"
 
     def scan(
         self, docs: DataFrame, text: str = "text", path: str | None = None, threshold: float = 0.5
@@ -71,7 +73,8 @@ class SecretScanner:
         `secrets` lists the candidates of the whole text for which at least `threshold` of the
         trees vote: `start` and `end` (code points from 0, end excluded) and that `score`. In
         `redacted` each is replaced by ``[REDACTED]``. A null text has no secrets and stays null;
-        a null `path` is empty. Every row is kept, and repeated rows are judged alike.
+        a null `path` is empty. Every row is kept, and repeated rows are judged alike. Time is
+        linear in a text's length, and an empty table stays empty.
         """
         scanned = self._scan(docs, text, path, threshold)
         results = scanned.drop("row").columns
@@ -88,8 +91,7 @@ class SecretScanner:
     def _scan(self, docs: DataFrame, text: str, path: str | None, threshold: float) -> DataFrame:
         """Each whole `row` as a struct, so that no name can clash, beside the results."""
         described = f"array({', '.join(features('found').values())})"
-        votes = f"({' + '.join(self.trees)}) / {len(self.trees)}"
-        scores = f"transform(transform(candidates, found -> {described}), features -> {votes})"
+        scores = f"transform(transform(candidates, found -> {described}), features -> {self.votes})"
         scored = _split(docs, text, path).selectExpr("*", f"{scores} AS scores")
         return scored.select(
             "row",
@@ -104,6 +106,14 @@ def find_candidates(docs: DataFrame, text: str = "text", path: str | None = None
     return _split(docs, text, path).selectExpr("row.doc_id", "inline(candidates)")
 
 
+def feature_vectors(findings: DataFrame) -> DataFrame:
+    """Add to each finding its array of `features` and an `id` that follows from its texts."""
+    finding = F.struct(*(text_or_empty(name).alias(name) for name in _FINDING_FIELDS))
+    described = F.expr(f"array({', '.join(features('finding').values())})")
+    added = {"id": F.xxhash64("finding"), "features": described}
+    return findings.withColumn("finding", finding).withColumns(added).drop("finding")
+
+
 def _split(docs: DataFrame, text: str, path: str | None) -> DataFrame:
     """Each `row` with the candidate `values` in its text, the `gaps` around them, and context."""
     content = text_or_empty(text)
