@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.llm.columns import text_or_empty
-from tallyline.llm.sampling import balanced_sample, excerpt
+from tallyline.llm.sampling import balanced_sample, training_stretches
 from tallyline.llm.tasks.byte_texts import ByteTexts
 from tallyline.llm.tasks.gru import ByteGru
 
@@ -29,28 +29,25 @@ class LanguageIdentifier:
         cls,
         docs: DataFrame,
         max_documents: int = 12_000,
-        excerpt_bytes: int = 1024,
         units: int = 16,
         steps: int = 400,
         seed: int = 0,
     ) -> "LanguageIdentifier":
         """Learn from `text` and `lang`, leaving out rows where either is null or has no letter.
 
-        The network is trained on one excerpt each of at most `max_documents` rows, which a hash
-        of `doc_id` picks evenly from all languages. Without any row, every text is `und`.
+        The network is trained on at most `max_documents` rows, which a hash of `doc_id` picks
+        evenly from all languages, and on any part of their texts. Without any, every text is `und`.
         """
         rows = docs.selectExpr("doc_id AS id", "string(lang) AS label", "text")
-        sample = (
-            balanced_sample(rows, max_documents, seed)
-            .where(F.col("text").rlike(_LETTER))
-            .select("label", excerpt(F.col("text"), excerpt_bytes).alias("text"))
-            .toArrow()
+        chosen = balanced_sample(rows, max_documents, seed).where(F.col("text").rlike(_LETTER))
+        sample, stretches = training_stretches(
+            chosen, steps * ByteGru.stretches_per_step, ByteGru.stretch_bytes
         )
         languages, labels = np.unique(sample["label"].to_numpy(), return_inverse=True)
         rng = np.random.default_rng(seed)
         network = ByteGru(max(len(languages), 1), units, rng)
         if len(languages) > 1:
-            network.fit(ByteTexts(sample["text"].combine_chunks()), labels, steps, rng)
+            network.fit(stretches, labels, steps, rng)
         return cls(tuple(languages), network)
 
     def identify(self, docs: DataFrame, text: str = "text") -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.llm.columns import text_or_empty
-from tallyline.llm.sampling import balanced_sample, excerpt
+from tallyline.llm.sampling import balanced_sample, training_stretches
 from tallyline.llm.tasks.byte_texts import ByteTexts
 from tallyline.llm.tasks.convnet import ByteConvNet
 
@@ -28,32 +28,27 @@ class QualityClassifier:
         docs: DataFrame,
         labels: DataFrame,
         max_documents: int = 8_000,
-        excerpt_bytes: int = 2048,
         filters: int = 48,
         steps: int = 700,
         seed: int = 0,
     ) -> "QualityClassifier":
         """Learn the `quality` in `labels` (1 good, 0 poor) from the `text` of equal `doc_id`.
 
-        The network is trained on one excerpt each of at most `max_documents` documents, picked
+        The network is trained on any part of at most `max_documents` documents, picked
         evenly from both classes, and its odds are then corrected to the true class sizes. Other
         labels and labels without a document are ignored. Without any, every text scores 0.5.
         """
         texts = docs.select(F.col("doc_id").alias("id"), text_or_empty("text").alias("text"))
         known = labels.selectExpr("doc_id AS id", "int(quality) AS label").where("label IN (0, 1)")
         chosen = balanced_sample(known.join(texts, "id", "left_semi"), max_documents, seed)
-        sample = (
-            texts.join(F.broadcast(chosen), "id")
-            .select("id", "label", "weight", excerpt(F.col("text"), excerpt_bytes).alias("text"))
-            .orderBy("id", "label", "text")
-            .limit(max_documents)
-            .toArrow()
-        )
+        found = texts.join(F.broadcast(chosen), "id").orderBy("id", "label", "text")
+        total, width = steps * ByteConvNet.stretches_per_step, ByteConvNet.stretch_bytes
+        sample, stretches = training_stretches(found.limit(max_documents), total, width)
         rng = np.random.default_rng(seed)
         network = ByteConvNet(filters, rng)
         if sample.num_rows:
             targets = sample["label"].to_numpy()
-            network.fit(ByteTexts(sample["text"].combine_chunks()), targets, steps, rng)
+            network.fit(stretches, targets, steps, rng)
             stands_for = dict(zip(targets, sample["weight"].to_numpy()))
             network.scale_odds(stands_for.get(1, 1.0) / stands_for.get(0, 1.0))
         return cls(network)

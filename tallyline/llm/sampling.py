@@ -1,9 +1,13 @@
 """Bounded, repeatable samples for fitting models. Models are always applied to every row."""
 
+import math
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.llm.columns import bind, uniform_draw
+from tallyline.llm.tasks.byte_texts import ByteTexts
 from tallyline.operators.groups import join_lookup
 from tallyline.storage import materialize
 
@@ -23,11 +27,20 @@ def balanced_sample(rows: DataFrame, max_rows: int, seed: int) -> DataFrame:
     return weighted.where(priority < 1).orderBy(priority, *rows.columns).limit(max_rows)
 
 
-def excerpt(text: Column, max_bytes: int) -> Column:
-    """Up to `max_bytes` consecutive bytes of a text, from a place that its hash picks."""
+def training_stretches(sample: DataFrame, total: int, width: int) -> tuple[pa.Table, ByteTexts]:
+    """A sample's other columns, and for each row equally many stretches of `width` bytes.
+
+    Spark draws the `total` that training will use from anywhere in each whole `text`, so what
+    reaches the driver does not depend on how long the texts are.
+    """
+    stored = materialize(sample.withColumn("seed", F.xxhash64("text")))
+    draws = F.sequence(F.lit(1), F.lit(math.ceil(total / max(stored.count(), 1))))
 
-    def cut(data: Column) -> Column:
-        places = F.greatest(F.length(data) - max_bytes + 1, F.lit(1))
-        return F.substring(data, F.pmod(F.hash(data), places) + 1, max_bytes)
+    def stretches(data: Column) -> Column:
+        places = F.greatest(F.length(data) - width + 1, F.lit(1))
+        starts = F.transform(draws, lambda draw: F.pmod(F.hash("seed", draw), places) + 1)
+        return F.transform(starts, lambda start: F.substring(data, start, width))
 
-    return bind(text.cast("binary"), cut)
+    drawn = stored.withColumn("text", bind(F.col("text").cast("binary"), stretches))
+    rows = drawn.toArrow().sort_by([("seed", "ascending"), ("label", "ascending")])
+    return rows.drop_columns("text"), ByteTexts(rows["text"].combine_chunks().flatten())

@@ -54,12 +54,14 @@ class ByteTexts:
             high = np.where(is_last, width, stride + margin).astype(np.int16)[:, None]
             yield Chunks(texts, symbols, (columns >= low) & (columns < high) & (symbols != PADDING))
 
-    def random_chunks(self, texts: np.ndarray, width: int, rng: np.random.Generator) -> np.ndarray:
-        """One chunk from anywhere in each of the numbered `texts`."""
-        places = np.maximum(self.lengths[texts] - width, 0) + 1
-        return self._read(texts, rng.integers(places), width)
+    def random_stretches(
+        self, chosen: np.ndarray, documents: int, width: int, rng: np.random.Generator
+    ) -> np.ndarray:
+        """Where each of some `documents` has equally many texts: one for every `chosen` one."""
+        each = len(self) // documents
+        return self._read(chosen * each + rng.integers(each, size=len(chosen)), 0, width)
 
-    def _read(self, texts: np.ndarray, offsets: np.ndarray, width: int) -> np.ndarray:
+    def _read(self, texts: np.ndarray, offsets: np.ndarray | int, width: int) -> np.ndarray:
         rows = sliding_window_view(self._data, width)[self._starts[texts] + offsets]
         filled = np.minimum(self.lengths[texts] - offsets, width).astype(np.int16)
         return np.where(np.arange(width, dtype=np.int16) < filled[:, None], rows, np.int16(PADDING))

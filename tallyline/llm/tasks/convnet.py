@@ -19,6 +19,8 @@ _TRAINING_TEXTS, _CHUNKS_PER_TEXT, _LEARNING_RATE = 48, 3, 0.02
 class ByteConvNet:
     """Tells texts of label 1 from texts of label 0."""
 
+    stretch_bytes, stretches_per_step = _CHUNK_BYTES, _TRAINING_TEXTS * _CHUNKS_PER_TEXT
+
     def __init__(self, filters: int, rng: np.random.Generator):
         window = _FILTER_BYTES * _EMBEDDING_SIZE
         self.weights = {
@@ -32,11 +34,12 @@ class ByteConvNet:
         }
 
     def fit(self, texts: ByteTexts, labels: np.ndarray, steps: int, rng: np.random.Generator):
-        """Learn the texts' labels, each time from a few random chunks of some of them."""
+        """Learn the documents' labels, each time from a few stretches of some of them."""
 
         def batch_gradients() -> Weights:
-            chosen = rng.integers(len(texts), size=_TRAINING_TEXTS)
-            symbols = texts.random_chunks(chosen.repeat(_CHUNKS_PER_TEXT), _CHUNK_BYTES, rng)
+            chosen = rng.integers(len(labels), size=_TRAINING_TEXTS)
+            repeated = chosen.repeat(_CHUNKS_PER_TEXT)
+            symbols = texts.random_stretches(repeated, len(labels), _CHUNK_BYTES, rng)
             return self.gradients(symbols, labels[chosen])
 
         minimise(self.weights, batch_gradients, steps, _LEARNING_RATE)

@@ -19,6 +19,8 @@ _CHUNK_BYTES, _CHUNK_OVERLAP, _CHUNKS_AT_ONCE = 384, 32, 768
 class ByteGru:
     """Gives each byte a probability for each of `classes` labels."""
 
+    stretch_bytes, stretches_per_step = _TRAINING_BYTES, _TRAINING_SEQUENCES
+
     def __init__(self, classes: int, units: int, rng: np.random.Generator):
         self.weights = {
             "inputs": random_weights(rng, 0.3, 3, 2 * SYMBOLS, units),
@@ -30,11 +32,11 @@ class ByteGru:
         self.weights["inputs"][:, PADDING::SYMBOLS] = 0
 
     def fit(self, texts: ByteTexts, labels: np.ndarray, steps: int, rng: np.random.Generator):
-        """Learn to give every byte its text's label, from random stretches of the texts."""
+        """Learn to give every byte its document's label, from stretches of the documents."""
 
         def batch_gradients() -> Weights:
-            chosen = rng.integers(len(texts), size=_TRAINING_SEQUENCES)
-            symbols = texts.random_chunks(chosen, _TRAINING_BYTES, rng)
+            chosen = rng.integers(len(labels), size=_TRAINING_SEQUENCES)
+            symbols = texts.random_stretches(chosen, len(labels), _TRAINING_BYTES, rng)
             lengths = rng.integers(2, _TRAINING_BYTES / _SHORTENED_SHARE, (len(chosen), 1))
             symbols[np.arange(_TRAINING_BYTES) >= lengths] = PADDING
             return self.gradients(symbols, labels[chosen])

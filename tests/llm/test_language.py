@@ -5,7 +5,7 @@ import pytest
 
 from tallyline.llm import queries
 from tallyline.llm.language import LanguageIdentifier
-from tallyline.llm.sampling import balanced_sample
+from tallyline.llm.sampling import balanced_sample, training_stretches
 from tests.builders import frame, values
 from tests.llm.corpus import DOCUMENT_SCHEMA, SYLLABLES, documents, prose, with_clashes
 
@@ -57,6 +57,13 @@ def test_a_sample_is_bounded_and_keeps_a_rare_label(any_spark):
     assert labels.count("rare") == 5 and 70 < labels.count("common") < 130
 
 
+def test_training_draws_from_the_whole_of_a_long_text(spark):
+    text = "".join(letter * 10_000 for letter in "abcdefghij")
+    _, stretches = training_stretches(frame(spark, [(1, text)], "label int, text string"), 300, 8)
+    symbols = np.concatenate([chunks.symbols for chunks in stretches.chunks(8, 0, 100)])
+    assert symbols.shape == (300, 8) and bytes(np.unique(symbols).tolist()) == b"abcdefghij"
+
+
 def test_held_out_documents_are_identified(spark, data_root):
     folder = data_root / "sf0.01"
     docs = spark.read.parquet(str(folder / "documents.parquet"))

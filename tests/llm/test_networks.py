@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tallyline.llm.tasks.byte_texts import PADDING, ByteTexts
+from tallyline.llm.tasks.byte_texts import PADDING, SYMBOLS, ByteTexts
 from tallyline.llm.tasks.convnet import ByteConvNet
 from tallyline.llm.tasks.gru import ByteGru
 
@@ -57,6 +57,42 @@ def test_the_convolutional_gradient_is_true():
     assert_gradients_match(network.weights, network.gradients(symbols, labels), loss)
 
 
+def sigmoid(value):
+    return 1 / (1 + np.exp(-value))
+
+
+def test_the_recurrent_network_equals_a_plain_forward_pass():
+    network, text = ByteGru(3, 4, np.random.default_rng(0)), "any text, é😀".encode()
+    inputs, recurrent, output, bias = network.weights.values()
+    odds = np.tile(bias.ravel(), (len(text), 1))
+    for direction, times in enumerate([range(len(text)), reversed(range(len(text)))]):
+        state = np.zeros(4)
+        for time in times:
+            given, recalled = inputs[:, direction * SYMBOLS + text[time]], state @ recurrent[:, direction]
+            reset, update = sigmoid(given[:2] + recalled[:2])
+            state = update * state + (1 - update) * np.tanh(given[2] + reset * recalled[2])
+            odds[time] += output[direction] @ state
+    chances = np.exp(odds) / np.exp(odds).sum(axis=1, keepdims=True)
+    means, _ = network.pool(ByteTexts(pa.array([text])))
+    assert means[0] == pytest.approx(chances.mean(axis=0), abs=1e-5)
+
+
+def test_the_convolutional_network_equals_a_plain_forward_pass():
+    rng = np.random.default_rng(0)
+    network, text = ByteConvNet(6, rng), rng.bytes(250)
+    weights = network.weights = {n: rng.normal(0, 0.3, w.shape) for n, w in network.weights.items()}
+
+    def log_odds(chunk: bytes) -> float:
+        embedded = weights["embedding"][[*chunk, *[PADDING] * (96 - len(chunk))]]
+        responses = [embedded[start : start + 5].ravel() @ weights["filters"] for start in range(92)]
+        pooled = np.maximum(np.max(responses, axis=0) + weights["filter_bias"], 0)
+        hidden = np.maximum(pooled @ weights["hidden"] + weights["hidden_bias"], 0)
+        return hidden @ weights["output"] + weights["bias"][0]
+
+    mean = np.average([log_odds(text[at : at + 96]) for at in (0, 92, 184)], weights=[94, 92, 64])
+    assert network.probabilities(ByteTexts(pa.array([text]))) == pytest.approx([sigmoid(mean)])
+
+
 def test_overlapping_chunks_own_every_byte_exactly_once():
     texts = [bytes(range(length)) for length in range(40)]
     owned = [b""] * len(texts)
