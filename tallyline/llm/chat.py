@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tallyline.llm.columns import text_or_empty, word_count
+from tallyline.llm.columns import text_or_empty
 from tallyline.llm.tasks.chat_windows import MARKER_TOKENS, SYSTEM, digest_windows, pack_sections
 from tallyline.operators.groups import Groups, row_number, running_sum, whole_group
 
-_TURN_ORDER = ("is_unnumbered", "turn", "role", "text", "tokens")
+# Narrow keys only, because a hot conversation is cut at sampled values of them.
+_TURN_ORDER = ("is_unnumbered", "turn", "tokens", "digest")
 _WINDOW_COLUMNS = (
     "first_turn long, repeated_turns int, new_turns int, n_tokens long, text string,"
     " loss_spans array<struct<start:int, end:int>>"
@@ -29,8 +30,8 @@ _DIGEST_COLUMNS = (
 
 def format_windows(
     turns: DataFrame,
-    max_tokens: int = 512,
-    history_tokens: int = 128,
+    max_tokens: int = 4096,
+    history_tokens: int = 1024,
     tokens: Column | None = None,
     section_windows: int = 64,
 ) -> DataFrame:
@@ -41,25 +42,31 @@ def format_windows(
     follow, beginning with the conversation's `first_turn`-th. Every turn is new exactly once, and
     `loss_spans` (code points from 0, end excluded) cover only the texts of new assistant turns.
 
-    A turn costs its markers plus `tokens`, by default its words. `n_tokens` exceeds `max_tokens`
-    only if a single turn, with the system turn, does; turns are never cut. A window also ends
+    A turn costs its markers plus `tokens`. By default these are the bytes that it is written in,
+    which no byte-level tokenizer exceeds in any script. `n_tokens` is above `max_tokens` only if a
+    single turn, with the system turn, is; turns of any length are never cut. A window also ends
     with its section, which spans `section_windows` budgets.
 
-    Turns go by `turn` with nulls last, then role, then text; repeated rows are separate turns.
-    Null roles and texts are empty, null ids form one conversation, and other columns are ignored.
+    Turns go by `turn` with nulls last, then by cost, then by a hash; repeated rows are separate
+    turns. Null roles and texts are empty, null ids form one conversation, other columns are
+    ignored, and an empty table has no windows.
     """
     if not 0 <= history_tokens < max_tokens:
         raise ValueError("the history must be shorter than a window")
-    counted = word_count("text") if tokens is None else F.greatest(tokens.cast("long"), F.lit(0))
+    role, text = text_or_empty("role"), text_or_empty("text")
+    # Escaping adds at most one byte to each '<'.
+    written = F.replace(F.concat(role, text, F.lit("\n")), F.lit("<"), F.lit("<\\"))
+    counted = F.octet_length(written) if tokens is None else F.greatest(tokens, F.lit(0))
     rows = turns.select(
         F.struct("conv_id").alias("conversation"),
         F.isnull("turn").alias("is_unnumbered"),
         "turn",
-        text_or_empty("role").alias("role"),
-        text_or_empty("text").alias("text"),
-        (counted + MARKER_TOKENS).alias("tokens"),
+        role.alias("role"),
+        text.alias("text"),
+        (counted.cast("long") + MARKER_TOKENS).alias("tokens"),
+        F.xxhash64(role, text).alias("digest"),
     )
-    this_turn = f"struct({', '.join(_TURN_ORDER)})"
+    this_turn = f"struct({', '.join(_TURN_ORDER)}, role, text)"
     conversations = Groups(rows, ["conversation"], _TURN_ORDER)
     placed = conversations.with_columns(
         rows,

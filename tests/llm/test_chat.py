@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tallyline.llm.chat import conversation_digests, format_windows
+from tallyline.llm.columns import word_count
 from tallyline.llm.tasks.chat_windows import escape, parse, unescape
 from tests.builders import frame, values
 from tests.llm.corpus import with_clashes
@@ -36,7 +37,7 @@ def test_windows_retain_the_system_turn_and_mask_repeated_history(spark):
     roles = ["system", *["user", "assistant"] * 4]
     turns = frame(spark, [(1, n, role, f"{role[0]}{n}") for n, role in enumerate(roles)], SCHEMA)
 
-    windows = format_windows(turns, max_tokens=16, history_tokens=4).orderBy("first_turn").collect()
+    windows = format_windows(turns, 16, 4, word_count("text")).orderBy("first_turn").collect()
 
     texts = [" ".join(text for _, text in parse(window.text)) for window in windows]
     assert texts == ["s0 u1 a2 u3", "s0 u3 a4 u5", "s0 u5 a6 u7", "s0 u7 a8"]
@@ -54,7 +55,7 @@ def test_a_hot_conversation_is_cut_into_sections_without_loss(spark, crowded_spa
     chance.shuffle(rows)
 
     whole, split = (
-        format_windows(frame(session, rows, SCHEMA), 60, 20, section_windows=3)
+        format_windows(frame(session, rows, SCHEMA), 60, 20, word_count("text"), section_windows=3)
         .where("conv_id = 1")
         .orderBy("first_turn")
         .collect()
@@ -90,6 +91,18 @@ def test_odd_rows_have_a_fixed_order_and_read_back(any_spark):
     assert values(digests, *columns) == [(None, 6, sha256(read), 16, sha256("b<say>b<say>last"))]
 
 
+def test_the_budget_holds_without_spaces_and_the_plan_holds_no_turn_text(crowded_spark, capsys):
+    turns = crowded_spark.range(300).selectExpr(
+        "1 AS conv_id", "id AS turn", "'user' AS role", "repeat('中文', 50 + id % 2) AS text"
+    )
+    windows = format_windows(turns, max_tokens=1000, history_tokens=400)
+    windows.explain("extended")
+    plan = capsys.readouterr().out
+    assert "_slice" in plan and "中文中文" not in plan
+    sizes = [sum(len(text.encode()) for _, text in parse(row.text)) for row in windows.collect()]
+    assert len(sizes) > 100 and max(sizes) <= 1000
+
+
 def test_the_callers_token_counts_are_used(spark):
     turns = frame(spark, [(1, 0, "user", "abcdefg"), (1, 1, "user", None)], SCHEMA)
     assert values(format_windows(turns, tokens=F.length("text")), "n_tokens") == [13]
