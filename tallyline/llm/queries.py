@@ -13,6 +13,7 @@ from tallyline.llm.quality import KEEP_THRESHOLD, QualityClassifier
 from tallyline.llm.secret_examples import starter_findings
 from tallyline.llm.secret_scan import SecretScanner
 from tallyline.llm.simhash import SimHash
+from tallyline.llm.spotsigs import SpotSigs
 from tallyline.llm.vocabulary import Vocabulary
 from tallyline.llm.whitening import Grid, Whitening
 from tallyline.sources.tables import read_table, read_tables
@@ -74,6 +75,11 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.expr("lower(lpad(hex(fingerprint), 16, '0'))"))
 
 
+def fingerprint_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its SpotSigs fingerprint, and the smallest id among those that resemble it."""
+    return SpotSigs().groups(read_table(spark, data_dir, "documents"))
+
+
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten nearest of all embeddings, for each one whose id is divisible by 100."""
     embeddings = read_table(spark, data_dir, "embeddings")

@@ -1,7 +1,7 @@
 """SpotSigs document fingerprints (Theobald, Siddharth and Paepcke, 2008).
 
 Common words occur in running prose but hardly in menus or adverts, so the content words that
-follow them describe what a page says and not what surrounds it.
+follow them describe what a page says more than what surrounds it.
 """
 
 import math
@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.llm.columns import bind, text_or_empty
+from tallyline.llm.id_order import in_id_ranges, of_next
+from tallyline.operators.components import connected_components
 from tallyline.operators.groups import Groups
 from tallyline.storage import materialize
 
@@ -27,23 +29,24 @@ COMMON_WORDS = tuple(
 _WORD = r"[\p{L}\p{M}\p{N}]+"
 # Guards comparisons with a threshold against rounding, always in favour of comparing a pair.
 _SLACK = 1e-9
+_BUCKET = ["signature", "band"]
 
 
 @dataclass(frozen=True)
 class SpotSigs:
     """A signature is an anchor with `chain_length` content words, `spot_distance` apart.
 
-    The first content word starts a chain as well. So does every word before the first anchor, and
-    every word in a run of `min_bare_run` or more without one. Lists and other languages are thus
-    signed wherever they stand, and an edit changes only the signatures around it.
-    Pairs that cannot reach a Jaccard similarity of `threshold` are pruned.
+    So that lists and other languages are signed too, the first content word starts a chain, and
+    so does one in `extra_starts` of all content words. That goes by a word's own hash, so an edit
+    changes only the signatures around it. Pairs that cannot reach a Jaccard similarity of
+    `threshold` are pruned. Texts of any length are read whole, and an empty table stays empty.
     """
 
     threshold: float = 0.8
     anchors: tuple[str, ...] = COMMON_WORDS
     chain_length: int = 2
     spot_distance: int = 1
-    min_bare_run: int = 20
+    extra_starts: int = 3
 
     def __post_init__(self):
         if not 0 < self.threshold <= 1:
@@ -93,33 +96,59 @@ class SpotSigs:
         )
         return F.when(adjacent & self._lengths_allow(*sizes), jaccard).otherwise(0.0)
 
-    def similar_fingerprints(self, fingerprints: DataFrame) -> DataFrame:
-        """Each `fingerprint` and larger `other_fingerprint` with at least the threshold's likeness.
+    def beside_next(self, docs: DataFrame) -> DataFrame:
+        """The `fingerprints` of `doc_id` and `text`, with the `next_text` and how `near_next` it is.
 
-        The input is the result of `fingerprints`, which also says which documents each one stands
-        for; so copies are never expanded into pairs. Sets meet only within a length partition and
-        under one of their rarest signatures, of which similar sets must share one.
+        See `of_next` for the order. Null texts are empty, and other columns are left out.
+        """
+        printed = self.fingerprints(in_id_ranges(docs))
+        paired = printed.withColumns({"next_text": of_next("text"), "next": of_next("signatures")})
+        near_next = self.likeness(F.col("signatures"), F.col("next")).alias("near_next")
+        own = paired.where("NOT is_lent")
+        return own.select("doc_id", "text", "signatures", "fingerprint", "next_text", near_next)
+
+    def groups(self, docs: DataFrame, text: str = "text") -> DataFrame:
+        """Per row: `doc_id`, `fingerprint` and `component_id`, the smallest id that links reach.
+
+        Texts are linked if their likeness reaches the threshold, and wordless ones are one group.
+        Repeated rows stay repeated, a null id names no group, and other columns are ignored.
+        """
+        signed = self.fingerprints(docs, text).select("doc_id", "fingerprint", "signatures")
+        printed = materialize(signed)
+        distinct = printed.drop("doc_id").dropDuplicates(["fingerprint"])
+        sets = materialize(distinct.withColumn("node", F.monotonically_increasing_id()))
+        leaders = sets.join(connected_components(self._links(sets)), "node", "left")
+        led = leaders.selectExpr("fingerprint", "coalesce(leader, node) AS leader")
+        members = materialize(_join(printed.drop("signatures"), led, ["fingerprint"], "doc_id"))
+        firsts = members.groupBy("leader").agg(F.min("doc_id").alias("component_id"))
+        named = _join(members, firsts, ["leader"], "doc_id")
+        return named.select("doc_id", "fingerprint", "component_id")
+
+    def _links(self, sets: DataFrame) -> DataFrame:
+        """Enough pairs (`node`, `other`) to connect all similar sets.
+
+        Sets meet within a length partition and under one of their rarest signatures, of which
+        similar sets must share one. At first each meets only the first of its bucket, which
+        connects a crowd of near copies in linear time. Then only sets that are still apart meet.
         """
-        sets = materialize(
-            fingerprints.select("fingerprint", "signatures").dropDuplicates(["fingerprint"])
-        )
         postings = materialize(self._rarest_signatures(sets))
-        probes = postings.withColumn("band", F.explode(F.expr("sequence(band - 1, band + 1)")))
-        others = probes.toDF("signature", "band", "other_fingerprint", "other_size")
-        candidates = (
-            Groups(postings, ["signature", "band"], ["fingerprint"])
-            .join(postings, others, "inner")
-            .where("fingerprint < other_fingerprint")
-            .where(self._lengths_allow(F.col("size"), F.col("other_size")))
-            .select("fingerprint", "other_fingerprint")
-            .distinct()
-        )
-        pairs = candidates.join(sets, "fingerprint").join(
-            sets.toDF("other_fingerprint", "other_signatures"), "other_fingerprint"
-        )
-        likeness = self.likeness(F.col("signatures"), F.col("other_signatures"))
-        scored = pairs.select("fingerprint", "other_fingerprint", likeness.alias("likeness"))
-        return scored.where(F.col("likeness") >= self.threshold)
+        firsts = postings.groupBy(_BUCKET).agg(F.min("node").alias("other"))
+        stars = self._similar(_join(postings, firsts, _BUCKET, "node"), sets)
+        led = postings.join(connected_components(stars), "node", "left")
+        members = materialize(led.withColumn("leader", F.coalesce("leader", "node")))
+        present = members.select(*_BUCKET, F.col("leader").alias("facing")).distinct()
+        probes = materialize(_join(members, present, _BUCKET, "node").where("leader < facing"))
+        faced = members.selectExpr(*_BUCKET, "leader AS facing", "node AS other")
+        return stars.union(self._similar(_join(faced, probes, [*_BUCKET, "facing"], "other"), sets))
+
+    def _similar(self, candidates: DataFrame, sets: DataFrame) -> DataFrame:
+        distinct = materialize(candidates.select("node", "other").where("node <> other").distinct())
+        pairs = distinct
+        for end, facing in (("node", "other"), ("other", "node")):
+            side = sets.selectExpr(f"node AS {end}", f"signatures AS of_{end}")
+            pairs = Groups(distinct, [end], [facing]).join(pairs, side, "inner")
+        is_similar = self.likeness(F.col("of_node"), F.col("of_other")) >= self.threshold
+        return materialize(pairs.where(is_similar).select("node", "other"))
 
     def _chains(self, words: Column, spots: Column, content: Column) -> Column:
         """The signatures at `spots`, the places of the anchors among `words`."""
@@ -128,42 +157,33 @@ class SpotSigs:
             steps = range(1, self.chain_length + 1)
             return [F.get(content, first + (step * self.spot_distance - 1)) for step in steps]
 
+        def unanchored(word: Column, at: Column) -> Column:
+            is_start = (at == 0) | (F.crc32(word) % self.extra_starts == 0)
+            return F.when(is_start, F.xxhash64(word, *chain(at + 1)))
+
         # Before the nth anchor lie n anchors, and all other words before it are content words.
         anchored = F.transform(spots, lambda at, nth: F.xxhash64(words[at], *chain(at - nth)))
-        starts = self._unanchored_starts(spots, F.size(content))
-        unanchored = F.transform(starts, lambda at: F.xxhash64(content[at], *chain(at + 1)))
-        return F.concat(anchored, unanchored)
-
-    def _unanchored_starts(self, spots: Column, content_words: Column) -> Column:
-        """The places, among the content words, of those that start a chain themselves."""
-
-        def up_to_anchor(first: Column, nth: Column, shortest: int) -> Column:
-            end = F.coalesce(F.get(spots, nth) - nth, content_words)
-            return F.when(end - first >= shortest, F.sequence(first, end - 1))
-
-        zero = F.lit(0)
-        opening = F.coalesce(up_to_anchor(zero, zero, 1), F.when(content_words > 0, F.array(zero)))
-        shortest = max(self.min_bare_run, 1)
-        runs = F.transform(spots, lambda at, nth: up_to_anchor(at - nth, nth + 1, shortest))
-        return F.flatten(F.array_compact(F.concat(F.array(opening), runs)))
+        return F.concat(anchored, F.array_compact(F.transform(content, unanchored)))
 
     def _lengths_allow(self, first: Column, second: Column) -> Column:
         return F.least(first, second) >= (self.threshold - _SLACK) * F.greatest(first, second)
 
     def _rarest_signatures(self, sets: DataFrame) -> DataFrame:
-        """Of each set, one signature more than a similar set can lack, rarest first."""
-        listed = sets.select(
-            "fingerprint",
-            F.size("signatures").alias("size"),
-            self.length_partition(F.col("signatures")).alias("band"),
-            "signatures",
-        ).selectExpr("* EXCEPT (signatures)", "explode(signatures) AS signature")
-        counts = listed.groupBy("signature").count()
-        counted = Groups(listed, ["signature"], ["fingerprint"]).join(listed, counts)
-        place = "row_number() OVER (PARTITION BY fingerprint ORDER BY count, signature)"
+        """Of each set, one signature more than a similar set can lack, in its band and the next."""
+        band = self.length_partition(F.col("signatures")).alias("band")
+        sized = sets.select("node", F.size("signatures").alias("size"), band, "signatures")
+        listed = sized.selectExpr("* EXCEPT (signatures)", "explode(signatures) AS signature")
+        counted = _join(listed, listed.groupBy("signature").count(), ["signature"], "node")
+        place = "row_number() OVER (PARTITION BY node ORDER BY count, signature)"
         spare = F.col("size") - F.ceil((self.threshold - _SLACK) * F.col("size"))
         rarest = counted.selectExpr("*", f"{place} AS place").where(F.col("place") <= spare + 1)
-        return rarest.where("count > 1").select("signature", "band", "fingerprint", "size")
+        bands = "explode(array(band, band + 1)) AS band"
+        return rarest.where("count > 1").selectExpr("signature", bands, "node")
+
+
+def _join(rows: DataFrame, others: DataFrame, keys: list[str], spread_by: str) -> DataFrame:
+    """An inner join in which the `rows` of a hot key are spread over many tasks."""
+    return Groups(rows, keys, [spread_by]).join(rows, others, "inner")
 
 
 def digest(signatures: Column) -> Column:

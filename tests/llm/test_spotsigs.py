@@ -2,10 +2,10 @@
 
 import random
 import re
-from itertools import combinations, pairwise
+import zlib
+from itertools import combinations
 
 import pytest
-from pyspark.sql import functions as F
 
 from tallyline.llm.spotsigs import COMMON_WORDS, SpotSigs
 from tests.builders import frame, values
@@ -13,15 +13,12 @@ from tests.llm.corpus import documents, physical_plan, prose, with_clashes
 
 
 def spots(text: str, spot_distance: int = 1) -> set[tuple[str, ...]]:
-    """The chains of each anchor, the first content word, and opening or long bare runs."""
+    """The chains of each anchor, of the first content word, and of a third of the others."""
     words = text.split()
-    opening = next(place for place, word in enumerate(words) if word not in COMMON_WORDS)
-    anchors = [place for place, word in enumerate(words) if word in COMMON_WORDS]
-    runs = [range(a + 1, b) for a, b in pairwise([-1, *anchors, len(words)])]
-    bare = {place for run in runs if run.start == 0 or len(run) >= 20 for place in run}
+    opening = next((place for place, word in enumerate(words) if word not in COMMON_WORDS), None)
     found = set()
     for place, word in enumerate(words):
-        if word in COMMON_WORDS or place == opening or place in bare:
+        if word in COMMON_WORDS or place == opening or zlib.crc32(word.encode()) % 3 == 0:
             content = [later for later in words[place + 1 :] if later not in COMMON_WORDS]
             found.add((word, *content[spot_distance - 1 :: spot_distance][:2]))
     return found
@@ -44,18 +41,54 @@ def test_likeness_is_the_jaccard_similarity_of_the_chains(spark, spot_distance):
     assert found == [jaccard(*(spots(text, spot_distance) for text in pair)) for pair in pairs]
 
 
-def test_case_punctuation_and_menus_do_not_count_but_lists_are_told_apart(spark):
+def test_case_and_punctuation_do_not_count_and_menus_hardly(spark):
     article = prose(1, 60) + " last words"
     pairs = {
         (article, article.upper().replace(" ", ",\n")): 1.0,
-        (f"{article} Home | News", f"{article} Login | Cart | Help"): 1.0,
+        (f"{article} Home | News", f"{article} Login | Cart | Help"): pytest.approx(1, abs=0.15),
         (None, "?!"): 1.0,
         ("", "word"): 0.0,
-        ("red green blue black", "red green blue white"): 1 / 7,
+        ("red green blue", "red green white"): 0.0,
     }
     assert likeness(spark, SpotSigs(0.1), *pairs) == list(pairs.values())
 
 
+def test_one_word_added_anywhere_in_a_list_leaves_it_alike(spark):
+    items = [f"item{number}" for number in range(40)]
+    pairs = [
+        (" ".join(items[:size]), " ".join([*items[:place], word, *items[place:size]]))
+        for size in (19, 20, 40)
+        for place in range(size + 1)
+        for word in ("the", "extra")
+    ]
+    found = likeness(spark, SpotSigs(0.1), *pairs)
+    assert found == [jaccard(*map(spots, pair)) for pair in pairs]
+    assert min(found) >= 0.5 and sum(found) / len(found) > 0.8
+
+
+def test_texts_that_agree_only_just_after_their_anchors_are_unlike(spark):
+    def text(filler: str) -> str:
+        runs = (" ".join(f"{filler}{run}x{n}" for n in range(17)) for run in range(20))
+        return " ".join(f"the first{n} second{n} {run}" for n, run in enumerate(runs))
+
+    assert likeness(spark, SpotSigs(0.02), (text("a"), text("b"))) < [0.2]
+
+
+def test_the_next_document_is_defined_for_null_and_repeated_ids(spark):
+    rows = [(None, "no id"), (3, None), (5, "five"), (5, "also five"), (9, "nine")]
+    tables = (frame(spark, given, "doc_id long, text string") for given in (rows, rows[::-1]))
+    found, backwards = (values(SpotSigs().beside_next(t), "text", "next_text") for t in tables)
+    following = dict(found)
+    assert found == backwards and sorted(following) == sorted(following.values())
+    assert (following["no id"], following[""]) == ("nine", "no id")
+
+
+def test_each_document_is_compared_with_the_next_smaller_id(spark):
+    texts = [f"{prose(n // 2, 30)} {prose(n + 500, 10)}" for n in range(300)]
+    found = values(SpotSigs(0.02).beside_next(documents(spark, texts)), "doc_id", "near_next")
+    assert found == [(n, jaccard(spots(texts[n]), spots(texts[n - 1]))) for n in range(300)]
+
+
 def test_a_list_stays_alike_when_prose_or_one_anchor_is_added(spark):
     items = [f"item{number}" for number in range(100)]
     listing, short = " ".join(items), " ".join(items[:19])
@@ -72,8 +105,7 @@ def test_a_list_stays_alike_when_prose_or_one_anchor_is_added(spark):
 def test_matching_finds_a_list_with_prose_appended(spark):
     listing = " ".join(f"item{number}" for number in range(100))
     texts = [listing, f"{listing} this is the end of the list and of the page", "of the"]
-    fingerprints = SpotSigs().fingerprints(documents(spark, texts))
-    assert SpotSigs().similar_fingerprints(fingerprints).count() == 1
+    assert values(SpotSigs().groups(documents(spark, texts)), "component_id") == [0, 0, 2]
 
 
 def test_sets_of_unlike_length_are_pruned(spark):
@@ -85,15 +117,16 @@ def test_sets_of_unlike_length_are_pruned(spark):
 def test_matching_finds_what_comparing_all_pairs_finds(any_spark):
     chance = random.Random(0)
     texts = [prose(seed % 6, chance.randint(60, 110)) for seed in range(48)] + [prose(0, 80)] * 30
-    spotsigs = SpotSigs()
-    fingerprints = spotsigs.fingerprints(documents(any_spark, [*texts, None, ""]))
+    firsts, sets = list(range(len(texts))), list(map(spots, texts))
+    for one, other in combinations(range(len(texts)), 2):
+        if jaccard(sets[one], sets[other]) >= 0.8:
+            low, high = sorted((firsts[one], firsts[other]))
+            firsts = [low if first == high else first for first in firsts]
 
-    found = values(spotsigs.similar_fingerprints(fingerprints))
+    docs = with_clashes(documents(any_spark, [*texts, None, ""]), "node", "leader", "signatures")
+    found = values(SpotSigs().groups(docs), "doc_id", "component_id")
 
-    named = values(fingerprints.where("text <> ''"), "fingerprint", "text")
-    sets = {fingerprint: spots(text) for fingerprint, text in named}
-    everything = [(a, b, jaccard(sets[a], sets[b])) for a, b in combinations(sets, 2)]
-    assert found == [pair for pair in everything if pair[2] >= 0.8] and len(found) > 20
+    assert found == list(enumerate([*firsts, len(texts), len(texts)])) and 6 <= len(set(firsts)) < 20
 
 
 def test_a_long_text_counts_to_its_end_and_only_spark_functions_run(spark, capsys):
@@ -107,5 +140,5 @@ def test_a_long_text_counts_to_its_end_and_only_spark_functions_run(spark, capsy
 
 
 def test_an_empty_table_has_no_matches(spark):
-    fingerprints = SpotSigs().fingerprints(documents(spark, []).withColumn("text", F.lit(None)))
-    assert SpotSigs().similar_fingerprints(fingerprints).collect() == []
+    docs = documents(spark, [])
+    assert SpotSigs().groups(docs).collect() == SpotSigs().beside_next(docs).collect() == []
