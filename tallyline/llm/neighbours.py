@@ -8,7 +8,7 @@ hold by the footrule distance between the two orders, and measures the best of t
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -36,8 +36,8 @@ class PermutationIndex:
     """The `pivots`, and the stored `entries`: `vec_id`, `vector` and `permutation`.
 
     Inputs have the columns `vec_id` and `embedding`; others are ignored. A row takes no part if
-    its id is null, if its vector is null, empty or zero or holds a null or non-finite value, or
-    if the vector has another length than most indexed ones. Repeated rows count once.
+    its id is null, or if its vector is null, empty or zero or holds a null or non-finite value.
+    Repeated rows count once. An index holds vectors of one length; see `nearest_neighbours`.
     """
 
     pivots: np.ndarray
@@ -61,10 +61,12 @@ class PermutationIndex:
             raise ValueError("pivots are numbered in 15 bits")
         usable = _usable_vectors(embeddings)
         lengths = usable.groupBy(F.size("vector").alias("length")).count()
-        length, rows = lengths.orderBy(F.desc("count"), "length").first() or (0, 0)
+        (length, rows), *others = lengths.take(2) or [(0, 0)]
+        if others:
+            raise ValueError("the vectors of one index must be equally long")
         wanted = min(max(_MIN_PIVOTS, _PIVOTS_PER_ROOT_OF_ROWS * math.isqrt(rows)), max_pivots)
         draw = uniform_draw(seed, "vec_id")
-        sample = _sample(usable.where(F.size("vector") == length), rows, wanted, draw)
+        sample = _sample(usable, rows, wanted, draw)
         pivots = np.unique(as_matrix(sample["vector"]), axis=0) if rows else np.empty((0, 0))
         kept = min(permutation_length, len(pivots))
         return cls(pivots, kept, _describe(usable, pivots, kept))
@@ -190,6 +192,16 @@ class PermutationIndex:
         return _best(self.entries.drop("permutation").mapInArrow(scan, _FOUND), k)
 
 
+def nearest_neighbours(embeddings: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
+    """`PermutationIndex.search` for vectors of any lengths, each among those as long as itself.
+
+    Without queries, or without other rows, the result is empty.
+    """
+    lengths = _usable_vectors(queries).select(F.size("vector")).distinct().collect() or [(0,)]
+    comparable = (embeddings.where(F.size("embedding") == length) for (length,) in lengths)
+    return reduce(DataFrame.union, (PermutationIndex.build(c).search(queries, k) for c in comparable))
+
+
 def _share_found(truth: DataFrame, found: DataFrame) -> float:
     hits = found.selectExpr("query_id", "vec_id", "1 AS hit")
     checked = truth.join(hits, ["query_id", "vec_id"], "left")

@@ -8,7 +8,7 @@ from tallyline.llm.columns import constant, word_count
 from tallyline.llm.infilling import FillInMiddle
 from tallyline.llm.language import LanguageIdentifier
 from tallyline.llm.line_dedup import drop_repeated_lines
-from tallyline.llm.neighbours import PermutationIndex
+from tallyline.llm.neighbours import nearest_neighbours
 from tallyline.llm.quality import KEEP_THRESHOLD, QualityClassifier
 from tallyline.llm.secret_examples import starter_findings
 from tallyline.llm.secret_scan import SecretScanner
@@ -83,7 +83,7 @@ def fingerprint_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten nearest of all embeddings, for each one whose id is divisible by 100."""
     embeddings = read_table(spark, data_dir, "embeddings")
-    return PermutationIndex.build(embeddings).search(embeddings.where("vec_id % 100 = 0"))
+    return nearest_neighbours(embeddings, embeddings.where("vec_id % 100 = 0"))
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
