@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tallyline.llm.columns import bind, constant, text_or_empty
-from tallyline.llm.memory import release_finished_work, shorten_plan_descriptions
 from tallyline.llm.tasks.words import fill_in_known, portions, split_words, token_bonds
 from tallyline.llm.vocabulary import Vocabulary
 from tallyline.session import shuffle_partitions
@@ -50,15 +49,13 @@ def encode(
     Every row is encoded on its own, repeated rows included. Null and empty texts give no tokens,
     and the strings of special tokens are ordinary text. Up to `max_common_words`, found in about
     `sample_bytes` of the texts, are encoded in advance; that saves work and changes no result.
-    The rank map is a large literal, so this calls `shorten_plan_descriptions` on the session.
+    An empty table stays empty. The rank map is a large literal; `memory` helps a small driver.
     """
-    shorten_plan_descriptions(docs.sparkSession)
     texts = docs.select(text_or_empty(text).alias("text"))
     fold = partial(_fold_merges, vocabulary, _rank_map(vocabulary))
     # Stored apart: a plan with shuffles is described anew at every stage, rank map and all.
     common = materialize(_common_words(texts, max_common_words, sample_bytes))
     read_known = _task_reader(materialize(common.withColumn("token_ids", fold(F.col("word")))))
-    release_finished_work(docs.sparkSession)
     bonds = token_bonds(vocabulary.ranks)
 
     @F.arrow_udf("runs array<array<int>>, new_words array<binary>, gaps array<int>")

@@ -8,6 +8,7 @@ from tallyline.llm.columns import constant, word_count
 from tallyline.llm.infilling import FillInMiddle
 from tallyline.llm.language import LanguageIdentifier
 from tallyline.llm.line_dedup import drop_repeated_lines
+from tallyline.llm.memory import release_finished_work, shorten_plan_descriptions
 from tallyline.llm.neighbours import nearest_neighbours
 from tallyline.llm.quality import KEEP_THRESHOLD, QualityClassifier
 from tallyline.llm.secret_examples import starter_findings
@@ -33,7 +34,10 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     vocabulary = Vocabulary.load()
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     packed = [token_id.to_bytes(4, "little") for token_id in range(len(vocabulary.pieces()))]
-    return bpe.encode(docs, vocabulary).select(
+    shorten_plan_descriptions(spark)
+    encoded = bpe.encode(docs, vocabulary)
+    release_finished_work(spark)
+    return encoded.select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(bpe.concatenate_pieces("token_ids", packed), 256).alias("ids_sha256"),
