@@ -1,10 +1,12 @@
 """From raw documents to the tokens of a training mix.
 
 Every stage takes a session, the documents that the stage before it kept, and the data folder.
-All but the last return the columns they were given, and an empty table stays empty.
+All but the last return the columns they were given, whatever their names. Texts of any length
+are read whole, repeated rows are treated alike, and an empty table stays empty.
 """
 
 from collections.abc import Callable
+from contextlib import ExitStack
 from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tallyline.llm import bpe, mixing
 from tallyline.llm.columns import text_or_empty, word_count
-from tallyline.llm.memory import release_finished_work
+from tallyline.llm.memory import release_finished_work, shorten_plan_descriptions
 from tallyline.llm.quality import QualityClassifier
 from tallyline.llm.queries import SOURCE_WEIGHTS
 from tallyline.llm.secret_examples import starter_findings
@@ -20,7 +22,7 @@ from tallyline.llm.secret_scan import SecretScanner
 from tallyline.llm.simhash import SimHash
 from tallyline.llm.vocabulary import Vocabulary
 from tallyline.sources.tables import read_table, read_tables
-from tallyline.storage import materialize
+from tallyline.storage import materialize, temporary_table
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
@@ -65,11 +67,17 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 @_stage
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each row's text by `token_ids`, and say whether they decode to it. Null has none."""
+    """Replace each row's text by `token_ids`, and say whether they decode to it. Null has none.
+
+    Columns named `token_ids`, `n_tokens` or `round_trips` are replaced.
+    """
     vocabulary = Vocabulary.load()
+    shorten_plan_descriptions(spark)
+    encoded = bpe.encode(docs, vocabulary)
+    release_finished_work(spark)
     round_trips = bpe.decode("token_ids", vocabulary) == text_or_empty("text").cast("binary")
     added = {"n_tokens": F.size("token_ids").cast("long"), "round_trips": round_trips}
-    return bpe.encode(docs, vocabulary).withColumns(added).drop("text")
+    return encoded.withColumns(added).drop("text")
 
 
 STAGES = [
@@ -82,8 +90,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents, storing each result in the shared folder."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    """Apply all stages to the folder's documents.
+
+    Each result is stored in the shared folder, and freed once the next stage has stored its own.
+    """
+    docs, stored_input = read_table(spark, sf_dir, "documents"), ExitStack()
+    for _, stage in STAGES[:-1]:
+        with stored_input.pop_all():
+            docs = stored_input.enter_context(temporary_table(stage(spark, docs, sf_dir)))
+    with stored_input:
+        return materialize(STAGES[-1][1](spark, docs, sf_dir))
