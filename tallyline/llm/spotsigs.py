@@ -46,7 +46,7 @@ class SpotSigs:
     anchors: tuple[str, ...] = COMMON_WORDS
     chain_length: int = 2
     spot_distance: int = 1
-    extra_starts: int = 3
+    extra_starts: int = 2
 
     def __post_init__(self):
         if not 0 < self.threshold <= 1:

@@ -13,12 +13,12 @@ from tests.llm.corpus import documents, physical_plan, prose, with_clashes
 
 
 def spots(text: str, spot_distance: int = 1) -> set[tuple[str, ...]]:
-    """The chains of each anchor, of the first content word, and of a third of the others."""
+    """The chains of each anchor, of the first content word, and of half the others."""
     words = text.split()
     opening = next((place for place, word in enumerate(words) if word not in COMMON_WORDS), None)
     found = set()
     for place, word in enumerate(words):
-        if word in COMMON_WORDS or place == opening or zlib.crc32(word.encode()) % 3 == 0:
+        if word in COMMON_WORDS or place == opening or zlib.crc32(word.encode()) % 2 == 0:
             content = [later for later in words[place + 1 :] if later not in COMMON_WORDS]
             found.add((word, *content[spot_distance - 1 :: spot_distance][:2]))
     return found
