@@ -36,17 +36,20 @@ _BUCKET = ["signature", "band"]
 class SpotSigs:
     """A signature is an anchor with `chain_length` content words, `spot_distance` apart.
 
-    So that lists and other languages are signed too, the first content word starts a chain, and
-    so does one in `extra_starts` of all content words. That goes by a word's own hash, so an edit
-    changes only the signatures around it. Pairs that cannot reach a Jaccard similarity of
-    `threshold` are pruned. Texts of any length are read whole, and an empty table stays empty.
+    So that lists and other languages are signed too, some content words start a chain: the first,
+    one in `extra_starts` by the word's own hash, and any that has no anchor among the
+    `anchor_reach` words before it. An edit thus changes only the signatures around it.
+
+    Pairs that cannot reach a Jaccard similarity of `threshold` are pruned. Texts of any length
+    are read whole, and an empty table stays empty.
     """
 
     threshold: float = 0.8
     anchors: tuple[str, ...] = COMMON_WORDS
     chain_length: int = 2
     spot_distance: int = 1
-    extra_starts: int = 2
+    extra_starts: int = 3
+    anchor_reach: int = 6
 
     def __post_init__(self):
         if not 0 < self.threshold <= 1:
@@ -157,13 +160,26 @@ class SpotSigs:
             steps = range(1, self.chain_length + 1)
             return [F.get(content, first + (step * self.spot_distance - 1)) for step in steps]
 
-        def unanchored(word: Column, at: Column) -> Column:
-            is_start = (at == 0) | (F.crc32(word) % self.extra_starts == 0)
-            return F.when(is_start, F.xxhash64(word, *chain(at + 1)))
-
         # Before the nth anchor lie n anchors, and all other words before it are content words.
         anchored = F.transform(spots, lambda at, nth: F.xxhash64(words[at], *chain(at - nth)))
-        return F.concat(anchored, F.array_compact(F.transform(content, unanchored)))
+        starts = self._unanchored_starts(spots, content)
+        unanchored = F.transform(starts, lambda at: F.xxhash64(content[at], *chain(at + 1)))
+        return F.concat(anchored, unanchored)
+
+    def _unanchored_starts(self, spots: Column, content: Column) -> Column:
+        """The places, among the content words, of those that start a chain themselves."""
+
+        def if_chosen(word: Column, at: Column) -> Column:
+            return F.when((at == 0) | (F.crc32(word) % self.extra_starts == 0), at)
+
+        def up_to_anchor(first: Column, nth: Column) -> Column:
+            end = F.coalesce(F.get(spots, nth) - nth, F.size(content))
+            return F.when(first < end, F.sequence(first, end - 1))
+
+        chosen = F.array_compact(F.transform(content, if_chosen))
+        far = F.transform(spots, lambda at, nth: up_to_anchor(at - nth + self.anchor_reach, nth + 1))
+        opening = up_to_anchor(F.lit(0), F.lit(0))
+        return F.array_union(chosen, F.flatten(F.array_compact(F.array_append(far, opening))))
 
     def _lengths_allow(self, first: Column, second: Column) -> Column:
         return F.least(first, second) >= (self.threshold - _SLACK) * F.greatest(first, second)

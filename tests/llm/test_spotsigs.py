@@ -13,12 +13,13 @@ from tests.llm.corpus import documents, physical_plan, prose, with_clashes
 
 
 def spots(text: str, spot_distance: int = 1) -> set[tuple[str, ...]]:
-    """The chains of each anchor, of the first content word, and of half the others."""
+    """The chains of each anchor, the first content word, a third of all, and those far from one."""
     words = text.split()
     opening = next((place for place, word in enumerate(words) if word not in COMMON_WORDS), None)
     found = set()
     for place, word in enumerate(words):
-        if word in COMMON_WORDS or place == opening or zlib.crc32(word.encode()) % 2 == 0:
+        is_far = set(words[max(place - 6, 0) : place]).isdisjoint(COMMON_WORDS)
+        if word in COMMON_WORDS or place == opening or zlib.crc32(word.encode()) % 3 == 0 or is_far:
             content = [later for later in words[place + 1 :] if later not in COMMON_WORDS]
             found.add((word, *content[spot_distance - 1 :: spot_distance][:2]))
     return found
@@ -48,7 +49,7 @@ def test_case_and_punctuation_do_not_count_and_menus_hardly(spark):
         (f"{article} Home | News", f"{article} Login | Cart | Help"): pytest.approx(1, abs=0.15),
         (None, "?!"): 1.0,
         ("", "word"): 0.0,
-        ("red green blue", "red green white"): 0.0,
+        ("red green blue black", "red green blue white"): 1 / 7,
     }
     assert likeness(spark, SpotSigs(0.1), *pairs) == list(pairs.values())
 
