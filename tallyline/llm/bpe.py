@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tallyline.llm.columns import bind, constant, text_or_empty
+from tallyline.llm.tasks.heap import release_unused_memory
 from tallyline.llm.tasks.words import fill_in_known, portions, split_words, token_bonds
 from tallyline.llm.vocabulary import Vocabulary
 from tallyline.session import shuffle_partitions
@@ -63,6 +64,7 @@ def encode(
         known = cache(read_known)
         for batch in batches:
             yield from (fill_in_known(some, known(), bonds) for some in portions(batch))
+        known.cache_clear()
 
     def fill_gaps(doc: Column) -> Column:
         def interleave(new_tokens: Column) -> Column:
@@ -150,11 +152,14 @@ def _task_reader(stored: DataFrame) -> Callable[[], pa.Table]:
     open_location = file_tasks.open_location
 
     def read() -> pa.Table:
-        parts = [
-            parquet.read_table(path, filesystem=files, schema=schema, use_threads=False)
-            for files, path in map(open_location, uris)
-        ]
-        return pa.concat_tables([schema.empty_table(), *parts]).combine_chunks()
+        parts = [schema.empty_table()]
+        for files, path in map(open_location, uris):
+            with parquet.ParquetFile(path, filesystem=files) as file:
+                parts.append(file.read(use_threads=False).cast(schema))
+        table = pa.concat_tables(parts).combine_chunks()
+        parts.clear()
+        release_unused_memory()
+        return table
 
     return read
 

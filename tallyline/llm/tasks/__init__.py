@@ -8,6 +8,7 @@ from tallyline.llm.tasks import (
     convnet,
     frames,
     gru,
+    heap,
     moments,
     permutations,
     shingles,
@@ -24,6 +25,7 @@ ship_with_tasks(
     convnet,
     frames,
     gru,
+    heap,
     moments,
     permutations,
     shingles,

@@ -8,21 +8,28 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 
+from tallyline.llm.tasks.heap import release_unused_memory
+
 # Cuts text into contractions, words, numbers, punctuation and white space before any merge.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # The first UTF-8 bytes of all white space characters.
 _MAY_START_WHITE_SPACE = np.isin(np.arange(256), list(b"\t\n\v\f\r \xc2\xe1\xe2\xe3"))
-_PORTION_BYTES = 10 * 2**20
+_PORTION_BYTES = 2 * 2**20
 _LONG_WORD_BYTES = 64
 _BOND_BYTES = 6
 
 
 def portions(texts: pa.Array) -> Iterator[pa.Array]:
-    """Consecutive slices of a few megabytes, or of one longer text, that bound a task's memory."""
+    """Consecutive slices of a few megabytes, or of one longer text, that bound a task's memory.
+
+    Workers outlive their tasks, so what they no longer need is handed back before and after.
+    """
     numbers = np.cumsum(pc.binary_length(texts)) // _PORTION_BYTES
     starts = np.flatnonzero(np.diff(numbers)) + 1
-    return (texts[start:end] for start, end in pairwise([0, *starts, len(texts)]))
+    release_unused_memory()
+    yield from (texts[start:end] for start, end in pairwise([0, *starts, len(texts)]))
+    release_unused_memory()
 
 
 def token_bonds(tokens: Iterable[bytes]) -> np.ndarray:
