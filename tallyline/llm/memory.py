@@ -1,7 +1,12 @@
 """Keeping a long-lived session small while it runs one corpus job after another."""
 
+from contextlib import suppress
+
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+from tallyline.llm.tasks.heap import release_unused_memory
+
 PLAN_LENGTH_SETTING = "spark.sql.maxPlanStringLength"
 _MAX_PLAN_CHARS = 100_000
 
@@ -21,3 +26,19 @@ def release_finished_work(spark: SparkSession) -> None:
     Spark notices them only after a garbage collection, which it asks for twice an hour.
     """
     spark.sparkContext._jvm.System.gc()
+    release_unused_memory()
+    # Only some JVMs have this command.
+    with suppress(Py4JJavaError):
+        _trim_native_heap(spark)
+
+
+def _trim_native_heap(spark: SparkSession) -> None:
+    """As ``jcmd System.trim_native_heap``: return the memory that the JVM's compiler has freed."""
+    jvm, gateway = spark.sparkContext._jvm, spark.sparkContext._gateway
+    arguments = gateway.new_array(jvm.Object, 4)
+    arguments[0] = jvm.javax.management.ObjectName("com.sun.management:type=DiagnosticCommand")
+    arguments[1] = "systemTrimNativeHeap"
+    # The server's own class is closed to Py4J, so the call goes through its public interface.
+    methods = jvm.Class.forName("javax.management.MBeanServer").getMethods()
+    invoke = next(method for method in methods if method.getName() == "invoke")
+    invoke.invoke(jvm.java.lang.management.ManagementFactory.getPlatformMBeanServer(), arguments)
