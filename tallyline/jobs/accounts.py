@@ -33,7 +33,8 @@ def run_account_matching(
     profiles = materialize(account_profiles(accounts))
     pairs = materialize(reviewed_pairs(reviews, cut_off))
     weights = fit_match_weights(pairs, profiles)
-    listed = accounts.sparkSession.createDataFrame([*weights.items()], "evidence string, weight double")
+    entries = ", ".join(f"('{name}', {weight}D)" for name, weight in weights.items())
+    listed = accounts.sparkSession.sql(f"VALUES {entries} AS weights(evidence, weight)")
     tables = {
         "weights": write_table(listed.coalesce(1), output, "match_weights"),
         "matches": write_table(matching_pairs(profiles, weights), output, "account_matches"),
@@ -42,7 +43,8 @@ def run_account_matching(
     grouped = write_table(persons(codes, tables["matches"]), output, "account_persons")
 
     found = "count_if(test_label AND is_grouped)"
-    figures = tally(grouped, accounts="count(*)", persons="count_if(person_id = account_id)") | tally(
+    figures = tally(grouped, accounts="count(*)", persons="count_if(person_id = account_id)")
+    figures |= tally(
         judged_test_pairs(pairs, grouped),
         test_pairs="count(*)",
         test_precision=f"try_divide({found}, count_if(is_grouped))",

@@ -53,7 +53,8 @@ def run_attachment_audit(
         "findings": write_table(row_findings(filed, lines), folder, "findings"),
     }
     sizes = filed.groupBy("file_path").agg(*exprs("count(*) AS data_rows"))
-    judged = attachment_verdicts(owners, opened.join(sizes, "file_path", "left"), tables["findings"])
+    measured = opened.join(sizes, "file_path", "left")
+    judged = attachment_verdicts(owners, measured, tables["findings"])
     verdicts = write_table(judged, folder, "verdicts")
     counts = sorted(verdicts.groupBy("axis", "verdict").count().collect())
     figures = {f"{axis.lower()}s_{verdict}": count for axis, verdict, count in counts}

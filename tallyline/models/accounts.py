@@ -100,7 +100,8 @@ def judged_test_pairs(pairs: DataFrame, grouped: DataFrame) -> DataFrame:
     """The `reviewed_pairs` of known accounts that have a `test_label`, and if each `is_grouped`."""
     pairs = pairs.where("test_label IS NOT NULL")
     for key, person in zip(PAIR, ("one", "other")):
-        pairs = pairs.join(grouped.selectExpr(f"account_id AS {key}", f"person_id AS {person}"), key)
+        side = grouped.selectExpr(f"account_id AS {key}", f"person_id AS {person}")
+        pairs = pairs.join(side, key)
     return pairs.selectExpr(*PAIR, "test_label", "one = other AS is_grouped")
 
 

@@ -32,14 +32,15 @@ BOARD_COLUMNS = (
 
 def board_records(lines: DataFrame, table: DecisionTable, settings: Settings) -> DataFrame:
     """What requests add to zones: a fact per area, and a row with a `stage` for the first zone."""
-    facts = resolved_facts(with_short_reason(lines, settings.terms), table, (*FUNNEL_VALUES, "reason"))
+    with_reasons = with_short_reason(lines, settings.terms)
+    facts = resolved_facts(with_reasons, table, (*FUNNEL_VALUES, "reason"))
     timeline = request_timeline(conform_tracker(lines, (), TIMELINE_COLUMNS), table, settings)
     service = timeline.select("request_id", "zone_code", "stage", "raised_on", "transit_days")
     return managed(facts).unionByName(service.dropna(subset="zone_code"), allowMissingColumns=True)
 
 
 def zone_board(records: DataFrame, terms: Vocabulary) -> DataFrame:
-    """One row per zone that has a summary. Its counts add up the areas', as a summary's total does."""
+    """One row per zone that has a summary. Like that one's total, it adds up the areas."""
     counts = exprs(*funnel_counts(terms=terms), *reason_counts(ReasonPolicy.GATED, terms))
     areas = managed(records).groupBy(*AREA_KEYS).agg(*counts)
     totals = areas.groupBy("zone_code").agg(*exprs(*(f"sum({c}) AS {c}" for c in SUMMARY_COUNTS)))

@@ -8,7 +8,6 @@ from tallyline.functions.funnel import STANDARD_VOCABULARY, Vocabulary, short_re
 from tallyline.functions.sql import exprs, first_known, named
 from tallyline.operators.groups import Groups
 from tallyline.operators.rules import DecisionTable, gathered_statuses, with_status
-from tallyline.storage import materialize
 
 FACT_KEYS = ["request_id", "zone_code", "area_code"]
 AREA_KEYS = ["zone_code", "area_code", "area_manager"]

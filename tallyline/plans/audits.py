@@ -66,7 +66,7 @@ def extract_isolation_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def attachment_readback_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Open each owner's newest attachment, and say whether it is whole and holds only their rows."""
-    lines, contents = inputs.tracker(spark, data_dir), read_table(spark, data_dir, "report_contents")
-    archive = inputs.archive(spark, data_dir)
+    """Open each owner's newest attachment, and say if it is whole and holds only their rows."""
+    lines, archive = inputs.tracker(spark, data_dir), inputs.archive(spark, data_dir)
+    contents = read_table(spark, data_dir, "report_contents")
     return run_attachment_audit(lines, archive, inputs.output(spark), contents).rows

@@ -97,9 +97,8 @@ def through_owner_files(
         case FileFormat.PARQUET:
             render = partial(file_tasks.under_headers, headers=dict(zip(in_parquet, in_parquet)))
             encode = file_tasks.encode_parquet
-    return _through_files(
-        rows, passed, folder_uri=folder_uri, extension=str(file_format), encode=encode, render=render
-    )
+    target = {"folder_uri": folder_uri, "extension": str(file_format)}
+    return _through_files(rows, passed, **target, encode=encode, render=render)
 
 
 def manifest_of(written: DataFrame) -> DataFrame:

@@ -137,7 +137,7 @@ class Workbook:
                 self._style_fills[str(number)] = None if colour is None else colour.get("rgb")
 
     def read_tab(self, part: str, ranges_first: bool = False) -> Iterator[Row | MergedRange]:
-        """Decode one sheet. Ranges are stored last, so to come first they may need their own pass."""
+        """Decode one sheet. Ranges are stored last, so to come first they may take a pass."""
         is_long = self._package.getinfo(part).file_size > _CHUNK_BYTES
         passes = [["mergeCell"], ["row"]] if ranges_first and is_long else [["mergeCell", "row"]]
         row_no, is_seen = 0, bytearray(_LAST_ROW + 1)

@@ -29,5 +29,5 @@ class OwnerLines:
         """The same rows as `owner_slice`, from these owners' partitions and without a shuffle."""
         chosen = chosen_owners(zones, areas, divisions)
         owners = literals(f"{kind}:{code}" for kind, codes in chosen.items() for code in codes)
-        buckets = self.table.buckets_of(self._spark.sql(f"SELECT explode(array({owners})) AS owner"))
-        return buckets.where(f"owner IN ({owners})").drop("owner")
+        keys = self._spark.sql(f"SELECT explode(array({owners})) AS owner")
+        return self.table.buckets_of(keys).where(f"owner IN ({owners})").drop("owner")

@@ -43,7 +43,9 @@ class UploadStore:
 
     def load_new(self, uploads: DataFrame) -> None:
         """Load only the files whose path the ledger does not know yet."""
-        self.load(uploads.join(self._entries(), "file_path", "left_anti") if self.loads else uploads)
+        if self.loads:
+            uploads = uploads.join(self._entries(), "file_path", "left_anti")
+        self.load(uploads)
 
     def lines(self) -> DataFrame:
         """The lines of the accepted files."""
@@ -69,6 +71,7 @@ class UploadStore:
         """Without the rows of paths that were loaded again later."""
         if self.loads > 1:
             latest = "max(load) OVER (PARTITION BY file_path) AS latest"
-            replaced = self._entries().selectExpr("file_path", "load", latest).where("load < latest")
-            rows = rows.join(broadcast_if_small(replaced), ["file_path", "load"], "left_anti")
+            entries = self._entries().selectExpr("file_path", "load", latest)
+            replaced = broadcast_if_small(entries.where("load < latest"))
+            rows = rows.join(replaced, ["file_path", "load"], "left_anti")
         return rows.drop("load")

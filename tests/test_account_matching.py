@@ -90,7 +90,9 @@ def test_a_hot_block_gives_linear_pairs_and_one_person(splitting_spark, output):
     assert result.figures["test_precision"] is None
 
 
-@pytest.mark.parametrize(("scale", "precision", "recall"), [("sf0.01", 0.8, 0.8), ("sf0.1", 0.93, 0.88)])
+@pytest.mark.parametrize(
+    ("scale", "precision", "recall"), [("sf0.01", 0.8, 0.8), ("sf0.1", 0.93, 0.88)]
+)
 def test_the_sample_agrees_with_held_out_reviews(spark, data_root, scale, precision, recall):
     rows = customer_account_matching(spark, str(data_root / scale)).collect()
     sizes = Counter(row.person_id for row in rows)

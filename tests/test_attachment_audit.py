@@ -35,7 +35,8 @@ def test_each_fault_gets_its_verdict_and_its_rows_are_listed(spark, tmp_path, ou
     folder.mkdir(parents=True)
     for (code, part), content in parts.items():
         (folder / f"Zone_Consolidated_{code}_Name_{STAMP}{part}.xlsx").write_bytes(content)
-    lines = tracker(spark, {}, {**own, "item_code": None, "area_code": "IA1\t", "zone_code": "ZN1 "})
+    padded = {**own, "item_code": None, "area_code": "IA1\t", "zone_code": "ZN1 "}
+    lines = tracker(spark, {}, padded)
 
     result = run_attachment_audit(lines, Archive.from_folder(spark, str(folder.parent)), output)
 
@@ -48,7 +49,8 @@ def test_each_fault_gets_its_verdict_and_its_rows_are_listed(spark, tmp_path, ou
         ("ZN6", 2, 1, 1, 1, 0, "missing_part"),
     ]
     assert values(result.tables["findings"], "owner_code", "row_no", "finding") == [
-        *(("ZN2", 2, "unknown"), ("ZN2", 3, "foreign"), ("ZN3", 2, "unknown"), ("ZN6", 2, "foreign"))
+        *(("ZN2", 2, "unknown"), ("ZN2", 3, "foreign")),
+        *(("ZN3", 2, "unknown"), ("ZN6", 2, "foreign"))
     ]
     assert values(result.tables["unreadable"], "owner_code") == ["ZN5", "ZN6"]
     assert result.figures["zones_ok"] == 1 and sum(result.figures.values()) == 6

@@ -196,8 +196,9 @@ def test_file_boundaries_are_exact_across_the_slices_of_a_hot_owner(
     splitting_spark, monkeypatch, rows_per_file, max_broadcast
 ):
     monkeypatch.setattr(file_ranges, "MAX_BROADCAST_FILES", max_broadcast)
+    requests = [None, None, *(f"R{number}" for number in range(11))]
     lines = [
-        {"zone_code": zone, "area_code": f"IA{n % 3}", "request_id": f"R{n % 11}" if n % 4 else None}
+        {"zone_code": zone, "area_code": f"IA{n % 3}", "request_id": requests[n % 13]}
         for zone, size in (("ZN1", 601), ("ZN2", 100), ("ZN3", 50), ("ZN4", 1))
         for n in range(size)
     ]
@@ -212,7 +213,7 @@ def test_file_boundaries_are_exact_across_the_slices_of_a_hot_owner(
         first = (file[0].file_no - 1) * rows_per_file + 1
         assert [row.row_no for row in file] == list(range(first, first + len(file)))
     rows.sort(key=lambda row: (row.zone_code, row.area_code, row.request_id or "~", row.row_seq))
-    assert [row.row_no for row in rows] == [n + 1 for size in (601, 100, 50, 1) for n in range(size)]
+    assert [row.row_no for row in rows] == [*range(1, 602), *range(1, 101), *range(1, 51), 1]
 
 
 def test_broken_input_fails_the_task_rather_than_one_owner(tmp_path):

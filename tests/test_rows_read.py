@@ -35,7 +35,9 @@ def rows_read(spark, step: Callable[[], object]) -> int:
     return sum(engine.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
 
 
-def test_extracts_with_rules_and_a_hot_zone_read_the_tracker_under_five_times(spark, sample, output):
+def test_extracts_with_rules_and_a_hot_zone_read_the_tracker_under_five_times(
+    spark, sample, output
+):
     lines, rules = sample
     delivery = Delivery(output, RUN_AT, FileFormat.PARQUET)
     assert 3 < rows_read(spark, lambda: run_extracts(lines, rules, delivery)) / lines.count() < 4.2

@@ -21,6 +21,8 @@ from tests.awkward_tables import write_awkward_tables
 from tests.builders import multiset, update, updates, uploads, values
 from tests.spreadsheets import tracker_workbook
 
+follow_example_board = partial(streams.follow_zone_board, settings=EXAMPLE_SETTINGS)
+
 
 @pytest.fixture(scope="module")
 def tables(spark, tmp_path_factory) -> Path:
@@ -48,7 +50,7 @@ def crash_after_first_write(monkeypatch, run, owner=BucketedTable, step="replace
     [
         (streams.follow_request_statuses, True, updates_sql.UPDATED_REQUEST_STATUS),
         (streams.follow_area_funnel, True, updates_sql.UPDATED_AREA_FUNNEL),
-        (partial(streams.follow_zone_board, settings=EXAMPLE_SETTINGS), True, updates_sql.ZONE_BOARD),
+        (follow_example_board, True, updates_sql.ZONE_BOARD),
         (streams.follow_dispatches, False, updates_sql.DISPATCH_OUTCOMES),
         (streams.follow_daily_counts, False, updates_sql.DAILY_STATUS_COUNTS),
     ],
