@@ -26,7 +26,7 @@ PART_ORDERS = {"psm": (0, 2, 1), "spm": (2, 0, 1)}
 
 @dataclass(frozen=True)
 class FillInMiddle:
-    """Cuts `fim_percent` of the texts at two line ends; `spm_percent` of those put the suffix first.
+    """Cuts `fim_percent` of the texts at two line ends; `spm_percent` put the suffix first.
 
     `sentinels` introduce the prefix, the middle and the suffix. All choices follow from the
     SHA-256 of `seed` and `doc_id`, so reruns and repeated rows agree; a null id counts as an
@@ -76,7 +76,8 @@ class FillInMiddle:
         """
         n_lines = F.coalesce(F.try_element_at("framed.lines", F.lit(-1)), F.lit(0))
         first, second, chance, order = self._draws()
-        is_plain = (n_lines == 0) | F.col("framed.has_sentinel") | (chance % 100 >= self.fim_percent)
+        is_unfit = (n_lines == 0) | F.col("framed.has_sentinel")
+        is_plain = is_unfit | (chance % 100 >= self.fim_percent)
         form = F.when(is_plain, PLAIN).when(order % 100 < self.spm_percent, "spm").otherwise("psm")
         cuts = F.array_sort(F.array(first % (n_lines + 1), second % (n_lines + 1)))
         marks, orders = self._marks, PART_ORDERS
@@ -133,8 +134,8 @@ class FillInMiddle:
 
     def _draws(self) -> list[Column]:
         """Four unsigned 32-bit numbers per document."""
-        digest = F.sha2(F.concat_ws("", F.lit(f"{self.seed}:"), F.col("doc_id").cast("string")), 256)
-        groups = (F.substring(digest, start, 8) for start in (1, 9, 17, 25))
+        seeded = F.concat_ws("", F.lit(f"{self.seed}:"), F.col("doc_id").cast("string"))
+        groups = (F.substring(F.sha2(seeded, 256), start, 8) for start in (1, 9, 17, 25))
         return [F.conv(group, 16, 10).cast("long") for group in groups]
 
     def _per_row(self, columns: str, step: Callable) -> Callable[..., Column]:

@@ -67,7 +67,7 @@ def mix(docs: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
 
     The draw is a hash of `seed`, `source` and `doc_id`, so reruns agree, and rows that are equal
     or null in both share their draw. Copies keep all columns, the id too. Sources that `rates`
-    does not list are left out.
+    does not list are left out. Texts are not read, and an empty table stays empty.
     """
     draw = uniform_draw(seed, "source", "doc_id")
     rows = docs.select(_source_key(), draw.alias("draw"), F.struct("*").alias("row"))

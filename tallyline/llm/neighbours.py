@@ -199,7 +199,8 @@ def nearest_neighbours(embeddings: DataFrame, queries: DataFrame, k: int = 10) -
     """
     lengths = _usable_vectors(queries).select(F.size("vector")).distinct().collect() or [(0,)]
     comparable = (embeddings.where(F.size("embedding") == length) for (length,) in lengths)
-    return reduce(DataFrame.union, (PermutationIndex.build(c).search(queries, k) for c in comparable))
+    indexes = map(PermutationIndex.build, comparable)
+    return reduce(DataFrame.union, (index.search(queries, k) for index in indexes))
 
 
 def _share_found(truth: DataFrame, found: DataFrame) -> float:

@@ -31,7 +31,8 @@ FROM parts
 
 DEDUPLICATED_LINES = r"""
 WITH split AS (
-    SELECT doc_id, row_number() OVER () AS row_no, string_split(coalesce(text, ''), chr(10)) AS lines
+    SELECT doc_id, row_number() OVER () AS row_no,
+        string_split(coalesce(text, ''), chr(10)) AS lines
     FROM documents
 ), lines AS (
     SELECT doc_id, row_no, unnest(lines) AS line, generate_subscripts(lines, 1) AS line_no

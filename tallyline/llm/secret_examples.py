@@ -33,7 +33,7 @@ _PLACEHOLDERS = (
     *("changeme", "your_api_key_here", "${DB_PASSWORD}", "[REDACTED]", "os.environ[", "********"),
     *("xxxxxxxxxxxxxxxxxxxx", "example-token", "INSERT_SECRET_HERE", "get_token()", "required"),
 )
-_SHORT_SETTINGS = ("true", "False", "null", "None", "0", "1", "512", "%s", "{}", "$TOKEN", "***", "...")
+_SHORT_SETTINGS = "true False null None 0 1 512 %s {} $TOKEN *** ...".split()
 
 
 def starter_findings(spark: SparkSession, rows: int = 6_000) -> DataFrame:

@@ -44,7 +44,8 @@ class SecretScanner:
         At most `max_findings` are used, evenly from both classes. Null texts are empty and null
         labels are ignored. With no labelled row, every candidate counts as a secret.
         """
-        described = feature_vectors(findings).selectExpr("id", "double(is_secret) AS label", "features")
+        columns = ("id", "double(is_secret) AS label", "features")
+        described = feature_vectors(findings).selectExpr(*columns)
         sample = materialize(balanced_sample(materialize(described), max_findings, seed))
         if sample.isEmpty():
             return cls(("1",))
@@ -53,7 +54,8 @@ class SecretScanner:
         learner = RandomForestClassifier(
             numTrees=trees, maxDepth=depth, featureSubsetStrategy="0.5", seed=seed
         )
-        return cls.from_forest(learner.fit(placed.withColumn("features", array_to_vector("features"))))
+        vectors = placed.withColumn("features", array_to_vector("features"))
+        return cls.from_forest(learner.fit(vectors))
 
     @classmethod
     def from_forest(cls, forest: RandomForestClassificationModel) -> "SecretScanner":
@@ -157,7 +159,8 @@ def _redacted(threshold: float) -> Column:
 
     # Named inside a lambda, the scores might be inlined there and computed anew for every gap.
     shown = F.zip_with("values", "scores", hide)
-    return F.array_join(F.zip_with("gaps", shown, lambda gap, value: F.concat_ws("", gap, value)), "")
+    pieces = F.zip_with("gaps", shown, lambda gap, value: F.concat_ws("", gap, value))
+    return F.array_join(pieces, "")
 
 
 def _tree_sql(nodes: Iterator[re.Match]) -> str:

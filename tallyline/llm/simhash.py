@@ -29,7 +29,8 @@ _COMPARISONS_PER_SHUFFLED_ROW = 500
 class SimHash:
     """Documents are linked if the fingerprints of their shingles are within `max_distance` bits.
 
-    A bucket with more than `tile_rows` fingerprints is spread over several tasks.
+    A bucket with more than `tile_rows` fingerprints is spread over several tasks. Texts of any
+    length are read whole, and an empty table stays empty.
     """
 
     shingle_words: int = 4

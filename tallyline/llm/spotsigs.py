@@ -100,7 +100,7 @@ class SpotSigs:
         return F.when(adjacent & self._lengths_allow(*sizes), jaccard).otherwise(0.0)
 
     def beside_next(self, docs: DataFrame) -> DataFrame:
-        """The `fingerprints` of `doc_id` and `text`, with the `next_text` and how `near_next` it is.
+        """The `fingerprints` of `doc_id` and `text`, with `next_text` and how `near_next` it is.
 
         See `of_next` for the order. Null texts are empty, and other columns are left out.
         """
@@ -177,7 +177,8 @@ class SpotSigs:
             return F.when(first < end, F.sequence(first, end - 1))
 
         chosen = F.array_compact(F.transform(content, if_chosen))
-        far = F.transform(spots, lambda at, nth: up_to_anchor(at - nth + self.anchor_reach, nth + 1))
+        reach = self.anchor_reach
+        far = F.transform(spots, lambda at, nth: up_to_anchor(at - nth + reach, nth + 1))
         opening = up_to_anchor(F.lit(0), F.lit(0))
         return F.array_union(chosen, F.flatten(F.array_compact(F.array_append(far, opening))))
 

@@ -63,7 +63,9 @@ class FrameCodec:
             first = offsets[number]
             yield self.decompress(frames[number])[max(start - first, 0) : end - first]
 
-    def ranges_after(self, frames: Iterable[bytes], marks: Sequence[bytes]) -> list[tuple[int, int]]:
+    def ranges_after(
+        self, frames: Iterable[bytes], marks: Sequence[bytes]
+    ) -> list[tuple[int, int]]:
         """For marks that a text holds in this order, the byte range from each up to the next."""
         starts, ends, pending = [], [], list(marks)
         unsearched, size = b"", 0

@@ -42,6 +42,7 @@ def judge_pages(
     else is allowed, also null and malformed addresses, whose host and path are empty.
 
     Repeated rows stay repeated and other columns are ignored, as are rules and links with a null.
+    Pages of any length are searched whole, and an empty table stays empty.
     """
     url = F.col("url")
     links = pages.select(url, F.explode(urls.declared_targets(url, F.col("html"))).alias("target"))

@@ -68,7 +68,8 @@ def test_the_recurrent_network_equals_a_plain_forward_pass():
     for direction, times in enumerate([range(len(text)), reversed(range(len(text)))]):
         state = np.zeros(4)
         for time in times:
-            given, recalled = inputs[:, direction * SYMBOLS + text[time]], state @ recurrent[:, direction]
+            given = inputs[:, direction * SYMBOLS + text[time]]
+            recalled = state @ recurrent[:, direction]
             reset, update = sigmoid(given[:2] + recalled[:2])
             state = update * state + (1 - update) * np.tanh(given[2] + reset * recalled[2])
             odds[time] += output[direction] @ state
@@ -84,7 +85,7 @@ def test_the_convolutional_network_equals_a_plain_forward_pass():
 
     def log_odds(chunk: bytes) -> float:
         embedded = weights["embedding"][[*chunk, *[PADDING] * (96 - len(chunk))]]
-        responses = [embedded[start : start + 5].ravel() @ weights["filters"] for start in range(92)]
+        responses = [embedded[at : at + 5].ravel() @ weights["filters"] for at in range(92)]
         pooled = np.maximum(np.max(responses, axis=0) + weights["filter_bias"], 0)
         hidden = np.maximum(pooled @ weights["hidden"] + weights["hidden_bias"], 0)
         return hidden @ weights["output"] + weights["bias"][0]

@@ -12,7 +12,7 @@ STATEMENTS = {
     queries.infilling_examples: queries_sql.INFILLING_EXAMPLES,
     queries.deduplicated_lines: queries_sql.DEDUPLICATED_LINES,
 }
-ODD_TEXTS = [None, "", "\n", "a <M>\nShared line one", " shared LINE one\r\né😀\n", "Shared line one"]
+ODD_TEXTS = [None, "", "\n", "a <M>\nShared line", " shared LINE\r\né😀\n", "Shared line"]
 
 
 @pytest.mark.parametrize("query", STATEMENTS)
@@ -27,5 +27,6 @@ def test_query_equals_its_sql(spark, data_root, tmp_path, dataset, query):
 
     found = query(spark, str(folder)).toArrow()
 
-    assert (found.schema.names, found.schema.types) == (expected.schema.names, expected.schema.types)
+    assert found.schema.names == expected.schema.names
+    assert found.schema.types == expected.schema.types
     assert multiset(found) == multiset(expected)

@@ -127,7 +127,8 @@ def test_matching_finds_what_comparing_all_pairs_finds(any_spark):
     docs = with_clashes(documents(any_spark, [*texts, None, ""]), "node", "leader", "signatures")
     found = values(SpotSigs().groups(docs), "doc_id", "component_id")
 
-    assert found == list(enumerate([*firsts, len(texts), len(texts)])) and 6 <= len(set(firsts)) < 20
+    assert found == list(enumerate([*firsts, len(texts), len(texts)]))
+    assert 6 <= len(set(firsts)) < 20
 
 
 def test_a_long_text_counts_to_its_end_and_only_spark_functions_run(spark, capsys):

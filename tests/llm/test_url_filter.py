@@ -1,6 +1,7 @@
 """URL rules and their spread to aliases. All addresses are made up."""
 
 import random
+import re
 from collections import defaultdict
 
 import pytest
@@ -108,8 +109,21 @@ def test_components_of_a_long_chain_a_hub_and_couples_take_several_passes(crowde
     assert sorted(groups.values()) == sorted(map(sorted, [chain, hub, *couples]))
 
 
+def plain_rule(url: str) -> tuple[str, str, str | None]:
+    host, path = re.match(r"([^/?#]*)([^?#]*)", url.partition("://")[2]).groups()
+    fitting = [
+        rule
+        for rule in (*queries.BLOCKED_URLS, *queries.ALLOWED_URLS)
+        if f".{host.lower()}".endswith("." + rule.partition("/")[0])
+        and path.startswith(rule[rule.index("/") :])
+    ]
+    return host.lower(), path, max(fitting, key=len, default=None)
+
+
 def test_every_sample_page_gets_its_rules_verdict(spark, data_root):
     pages = spark.read.parquet(str(data_root / "sf0.01" / "pages.parquet"))
     found = queries.page_verdicts(spark, str(data_root / "sf0.01")).collect()
-    assert sorted(page.page_id for page in found) == values(pages, "page_id")
+    assert sorted((page.page_id, page.host, page.path, page.rule) for page in found) == [
+        (page_id, *plain_rule(url or "")) for page_id, url in values(pages, "page_id", "url")
+    ]
     assert all((page.verdict == "block") == (page.rule in queries.BLOCKED_URLS) for page in found)

@@ -59,7 +59,8 @@ def test_whitened_vectors_have_unit_covariance_and_drift_shows(spark):
 def test_odd_vectors_repeated_rows_and_clashing_names(spark):
     usable = [[1.0, 2.0], [1.0, 2.0], [3.0], [], [0.0, -4.0]]
     rows = embeddings(spark, [*usable, None, [1.0, None], [NAN, 1.0], [1.0, -INFINITY, 5.0]])
-    rows = with_clashes(rows.selectExpr("nullif(vec_id, 0) AS vec_id", "embedding"), "vector", "value")
+    with_null_id = rows.selectExpr("nullif(vec_id, 0) AS vec_id", "embedding")
+    rows = with_clashes(with_null_id, "vector", "value")
 
     model = Whitening.fit(with_clashes(rows, "whitened"), grid=Grid(scale=1))
     whitened = model.whiten(rows).withColumn("deviation", model.deviation())
