@@ -91,25 +91,29 @@ class PermutationIndex:
         `tile_rows` postings or queries is spread over several tasks, and none is dropped.
 
         How many files a query needs depends on the size and structure of the index. So up to
-        `sample` queries are first tried against brute force, and `files_per_query`, then
+        `sample` queries are also answered by brute force, and `files_per_query`, then
         `rerank_share`, is raised until they reach `min_recall`. With 0 both stay as given.
         """
         if min(files_per_vector, files_per_query, rerank_share) <= 0:
             raise ValueError("the numbers of files and the share to rerank must be above 0")
         search = partial(self._search, k, files_per_vector, min_rerank, tile_rows)
-        if min_recall > 0 and (chosen := self._trial_queries(queries, sample)).num_rows:
-            trial = queries.sparkSession.createDataFrame(chosen)
-            truth = materialize(self._true_neighbours(chosen, k))
-            needed = self._files_needed(chosen, truth, files_per_vector, min_recall)
-            files_per_query = max(files_per_query, math.ceil(_SPARE_FILES * needed))
-            while _share_found(truth, search(trial, files_per_query, rerank_share)) < min_recall:
-                if files_per_query < len(self.pivots):
-                    files_per_query *= 2
-                elif rerank_share < 1:
-                    rerank_share *= 2
-                else:
-                    break
-        return search(_usable_vectors(queries), files_per_query, rerank_share)
+        vectors = _usable_vectors(queries)
+        if min_recall <= 0 or not (chosen := self._trial_queries(queries, sample)).num_rows:
+            return search(vectors, files_per_query, rerank_share)
+        truth = materialize(self._true_neighbours(chosen, k))
+        needed = self._files_needed(chosen, truth, files_per_vector, min_recall)
+        files_per_query = max(files_per_query, math.ceil(_SPARE_FILES * needed))
+        while True:
+            # Recall is read off the real search; a trial of its own would shuffle the index again.
+            found = materialize(search(vectors, files_per_query, rerank_share))
+            if _share_found(truth, found) >= min_recall:
+                return found
+            if files_per_query < len(self.pivots):
+                files_per_query *= 2
+            elif rerank_share < 1:
+                rerank_share *= 2
+            else:
+                return found
 
     def inverted_files(self, files_per_vector: int) -> DataFrame:
         """Every entry under each `pivot` among its `files_per_vector` nearest."""
