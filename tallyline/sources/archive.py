@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyline.functions.naming import first_part
 from tallyline.operators.groups import Groups, row_number
 from tallyline.sources.csv_records import FILE_PATH
-from tallyline.sources.workbooks import read_cells, scan_uploads
+from tallyline.sources.files import scan_files
+from tallyline.sources.workbooks import read_cells
 from tallyline.storage import materialize
 
 
@@ -34,18 +35,14 @@ class Archive:
     @classmethod
     def from_folder(cls, spark: SparkSession, root: str) -> "Archive":
         """An archive of run folders with xlsx files, such as the output folder of the jobs."""
-        contents = scan_uploads(spark, root, "report")
+        files = scan_files(spark, root)
+        contents = files.where("endswith(file_path, '.xlsx')").select("file_path", "file_bytes")
 
         def cells_where(condition: str) -> DataFrame:
             cells, _ = read_cells(contents.where(condition))
             return cells.drop("sheet_no")
 
-        files = spark.read.format("binaryFile").load(root, recursiveFileLookup=True)
-        listing = files.selectExpr(
-            "path AS file_path",
-            "length AS size_bytes",
-            "CAST(modificationTime AS timestamp_ntz) AS modified_at",
-        )
+        listing = files.drop("file_bytes")
         reports = listing.where(f"file_path = {first_part('file_path')}")
         return cls(reports, listing, cells_where, contents)
 

@@ -13,6 +13,7 @@ from tallyline.schema import ANSWER_HEADER
 from tallyline.session import shuffle_partitions
 from tallyline.settings import DEFAULT_SETTINGS, Settings
 from tallyline.sources import workbook_tasks, xlsx_reader
+from tallyline.sources.files import scan_files
 from tallyline.storage import materialize
 from tallyline.workers import ship_with_tasks
 
@@ -25,13 +26,9 @@ _ROW_COLUMNS = "row_no bigint, headers array<string>, texts array<string>"
 
 def scan_uploads(spark: SparkSession, path: str, file_kind: str) -> DataFrame:
     """The xlsx files at or below `path` as a table of uploads of one kind."""
-    reader = spark.read.format("binaryFile")
-    files = reader.load(path, pathGlobFilter="*.xlsx", recursiveFileLookup=True)
-    return files.selectExpr(
-        "path AS file_path",
-        f"{literal(file_kind)} AS file_kind",
-        "CAST(modificationTime AS timestamp_ntz) AS uploaded_at",
-        "content AS file_bytes",
+    return scan_files(spark, path, "*.xlsx").selectExpr(
+        *("file_path", f"{literal(file_kind)} AS file_kind"),
+        *("modified_at AS uploaded_at", "file_bytes"),
     )
 
 

@@ -34,6 +34,10 @@ class Location:
         """Whether anything matches this path, read as a pattern."""
         return len(self._files.globStatus(self._path) or ()) > 0
 
+    def modified_millis(self) -> int:
+        """When this file was last changed, in milliseconds since 1970."""
+        return self._files.getFileStatus(self._path).getModificationTime()
+
     def make_folder(self) -> None:
         """Create this folder and its parents if they are missing."""
         self._files.mkdirs(self._path)

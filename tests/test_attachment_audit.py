@@ -56,6 +56,24 @@ def test_each_fault_gets_its_verdict_and_its_rows_are_listed(spark, tmp_path, ou
     assert result.figures["zones_ok"] == 1 and sum(result.figures.values()) == 6
 
 
+def test_a_part_without_bytes_is_damaged_rather_than_absent(spark, tmp_path, output):
+    folder = Path(tmp_path, "archive 1+2", f"Zone_Consolidated_Files_{STAMP}")
+    folder.mkdir(parents=True)
+    parts = {("ZN1", ""): tracker_workbook({}), ("ZN1", "_2"): b"", ("ZN2", ""): b""}
+    for (code, part), content in parts.items():
+        (folder / f"Zone_Consolidated_{code}_A 100%_{STAMP}{part}.xlsx").write_bytes(content)
+    archive = Archive.from_folder(spark, str(folder.parent))
+
+    result = run_attachment_audit(tracker(spark, {}), archive, output)
+
+    assert values(result.rows, "owner_code", *COUNTS, "verdict") == [
+        ("ZN1", 2, 1, 1, 0, 0, "unreadable_parts"),
+        ("ZN2", 1, 1, 0, 0, 0, "unreadable_parts"),
+    ]
+    sizes = sorted((f"file:{path}", path.stat().st_size) for path in folder.iterdir())
+    assert values(archive.parts.dropna(), "file_path", "size_bytes") == sizes
+
+
 def record(request_id, item_code, quantity, area_code) -> tuple:
     number = int(quantity) if re.fullmatch(r"-?\d{1,18}", str(quantity)) else None
     return request_id or None, item_code or None, number, (area_code or "").strip() or None

@@ -56,11 +56,30 @@ def test_many_tasks_read_one_csv_file_with_line_breaks_in_values(small_blocks, t
     assert len(texts.inputFiles()) > 20 and len({row.task for row in found}) > 10
 
 
+@pytest.mark.parametrize("seed", range(3))
+def test_quotes_within_unquoted_values_are_text_in_any_block(small_blocks, tmp_path, seed):
+    chance = random.Random(seed)
+    unquoted = ['5" pipe', 'a "b" c', 'ends"', 'x""', "plain"]
+    long = '"' + "long,\n" * 120 + '"'
+    in_quotes = ['"two\nlines"', '"\n"', '"5"" pipe,\n6"",\n"', '",x"', long]
+    weights = [*[9] * 9, 1]
+    records = (",".join(chance.choices([*unquoted, *in_quotes], weights, k=3)) for _ in range(300))
+    path = tmp_path / "one.csv"
+    path.write_text("\n".join(["a,b,c", *records]))
+    with path.open(newline="") as stream:
+        _, *expected = csv.reader(stream)
+
+    texts = read_csv_texts(small_blocks, str(path))
+
+    assert [[row.a, row.b, row.c] for row in sorted(texts.collect())] == expected
+    assert len(expected) == 300 and len(texts.inputFiles()) > 10
+
+
 @pytest.mark.parametrize(
     ("second_file", "message"),
     [
         ('a,b\n1,"never closed\n2,x\n', "never closed"),
-        ('a,b\n1,5" pipe\n2,6" pipe\n', "stray quote in line 2"),
+        ('a,b\n5" pipe,"never closed\n2,x\n', "never closed"),
         ("b,a\n1,2\n", "header line differs"),
         ("a,b\n1,2,3\n", "MALFORMED"),
     ],
@@ -113,6 +132,13 @@ def test_a_workbook_given_by_path_has_to_open(spark, tmp_path):
         paths.open_tracker(spark, str(tmp_path / "t.xlsx"))
 
 
+def test_an_empty_file_among_tracker_workbooks_is_not_passed_over(spark, tmp_path):
+    (tmp_path / "january.xlsx").write_bytes(tracker_workbook({}))
+    (tmp_path / "february.xlsx").touch()
+    with pytest.raises(JobError, match="february.xlsx: BadZipFile"):
+        paths.open_tracker(spark, f"{tmp_path}/*.xlsx")
+
+
 def test_a_recipient_workbook_keeps_its_order(spark, tmp_path):
     rows = [["AF", "010", "Heart Care", address] for address in ("z@example.com", "a@example.com")]
     content = workbook({"Map": sheet([list(RECIPIENT_HEADERS.values()), *rows])})
