@@ -61,11 +61,14 @@ def run_transit_days(
     return JobResult(rows, quality)
 
 
-def run_reason_classifier(lines: DataFrame, output: str) -> JobResult:
+def run_reason_classifier(
+    lines: DataFrame, output: str, settings: Settings = DEFAULT_SETTINGS
+) -> JobResult:
     """Learn from return reasons with a known phrase how to classify those without one."""
-    texts = materialize(reasons.reason_texts(conform_tracker(lines, ["rto_reason"])))
-    model = write_table(reasons.fit_reasons(texts), output, "reasons_model")
-    classified = reasons.classify_reasons(texts, model, trained_on=True)
+    lines, vocabulary = conform_tracker(lines, ["rto_reason"]), settings.terms
+    texts = materialize(reasons.reason_texts(lines, vocabulary))
+    model = write_table(reasons.fit_reasons(texts, vocabulary), output, "reasons_model")
+    classified = reasons.classify_reasons(texts, model, trained_on=True, vocabulary=vocabulary)
     rows = write_table(classified, output, "reasons_predicted")
     accuracy = "avg(int(predicted_class = rule_class))"
     quality = tally(rows, labelled="count(rule_class)", accuracy=accuracy)

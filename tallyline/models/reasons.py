@@ -6,9 +6,11 @@ Subtracting a text's own counts gives the exact model that never saw it, so ever
 is predicted held-out in a single pass, with no folds to refit.
 """
 
+import re
+
 from pyspark.sql import DataFrame
 
-from tallyline.functions.funnel import REASON_PHRASES, known_phrase
+from tallyline.functions.funnel import REASON_PHRASES, STANDARD_VOCABULARY, Vocabulary, known_phrase
 from tallyline.functions.sql import exprs, literal, literals
 from tallyline.functions.text import is_blank, strip
 from tallyline.operators.groups import Groups
@@ -21,26 +23,32 @@ _NOT_A_WORD = literal(r"[^\p{L}\p{M}]+")
 _TEXT_ID = "unhex(sha2(reason_text, 256)) AS text_id"
 
 
-def reason_texts(lines: DataFrame) -> DataFrame:
+def reason_texts(lines: DataFrame, vocabulary: Vocabulary = STANDARD_VOCABULARY) -> DataFrame:
     """Each distinct reason, stripped and lower-cased, with its `line_count` and `rule_class`."""
     given = lines.where(f"NOT {is_blank('rto_reason')}")
     texts = given.selectExpr(f"lower({strip('rto_reason')}) AS reason_text")
     counted = texts.groupBy("reason_text").agg(*exprs("count(*) AS line_count"))
-    return counted.selectExpr("*", f"{known_phrase('reason_text')} AS rule_class")
+    return counted.selectExpr("*", f"{known_phrase('reason_text', vocabulary)} AS rule_class")
 
 
-def fit_reasons(texts: DataFrame) -> DataFrame:
+def fit_reasons(texts: DataFrame, vocabulary: Vocabulary = STANDARD_VOCABULARY) -> DataFrame:
     """The model: for each `term`, how many labelled texts of each class hold it."""
     counts = (f"count_if(rule_class = '{phrase}') AS {name}" for name, phrase in _COUNTS.items())
-    return _terms(texts.where("rule_class IS NOT NULL")).groupBy("term").agg(*exprs(*counts))
+    terms = _terms(texts.where("rule_class IS NOT NULL"), vocabulary)
+    return terms.groupBy("term").agg(*exprs(*counts))
 
 
-def classify_reasons(texts: DataFrame, model: DataFrame, trained_on: bool = False) -> DataFrame:
+def classify_reasons(
+    texts: DataFrame,
+    model: DataFrame,
+    trained_on: bool = False,
+    vocabulary: Vocabulary = STANDARD_VOCABULARY,
+) -> DataFrame:
     """Add `predicted_class` and its `confidence` to `reason_texts`.
 
     If the model was `trained_on` these very texts, each one's own counts are left out.
     """
-    terms = _terms(texts)
+    terms = _terms(texts, vocabulary)
     of_others = (
         f"coalesce({name}, 0) - int({trained_on} AND rule_class <=> '{phrase}') AS {name}"
         for name, phrase in _COUNTS.items()
@@ -62,9 +70,11 @@ def classify_reasons(texts: DataFrame, model: DataFrame, trained_on: bool = Fals
     )
 
 
-def _terms(texts: DataFrame) -> DataFrame:
+def _terms(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Each text's distinct words and word pairs. The empty term is in every text: the prior."""
-    masked = f"regexp_replace(reason_text, {literal('|'.join(CLASSES))}, ' ')"
+    # Longest first, so that a phrase which begins with another one is cut out whole.
+    phrases = "|".join(map(re.escape, sorted(vocabulary.reasons, key=len, reverse=True)))
+    masked = f"regexp_replace(reason_text, {literal(phrases)}, ' ')"
     words = f"array_remove(split({masked}, {_NOT_A_WORD}), '') AS words"
     pairs = "transform(words, (word, place) -> concat_ws(' ', word, get(words, place + 1)))"
     terms = f"explode(array_distinct(concat(array(''), words, {pairs}))) AS term"

@@ -12,6 +12,7 @@ from tallyline.models import reasons, segments, shipments
 from tallyline.operators.facts import AREA_KEYS
 from tallyline.plans import analysis, inputs, predictions, summaries
 from tallyline.plans.predictions import CUT_OFF
+from tallyline.settings import Settings
 from tests.builders import frame, tracker, values
 
 
@@ -94,6 +95,20 @@ def test_leaving_a_text_out_equals_training_without_it(spark, output):
         assert values(held_out) == values(result.rows.where(is_note))
 
 
+def test_reasons_are_learnt_from_the_callers_own_phrases(spark, output):
+    notes = ["No house no. (?): street unknown", "rang out, phone off", "street?", "phone?"]
+    lines = tracker(spark, *({"rto_reason": note} for note in notes))
+    phrases = {"No house no. (?)": "rto_incomplete_address", "rang out": "rto_non_contactable"}
+
+    result = learning.run_reason_classifier(lines, output, Settings(reasons=phrases))
+
+    assert values(result.rows.where("rule_class IS NULL"), "reason_text", "predicted_class") == [
+        ("phone?", "non contactable"),
+        ("street?", "incomplete address"),
+    ]
+    assert {"house", "rang"}.isdisjoint(values(result.tables["model"], "term"))
+
+
 def test_segments_are_compact_and_their_distances_true(spark, folder):
     placed = predictions.area_funnel_segments(spark, folder).drop("requests_raised")
     areas = summaries.area_funnel(spark, folder).join(placed, AREA_KEYS, "left").toPandas()
