@@ -5,6 +5,7 @@ files of its nearest pivots. A query reads the files of its own nearest pivots,
 hold by the footrule distance between the two orders, and measures the best of them exactly.
 """
 
+import logging
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -12,10 +13,11 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from tallyline.llm.columns import uniform_draw
+from tallyline.llm.memory import shuffles_freed
 from tallyline.llm.tasks.permutations import (
     as_matrix,
     as_table,
@@ -25,10 +27,14 @@ from tallyline.llm.tasks.permutations import (
 )
 from tallyline.storage import materialize
 
+logger = logging.getLogger(__name__)
+
 _FOUND = "query_id long, vec_id long, score double"
 _MIN_PIVOTS, _PIVOTS_PER_ROOT_OF_ROWS = 512, 8
 # A margin for the queries outside the trial, and for neighbours that the footrule ranks too low.
 _SPARE_FILES = 1.25
+# The files are searched in waves, each of which shuffles about so many copies of the index.
+_COPIES_PER_WAVE = 2
 
 
 @dataclass(frozen=True)
@@ -88,7 +94,8 @@ class PermutationIndex:
         `score` is the exact Euclidean distance in double precision, and ties go to the smaller
         id. A query never finds its own id. Of each inverted file it reranks the best
         `rerank_share`, at least `min_rerank`, and all that tie with those. A file with more than
-        `tile_rows` postings or queries is spread over several tasks, and none is dropped.
+        `tile_rows` postings or queries is spread over several tasks, and none is dropped. Files
+        are searched in stored waves, so the disk needed does not grow with `files_per_vector`.
 
         How many files a query needs depends on the size and structure of the index. So up to
         `sample` queries are also answered by brute force, and `files_per_query`, then
@@ -142,30 +149,27 @@ class PermutationIndex:
             f"slice(permutation, 1, {self.permutation_length}) AS permutation",
             f"explode(slice(permutation, 1, {files_per_query})) AS pivot",
         )
-        slices = F.ceil(F.count("*") / tile_rows)
-        # One row per pivot, so `max_pivots` bounds the broadcast.
-        grid = F.broadcast(
-            materialize(
-                postings.groupBy("pivot")
-                .agg(slices.alias("file_slices"))
-                .join(probes.groupBy("pivot").agg(slices.alias("query_slices")), "pivot")
-            )
-        )
-        sides = (
-            rows.join(grid, "pivot").selectExpr(
-                "* EXCEPT (file_slices, query_slices)",
-                f"{own == 'query'} AS is_query",
-                f"pmod(xxhash64(vec_id), {own}_slices) AS {own}_slice",
-                f"explode(sequence(0, {facing}_slices - 1)) AS {facing}_slice",
-            )
-            for rows, own, facing in ((postings, "file", "query"), (probes, "query", "file"))
+        sizes = materialize(
+            postings.groupBy("pivot")
+            .agg(F.count("*").alias("file_rows"))
+            .join(probes.groupBy("pivot").agg(F.count("*").alias("query_rows")), "pivot")
         )
-        tiles = DataFrame.unionByName(*sides).groupBy("pivot", "file_slice", "query_slice")
         pivots = len(self.pivots)
-        found = tiles.applyInArrow(
-            lambda tile: search_postings(tile, pivots, k, rerank_share, min_rerank), _FOUND
-        )
-        return _best(found, k)
+        files = min(files_per_query, pivots)
+        file_rows = sizes.selectExpr("sum(file_rows * query_rows) / sum(query_rows)").first()[0]
+        read = files * (file_rows or 0)
+        logger.info("a query reads %d of %d files, with %d postings", files, pivots, read)
+
+        def search_tile(tile: pa.Table) -> pa.Table:
+            return search_postings(tile, pivots, k, rerank_share, min_rerank)
+
+        waves, found = math.ceil(files_per_vector / _COPIES_PER_WAVE), []
+        with shuffles_freed(vectors.sparkSession):
+            for wave in range(waves):
+                due = sizes.where(F.col("pivot") % waves == wave)
+                tiles = _tiles(postings, probes, due, tile_rows)
+                found.append(materialize(_best(tiles.applyInArrow(search_tile, _FOUND), k)))
+        return _best(reduce(DataFrame.union, found), k)
 
     def _trial_queries(self, queries: DataFrame, size: int) -> pa.Table:
         usable = _usable_vectors(queries).where(F.size("vector") == self.pivots.shape[1])
@@ -207,6 +211,23 @@ def nearest_neighbours(embeddings: DataFrame, queries: DataFrame, k: int = 10) -
     return reduce(DataFrame.union, (index.search(queries, k) for index in indexes))
 
 
+def _tiles(postings: DataFrame, probes: DataFrame, sizes: DataFrame, tile_rows: int) -> GroupedData:
+    """Each slice of the files in `sizes`, together with each slice of the queries that read it."""
+    slices = (f"ceil({side}_rows / {tile_rows}) AS {side}_slices" for side in ("file", "query"))
+    # One row per pivot, so `max_pivots` bounds the broadcast.
+    grid = F.broadcast(sizes.selectExpr("pivot", *slices))
+    sides = (
+        rows.join(grid, "pivot").selectExpr(
+            "* EXCEPT (file_slices, query_slices)",
+            f"{own == 'query'} AS is_query",
+            f"pmod(xxhash64(vec_id), {own}_slices) AS {own}_slice",
+            f"explode(sequence(0, {facing}_slices - 1)) AS {facing}_slice",
+        )
+        for rows, own, facing in ((postings, "file", "query"), (probes, "query", "file"))
+    )
+    return DataFrame.unionByName(*sides).groupBy("pivot", "file_slice", "query_slice")
+
+
 def _share_found(truth: DataFrame, found: DataFrame) -> float:
     hits = found.selectExpr("query_id", "vec_id", "1 AS hit")
     checked = truth.join(hits, ["query_id", "vec_id"], "left")
@@ -235,7 +256,8 @@ def _describe(vectors: DataFrame, pivots: np.ndarray, length: int) -> DataFrame:
         return nearest_pivots(batch, pivots, length)
 
     comparable = vectors.where(F.size("vector") == pivots.shape[1]).distinct()
-    return materialize(comparable.withColumn("permutation", permutation("vector")))
+    with shuffles_freed(vectors.sparkSession):
+        return materialize(comparable.withColumn("permutation", permutation("vector")))
 
 
 def _best(found: DataFrame, k: int) -> DataFrame:

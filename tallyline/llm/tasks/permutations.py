@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-_DISTANCES_AT_ONCE = 2**20
+_DISTANCES_AT_ONCE, _PAIRS_AT_ONCE = 2**20, 2**15
 _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
 
@@ -31,33 +31,40 @@ def nearest_pivots(vectors: pa.Array, pivots: np.ndarray, length: int) -> pa.Arr
     return pa.FixedSizeListArray.from_arrays(orders.ravel(), length).cast(pa.list_(pa.int16()))
 
 
-def footrule(order: np.ndarray, others: np.ndarray, pivots: int) -> np.ndarray:
-    """Spearman's footrule from `order` to each of `others`; unlisted pivots all come next."""
-    length = len(order)
-    lead = np.arange(length, 0, -1, dtype=np.int32)
-    own_lead = np.zeros(pivots, np.int32)
-    own_lead[order] = lead
-    return length * (length + 1) - 2 * np.minimum(own_lead.take(others), lead).sum(axis=1)
+def footrule(orders: np.ndarray, others: np.ndarray, pivots: int) -> np.ndarray:
+    """Spearman's footrule from each of `orders` to each of `others`; unlisted pivots come next."""
+    length = orders.shape[1]
+    farthest = length * (length + 1)
+    lead = np.arange(length, 0, -1, dtype=np.min_scalar_type(length))
+    own_leads = np.zeros((pivots, len(orders)), lead.dtype)
+    own_leads[orders, np.arange(len(orders))[:, None]] = lead
+    leads = own_leads.take(others.T, axis=0).reshape(length, -1)
+    leads.clip(lead.dtype.type(0), lead[:, None], out=leads)
+    shared = leads.sum(axis=0, dtype=np.min_scalar_type(farthest))
+    return np.ascontiguousarray((farthest - 2 * shared).reshape(len(others), -1).T, np.int32)
 
 
 def search_postings(
     tile: pa.Table, pivots: int, k: int, rerank_share: float, min_rerank: int
 ) -> pa.Table:
     """For each query of a tile, the `k` nearest among the postings that its footrule ranks best."""
-    queries = tile.filter(tile["is_query"])
-    postings = tile.filter(pc.invert(tile["is_query"]))
-    ids, vectors = postings["vec_id"].to_numpy(), as_matrix(postings["vector"])
-    orders = as_matrix(postings["permutation"], np.intp)
+    query_ids, queries, query_orders = _columns(tile.filter(tile["is_query"]))
+    ids, vectors, orders = _columns(tile.filter(pc.invert(tile["is_query"])).sort_by("vec_id"))
     wanted = min(len(ids), max(math.ceil(rerank_share * len(ids)), min_rerank, k + 1))
-    found = []
-    for query_id, vector, order in zip(
-        queries["vec_id"].to_numpy(),
-        as_matrix(queries["vector"]),
-        as_matrix(queries["permutation"], np.intp),
-    ):
-        footrules = footrule(order, orders, pivots)
-        best = footrules <= np.partition(footrules, wanted - 1)[wanted - 1]
-        found.append(nearest_exactly(query_id, vector, ids[best], vectors[best], k))
+    step, found = max(1, _PAIRS_AT_ONCE // len(ids)), []
+    for block in (slice(first, first + step) for first in range(0, len(queries), step)):
+        footrules = footrule(query_orders[block], orders, pivots)
+        is_best = (footrules <= _nth_smallest(footrules, wanted)) & (ids != query_ids[block, None])
+        distances = np.full(footrules.shape, np.inf)
+        for query, best, row in zip(queries[block], map(np.flatnonzero, is_best), distances):
+            offsets = vectors.take(best, axis=0)
+            offsets -= query
+            row[best] = np.sqrt(np.square(offsets, out=offsets).sum(axis=1))
+        limit = _nth_smallest(distances, min(k, len(ids)))
+        is_nearer, is_tied = distances < limit, is_best & (distances == limit)
+        room = k - is_nearer.sum(axis=1, keepdims=True)
+        asking, near = np.nonzero(is_nearer | (is_tied & (is_tied.cumsum(axis=1) <= room)))
+        found.append((query_ids[block][asking], ids[near], distances[asking, near]))
     return as_table(found)
 
 
@@ -74,3 +81,12 @@ def nearest_exactly(
 def as_table(found: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> pa.Table:
     """Several results of `nearest_exactly` as one table."""
     return pa.table([np.concatenate(column) for column in zip(*found)], schema=_FOUND)
+
+
+def _columns(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    orders = as_matrix(rows["permutation"], np.intp)
+    return rows["vec_id"].to_numpy(), as_matrix(rows["vector"]), orders
+
+
+def _nth_smallest(rows: np.ndarray, n: int) -> np.ndarray:
+    return np.partition(rows, n - 1)[:, n - 1 : n]
