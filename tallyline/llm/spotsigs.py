@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from tallyline.llm.columns import bind, text_or_empty
 from tallyline.llm.id_order import in_id_ranges, of_next
+from tallyline.llm.memory import shuffles_freed
 from tallyline.operators.components import connected_components
 from tallyline.operators.groups import Groups
-from tallyline.storage import materialize
+from tallyline.storage import materialize, temporary_table
 
 # Articles, conjunctions, prepositions and auxiliaries of English, German, French and Spanish.
 COMMON_WORDS = tuple(
@@ -117,12 +118,15 @@ class SpotSigs:
         Repeated rows stay repeated, a null id names no group, and other columns are ignored.
         """
         signed = self.fingerprints(docs, text).select("doc_id", "fingerprint", "signatures")
-        printed = materialize(signed)
-        distinct = printed.drop("doc_id").dropDuplicates(["fingerprint"])
-        sets = materialize(distinct.withColumn("node", F.monotonically_increasing_id()))
-        leaders = sets.join(connected_components(self._links(sets)), "node", "left")
+        with shuffles_freed(docs.sparkSession):
+            with temporary_table(signed) as stored:
+                printed = materialize(stored.drop("signatures"))
+                distinct = stored.drop("doc_id").dropDuplicates(["fingerprint"])
+                sets = materialize(distinct.withColumn("node", F.monotonically_increasing_id()))
+            links = self._links(sets)
+        leaders = sets.join(connected_components(links), "node", "left")
         led = leaders.selectExpr("fingerprint", "coalesce(leader, node) AS leader")
-        members = materialize(_join(printed.drop("signatures"), led, ["fingerprint"], "doc_id"))
+        members = materialize(_join(printed, led, ["fingerprint"], "doc_id"))
         firsts = members.groupBy("leader").agg(F.min("doc_id").alias("component_id"))
         named = _join(members, firsts, ["leader"], "doc_id")
         return named.select("doc_id", "fingerprint", "component_id")
@@ -135,17 +139,26 @@ class SpotSigs:
         connects a crowd of near copies in linear time. Then only sets that are still apart meet.
         """
         postings = materialize(self._rarest_signatures(sets))
-        firsts = postings.groupBy(_BUCKET).agg(F.min("node").alias("other"))
+        as_other = F.expr("struct(node AS other, size AS other_size, rest AS other_rest)")
+        firsts = postings.groupBy(_BUCKET).agg(F.min(as_other).alias("met"))
         stars = self._similar(_join(postings, firsts, _BUCKET, "node"), sets)
         led = postings.join(connected_components(stars), "node", "left")
         members = materialize(led.withColumn("leader", F.coalesce("leader", "node")))
         present = members.select(*_BUCKET, F.col("leader").alias("facing")).distinct()
         probes = materialize(_join(members, present, _BUCKET, "node").where("leader < facing"))
-        faced = members.selectExpr(*_BUCKET, "leader AS facing", "node AS other")
-        return stars.union(self._similar(_join(faced, probes, [*_BUCKET, "facing"], "other"), sets))
+        faced = members.select(*_BUCKET, F.col("leader").alias("facing"), as_other.alias("met"))
+        return stars.union(self._similar(_join(faced, probes, [*_BUCKET, "facing"], "met"), sets))
 
-    def _similar(self, candidates: DataFrame, sets: DataFrame) -> DataFrame:
-        distinct = materialize(candidates.select("node", "other").where("node <> other").distinct())
+    def _similar(self, meetings: DataFrame, sets: DataFrame) -> DataFrame:
+        """The similar pairs among postings and the postings that they have `met`.
+
+        From the rarest signature that two sets share, they can share no more than the shorter
+        `rest` (Xiao et al., 2008). Only pairs for which that is enough fetch their sets.
+        """
+        share = self.threshold / (1 + self.threshold) - _SLACK
+        has_room = f"least(rest, met.other_rest) >= {share}D * (size + met.other_size)"
+        candidates = meetings.where(f"node <> met.other AND {has_room}")
+        distinct = materialize(candidates.select("node", "met.other").distinct())
         pairs = distinct
         for end, facing in (("node", "other"), ("other", "node")):
             side = sets.selectExpr(f"node AS {end}", f"signatures AS of_{end}")
@@ -186,16 +199,21 @@ class SpotSigs:
         return F.least(first, second) >= (self.threshold - _SLACK) * F.greatest(first, second)
 
     def _rarest_signatures(self, sets: DataFrame) -> DataFrame:
-        """Of each set, one signature more than a similar set can lack, in its band and the next."""
+        """Of each set, one signature more than a similar set can lack, in its band and the next.
+
+        `rest` counts a signature and the commoner ones of its set. Counting from that end, the
+        many signatures that no other set has need not be ranked at all.
+        """
+        listed = sets.selectExpr("node", "explode(signatures) AS signature")
+        repeated = materialize(listed.groupBy("signature").count().where("count > 1"))
+        rest = "row_number() OVER (PARTITION BY node ORDER BY count DESC, signature) AS rest"
         band = self.length_partition(F.col("signatures")).alias("band")
-        sized = sets.select("node", F.size("signatures").alias("size"), band, "signatures")
-        listed = sized.selectExpr("* EXCEPT (signatures)", "explode(signatures) AS signature")
-        counted = _join(listed, listed.groupBy("signature").count(), ["signature"], "node")
-        place = "row_number() OVER (PARTITION BY node ORDER BY count, signature)"
-        spare = F.col("size") - F.ceil((self.threshold - _SLACK) * F.col("size"))
-        rarest = counted.selectExpr("*", f"{place} AS place").where(F.col("place") <= spare + 1)
+        sized = sets.select("node", F.size("signatures").alias("size"), band)
+        ranked = _join(listed, repeated, ["signature"], "node").selectExpr("*", rest)
+        is_rare = F.col("rest") >= (self.threshold - _SLACK) * F.col("size")
         bands = "explode(array(band, band + 1)) AS band"
-        return rarest.where("count > 1").selectExpr("signature", bands, "node")
+        rarest = ranked.join(sized, "node").where(is_rare)
+        return rarest.selectExpr("signature", bands, "node", "size", "rest")
 
 
 def _join(rows: DataFrame, others: DataFrame, keys: list[str], spread_by: str) -> DataFrame:
