@@ -1,6 +1,8 @@
 """Limits on what a session remembers."""
 
-from tallyline.llm.memory import PLAN_LENGTH_SETTING, shorten_plan_descriptions
+from tallyline.llm.memory import PLAN_LENGTH_SETTING, shorten_plan_descriptions, shuffles_freed
+from tallyline.storage import materialize
+from tests.builders import values
 
 
 def test_plan_descriptions_are_limited_only_where_the_session_has_no_limit(spark):
@@ -12,3 +14,14 @@ def test_plan_descriptions_are_limited_only_where_the_session_has_no_limit(spark
 
     assert plain.conf.get(PLAN_LENGTH_SETTING) == "100000"
     assert configured.conf.get(PLAN_LENGTH_SETTING) == "5000000"
+
+
+def test_freeing_shuffles_keeps_stored_results_and_the_sessions_own_setting(spark):
+    session, setting = spark.newSession(), "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    session.conf.set(setting, "false")
+
+    with shuffles_freed(session):
+        assert session.conf.get(setting) == "true"
+        stored = materialize(session.range(100).selectExpr("id % 3 AS rest").distinct())
+
+    assert values(stored, "rest") == [0, 1, 2] and session.conf.get(setting) == "false"
