@@ -24,6 +24,7 @@ from tallyline.jobs.accounts import run_account_matching
 from tallyline.jobs.attachments import run_attachment_audit
 from tallyline.jobs.publishing import Delivery
 from tallyline.jobs.result import JobResult, tally
+from tallyline.jobs.seals import run_seal_check
 from tallyline.operators.messages import ZONE_TEMPLATE, MessageTemplate
 from tallyline.operators.release import DRIFT_TOLERANCE
 from tallyline.plans.catalog import all_plans
@@ -65,6 +66,7 @@ COMMANDS: dict[str, Callable[..., JobResult]] = {
     "daily": daily.run_daily,
     "release-check": daily.run_release_check,
     "release-gate": gate.run_release_gate,
+    "check-seals": run_seal_check,
     "slice": extracts.run_slice,
     "prepare-slices": extracts.run_slice_preparation,
     "prepared-slice": extracts.run_prepared_slice,

@@ -31,6 +31,7 @@ from tallyline.session import side_by_side
 from tallyline.settings import DEFAULT_SETTINGS, Settings
 from tallyline.sinks.owner_files import DRAFT_NAME, draft_files, start_run_folder
 from tallyline.sources.archive import Archive
+from tallyline.sources.seals import read_seals, sealed_folders
 from tallyline.storage import materialize, write_table
 from tallyline.stores.outbox import Outbox
 
@@ -122,7 +123,8 @@ def run_draft_export(
     A `trial` exports only that many owners, the first by code. If the reports' bytes are kept in
     a table of `contents`, a message of which that lacks a part is skipped. The rows give each
     message's `outcome` and `draft_file`. Raises `JobError` while the outbox is on hold, and
-    withdraws its drafts if a hold is placed before it has finished.
+    withdraws its drafts if a hold is placed before it has finished. A message has 'failed' if
+    an attachment no longer has the digest that its run's manifest gives.
     """
     outbox, day = Outbox(spark, output), run_at.date()
     checks = outbox.holds.records(day)
@@ -136,7 +138,8 @@ def run_draft_export(
         complete = drafts.where("attachments IS NOT NULL")
 
     name = f"Drafts_{run_at:%Y%m%d}"
-    manifest = draft_files(complete, start_run_folder(spark, output, name), contents)
+    seals = read_seals(spark, sealed_folders(complete))
+    manifest = draft_files(complete, start_run_folder(spark, output, name), seals, contents)
     files = write_table(manifest, f"{output}/_tables/{name}", "files")
     if outbox.holds.records(day) != checks:
         start_run_folder(spark, output, name)

@@ -4,7 +4,9 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyline.functions.sql import exprs
 from tallyline.jobs import daily, gate, mail
+from tallyline.jobs.seals import run_seal_check
 from tallyline.operators import addresses, archive, grids, mail_log, messages
 from tallyline.plans import inputs
 from tallyline.plans.inputs import RUN_AT
@@ -115,6 +117,16 @@ def daily_zone_run(spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT
     return zones.selectExpr("zone_code", "outcome", "to_list", *reports)
 
 
+def report_seal_check(spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT) -> DataFrame:
+    """Run the daily routine, check its files against their seals, and count them per zone."""
+    delivery = inputs.delivery(spark, run_at, FileFormat.XLSX)
+    daily.run_daily(*inputs.tracker_and_rules(spark, data_dir), delivery)
+    states = run_seal_check(spark, delivery.output, run_at).rows
+    run_folder = "substring_index(report, '/', 1) AS run_folder"
+    by_zone = states.groupBy(*exprs("owner_code AS zone_code", run_folder, "state"))
+    return by_zone.agg(*exprs("count(*) AS files"))
+
+
 def zone_release_gate(spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT) -> DataFrame:
     """Check the newest archived zone reports, and return whether each stops the release."""
     sources = (inputs.tracker(spark, data_dir), inputs.archive(spark, data_dir))

@@ -248,3 +248,8 @@ SELECT axis, owner_code, to_list, subject,
     attachments, attachment_bytes, attachment_digests
 FROM messages LEFT JOIN complete USING (axis, owner_code)
 """
+
+SEALED_REPORTS = f"""
+SELECT zone_code, run_folder, 'intact' AS state, ((data_rows - 1) // 1048575 + 1)::BIGINT AS files
+FROM ({ZONE_REPORTS})
+"""

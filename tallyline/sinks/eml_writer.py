@@ -1,6 +1,7 @@
 """Writing a drafted message as a MIME file with its attachments. Runs inside tasks."""
 
 import base64
+import hashlib
 import mimetypes
 import re
 from collections.abc import Iterator
@@ -25,17 +26,20 @@ def encode_eml(stream: pa.NativeFile, first: pa.RecordBatch) -> Iterator[Write]:
     """Write one message, marked as unsent so that mail programs open it as a draft.
 
     It has a row per attachment, of which one at a time is held: its `file_bytes`, or if those
-    are null whatever lies at its `file_path`.
+    are null whatever lies at its `file_path`. Bytes that do not fit their `seal` fail the message.
     """
     draft = first.slice(0, 1).drop_columns("file_bytes").to_pylist()[0]
     stream.write("".join(f"{name}: {value}\r\n" for name, value in _headers(draft)).encode())
     _write_part(stream, draft["html_body"].encode(), "text/html", params={"charset": "utf-8"})
 
     def attach(batch: pa.RecordBatch) -> None:
-        for path, content in zip(batch["file_path"].to_pylist(), batch["file_bytes"]):
+        paths, seals = batch["file_path"].to_pylist(), batch["seal"].to_pylist()
+        for path, seal, content in zip(paths, seals, batch["file_bytes"]):
             name = _one_line(path.rpartition("/")[2])
             kind = mimetypes.guess_type(name)[0] or "application/octet-stream"
             data = content.as_py() if content.is_valid else _read(path)
+            if seal and seal != hashlib.sha256(data).hexdigest():
+                raise ValueError(f"{name} was altered after it had been written")
             _write_part(stream, data, kind, filename=name)
 
     yield attach

@@ -24,6 +24,7 @@ MANIFEST_ENTRY = pa.struct(
         "file_path": pa.string(),
         "data_rows": pa.int64(),
         "size_bytes": pa.int64(),
+        "sha256": pa.string(),
         "error": pa.string(),
     }
 )
@@ -102,10 +103,9 @@ def write_files(
                     yield held, None
                     held, count = rows, count + rows.num_rows
                     write(content)
-            size = files.get_file_info(f"{folder}/{name}").size
-            entry = (*key, f"{folder_uri}/{name}", count, size, None)
+            entry = (*key, f"{folder_uri}/{name}", count, *_seal(files, f"{folder}/{name}"), None)
         except (OSError, ValueError) as error:
-            entry = (*key, None, None, None, f"{type(error).__name__}: {error}")
+            entry = (*key, None, None, None, None, f"{type(error).__name__}: {error}")
             for rows, _ in pieces:
                 yield held, None
                 held = rows
@@ -144,6 +144,15 @@ def _published(files: fs.FileSystem, folder: str, name: str) -> Iterator[pa.Nati
         raise
 
 
+def _seal(files: fs.FileSystem, path: str) -> tuple[int, str]:
+    """The size and SHA-256 of a file as it was stored."""
+    digest = hashlib.sha256()
+    with files.open_input_file(path) as stored:
+        while chunk := stored.read(2**20):
+            digest.update(chunk)
+        return stored.size(), digest.hexdigest()
+
+
 def _file_key(rows: pa.RecordBatch) -> tuple:
     return tuple(rows[column][0].as_py() for column in FILE_KEY)
 

@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 from tallyline.functions.sql import named
 from tallyline.operators.attachments import attachment_parts
 from tallyline.operators.file_ranges import FILE_NUMBER
+from tallyline.operators.seals import REPORT
 from tallyline.session import shuffle_partitions
 from tallyline.sinks import eml_writer, file_tasks, xlsx_writer
 from tallyline.sinks.file_tasks import MANIFEST_ENTRY, WRITTEN_FILE
@@ -106,17 +107,21 @@ def manifest_of(written: DataFrame) -> DataFrame:
     return written.where(f"{WRITTEN_FILE}.file_no IS NOT NULL").select(f"{WRITTEN_FILE}.*")
 
 
-def draft_files(drafts: DataFrame, folder_uri: str, contents: DataFrame | None = None) -> DataFrame:
+def draft_files(
+    drafts: DataFrame, folder_uri: str, seals: DataFrame, contents: DataFrame | None = None
+) -> DataFrame:
     """The manifest of one .eml file, named `DRAFT_NAME`, per message. Evaluating it writes them.
 
-    Attachments come from `contents` (`file_path`, `file_bytes`), or else from their paths.
+    Attachments come from `contents` (`file_path`, `file_bytes`), or else from their paths. The
+    very bytes that are attached are held against the `seals`, so nothing can slip in between.
     """
     if contents is None:
         listed = "posexplode(attachment_paths) AS (part_no, file_path)"
         parts = drafts.selectExpr("*", listed, "binary(NULL) AS file_bytes")
     else:
         parts = drafts.join(attachment_parts(contents), "attachment_path")
-    named_parts = parts.drop("attachment_paths").selectExpr(
+    sealed = parts.selectExpr("*", REPORT).join(seals.select("report", "seal"), "report", "left")
+    named_parts = sealed.drop("attachment_paths").selectExpr(
         "*", "owner_code AS _owner_code", f"1 AS {FILE_NUMBER}", f"{DRAFT_NAME} AS _file_name"
     )
     spread = named_parts.repartition(shuffle_partitions(drafts.sparkSession), "_file_name")
