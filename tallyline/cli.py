@@ -22,6 +22,7 @@ from tallyline.functions.funnel import ReasonPolicy
 from tallyline.jobs import daily, extracts, gate, learning, mail, refresh, summaries, workbooks
 from tallyline.jobs.accounts import run_account_matching
 from tallyline.jobs.attachments import run_attachment_audit
+from tallyline.jobs.corrections import run_extract_corrections
 from tallyline.jobs.publishing import Delivery
 from tallyline.jobs.result import JobResult, tally
 from tallyline.jobs.seals import run_seal_check
@@ -62,6 +63,7 @@ COMMANDS: dict[str, Callable[..., JobResult]] = {
     "zone-summary": summaries.run_zone_summary,
     "division-summary": summaries.run_division_summary,
     "extracts": extracts.run_extracts,
+    "correct-extracts": run_extract_corrections,
     "zone-bundle": daily.run_zone_bundle,
     "daily": daily.run_daily,
     "release-check": daily.run_release_check,

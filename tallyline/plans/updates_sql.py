@@ -2,10 +2,17 @@
 
 from tallyline.functions.funnel import FUNNEL_COUNTS, SUMMARY_COUNTS
 from tallyline.plans.analysis_sql import REQUEST_TIMELINE
-from tallyline.plans.shared_sql import normalised, stage, stripped
+from tallyline.plans.shared_sql import (
+    day_of,
+    division_lines,
+    normalised,
+    stage,
+    stripped,
+    zone_lines,
+)
 from tallyline.plans.statuses_sql import final_statuses
 from tallyline.plans.summaries_sql import ZONE_SUMMARY, area_funnel
-from tallyline.schema import DATE_COLUMNS
+from tallyline.schema import DATE_COLUMNS, DIVISION, ZONE, Axis
 
 _VERSIONS = "(FROM tracker_lines UNION ALL BY NAME FROM tracker_updates)"
 _NEWEST_FIRST = "ORDER BY changed_at DESC NULLS LAST, update_id DESC"
@@ -132,3 +139,33 @@ SELECT zone_code, {", ".join(SUMMARY_COUNTS)}, count(*) FILTER (is_open) AS open
 FROM ({_translated(ZONE_SUMMARY)}) LEFT JOIN requests USING (zone_code)
 WHERE is_total GROUP BY ALL
 """
+
+
+def _corrections(axis: Axis) -> str:
+    """Both whole extracts, compared line by line."""
+    columns = sorted({*axis.extract_headers, axis.name_column} - {"final_status"})
+    shown = ", ".join(day_of(name) if name in DATE_COLUMNS else name for name in columns)
+
+    def extract(tracker: str) -> str:
+        lines = (zone_lines if axis == ZONE else division_lines)(tracker)
+        return f"""(
+        SELECT {axis.code_column} AS owner_code, row_seq, true AS is_there,
+            row({shown}) AS shown, final_status
+        FROM {lines} LEFT JOIN {final_statuses(lines)} USING (request_id))"""
+
+    in_both = "earlier.is_there AND later.is_there"
+    is_edited = "(earlier.shown IS DISTINCT FROM later.shown)"
+    return f"""
+    SELECT '{axis.name}' AS axis, owner_code,
+        count(*) FILTER (earlier.is_there IS NULL) AS lines_added,
+        count(*) FILTER (later.is_there IS NULL) AS lines_removed,
+        count(*) FILTER ({in_both} AND {is_edited}) AS lines_edited,
+        count(*) FILTER ({in_both} AND NOT {is_edited}
+            AND earlier.final_status IS DISTINCT FROM later.final_status) AS lines_restated,
+        count(later.is_there) AS data_rows
+    FROM {extract("tracker_lines")} earlier
+    FULL JOIN {extract(f"({UPDATED_TRACKER})")} later USING (owner_code, row_seq)
+    GROUP BY ALL HAVING lines_added + lines_removed + lines_edited + lines_restated > 0"""
+
+
+EXTRACT_CORRECTIONS = f"{_corrections(ZONE)} UNION ALL {_corrections(DIVISION)}"
