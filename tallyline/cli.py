@@ -95,6 +95,7 @@ COMMANDS: dict[str, Callable[..., JobResult]] = {
     "follow-statuses": update_streams.follow_request_statuses,
     "follow-funnel": update_streams.follow_area_funnel,
     "follow-board": update_streams.follow_zone_board,
+    "follow-slices": update_streams.follow_owner_lines,
     "follow-dispatches": update_streams.follow_dispatches,
     "follow-counts": update_streams.follow_daily_counts,
     "follow-uploads": follow_uploads,

@@ -2,6 +2,7 @@
 
 from tallyline.functions.funnel import FUNNEL_COUNTS, SUMMARY_COUNTS
 from tallyline.plans.analysis_sql import REQUEST_TIMELINE
+from tallyline.plans.extracts_sql import owner_slice
 from tallyline.plans.shared_sql import (
     day_of,
     division_lines,
@@ -24,6 +25,8 @@ QUALIFY row_number() OVER (PARTITION BY row_seq {_NEWEST_FIRST}) = 1 AND removed
 
 UPDATED_AREA_FUNNEL = area_funnel(f"({UPDATED_TRACKER})")
 
+UPDATED_OWNER_SLICE = owner_slice(f"({UPDATED_TRACKER})")
+
 UPDATED_REQUEST_STATUS = f"""
 SELECT request_id, status_set, final_status, line_count
 FROM {final_statuses(f"({UPDATED_TRACKER})")}

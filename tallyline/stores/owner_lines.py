@@ -4,10 +4,17 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyline.functions.sql import literals
-from tallyline.operators.extracts import OWNER_KINDS, chosen_owners, lines_by_owner
+from tallyline.functions.sql import literals, named
+from tallyline.operators.cleaning import conform_tracker
+from tallyline.operators.extracts import OWNER_KINDS, SLICED_COLUMNS, chosen_owners, lines_by_owner
 from tallyline.operators.rules import DecisionTable
+from tallyline.storage import temporary_table
 from tallyline.stores.bucketed_table import BucketedTable
+from tallyline.stores.live import LiveTable
+
+# Live tables know lines only by request, so there a line without one is a request of its own.
+_FILED_REQUEST = "coalesce('R' || request_id, 'L' || row_seq)"
+_TRUE_REQUEST = "IF(startswith(request_id, 'R'), substr(request_id, 2), NULL)"
 
 
 class OwnerLines:
@@ -19,9 +26,7 @@ class OwnerLines:
 
     def store(self, lines: DataFrame, rules: DecisionTable) -> None:
         """Resolve the whole tracker once. Until that is done, slices see the earlier state."""
-        owned = lines_by_owner(rules.attach(lines, lines), dict.fromkeys(OWNER_KINDS, "true"))
-        keyed = owned.selectExpr("*", "owner_kind || ':' || owner_code AS owner")
-        self.table.write(keyed, lines.count())
+        self.table.write(_under_owners(lines, rules), lines.count())
 
     def slice(
         self, zones: Sequence[str] = (), areas: Sequence[str] = (), divisions: Sequence[str] = ()
@@ -31,3 +36,43 @@ class OwnerLines:
         owners = literals(f"{kind}:{code}" for kind, codes in chosen.items() for code in codes)
         keys = self._spark.sql(f"SELECT explode(array({owners})) AS owner")
         return self.table.buckets_of(keys).where(f"owner IN ({owners})").drop("owner")
+
+
+class LiveOwnerLines(LiveTable):
+    """Keeps the `OwnerLines` of a folder current, so that slices follow the updates.
+
+    A status that changes in one zone reaches the request's lines under all other owners. Only
+    the partitions of owners with a changed row are rewritten, and a slice that is being read
+    keeps seeing the version that it began with.
+    """
+
+    columns = (*SLICED_COLUMNS, *(f"{kind}_code" for kind in OWNER_KINDS))
+    _result_name = "owner_lines"
+    _result_key = "owner"
+
+    def start(self, lines: DataFrame) -> None:
+        """Store all lines by owner, unless the folder already holds them."""
+        lines = conform_tracker(lines, self.columns)
+        super().start(lines.withColumns(named(request_id=_FILED_REQUEST)))
+
+    def apply(self, updates: DataFrame) -> None:
+        """Bring the lines up to date. Repeated and outdated updates have no effect."""
+        super().apply(updates.withColumns(named(request_id=_FILED_REQUEST)))
+
+    def _build(self, lines: DataFrame, line_count: int) -> None:
+        self.result.write(self._owned(lines), line_count)
+
+    def _refresh(self, before: DataFrame, after: DataFrame, version: int) -> None:
+        old, new = self._owned(before), self._owned(after)
+        signed = old.selectExpr("*", "-1 AS gain").union(new.selectExpr("*", "1"))
+        net = signed.groupBy(new.columns).sum("gain").toDF(*new.columns, "gain")
+        with temporary_table(net.where("gain <> 0")) as changed:
+            self.result.replace(changed.select("owner", "row_seq"), changed.where("gain > 0"))
+
+    def _owned(self, filed: DataFrame) -> DataFrame:
+        return _under_owners(filed.withColumns(named(request_id=_TRUE_REQUEST)), self._rules)
+
+
+def _under_owners(lines: DataFrame, rules: DecisionTable) -> DataFrame:
+    owned = lines_by_owner(rules.attach(lines, lines), dict.fromkeys(OWNER_KINDS, "true"))
+    return owned.selectExpr("*", "owner_kind || ':' || owner_code AS owner")
