@@ -9,21 +9,24 @@ recovers the rest. Integers lose nothing in that difference, and their sums do n
 the rows are partitioned. What reaches the driver grows with the dimensions, never with the rows.
 """
 
-from dataclasses import dataclass
+import json
+from dataclasses import astuple, dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.llm.columns import constant
 from tallyline.llm.tasks.moments import SUM_BASE, squared_pair_sums, summed_products
 from tallyline.llm.tasks.permutations import as_matrix
+from tallyline.storage import Location
 
 # An eigenvalue below this share of the largest cannot be told from rounding noise.
 _NOISE_SHARE = 1e-12
 _MAX_STEPS = float(2**61)
+_ARRAY_TYPES = {"sums": object, "scatter": object, "variances": np.float64, "axes": np.float64}
 
 
 @dataclass(frozen=True)
@@ -46,8 +49,9 @@ class Grid:
 
 @dataclass(frozen=True)
 class Whitening:
-    """What was learnt from `rows` vectors on a `grid`: their exact `sums` and their `covariance`.
+    """What was learnt from `rows` vectors on a `grid`: their exact `sums` and `scatter`.
 
+    The scatter is `rows`² times the covariance, which makes it a matrix of whole numbers.
     `axes` holds a unit eigenvector in each column, by falling `variances`; its largest entry is
     positive. Equal variances get any orthogonal axes, the same for all rows.
 
@@ -59,7 +63,7 @@ class Whitening:
     grid: Grid
     rows: int
     sums: np.ndarray
-    covariance: np.ndarray
+    scatter: np.ndarray
     variances: np.ndarray
     axes: np.ndarray
 
@@ -76,15 +80,51 @@ class Whitening:
         A direction without variance cannot be whitened and is left out. So an empty table, or
         one of equal vectors, has no components.
         """
+        arrays = (np.zeros(0, object), np.zeros((0, 0), object), np.zeros(0), np.zeros((0, 0)))
+        return cls(grid, 0, *arrays).including(embeddings, components, vector)
+
+    def including(
+        self, embeddings: DataFrame, components: int | None = None, vector: str = "embedding"
+    ) -> "Whitening":
+        """Learn from more rows without reading the earlier ones again.
+
+        The result equals, to the last bit, that of one `fit` on all of them.
+        """
         usable = _usable(embeddings, vector)
-        rows, dimensions = usable.agg(F.count("*"), F.max(F.size(vector))).first()
+        added, longest = usable.agg(F.count("*"), F.max(F.size(vector))).first()
+        rows, dimensions = self.rows + added, max(longest or 0, len(self.sums))
         if not dimensions:
-            nothing = np.zeros((0, 0))
-            return cls(grid, rows, np.zeros(0, object), nothing, np.zeros(0), nothing)
-        points = usable.select(grid.place(vector, dimensions).alias("vector"))
-        sums = _dimension_sums(points)
-        covariance = _polarised_covariance(points, rows, sums)
-        return cls(grid, rows, sums, covariance, *_principal_axes(covariance, components))
+            return Whitening(self.grid, rows, self.sums, self.scatter, self.variances, self.axes)
+        sums, products = self._raw_moments(dimensions)
+        if added:
+            points = usable.select(self.grid.place(vector, dimensions).alias("vector"))
+            new_sums = _dimension_sums(points)
+            sums += new_sums
+            products += _products(added, new_sums, _polarised_scatter(points, added, new_sums))
+        scatter = rows * products - np.outer(sums, sums)
+        axes = _principal_axes(_covariance(rows, scatter), components)
+        return Whitening(self.grid, rows, sums, scatter, *axes)
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model as one JSON file, so that later jobs whiten along the very same axes."""
+        arrays = {name: getattr(self, name).tolist() for name in _ARRAY_TYPES}
+        model = {"grid": astuple(self.grid), "rows": self.rows, **arrays}
+        Location(spark, path).write_text(json.dumps(model))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "Whitening":
+        """Read what `save` wrote, without any loss."""
+        model = json.loads(Location(spark, path).read_text())
+        arrays = {name: np.array(model[name], kind) for name, kind in _ARRAY_TYPES.items()}
+        dimensions, components = len(model["sums"]), len(model["variances"])
+        arrays["scatter"] = arrays["scatter"].reshape(dimensions, dimensions)
+        arrays["axes"] = arrays["axes"].reshape(dimensions, components)
+        return cls(Grid(*model["grid"]), model["rows"], **arrays)
+
+    @property
+    def covariance(self) -> np.ndarray:
+        """The covariance in grid steps with divisor `rows`, each entry rounded once."""
+        return _covariance(self.rows, self.scatter)
 
     @property
     def explained(self) -> np.ndarray:
@@ -133,6 +173,14 @@ class Whitening:
         covariance = moments[1:, 1:] - np.outer(moments[0, 1:], moments[0, 1:])
         return float(np.abs(covariance - np.eye(size)).max(initial=0))
 
+    def _raw_moments(self, dimensions: int) -> tuple[np.ndarray, np.ndarray]:
+        """The sums of the values and of their products, with the vectors filled up with zeros."""
+        known = len(self.sums)
+        sums = np.full(dimensions, self.rows * self.grid.zero_point, object)
+        scatter = np.zeros((dimensions, dimensions), object)
+        sums[:known], scatter[:known, :known] = self.sums, self.scatter
+        return sums, _products(self.rows, sums, scatter)
+
     def _projected(self, points: Column) -> Column:
         if not len(self.variances):
             return F.array().cast("array<double>")
@@ -160,8 +208,8 @@ def _dimension_sums(points: DataFrame) -> np.ndarray:
     return np.array([int(total) for _, total in sorted(totals)], object)
 
 
-def _polarised_covariance(points: DataFrame, rows: int, sums: np.ndarray) -> np.ndarray:
-    """The covariance with divisor `rows`, each entry rounded once.
+def _polarised_scatter(points: DataFrame, rows: int, sums: np.ndarray) -> np.ndarray:
+    """The covariance times `rows`², exactly.
 
     Tasks centre on the whole part of the mean, which keeps their numbers small however many
     rows there are. The fraction that remains is taken out of the variances here, exactly.
@@ -177,8 +225,15 @@ def _polarised_covariance(points: DataFrame, rows: int, sums: np.ndarray) -> np.
     # All of these are rows² times a variance.
     of_pairs = rows * squares - np.add.outer(sums % rows, sums % rows) ** 2
     of_dimensions = of_pairs.diagonal() // 4
-    differences = of_pairs - np.add.outer(of_dimensions, of_dimensions)
-    return (differences / (2 * rows**2)).astype(np.float64)
+    return (of_pairs - np.add.outer(of_dimensions, of_dimensions)) // 2
+
+
+def _products(rows: int, sums: np.ndarray, scatter: np.ndarray) -> np.ndarray:
+    return (scatter + np.outer(sums, sums)) // max(rows, 1)
+
+
+def _covariance(rows: int, scatter: np.ndarray) -> np.ndarray:
+    return (scatter / rows**2).astype(np.float64)
 
 
 def _principal_axes(covariance: np.ndarray, limit: int | None) -> tuple[np.ndarray, np.ndarray]:

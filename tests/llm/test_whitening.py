@@ -93,6 +93,24 @@ def test_only_directions_with_variance_are_kept(spark, vectors, components):
     assert model.identity_error(whitened) < 1e-12
 
 
+def test_a_saved_model_learns_further_batches_as_if_fitted_on_all(spark, tmp_path):
+    vectors = (correlated(40, 4) * 10**12).tolist()
+    batches = [[], [vector[:2] for vector in vectors[:15]], vectors[15:], [None], [[], [5.0]]]
+    grid, path = Grid(64, 7), str(tmp_path / "whitening.json")
+
+    model = Whitening.fit(embeddings(spark, batches[0]), grid=grid)
+    for batch in batches[1:]:
+        model.save(spark, path)
+        model = Whitening.load(spark, path).including(embeddings(spark, batch), components=3)
+    model.save(spark, path)
+
+    loaded = Whitening.load(spark, path)
+    whole = Whitening.fit(embeddings(spark, sum(batches, [])), 3, grid)
+    assert (loaded.grid, loaded.rows) == (grid, 42)
+    for name in ("sums", "scatter", "variances", "axes"):
+        assert getattr(loaded, name).tolist() == getattr(whole, name).tolist()
+
+
 def test_a_deviation_beyond_a_long_is_null(spark):
     rows = embeddings(spark, [[-1e30], [0.0], [1e30]])
     deviations = rows.select(Whitening.fit(rows).deviation().alias("deviation"))
