@@ -17,12 +17,13 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from tallyline.errors import JobError
 from tallyline.functions.sql import literal
 from tallyline.llm.columns import bind, text_or_empty
 from tallyline.session import shuffle_partitions
-from tallyline.storage import Location, fresh_folder, materialize
+from tallyline.storage import Location, fresh_folder, materialize, temporary_table, write_table
 
 _WHITE_SPACE = " \t\n\v\f\r"
 # With 128 bits, a collision among a trillion lines has a chance below one in 10^14.
@@ -50,12 +51,29 @@ class LineIndex:
         """Take in the batch of this `number`, from 0, and return it without its repeated lines.
 
         A line stays if no earlier batch has its key and no smaller `doc_id` of this one does.
-        Giving a batch again under its number changes nothing and gives the same result, so this
-        can serve ``foreachBatch``. For the columns and odd rows, see `drop_repeated_lines`.
+        Giving a batch again under its number changes nothing and gives the same result. For the
+        columns and odd rows, see `drop_repeated_lines`.
         """
         lines = materialize(self.hashed_lines(batch, text))
         return _keep_first_lines(batch, text, lines, self.add_run(lines, number))
 
+    def follow(self, stream: DataFrame, output: str, text: str = "text") -> DataStreamWriter:
+        """A writer, yet to be started, that does as `add` for each batch of a stream.
+
+        The results are the Parquet tables ``<output>/batch-<number>``. The stream numbers the
+        batches, so it needs an index of its own. After a crash at any step it resumes with the
+        batch that it was at, and neither doubles a document nor takes its lines for repeats.
+        """
+
+        def store(batch: DataFrame, number: int) -> None:
+            index = LineIndex(batch.sparkSession, self._folder, self._min_chars, self._fanout)
+            with temporary_table(index.hashed_lines(batch, text)) as lines:
+                cleaned = _keep_first_lines(batch, text, lines, index.add_run(lines, number))
+                write_table(cleaned, output, f"batch-{number}")
+
+        writer = stream.writeStream.option("checkpointLocation", f"{self._folder}/stream")
+        return writer.foreachBatch(store)
+
     def hashed_lines(self, docs: DataFrame, text: str = "text") -> DataFrame:
         """`doc_id`, `text_hash`, `line_no` and `line_hash` of every line with a long enough key."""
         rows = docs.select(_row_key(text).alias("row_key"), _split(text).alias("lines"))
