@@ -8,6 +8,7 @@ unread, so a stored corpus can cheaply be cut anew for every epoch. Nothing is s
 import hashlib
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import permutations, product
 
 import pyarrow as pa
@@ -63,8 +64,7 @@ class FillInMiddle:
             "frames array<binary>, lines array<long>, chars array<long>",
             lambda codec, data: codec.pack(data, size),
         )
-        has_sentinel = F.greatest(*(content.contains(mark) for mark in self.sentinels))
-        framed = pack(content.cast("binary")).withField("has_sentinel", has_sentinel)
+        framed = pack(content.cast("binary")).withField("has_sentinel", self._has_sentinel(content))
         return docs.withColumn("framed", framed).drop(text)
 
     def transform(self, stored: DataFrame) -> DataFrame:
@@ -74,26 +74,16 @@ class FillInMiddle:
         `prefix_chars` and `middle_chars` are code points, null if plain. `output` is the example
         as frames, which one after the other are an ordinary Zstandard stream.
         """
-        n_lines = F.coalesce(F.try_element_at("framed.lines", F.lit(-1)), F.lit(0))
-        first, second, chance, order = self._draws()
-        is_unfit = (n_lines == 0) | F.col("framed.has_sentinel")
-        is_plain = is_unfit | (chance % 100 >= self.fim_percent)
-        form = F.when(is_plain, PLAIN).when(order % 100 < self.spm_percent, "spm").otherwise("psm")
-        cuts = F.array_sort(F.array(first % (n_lines + 1), second % (n_lines + 1)))
-        marks, orders = self._marks, PART_ORDERS
-
-        def rearranged(codec: FrameCodec, framed: dict, form: str, cuts: list[int]) -> tuple:
-            if form not in orders:
-                return None, None, framed["frames"]
-            parts, (prefix_end, middle_end) = codec.cut(framed, cuts)
-            led = ([codec.compress(marks[part]), *parts[part]] for part in orders[form])
-            return prefix_end, middle_end - prefix_end, [frame for part in led for frame in part]
+        is_unfit = (F.size("framed.frames") == 0) | F.col("framed.has_sentinel")
+        example = self._example(F.col("framed"), lambda codec, framed: framed, is_unfit)
+        return stored.withColumns(example).drop("framed")
 
-        columns = "prefix_chars long, middle_chars long, output array<binary>"
-        rearrange = self._per_row(columns, rearranged)
-        example = rearrange("framed", form, cuts)
-        results = {name: example[name] for name in rearrange.returnType.names}
-        return stored.withColumns({"n_lines": n_lines, "form": form, **results}).drop("framed")
+    def examples(self, docs: DataFrame, text: str = "text") -> DataFrame:
+        """`store` and `transform` at once, which spares each task one of two Python workers."""
+        content = text_or_empty(text)
+        is_unfit = (content == "") | self._has_sentinel(content)
+        pack = partial(FrameCodec.pack, frame_bytes=self.frame_bytes)
+        return docs.withColumns(self._example(content.cast("binary"), pack, is_unfit)).drop(text)
 
     def texts(self) -> Column:
         """For the result of `transform`: a struct of the `output` text and the `restored` one."""
@@ -110,6 +100,34 @@ class FillInMiddle:
 
         return self._read_back(sha256)
 
+    def _example(self, source: Column, to_frames: Callable, is_unfit: Column) -> dict[str, Column]:
+        """The columns that `transform` adds. With a codec, `to_frames` frames a `source` value."""
+        first, second, chance, order = self._draws()
+        is_plain = is_unfit | (chance % 100 >= self.fim_percent)
+        form = F.when(is_plain, PLAIN).when(order % 100 < self.spm_percent, "spm").otherwise("psm")
+        marks, orders = self._marks, PART_ORDERS
+
+        def rearranged(codec: FrameCodec, value: dict | bytes, form: str, *draws: int) -> tuple:
+            framed = to_frames(codec, value)
+            n_lines = max(framed["lines"], default=0)
+            if form not in orders:
+                return n_lines, form, None, None, framed["frames"]
+            cuts = sorted(draw % (n_lines + 1) for draw in draws)
+            parts, (prefix_end, middle_end) = codec.cut(framed, cuts)
+            led = ([codec.compress(marks[part]), *parts[part]] for part in orders[form])
+            output = [frame for part in led for frame in part]
+            return n_lines, form, prefix_end, middle_end - prefix_end, output
+
+        rearrange = self._per_row(
+            "n_lines long, form string, prefix_chars long, middle_chars long, output array<binary>",
+            rearranged,
+        )
+        example = rearrange(source, form, first, second)
+        return {name: example[name] for name in rearrange.returnType.names}
+
+    def _has_sentinel(self, content: Column) -> Column:
+        return F.greatest(*(content.contains(mark) for mark in self.sentinels))
+
     def _read_back(self, consume: Callable[[Iterable[bytes]], bytes]) -> Column:
         """The original is rebuilt from nothing but the form and the sentinels in the output."""
         marks, orders = self._marks, PART_ORDERS

@@ -123,7 +123,7 @@ def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def infilling_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: how its `n` lines were cut, and digests of example and restored text."""
     infilling = FillInMiddle()
-    examples = infilling.transform(infilling.store(read_table(spark, data_dir, "documents")))
+    examples = infilling.examples(read_table(spark, data_dir, "documents"))
     return examples.withColumn("sha256", infilling.digests()).selectExpr(
         *("doc_id", "n_lines AS n", "form", "prefix_chars", "middle_chars"),
         *("sha256.output AS output_sha256", "sha256.restored AS restored_sha256"),

@@ -67,6 +67,16 @@ def test_examples_equal_sliced_strings_and_restore_their_text(spark, infilling):
             assert stream.read().decode() == row.texts.output
 
 
+def test_examples_made_at_once_equal_those_of_a_stored_corpus(spark, capsys):
+    infilling, docs = FillInMiddle(), with_clashes(documents(spark, TEXTS), "form", "output")
+    at_once = infilling.examples(docs)
+    assert values(at_once) == values(infilling.transform(infilling.store(docs)))
+    digested = at_once.withColumn("sha256", infilling.digests())
+    digested.explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 2
+    assert infilling.examples(docs.limit(0)).collect() == []
+
+
 @given(st.text("ab\né😀", max_size=40), st.integers(1, 9), st.data())
 def test_cuts_fall_at_line_ends_wherever_frames_end(text, frame_bytes, data):
     codec, lines = FrameCodec(1), split_lines(text)
