@@ -124,7 +124,7 @@ def run_draft_export(
     a table of `contents`, a message of which that lacks a part is skipped. The rows give each
     message's `outcome` and `draft_file`. Raises `JobError` while the outbox is on hold, and
     withdraws its drafts if a hold is placed before it has finished. A message has 'failed' if
-    an attachment no longer has the digest that its run's manifest gives.
+    an attached file no longer has the digest that its run's manifest gives.
     """
     outbox, day = Outbox(spark, output), run_at.date()
     checks = outbox.holds.records(day)
@@ -138,7 +138,8 @@ def run_draft_export(
         complete = drafts.where("attachments IS NOT NULL")
 
     name = f"Drafts_{run_at:%Y%m%d}"
-    seals = read_seals(spark, sealed_folders(complete))
+    # In a table of contents a path is only a name, which no file system need understand.
+    seals = read_seals(spark, sealed_folders(complete) if contents is None else ())
     manifest = draft_files(complete, start_run_folder(spark, output, name), seals, contents)
     files = write_table(manifest, f"{output}/_tables/{name}", "files")
     if outbox.holds.records(day) != checks:
