@@ -4,8 +4,11 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyline.session import shuffle_partitions
 from tallyline.storage import Location
 
+_FILES_PER_TASK = 256
+
 
 def scan_files(spark: SparkSession, root: str, pattern: str = "*") -> DataFrame:
     """`file_path`, `size_bytes`, `modified_at` and `file_bytes` of the files at or below `root`.
@@ -15,9 +18,12 @@ def scan_files(spark: SparkSession, root: str, pattern: str = "*") -> DataFrame:
     """
     reader = spark.read.format("binaryFile")
     files = reader.load(root, pathGlobFilter=pattern, recursiveFileLookup=True)
-    listed = files.inputFiles()
-    if len(listed) > files.count():
-        names = [(unquote(uri).replace(":///", ":/", 1),) for uri in listed]
+    # The listing stays in the JVM unless it is needed: Python would fetch it path by path.
+    listed = len(files._jdf.inputFiles())
+    # Spark reckons each file at 4 MB or more, and would start a task for every few small ones.
+    files = files.coalesce(max(shuffle_partitions(spark), listed // _FILES_PER_TASK))
+    if listed > files.count():
+        names = [(unquote(uri).replace(":///", ":/", 1),) for uri in files.inputFiles()]
         unread = spark.createDataFrame(names, "path string").join(files, "path", "left_anti")
         stamps = [(path, Location(spark, path).modified_millis()) for (path,) in unread.collect()]
         empty = spark.createDataFrame(stamps, "path string, millis long").selectExpr(
