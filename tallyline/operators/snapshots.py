@@ -1,11 +1,12 @@
 """Working out the changes between two full exports of the tracker, whose lines have no id."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from tallyline.functions.sql import first_that_applies
+from tallyline.functions.sql import exprs, first_that_applies
 from tallyline.operators.groups import Groups, broadcast_if_small, row_number
+from tallyline.operators.sieve import join_few, sift
 from tallyline.schema import TRACKER_COLUMNS
 from tallyline.storage import materialize
 
@@ -16,34 +17,25 @@ def snapshot_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     """The lines that were 'added', 'edited' or 'removed', each with the whole `new_line` if any.
 
     `row_seq` only orders the lines of an export. Among equal lines, the nth old one is the nth
-    new one, unchanged. What is left pairs up likewise per request and item, as edits. Pairing
-    moves only digests; whole lines are fetched just for the changes.
+    new one, unchanged. What is left pairs up likewise per request and item, as edits. An
+    unchanged line moves once, as a digest; whole lines are fetched just for the changes.
     """
     sides = {"old": old, "new": new}
-    outlines = [
-        materialize(
-            lines.selectExpr(
-                f"row_seq AS {age}_row_seq",
-                f"{_digest(TRACKER_COLUMNS)} AS content",
-                f"{_digest(_PRODUCT)} AS product",
-            )
-        )
-        for age, lines in sides.items()
-    ]
+    outlines = _uneven_outlines(sides)
     equal = _pair_in_order(*outlines, ["content", "product"])
     unpaired = materialize(equal.where("old_row_seq IS NULL OR new_row_seq IS NULL"))
     left_over = (unpaired.select("product", f"{age}_row_seq").dropna() for age in sides)
     pairs = materialize(_pair_in_order(*left_over, ["product"]))
 
-    before, after = (
-        lines.selectExpr(
-            f"row_seq AS {age}_row_seq", f"struct({', '.join(TRACKER_COLUMNS)}) AS {age}_line"
-        ).join(
-            broadcast_if_small(pairs.select("product", "turn", f"{age}_row_seq").dropna()),
-            f"{age}_row_seq",
-        )
-        for age, lines in sides.items()
-    )
+    def fetched(age: str) -> DataFrame:
+        key = f"{age}_row_seq"
+        wanted = pairs.select("product", "turn", key).dropna()
+        lines = sides[age].withColumnRenamed("row_seq", key)
+        possible, _ = sift(lines, wanted.select(key), wanted.count())
+        whole = possible.selectExpr(key, f"struct({', '.join(TRACKER_COLUMNS)}) AS {age}_line")
+        return whole.join(broadcast_if_small(wanted), key)
+
+    before, after = map(fetched, sides)
     kinds = {"added": "old_row_seq IS NULL", "removed": "new_row_seq IS NULL"}
     differing = ", ".join(
         f"IF(old_line.{name} <=> new_line.{name}, NULL, '{name}')"
@@ -61,6 +53,22 @@ def snapshot_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
+def _uneven_outlines(sides: Mapping[str, DataFrame]) -> list[DataFrame]:
+    """Per export, the digests of those lines of which the other has more or fewer copies."""
+    content, product = f"{_digest(TRACKER_COLUMNS)} AS content", f"{_digest(_PRODUCT)} AS product"
+    old, new = outlines = [
+        materialize(lines.selectExpr("row_seq", content, *_PRODUCT)) for lines in sides.values()
+    ]
+    signed = old.selectExpr("content", "-1 AS gain").union(new.selectExpr("content", "1"))
+    net = signed.groupBy("content").agg(*exprs("sum(gain) AS gain"))
+    uneven = materialize(net.where("gain <> 0").select("content"))
+    found = (join_few(outline, uneven, "content", "left_semi", ["row_seq"]) for outline in outlines)
+    return [
+        materialize(outline.selectExpr(f"row_seq AS {age}_row_seq", "content", product))
+        for age, outline in zip(sides, found)
+    ]
+
+
 def _pair_in_order(old: DataFrame, new: DataFrame, keys: list[str]) -> DataFrame:
     """Join the nth old row of each key to its nth new row; n is their `turn`."""
     before, after = (
