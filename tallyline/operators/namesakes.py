@@ -72,21 +72,46 @@ def customer_name_matches(lines: DataFrame, territory: str = "zone_code") -> Dat
 
 
 def _name_patterns(names: DataFrame, territory: str) -> DataFrame:
-    """Each `member` with every `link` that it shares with the names at most one edit away.
+    """Enough pairs of `member` and `link` to connect all names that are at most one edit apart.
 
-    A link hashes the name with a wildcard in place of one letter, or between two letters.
+    A link hashes a spelling, as it is or with a wildcard in place of one letter or between two.
+    Only the first member of a spelling gets wildcards, and only those that another shares.
     """
 
-    def wildcards(covered: int) -> str:
-        pattern = f"overlay(spelling PLACING '*' FROM place FOR {covered})"
-        places = f"sequence(1, length(spelling) + {1 - covered})"
-        link = f"struct(hash({territory}) AS territory, xxhash64({territory}, {pattern}) AS name)"
-        return f"transform({places}, place -> {link})"
+    def link(text: str) -> str:
+        fields = f"hash({territory}) AS territory, xxhash64({territory}, {text}) AS name"
+        return f"struct({fields}) AS link"
 
     in_word_order = "array_join(array_sort(split(person, ' ')), ' ')"
     spellings = f"array_except(array(person, {in_word_order}), array('', NULL))"
-    return (
-        names.selectExpr("*", f"{person_name('customer_name')} AS person")
-        .selectExpr("*", f"explode({spellings}) AS spelling")
-        .selectExpr("member", f"explode(concat({wildcards(1)}, {wildcards(0)})) AS link")
-    )
+    persons = names.selectExpr("*", f"{person_name('customer_name')} AS person")
+    spelling = f"explode({spellings}) AS spelling"
+    spelt = materialize(persons.selectExpr("member", territory, spelling))
+    firsts = materialize(spelt.groupBy(territory, "spelling").agg(*exprs("min(member) AS member")))
+    places = _shared_halves(firsts, territory).selectExpr("*", "explode(sequence(low, high)) AS at")
+    pattern = link("overlay(spelling PLACING '*' FROM at FOR covered)")
+    holders = "count(*) OVER (PARTITION BY half, link) AS holders"
+    patterns = places.selectExpr("member", "half", pattern).selectExpr("member", "link", holders)
+    shared = patterns.where("holders > 1").drop("holders")
+    return spelt.selectExpr("member", link("spelling")).union(shared)
+
+
+def _shared_halves(spellings: DataFrame, territory: str) -> DataFrame:
+    """The places, `low` to `high`, at which a wildcard over `covered` letters may find a match.
+
+    A wildcard leaves the other half of its pattern intact. If no other spelling in the territory
+    has that half in a pattern of the same length, none has the pattern.
+    """
+
+    def halves(covered: int) -> str:
+        size = f"(length(spelling) + {1 - covered})"
+        middle = f"int({size} DIV 2)"
+        front = f"{covered}, {size}, 1, {middle}, right(spelling, {size} - {middle})"
+        return f"{front}, {covered}, {size}, {middle} + 1, {size}, left(spelling, {middle})"
+
+    listed = f"stack(4, {halves(1)}, {halves(0)}) AS (covered, size, low, high, intact)"
+    half = f"xxhash64({territory}, size, low, intact) AS half"
+    posted = spellings.selectExpr("*", listed).where("low <= high")
+    hashed = posted.selectExpr("* EXCEPT (size, intact)", half)
+    groups = Groups(hashed, ["half"], ["spelling"])
+    return groups.with_columns(hashed, sharers=whole_group("sum", "1L")).where("sharers > 1")

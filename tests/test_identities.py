@@ -13,6 +13,7 @@ from tallyline.operators.namesakes import customer_name_matches
 from tallyline.operators.reach import reach_between
 from tallyline.plans import analysis, analysis_sql
 from tests.builders import frame, tracker, values
+from tests.task_metrics import shuffled
 
 
 def test_components_of_chains_hubs_and_rings_spread_over_many_tasks(spark):
@@ -113,3 +114,17 @@ def test_stored_sketches_answer_any_range_of_months(spark, output):
     sketches = spark.read.parquet(f"{output}/reach_sketches")
     reach = reach_between(sketches, date(2026, 2, 1), date(2026, 3, 1))
     assert values(reach, "axis", "customers") == [("All", 3), ("Division", 3), ("Zone", 3)]
+
+
+def test_names_meet_through_an_edit_anywhere_without_a_shuffled_row_per_letter(spark):
+    rng = random.Random(3)
+    names = ["".join(rng.choices("abcdefghijklmnop", k=41)) for _ in range(300)]
+    replaced = [f"{names[at][:at]}z{names[at][at + 1 :]}" for at in range(41)]
+    inserted = [f"{names[41 + at][:at]}z{names[41 + at][at:]}" for at in range(42)]
+    everyone = list(enumerate([*names, *replaced, *inserted]))
+    lines = tracker(spark, *({"customer_code": f"C{n}", "customer_name": s} for n, s in everyone))
+
+    moved = shuffled(spark, lambda: values(customer_name_matches(lines), "group_size"))
+
+    assert moved.result == [2] * 2 * (41 + 42)
+    assert moved.rows < 41 * len(everyone)
