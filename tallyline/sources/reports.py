@@ -27,8 +27,9 @@ def read_reports(
     match FileFormat(file_format):
         case FileFormat.XLSX:
             files = scan_uploads(spark, folder, "report")
-            decoded = materialize(decode_rows(files, header_row=layout.header_row))
-            rows = sheet_table(decoded, {name: layout.headers[name] for name in (*texts, *numbers)})
+            headers = {name: layout.headers[name] for name in (*texts, *numbers)}
+            decoded = decode_rows(files, header_row=layout.header_row, needed=[*headers.values()])
+            rows = sheet_table(materialize(decoded), headers)
         case FileFormat.CSV:
             schema = ", ".join(f"{name} string" for name in layout.headers)
             rows = csv_reader(spark).csv(folder, schema, lineSep="\n").selectExpr("*", _FILE_PATH)
