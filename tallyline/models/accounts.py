@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from tallyline.functions.sql import exprs
 from tallyline.operators.components import connected_components
 from tallyline.operators.groups import Groups, whole_group
-from tallyline.operators.linkage import PAIR, candidate_pairs, compare_accounts
+from tallyline.operators.linkage import PAIR, can_exceed, candidate_pairs, compare_accounts
 from tallyline.storage import materialize
 
 # The log odds that evidence is given before any review is seen. `base` applies to every pair.
@@ -80,7 +80,8 @@ def matching_pairs(profiles: DataFrame, weights: Mapping[str, float]) -> DataFra
     """The candidate pairs that are more likely one person than two, with their `log_odds`."""
     table = ", ".join(f"'{name}', {weight}D" for name, weight in weights.items())
     log_odds = f"aggregate(evidence, {weights['base']}D, (sum, item) -> sum + map({table})[item])"
-    compared = materialize(compare_accounts(candidate_pairs(profiles), profiles))
+    candidates = candidate_pairs(profiles, condition=can_exceed(weights, -weights["base"]))
+    compared = materialize(compare_accounts(candidates, profiles))
     return compared.selectExpr("*", f"{log_odds} AS log_odds").where("log_odds > 0")
 
 

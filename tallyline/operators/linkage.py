@@ -5,6 +5,8 @@ that share a blocking key and pairs every one with the next few. Pairs therefore
 accounts and not with the square of a block, and a hot block is numbered by many tasks.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 
 from tallyline.functions.sql import first_that_applies, literal, literals, named
@@ -24,6 +26,10 @@ PRACTICE_KINDS = (
 
 _WORD = r"[\p{L}\p{N}]+"
 _PHONE_DIGITS, _MIN_PHONE_DIGITS = 10, 5
+_FIELDS = ("zone", "town", "practice", "speciality", "phone")
+_STRETCH_ROWS = 1_000
+# Guards a sum of weights against rounding, always in favour of comparing a pair.
+_SLACK = 1e-9
 
 # Each pass: the values that a block shares, and those that bring one person's accounts together
 # within it. `word` is any word of the name, so that one misspelt word does not part them.
@@ -70,8 +76,12 @@ def account_profiles(accounts: DataFrame) -> DataFrame:
     ).selectExpr("* EXCEPT (parts)", f"{joined('words')} AS name")
 
 
-def candidate_pairs(profiles: DataFrame, window: int = 8) -> DataFrame:
-    """Distinct pairs of accounts that lie at most `window` places apart in some pass."""
+def candidate_pairs(profiles: DataFrame, window: int = 8, condition: str = "true") -> DataFrame:
+    """Distinct pairs of accounts that lie at most `window` places apart in some pass.
+
+    `condition` is SQL over the details, other than names, of the accounts `one` and `other`. It
+    is tested where they meet, so pairs that fail it are never shuffled.
+    """
 
     def entries(number: int, shared: tuple[str, ...], order: tuple[str, ...]) -> str:
         # The block is null if any of its values is.
@@ -81,19 +91,38 @@ def candidate_pairs(profiles: DataFrame, window: int = 8) -> DataFrame:
         return by_word if "word" in shared else f"array({entry})"
 
     of_passes = ", ".join(entries(number, *keys) for number, keys in enumerate(_PASSES))
-    posted = materialize(profiles.selectExpr("account_id", f"inline(concat({of_passes}))").dropna())
+    listed = profiles.selectExpr("account_id", *_FIELDS, f"inline(concat({of_passes}))")
+    posted = materialize(listed.dropna(subset=["account_id", "block"]))
     numbered = Groups(posted, ["block"], ["sort_key", "account_id"]).with_columns(
         posted, place=row_number(), size=whole_group("sum", "1L")
     )
-    shared = materialize(numbered.where("size > 1").drop("sort_key"))
-    reach = f"explode(sequence(place + 1, least(place + {window}, size))) AS place"
-    probes = shared.where("place < size").selectExpr("block", "account_id AS earlier_id", reach)
-    pairs = probes.join(shared, ["block", "place"]).selectExpr(
-        "least(account_id, earlier_id)", "greatest(account_id, earlier_id)"
+    # A block is cut into stretches, each of which borrows the first accounts of the next.
+    own, first = f"place DIV {_STRETCH_ROWS}", f"greatest(place - {window}, 0) DIV {_STRETCH_ROWS}"
+    shared = numbered.where("size > 1").selectExpr(
+        *("block", "place", f"struct(account_id, {', '.join(_FIELDS)}) AS one"),
+        f"explode(sequence({first}, {own})) AS stretch",
     )
+    in_order = "OVER (PARTITION BY block, stretch ORDER BY place)"
+    leads = ", ".join(f"lead(one, {step}) {in_order}" for step in range(1, window + 1))
+    probes = shared.selectExpr("*", f"array({leads}) AS others").where(f"stretch = {own}")
+    met = probes.selectExpr("one", "explode(others) AS other").where("other IS NOT NULL")
+    ids = "one.account_id, other.account_id"
+    pairs = met.where(condition).selectExpr(f"least({ids})", f"greatest({ids})")
     return pairs.toDF(*PAIR).distinct()
 
 
+def can_exceed(weights: Mapping[str, float], threshold: float) -> str:
+    """A condition for `candidate_pairs`: some name would lift the evidence above `threshold`."""
+    best_name = max((weights[level] for level in weights if level.startswith("name:")), default=0)
+
+    def weight(field: str) -> str:
+        tests = _field_tests(field, "one", "other")
+        cases = (f"WHEN {tests[key]} THEN {weights.get(f'{field}:{key}', 0)}D" for key in tests)
+        return f"CASE {' '.join(cases)} ELSE 0D END"
+
+    return f"{' + '.join(map(weight, _FIELDS))} > {threshold - best_name - _SLACK}D"
+
+
 def compare_accounts(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
     """Add to pairs of known accounts their `evidence`: a 'field:level' for each known field."""
     for key, side in zip(PAIR, ("one", "other")):
@@ -106,17 +135,20 @@ def compare_accounts(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
         f"IF({is_shorter}, other, one) AS long",
     )
     levels = {"name": _name_level()}
-    for field in ("zone", "town", "practice", "speciality", "phone"):
-        tests = {"same": f"short.{field} = long.{field}"}
-        if field == "practice":
-            tests["close"] = f"{_edits('short.practice', 'long.practice')} = 1"
-        levels[field] = first_that_applies({**tests, "other": f"short.{field} <> long.{field}"})
+    levels |= {field: first_that_applies(_field_tests(field, "short", "long")) for field in _FIELDS}
     evidence = ", ".join(f"'{field}:' || {level}" for field, level in levels.items())
     return ordered.selectExpr("*", f"{_aligned_words()} AS aligned").selectExpr(
         "* EXCEPT (short, long, aligned)", f"array_compact(array({evidence})) AS evidence"
     )
 
 
+def _field_tests(field: str, one: str, other: str) -> dict[str, str]:
+    """The levels at which two accounts can agree in a field. The first whose test is met holds."""
+    mine, theirs = f"{one}.{field}", f"{other}.{field}"
+    close = {"close": f"{_edits(mine, theirs)} = 1"} if field == "practice" else {}
+    return {"same": f"{mine} = {theirs}", **close, "other": f"{mine} <> {theirs}"}
+
+
 def _edits(one: str, other: str) -> str:
     """The edit distance, in which swapping two letters counts once."""
     distance = f"levenshtein({one}, {other})"

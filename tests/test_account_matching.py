@@ -6,10 +6,18 @@ from datetime import date, datetime
 import pytest
 
 from tallyline.jobs.accounts import run_account_matching
-from tallyline.models.accounts import PRIOR_WEIGHTS, fit_match_weights, reviewed_pairs
+from tallyline.models.accounts import (
+    PRIOR_WEIGHTS,
+    fit_match_weights,
+    matching_pairs,
+    reviewed_pairs,
+)
+from tallyline.operators import linkage
 from tallyline.operators.linkage import ACCOUNT_DETAILS, account_profiles, candidate_pairs
 from tallyline.plans.predictions import customer_account_matching
+from tallyline.storage import materialize
 from tests.builders import frame, values
+from tests.task_metrics import as_if_large, shuffled
 
 CUT_OFF, EARLY, LATE = date(2026, 6, 1), datetime(2026, 5, 31, 23, 59), datetime(2026, 6, 1)
 ORDINARY = dict(
@@ -99,3 +107,22 @@ def test_the_sample_agrees_with_held_out_reviews(spark, data_root, scale, precis
     assert rows[0].test_precision >= precision and rows[0].test_recall >= recall
     assert 0.78 <= len(sizes) / len(rows) <= 0.85 and max(sizes.values()) <= 100
     assert all(row.group_size == sizes[row.person_id] for row in rows)
+
+
+def test_pairs_that_no_name_could_save_are_never_shuffled(spark):
+    namesakes = ({"practice": f"p{n}x{n}", "speciality": f"s{n}", "phone": "0"} for n in range(400))
+    accounts = register(as_if_large(spark), {}, {"customer_name": "M. Lindqvist"}, *namesakes)
+    profiles = materialize(account_profiles(accounts))
+
+    moved = shuffled(spark, lambda: values(matching_pairs(profiles, PRIOR_WEIGHTS), *linkage.PAIR))
+
+    assert moved.result == [(1, 2)]
+    # An account moves to its six blocks, and once for each side of the comparison.
+    assert moved.rows < 8 * 402 + 100
+
+
+def test_neighbours_meet_across_the_stretches_of_a_block(spark, monkeypatch):
+    monkeypatch.setattr(linkage, "_STRETCH_ROWS", 5)
+    profiles = materialize(account_profiles(register(spark, *[{}] * 30)))
+    within_reach = [(a, b) for a in range(1, 31) for b in range(a + 1, min(a + 8, 30) + 1)]
+    assert values(candidate_pairs(profiles)) == within_reach
