@@ -14,7 +14,8 @@ from tallyline.llm.columns import bind, text_or_empty
 from tallyline.llm.id_order import in_id_ranges, of_next
 from tallyline.llm.memory import shuffles_freed
 from tallyline.operators.components import connected_components
-from tallyline.operators.groups import Groups
+from tallyline.operators.groups import Groups, whole_group
+from tallyline.operators.sieve import join_few, sift
 from tallyline.storage import materialize, temporary_table
 
 # Articles, conjunctions, prepositions and auxiliaries of English, German, French and Spanish.
@@ -118,11 +119,13 @@ class SpotSigs:
         Repeated rows stay repeated, a null id names no group, and other columns are ignored.
         """
         signed = self.fingerprints(docs, text).select("doc_id", "fingerprint", "signatures")
+        numbered = signed.withColumn("node", F.monotonically_increasing_id())
         with shuffles_freed(docs.sparkSession):
-            with temporary_table(signed) as stored:
-                printed = materialize(stored.drop("signatures"))
-                distinct = stored.drop("doc_id").dropDuplicates(["fingerprint"])
-                sets = materialize(distinct.withColumn("node", F.monotonically_increasing_id()))
+            with temporary_table(numbered) as stored:
+                printed = materialize(stored.select("doc_id", "fingerprint"))
+                originals = stored.groupBy("fingerprint").agg(F.min("node").alias("node"))
+                copies = materialize(stored.select("node").join(originals, "node", "left_anti"))
+                sets = materialize(join_few(stored.drop("doc_id"), copies, "node", "left_anti"))
             links = self._links(sets)
         leaders = sets.join(connected_components(links), "node", "left")
         led = leaders.selectExpr("fingerprint", "coalesce(leader, node) AS leader")
@@ -159,10 +162,11 @@ class SpotSigs:
         has_room = f"least(rest, met.other_rest) >= {share}D * (size + met.other_size)"
         candidates = meetings.where(f"node <> met.other AND {has_room}")
         distinct = materialize(candidates.select("node", "met.other").distinct())
-        pairs = distinct
+        pairs, pair_count = distinct, distinct.count()
         for end, facing in (("node", "other"), ("other", "node")):
             side = sets.selectExpr(f"node AS {end}", f"signatures AS of_{end}")
-            pairs = Groups(distinct, [end], [facing]).join(pairs, side, "inner")
+            wanted, _ = sift(side, distinct.select(end), pair_count)
+            pairs = Groups(distinct, [end], [facing]).join(pairs, wanted, "inner")
         is_similar = self.likeness(F.col("of_node"), F.col("of_other")) >= self.threshold
         return materialize(pairs.where(is_similar).select("node", "other"))
 
@@ -205,11 +209,12 @@ class SpotSigs:
         many signatures that no other set has need not be ranked at all.
         """
         listed = sets.selectExpr("node", "explode(signatures) AS signature")
-        repeated = materialize(listed.groupBy("signature").count().where("count > 1"))
+        holders = Groups(listed, ["signature"], ["node"])
+        repeated = holders.with_columns(listed, count=whole_group("sum", "1L")).where("count > 1")
         rest = "row_number() OVER (PARTITION BY node ORDER BY count DESC, signature) AS rest"
         band = self.length_partition(F.col("signatures")).alias("band")
         sized = sets.select("node", F.size("signatures").alias("size"), band)
-        ranked = _join(listed, repeated, ["signature"], "node").selectExpr("*", rest)
+        ranked = repeated.selectExpr("*", rest)
         is_rare = F.col("rest") >= (self.threshold - _SLACK) * F.col("size")
         bands = "explode(array(band, band + 1)) AS band"
         rarest = ranked.join(sized, "node").where(is_rare)

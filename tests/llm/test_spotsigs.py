@@ -10,6 +10,7 @@ import pytest
 from tallyline.llm.spotsigs import COMMON_WORDS, SpotSigs
 from tests.builders import frame, values
 from tests.llm.corpus import documents, physical_plan, prose, with_clashes
+from tests.task_metrics import as_if_large, shuffled
 
 
 def spots(text: str, spot_distance: int = 1) -> set[tuple[str, ...]]:
@@ -144,3 +145,14 @@ def test_a_long_text_counts_to_its_end_and_only_spark_functions_run(spark, capsy
 def test_an_empty_table_has_no_matches(spark):
     docs = documents(spark, [])
     assert SpotSigs().groups(docs).collect() == SpotSigs().beside_next(docs).collect() == []
+
+
+def test_the_signatures_of_unrelated_texts_are_shuffled_only_once(spark):
+    texts = [" ".join(f"w{doc}x{place}" for place in range(1_000)) for doc in range(200)]
+    copies = [texts[0], f"{texts[1]} more"]
+    docs = frame(as_if_large(spark), enumerate(texts + copies), "doc_id bigint, text string")
+
+    moved = shuffled(spark, lambda: values(SpotSigs().groups(docs), "doc_id", "component_id"))
+
+    assert [group for _, group in moved.result] == [*range(200), 0, 1]
+    assert moved.size < 25 * 200 * 1_000
