@@ -44,3 +44,10 @@ def test_a_large_sheet_is_streamed_as_zip64(monkeypatch):
 @pytest.mark.parametrize("col_no", [1, 26, 27, 52, 53, 702])
 def test_column_letters(col_no):
     assert xlsx_writer.column_letters(col_no) == COLUMNS[col_no - 1]
+
+
+def test_a_column_without_markup_is_not_searched_text_by_text(monkeypatch):
+    monkeypatch.delattr(xlsx_writer.compute, "replace_substring")
+    monkeypatch.delattr(xlsx_writer.compute, "match_substring_regex")
+    values = ["plain", None, "", "250 µg", "a_b\nc"]
+    assert round_trip(values) == values
