@@ -1,11 +1,40 @@
 """What a batch of updates costs the zone board."""
 
+import pytest
+
+from tallyline.operators.board import board_records
+from tallyline.settings import DEFAULT_SETTINGS
 from tallyline.stores.live import LiveBoard
-from tests.builders import values
+from tests.builders import tracker, update, updates, values
 from tests.live_costs import EDITS, LINES, after_scattered_returns
+from tests.task_metrics import as_if_large, shuffled
 
 
 def test_the_board_leaves_untouched_lines_and_records_in_place(spark, rules, output):
     board, moved = after_scattered_returns(spark, LiveBoard, rules, output)
     assert values(board, "sum(requests_raised)", "sum(rto)") == [(LINES, EDITS)]
     assert moved < 2 * LINES
+
+
+def test_a_request_is_shuffled_once_for_its_facts_and_once_for_its_timeline(spark, rules):
+    lines = tracker(as_if_large(spark), *({"request_id": f"R{n}"} for n in range(LINES)))
+    records = board_records(lines, rules, DEFAULT_SETTINGS)
+    moved = shuffled(spark, lambda: values(records, "count(final_status)", "count(stage)"))
+    assert moved.result == [(LINES, LINES)]
+    assert moved.rows < 2.1 * LINES
+
+
+def test_lines_that_a_stop_left_behind_the_board_are_caught_up(spark, rules, output, monkeypatch):
+    def lose_the_cluster(*_):
+        raise OSError("no executors left")
+
+    board = LiveBoard(spark, output, rules)
+    board.start(tracker(spark, {}))
+    monkeypatch.setattr(board._lines, "replace", lose_the_cluster)
+    with pytest.raises(OSError, match="no executors"):
+        board.apply(updates(spark, update(1, 1, 1, request_status="Return")))
+    assert values(board.result.read(), "zone_code", "rto") == [("ZN1", 1)]
+
+    resumed = LiveBoard(spark, output, rules)
+    resumed.apply(updates(spark, update(2, 2, 2, zone_code="ZN2")))
+    assert values(resumed.result.read(), "zone_code", "rto") == [("ZN1", 1), ("ZN2", 1)]
