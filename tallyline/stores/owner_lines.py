@@ -16,17 +16,22 @@ from tallyline.stores.live import LiveTable
 _FILED_REQUEST = "coalesce('R' || request_id, 'L' || row_seq)"
 _TRUE_REQUEST = "IF(startswith(request_id, 'R'), substr(request_id, 2), NULL)"
 
+_OWNER_PARTS = {
+    "owner_kind": "substring_index(owner, ':', 1)",
+    "owner_code": "substr(owner, instr(owner, ':') + 1)",
+}
+
 
 class OwnerLines:
     """Every line under its zone, its area and its division, partitioned and sorted by owner."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
-        self.table = BucketedTable(spark, f"{folder}/owner_lines", "owner")
+        self.table = BucketedTable(spark, f"{folder}/owner_lines", "owner", derived=_OWNER_PARTS)
 
     def store(self, lines: DataFrame, rules: DecisionTable) -> None:
         """Resolve the whole tracker once. Until that is done, slices see the earlier state."""
-        self.table.write(_under_owners(lines, rules), lines.count())
+        self.table.write(_under_owners(rules.attach_in_place(lines, lines)), lines.count())
 
     def slice(
         self, zones: Sequence[str] = (), areas: Sequence[str] = (), divisions: Sequence[str] = ()
@@ -49,6 +54,7 @@ class LiveOwnerLines(LiveTable):
     columns = (*SLICED_COLUMNS, *(f"{kind}_code" for kind in OWNER_KINDS))
     _result_name = "owner_lines"
     _result_key = "owner"
+    _result_derived = _OWNER_PARTS
 
     def start(self, lines: DataFrame) -> None:
         """Store all lines by owner, unless the folder already holds them."""
@@ -60,19 +66,28 @@ class LiveOwnerLines(LiveTable):
         super().apply(updates.withColumns(named(request_id=_FILED_REQUEST)))
 
     def _build(self, lines: DataFrame, line_count: int) -> None:
-        self.result.write(self._owned(lines), line_count)
+        lines = _with_true_requests(lines)
+        self.result.write(_under_owners(self._rules.attach_in_place(lines, lines)), line_count)
 
     def _refresh(self, before: DataFrame, after: DataFrame, version: int) -> None:
-        old, new = self._owned(before), self._owned(after)
-        signed = old.selectExpr("*", "-1 AS gain").union(new.selectExpr("*", "1"))
-        net = signed.groupBy(new.columns).sum("gain").toDF(*new.columns, "gain")
+        old, new = self._resolved(before), self._resolved(after)
+        signed = old.selectExpr("*", "-1 AS gain").unionByName(new.selectExpr("*", "1 AS gain"))
+        # Both states of a line meet before it is repeated for its owners, so it moves only once.
+        owned = _under_owners(signed.repartition("row_seq"), "gain")
+        columns = owned.drop("gain").columns
+        net = owned.groupBy(columns).sum("gain").toDF(*columns, "gain")
         with temporary_table(net.where("gain <> 0")) as changed:
             self.result.replace(changed.select("owner", "row_seq"), changed.where("gain > 0"))
 
-    def _owned(self, filed: DataFrame) -> DataFrame:
-        return _under_owners(filed.withColumns(named(request_id=_TRUE_REQUEST)), self._rules)
+    def _resolved(self, filed: DataFrame) -> DataFrame:
+        lines = _with_true_requests(filed)
+        return self._rules.attach(lines, lines)
+
+
+def _with_true_requests(filed: DataFrame) -> DataFrame:
+    return filed.withColumns(named(request_id=_TRUE_REQUEST))
 
 
-def _under_owners(lines: DataFrame, rules: DecisionTable) -> DataFrame:
-    owned = lines_by_owner(rules.attach(lines, lines), dict.fromkeys(OWNER_KINDS, "true"))
+def _under_owners(resolved: DataFrame, *further: str) -> DataFrame:
+    owned = lines_by_owner(resolved, dict.fromkeys(OWNER_KINDS, "true"), *further)
     return owned.selectExpr("*", "owner_kind || ':' || owner_code AS owner")

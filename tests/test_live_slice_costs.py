@@ -1,8 +1,9 @@
 """What a batch of updates costs the lines that are stored by owner."""
 
-from tallyline.stores.owner_lines import LiveOwnerLines
-from tests.builders import values
+from tallyline.stores.owner_lines import LiveOwnerLines, OwnerLines
+from tests.builders import tracker, values
 from tests.live_costs import EDITS, LINES, after_scattered_returns
+from tests.task_metrics import as_if_large, shuffled
 
 
 def test_the_other_lines_of_a_changed_division_stay_in_place(spark, rules, output):
@@ -10,3 +11,16 @@ def test_the_other_lines_of_a_changed_division_stay_in_place(spark, rules, outpu
     counts = values(owned, "count(*)", "count_if(final_status = 'Return')")
     assert counts == [(3 * LINES, 3 * EDITS)]
     assert moved < 2 * LINES
+
+
+def test_lines_that_agree_with_their_request_are_not_shuffled_for_its_status(spark, rules, output):
+    session = as_if_large(spark)
+    rows = ({"request_id": f"R{n // 8}", "zone_code": "a:b"} for n in range(LINES))
+    lines = tracker(session, *rows)
+    moved = shuffled(spark, lambda: LiveOwnerLines(session, output, rules).start(lines))
+
+    chosen = OwnerLines(session, output).slice(zones=["a:b"])
+    found = values(chosen, "owner_kind", "owner_code", "final_status")
+    assert found == [("zone", "a:b", "Delivered")] * LINES
+    # A line moves to its request, to its position and to its three owners.
+    assert moved.rows < 5.5 * LINES
